@@ -9,22 +9,23 @@ VERDICT_COLUMNS = ("metric", "bucket", "value", "lower_bound", "upper_bound", "i
 ALERT_COLUMNS = ("metric", "bucket", "value", "lower_bound", "upper_bound", "deviation_pct")
 
 
-def quantile_sql(ordered: str, p: float) -> str:
-    """SQL for the linearly interpolated quantile of a sorted array; null if the array is empty."""
-    position = f"((size({ordered}) - 1) * {p}D)"
-    below = f"get({ordered}, CAST(floor({position}) AS INT))"
-    above = f"get({ordered}, CAST(ceil({position}) AS INT))"
-    return f"({below} + ({position} - floor({position})) * ({above} - {below}))"
+def quartile_sql(ordered: str, number: int) -> str:
+    """SQL for quartile 1, 2 or 3 of a sorted array, linearly interpolated; null if the array is empty.
 
+    Its position is a whole number of quarters, so it is the mean of the items at four quarters in a row.
+    """
+    items = (f"get({ordered}, shiftright((size({ordered}) - 1) * {number} + {quarter}, 2))" for quarter in range(4))
+    return f"(({' + '.join(items)}) / 4)"
 
-def quantile(ordered: str, p: float) -> Column:
-    """The linearly interpolated quantile of a sorted array; null if the array is empty."""
-    return F.expr(quantile_sql(ordered, p))
+
+def quartile(ordered: str, number: int) -> Column:
+    """Quartile 1, 2 or 3 of a sorted array."""
+    return F.expr(quartile_sql(ordered, number))
 
 
 def outer_quartiles(ordered: str) -> dict[str, Column]:
     """Columns `q1` and `q3` of a sorted array."""
-    return {"q1": quantile(ordered, 0.25), "q3": quantile(ordered, 0.75)}
+    return {"q1": quartile(ordered, 1), "q3": quartile(ordered, 3)}
 
 
 def fences(k: str) -> dict[str, Column]:

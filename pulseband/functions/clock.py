@@ -54,6 +54,11 @@ def bucket_of(time: str, width: timedelta = BUCKET) -> Column:
     return F.window(time, f"{width // MINUTE} minutes")["start"]
 
 
+def week_of(time: str) -> Column:
+    """`time` floored to Monday 00:00, like `bucket_of`. The first Monday of 1970 was four days in."""
+    return F.window(time, "7 days", startTime="4 days")["start"]
+
+
 def epoch_seconds(time: str) -> Column:
     """Whole seconds from 1970-01-01 to `time`."""
     return F.expr(f"CAST({time} - {_EPOCH} AS BIGINT)")
@@ -82,8 +87,3 @@ def slot_of(bucket: str) -> Column:
 def day_of(time: str) -> Column:
     """Days from 1970-01-01 to the date of `time`."""
     return F.expr(f"unix_date(CAST({time} AS DATE))")
-
-
-def monday_of(time: str) -> Column:
-    """The date on which the week of `time` starts."""
-    return F.expr(f"trunc(CAST({time} AS DATE), 'week')")

@@ -9,7 +9,7 @@ does, so `rint` of it is the exact half-even result, at none of the cost of deci
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL_SCALES = ("1e1", "1e2", "1e3", "1e6", "1e9", "1e12")
+_DECIMAL_SCALES = ("1e2", "1e4", "1e8")
 
 
 def to_hundredths(value: str) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pulseband.functions.bands import quantile
+from pulseband.functions.bands import quartile
 from pulseband.operators.seasonal import with_slot_history
 
 USUAL_LEVEL_DAYS = 14
@@ -19,7 +19,7 @@ def with_usual_level(series: DataFrame) -> DataFrame:
 
     That level is the trimean of the slot, which incidents hardly move, averaged with two slots each way.
     """
-    trimean = (quantile("history", 0.25) + 2 * quantile("history", 0.5) + quantile("history", 0.75)) / 4
+    trimean = (quartile("history", 1) + 2 * quartile("history", 2) + quartile("history", 3)) / 4
     slots = with_slot_history(series, periods=USUAL_LEVEL_DAYS, fill_gaps=True)
     smoothed = slots.withColumn("usual", F.avg(trimean / 100).over(steps_between(-2, 2)))
     return smoothed.where("value IS NOT NULL").drop("history")

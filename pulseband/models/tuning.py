@@ -23,7 +23,7 @@ def fit_band_factor(series: DataFrame, train_until: datetime, coverage: float =
     needs = (
         seasonal.with_slot_history(series)
         .withColumns(outer_quartiles("history"))
-        .where(f"size(history) >= {min_history} AND q3 > q1")
+        .where(f"history_values >= {min_history} AND q3 > q1")
         .withColumns({"hundredths": to_hundredths("value"), "trains": F.col("bucket") < at(train_until)})
         .selectExpr("metric", "hour(bucket) AS hour_of_day", "trains", need)
     )

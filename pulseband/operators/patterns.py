@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseband.functions.bands import quantile, quantile_sql
+from pulseband.functions.bands import quartile, quartile_sql
 from pulseband.functions.clock import arrived_within, day_of, slot_of
 from pulseband.functions.exact import to_hundredths
 from pulseband.operators.quality import PLAUSIBLE_DELAY
@@ -21,7 +21,7 @@ def clipped_slot_baseline(series: DataFrame, keys: Sequence[str] = ()) -> DataFr
     An outlier lies more than 1.5 interquartile ranges outside the quartiles. A slot has one value per
     day, so its values are clipped as a sorted array, and it cannot take more passes than it has values.
     """
-    q1, q3 = (quantile_sql("state.kept", p) for p in (0.25, 0.75))
+    q1, q3 = (quartile_sql("state.kept", number) for number in (1, 3))
     inliers = f"""transform(
         array(named_struct('q1', {q1}, 'q3', {q3})),
         q -> filter(state.kept, x -> x BETWEEN q.q1 - 1.5D * (q.q3 - q.q1) AND q.q3 + 1.5D * (q.q3 - q.q1)))[0]"""
@@ -45,7 +45,7 @@ def clipped_slot_baseline(series: DataFrame, keys: Sequence[str] = ()) -> DataFr
         F.expr("greatest(clipped.passes - 1, 0) AS rounds"),
         F.expr("CAST(size(clipped.kept) AS BIGINT) AS kept"),
         F.expr("CAST(size(values) - size(clipped.kept) AS BIGINT) AS dropped"),
-        *[(quantile("clipped.kept", quarter / 4) / 100).alias(f"q{quarter}") for quarter in (1, 2, 3)],
+        *[(quartile("clipped.kept", number) / 100).alias(f"q{number}") for number in (1, 2, 3)],
     )
 
 

@@ -15,6 +15,7 @@ from pulseband.functions.bands import deviation_pct, fences, is_outside, outer_q
 from pulseband.functions.clock import BUCKET, DAY, SLOTS_PER_DAY, bucket_start, step_of, within
 from pulseband.functions.exact import from_hundredths, to_hundredths
 from pulseband.operators.timeline import newest
+from pulseband.runtime import with_columns_once
 
 # How far back a check looks: a little under a day, so that no time of day occurs twice.
 LOOKBACK = timedelta(seconds=85_000)
@@ -65,7 +66,7 @@ def with_quartile_band(rows: DataFrame, k: str) -> DataFrame:
     """Add `lower_bound` and `upper_bound` from `history`, a sorted array of hundredths."""
     bounds = {"lower_bound": from_hundredths("low"), "upper_bound": from_hundredths("high")}
     fenced = rows.withColumns(outer_quartiles("history")).withColumns(fences(k))
-    return fenced.withColumns(bounds).drop("q1", "q3", "low", "high")
+    return with_columns_once(fenced, bounds).drop("q1", "q3", "low", "high")
 
 
 def _history_sum(term: str = "x") -> Column:
@@ -80,7 +81,7 @@ def _with_sigma_band(rows: DataFrame, sigmas: int) -> DataFrame:
         "upper_bound": from_hundredths("try_divide(total + reach, size(history))"),
     }
     sums = {"total": _history_sum(), "reach": sigmas * F.sqrt(spread)}
-    return rows.withColumns(sums).withColumns(bounds).drop(*sums)
+    return with_columns_once(rows, sums).withColumns(bounds).drop(*sums)
 
 
 def _with_verdict(rows: DataFrame) -> DataFrame:

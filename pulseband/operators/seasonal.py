@@ -66,14 +66,14 @@ def with_slot_history(
     periods: int = HISTORY_DAYS,
     fill_gaps: bool = False,
 ) -> DataFrame:
-    """Add `step` and `history`, the sorted hundredths at this slot in the last `periods` periods.
+    """Add `step`, `history` (the sorted hundredths at this slot in the last periods) and `history_values`.
 
     Null values are dropped. With `fill_gaps`, a bucket that has history but no reading gets a row too,
     whose value is null.
     """
     stride = period_days * SLOTS_PER_DAY
     reach = periods * stride
-    same_slot = Window.partitionBy(*keys, "metric", "phase").orderBy("step")
+    same_slot = Window.partitionBy("phase", *keys, "metric").orderBy("step")
     step = step_of("bucket")
     rows = series.where("value IS NOT NULL").withColumns({"step": step, "phase": F.pmod(step, F.lit(stride))})
     if fill_gaps:
@@ -85,7 +85,8 @@ def with_slot_history(
             .drop("next_step", "ahead")
         )
     history = F.collect_list(to_hundredths("value")).over(same_slot.rangeBetween(-reach, -1))
-    return rows.withColumn("history", F.sort_array(history)).drop("phase")
+    summary = {"history": F.expr("sort_array(history)"), "history_values": F.expr("size(history)")}
+    return rows.withColumn("history", history).withColumns(summary).drop("phase")
 
 
 def backtest(
@@ -106,7 +107,6 @@ def backtest(
     """
     quartiles = {
         **outer_quartiles("history"),
-        "history_values": F.size("history"),
         "day": F.expr(f"floor(step / {SLOTS_PER_DAY})"),
         "slot": F.expr(f"pmod(step, {SLOTS_PER_DAY})"),
     }
@@ -116,7 +116,7 @@ def backtest(
         .where("history_values > 0")
         .join(settings, [name for name in (*keys, "metric") if name in settings.columns])
     )
-    banded = with_smoothed_fences(slots, [*keys, *variants, "metric", "day"]).where("value IS NOT NULL")
+    banded = with_smoothed_fences(slots, ["day", *variants, *keys, "metric"]).where("value IS NOT NULL")
     uplifted = with_bounds(banded, "uplift").withColumn("uplifted_anomaly", is_outside())
     results = ["lower_bound", "upper_bound", "is_anomaly", "uplifted_anomaly", "deviation_pct", "history_values"]
     return with_verdict(with_bounds(uplifted)).select(*series.columns, *variants, *results)

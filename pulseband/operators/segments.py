@@ -14,10 +14,13 @@ from pulseband.operators import rolling, seasonal
 from pulseband.operators.series import (
     COUNTED_ROWS,
     COUNTS,
+    count_users,
     in_buckets,
-    merge_tallies,
     metric_series,
+    per_source,
     source_of_metric,
+    sum_counts,
+    to_series,
     user_tallies,
 )
 
@@ -61,13 +64,16 @@ def monitor_backtest(actions: DataFrame, monitors: DataFrame, catalog: DataFrame
         .withColumn("scope_id", F.min("monitor_id").over(Window.partitionBy("scope")))
     )
     scopes = ", ".join(_scope(used) for used in product(["true", "false"], repeat=len(MONITOR_FILTERS)))
+    watched = watches.groupBy("source", "scope", "scope_id").agg(F.expr("bool_or(metric LIKE '%users') AS needs_users"))
     matching = (
         user_tallies(actions, MONITOR_FILTERS)
         .selectExpr("source", "bucket", "user_id", *COUNTS, f"explode(array({scopes})) AS scope")
-        .join(watches.select("source", "scope", "scope_id").distinct(), ["source", "scope"])
+        .join(watched, ["source", "scope"])
+        .withColumn("user_id", F.expr("if(needs_users, user_id, NULL)"))
     )
+    series = to_series(per_source(matching, ["scope_id", "bucket"], [count_users(), *sum_counts()]), ["scope_id"])
     settings = watches.select("scope_id", "metric", "monitor_id", "seasonal_k", "smooth_slots", "uplift")
-    verdicts = seasonal.backtest(merge_tallies(matching, ["scope_id"]), settings, ["scope_id"], ["monitor_id"])
+    verdicts = seasonal.backtest(series, settings, ["scope_id"], ["monitor_id"])
     outcomes = verdicts.groupBy("monitor_id").agg(
         F.expr("count(*) AS judged"),
         F.expr("count_if(is_anomaly) AS anomalies"),

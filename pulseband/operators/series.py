@@ -1,7 +1,7 @@
 """From actions to 15-minute metric series.
 
-This is where nearly all of the data volume is. Actions are first tallied per bucket *and user*, which
-Spark does before the shuffle: a busy bucket is spread over all tasks by its users, and a busy user
+This is where nearly all of the data volume is. For a distinct count, Spark tallies rows per bucket
+*and user* before it shuffles them: a busy bucket is spread over all tasks by its users, and a busy user
 shrinks to one row per bucket. What comes out, a *series* of (keys, metric, bucket, value), has at most
 96 rows per day for each key and metric, whatever the traffic, and is what all detectors work on.
 """
@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseband.functions.clock import BUCKET, HOUR, bucket_of, monday_of
+from pulseband.functions.clock import BUCKET, bucket_of
 from pulseband.functions.exact import percent
 
 SOURCE_METRICS = {"feed": ("feed_users", "views", "likes", "ctr"), "message": ("message_users", "messages")}
@@ -39,6 +39,11 @@ def in_buckets(actions: DataFrame, width: timedelta = BUCKET) -> DataFrame:
     return actions.withColumn("bucket", bucket_of("time", width))
 
 
+def count_users() -> Column:
+    """An aggregate that counts the distinct identified `users`."""
+    return F.expr("count(DISTINCT user_id) AS users")
+
+
 def count_actions(counts: Sequence[str] = COUNTS) -> list[Column]:
     """Aggregates that count action rows into `views`, `likes` and `messages`."""
     return [F.expr(f"count_if({COUNTED_ROWS[name]}) AS {name}") for name in counts]
@@ -59,19 +64,20 @@ def counted_metric() -> Column:
     return F.expr("CASE " + " ".join(f"WHEN {rows} THEN '{name}'" for name, rows in COUNTED_ROWS.items()) + " END")
 
 
-def user_tallies(actions: DataFrame, keys: Sequence[str] = (), width: timedelta = BUCKET) -> DataFrame:
-    """Views, likes and messages per source, keys, bucket and user; unidentified users share one row."""
-    return in_buckets(actions, width).groupBy("source", *keys, "bucket", "user_id").agg(*count_actions())
+def per_source(rows: DataFrame, by: Sequence[Column | str], aggregates: Sequence[Column]) -> DataFrame:
+    """Group by `source` and `by`. The source travels as a flag, which hashes a fifth faster than text."""
+    groups = rows.groupBy(F.expr("source = 'feed' AS is_feed"), *by).agg(*aggregates)
+    return groups.selectExpr("if(is_feed, 'feed', 'message') AS source", "* EXCEPT (is_feed)")
 
 
-def total_tallies(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Users, views, likes and messages per group, from tallies with one row per group and user."""
-    return tallies.groupBy(*by).agg(F.expr("count(user_id) AS users"), *sum_counts())
+def user_tallies(actions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Views, likes and messages per source, keys, bucket and user; unidentified users share one row."""
+    return per_source(in_buckets(actions), [*keys, "bucket", "user_id"], count_actions())
 
 
 def bucket_totals(actions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Exact users, views, likes and messages per source, keys and non-empty bucket."""
-    return total_tallies(user_tallies(actions, keys), ["source", *keys, "bucket"])
+    return per_source(in_buckets(actions), [*keys, "bucket"], [count_users(), *count_actions()])
 
 
 def metrics_of_source() -> Column:
@@ -109,38 +115,19 @@ def metric_series(actions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def count_series(actions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """`metric_series` for views, likes and messages only, which needs no shuffle of users."""
-    totals = in_buckets(label_unknown(actions, keys)).groupBy("source", *keys, "bucket").agg(*count_actions())
+    totals = per_source(in_buckets(label_unknown(actions, keys)), [*keys, "bucket"], count_actions())
     return to_series(totals.withColumn("users", F.lit(None)), keys).where(f"metric IN {COUNTS}")
 
 
-def merge_tallies(tallies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """The series of tallies that may hold a user several times for the same keys and bucket."""
-    totals = tallies.groupBy("source", *keys, "bucket").agg(F.expr("count(DISTINCT user_id) AS users"), *sum_counts())
-    return to_series(totals, keys)
-
-
-def period_series(actions: DataFrame) -> DataFrame:
-    """The six metrics per `grain` (hour, day, week) and `period_start`, each user counting once."""
-    periods = F.create_map(
-        F.lit("hour"),
-        F.col("bucket"),
-        F.lit("day"),
-        F.col("bucket").cast("date").cast("timestamp_ntz"),
-        F.lit("week"),
-        monday_of("bucket").cast("timestamp_ntz"),
-    )
-    hourly = user_tallies(actions, width=HOUR)
-    tallies = hourly.select("source", "user_id", *COUNTS, F.explode(periods).alias("grain", "bucket"))
-    return merge_tallies(tallies, ["grain"]).withColumnRenamed("bucket", "period_start")
-
-
 def slice_series(actions: DataFrame) -> DataFrame:
     """The six metrics overall and per platform, country and pair of both; '*' marks an unused one."""
-    levels = """stack(4,
-        'all', '*', '*',
-        'os', os, '*',
-        'country', '*', country,
-        'os_country', os, country) AS (slice_level, os, country)"""
-    finest = user_tallies(label_unknown(actions, ["os", "country"]), ["os", "country"])
-    tallies = finest.selectExpr("source", "bucket", "user_id", *COUNTS, levels)
-    return merge_tallies(tallies, ["slice_level", "os", "country"])
+    cell, keys = ["source", "bucket"], ["os", "country"]
+    levels = [cell, [*cell, "os"], [*cell, "country"], [*cell, *keys]]
+    level = "if(os IS NULL, if(country IS NULL, 'all', 'country'), if(country IS NULL, 'os', 'os_country'))"
+    totals = (
+        in_buckets(label_unknown(actions, keys))
+        .withColumns(row_counts())
+        .groupingSets(levels, *cell, *keys)
+        .agg(count_users(), *sum_counts())
+    )
+    return to_series(totals.withColumn("slice_level", F.expr(level)).fillna("*", keys), ["slice_level", *keys])

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseband.functions.clock import day_of, monday_of, seconds_between
+from pulseband.functions.clock import day_of, seconds_between
 from pulseband.operators.series import in_buckets, label_unknown
 
 # HyperLogLog with 2**14 registers: at most 16 KB per summary, with a standard error of 0.8 percent.
@@ -49,8 +49,8 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
         F.expr("hll_union_agg(sketch) AS sketch")
     )
     return (
-        daily.withColumns({"source": F.expr("explode(array(source, 'any'))"), "week": monday_of("day")})
-        .selectExpr("source", "country", "sketch", "stack(2, 'day', day, 'week', week) AS (grain, period_start)")
+        daily.withColumns({"source": F.expr("explode(array(source, 'any'))"), "week": F.trunc("day", "week")})
+        .unpivot(["source", "country", "sketch"], ["day", "week"], "grain", "period_start")
         .groupBy("source", "country", "grain", "period_start")
         .agg(F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS users"))
     )

@@ -32,7 +32,7 @@ def day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics by hour, day and week, for dashboards."""
-    return series.period_series(read_actions(spark, data_dir))
+    return audience.period_series(read_actions(spark, data_dir))
 
 
 def slice_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 500_000
@@ -66,6 +66,15 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 
+def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add new columns whose formulas the optimizer must not copy.
+
+    It pushes a filter below `withColumns` by pasting in each formula at each use, which multiplies along
+    a chain of steps. A filter cannot pass the generator that these columns come from.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -10,7 +10,7 @@ from pulseband.functions.clock import BUCKET, CHECK_DELAY, arrived_within, epoch
 from pulseband.functions.exact import percent
 from pulseband.jobs.ingest import LineTables
 from pulseband.jobs.metric_store import MetricStore
-from pulseband.operators.series import count_actions, in_buckets, label_unknown, metric_series, to_series, total_tallies
+from pulseband.operators.series import count_actions, in_buckets, label_unknown, metric_series, sum_counts, to_series
 from pulseband.operators.sketches import estimated_users
 from pulseband.runtime import broadcast_if_small
 from pulseband.sources.schemas import ACTION_TABLES
@@ -38,7 +38,8 @@ def closed_buckets(inbox: Inbox) -> DataFrame:
     """
     on_time = inbox.with_watermark(inbox.actions(ACTION_TABLES).where(_is_on_time()), ACTION_TABLES, CHECK_DELAY)
     tallies = on_time.groupBy("source", F.window("event_time", "15 minutes"), "user_id").agg(*count_actions())
-    return to_series(total_tallies(tallies, ["source", "window"]).withColumn("bucket", window_start()))
+    totals = tallies.groupBy("source", "window").agg(F.expr("count(user_id) AS users"), *sum_counts())
+    return to_series(totals.withColumn("bucket", window_start()))
 
 
 class ClosedBuckets(StreamJob):
