@@ -5,7 +5,7 @@ A *bucket* is a 15-minute interval named by its start. Its *step* is its number
 clock, and nothing here depends on the time zone of the session or the machine.
 """
 
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 def on_utc_clock(moment: datetime) -> datetime:
     """`moment` without a zone; one that has a zone is converted to UTC first."""
-    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
 def bucket_start(moment: datetime) -> datetime:

@@ -43,8 +43,10 @@ class MetricStore:
         """Merge in load number `load`, recomputing just the buckets it has rows for, however old."""
         self._loads.put(load, self._tally(actions))
         dates = self._loads.dates_of_load(load)
-        touched = self._loads.read(dates).where(f"load = '{load}'").select("source", *self.keys, "bucket").distinct()
-        tallies = self._tallies(dates).join(broadcast_if_small(touched), touched.columns, "left_semi")
+        tallies = self._tallies(dates)
+        if self.table.holds_any(dates):
+            touched = self._loads.read(dates).where(f"load = '{load}'").select("source", *self.keys, "bucket")
+            tallies = tallies.join(broadcast_if_small(touched.distinct()), touched.columns, "left_semi")
         self.table.upsert(self._values(tallies))
 
     def backfill(self, actions: DataFrame, first_date: date, last_date: date) -> None:
@@ -83,10 +85,10 @@ class MetricStore:
 
     def _values(self, tallies: DataFrame) -> DataFrame:
         revisions = series_revisions(tallies.withColumnRenamed("load", "arrival"), [*self.keys, "rebuilt"])
-        earlier = F.lag(F.struct("value")).over(Window.partitionBy(*self.table.keys).orderBy("arrival"))
+        earlier = F.lag(F.struct("value")).over(Window.partitionBy("source", *self.table.keys).orderBy("arrival"))
         return (
             revisions.withColumn("changed", ~F.struct("value").eqNullSafe(earlier))
-            .groupBy(*self.table.keys, "rebuilt")
+            .groupBy("source", *self.table.keys, "rebuilt")
             .agg(
                 F.expr("max_by(value, arrival) AS value"),
                 F.expr("min(arrival) AS first_load"),

@@ -17,12 +17,15 @@ from pulseband.functions.clock import (
     step_of,
 )
 from pulseband.operators.series import (
-    COUNTED_ROWS,
+    COUNTS,
+    bucket_totals,
     count_actions,
+    counted_metric,
     in_buckets,
     label_unknown,
     metric_value,
     metrics_of_source,
+    per_source,
 )
 from pulseband.runtime import broadcast_if_small
 
@@ -87,12 +90,12 @@ def quality_report(actions: DataFrame) -> DataFrame:
 
 def deduplicated_series(actions: DataFrame) -> DataFrame:
     """The six metrics with every action counted once as `value`, and with every delivery as `raw_value`."""
-    per_action = actions.groupBy(*ACTION_IDENTITY).agg(F.expr("count(*) AS copies"))
-    raw_counts = [F.expr(f"sum(if({rows}, copies, 0)) AS raw_{name}") for name, rows in COUNTED_ROWS.items()]
+    counted_once = actions.where(counted_metric().isNotNull()).select(*ACTION_IDENTITY).distinct()
+    counts = per_source(in_buckets(counted_once), ["bucket"], count_actions())
+    delivered = bucket_totals(actions).withColumnsRenamed({name: f"raw_{name}" for name in COUNTS})
     return (
-        in_buckets(per_action)
-        .groupBy("source", "bucket")
-        .agg(F.expr("count(DISTINCT user_id) AS users"), *count_actions(), *raw_counts)
+        delivered.join(counts, ["source", "bucket"], "left")
+        .fillna(0, list(COUNTS))
         .withColumn("metric", metrics_of_source())
         .select("metric", "bucket", metric_value().alias("value"), metric_value("raw_").alias("raw_value"))
     )

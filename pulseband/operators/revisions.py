@@ -32,7 +32,7 @@ def series_revisions(tallies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
     so_far = Window.partitionBy(*cell).orderBy("arrival")
     totals = gains.withColumns({name: F.sum(name).over(so_far) for name in ("users", *COUNTS)})
-    return to_series(totals, [*keys, "arrival"])
+    return to_series(totals, ["source", *keys, "arrival"])
 
 
 def _with_arrival(actions: DataFrame, moments: DataFrame) -> DataFrame:
@@ -71,20 +71,28 @@ def _slots_behind_verdicts(readings: DataFrame, moments: DataFrame, settings: Da
     last_day = (
         moments.withColumn("end", bucket_of("as_of"))
         .withColumn("end", step_of("end"))
-        .repartition(moments.sparkSession.sparkContext.defaultParallelism, "as_of")
         .withColumn("step", F.expr(f"explode(sequence(end - {SLOTS_PER_DAY}, end - 1))"))
+        .withColumn("slot", F.expr(f"int(pmod(step, {SLOTS_PER_DAY}))"))
     )
-    one_check = Window.partitionBy("as_of", "metric")
-    judgeable = F.expr(f"if(read_at <= as_of AND step >= end - {seasonal.HALF_DAY // BUCKET}, step, NULL)")
-    return (
+    # The slots that have a band are gathered as bits, so a moment's 96 rows collapse before the shuffle.
+    words = ", ".join(f"bit_or(if(slot DIV 64 = {word}, shiftleft(1L, slot % 64), 0))" for word in (0, 1))
+    checks = (
         last_day.join(steps, "step")
         .where("banded_at <= as_of")
-        .withColumns({"slot": F.expr(f"pmod(step, {SLOTS_PER_DAY})"), "judged_step": F.max(judgeable).over(one_check)})
-        .where(f"slot <= pmod(judged_step, {SLOTS_PER_DAY})")
-        .withColumn("nearness", F.row_number().over(one_check.orderBy(F.desc("slot"))))
-        .join(settings, "metric")
-        .where("nearness <= smooth_slots")
-        .select("as_of", "metric", "judged_step", "slot", "step")
+        .groupBy("as_of", "end", "metric")
+        .agg(
+            F.expr("max(step) FILTER (WHERE read_at <= as_of) AS judged_step"),
+            F.expr(f"array({words}) AS banded"),
+        )
+        .where(f"judged_step >= end - {seasonal.HALF_DAY // BUCKET}")
+    )
+    banded_slots = f"""filter(
+        sequence(int(pmod(judged_step, {SLOTS_PER_DAY})), 0),
+        slot -> getbit(banded[slot DIV 64], slot % 64) = 1)"""
+    return (
+        checks.join(settings, "metric")
+        .withColumn("slot", F.expr(f"explode(slice({banded_slots}, 1, smooth_slots))"))
+        .selectExpr("as_of", "metric", "judged_step", "slot", f"end - 1 - pmod(end - 1 - slot, {SLOTS_PER_DAY}) step")
     )
 
 
@@ -102,11 +110,13 @@ def seasonal_checks(revisions: DataFrame, moments: DataFrame, settings: DataFram
         .withColumn("back", F.expr(f"explode(sequence(if(step = judged_step, 0, 1), {seasonal.HISTORY_DAYS}))"))
         .withColumn("step", F.expr(f"step - back * {SLOTS_PER_DAY}"))
     )
+    by_day = ", ".join(f"max(hundredths) FILTER (WHERE back = {back + 1})" for back in range(seasonal.HISTORY_DAYS))
     slots = (
-        as_of_join(wanted, readings, ["metric", "step"], "as_of")
+        as_of_join(wanted, readings, ["step", "metric"], "as_of")
+        .withColumn("hundredths", to_hundredths("value"))
         .groupBy("as_of", "metric", "judged_step", "slot")
         .agg(
-            F.sort_array(F.collect_list(F.when(F.col("back") > 0, to_hundredths("value")))).alias("history"),
+            F.expr(f"sort_array(array_compact(array({by_day}))) AS history"),
             F.expr("max(value) FILTER (WHERE back = 0) AS value"),
         )
         .withColumns({**outer_quartiles("history"), "bucket": bucket_at("judged_step")})

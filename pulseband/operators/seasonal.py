@@ -96,10 +96,11 @@ def backtest(
     variants: Sequence[str] = (),
     period_days: int = 1,
     periods: int = HISTORY_DAYS,
+    uplifted: bool = False,
 ) -> DataFrame:
     """Judge every reading that has history, in one pass over the series.
 
-    Bounds and `is_anomaly` leave the uplift out; `uplifted_anomaly` is the verdict with it, which is
+    Bounds and `is_anomaly` include the uplift only if `uplifted`; `uplifted_anomaly` always does, and is
     what `check` says. `history_values` counts the history of the reading's own slot.
 
     `keys` tell series apart besides `metric`, and `settings` may depend on them. If a series has several
@@ -117,9 +118,9 @@ def backtest(
         .join(settings, [name for name in (*keys, "metric") if name in settings.columns])
     )
     banded = with_smoothed_fences(slots, ["day", *variants, *keys, "metric"]).where("value IS NOT NULL")
-    uplifted = with_bounds(banded, "uplift").withColumn("uplifted_anomaly", is_outside())
+    raised = with_bounds(banded, "uplift").withColumn("uplifted_anomaly", is_outside())
     results = ["lower_bound", "upper_bound", "is_anomaly", "uplifted_anomaly", "deviation_pct", "history_values"]
-    return with_verdict(with_bounds(uplifted)).select(*series.columns, *variants, *results)
+    return with_verdict(raised if uplifted else with_bounds(raised)).select(*series.columns, *variants, *results)
 
 
 def _banded_day(series: DataFrame, settings: DataFrame, as_of: datetime) -> DataFrame:

@@ -13,16 +13,13 @@ from pulseband.functions.exact import times_decimal, to_hundredths
 from pulseband.operators import rolling, seasonal
 from pulseband.operators.series import (
     COUNTED_ROWS,
-    COUNTS,
-    count_users,
+    bucket_totals,
     in_buckets,
     metric_series,
-    per_source,
     source_of_metric,
-    sum_counts,
     to_series,
-    user_tallies,
 )
+from pulseband.runtime import broadcast_if_small, materialize
 
 MONITOR_FILTERS = ("os", "country", "city")
 
@@ -54,25 +51,31 @@ def monitor_backtest(actions: DataFrame, monitors: DataFrame, catalog: DataFrame
     """Per monitor: how many readings the seasonal detector would have judged, and how many it flagged.
 
     A row can fall under only eight different filters, one per choice of columns left open, so matching
-    is an equi-join whose output does not grow with the number of monitors. Monitors with the same filter
-    share one series.
+    is an equi-join whose output does not grow with the number of monitors. It is done once per origin
+    (platform and city) rather than per row, and monitors with the same filter share one series.
     """
     own_scope = F.expr(_scope([f"{name} IS NOT NULL" for name in MONITOR_FILTERS]))
-    watches = (
+    watches = materialize(
         monitors.join(catalog, "metric")
         .withColumns({"seasonal_k": F.col("k"), "source": source_of_metric(), "scope": own_scope})
         .withColumn("scope_id", F.min("monitor_id").over(Window.partitionBy("scope")))
     )
-    scopes = ", ".join(_scope(used) for used in product(["true", "false"], repeat=len(MONITOR_FILTERS)))
     watched = watches.groupBy("source", "scope", "scope_id").agg(F.expr("bool_or(metric LIKE '%users') AS needs_users"))
-    matching = (
-        user_tallies(actions, MONITOR_FILTERS)
-        .selectExpr("source", "bucket", "user_id", *COUNTS, f"explode(array({scopes})) AS scope")
+    scopes = ", ".join(_scope(used) for used in product(["true", "false"], repeat=len(MONITOR_FILTERS)))
+    rows = in_buckets(actions).withColumn("origin", F.struct("source", *MONITOR_FILTERS))
+    scopes_of_origin = (
+        actions.select("source", *MONITOR_FILTERS)
+        .distinct()
+        .selectExpr("source", "struct(*) AS origin", f"explode(array({scopes})) AS scope")
         .join(watched, ["source", "scope"])
-        .withColumn("user_id", F.expr("if(needs_users, user_id, NULL)"))
+        .select("origin", "scope_id", "needs_users")
     )
-    series = to_series(per_source(matching, ["scope_id", "bucket"], [count_users(), *sum_counts()]), ["scope_id"])
+    matching = rows.join(broadcast_if_small(scopes_of_origin), "origin")
+    # Where nobody watches users they need not be told apart, and the rows collapse before the shuffle.
+    user = F.expr("if(needs_users OR user_id IS NULL, user_id, 0)")
+    totals = bucket_totals(matching.withColumn("user_id", user), ["scope_id"])
     settings = watches.select("scope_id", "metric", "monitor_id", "seasonal_k", "smooth_slots", "uplift")
+    series = to_series(totals, ["scope_id"]).join(settings, ["scope_id", "metric"], "left_semi")
     verdicts = seasonal.backtest(series, settings, ["scope_id"], ["monitor_id"])
     outcomes = verdicts.groupBy("monitor_id").agg(
         F.expr("count(*) AS judged"),
@@ -127,6 +130,8 @@ def sender_bursts(actions: DataFrame, k: float = 3.5) -> DataFrame:
         in_buckets(actions.where(COUNTED_ROWS["messages"]))
         .groupBy("bucket", "user_id")
         .agg(F.expr("count(*) AS messages"))
+        # The join would add this to one of its sides only, which then could not share the shuffle.
+        .where("bucket IS NOT NULL")
     )
     usual = (
         per_sender.groupBy("bucket", "messages")

@@ -30,5 +30,7 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Move a file or folder within this folder, never over an existing one."""
-        if self.has(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+        target = self._child(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
             raise OSError(f"Could not move {name} to {new_name} in {self.path}")

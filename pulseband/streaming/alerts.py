@@ -13,6 +13,7 @@ from pulseband.jobs.checks import ALERT_SCHEMA
 from pulseband.operators import rolling, seasonal
 from pulseband.operators.alerts import compose_alerts, with_firing_state
 from pulseband.operators.timeline import newest
+from pulseband.runtime import broadcast_if_small
 from pulseband.sources.tables import LoadTable
 from pulseband.streaming.inbox import Inbox
 from pulseband.streaming.job import CarryOver, StreamJob
@@ -30,7 +31,8 @@ class SeasonalAlerts(StreamJob):
 
     def __init__(self, inbox: Inbox, out_dir: str, catalog: DataFrame, baseline: DataFrame):
         super().__init__(inbox, out_dir)
-        self.catalog, self.baseline = catalog, baseline
+        # A copy, so that the stored baseline can be refreshed for the next start while this one runs.
+        self.catalog, self.baseline = catalog, broadcast_if_small(baseline)
 
     def define(self) -> dict[str, DataStreamWriter]:
         verdicts = seasonal.score(closed_buckets(self.inbox), self.baseline).withColumn("detector", F.lit("seasonal"))

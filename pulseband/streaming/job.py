@@ -1,14 +1,13 @@
 """What all streaming jobs share: starting and stopping, and the rows they carry from batch to batch."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pulseband.runtime import is_local
+from pulseband.runtime import configured, is_local
 from pulseband.sources.folders import Folder
 from pulseband.sources.schemas import ACTION_TABLES
 from pulseband.sources.tables import save
@@ -25,22 +24,6 @@ _STREAM_SETTINGS = {
 }
 
 
-@contextmanager
-def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply settings while queries start; each takes a copy, and the session is then left as it was."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class StreamJob(ABC):
     """Streaming queries from an inbox to tables under `out_dir`, where their checkpoints are kept too."""
 
@@ -77,7 +60,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         queries: list[StreamingQuery] = []
         try:
-            with _configured(self.spark, settings):
+            with configured(self.spark, settings):
                 for name, writer in self._writers.items():
                     checkpoint = f"{self.out_dir}/checkpoints/{name}"
                     queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))

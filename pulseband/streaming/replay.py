@@ -1,39 +1,50 @@
 """Play stored tables through a streaming job, to see what it would have produced."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseband.functions.clock import epoch_seconds
-from pulseband.runtime import scratch_folder, union_all
+from pulseband.runtime import configured, scratch_folder, union_all
 from pulseband.sources.folders import Folder
 from pulseband.sources.readers import read_table
 from pulseband.streaming.inbox import Inbox
 from pulseband.streaming.job import StreamJob
 
+MIN_DELIVERIES = 3
 
-def replay(
-    spark: SparkSession, data_dir: str, make_job: Callable[[Inbox, str], StreamJob], deliveries: int = 3
-) -> DataFrame:
+# A delivery is one batch, and all of it passes through the state store, so its size is kept in bounds.
+ROWS_PER_CORE_AND_DELIVERY = 5_000_000
+
+
+def _cut_into_deliveries(spark: SparkSession, data_dir: str, tables: Sequence[str], path: str) -> int:
+    """Copy the tables to `table=<name>/delivery=<n>`, by equal spans of arrival; return how many there are."""
+    rows = union_all(read_table(spark, data_dir, table).withColumn("table", F.lit(table)) for table in tables)
+    span = rows.selectExpr("min(received_at) AS earliest", "max(received_at) AS latest", "count(*) AS total")
+    earliest, latest, total = span.select(epoch_seconds("earliest"), epoch_seconds("latest"), "total").fillna(0).first()
+    rows_per_delivery = ROWS_PER_CORE_AND_DELIVERY * spark.sparkContext.defaultParallelism
+    deliveries = max(MIN_DELIVERIES, math.ceil(total / rows_per_delivery))
+    delivery = F.floor((epoch_seconds("received_at") - earliest) * deliveries / (latest - earliest + 1))
+    # With several files open at once, tasks need not sort their rows by delivery.
+    with configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(MIN_DELIVERIES + 1)}):
+        rows.withColumn("delivery", delivery).write.partitionBy("table", "delivery").parquet(path)
+    return deliveries
+
+
+def replay(spark: SparkSession, data_dir: str, make_job: Callable[[Inbox, str], StreamJob]) -> DataFrame:
     """The result of a job over the whole of its tables, unchanged and in the order of arrival.
 
-    The span of `received_at` is cut into `deliveries` equal parts. The job stops after each and resumes
-    from its checkpoint for the next, as it would when started by a scheduler.
+    The rows land in several deliveries. The job stops after each and resumes from its checkpoint for
+    the next, as it would when started by a scheduler.
     """
     work = Folder(spark, scratch_folder(spark, "replay"))
     inbox = Inbox(spark, f"{work.path}/inbox")
     job = make_job(inbox, f"{work.path}/out")
-
-    rows = union_all(read_table(spark, data_dir, table).withColumn("table", F.lit(table)) for table in job.tables)
-    arrival = epoch_seconds("received_at")
-    first, last = rows.select(F.min(arrival), F.max(arrival)).fillna(0).first()
-    delivery = F.floor((arrival - first) * deliveries / (last - first + 1))
-    rows.withColumn("delivery", delivery).write.partitionBy("table", "delivery").parquet(f"{work.path}/waiting")
-
+    deliveries = _cut_into_deliveries(spark, data_dir, job.tables, f"{work.path}/waiting")
     for number in range(deliveries):
         for table in job.tables:
-            Folder(spark, f"{inbox.path}/{table}")
             if work.has(files := f"waiting/table={table}/delivery={number}"):
                 work.rename(files, f"inbox/{table}/{number}")
         more_follows = number < deliveries - 1
