@@ -15,6 +15,7 @@ from pulseband.jobs.metric_store import MetricStore
 from pulseband.operators import seasonal
 from pulseband.plans import alerts, backtests, checks, evaluation, learning, metrics, quality, streams
 from pulseband.runtime import build_session
+from pulseband.sources.catalog import starter_catalog
 from pulseband.sources.readers import read_actions, read_catalog
 from pulseband.streaming.alerts import AlertTransitions, RollingAlerts, SeasonalAlerts
 from pulseband.streaming.health import DeduplicatedFeed, Silences, UnmatchedLikes
@@ -52,6 +53,8 @@ _OPTIONS = {
     "out": {"help": "folder for the tables that are written"},
     "store": {"help": "folder of a metric store"},
     "inbox": {"help": "folder in which new files land, one subfolder per table"},
+    "chart-url": {"help": "the link to a metric's chart, with {metric} for its name"},
+    "dashboard-url": {"help": "the link to the dashboard"},
     "as-of": {"type": _moment, "default": "now", "help": "the time of the run, in UTC (default: now)"},
     "first-due": {"type": _moment, "help": "when the first check was due"},
     "since": {"type": _moment, "help": "the first bucket to judge again"},
@@ -73,6 +76,11 @@ def _series_source(spark: SparkSession, args: argparse.Namespace) -> SeriesSourc
     return MetricStore(spark, args.store).series if args.store else series_from(read_actions(spark, args.data))
 
 
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Create the metric catalog with starter settings. An existing one is never replaced."""
+    starter_catalog(spark, args.chart_url, args.dashboard_url).write.parquet(f"{args.data}/metric_catalog.parquet")
+
+
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Judge the newest readings, and store alerts and chart data."""
     _show(run_check(args.name, _series_source(spark, args), read_catalog(spark, args.data), args.as_of, args.out))
@@ -93,7 +101,8 @@ def _baseline(spark: SparkSession, args: argparse.Namespace) -> None:
 def _rejudge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Judge past buckets again, and confirm, withdraw or add seasonal alerts in the alert history."""
     history = AlertHistory(spark, args.out)
-    history.record(alert_table(spark, args.out).read().where("detector = 'seasonal'").selectExpr("*", "true is_anomaly"))
+    sent = alert_table(spark, args.out).read().where("detector = 'seasonal'")
+    history.record(sent.selectExpr("*", "true AS is_anomaly"))
     start, _ = seasonal.time_range(args.since)
     series = _series_source(spark, args)(start, bucket_start(args.as_of))
     verdicts = seasonal.backtest(series, read_catalog(spark, args.data), uplifted=True)
@@ -159,6 +168,7 @@ def _parser() -> argparse.ArgumentParser:
         for option in optional.split():
             arguments.add_argument(f"--{option}", **_OPTIONS[option])
 
+    command("catalog", _catalog, "data chart-url dashboard-url")
     command("check", _check, "data out", "as-of store", names=list(CHECKS))
     command("catch-up", _catch_up, "data out first-due", "as-of store")
     command("baseline", _baseline, "data out", "as-of")

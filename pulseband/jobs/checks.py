@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseband.functions.bands import VERDICT_COLUMNS
 from pulseband.functions.clock import bucket_start, within
 from pulseband.operators import rolling, seasonal
 from pulseband.operators.alerts import compose_alerts
@@ -53,10 +52,8 @@ def run_check(detector: str, source: SeriesSource, catalog: DataFrame, as_of: da
     leaves all others alone.
     """
     method = CHECKS[detector]
-    series = materialize(source(*method.time_range(as_of)))
-    verdicts = materialize(method.check(series, catalog, as_of).select(*VERDICT_COLUMNS))
-    judged = verdicts.withColumn("detector", F.lit(detector))
-    chart = method.chart(series, catalog, as_of).join(verdicts.where("is_anomaly"), "metric", "left_semi")
-    save_chart(chart, out_dir, detector, as_of)
-    alert_table(series.sparkSession, out_dir).upsert(compose_alerts(judged, catalog), retract=judged)
-    return verdicts
+    verdicts, chart = method.check_with_chart(source(*method.time_range(as_of)), catalog, as_of)
+    judged = materialize(verdicts.withColumn("detector", F.lit(detector)))
+    save_chart(chart.join(judged.where("is_anomaly"), "metric", "left_semi"), out_dir, detector, as_of)
+    alert_table(catalog.sparkSession, out_dir).upsert(compose_alerts(judged, catalog), retract=judged)
+    return judged.drop("detector")

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from pulseband.functions.clock import DAY, within
 from pulseband.operators.revisions import series_revisions
 from pulseband.operators.series import label_unknown, user_tallies
-from pulseband.runtime import broadcast_if_small
+from pulseband.runtime import broadcast_if_small, union_all
 from pulseband.sources.tables import DatedTable, KeyedTable, LoadTable
 
+_TALLY = "source string, bucket timestamp_ntz, user_id bigint, views bigint, likes bigint, messages bigint"
+_VALUE = "metric string, bucket timestamp_ntz, value double, first_load int, changed_load int, rebuilt boolean"
+
 
 def _dates(first: date, last: date) -> list[str]:
     return [(first + days * DAY).isoformat() for days in range((last - first).days + 1)]
@@ -28,11 +31,9 @@ class MetricStore:
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
         self.spark, self.keys = spark, list(keys)
         cell = "".join(f"{key} string, " for key in keys)
-        tally = f"source string, {cell}bucket timestamp_ntz, user_id bigint, views bigint, likes bigint, messages bigint"
-        value = f"{cell}metric string, bucket timestamp_ntz, value double, first_load int, changed_load int, rebuilt boolean"
-        self._loads = LoadTable(spark, f"{path}/loads", tally, "bucket")
-        self._backfills = DatedTable(spark, f"{path}/backfills", f"{tally}, load int", "bucket", bulky=True)
-        self.table = KeyedTable(spark, f"{path}/series", value, "bucket", [*keys, "metric", "bucket"])
+        self._loads = LoadTable(spark, f"{path}/loads", cell + _TALLY, "bucket")
+        self._backfills = DatedTable(spark, f"{path}/backfills", f"{cell}{_TALLY}, load int", "bucket", bulky=True)
+        self.table = KeyedTable(spark, f"{path}/series", cell + _VALUE, "bucket", [*keys, "metric", "bucket"])
 
     def series(self, start: datetime, end: datetime) -> DataFrame:
         """The stored series from `start` up to `end`, reading only those dates."""
@@ -63,7 +64,7 @@ class MetricStore:
         (replaced,) = self._loads.read(dates).selectExpr("ifnull(max(int(load)), -1)").first()
         # A row without a source marks each date as rebuilt, even one that turns out to have no actions.
         marks = self.spark.range(1).select(F.explode(F.lit(dates).cast("array<timestamp_ntz>")).alias("bucket"))
-        self._backfills.replace(tallies.unionByName(marks, allowMissingColumns=True).withColumn("load", F.lit(replaced)))
+        self._backfills.replace(union_all([tallies, marks]).withColumn("load", F.lit(replaced)))
         self.table.upsert(self._values(self._tallies(dates)), retract=self.table.read(dates))
 
     def _tally(self, actions: DataFrame) -> DataFrame:

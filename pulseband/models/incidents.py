@@ -53,8 +53,8 @@ def fit(examples: DataFrame, train_until: datetime) -> DataFrame:
     ticketed, others = training.selectExpr("count_if(ticketed)", "count_if(NOT ticketed)").first()
     intercept, weights = math.log((ticketed + 1) / (others + 1)), []
     if ticketed and others:
-        labelled = training.select(array_to_vector(F.col("features")).alias("features"), F.expr("double(ticketed) label"))
-        fitted = LogisticRegression(regParam=_REGULARIZATION).fit(labelled)
+        labelled = {"features": array_to_vector(F.col("features")), "label": F.col("ticketed").cast("double")}
+        fitted = LogisticRegression(regParam=_REGULARIZATION).fit(training.withColumns(labelled))
         intercept, weights = fitted.intercept, fitted.coefficients.toArray().tolist()
     # Rounding hides the order in which tasks were summed, so refitting gives the same model.
     return examples.sparkSession.range(1, numPartitions=1).select(

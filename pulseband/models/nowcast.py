@@ -39,4 +39,5 @@ def nowcast(actions: DataFrame, train_until: datetime) -> DataFrame:
         .agg(F.expr("sum(known_rows) / sum(seen_rows) AS growth"))
     )
     later = buckets.where(within("bucket", train_until)).join(model, "source", "left")
-    return later.selectExpr("source", "bucket", "seen_rows", "final_rows", "seen_rows * ifnull(growth, 1) AS predicted_rows")
+    prediction = "seen_rows * ifnull(growth, 1) AS predicted_rows"
+    return later.selectExpr("source", "bucket", "seen_rows", "final_rows", prediction)

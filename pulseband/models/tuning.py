@@ -14,7 +14,9 @@ from pulseband.operators import seasonal
 _TOLERANCE = 1e-9
 
 
-def fit_band_factor(series: DataFrame, train_until: datetime, coverage: float = 0.98, min_history: int = 5) -> DataFrame:
+def fit_band_factor(
+    series: DataFrame, train_until: datetime, coverage: float = 0.98, min_history: int = 5
+) -> DataFrame:
     """Per metric and hour of the day, the factor `k` whose band would have held `coverage` of the readings.
 
     It is fitted on the buckets before `train_until`; `test_alarms` shows what it does to the later ones.
@@ -41,6 +43,13 @@ def fit_band_factor(series: DataFrame, train_until: datetime, coverage: float =
     )
 
 
+def hourly_settings(catalog: DataFrame, factors: DataFrame) -> DataFrame:
+    """Settings for `seasonal.backtest` with the fitted factors, and the catalog's in hours that have none."""
+    hours = catalog.withColumn("hour_of_day", F.expr("explode(sequence(0, 23))"))
+    fitted = hours.join(factors, ["metric", "hour_of_day"], "left")
+    return fitted.withColumn("seasonal_k", F.coalesce("k", "seasonal_k")).select(hours.columns)
+
+
 def fit_growth_uplift(series: DataFrame, as_of: datetime, keys: Sequence[str] = ()) -> DataFrame:
     """The `daily_growth` of each series over the seasonal history of `as_of`, and the uplift it calls for.
 

@@ -12,19 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseband.functions.clock import slot_of
 from pulseband.operators import seasonal
 from pulseband.operators.causes import with_compared_buckets
 from pulseband.operators.series import (
     bucket_totals,
+    count_actions,
     in_buckets,
     label_unknown,
     metric_series,
     metric_value,
     metrics_of_source,
-    row_counts,
-    sum_counts,
+    per_source,
 )
-from pulseband.runtime import broadcast_if_small, materialize
+from pulseband.runtime import broadcast_if_small, materialize, union_all
 
 _ALERT = ["metric", "alert_bucket", "history_values"]
 _PLACE = ["os", "country", "city"]
@@ -41,7 +42,8 @@ def _amounts(totals: DataFrame) -> DataFrame:
     return by_metric.withColumns({"amount": amount, "views": F.expr("if(metric = 'ctr', views, 0)")})
 
 
-def _post_amounts(counts: DataFrame) -> DataFrame:
+def _post_amounts(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    counts = per_source(rows, ["bucket", "post_id", *keys], count_actions())
     return _amounts(counts.withColumn("users", F.lit(0))).where("amount + views > 0")
 
 
@@ -55,34 +57,38 @@ def _compare(amounts: DataFrame, cuts: Sequence[Sequence[str]]) -> DataFrame:
     )
 
 
-def _segments(actions: DataFrame, alerts: DataFrame, min_share: float) -> DataFrame:
-    """Every segment of every alert that can have `min_share`, with its excess, share and usual_share.
+def _post_segments(actions: DataFrame, compared: DataFrame, whole: DataFrame, min_share: float) -> DataFrame:
+    """`_compare` for the cuts that include the post, leaving out posts that cannot have `min_share`.
 
-    Posts are too many to cross with all places. No part of a post can gain more than the post has, or
-    lose more than it usually has, so only the posts for which that reaches `min_share` are cut further.
+    Posts are too many to cross with all places. But no part of a post can gain more than the post has, or
+    lose more than it usually has, so most posts are ruled out by their totals.
     """
-    compared = broadcast_if_small(with_compared_buckets(alerts))
-    places = materialize(_compare(_amounts(bucket_totals(actions, _PLACE)).join(compared, ["metric", "bucket"]), _CUTS))
-    whole = (
-        places.where("os IS NULL AND country IS NULL")
-        .withColumn("rate", F.expr("ifnull(try_divide(usual, views_usual), 0)"))
-        .selectExpr(*_ALERT, "rate", f"{_EXCESS} AS whole_excess", "usual AS whole_usual")
-    )
-    post_rows = in_buckets(actions.where("post_id IS NOT NULL")).withColumns(row_counts())
-    per_post = _post_amounts(post_rows.groupBy("source", "bucket", "post_id").agg(*sum_counts()))
+    rows = in_buckets(actions.where("post_id IS NOT NULL"))
     reach = "if(whole_excess > 0, now + rate * views_usual, usual + rate * views_now)"
     suspects = (
-        _compare(per_post.join(compared, ["metric", "bucket"]), [["post_id"]])
+        _compare(_post_amounts(rows).join(compared, ["metric", "bucket"]), [["post_id"]])
         .join(whole, _ALERT)
         .where(f"try_divide({reach}, abs(whole_excess)) >= {min_share}")
-        .select(*_ALERT, "post_id")
     )
-    suspect_rows = _post_amounts(post_rows).join(
-        broadcast_if_small(with_compared_buckets(suspects)), ["metric", "bucket", "post_id"]
+    wanted = with_compared_buckets(materialize(suspects.select(*_ALERT, "post_id")))
+    cells = wanted.select("bucket", "post_id").distinct()
+    amounts = _post_amounts(rows.join(broadcast_if_small(cells), cells.columns), _PLACE)
+    return _compare(amounts.join(wanted, ["metric", "bucket", "post_id"]), [[*cut, "post_id"] for cut in _CUTS])
+
+
+def _segments(actions: DataFrame, alerts: DataFrame, min_share: float) -> DataFrame:
+    """Every segment of every alert that can have `min_share`, with its excess, share and usual_share."""
+    compared = broadcast_if_small(with_compared_buckets(alerts))
+    # An alert and its history share their slot, so each task can finish its alerts before the next shuffle.
+    totals = bucket_totals(actions, _PLACE).repartition(slot_of("bucket"), "country")
+    places = materialize(_compare(_amounts(totals).join(compared, ["metric", "bucket"]), _CUTS))
+    whole = broadcast_if_small(
+        places.where("os IS NULL AND country IS NULL")
+        .withColumn("rate", F.expr("ifnull(try_divide(usual, views_usual), 0)"))
+        .selectExpr(*_ALERT, "rate", f"{_EXCESS} AS whole_excess", "usual AS whole_usual")
     )
-    posts = _compare(suspect_rows, [[*cut, "post_id"] for cut in _CUTS])
     return (
-        places.unionByName(posts, allowMissingColumns=True)
+        union_all([places, _post_segments(actions, compared, whole, min_share)])
         .join(whole, _ALERT)
         .withColumn("excess", F.expr(_EXCESS))
         .withColumn("share", F.expr("try_divide(excess, whole_excess)"))
@@ -111,12 +117,13 @@ def search_causes(
 
     dimensions = [*_PLACE, "post_id"]
     cut = " + ".join(f"if({name} IS NULL, 0, {2**bit})" for bit, name in enumerate(dimensions))
-    stands_out = f"share >= greatest({min_share}, {min_lift} * usual_share) AND abs(excess) > {min_sigmas} * sqrt(usual + 1)"
+    stands_out = f"share >= greatest({min_share}, {min_lift} * usual_share)"
+    beyond_noise = f"abs(excess) > {min_sigmas} * sqrt(usual + 1)"
     of_cut = Window.partitionBy(*_ALERT, "cut")
     largest_first = of_cut.orderBy(F.desc("share"), *dimensions)
     sets = (
         segments.withColumn("cut", F.expr(cut))
-        .where(f"cut = 0 OR {stands_out}")
+        .where(f"cut = 0 OR {stands_out} AND {beyond_noise}")
         .withColumn("position", F.row_number().over(largest_first))
         # As each has min_share, this many segments always suffice.
         .where(f"position <= {math.ceil(explained / min_share)}")
@@ -128,4 +135,5 @@ def search_causes(
     )
     best_first = Window.partitionBy(*_ALERT).orderBy(F.expr("cut = 0"), "size", "breadth", "cut")
     chosen = sets.withColumn("choice", F.rank().over(best_first)).where("choice = 1").fillna("*", _PLACE)
-    return chosen.selectExpr("metric", "alert_bucket AS bucket", "position", *dimensions, "excess", "share", "usual_share")
+    figures = ["excess", "share", "usual_share"]
+    return chosen.selectExpr("metric", "alert_bucket AS bucket", "position", *dimensions, *figures)

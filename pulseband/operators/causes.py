@@ -61,4 +61,5 @@ def top_contributors(actions: DataFrame, settings: DataFrame, top: int = 5) -> D
     # Spark keeps only each task's top rows per alert before this shuffle, so a huge bucket does no harm.
     largest = Window.partitionBy("metric", "bucket").orderBy(F.desc("actions"), "post_id", "user_id")
     ranked = contributors.withColumn("position", F.row_number().over(largest)).where(f"position <= {top}")
-    return ranked.selectExpr("metric", "bucket", "position", "post_id", "user_id", "actions", "actions / value AS share")
+    share = "actions / value AS share"
+    return ranked.selectExpr("metric", "bucket", "position", "post_id", "user_id", "actions", share)

@@ -1,6 +1,6 @@
 """How well the detectors do: against each other, against logged incidents and against the schedule."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,14 +23,17 @@ _OUTCOMES = {
 }
 
 
-def run_detectors(series: DataFrame, settings: DataFrame, detectors: Sequence[str] = tuple(DETECTORS)) -> DataFrame:
-    """The back-tests of several detectors as one table, with the series computed only once."""
-    series = materialize(series)
+def _verdicts(series: DataFrame, settings: DataFrame, detectors: Iterable[str]) -> DataFrame:
     columns = dict.fromkeys([*VERDICT_COLUMNS, *series.columns])
     verdicts = {name: DETECTORS[name](series, settings) for name in detectors}
     return union_all(rows.selectExpr(f"'{name}' AS detector", *columns) for name, rows in verdicts.items())
 
 
+def run_detectors(series: DataFrame, settings: DataFrame, detectors: Iterable[str] = tuple(DETECTORS)) -> DataFrame:
+    """The back-tests of several detectors as one table, with the series computed only once."""
+    return _verdicts(materialize(series), settings, detectors)
+
+
 def _ticket_spans(tickets: DataFrame) -> DataFrame:
     """The tickets that end after they start, with the first and last bucket that they overlap."""
     return (
@@ -66,11 +69,12 @@ def scorecard(series: DataFrame, settings: DataFrame, tickets: DataFrame) -> Dat
 def agreement(series: DataFrame, settings: DataFrame) -> DataFrame:
     """How often each combination of the detectors' verdicts occurs among a metric's buckets."""
     series = materialize(series)
-    verdicts = run_detectors(series, settings).unionByName(series, allowMissingColumns=True)
-    said = "CASE max(is_anomaly) FILTER (WHERE detector = '{0}') WHEN true THEN 'anomaly' WHEN false THEN 'normal' "
+    verdict = "CASE is_anomaly WHEN true THEN 'anomaly' WHEN false THEN 'normal' END"
+    said = [F.expr(f"ifnull(max(if(detector = '{name}', {verdict}, NULL)), 'none') AS {name}") for name in DETECTORS]
     return (
-        verdicts.groupBy("metric", "bucket")
-        .agg(*[F.expr(said.format(name) + "ELSE 'none' END").alias(name) for name in DETECTORS])
+        union_all([series, _verdicts(series, settings, DETECTORS)])
+        .groupBy("metric", "bucket")
+        .agg(*said)
         .groupBy("metric", *DETECTORS)
         .agg(F.expr("count(*) AS buckets"))
         .withColumn("share", F.col("buckets") / F.sum("buckets").over(Window.partitionBy("metric")))

@@ -11,11 +11,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pulseband.functions.bands import deviation_pct, fences, is_outside, outer_quartiles
+from pulseband.functions.bands import VERDICT_COLUMNS, deviation_pct, fences, is_outside, outer_quartiles
 from pulseband.functions.clock import BUCKET, DAY, SLOTS_PER_DAY, bucket_start, step_of, within
 from pulseband.functions.exact import from_hundredths, to_hundredths
 from pulseband.operators.timeline import newest
-from pulseband.runtime import with_columns_once
+from pulseband.runtime import materialize, with_columns_once
 
 # How far back a check looks: a little under a day, so that no time of day occurs twice.
 LOOKBACK = timedelta(seconds=85_000)
@@ -45,7 +45,7 @@ def day_over_day(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return with_yesterday(series, keys).selectExpr(*keys, "metric", "bucket", "value", "value_yesterday", change)
 
 
-def _with_history(series: DataFrame, settings: DataFrame, keys: Sequence[str], ending: int = -1) -> DataFrame:
+def _with_history(twinned: DataFrame, settings: DataFrame, keys: Sequence[str] = (), ending: int = -1) -> DataFrame:
     """Add `history`: the sorted hundredths of the last rolling_n rows, up to `ending` steps from this one.
 
     A null value takes a place among those rows, so it travels as NaN until they have been cut out.
@@ -54,8 +54,7 @@ def _with_history(series: DataFrame, settings: DataFrame, keys: Sequence[str], e
     recent = F.collect_list(F.coalesce(to_hundredths("value"), F.lit(float("nan")))).over(frame)
     history = "sort_array(array_remove(slice(reverse(recent), 1, rolling_n), double('NaN')))"
     return (
-        with_yesterday(series, keys)
-        .withColumn("recent", recent)
+        twinned.withColumn("recent", recent)
         .join(settings.select("metric", "rolling_n", "rolling_k"), "metric")
         .withColumn("history", F.expr(history))
         .drop("recent")
@@ -89,18 +88,22 @@ def _with_verdict(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"is_anomaly": is_outside(), "deviation_pct": deviation_pct(mean)}).drop("history", "step")
 
 
+def _judge(twinned: DataFrame, settings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    return _with_verdict(with_quartile_band(_with_history(twinned, settings, keys), "rolling_k"))
+
+
 def backtest(series: DataFrame, settings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Judge every row that has a twin yesterday as a check at the end of its bucket would have.
 
     The band reaches rolling_k interquartile ranges beyond the quartiles of the rolling_n rows before.
     Without a value or a history the verdict is null.
     """
-    return _with_verdict(with_quartile_band(_with_history(series, settings, keys), "rolling_k"))
+    return _judge(with_yesterday(series, keys), settings, keys)
 
 
 def sigma_backtest(series: DataFrame, settings: DataFrame, keys: Sequence[str] = (), sigmas: int = 3) -> DataFrame:
     """`backtest` with a band of `sigmas` population standard deviations around the mean."""
-    return _with_verdict(_with_sigma_band(_with_history(series, settings, keys), sigmas))
+    return _with_verdict(_with_sigma_band(_with_history(with_yesterday(series, keys), settings, keys), sigmas))
 
 
 def check(series: DataFrame, settings: DataFrame, as_of: datetime, keys: Sequence[str] = ()) -> DataFrame:
@@ -111,6 +114,13 @@ def check(series: DataFrame, settings: DataFrame, as_of: datetime, keys: Sequenc
 
 def chart(series: DataFrame, settings: DataFrame, as_of: datetime) -> DataFrame:
     """Today's and yesterday's values with the moving band, which here includes the row it is drawn at."""
-    rows = _with_history(series.where(within("bucket", *time_range(as_of))), settings, keys=(), ending=0)
-    banded = with_quartile_band(rows, "rolling_k")
+    twinned = with_yesterday(series.where(within("bucket", *time_range(as_of))))
+    banded = with_quartile_band(_with_history(twinned, settings, ending=0), "rolling_k")
     return banded.select("metric", "bucket", "value", "value_yesterday", "lower_bound", "upper_bound")
+
+
+def check_with_chart(series: DataFrame, settings: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+    """`check` and `chart` from one computation of the series."""
+    rows = materialize(chart(series, settings, as_of))
+    verdicts = _judge(rows.select("metric", "bucket", "value", step_of("bucket").alias("step")), settings)
+    return newest(verdicts, ["metric"]).select(*VERDICT_COLUMNS), rows

@@ -12,9 +12,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseband.functions.bands import VERDICT_COLUMNS, band_centre, deviation_pct, fences, is_outside, outer_quartiles
-from pulseband.functions.clock import DAY, SLOTS_PER_DAY, at, bucket_start, slot_of, step_of, within
+from pulseband.functions.clock import (
+    BUCKET,
+    DAY,
+    HOUR,
+    SLOTS_PER_DAY,
+    at,
+    bucket_at,
+    bucket_start,
+    slot_of,
+    step_of,
+    within,
+)
 from pulseband.functions.exact import from_hundredths, to_hundredths
 from pulseband.operators.timeline import newest
+from pulseband.runtime import materialize
 
 HISTORY_DAYS = 9
 
@@ -68,8 +80,8 @@ def with_slot_history(
 ) -> DataFrame:
     """Add `step`, `history` (the sorted hundredths at this slot in the last periods) and `history_values`.
 
-    Null values are dropped. With `fill_gaps`, a bucket that has history but no reading gets a row too,
-    whose value is null.
+    Null values are dropped. With `fill_gaps`, a bucket that has history but no reading gets a row too:
+    a copy of the slot's previous one, with its own `step` and a null value.
     """
     stride = period_days * SLOTS_PER_DAY
     reach = periods * stride
@@ -89,6 +101,18 @@ def with_slot_history(
     return rows.withColumn("history", history).withColumns(summary).drop("phase")
 
 
+def _all_bands(slots: DataFrame, settings: DataFrame, keys: Sequence[str], variants: Sequence[str] = ()) -> DataFrame:
+    """The rows of a gap-filled `with_slot_history` that have history, with their band as `low` and `high`."""
+    calendar = {
+        "day": F.expr(f"floor(step / {SLOTS_PER_DAY})"),
+        "slot": F.expr(f"pmod(step, {SLOTS_PER_DAY})"),
+        "hour_of_day": F.expr(f"pmod(step, {SLOTS_PER_DAY}) DIV {HOUR // BUCKET}"),
+    }
+    applies_to = [name for name in (*keys, "metric", "hour_of_day") if name in settings.columns]
+    quartiles = slots.where("history_values > 0").withColumns({**outer_quartiles("history"), **calendar})
+    return with_smoothed_fences(quartiles.join(settings, applies_to), ["day", *variants, *keys, "metric"])
+
+
 def backtest(
     series: DataFrame,
     settings: DataFrame,
@@ -103,26 +127,30 @@ def backtest(
     Bounds and `is_anomaly` include the uplift only if `uplifted`; `uplifted_anomaly` always does, and is
     what `check` says. `history_values` counts the history of the reading's own slot.
 
-    `keys` tell series apart besides `metric`, and `settings` may depend on them. If a series has several
-    rows of settings, name the columns that differ in `variants`; all share one set of quartiles.
+    `keys` tell series apart besides `metric`; `settings` may depend on them and on `hour_of_day`. To try
+    several settings on one set of quartiles, name the columns that tell them apart in `variants`.
     """
-    quartiles = {
-        **outer_quartiles("history"),
-        "day": F.expr(f"floor(step / {SLOTS_PER_DAY})"),
-        "slot": F.expr(f"pmod(step, {SLOTS_PER_DAY})"),
-    }
-    slots = (
-        with_slot_history(series, keys, period_days, periods, fill_gaps=True)
-        .withColumns(quartiles)
-        .where("history_values > 0")
-        .join(settings, [name for name in (*keys, "metric") if name in settings.columns])
-    )
-    banded = with_smoothed_fences(slots, ["day", *variants, *keys, "metric"]).where("value IS NOT NULL")
+    slots = with_slot_history(series, keys, period_days, periods, fill_gaps=True)
+    banded = _all_bands(slots, settings, keys, variants).where("value IS NOT NULL")
     raised = with_bounds(banded, "uplift").withColumn("uplifted_anomaly", is_outside())
     results = ["lower_bound", "upper_bound", "is_anomaly", "uplifted_anomaly", "deviation_pct", "history_values"]
     return with_verdict(raised if uplifted else with_bounds(raised)).select(*series.columns, *variants, *results)
 
 
+def missing_readings(
+    series: DataFrame, settings: DataFrame, as_of: datetime, keys: Sequence[str] = (), min_history: int = 5
+) -> DataFrame:
+    """The empty buckets before `as_of` in which a count of zero would have been below its band.
+
+    A total outage leaves no reading, and so nothing for `backtest` or `check` to find. The slot must have
+    had a reading on `min_history` of the earlier days, which keeps series that are often empty quiet.
+    """
+    slots = with_slot_history(series.where("metric != 'ctr'"), keys, fill_gaps=True)
+    empty = _all_bands(slots, settings, keys).where(f"value IS NULL AND low > 0 AND history_values >= {min_history}")
+    past = empty.withColumn("bucket", bucket_at("step")).where(within("bucket", end=bucket_start(as_of)))
+    return with_bounds(past).select(*keys, "metric", "bucket", "lower_bound", "upper_bound", "history_values")
+
+
 def _banded_day(series: DataFrame, settings: DataFrame, as_of: datetime) -> DataFrame:
     """Per metric and slot with history: its band, and as `latest` its row of the last 24 hours."""
     start, end = time_range(as_of)
@@ -166,14 +194,19 @@ def chart(series: DataFrame, settings: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def verdicts_of_chart(chart_rows: DataFrame) -> DataFrame:
-    """The verdict on each metric's newest reading in its `chart`."""
+def _judge_newest(chart_rows: DataFrame) -> DataFrame:
     return with_verdict(newest(chart_rows.where("value IS NOT NULL"), ["metric"])).select(*VERDICT_COLUMNS)
 
 
 def check(series: DataFrame, settings: DataFrame, as_of: datetime) -> DataFrame:
     """The verdict on each metric's newest complete reading of the last half day that has a band."""
-    return verdicts_of_chart(chart(series, settings, as_of))
+    return _judge_newest(chart(series, settings, as_of))
+
+
+def check_with_chart(series: DataFrame, settings: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+    """`check` and `chart` from one computation of the series."""
+    rows = materialize(chart(series, settings, as_of))
+    return _judge_newest(rows), rows
 
 
 def score(series: DataFrame, stored_baseline: DataFrame) -> DataFrame:

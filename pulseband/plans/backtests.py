@@ -1,9 +1,12 @@
 """Queries that run a detector over the whole history."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseband.functions.bands import VERDICT_COLUMNS
 from pulseband.operators import adaptive, rolling, seasonal, segments, series
+from pulseband.plans.defaults import AS_OF
 from pulseband.plans.metrics import metric_series
 from pulseband.sources.readers import read_actions, read_catalog, read_feed, read_messages, read_table
 
@@ -51,6 +54,11 @@ def cusum_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return adaptive.cusum_shifts(seasonal_backtest(spark, data_dir))
 
 
+def missing_reading_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The buckets without any rows although the seasonal band expected some: total outages, as alerts."""
+    return seasonal.missing_readings(metric_series(spark, data_dir), read_catalog(spark, data_dir), as_of)
+
+
 def city_seasonal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonal anomalies of every city."""
     return segments.slice_seasonal_alerts(read_actions(spark, data_dir), read_catalog(spark, data_dir))

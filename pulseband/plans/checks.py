@@ -30,7 +30,9 @@ def _chart(detector: str, spark: SparkSession, data_dir: str, as_of: datetime, o
     return save_chart(chart, out_dir or scratch_folder(spark, "chart"), detector, as_of)
 
 
-def seasonal_check(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out_dir: str | None = None) -> DataFrame:
+def seasonal_check(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out_dir: str | None = None
+) -> DataFrame:
     """Judge each metric's newest reading by the same time on nine earlier days; store alerts and charts."""
     return _check("seasonal", spark, data_dir, as_of, out_dir)
 
@@ -40,7 +42,9 @@ def rolling_check(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, o
     return _check("rolling", spark, data_dir, as_of, out_dir)
 
 
-def seasonal_chart(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out_dir: str | None = None) -> DataFrame:
+def seasonal_chart(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out_dir: str | None = None
+) -> DataFrame:
     """Store every metric's seasonal chart: twelve hours of readings, and the band twelve hours ahead."""
     return _chart("seasonal", spark, data_dir, as_of, out_dir)
 

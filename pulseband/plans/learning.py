@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulseband.functions.bands import VERDICT_COLUMNS
 from pulseband.functions.clock import within
 from pulseband.models import band_forecast, incidents, joint, nowcast, rhythms, smoothing, tuning
 from pulseband.operators import patterns, seasonal, series
@@ -12,7 +13,7 @@ from pulseband.plans.backtests import seasonal_backtest
 from pulseband.plans.defaults import AS_OF, TRAIN_UNTIL
 from pulseband.plans.metrics import metric_series
 from pulseband.runtime import materialize, scratch_folder
-from pulseband.sources.readers import read_actions, read_feed, read_table
+from pulseband.sources.readers import read_actions, read_catalog, read_feed, read_table
 from pulseband.sources.tables import save
 
 _BY_COUNTRY = ["country"]
@@ -44,6 +45,16 @@ def fit_band_factor(
     return _store(tuning.fit_band_factor(metric_series(spark, data_dir), train_until), out_dir, "band_factors")
 
 
+def fitted_band_backtest(
+    spark: SparkSession, data_dir: str, train_until: datetime = TRAIN_UNTIL, out_dir: str | None = None
+) -> DataFrame:
+    """The seasonal back-test of the held-out days, with the factor fitted for each hour in place of the catalog's."""
+    readings = materialize(metric_series(spark, data_dir))
+    factors = _store(tuning.fit_band_factor(readings, train_until), out_dir, "band_factors")
+    verdicts = seasonal.backtest(readings, tuning.hourly_settings(read_catalog(spark, data_dir), factors))
+    return verdicts.where(within("bucket", train_until)).select(*VERDICT_COLUMNS)
+
+
 def fit_growth_uplift(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out_dir: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH readings AS (FROM (${overall_series}) WHERE value IS NOT NULL),
 quartiles AS (
-    SELECT metric, bucket + to_days(days::INT) AS bucket, quantile_cont(cents, 0.25) AS q1, quantile_cont(cents, 0.75) AS q3
+    SELECT metric, bucket + to_days(days::INT) AS bucket,
+           quantile_cont(cents, 0.25) AS q1, quantile_cont(cents, 0.75) AS q3
     FROM readings, range(1, 10) AS lags(days)
     GROUP BY ALL
     HAVING count(*) >= 5 AND q3 > q1

@@ -5,4 +5,8 @@ WITH centred AS (
     WINDOW of_slot AS (PARTITION BY country, metric, bucket::TIME)
 )
 SELECT country, metric, readings, if(abs(slope) < 1e-9, 0, slope) AS daily_growth, 5 * daily_growth AS uplift
-FROM (SELECT country, metric, count(*) AS readings, sum(x * y) / nullif(sum(x * x), 0) AS slope FROM centred GROUP BY ALL)
+FROM (
+    SELECT country, metric, count(*) AS readings, sum(x * y) / nullif(sum(x * x), 0) AS slope
+    FROM centred
+    GROUP BY ALL
+)

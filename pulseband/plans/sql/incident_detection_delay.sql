@@ -3,5 +3,6 @@ SELECT ticket_id, t.detector, count(bucket) AS anomalies, min(bucket) + INTERVAL
        date_sub('second', started_at, detected_at) AS delay_seconds
 FROM asked AS t
 LEFT JOIN (FROM (${all_verdicts}) WHERE is_anomaly) AS v
-    ON v.detector = t.detector AND v.metric = t.metric AND bucket + INTERVAL 15 MINUTE > started_at AND bucket < ended_at
+    ON v.detector = t.detector AND v.metric = t.metric
+    AND bucket + INTERVAL 15 MINUTE > started_at AND bucket < ended_at
 GROUP BY ticket_id, t.detector, started_at

@@ -5,7 +5,10 @@ WITH twinned AS (
     FROM series AS today
     JOIN (SELECT * REPLACE (bucket + INTERVAL 1 DAY AS bucket) FROM series) AS yesterday USING (slice, metric, bucket)
 ),
-wanted AS (SELECT *, place - unnest(range(1, rolling_n + 1)) AS earlier_place FROM twinned JOIN settings USING (metric)),
+wanted AS (
+    SELECT *, place - unnest(range(1, rolling_n + 1)) AS earlier_place
+    FROM twinned JOIN settings USING (metric)
+),
 histories AS (
     SELECT w.slice, w.metric, w.bucket, w.value, w.cents, w.rolling_n, w.rolling_k,
            quantile_cont(h.cents, 0.25)::DECIMAL(18, 2) AS q1,

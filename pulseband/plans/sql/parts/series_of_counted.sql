@@ -14,7 +14,8 @@ FROM (
     SELECT slice, 'feed_users' AS metric, bucket, users * 100::DOUBLE AS cents FROM totals WHERE source = 'feed'
     UNION ALL SELECT slice, 'views', bucket, views * 100 FROM totals WHERE source = 'feed'
     UNION ALL SELECT slice, 'likes', bucket, likes * 100 FROM totals WHERE source = 'feed'
-    UNION ALL SELECT slice, 'ctr', bucket, round_even(likes * 10000 / nullif(views, 0), 0) FROM totals WHERE source = 'feed'
+    UNION ALL SELECT slice, 'ctr', bucket, round_even(likes * 10000 / nullif(views, 0), 0)
+              FROM totals WHERE source = 'feed'
     UNION ALL SELECT slice, 'message_users', bucket, users * 100 FROM totals WHERE source = 'message'
     UNION ALL SELECT slice, 'messages', bucket, identified * 100 FROM totals WHERE source = 'message'
 )

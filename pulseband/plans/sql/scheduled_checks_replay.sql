@@ -26,7 +26,9 @@ series AS (
     SELECT *, cents / 100 AS value
     FROM (
         SELECT slice, bucket,
-               unnest(if(source = 'feed', ['feed_users', 'views', 'likes', 'ctr'], ['message_users', 'messages'])) AS metric,
+               unnest(if(
+                   source = 'feed', ['feed_users', 'views', 'likes', 'ctr'], ['message_users', 'messages']
+               )) AS metric,
                unnest(if(
                    source = 'feed',
                    [users * 100, views * 100, likes * 100, round_even(likes * 10000 / nullif(views, 0), 0)],

@@ -5,7 +5,8 @@ WITH sent AS (
     GROUP BY ALL
 ),
 pooled AS (
-    SELECT bucket + to_days(days::INT) AS bucket, quantile_cont(messages, 0.25) AS q1, quantile_cont(messages, 0.75) AS q3
+    SELECT bucket + to_days(days::INT) AS bucket,
+           quantile_cont(messages, 0.25) AS q1, quantile_cont(messages, 0.75) AS q3
     FROM sent, range(1, 10) AS lags(days)
     GROUP BY ALL
 )

@@ -1,4 +1,7 @@
-WITH used AS (FROM feed_actions WHERE user_id IS NOT NULL AND post_id IS NOT NULL AND received_at <= time + INTERVAL 1 HOUR)
+WITH used AS (
+    FROM feed_actions
+    WHERE user_id IS NOT NULL AND post_id IS NOT NULL AND received_at <= time + INTERVAL 1 HOUR
+)
 SELECT time_bucket(INTERVAL 15 MINUTE, l.time) AS bucket, count(*) AS likes,
        count(*) FILTER (v.time IS NULL OR v.time < l.time - INTERVAL 30 MINUTE) AS unmatched
 FROM (FROM used WHERE action = 'like') AS l

@@ -20,6 +20,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Keeps a task's sketches (16 KB at most) in a hash table; past 128 of them it would sort its input.
+        .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "4096")
         .config(map=settings or {})
     )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -80,6 +80,9 @@ class AlertTransitions(StreamJob):
 
     def _follow(self, closed: DataFrame, batch_id: int) -> None:
         series = self._readings.extend(batch_id, closed, partial(_last, (seasonal.HISTORY_DAYS + 1) * DAY))
+        if series.where("fresh").isEmpty():
+            # Nothing to judge, but the verdicts must still be handed on.
+            series = series.limit(0)
         fresh = seasonal.backtest(series, self.catalog).where("fresh")
         verdicts = self._verdicts.extend(
             batch_id,

@@ -31,7 +31,8 @@ class Silences(StreamJob):
     def __init__(self, inbox: Inbox, out_dir: str):
         super().__init__(inbox, out_dir)
         schema = "source string, os string, country string, silent_from timestamp_ntz, resumed_at timestamp_ntz"
-        self.silences = KeyedTable(self.spark, f"{out_dir}/silences", schema, "silent_from", [*self.SERIES, "silent_from"])
+        key = [*self.SERIES, "silent_from"]
+        self.silences = KeyedTable(self.spark, f"{out_dir}/silences", schema, "silent_from", key)
         self._last_heard = CarryOver(self.spark, f"{out_dir}/state/last_heard")
 
     def define(self) -> dict[str, DataStreamWriter]:

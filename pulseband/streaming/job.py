@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pulseband.runtime import configured, is_local
 from pulseband.sources.folders import Folder
 from pulseband.sources.schemas import ACTION_TABLES
-from pulseband.sources.tables import save
 from pulseband.streaming.inbox import Inbox
 
 # State grows with the number of active users, so it is kept on disk rather than on the heap.
@@ -87,13 +86,17 @@ class CarryOver:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._paths = [Folder(spark, f"{path}/{turn}").path for turn in ("even", "odd")]
 
     def extend(self, batch_id: int, rows: DataFrame, still_needed: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Store and return `rows`, marked `fresh`, with the carried rows that are `still_needed`.
 
-        Every batch must call this once, even an empty one.
+        Every batch must call this once, even an empty one. The result belongs to the job's session, as
+        the session of a stateful stream has adaptive execution, and so its handling of skew, turned off.
         """
-        carried = rows.sparkSession.read.schema(rows.schema).parquet(self._paths[(batch_id - 1) % 2])
-        earlier = still_needed(carried).selectExpr(*rows.columns, "false AS fresh")
-        return save(earlier.union(rows.selectExpr("*", "true")), self._paths[batch_id % 2])
+        previous, own = self._paths[(batch_id - 1) % 2], self._paths[batch_id % 2]
+        carried = still_needed(rows.sparkSession.read.schema(rows.schema).parquet(previous))
+        extended = carried.selectExpr(*rows.columns, "false AS fresh").union(rows.selectExpr("*", "true"))
+        extended.write.mode("overwrite").parquet(own)
+        return self._spark.read.schema(extended.schema).parquet(own)

@@ -70,8 +70,10 @@ class CountryMetrics(StreamJob):
         self.store = MetricStore(self.spark, f"{out_dir}/country_metrics", ["country"])
 
     def define(self) -> dict[str, DataStreamWriter]:
-        writer = self.inbox.actions(self.tables).writeStream
-        return {"country_metrics": writer.foreachBatch(lambda actions, batch_id: self.store.apply_load(batch_id, actions))}
+        return {"country_metrics": self.inbox.actions(self.tables).writeStream.foreachBatch(self._load)}
+
+    def _load(self, actions: DataFrame, batch_id: int) -> None:
+        self.store.apply_load(batch_id, actions)
 
     def result(self) -> DataFrame:
         return self.store.table.read().select("country", "metric", "bucket", "value")

@@ -18,6 +18,9 @@ MIN_DELIVERIES = 3
 # A delivery is one batch, and all of it passes through the state store, so its size is kept in bounds.
 ROWS_PER_CORE_AND_DELIVERY = 5_000_000
 
+# Small row groups let all cores share in reading a delivery of only a few files.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def _cut_into_deliveries(spark: SparkSession, data_dir: str, tables: Sequence[str], path: str) -> int:
     """Copy the tables to `table=<name>/delivery=<n>`, by equal spans of arrival; return how many there are."""
@@ -29,7 +32,8 @@ def _cut_into_deliveries(spark: SparkSession, data_dir: str, tables: Sequence[st
     delivery = F.floor((epoch_seconds("received_at") - earliest) * deliveries / (latest - earliest + 1))
     # With several files open at once, tasks need not sort their rows by delivery.
     with configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(MIN_DELIVERIES + 1)}):
-        rows.withColumn("delivery", delivery).write.partitionBy("table", "delivery").parquet(path)
+        writer = rows.withColumn("delivery", delivery).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("table", "delivery").parquet(path)
     return deliveries
 
 

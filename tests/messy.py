@@ -4,6 +4,7 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
+from pulseband.functions.clock import HOUR
 from tests.rows import act, setting, t, write_tables
 
 _DELAYS = [0, 1, 1, 1, 1, 2, 2, 2, 0.000001, 60, 300, 420, 900, 1320, 3600, 86400, 86401, 7 * 86400, -1, -7200]
@@ -29,7 +30,7 @@ def _actions(rng: random.Random, count: int) -> list[dict]:
         post = rng.choice([7, 7, 7, None, rng.randrange(9)])
         place = {name: rng.choice(values) for name, values in _PLACES.items()}
         rows.append(act(time, user, action, post, rng.choice(_DELAYS), **place))
-    resent = [{**row, "received_at": row["received_at"] + timedelta(hours=rng.choice([0, 1, 20]))} for row in rows[::15]]
+    resent = [{**row, "received_at": row["received_at"] + rng.choice([0, 1, 20]) * HOUR} for row in rows[::15]]
     wild = [None, datetime(1970, 1, 1), datetime(1969, 12, 31, 23, 59, 59, 500000), datetime(2200, 3, 9, 2, 30)]
     return rows + resent + [rows[0]] * (count // 10) + [act(time, received=t(12)) for time in wild]
 
@@ -64,7 +65,8 @@ def write_messy_tables(folder: Path, seed: int = 1) -> str:
     for number in range(60):
         start, minutes = moment() + timedelta(seconds=rng.choice([0, 0.5])), rng.choice([-30, 0, 15, 45, 600, None])
         end = None if minutes is None else start + timedelta(minutes=minutes)
-        tickets.append({"ticket_id": number, "metric": rng.choice([*metrics, None]), "started_at": start, "ended_at": end})
+        metric = rng.choice([*metrics, None])
+        tickets.append({"ticket_id": number, "metric": metric, "started_at": start, "ended_at": end})
     feed = _actions(rng, 5000)
     return write_tables(
         folder,

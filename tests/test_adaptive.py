@@ -33,13 +33,14 @@ def test_ewma_equals_pandas_however_the_rows_are_batched(spark):
 
 def test_cusum_equals_summing_from_scratch(spark):
     rng = random.Random(1)
-    rows = [(rng.randint(2, 16) + 2 * (index // 50 % 2), *rng.choice([(6, 14), (6, 14), (5, 5)])) for index in range(600)]
+    bands = [(6, 14), (6, 14), (5, 5)]
+    rows = [(rng.randint(2, 16) + 2 * (index // 50 % 2), *rng.choice(bands)) for index in range(600)]
     expected, stretch = [], []
     for index, (value, lower, upper) in enumerate(rows):
         if lower < upper:
             stretch.append((t() + index * BUCKET, (value - 10) / 4))
         for direction, sign in (("up", 1), ("down", -1)):
-            tails = [(sum(sign * z - 0.25 for _, z in stretch[start:]), stretch[start][0]) for start in range(len(stretch))]
+            tails = [(sum(sign * z - 0.25 for _, z in stretch[at:]), stretch[at][0]) for at in range(len(stretch))]
             if tails and max(tails)[0] > 3:
                 expected.append(("views", stretch[-1][0], direction, *max(tails)))
                 stretch = []

@@ -11,7 +11,8 @@ from tests.rows import catalog, frame, listed, t
 def anomalies(spark, deviations):
     """Anomalous verdicts from {step: deviation}."""
     rows = [("views", t() + step * BUCKET, 1, True, deviation) for step, deviation in deviations.items()]
-    return frame(spark, "metric string, bucket timestamp_ntz, value double, is_anomaly boolean, deviation_pct long", rows)
+    schema = "metric string, bucket timestamp_ntz, value double, is_anomaly boolean, deviation_pct long"
+    return frame(spark, schema, rows)
 
 
 def test_values_are_written_plainly_and_escaped(spark):
@@ -40,8 +41,8 @@ def test_values_are_written_plainly_and_escaped(spark):
 def test_every_anomaly_of_both_detectors_is_stored_once_even_after_a_rerun(spark, messy_dir, tmp_path):
     alert_messages(spark, messy_dir, str(tmp_path))
     stored = alert_messages(spark, messy_dir, str(tmp_path)).where("message IS NOT NULL")
-    expected = sql.expand("SELECT detector, metric, bucket FROM (${all_verdicts}) WHERE is_anomaly AND detector <> 'sigma'")
-    assert_equals_sql(stored.select("detector", "metric", "bucket").toArrow(), expected, messy_dir)
+    expected = "SELECT detector, metric, bucket FROM (${all_verdicts}) WHERE is_anomaly AND detector <> 'sigma'"
+    assert_equals_sql(stored.select("detector", "metric", "bucket").toArrow(), sql.expand(expected), messy_dir)
 
 
 def test_episodes_cross_midnight_and_peak_at_the_earliest_largest_deviation(spark):
@@ -54,12 +55,13 @@ def test_episodes_cross_midnight_and_peak_at_the_earliest_largest_deviation(spar
 
 def test_held_back_anomalies_do_not_prolong_the_cooldown(spark):
     sent = alerts.cool_down(anomalies(spark, {0: None, 3: 1, 7: 1, 8: 2, 15: 1, 40: 3}))
-    assert listed(sent, "bucket", "deviation_pct", "held_back") == [(t(), None, 2), (t(hour=2), 2, 1), (t(hour=10), 3, 0)]
+    assert listed(sent.drop("metric", "value")) == [(t(), None, 2), (t(hour=2), 2, 1), (t(hour=10), 3, 0)]
 
 
 def test_a_metric_fires_and_resolves_on_the_second_verdict_in_a_row(spark):
     rows = [("views", step, mark == "x", None) for step, mark in enumerate("..x.xxx.x..xx")]
-    followed = alerts.with_firing_state(frame(spark, "metric string, bucket int, is_anomaly boolean, firing boolean", rows))
+    verdicts = frame(spark, "metric string, bucket int, is_anomaly boolean, firing boolean", rows)
+    followed = alerts.with_firing_state(verdicts)
     assert listed(followed.dropna(), "bucket", "transition") == [(5, "firing"), (10, "resolved"), (12, "firing")]
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from pulseband import cli
 from pulseband.plans import sql
+from pulseband.sources.readers import read_catalog
 from tests.duck import assert_equals_sql
 from tests.rows import listed
 
@@ -14,7 +15,15 @@ def run(spark, messy_dir, tmp_path, monkeypatch):
     return lambda line: cli.main(line.format(data=messy_dir, tmp=tmp_path).split())
 
 
-def test_a_check_from_the_store_alerts_like_one_from_raw_actions_and_is_confirmed_later(spark, run, messy_dir, tmp_path):
+def test_the_starter_catalog_has_the_settings_in_use(spark, run, small_dir, tmp_path):
+    run("catalog --data {tmp} --chart-url https://charts.invalid/{{metric}} --dashboard-url https://boards.invalid")
+    created, in_use = read_catalog(spark, str(tmp_path)), read_catalog(spark, small_dir)
+    texts = ["title", "chart_url", "dashboard_url"]
+    assert listed(created.drop(*texts)) == listed(in_use.drop(*texts))
+    assert listed(created, "chart_url")[0] == ("https://charts.invalid/ctr",)
+
+
+def test_a_check_from_the_store_raises_alerts_that_are_confirmed_later(spark, run, messy_dir, tmp_path):
     run("load --data {data} --store {tmp}/store --number 1")
     run("check seasonal --data {data} --store {tmp}/store --out {tmp} --as-of 2024-01-29T21:07+03:00")
     alerts = spark.read.parquet(f"{tmp_path}/alerts").select("metric", "bucket", "value", "lower_bound", "upper_bound")

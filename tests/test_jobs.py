@@ -7,7 +7,7 @@ from pulseband.jobs import catch_up
 from pulseband.jobs.alert_history import AlertHistory
 from pulseband.jobs.checks import alert_table, run_check, series_from
 from pulseband.jobs.metric_store import MetricStore
-from tests.rows import act, actions, catalog, frame, listed, t
+from tests.rows import act, actions, catalog, listed, series, t
 
 
 def views(last):
@@ -26,7 +26,8 @@ def test_a_rerun_of_a_check_replaces_its_own_alerts_and_charts_only(spark, tmp_p
     check(50, t(2, 0, 52))
     assert listed(check(50, t(2, 1, 7)), "metric", "value", "is_anomaly") == [("likes", 0, True), ("views", 50, True)]
     flat_likes = [("likes", t(2, 0, 30)), ("likes", t(2, 0, 45))]
-    assert listed(alerts.read().where("message IS NOT NULL"), "metric", "bucket") == [*flat_likes, ("views", t(2, 0, 45))]
+    with_message = alerts.read().where("message IS NOT NULL")
+    assert listed(with_message, "metric", "bucket") == [*flat_likes, ("views", t(2, 0, 45))]
     charts = tmp_path / "charts" / detector / "20240103-0100"
     buckets = pq.read_table(charts / "metric=views")["bucket"].to_pylist()
     assert buckets == sorted(buckets) and t(2, 0, 45) in buckets
@@ -97,8 +98,8 @@ def test_a_backfill_replaces_its_dates_and_later_loads_build_on_it(spark, tmp_pa
 
 def test_judging_again_confirms_withdraws_and_adds_but_never_deletes(spark, tmp_path):
     def verdicts(values):
-        rows = frame(spark, "bucket timestamp_ntz, value double", [(t(0, hour), value) for hour, value in values.items()])
-        return rows.selectExpr("*", "'views' metric", "0D lower_bound", "10D upper_bound", "value >= 10 is_anomaly")
+        rows = series(spark, {t(0, hour): value for hour, value in values.items()})
+        return rows.selectExpr("*", "0D AS lower_bound", "10D AS upper_bound", "value >= 10 AS is_anomaly")
 
     history = AlertHistory(spark, str(tmp_path))
     for _ in range(2):

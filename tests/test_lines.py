@@ -15,7 +15,8 @@ HEAD = '"source":"feed","time":"2024-01-01 00:00:00"'
 
 PAYLOADS = {
     "bad_json": [
-        *[None, "", " ", "null", "1", '"text"', "[]", f"[{{{HEAD}}}]", f"{{{HEAD}", f"{{{HEAD},}}", "{'source':'feed'}"],
+        *[None, "", " ", "null", "1", '"text"', "[]", f"[{{{HEAD}}}]"],
+        *[f"{{{HEAD}", f"{{{HEAD},}}", "{'source':'feed'}"],
         *[f"{{{HEAD}}}{tail}" for tail in (" x", "{}", ",{}", "]", "}", ',{"user_id":0}]')],
         *[f'{{{HEAD},"x":{value}}}' for value in ("NaN", "01", "+1", '"a\tb"', '"\\q"')],
     ],
@@ -99,4 +100,5 @@ def test_overlapping_loads_store_every_line_once(spark, tmp_path):
     tables.ingest(lines(spark, [(1, feed), (2, message), (3, "{"), (5, feed), (6, None)]))
     assert listed(tables.feed.read(), "line_id") == [(1,), (4,), (5,)]
     assert listed(tables.messages.read(["2024-01-02"]), "line_id", "time", "user_id") == [(2, t(1, 10), 5)]
-    assert listed(tables.quarantine.read(), "line_id", "status", "payload") == [(3, "bad_json", "{"), (6, "bad_json", None)]
+    rejected = listed(tables.quarantine.read(), "line_id", "status", "payload")
+    assert rejected == [(3, "bad_json", "{"), (6, "bad_json", None)]

@@ -9,16 +9,30 @@ from pyspark.sql import functions as F
 
 from pulseband.functions.clock import BUCKET
 from pulseband.models import band_forecast, incidents, joint, nowcast, rhythms, smoothing, tuning
+from pulseband.operators import seasonal
 from pulseband.operators.series import METRICS
 from pulseband.plans import learning, metrics
 from tests import by_hand
-from tests.rows import act, actions, frame, listed, series, t
+from tests.rows import act, actions, catalog, frame, listed, series, t
 
 
 def as_pandas(rows):
     return rows.toArrow().to_pandas()
 
 
+def test_each_hour_is_judged_with_its_own_factor_or_else_the_catalogs(spark):
+    values = {t(day, hour): 10 * day for day in range(1, 5) for hour in (3, 4)}
+    factors = frame(spark, "metric string, hour_of_day int, k double", [("views", 3, 2.5)])
+    verdicts = seasonal.backtest(series(spark, values), tuning.hourly_settings(catalog(spark), factors))
+    assert listed(verdicts, "bucket", "upper_bound")[-2:] == [(t(4, 3), 50), (t(4, 4), 35)]
+
+
+def test_fitted_factors_keep_alarms_rare_for_every_metric_on_held_out_days(spark, large_dir):
+    rows = as_pandas(learning.fitted_band_backtest(spark, large_dir))
+    alarm_rates = rows.groupby("metric").is_anomaly.mean()
+    assert len(alarm_rates) == len(METRICS) and alarm_rates.between(0.001, 0.1).all()
+
+
 def test_growth_is_the_slope_within_slots(spark):
     values = {t(day, hour): 100 * hour + 3 * day for day in range(12) for hour in range(1, 4) if day > 2 * hour}
     rows = series(spark, values).union(series(spark, {t(5): 1, t(6, 1): 9}, "likes"))
@@ -143,7 +157,8 @@ def test_every_city_is_nearest_to_the_centre_of_its_own_cluster(spark):
     rng = random.Random(0)
     hours = {f"city {number}": rng.choices(range(4), k=rng.randint(5, 30)) for number in range(40)}
     result = clustered(spark, {**hours, "tiny": [3], None: [1, 2, 3]})
-    profiles = pd.DataFrame({city: np.bincount(hours[city], minlength=24) / len(hours[city]) for city in sorted(hours)}).T
+    counts = pd.DataFrame({city: np.bincount(hours[city], minlength=24) for city in sorted(hours)})
+    profiles = (counts / counts.sum()).T
     centres = profiles.groupby(result.cluster).mean()
     distances = ((profiles.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert list(centres.index) == [0, 1, 2, 3]

@@ -27,6 +27,14 @@ def test_missing_days_do_not_stretch_the_history(spark):
     assert listed(verdicts, "bucket", "upper_bound", "history_values") == [(t(1), 1000, 1), (t(10), 10, 1)]
 
 
+def test_an_empty_bucket_is_reported_only_where_rows_were_to_be_expected(spark):
+    steady = {t(day): 50 for day in range(6)}
+    rare = {t(day, 5): 50 for day in (1, 4)}
+    often_zero = {t(day, 9): day % 2 for day in range(6)}
+    missing = seasonal.missing_readings(series(spark, steady | rare | often_zero), catalog(spark), t(7, 0, 14))
+    assert listed(missing) == [("views", t(6), 50, 50, 6)]
+
+
 def test_smoothing_steps_over_empty_slots_and_restarts_at_midnight(spark):
     values = {t(0): 10, t(0, 0, 15): 20, t(0, 12): 60, t(0, 23, 45): 100}
     bands = seasonal.baseline(series(spark, values), catalog(spark, smooth_slots=3, uplift=5), t(2))

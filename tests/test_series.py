@@ -30,7 +30,8 @@ def test_a_bucket_without_views_has_a_null_rate_and_an_empty_one_has_no_rows(spa
 
 def test_a_null_key_joins_the_literal_unknown(spark):
     rows = actions(spark, [act(t(), country=None), act(t(), country="unknown")])
-    assert listed(metric_series(rows, ["country"]).where("metric = 'feed_users'"), "country", "value") == [("unknown", 1)]
+    users = metric_series(rows, ["country"]).where("metric = 'feed_users'")
+    assert listed(users, "country", "value") == [("unknown", 1)]
 
 
 def test_a_user_counts_once_per_period_and_weeks_start_on_monday(spark):

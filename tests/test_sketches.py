@@ -12,7 +12,8 @@ IDENTIFIED = "(FROM (${labelled_actions}) WHERE time IS NOT NULL AND user_id IS
 
 EXACT_USERS = {
     metrics.approx_bucket_users: """
-        SELECT source, bucket, count(*), count(DISTINCT user_id) FROM (${actions}) WHERE time IS NOT NULL GROUP BY ALL""",
+        SELECT source, bucket, count(*), count(DISTINCT user_id)
+        FROM (${actions}) WHERE time IS NOT NULL GROUP BY ALL""",
     metrics.approx_user_rollups: f"""
         SELECT if(together, 'any', source), country, grain, date_trunc(grain, time)::DATE, count(DISTINCT user_id)
         FROM {IDENTIFIED}, unnest([true, false]) AS sources(together), unnest(['day', 'week']) AS grains(grain)
@@ -72,7 +73,8 @@ def test_all_heavy_users_and_no_light_ones_are_listed(spark, data_dir):
         FROM (SELECT source, time::DATE AS day, user_id, count(*) AS actions FROM {IDENTIFIED} GROUP BY ALL)"""
     exact = {row[:3]: row[3:] for row in exact_rows(statement, data_dir)}
     found = metrics.approx_heavy_users(spark, data_dir).collect()
-    assert {key for key, (actions, day_rows) in exact.items() if actions >= 0.01 * day_rows} <= {row[:3] for row in found}
+    heavy = {key for key, (actions, day_rows) in exact.items() if actions >= 0.01 * day_rows}
+    assert heavy <= {row[:3] for row in found}
     for row in found:
         actions, day_rows = exact.pop(row[:3])
         assert row.day_rows == day_rows

@@ -70,7 +70,8 @@ def test_a_batch_that_is_delivered_again_is_not_counted_twice(deliver):
     deliver(CountryMetrics, feed_actions=[act(t())])
     with crash_after_writing(), pytest.raises(StreamingQueryException, match="lost the machine"):
         deliver(CountryMetrics, feed_actions=[act(t(), received=t(90))])
-    assert listed(deliver(CountryMetrics), "metric", "value") == [("ctr", 0), ("feed_users", 1), ("likes", 0), ("views", 2)]
+    values = dict(listed(deliver(CountryMetrics), "metric", "value"))
+    assert values == {"feed_users": 1, "views": 2, "likes": 0, "ctr": 0}
 
 
 def test_rolling_alerts_survive_a_crash_between_output_and_commit(spark, inbox, deliver):
