@@ -64,6 +64,7 @@ _OPTIONS = {
     "first-date": {"type": date.fromisoformat},
     "last-date": {"type": date.fromisoformat},
     "every": {"help": "keep running, with a batch this often ('1 minute'); otherwise stop when caught up"},
+    "at": {"type": _moment, "help": "the time of the query's check, or the end of its training data"},
     "save": {"help": "write the whole result as Parquet to this new folder"},
 }
 
@@ -146,8 +147,13 @@ def _tick(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a named query with its default parameters."""
-    result = QUERIES[args.name](spark, args.data)
+    """Run a named query."""
+    query, times = QUERIES[args.name], {}
+    if args.at:
+        times = {name: args.at for name in ("as_of", "train_until") if name in inspect.signature(query).parameters}
+        if not times:
+            raise SystemExit(f"{args.name} covers all of history and takes no --at.")
+    result = query(spark, args.data, **times)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -179,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     command("stream", _stream, "inbox out", "every", names=list(STREAMS))
     command("watch", _watch, "inbox data out", "every", names=list(WATCHES))
     command("tick", _tick, "inbox received-before")
-    command("query", _query, "data", "save", names=sorted(QUERIES))
+    command("query", _query, "data", "at save", names=sorted(QUERIES))
     return parser
 
 

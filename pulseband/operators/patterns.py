@@ -42,7 +42,7 @@ def clipped_slot_baseline(series: DataFrame, keys: Sequence[str] = ()) -> DataFr
         *keys,
         "metric",
         "slot",
-        F.expr("greatest(clipped.passes - 1, 0) AS rounds"),
+        F.expr("clipped.passes - 1 AS rounds"),
         F.expr("CAST(size(clipped.kept) AS BIGINT) AS kept"),
         F.expr("CAST(size(values) - size(clipped.kept) AS BIGINT) AS dropped"),
         *[(quartile("clipped.kept", number) / 100).alias(f"q{number}") for number in (1, 2, 3)],

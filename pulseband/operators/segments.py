@@ -1,8 +1,7 @@
-"""The detectors applied to many series at once: slices, cities, monitors, event types, posts and senders."""
+"""The detectors applied to many series at once: slices, cities, event types, posts and senders."""
 
 from collections.abc import Sequence
 from datetime import datetime
-from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,18 +10,9 @@ from pulseband.functions.bands import ALERT_COLUMNS, VERDICT_COLUMNS, is_outside
 from pulseband.functions.clock import BUCKET, HOUR, at, bucket_of, within
 from pulseband.functions.exact import times_decimal, to_hundredths
 from pulseband.operators import rolling, seasonal
-from pulseband.operators.series import (
-    COUNTED_ROWS,
-    bucket_totals,
-    in_buckets,
-    metric_series,
-    source_of_metric,
-    to_series,
-)
+from pulseband.operators.series import COUNTED_ROWS, in_buckets, metric_series
 from pulseband.runtime import broadcast_if_small, materialize
 
-MONITOR_FILTERS = ("os", "country", "city")
-
 
 def slice_rolling_check(
     actions: DataFrame, settings: DataFrame, as_of: datetime, keys: Sequence[str] = ("os", "country")
@@ -41,50 +31,6 @@ def slice_seasonal_alerts(
     return verdicts.where(f"is_anomaly AND history_values >= {min_history}").select(*keys, *ALERT_COLUMNS)
 
 
-def _scope(used: Sequence[str]) -> str:
-    """SQL for a join key that says, for each filter column, whether it is `used` and with which value."""
-    fields = [f"{on} AS by_{name}, if({on}, {name}, NULL) AS {name}" for name, on in zip(MONITOR_FILTERS, used)]
-    return f"struct({', '.join(fields)})"
-
-
-def monitor_backtest(actions: DataFrame, monitors: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per monitor: how many readings the seasonal detector would have judged, and how many it flagged.
-
-    A row can fall under only eight different filters, one per choice of columns left open, so matching
-    is an equi-join whose output does not grow with the number of monitors. It is done once per origin
-    (platform and city) rather than per row, and monitors with the same filter share one series.
-    """
-    own_scope = F.expr(_scope([f"{name} IS NOT NULL" for name in MONITOR_FILTERS]))
-    watches = materialize(
-        monitors.join(catalog, "metric")
-        .withColumns({"seasonal_k": F.col("k"), "source": source_of_metric(), "scope": own_scope})
-        .withColumn("scope_id", F.min("monitor_id").over(Window.partitionBy("scope")))
-    )
-    watched = watches.groupBy("source", "scope", "scope_id").agg(F.expr("bool_or(metric LIKE '%users') AS needs_users"))
-    scopes = ", ".join(_scope(used) for used in product(["true", "false"], repeat=len(MONITOR_FILTERS)))
-    rows = in_buckets(actions).withColumn("origin", F.struct("source", *MONITOR_FILTERS))
-    scopes_of_origin = (
-        actions.select("source", *MONITOR_FILTERS)
-        .distinct()
-        .selectExpr("source", "struct(*) AS origin", f"explode(array({scopes})) AS scope")
-        .join(watched, ["source", "scope"])
-        .select("origin", "scope_id", "needs_users")
-    )
-    matching = rows.join(broadcast_if_small(scopes_of_origin), "origin")
-    # Where nobody watches users they need not be told apart, and the rows collapse before the shuffle.
-    user = F.expr("if(needs_users OR user_id IS NULL, user_id, 0)")
-    totals = bucket_totals(matching.withColumn("user_id", user), ["scope_id"])
-    settings = watches.select("scope_id", "metric", "monitor_id", "seasonal_k", "smooth_slots", "uplift")
-    series = to_series(totals, ["scope_id"]).join(settings, ["scope_id", "metric"], "left_semi")
-    verdicts = seasonal.backtest(series, settings, ["scope_id"], ["monitor_id"])
-    outcomes = verdicts.groupBy("monitor_id").agg(
-        F.expr("count(*) AS judged"),
-        F.expr("count_if(is_anomaly) AS anomalies"),
-        F.expr("max(bucket) FILTER (WHERE is_anomaly) AS last_anomaly"),
-    )
-    return monitors.select("monitor_id").join(outcomes, "monitor_id", "left").fillna(0, ["judged", "anomalies"])
-
-
 def event_type_backtest(events: DataFrame, length: int = 10, k: float = 1.5) -> DataFrame:
     """A rolling band on the distinct users per bucket of each type in a table of (ts, user_id, event_type)."""
     users = (
@@ -126,12 +72,10 @@ def sender_bursts(actions: DataFrame, k: float = 3.5) -> DataFrame:
 
     The quartiles are exact but come from a histogram: how many senders sent one message, two, and so on.
     """
-    per_sender = (
+    per_sender = materialize(
         in_buckets(actions.where(COUNTED_ROWS["messages"]))
         .groupBy("bucket", "user_id")
         .agg(F.expr("count(*) AS messages"))
-        # The join would add this to one of its sides only, which then could not share the shuffle.
-        .where("bucket IS NOT NULL")
     )
     usual = (
         per_sender.groupBy("bucket", "messages")
@@ -144,6 +88,5 @@ def sender_bursts(actions: DataFrame, k: float = 3.5) -> DataFrame:
         )
         .selectExpr("bucket", "quartiles[0] AS q1", "quartiles[1] AS q3", "all_messages")
     )
-    # No fence lies below 1, so the many senders of a single message can skip the join.
-    bursts = _above_upper_fence(per_sender.where("messages > 1").join(usual, "bucket"), "messages", k)
+    bursts = _above_upper_fence(per_sender.join(broadcast_if_small(usual), "bucket"), "messages", k)
     return bursts.selectExpr("bucket", "user_id", "messages", "upper_bound", "messages / all_messages AS share")

@@ -17,6 +17,7 @@ from pulseband.functions.exact import percent
 
 SOURCE_METRICS = {"feed": ("feed_users", "views", "likes", "ctr"), "message": ("message_users", "messages")}
 METRICS = (*SOURCE_METRICS["feed"], *SOURCE_METRICS["message"])
+USER_METRICS = ("feed_users", "message_users")
 
 # The metrics that count rows, and which rows each of them counts.
 COUNTED_ROWS = {

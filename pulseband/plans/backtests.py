@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseband.functions.bands import VERDICT_COLUMNS
-from pulseband.operators import adaptive, rolling, seasonal, segments, series
+from pulseband.operators import adaptive, monitors, rolling, seasonal, segments, series
 from pulseband.plans.defaults import AS_OF
 from pulseband.plans.metrics import metric_series
 from pulseband.sources.readers import read_actions, read_catalog, read_feed, read_messages, read_table
@@ -66,8 +66,8 @@ def city_seasonal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each team's monitor would have fired."""
-    monitors = read_table(spark, data_dir, "monitors")
-    return segments.monitor_backtest(read_actions(spark, data_dir), monitors, read_catalog(spark, data_dir))
+    watches = read_table(spark, data_dir, "monitors")
+    return monitors.backtest(read_actions(spark, data_dir), watches, read_catalog(spark, data_dir))
 
 
 def event_type_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

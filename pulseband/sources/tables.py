@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from pulseband.sources.folders import Folder
 
+_MAX_SMALL_WRITERS = 32
+
 
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Make `rows` the whole content of an unpartitioned table, and read it back."""
@@ -27,44 +29,44 @@ class DatedTable:
     files. Otherwise each date is one file.
     """
 
-    _partitions = {"dt": "string"}
+    _partitions = ("dt",)
 
     def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str, bulky: bool = False):
         self.spark, self.path, self.schema, self.bulky = spark, path, schema, bulky
         self.columns = StructType.fromDDL(schema).names
-        self._date = f"CAST(CAST({dated_by} AS DATE) AS STRING)"
+        self._date = F.expr(f"CAST(CAST({dated_by} AS DATE) AS STRING)")
         self._folder = Folder(spark, path)
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some dates."""
-        partitions = [f"{name} {kind}" for name, kind in self._partitions.items() if name not in self.columns]
-        rows = self.spark.read.schema(", ".join([self.schema, *partitions])).parquet(self.path)
-        return (rows if dates is None else rows.where(_among("dt", dates))).selectExpr(*self.columns)
+        """All rows, or those of some dates, in which case no other folder is even listed."""
+        paths = [self.path] if dates is None else self._folders(dates)
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).drop("dt")
 
     def dates_of(self, rows: DataFrame) -> set[str]:
         """The dates under which `rows` belong."""
-        return {row.dt for row in rows.selectExpr(f"{self._date} AS dt").dropna().distinct().collect()}
+        return {date for (date,) in rows.select(self._date).dropna().distinct().collect()}
 
     def holds_any(self, dates: Collection[str]) -> bool:
         """Whether anything was ever written for one of these dates."""
-        return any(self._folder.has(f"dt={date}") for date in dates)
+        return bool(self._folders(dates))
+
+    def _folders(self, dates: Collection[str]) -> list[str]:
+        return [f"{self.path}/dt={date}" for date in sorted(dates) if self._folder.has(f"dt={date}")]
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of every date that occurs in them."""
-        rows = rows.selectExpr(*self.columns, f"{self._date} AS dt")
+        rows = rows.selectExpr(*self.columns).withColumn("dt", self._date)
         if self.bulky:
             rows = rows.hint("rebalance", "dt")
         else:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, "dt")
+            rows = rows.repartition(min(self.spark.sparkContext.defaultParallelism, _MAX_SMALL_WRITERS), "dt")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self._partitions).parquet(self.path)
 
     def blank(self, dates: Collection[str]) -> None:
         """Leave these dates without rows, which `replace` cannot express."""
-        for date in dates:
-            if self.holds_any([date]):
-                nothing = self.spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{self.schema}>>")))
-                nothing.write.mode("overwrite").parquet(f"{self.path}/dt={date}")
+        for folder in self._folders(dates):
+            self.read([]).write.mode("overwrite").parquet(folder)
 
 
 class KeyedTable(DatedTable):
@@ -83,8 +85,8 @@ class KeyedTable(DatedTable):
         rows = super().read(dates)
         if not self._journal.has("swapping"):
             return rows
-        merged = self._merged() if dates is None else self._merged().where(_among(self._date, dates))
-        return rows.where(f"NOT {_among(self._date, self.dates_of(merged))}").union(merged)
+        merged = self._merged() if dates is None else self._merged().where(self._date.isin(set(dates)))
+        return rows.where(~self._date.isin(self.dates_of(merged))).union(merged)
 
     def upsert(self, rows: DataFrame, retract: DataFrame | None = None) -> None:
         """Store `rows` in place of those with the same key, and drop any other key listed in `retract`."""
@@ -117,7 +119,7 @@ class KeyedTable(DatedTable):
 class LoadTable(DatedTable):
     """A bulky dated table that grows load by load, laid out as `dt=<date>/load=<name>`."""
 
-    _partitions = {"dt": "string", "load": "string"}
+    _partitions = ("dt", "load")
 
     def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str):
         super().__init__(spark, path, f"{schema}, load string", dated_by, bulky=True)
@@ -135,8 +137,3 @@ class LoadTable(DatedTable):
         if self.holds_any(dates):
             rows = rows.join(self.read(dates), key, "left_anti")
         self.put(uuid.uuid4().hex, rows)
-
-
-def _among(date: str, dates: Collection[str]) -> str:
-    listed = ", ".join(f"'{each}'" for each in sorted(dates))
-    return f"({date} IN ({listed}))" if dates else "false"

@@ -134,12 +134,12 @@ class UnmatchedLikes(StreamJob):
         rows = self._views.extend(batch_id, closed, self._last_views)
         key = ["user_id", "post_id", "period"]
         views = rows.where("liked_at IS NULL")
-        views_before = views.withColumn("period", F.col("period") + self.MATCH_WINDOW)
         likes = in_buckets(rows.selectExpr(*key, "liked_at AS time", "copies"))
         matched = F.expr("first_time <= time") | (F.col("last_time") >= F.col("time") - self.MATCH_WINDOW)
         counts = (
             likes.join(views.select(*key, "first_time"), key, "left")
-            .join(views_before.select(*key, "last_time"), key, "left")
+            .withColumn("period", F.col("period") - self.MATCH_WINDOW)
+            .join(views.select(*key, "last_time"), key, "left")
             .withColumn("matched", matched)
             .groupBy("bucket")
             .agg(F.expr("sum(copies) AS likes"), F.expr("sum(if(matched, 0, copies)) AS unmatched"))

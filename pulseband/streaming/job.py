@@ -56,6 +56,8 @@ class StreamJob(ABC):
         if is_local(self.spark):
             # State partitions are never coalesced, and one machine gains nothing from more than its cores.
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+            # The local file system already keeps a checksum beside every file.
+            settings["spark.sql.streaming.checkpoint.fileChecksum.enabled"] = "false"
         trigger = {"processingTime": every} if every else {"availableNow": True}
         queries: list[StreamingQuery] = []
         try:

@@ -47,6 +47,13 @@ def test_watching_an_inbox_against_the_stored_baseline(spark, run, messy_dir, tm
     assert_equals_sql(alerts.select("metric", "bucket").toArrow(), expected, messy_dir)
 
 
+def test_only_queries_about_a_point_in_time_take_one(run, capsys):
+    run("query rolling_check --data {data} --at 2024-01-20T18:07")
+    assert "2024-01-20 17:45:00" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="takes no --at"):
+        run("query metric_series --data {data} --at now")
+
+
 def test_a_saved_query_never_overwrites_a_folder(spark, run, tmp_path):
     run("query message_buckets --data {data} --save {tmp}/result")
     assert spark.read.parquet(f"{tmp_path}/result").columns == ["bucket", "users", "messages"]

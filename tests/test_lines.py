@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 
 from pulseband.jobs.ingest import LineTables
 from pulseband.operators.lines import parse_lines
+from pulseband.operators.series import metric_series
 from pulseband.plans.checks import ingest_action_lines
-from tests.rows import listed, t, table
+from pulseband.plans.streams import stream_line_metrics
+from tests.rows import act, actions, listed, t, table
 
 HEAD = '"source":"feed","time":"2024-01-01 00:00:00"'
 
@@ -93,6 +95,15 @@ def test_a_month_of_lines_is_decoded_like_python_does(spark, small_dir):
     assert listed(ingest_action_lines(spark, small_dir)) == sorted({(r["line_id"], *decode(r["payload"])) for r in raw})
 
 
+def test_streamed_lines_give_the_series_of_the_valid_ones(spark, small_dir):
+    raw = pq.read_table(f"{small_dir}/action_lines.parquet").to_pylist()
+    by_source = {"feed": [], "message": [], None: []}
+    for _, source, time, user, post, action in {row["line_id"]: decode(row["payload"]) for row in raw}.values():
+        by_source[source].append(act(time, user, action, post))
+    expected = metric_series(actions(spark, by_source["feed"], by_source["message"]))
+    assert listed(stream_line_metrics(spark, small_dir)) == listed(expected)
+
+
 def test_overlapping_loads_store_every_line_once(spark, tmp_path):
     feed, message = f"{{{HEAD}}}", '{"source":"message","time":"2024-01-02 10:00:00","user_id":5}'
     tables = LineTables(spark, str(tmp_path))

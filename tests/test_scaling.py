@@ -16,7 +16,7 @@ def executed_plan(rows):
 
 @pytest.mark.parametrize(
     "name",
-    ["seasonal_backtest", "alert_cooldown", "sender_bursts", "outage_gaps", "missed_alerts", "rolling_parameter_sweep"],
+    ["seasonal_backtest", "alert_cooldown", "slice_series", "outage_gaps", "missed_alerts", "rolling_parameter_sweep"],
 )
 def test_one_scan_per_table_no_single_task_and_no_runaway_formula(spark, messy_dir, name):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
@@ -27,6 +27,13 @@ def test_one_scan_per_table_no_single_task_and_no_runaway_formula(spark, messy_d
     assert max(map(len, plan.splitlines())) < 5_000
 
 
+def test_senders_meet_their_fence_without_being_gathered_by_bucket(spark, messy_dir):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(QUERIES["sender_bursts"](spark, messy_dir))
+    assert "BroadcastHashJoin" in plan
+    assert not re.search("FileScan|hashpartitioning|SinglePartition", plan)
+
+
 def test_a_check_reads_only_its_columns_and_times(spark, messy_dir):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(QUERIES["slice_rolling_check"](spark, messy_dir))

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pulseband.functions.clock import HOUR
 from pulseband.operators import rolling
 from pulseband.operators.series import metric_series
 from pulseband.sources.tables import DatedTable
@@ -66,6 +67,15 @@ def test_buckets_close_by_arrival_and_a_fast_clock_makes_nobody_late(spark, inbo
     assert spark.conf.getAll == settings_before
 
 
+def test_files_may_land_out_of_order_within_the_declared_disorder(inbox, deliver):
+    inbox.disorder = HOUR
+    early = [act(t()), act(t(minute=80))]
+    deliver(ClosedBuckets, feed_actions=early, message_actions=early)
+    inbox.close()
+    series = deliver(ClosedBuckets, feed_actions=[act(t())])
+    assert listed(series.where("metric = 'views'"), "bucket", "value") == [(t(), 2), (t(minute=75), 1)]
+
+
 def test_a_batch_that_is_delivered_again_is_not_counted_twice(deliver):
     deliver(CountryMetrics, feed_actions=[act(t())])
     with crash_after_writing(), pytest.raises(StreamingQueryException, match="lost the machine"):
