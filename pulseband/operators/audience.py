@@ -3,44 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseband.functions.clock import DAY, HOUR, bucket_of, week_of
-from pulseband.operators.series import COUNTS, count_actions, in_buckets, per_source, sum_counts, to_series
-from pulseband.runtime import union_all
-
-
-def _period_users(actions: DataFrame) -> DataFrame:
-    """Distinct `users` per source, grain and period (as `bucket`), from a single shuffle of users.
-
-    What is shuffled is one row per user and week, with a bit for every hour in which they were active.
-    """
-    hour = "CAST(CAST(time - week AS INTERVAL HOUR) AS INT) AS hour"
-    masks = ", ".join(f"bit_or(if(hour DIV 24 = {day}, shiftleft(1, hour % 24), 0))" for day in range(7))
-    visits = actions.where("user_id IS NOT NULL").withColumn("week", week_of("time")).selectExpr("*", hour)
-    weeks = per_source(visits, ["week", "user_id"], [F.expr(f"array({masks}) AS masks")])
-    # An eighth entry without any hours stands for the week as a whole.
-    days = weeks.selectExpr("source", "week", "posexplode(array_append(masks, 0)) AS (day, hours)")
-    by_hour = F.expr(f"array({', '.join(f'sum(getbit(hours, {hour}))' for hour in range(24))}) AS by_hour")
-    counted = per_source(days.where("hours != 0 OR day = 7"), ["week", "day"], [F.expr("count(*) AS total"), by_hour])
-    periods = counted.selectExpr("source", "week", "day", "posexplode(array_append(by_hour, total)) AS (hour, users)")
-    return periods.where("users > 0").selectExpr(
-        "source",
-        "CASE WHEN day = 7 THEN 'week' WHEN hour = 24 THEN 'day' ELSE 'hour' END AS grain",
-        "week + make_dt_interval(day % 7, hour % 24) AS bucket",
-        "users",
-    )
-
-
-def period_series(actions: DataFrame) -> DataFrame:
-    """The six metrics per `grain` (hour, day, week) and `period_start`, each user counting once."""
-    counts = (
-        per_source(actions, [bucket_of("time", HOUR).alias("hour")], count_actions())
-        .withColumn("day", bucket_of("hour", DAY))
-        .withColumn("week", week_of("hour"))
-        .unpivot(["source", *COUNTS], ["hour", "day", "week"], "grain", "bucket")
-    )
-    parts = union_all([counts, _period_users(actions)])
-    totals = per_source(parts, ["grain", "bucket"], [F.expr("ifnull(sum(users), 0) AS users"), *sum_counts()])
-    return to_series(totals, ["grain"]).withColumnRenamed("bucket", "period_start")
+from pulseband.functions.clock import DAY, bucket_of
+from pulseband.operators.series import in_buckets, per_source
 
 
 def trailing_day_users(actions: DataFrame) -> DataFrame:

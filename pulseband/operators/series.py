@@ -118,17 +118,3 @@ def count_series(actions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """`metric_series` for views, likes and messages only, which needs no shuffle of users."""
     totals = per_source(in_buckets(label_unknown(actions, keys)), [*keys, "bucket"], count_actions())
     return to_series(totals.withColumn("users", F.lit(None)), keys).where(f"metric IN {COUNTS}")
-
-
-def slice_series(actions: DataFrame) -> DataFrame:
-    """The six metrics overall and per platform, country and pair of both; '*' marks an unused one."""
-    cell, keys = ["source", "bucket"], ["os", "country"]
-    levels = [cell, [*cell, "os"], [*cell, "country"], [*cell, *keys]]
-    level = "if(os IS NULL, if(country IS NULL, 'all', 'country'), if(country IS NULL, 'os', 'os_country'))"
-    totals = (
-        in_buckets(label_unknown(actions, keys))
-        .withColumns(row_counts())
-        .groupingSets(levels, *cell, *keys)
-        .agg(count_users(), *sum_counts())
-    )
-    return to_series(totals.withColumn("slice_level", F.expr(level)).fillna("*", keys), ["slice_level", *keys])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseband.functions.exact import percent
-from pulseband.operators import audience, rolling, series, sketches
+from pulseband.operators import audience, rolling, rollups, series, sketches
 from pulseband.runtime import scratch_folder
 from pulseband.sources.readers import read_actions, read_feed, read_messages
 from pulseband.sources.tables import DatedTable
@@ -32,12 +32,12 @@ def day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics by hour, day and week, for dashboards."""
-    return audience.period_series(read_actions(spark, data_dir))
+    return rollups.period_series(read_actions(spark, data_dir))
 
 
 def slice_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics overall, by platform, by country and by both."""
-    return series.slice_series(read_actions(spark, data_dir))
+    return rollups.slice_series(read_actions(spark, data_dir))
 
 
 def trailing_day_users(spark: SparkSession, data_dir: str) -> DataFrame:

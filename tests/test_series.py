@@ -1,7 +1,8 @@
 import pyarrow.parquet as pq
 import pytest
 
-from pulseband.operators.audience import period_series, trailing_day_users
+from pulseband.operators.audience import trailing_day_users
+from pulseband.operators.rollups import period_series
 from pulseband.operators.series import count_series, metric_series
 from pulseband.sources.readers import MissingColumnError, read_actions
 from tests.rows import act, actions, arrow_table, listed, t, write_tables
