@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseband.functions.clock import bucket_start, on_utc_clock, within
@@ -45,7 +46,10 @@ _ROWS_SHOWN = 50
 
 
 def _moment(text: str) -> datetime:
-    return on_utc_clock(datetime.now(UTC) if text == "now" else datetime.fromisoformat(text))
+    try:
+        return on_utc_clock(datetime.now(UTC) if text == "now" else datetime.fromisoformat(text))
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"'{text}' is neither 'now' nor a time like 2024-01-29T18:07") from None
 
 
 _OPTIONS = {
@@ -152,7 +156,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.at:
         times = {name: args.at for name in ("as_of", "train_until") if name in inspect.signature(query).parameters}
         if not times:
-            raise SystemExit(f"{args.name} covers all of history and takes no --at.")
+            raise ValueError(f"{args.name} covers all of history and takes no --at.")
     result = query(spark, args.data, **times)
     if args.save:
         result.write.parquet(args.save)
@@ -192,4 +196,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
-    args.run(build_session(), args)
+    try:
+        args.run(build_session(), args)
+    except (ValueError, AnalysisException) as error:
+        raise SystemExit(f"pulseband: {error}") from error

@@ -36,8 +36,14 @@ class MetricStore:
         self.table = KeyedTable(spark, f"{path}/series", cell + _VALUE, "bucket", [*keys, "metric", "bucket"])
 
     def series(self, start: datetime, end: datetime) -> DataFrame:
-        """The stored series from `start` up to `end`, reading only those dates."""
-        rows = self.table.read(_dates(start.date(), end.date())).where(within("bucket", start, end))
+        """The stored series from `start` up to `end`, reading only those dates.
+
+        A store with none of them is refused: a check on a wrong or forgotten one would never alert.
+        """
+        dates = _dates(start.date(), end.date())
+        if not self.table.holds_any(dates):
+            raise ValueError(f"{self.table.path} holds no metrics from {start.date()} to {end.date()}.")
+        rows = self.table.read(dates).where(within("bucket", start, end))
         return rows.select(*self.keys, "metric", "bucket", "value")
 
     def apply_load(self, load: int, actions: DataFrame) -> None:

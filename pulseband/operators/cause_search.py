@@ -29,10 +29,12 @@ from pulseband.runtime import broadcast_if_small, materialize, union_all
 
 _ALERT = ["metric", "alert_bucket", "history_values"]
 _PLACE = ["os", "country", "city"]
+_DIMENSIONS = [*_PLACE, "post_id"]
 
 # The ways to cut by platform and place. A city is known only together with its country.
 _CUTS = [[*platform, *place] for platform in ([], ["os"]) for place in ([], ["country"], ["country", "city"])]
 
+_EVERYWHERE = "os IS NULL AND country IS NULL"
 _EXCESS = "now - usual - rate * (views_now - views_usual)"
 
 
@@ -80,10 +82,10 @@ def _segments(actions: DataFrame, alerts: DataFrame, min_share: float) -> DataFr
     """Every segment of every alert that can have `min_share`, with its excess, share and usual_share."""
     compared = broadcast_if_small(with_compared_buckets(alerts))
     # An alert and its history share their slot, so each task can finish its alerts before the next shuffle.
-    totals = bucket_totals(actions, _PLACE).repartition(slot_of("bucket"), "country")
+    totals = bucket_totals(actions, _PLACE).repartition(slot_of("bucket"))
     places = materialize(_compare(_amounts(totals).join(compared, ["metric", "bucket"]), _CUTS))
     whole = broadcast_if_small(
-        places.where("os IS NULL AND country IS NULL")
+        places.where(_EVERYWHERE)
         .withColumn("rate", F.expr("ifnull(try_divide(usual, views_usual), 0)"))
         .selectExpr(*_ALERT, "rate", f"{_EXCESS} AS whole_excess", "usual AS whole_usual")
     )
@@ -96,6 +98,29 @@ def _segments(actions: DataFrame, alerts: DataFrame, min_share: float) -> DataFr
     )
 
 
+def _smallest_sets(candidates: DataFrame, explained: float, most: int) -> DataFrame:
+    """Per alert, the fewest candidates of one cut that reach `explained`, or else the whole product (cut 0)."""
+    cut = " + ".join(f"if({name} IS NULL, 0, {2**bit})" for bit, name in enumerate(_DIMENSIONS))
+    of_cut = Window.partitionBy(*_ALERT, "cut")
+    largest_first = of_cut.orderBy(F.desc("share"), *_DIMENSIONS)
+    of_set = {
+        "size": F.count("*").over(of_cut),
+        "reached": F.max("reached").over(of_cut),
+        "breadth": F.round(F.sum("usual_share").over(of_cut), 9),
+    }
+    sets = (
+        candidates.withColumn("cut", F.expr(cut))
+        .withColumn("position", F.row_number().over(largest_first))
+        .where(f"position <= {most}")
+        .withColumn("reached", F.round(F.sum("share").over(largest_first), 9))
+        .where(f"position = 1 OR round(reached - share, 8) < {explained}")
+        .withColumns(of_set)
+        .where(f"cut = 0 OR reached >= {explained}")
+    )
+    best_first = Window.partitionBy(*_ALERT).orderBy(F.expr("cut = 0"), "size", "breadth", "cut")
+    return sets.withColumn("choice", F.rank().over(best_first)).where("choice = 1")
+
+
 def search_causes(
     actions: DataFrame,
     settings: DataFrame,
@@ -114,26 +139,10 @@ def search_causes(
     actions = label_unknown(actions, _PLACE)
     verdicts = seasonal.backtest(metric_series(actions), settings)
     segments = _segments(actions, verdicts.where("is_anomaly").select("metric", "bucket", "history_values"), min_share)
-
-    dimensions = [*_PLACE, "post_id"]
-    cut = " + ".join(f"if({name} IS NULL, 0, {2**bit})" for bit, name in enumerate(dimensions))
     stands_out = f"share >= greatest({min_share}, {min_lift} * usual_share)"
     beyond_noise = f"abs(excess) > {min_sigmas} * sqrt(usual + 1)"
-    of_cut = Window.partitionBy(*_ALERT, "cut")
-    largest_first = of_cut.orderBy(F.desc("share"), *dimensions)
-    sets = (
-        segments.withColumn("cut", F.expr(cut))
-        .where(f"cut = 0 OR {stands_out} AND {beyond_noise}")
-        .withColumn("position", F.row_number().over(largest_first))
-        # As each has min_share, this many segments always suffice.
-        .where(f"position <= {math.ceil(explained / min_share)}")
-        .withColumn("reached", F.sum("share").over(largest_first))
-        .where(f"position = 1 OR reached - share < {explained}")
-        .withColumns({"size": F.count("*").over(of_cut), "reached": F.max("reached").over(of_cut)})
-        .withColumn("breadth", F.round(F.sum("usual_share").over(of_cut), 9))
-        .where(f"cut = 0 OR reached >= {explained}")
-    )
-    best_first = Window.partitionBy(*_ALERT).orderBy(F.expr("cut = 0"), "size", "breadth", "cut")
-    chosen = sets.withColumn("choice", F.rank().over(best_first)).where("choice = 1").fillna("*", _PLACE)
+    candidates = segments.where(f"({_EVERYWHERE} AND post_id IS NULL) OR ({stands_out} AND {beyond_noise})")
+    # As each has min_share, this many candidates always suffice, so no set is lost by looking no further.
+    chosen = _smallest_sets(candidates, explained, most=math.ceil(explained / min_share)).fillna("*", _PLACE)
     figures = ["excess", "share", "usual_share"]
-    return chosen.selectExpr("metric", "alert_bucket AS bucket", "position", *dimensions, *figures)
+    return chosen.selectExpr("metric", "alert_bucket AS bucket", "position", *_DIMENSIONS, *figures)

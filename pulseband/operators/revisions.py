@@ -21,6 +21,7 @@ def series_revisions(tallies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     Counts add up over arrivals; a user counts from the first arrival that shows them in the bucket.
     """
     cell = ["source", *keys, "bucket"]
+    # One scan yields two kinds of rows: each user's first arrival, and (with `part` set) each arrival's counts.
     per_user_or_arrival = (
         tallies.withColumn("part", F.col("arrival"))
         .groupingSets([[*cell, "user_id"], [*cell, "part"]], *cell, "user_id", "part")
@@ -55,7 +56,8 @@ def _with_arrival(actions: DataFrame, moments: DataFrame) -> DataFrame:
 def _slots_behind_verdicts(readings: DataFrame, moments: DataFrame, settings: DataFrame) -> DataFrame:
     """Per moment and metric: the `judged_step` and, as `step`, the slots that its band is smoothed over.
 
-    A reading never disappears again, so this takes only the time at which each one first showed up.
+    A reading never disappears again, so two times per step decide this: `read_at`, when it first had a
+    value, and `banded_at`, when its history first had one.
     """
     days_ahead = F.expr(f"explode(sequence(0, {seasonal.HISTORY_DAYS}))")
     steps = (
@@ -89,10 +91,11 @@ def _slots_behind_verdicts(readings: DataFrame, moments: DataFrame, settings: Da
     banded_slots = f"""filter(
         sequence(int(pmod(judged_step, {SLOTS_PER_DAY})), 0),
         slot -> getbit(banded[slot DIV 64], slot % 64) = 1)"""
+    step_in_last_day = f"end - 1 - pmod(end - 1 - slot, {SLOTS_PER_DAY}) AS step"
     return (
         checks.join(settings, "metric")
         .withColumn("slot", F.expr(f"explode(slice({banded_slots}, 1, smooth_slots))"))
-        .selectExpr("as_of", "metric", "judged_step", "slot", f"end - 1 - pmod(end - 1 - slot, {SLOTS_PER_DAY}) step")
+        .selectExpr("as_of", "metric", "judged_step", "slot", step_in_last_day)
     )
 
 

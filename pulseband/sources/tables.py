@@ -72,14 +72,14 @@ class DatedTable:
 class KeyedTable(DatedTable):
     """A dated table with one row per key, changed by upserts. The key must determine the date.
 
-    Replacing folders is not atomic, so the merged dates are written to a journal first. If the swap is
-    cut short, `read` takes those dates from the journal and the next upsert finishes the swap.
+    Replacing folders is not atomic, so the merged dates are first written to `<path>.journal`. If the
+    swap is cut short, `read` takes those dates from there and the next upsert finishes the swap.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str, keys: Sequence[str]):
         super().__init__(spark, path, schema, dated_by)
         self.keys = list(keys)
-        self._journal = Folder(spark, f"{path}/_journal")
+        self._journal = Folder(spark, f"{path}.journal")
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         rows = super().read(dates)

@@ -35,6 +35,11 @@ def test_a_check_from_the_store_raises_alerts_that_are_confirmed_later(spark, ru
     assert listed(confirmed, *alerts.columns) == listed(alerts) != []
 
 
+def test_a_mistyped_store_fails_instead_of_finding_nothing_wrong(run):
+    with pytest.raises(SystemExit, match="holds no metrics"):
+        run("check rolling --data {data} --store {tmp}/typo --out {tmp}")
+
+
 def test_watching_an_inbox_against_the_stored_baseline(spark, run, messy_dir, tmp_path):
     for table in ("feed_actions", "message_actions"):
         (tmp_path / "in" / table).mkdir(parents=True)
@@ -57,5 +62,5 @@ def test_only_queries_about_a_point_in_time_take_one(run, capsys):
 def test_a_saved_query_never_overwrites_a_folder(spark, run, tmp_path):
     run("query message_buckets --data {data} --save {tmp}/result")
     assert spark.read.parquet(f"{tmp_path}/result").columns == ["bucket", "users", "messages"]
-    with pytest.raises(Exception, match="already exists"):
+    with pytest.raises(SystemExit, match="already exists"):
         run("query message_buckets --data {data} --save {tmp}/result")

@@ -10,7 +10,7 @@ SCHEMA = "bucket timestamp_ntz, value int"
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, "bucket", ["bucket"])
+    table = KeyedTable(spark, str(tmp_path / "table"), SCHEMA, "bucket", ["bucket"])
     table.upsert(frame(spark, SCHEMA, [(t(0), 1), (t(0, 1), 2), (t(1), 3)]))
     return table
 
@@ -23,12 +23,12 @@ def test_a_new_table_is_empty_and_takes_an_empty_upsert(spark, tmp_path):
 
 
 def test_an_upsert_replaces_by_key_and_leaves_other_dates_alone(spark, keyed, tmp_path):
-    untouched = set((tmp_path / "dt=2024-01-02").iterdir())
+    untouched = set((tmp_path / "table" / "dt=2024-01-02").iterdir())
     keyed.upsert(frame(spark, SCHEMA, [(t(0), 10), (t(2), 4)]))
     expected = [(t(0), 10), (t(0, 1), 2), (t(1), 3), (t(2), 4)]
     assert listed(keyed.read()) == expected
     assert listed(spark.read.parquet(keyed.path).drop("dt")) == expected
-    assert set((tmp_path / "dt=2024-01-02").iterdir()) == untouched
+    assert set((tmp_path / "table" / "dt=2024-01-02").iterdir()) == untouched
 
 
 def test_retracting_can_empty_a_date(spark, keyed):
