@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pulseband.functions.bands import quartile
 from pulseband.operators.seasonal import with_slot_history
+from pulseband.runtime import spread
 
 USUAL_LEVEL_DAYS = 14
 
@@ -20,6 +21,6 @@ def with_usual_level(series: DataFrame) -> DataFrame:
     That level is the trimean of the slot, which incidents hardly move, averaged with two slots each way.
     """
     trimean = (quartile("history", 1) + 2 * quartile("history", 2) + quartile("history", 3)) / 4
-    slots = with_slot_history(series, periods=USUAL_LEVEL_DAYS, fill_gaps=True)
+    slots = spread(with_slot_history(series, periods=USUAL_LEVEL_DAYS, fill_gaps=True), "metric")
     smoothed = slots.withColumn("usual", F.avg(trimean / 100).over(steps_between(-2, 2)))
     return smoothed.where("value IS NOT NULL").drop("history")

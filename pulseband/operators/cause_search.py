@@ -25,7 +25,7 @@ from pulseband.operators.series import (
     metrics_of_source,
     per_source,
 )
-from pulseband.runtime import broadcast_if_small, materialize, union_all
+from pulseband.runtime import broadcast_if_small, materialize, spread, union_all
 
 _ALERT = ["metric", "alert_bucket", "history_values"]
 _PLACE = ["os", "country", "city"]
@@ -82,7 +82,7 @@ def _segments(actions: DataFrame, alerts: DataFrame, min_share: float) -> DataFr
     """Every segment of every alert that can have `min_share`, with its excess, share and usual_share."""
     compared = broadcast_if_small(with_compared_buckets(alerts))
     # An alert and its history share their slot, so each task can finish its alerts before the next shuffle.
-    totals = bucket_totals(actions, _PLACE).repartition(slot_of("bucket"))
+    totals = spread(bucket_totals(actions, _PLACE), slot_of("bucket"))
     places = materialize(_compare(_amounts(totals).join(compared, ["metric", "bucket"]), _CUTS))
     whole = broadcast_if_small(
         places.where(_EVERYWHERE)

@@ -10,7 +10,7 @@ from pulseband.functions.clock import BUCKET, bucket_of, seconds_between
 from pulseband.operators import rolling, seasonal
 from pulseband.operators.series import METRICS
 from pulseband.operators.timeline import as_of_join
-from pulseband.runtime import materialize, union_all
+from pulseband.runtime import materialize, spread, union_all
 
 DETECTORS = {"rolling": rolling.backtest, "sigma": rolling.sigma_backtest, "seasonal": seasonal.backtest}
 
@@ -94,7 +94,7 @@ def rolling_sweep(
 ) -> DataFrame:
     """The rolling detector's outcomes for every window length and band factor, from one window pass."""
     grid = settings.withColumn("rolling_n", _each(lengths, "int")).withColumn("rolling_k", _each(factors, "double"))
-    verdicts = rolling.backtest(with_ticketed(series, tickets), grid)
+    verdicts = rolling.backtest(spread(with_ticketed(series, tickets), "metric"), grid)
     return _count_outcomes(verdicts, ["metric", "rolling_n", "rolling_k"], ["judged", "hits", "false_alarms", "misses"])
 
 

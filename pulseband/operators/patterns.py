@@ -13,6 +13,7 @@ from pulseband.functions.exact import to_hundredths
 from pulseband.operators.quality import PLAUSIBLE_DELAY
 from pulseband.operators.series import label_unknown
 from pulseband.operators.timeline import scan_in_order
+from pulseband.runtime import spread
 
 
 def clipped_slot_baseline(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -32,9 +33,10 @@ def clipped_slot_baseline(series: DataFrame, keys: Sequence[str] = ()) -> DataFr
             size(state.kept) = state.before,
             state,
             named_struct('kept', {inliers}, 'before', size(state.kept), 'passes', state.passes + 1)))"""
+    readings = series.where("value IS NOT NULL").withColumn("slot", slot_of("bucket"))
     slots = (
-        series.where("value IS NOT NULL")
-        .groupBy(*keys, "metric", slot_of("bucket").alias("slot"))
+        spread(readings, "slot", *keys, "metric")
+        .groupBy("slot", *keys, "metric")
         .agg(F.sort_array(F.collect_list(to_hundredths("value"))).alias("values"))
         .withColumn("clipped", F.expr(clip))
     )
@@ -61,7 +63,7 @@ def day_slot_decomposition(series: DataFrame, keys: Sequence[str] = (), sweeps:
         "day_effect": F.lit(0.0),
         "residual": to_hundredths("value"),
     }
-    rows = series.where("value IS NOT NULL").withColumns(start).repartition(*keys, "metric")
+    rows = spread(series.where("value IS NOT NULL").withColumns(start), *keys, "metric")
     medians = {part: F.median("residual").over(Window.partitionBy(*keys, "metric", part)) for part in ("slot", "day")}
     for _ in range(sweeps):
         for part, median in medians.items():

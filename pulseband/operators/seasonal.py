@@ -26,7 +26,7 @@ from pulseband.functions.clock import (
 )
 from pulseband.functions.exact import from_hundredths, to_hundredths
 from pulseband.operators.timeline import newest
-from pulseband.runtime import materialize
+from pulseband.runtime import materialize, spread
 
 HISTORY_DAYS = 9
 
@@ -110,6 +110,8 @@ def _all_bands(slots: DataFrame, settings: DataFrame, keys: Sequence[str], varia
     }
     applies_to = [name for name in (*keys, "metric", "hour_of_day") if name in settings.columns]
     quartiles = slots.where("history_values > 0").withColumns({**outer_quartiles("history"), **calendar})
+    if variants:
+        quartiles = spread(quartiles, "day", *keys, "metric")
     return with_smoothed_fences(quartiles.join(settings, applies_to), ["day", *variants, *keys, "metric"])
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pulseband.runtime import spread
+
 Scan = Callable[[Iterator[tuple]], Iterable[tuple]]
 
 _ROWS_PER_BATCH = 10_000
@@ -56,4 +58,4 @@ def scan_in_order(rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], s
         while chunk := list(islice(results, _ROWS_PER_BATCH)):
             yield pd.DataFrame.from_records(chunk, columns=names)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, inputs[0]).mapInPandas(run, schema)
+    return spread(rows, *keys).sortWithinPartitions(*keys, inputs[0]).mapInPandas(run, schema)

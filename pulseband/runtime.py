@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 500_000
 
+_MAX_SPREAD = 256
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the command line. Sizing is left to spark-submit or to `settings`."""
@@ -85,6 +87,14 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> Dat
     return F.broadcast(rows) if rows.count() <= limit else rows
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Partition aggregated rows by `keys` over many cores.
+
+    Adaptive execution sizes tasks by bytes, and would give a small table to one however much work it is.
+    """
+    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SPREAD), *keys)
+
+
 def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add new columns whose formulas the optimizer must not copy.
 

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pulseband.runtime import spread
 from pulseband.sources.folders import Folder
 
-_MAX_SMALL_WRITERS = 32
-
 
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Make `rows` the whole content of an unpartitioned table, and read it back."""
@@ -56,10 +55,7 @@ class DatedTable:
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of every date that occurs in them."""
         rows = rows.selectExpr(*self.columns).withColumn("dt", self._date)
-        if self.bulky:
-            rows = rows.hint("rebalance", "dt")
-        else:
-            rows = rows.repartition(min(self.spark.sparkContext.defaultParallelism, _MAX_SMALL_WRITERS), "dt")
+        rows = rows.hint("rebalance", "dt") if self.bulky else spread(rows, "dt")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self._partitions).parquet(self.path)
 

@@ -15,7 +15,7 @@ from pulseband.streaming.job import StreamJob
 
 MIN_DELIVERIES = 3
 
-# A delivery is one batch, and all of it passes through the state store, so its size is kept in bounds.
+# A delivery is one batch, and all of it passes through the state store, so larger tables get more of them.
 ROWS_PER_CORE_AND_DELIVERY = 5_000_000
 
 # Small row groups let all cores share in reading a delivery of only a few files.
