@@ -1,43 +1,82 @@
-"""Predict a bucket's final size from the rows that have arrived when it is checked."""
+"""Predict a bucket's final size from the rows that have arrived when it is checked.
 
+Normally a few percent are still to come. In a collector stall most are, and the bucket looks just like a
+real drop, which the prediction must not paper over. *Stragglers*, the late rows of older buckets, tell the
+two apart: they keep arriving through a real drop, but a stall holds them back along with everything else.
+"""
+
+import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseband.functions.clock import BUCKET, CHECK_DELAY, DAY, at, within
-from pulseband.operators.series import in_buckets
+from pulseband.functions.clock import CHECK_DELAY, DAY, SLOTS_PER_DAY, at, bucket_of, slot_of, step_of, within
+from pulseband.operators.seasonal import HISTORY_DAYS
+from pulseband.operators.series import in_buckets, per_source
 from pulseband.runtime import materialize
 
 # The share of buckets, those with the fewest late rows, that count as ordinary.
 ORDINARY_SHARE = 0.9
 
+# A bucket with less than this share of its usual rows is a stall or a drop.
+DIP_LEVEL = 0.5
 
-def nowcast(actions: DataFrame, train_until: datetime) -> DataFrame:
-    """Per source and bucket from `train_until` on: the rows seen by its check, all its rows, and a prediction.
+# A stall is assumed if it explains the stragglers of the last two hours of dips this many times better.
+STALL_ODDS = 20
+EVIDENCE_STEPS = 8
 
-    Seen rows are scaled by how much ordinary buckets went on to grow, learned from the rows received
-    before `train_until` in the buckets that had a day to fill by then. Collector stalls are left out of
-    that: at check time they look just like a real drop, which the prediction must not paper over.
-    """
-    buckets = materialize(
-        in_buckets(actions)
-        .groupBy("source", "bucket")
-        .agg(
-            F.count_if(F.col("received_at") < F.col("bucket") + (BUCKET + CHECK_DELAY)).alias("seen_rows"),
-            F.count_if(F.col("received_at") < at(train_until)).alias("known_rows"),
-            F.expr("count(*) AS final_rows"),
-        )
-        .where("seen_rows > 0")
-    )
+
+def _arrivals(actions: DataFrame, train_until: datetime) -> DataFrame:
+    """Per source and bucket with rows at its check: its sizes, and the stragglers since the check before."""
+    rows = in_buckets(actions).withColumn("shifted", F.col("received_at") - CHECK_DELAY)
+    counts = [F.expr("count(*) AS total"), F.count_if(F.col("received_at") < at(train_until)).alias("known")]
+    as_own_rows_and_as_stragglers = """stack(2,
+        bucket, if(first_check <= bucket, total, 0), known, total, 0L,
+        first_check, 0L, 0L, 0L, if(first_check > bucket + INTERVAL 15 MINUTES, total, 0)
+    ) AS (bucket, seen_rows, known_rows, final_rows, stragglers)"""
+    parts = per_source(rows, ["bucket", bucket_of("shifted").alias("first_check")], counts)
+    sums = [F.sum(name).alias(name) for name in ("seen_rows", "known_rows", "final_rows", "stragglers")]
+    buckets = per_source(parts.selectExpr("source", as_own_rows_and_as_stragglers), ["bucket"], sums)
+    return buckets.where("seen_rows > 0")
+
+
+def _fit_growth(buckets: DataFrame, train_until: datetime) -> DataFrame:
+    """Per source, how much ordinary buckets grew after their check, among those with a day to fill."""
     growth = F.expr("known_rows / seen_rows")
-    model = (
+    return (
         buckets.where(within("bucket", end=train_until - DAY))
         .withColumn("ordinary", growth <= F.percentile(growth, ORDINARY_SHARE).over(Window.partitionBy("source")))
         .where("ordinary")
         .groupBy("source")
         .agg(F.expr("sum(known_rows) / sum(seen_rows) AS growth"))
     )
-    later = buckets.where(within("bucket", train_until)).join(model, "source", "left")
-    prediction = "seen_rows * ifnull(growth, 1) AS predicted_rows"
-    return later.selectExpr("source", "bucket", "seen_rows", "final_rows", prediction)
+
+
+def _with_stalls(buckets: DataFrame) -> DataFrame:
+    """Add `usual_seen_rows` and `stalled`, by a likelihood ratio of two Poisson rates of stragglers."""
+    same_slot = Window.partitionBy("slot", "source").orderBy("step").rangeBetween(-HISTORY_DAYS * SLOTS_PER_DAY, -1)
+    lately = Window.partitionBy("source").orderBy("step").rangeBetween(1 - EVIDENCE_STEPS, 0)
+    evidence = F.expr(f"if(level < {DIP_LEVEL}, stragglers * ln(level) + usual_stragglers * (1 - level), NULL)")
+    return (
+        buckets.withColumns({"step": step_of("bucket"), "slot": slot_of("bucket")})
+        .withColumns({f"usual_{name}": F.percentile(name, 0.5).over(same_slot) for name in ("seen_rows", "stragglers")})
+        .withColumn("level", F.expr("seen_rows / usual_seen_rows"))
+        .withColumn("stalled", evidence.isNotNull() & (F.sum(evidence).over(lately) > math.log(STALL_ODDS)))
+    )
+
+
+def nowcast(actions: DataFrame, train_until: datetime) -> DataFrame:
+    """Per source and bucket from `train_until` on: the rows seen by its check, all its rows, and a prediction.
+
+    The prediction scales up the seen rows, or in a stall the usual ones, by the growth that was learned
+    from the rows received before `train_until`. It uses no row that arrives after the bucket's check.
+    """
+    buckets = materialize(_arrivals(actions, train_until))
+    prediction = "if(stalled, usual_seen_rows, seen_rows) * ifnull(growth, 1) AS predicted_rows"
+    return (
+        _with_stalls(buckets)
+        .where(within("bucket", train_until))
+        .join(_fit_growth(buckets, train_until), "source", "left")
+        .selectExpr("source", "bucket", "seen_rows", "final_rows", prediction)
+    )

@@ -3,7 +3,8 @@
 A segment's *excess* is its amount in the anomalous bucket less its mean over the alert's history, and
 its *share* is that over the excess of the whole product. The amount is the metric's own count, with a
 user counting once per platform and city. For the click-through rate it is the likes beyond what the
-segment's views would bring at the product's usual rate, so lost views and extra likes both show.
+segment's views would bring at the product's usual rate, so lost views and extra likes both show. Users
+and messages belong to no one post, so those metrics are not cut by post.
 """
 
 import math

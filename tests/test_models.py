@@ -148,6 +148,14 @@ def test_the_nowcast_uses_no_row_that_arrives_after_the_check(spark):
     assert listed(predicted) == [("feed", t(5), 20, 119, 22), ("message", t(5), 1, 1, 1)]
 
 
+@pytest.mark.parametrize(("stragglers", "predicted"), [(1, 100), (10, 10)], ids=["stall", "real drop"])
+def test_the_nowcast_fills_in_a_dip_only_if_stragglers_are_missing_too(spark, stragglers, predicted):
+    feed = []
+    for day, (seen, late) in enumerate([(100, 10), (100, 10), (100, 10), (10, stragglers)]):
+        feed += [act(t(day, 12))] * seen + [act(t(day, 9), received=t(day, 12, 10))] * late
+    assert listed(nowcast.nowcast(actions(spark, feed), t(3)), "bucket", "predicted_rows") == [(t(3, 12), predicted)]
+
+
 def clustered(spark, hours_of_city):
     feed = [act(t(hour=hour), city=city) for city, hours in hours_of_city.items() for hour in hours]
     return as_pandas(rhythms.cluster_cities(actions(spark, feed), min_rows=2)).set_index("city").sort_index()
