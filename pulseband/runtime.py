@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 500_000
 
-_MAX_SPREAD = 256
-
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the command line. Sizing is left to spark-submit or to `settings`."""
@@ -47,7 +45,12 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 def is_local(spark: SparkSession) -> bool:
     """Whether every task of this session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session deals out a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -77,6 +80,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Like `materialize` for bulky rows: a compressed Parquet table, of which readers load only their columns.
+
+    The shuffle files that led to the table are released as soon as it is written.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, label)
+    with configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Materialize a narrow join side and mark it for broadcast if it has at most `limit` rows.
 
@@ -92,7 +107,7 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     Adaptive execution sizes tasks by bytes, and would give a small table to one however much work it is.
     """
-    return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, _MAX_SPREAD), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:

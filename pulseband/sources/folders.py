@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -26,7 +28,12 @@ class Folder:
 
     def touch(self, name: str) -> None:
         """Create an empty marker file."""
-        self._fs.create(self._child(name), True).close()
+        self.write(name, b"")
+
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file."""
+        with closing(self._fs.create(self._child(name), True)) as stream:
+            stream.write(content)
 
     def rename(self, name: str, new_name: str) -> None:
         """Move a file or folder within this folder, never over an existing one."""
