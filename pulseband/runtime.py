@@ -1,16 +1,27 @@
 """The Spark session, its shared scratch space, and helpers for combining DataFrames."""
 
+import io
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseband.sources.folders import Folder
+
 BROADCAST_ROW_LIMIT = 500_000
 
+# Keeps a task's sketches (16 KB at most) in a hash table; past 128 of them it would sort its input.
+SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
+_supplied_contexts = weakref.WeakSet()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the command line. Sizing is left to spark-submit or to `settings`."""
@@ -20,9 +31,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        # Keeps a task's sketches (16 KB at most) in a hash table; past 128 of them it would sort its input.
-        .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "4096")
-        .config(map=settings or {})
+        .config(map=SKETCH_SETTINGS | (settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -74,6 +83,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def supply_package(spark: SparkSession) -> None:
+    """Send this library's source to the executors, once, so that it need not be installed there."""
+    context, package = spark.sparkContext, Path(__file__).resolve().parent
+    # A package that is not a folder came in an archive, which Spark has already sent.
+    if context in _supplied_contexts or not package.is_dir():
+        return
+    with zipfile.ZipFile(content := io.BytesIO(), "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    folder = Folder(spark, scratch_folder(spark, "source"))
+    folder.write("pulseband-source.zip", content.getvalue())
+    context.addPyFile(f"{folder.path}/pulseband-source.zip")
+    _supplied_contexts.add(context)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
