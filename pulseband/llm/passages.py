@@ -41,7 +41,7 @@ from pulseband.skew import SAMPLED_SHARE, hot_keys, salted_join, with_salt
 # A page holds the excerpts that start at so many consecutive words.
 PAGE = 512
 
-_LINKS = "doc_id long, start long, end long, origin long, shift long, similarity double"
+_LINKS = "doc_id long, start long, end long, origin long, origin_start long, origin_end long, similarity double"
 
 
 def _with_origin(rows: DataFrame, sample: DataFrame) -> DataFrame:
@@ -69,15 +69,17 @@ def _by_page(rows: DataFrame, *fields: str) -> DataFrame:
 
 
 def _merge(links: DataFrame) -> DataFrame:
-    """The passages that the links cover, at their own end and at their origin."""
+    """The passages that the links cover, at their own end and, unless that is itself a repeat, at their origin."""
     own = links.selectExpr("doc_id", "true AS is_repeat", "start", "end", "origin AS other_doc_id", "similarity")
-    sides = own.union(links.selectExpr("origin", "false", "start + shift", "end + shift", "doc_id", "similarity"))
+    sides = own.union(links.selectExpr("origin", "false", "origin_start", "origin_end", "doc_id", "similarity"))
     summary = [F.max("end").alias("end"), *[F.min(name).alias(name) for name in ("other_doc_id", "similarity")]]
     in_order = Window.partitionBy("doc_id", "is_repeat").orderBy("start")
     opens = F.col("start") > F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    stretches = sides.groupBy("doc_id", "is_repeat", "start").agg(*summary).withColumn("opens", opens)
-    passages = stretches.withColumn("passage", F.count_if("opens").over(in_order))
+    stretches = sides.groupBy("doc_id", "is_repeat", "start").agg(*summary).repartition("doc_id")
+    passages = stretches.withColumn("opens", opens).withColumn("passage", F.count_if("opens").over(in_order))
     merged = passages.groupBy("doc_id", "is_repeat", "passage").agg(F.min("start").alias("start"), *summary)
+    repeated_to = F.max(F.expr("if(is_repeat, end, 0)")).over(Window.partitionBy("doc_id").orderBy("start"))
+    merged = merged.withColumn("repeated_to", repeated_to).where("is_repeat OR end > repeated_to")
     return merged.select("doc_id", "start", "end", "is_repeat", "other_doc_id", "similarity")
 
 
@@ -126,8 +128,8 @@ class PassageSearch:
         rest = _by_page(familiar.union(found), "found").join(pages, ["doc_id", "page"])
         excerpts = store(map_slices(rest, self._unexplained, "key long, doc_id long, position long"), "excerpts")
         matched = _with_origin(excerpts, excerpts.sample(SAMPLED_SHARE, 0)).where("origin != doc_id")
-        more = matched.selectExpr("doc_id", "position", f"position + {self.min_words}", "origin", "shift", "1D")
-        return _merge(links.union(more))
+        own, original = ((start, f"{start} + {self.min_words}") for start in ("position", "position + shift"))
+        return _merge(links.union(matched.selectExpr("doc_id", *own, "origin", *original, "1D")))
 
     @property
     def _width(self) -> int:
@@ -180,19 +182,20 @@ class PassageSearch:
         result = pa.concat_tables(parts, promote_options="default")
         return {name: result[name].combine_chunks() for name in result.column_names}
 
-    def _similar_stretches(self, own: np.ndarray, other: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """Where two aligned runs of shingles are similar, from the first shared word to the last, and where equal."""
+    def _similar_stretches(self, own: np.ndarray, other: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
+        """Where two aligned runs of shingles are similar, and where equal: in each the span of the shared words."""
         same, differing = np.flatnonzero(own == other), np.flatnonzero(own != other)
         _, *displaced = np.intersect1d(own[differing], other[differing], return_indices=True)
-        here, there = (np.concatenate([same, differing[places]]) for places in displaced)
-        first, end = np.maximum(np.maximum(here, there) - self._width + 1, 0), np.minimum(here, there) + 1
-        here, first, end = (values[first < end] for values in (here, first, end))
+        pairs = np.hstack([[same, same], differing[np.array(displaced)]])
+        pairs = pairs[:, np.abs(pairs[0] - pairs[1]) < self._width]
+        first, end = np.maximum(pairs.max(axis=0) - self._width + 1, 0), pairs.min(axis=0) + 1
         overlap = coverage(first, end, len(own) - self._width + 1)
         similarity = overlap / (2 * self._width - overlap)
         for low, high in {(low, high) for bar in (self.threshold, 1) for low, high in runs(similarity >= bar)}:
-            shared = here[(first < high) & (end > low)]
-            if len(inside := similarity[shared.min() : max(shared.max() - self._width + 2, 0)]):
-                yield shared.min(), shared.max() + SHINGLE_WORDS, inside.min()
+            shared = pairs[:, (first < high) & (end > low)]
+            spans = np.stack([shared.min(axis=1), shared.max(axis=1) + SHINGLE_WORDS], axis=1)
+            if len(inside := similarity[spans[0, 0] : max(spans[0, 1] - self.min_words + 1, 0)]):
+                yield spans, inside.min()
 
     def _verify(self, batch: pa.RecordBatch) -> dict:
         own_pages, other_pages = (shingles_by_row(folded_words(batch[name])) for name in ("text", "origin_text"))
@@ -202,10 +205,11 @@ class PassageSearch:
                 ahead = (pair["page"] - pair["origin_page"]) * PAGE + shift
                 own, other = own_pages.row(row)[max(-ahead, 0) :], other_pages.row(row)[max(ahead, 0) :]
                 size, base = min(len(own), len(other)), pair["page"] * PAGE + max(-ahead, 0)
-                if size >= self._width:
-                    for start, end, similarity in self._similar_stretches(own[:size], other[:size]):
-                        links.append((pair["doc_id"], base + start, base + end, pair["origin"], shift, similarity))
-        names = "doc_id", "start", "end", "origin", "shift", "similarity"
+                if size < self._width:
+                    continue
+                for (here, there), similarity in self._similar_stretches(own[:size], other[:size]):
+                    links.append((pair["doc_id"], *(base + here), pair["origin"], *(base + shift + there), similarity))
+        names = "doc_id", "start", "end", "origin", "origin_start", "origin_end", "similarity"
         return {name: [link[column] for link in links] for column, name in enumerate(names)}
 
     def _unexplained(self, batch: pa.RecordBatch) -> dict:
