@@ -40,6 +40,26 @@ def _size_class(size: Column) -> Column:
     return F.floor(4 * F.log2(size))
 
 
+def _licenses_of_documents(matches: DataFrame) -> DataFrame:
+    """Each segment's best licence, unless a better match in the document accounts for all its bigrams.
+
+    That happens where a paragraph of one licence makes up most of another.
+    """
+    ranked = F.struct((-F.col("dice")).alias("minus_dice"), "license", "shared")
+    of_segments = matches.groupBy("document", "number").agg(F.min(ranked).alias("match"))
+    of_licenses = of_segments.groupBy("document", "match.license").agg(F.min("match").alias("match"))
+
+    def stands(match: Column) -> Column:
+        def explains(other: Column) -> Column:
+            return (other.minus_dice < match.minus_dice) & (F.size(F.array_except(match.shared, other.shared)) == 0)
+
+        return ~F.exists("matches", explains)
+
+    found = of_licenses.groupBy("document").agg(F.collect_list("match").alias("matches"))
+    licenses = F.sort_array(F.filter("matches", stands)["license"])
+    return found.select("document", licenses.alias("licenses"), F.array_min("matches").alias("best"))
+
+
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, threshold: float = 0.75
 ) -> DataFrame:
@@ -66,11 +86,8 @@ def scan_licenses(
     segments = with_columns_once(segments, {"known": F.filter("bigrams", lambda bigram: bigram.isin(vocabulary))})
     hopeful = segments.where(F.size("known") > F.col("size") * ratio).withColumn("size_class", _size_class(F.col("size")))
     pairs = hopeful.join(F.broadcast(by_size), "size_class").where(F.col("size").between(smallest, largest))
-    dice = 2 * F.size(F.array_intersect("known", "template_bigrams")) / (F.col("size") + F.col("template_size"))
-
-    matches = pairs.where(dice >= threshold).groupBy("document", "number")
-    matches = matches.agg(F.min(F.struct((-dice).alias("minus_dice"), "license")).alias("match"))
-    licenses = F.sort_array(F.collect_set("match.license")).alias("licenses")
-    found = matches.groupBy("document").agg(licenses, F.min("match").alias("best"))
+    pairs = pairs.withColumn("shared", F.array_intersect("known", "template_bigrams"))
+    dice = 2 * F.size("shared") / (F.col("size") + F.col("template_size"))
+    found = _licenses_of_documents(pairs.withColumn("dice", dice).where(F.col("dice") >= threshold))
     rows = texts.select("doc_id", "document").join(found, "document", "left")
     return rows.selectExpr("doc_id", "coalesce(licenses, array()) AS licenses", "best.license", "-best.minus_dice AS dice")
