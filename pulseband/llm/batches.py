@@ -1,26 +1,19 @@
 """Running NumPy code over Arrow batches of bounded size."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterator, Mapping
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pulseband.runtime import scratch_folder
-from pulseband.sources.folders import Folder
+from pulseband.runtime import supply_package
 
 SLICE_BYTES = 2 << 20
 
-_supplied_contexts = weakref.WeakSet()
-
 
 class Ragged(NamedTuple):
     """Rows of different lengths in one flat array: row `i` is `values[offsets[i]:offsets[i + 1]]`."""
@@ -106,18 +99,3 @@ def map_slices(
                 yield pa.RecordBatch.from_pydict(compute(part), layout)
 
     return rows.mapInArrow(run, schema)
-
-
-def supply_package(spark: SparkSession) -> None:
-    """Send this library's source to the executors, once, so that it need not be installed there."""
-    context = spark.sparkContext
-    if context in _supplied_contexts:
-        return
-    package, content = Path(__file__).resolve().parents[1], io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = Folder(spark, scratch_folder(spark, "source"))
-    folder.write("pulseband-source.zip", content.getvalue())
-    context.addPyFile(f"{folder.path}/pulseband-source.zip")
-    _supplied_contexts.add(context)

@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseband.llm.batches import supply_package
-from pulseband.runtime import materialize
+from pulseband.runtime import materialize, supply_package
 from pulseband.skew import lookup
 
 LINKS_PER_TASK = 500_000

@@ -10,10 +10,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulseband.llm.batches import Ragged, arrow_schema, as_binary, bytes_of, expand, slices, supply_package
+from pulseband.llm.batches import Ragged, arrow_schema, as_binary, bytes_of, expand, slices
 from pulseband.llm.packing_plan import Recipe, plan_windows
 from pulseband.llm.tokens import ID_TYPE, TEXT_SLICE_BYTES, Vocabulary
-from pulseband.runtime import broadcast_if_small, materialize, store
+from pulseband.runtime import broadcast_if_small, materialize, store, supply_package
 
 _PIECES = "task long, size long, number long, doc_id long, start long, length long, doc_tokens long, ids binary"
 

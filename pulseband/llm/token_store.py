@@ -14,10 +14,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulseband.llm.batches import Ragged, arrow_schema, as_binary, bytes_of, offsets_of, slices, supply_package
+from pulseband.llm.batches import Ragged, arrow_schema, as_binary, bytes_of, offsets_of, slices
 from pulseband.llm.range_coder import decode_block, encode_block
 from pulseband.llm.tokens import ID_TYPE, TEXT_SLICE_BYTES, Vocabulary
-from pulseband.runtime import broadcast_if_small
+from pulseband.runtime import broadcast_if_small, supply_package
 
 BLOCK_IDS = 1 << 21
 

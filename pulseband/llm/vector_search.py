@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseband.llm.batches import arrow_schema, expand, supply_package
-from pulseband.runtime import materialize, spread, store
+from pulseband.llm.batches import arrow_schema, expand
+from pulseband.runtime import materialize, spread, store, supply_package
 from pulseband.skew import lookup
 
 CELL_BITS = 6
