@@ -108,7 +108,9 @@ def common_templates() -> list[tuple[str, str]]:
     templates = [
         *_wordings("MIT", ["the MIT License"], _MIT_GRANT, _MIT_GRANT + _MIT_CONDITIONS),
         *_wordings("BSD-2-Clause", ["the BSD 2-Clause License"], _BSD_CONDITIONS + _BSD_DISCLAIMER),
-        *_wordings("BSD-3-Clause", ["the BSD 3-Clause License"], _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER),
+        *_wordings(
+            "BSD-3-Clause", ["the BSD 3-Clause License"], _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER
+        ),
         *_wordings("ISC", ["the ISC License"], _ISC_GRANT, _ISC_GRANT + _ISC_DISCLAIMER),
         *_wordings("Apache-2.0", ["the Apache License, Version 2.0"], _APACHE_HEADER),
         *_wordings("MPL-2.0", ["the Mozilla Public License 2.0"], _MOZILLA_HEADER),

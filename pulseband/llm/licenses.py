@@ -84,10 +84,12 @@ def scan_licenses(
     parts = F.array_distinct(F.concat(F.array("text"), *[F.split("text", border) for border in _BORDERS]))
     segments = _with_bigrams(texts.select("document", F.posexplode(parts).alias("number", "segment")))
     segments = with_columns_once(segments, {"known": F.filter("bigrams", lambda bigram: bigram.isin(vocabulary))})
-    hopeful = segments.where(F.size("known") > F.col("size") * ratio).withColumn("size_class", _size_class(F.col("size")))
+    hopeful = segments.where(F.size("known") > F.col("size") * ratio)
+    hopeful = hopeful.withColumn("size_class", _size_class(F.col("size")))
     pairs = hopeful.join(F.broadcast(by_size), "size_class").where(F.col("size").between(smallest, largest))
     pairs = pairs.withColumn("shared", F.array_intersect("known", "template_bigrams"))
     dice = 2 * F.size("shared") / (F.col("size") + F.col("template_size"))
     found = _licenses_of_documents(pairs.withColumn("dice", dice).where(F.col("dice") >= threshold))
     rows = texts.select("doc_id", "document").join(found, "document", "left")
-    return rows.selectExpr("doc_id", "coalesce(licenses, array()) AS licenses", "best.license", "-best.minus_dice AS dice")
+    best = "best.license", "-best.minus_dice AS dice"
+    return rows.selectExpr("doc_id", "coalesce(licenses, array()) AS licenses", *best)

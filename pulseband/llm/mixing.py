@@ -64,7 +64,8 @@ def apportion(targets: DataFrame, block_size: int, blocks: int, shards: int, max
     inverse_bid = (2 * F.col("block") + 1) / F.col("target")
     stretch = F.floor(inverse_bid * block_size * shards)
     seats = prefix_scan(bids, [], stretch, [inverse_bid, "source_key"], {"seat": F.lit(1)})
-    return seats.where(F.col("seat") < blocks).selectExpr("source_key", "block", f"seat * {shards} DIV {blocks} AS shard")
+    won = seats.where(F.col("seat") < blocks)
+    return won.selectExpr("source_key", "block", f"seat * {shards} DIV {blocks} AS shard")
 
 
 class Mix:
@@ -102,14 +103,16 @@ class Mix:
         draw = F.xxhash64("document", F.lit(seed))
         stretch = F.shiftright(draw, 63 - shuffle_partitions(sizes.sparkSession).bit_length())
         words_before = {"offset": F.col("size") * F.col("rows")}
-        ordered = prefix_scan(sizes.select("*", _source_key()), ["source_key"], stretch, [draw, "document"], words_before)
+        keyed = sizes.select("*", _source_key())
+        ordered = prefix_scan(keyed, ["source_key"], stretch, [draw, "document"], words_before)
         self._ordered = lookup(ordered, sources, ["source_key"], ["document"])
 
     @staticmethod
     def _taken(offset: Column, size: Column) -> Column:
         """The words taken of a stretch of its source's order: whole epochs, and its part of the last one."""
         epoch = "greatest(source_size, 1)"
-        return F.expr(f"given DIV {epoch}") * size + F.least(F.greatest(F.expr(f"given % {epoch}") - offset, F.lit(0)), size)
+        whole_epochs, rest = F.expr(f"given DIV {epoch}"), F.expr(f"given % {epoch}")
+        return whole_epochs * size + F.least(F.greatest(rest - offset, F.lit(0)), size)
 
     def _rows(self) -> DataFrame:
         rows = self._ordered.withColumn("row", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)))
@@ -129,16 +132,18 @@ class Mix:
         rows = self._rows().where("taken > 0").withColumn("epoch", F.expr("explode(sequence(0, (taken - 1) DIV size))"))
         rows = rows.withColumn("first", F.expr("epoch * source_size + offset"))
         width = self.block_size
-        parts = rows.withColumn("block", F.expr(f"explode(sequence(first DIV {width}, (first + size - 1) DIV {width}))"))
+        blocks = f"explode(sequence(first DIV {width}, (first + size - 1) DIV {width}))"
+        parts = rows.withColumn("block", F.expr(blocks)).join(self._seats, ["source_key", "block"])
         start, end = f"greatest(min(block) * {width} - first, 0)", f"least((max(block) + 1) * {width} - first, size)"
-        placed = parts.join(self._seats, ["source_key", "block"]).groupBy("shard", "source", "document", "epoch", "first", "size")
+        placed = parts.groupBy("shard", "source", "document", "epoch", "first", "size")
         spans = placed.agg(F.expr(f"{start} AS start"), F.expr(f"{end} - {start} AS length"))
         return spans.select("shard", "source", "document.doc_id", "epoch", "start", "length")
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The rows of the measured `docs`, each as often as the mix takes it; a partial take is cut after its last word."""
+        """The rows of the measured `docs`, each as often as it is taken; a partial take ends with its last word."""
         taken = self._taken(F.col("offset"), F.col("size") * F.col("rows"))
-        verdicts = self._ordered.where(taken > 0).select("document", F.struct("source", "size", "rows", taken.alias("taken")).alias("verdict"))
+        figures = F.struct("source", "size", "rows", taken.alias("taken"))
+        verdicts = self._ordered.where(taken > 0).select("document", figures.alias("verdict"))
         marked, name = with_verdict(docs, verdicts)
         verdict, left = F.col(name), unused_name(marked, "words_left")
         chosen = marked.where(verdict.isNotNull() & verdict["source"].eqNullSafe(F.col("source")))

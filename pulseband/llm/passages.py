@@ -117,7 +117,8 @@ class PassageSearch:
 
         needed = joined.select("doc_id", "page").union(joined.select("origin", "origin_page")).dropna().distinct()
         needed = broadcast_if_small(needed)
-        pages = map_slices(texts.join(needed, "doc_id", "left_semi"), self._pages, "doc_id long, page long, text string")
+        involved = texts.join(needed, "doc_id", "left_semi")
+        pages = map_slices(involved, self._pages, "doc_id long, page long, text string")
         pages = store(pages.join(needed, ["doc_id", "page"], "left_semi"), "pages")
         origins = pages.toDF("origin", "origin_page", "origin_text")
         pairs = salted_join(candidates, origins, ["origin", "origin_page"], ["doc_id"]).join(pages, ["doc_id", "page"])
@@ -157,7 +158,8 @@ class PassageSearch:
         for function in range(self.hashes):
             hashes = scramble(shingles, function)
             root, first, last = compact_windows(hashes, positions[: len(hashes)], spans, self._width)
-            found.append([hashes[root].view(np.int64), owners[root], positions[root], positions[first], positions[last]])
+            keys = hashes[root].view(np.int64)
+            found.append([keys, owners[root], positions[root], positions[first], positions[last]])
         key, rows, position, first, last = np.concatenate(found, axis=1)
         return {"key": key, "doc_id": batch["doc_id"].take(rows), "position": position, "first": first, "last": last}
 
@@ -228,7 +230,7 @@ class PassageSearch:
 
 
 def remove_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """All rows of `docs` without their repeated `passages`. Originals stay, and a word goes with the space before it."""
+    """All rows of `docs` without their repeated `passages`. Originals stay; a word goes with the space before it."""
     doc_id, cuts, words = (unused_name(docs, name) for name in ("cut_doc_id", "cuts", "words"))
     spans = F.sort_array(F.collect_list(F.struct(F.col("start").cast("int"), F.col("end").cast("int")))).alias(cuts)
     repeats = passages.where("is_repeat").groupBy(F.col("doc_id").alias(doc_id)).agg(spans)

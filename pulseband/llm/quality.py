@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseband.llm.batches import Ragged, map_slices, offsets_of
+from pulseband.llm.batches import Ragged, map_slices
 from pulseband.llm.documents import document_key, with_verdict
 from pulseband.llm.isolation_forest import IsolationForest
 from pulseband.llm.words import SHINGLE_WORDS, scramble, shingle, split_words, tally

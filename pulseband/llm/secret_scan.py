@@ -1,4 +1,4 @@
-"""Finding credentials, and telling leaked ones from widely copied examples by who holds them. No Python on executors."""
+"""Finding credentials, and telling leaked ones from copied examples by who holds them. No Python on executors."""
 
 from typing import NamedTuple
 
@@ -20,11 +20,13 @@ class Rule(NamedTuple):
     base: bool = True
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
 RULES = [
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", 1, 6, base=False),
+    Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", group=1, min_length=6, base=False),
     Rule("opaque", r"(?<![\w+-])(?=[\w+-]{24})(?=[\w+-]*[a-z])(?=[\w+-]*[A-Z])[\w+-]+", base=False),
 ]
 
@@ -43,6 +45,7 @@ def _matches(number: int, rule: Rule) -> Column:
     """What one rule found in `text`: a digest of each match, and the lengths of the stretches around them."""
 
     def digest(match: Column) -> Column:
+        # The match is matched again to get its group. The added "@" is what the rule for URLs looks ahead for.
         value = F.regexp_extract(F.concat(match, F.lit("@")), rule.pattern, rule.group) if rule.group else match
         return F.struct(
             F.length(match).alias("match_length"),
@@ -57,9 +60,9 @@ def _matches(number: int, rule: Rule) -> Column:
 
 def _scan(docs: DataFrame, repository: str, owner: str) -> DataFrame:
     """The only pass over the texts. No secret leaves it in the clear."""
-    holders = document_key().alias("document"), F.xxhash64(repository).alias("repository"), F.xxhash64(owner).alias("owner")
+    holders = F.xxhash64(repository).alias("repository"), F.xxhash64(owner).alias("owner")
     found = {rule.kind: F.regexp_extract_all("text", F.lit(rule.pattern), 0) for rule in RULES}
-    matched = with_columns_once(docs.select(*holders, "text"), found)
+    matched = with_columns_once(docs.select(document_key().alias("document"), *holders, "text"), found)
     by_rule = F.filter(F.array(*map(_matches, range(len(RULES)), RULES)), lambda one: one["gaps"].isNotNull())
     return materialize(matched.select("document", "repository", "owner", by_rule.alias("by_rule")))
 
@@ -68,7 +71,7 @@ def _locate(scanned: DataFrame) -> DataFrame:
     """One row per document and candidate. A secret ends where its match does, after all earlier gaps and matches."""
     by_rule = scanned.select("document", F.inline("by_rule"))
     pairs = F.posexplode(F.arrays_zip("matches", "gaps")).alias("ordinal", "pair")
-    matches = by_rule.select("document", "rule", pairs).select("document", "rule", "ordinal", "pair.matches.*", "pair.gaps")
+    matches = by_rule.select("*", pairs).select("document", "rule", "ordinal", "pair.matches.*", "pair.gaps")
     so_far = Window.partitionBy("document", "rule").orderBy("ordinal")
     ended = matches.distinct().withColumn("end", F.sum(F.col("gaps") + F.col("match_length")).over(so_far))
     long_enough = ended.where(F.col("length") >= F.lit([rule.min_length for rule in RULES])[F.col("rule")])
@@ -78,7 +81,8 @@ def _locate(scanned: DataFrame) -> DataFrame:
 def _judge(scanned: DataFrame, example_repositories: int, example_owners: int) -> DataFrame:
     hashes = F.explode(F.flatten("by_rule.matches")["secret_hash"]).alias("secret_hash")
     ownership = scanned.select("repository", "owner", hashes).distinct().groupBy("secret_hash", "owner").count()
-    ownership = ownership.groupBy("secret_hash").agg(F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"))
+    counts = F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners")
+    ownership = ownership.groupBy("secret_hash").agg(*counts)
     copied = (F.col("n_repositories") >= example_repositories) & (F.col("n_owners") >= example_owners)
     judged = lookup(_locate(scanned), ownership, ["secret_hash"], ["document"]).withColumns(
         {
@@ -134,7 +138,7 @@ class SecretScan:
         """All input rows, with one `MASK` for each run of overlapping secrets. Examples stay as they are."""
         earlier = Window.partitionBy("document").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
         spans = self._findings.where("verdict != 'example'").withColumn("masked_to", F.max("end").over(earlier))
-        clear = "CASE WHEN start > coalesce(masked_to, -1) THEN struct(coalesce(masked_to, 0) AS start, start AS end) END"
+        clear = "if(start > ifnull(masked_to, -1), struct(ifnull(masked_to, 0) AS start, start AS end), NULL)"
         plan = F.struct(F.sort_array(F.collect_list(F.expr(clear))).alias("clear"), F.max("end").alias("tail"))
         marked, verdict = with_verdict(self._docs, spans.groupBy("document").agg(plan.alias("verdict")), narrow=False)
 

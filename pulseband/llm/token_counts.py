@@ -45,7 +45,8 @@ def count_tokens(files: DataFrame, end_id: int, id_type: str = "<u2", block_ids:
     sizes = files.groupBy("file").agg(F.expr(f"max(n_bytes) DIV {width} AS n_ids")).dropna().where("n_ids > 0")
     blocks = sizes.selectExpr("*", f"explode(sequence(0, n_ids - 1, {block_ids})) AS offset")
     blocks = spread(blocks.selectExpr("*", f"least({block_ids}, n_ids - offset) AS size"), "file", "offset")
-    searched = materialize(map_slices(blocks, search, "file string, n_ids long, offset long, ends array<long>", limit=1))
+    schema = "file string, n_ids long, offset long, ends array<long>"
+    searched = materialize(map_slices(blocks, search, schema, limit=1))
 
     stretch = F.expr(f"offset DIV {block_ids * _BLOCKS_PER_STRETCH}")
     stitched = prefix_scan(

@@ -69,7 +69,8 @@ def _bounds(block: pa.StructScalar, query_ids: np.ndarray, queries: np.ndarray)
     """The lowest and the highest score that each query can have with each vector of a block; -inf with its own."""
     vec_ids, dimensions = block["vec_ids"].values.to_numpy(), queries.shape[1]
     bits = np.unpackbits(np.frombuffer(block["cells"].as_py(), np.uint8), count=len(vec_ids) * dimensions * CELL_BITS)
-    cells = (bits.reshape(-1, dimensions, CELL_BITS) @ _PLACE_VALUES).astype(np.intp) * dimensions + np.arange(dimensions)
+    numbers = bits.reshape(-1, dimensions, CELL_BITS) @ _PLACE_VALUES
+    cells = numbers.astype(np.intp) * dimensions + np.arange(dimensions)
     low, high = (block[edge].values.to_numpy()[cells] for edge in ("lows", "highs"))
     rounding = 4 * dimensions * np.finfo(float).eps * np.maximum(np.abs(low), np.abs(high))
     middle, slack = queries @ ((low + high) / 2).T, np.abs(queries) @ ((high - low) / 2 + rounding).T
@@ -110,14 +111,15 @@ class VectorIndex:
         bounds = store(self._scan(queries, k, batch_rows, stripe_blocks), "score-bounds")
         place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("bound")))
         floors = bounds.where("block IS NULL").withColumn("place", place).where(f"place = {k}")
-        queries = queries.join(floors.selectExpr("query_id", "bound AS floor"), "query_id", "left").fillna(-math.inf, "floor")
+        floors = floors.selectExpr("query_id", "bound AS floor")
+        queries = queries.join(floors, "query_id", "left").fillna(-math.inf, "floor")
         visits = bounds.where("block IS NOT NULL").join(queries, "query_id").where("bound >= floor")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         best = self._refine(materialize(visits), k, batch_rows).withColumn("rank", rank).where(f"rank <= {k}")
         return best.select("query_id", "rank", "vec_id", "score")
 
     def _scan(self, queries: DataFrame, k: int, batch_rows: int, stripe_blocks: int) -> DataFrame:
-        """Per query and stripe: its k best sure scores, without block, and the best possible one of promising blocks."""
+        """Per query and stripe: its k best sure scores, without block, and the best possible of promising blocks."""
         batches, stripes = 1 + queries.count() // batch_rows, -(-self._blocks // stripe_blocks)
         dimensions, layout = self._dimensions, arrow_schema(_BOUNDS)
 
@@ -129,8 +131,8 @@ class VectorIndex:
                 sure, possible[:, number] = np.partition(np.hstack([sure, lower]), -k)[:, -k:], upper.max(axis=1)
             rows, promising = np.nonzero(possible >= sure.min(axis=1, keepdims=True))
             floors = pa.table([query_ids.repeat(k), pa.nulls(sure.size), sure.ravel()], schema=layout)
-            hopes = pa.table([query_ids[rows], blocks["block"].take(promising), possible[rows, promising]], schema=layout)
-            return pa.concat_tables([floors, hopes])
+            hopes = [query_ids[rows], blocks["block"].take(promising), possible[rows, promising]]
+            return pa.concat_tables([floors, pa.table(hopes, schema=layout)])
 
         asked = queries.selectExpr(
             "*", f"pmod(xxhash64(query_id), {batches}) AS batch", f"explode(sequence(0L, {stripes - 1})) AS stripe"
@@ -161,7 +163,8 @@ class VectorIndex:
             return pa.Table.from_pylist(found, layout)
 
         demand = materialize(visits.groupBy("block").agg(F.expr(f"1 + count(*) DIV {batch_rows} AS batches")))
-        asked = lookup(visits, demand, ["block"], ["query_id"]).selectExpr("*", "pmod(xxhash64(query_id), batches) AS batch")
+        asked = lookup(visits, demand, ["block"], ["query_id"])
+        asked = asked.withColumn("batch", F.expr("pmod(xxhash64(query_id), batches)"))
         copies = self._index.join(demand, "block").selectExpr("*", "explode(sequence(0, batches - 1)) AS batch")
         left, right = (spread(side, "block", "batch").groupBy("block", "batch") for side in (asked, copies))
         return left.cogroup(right).applyInArrow(refine, _SCORES)

@@ -29,7 +29,8 @@ def words_of(text):
 
 def documents(spark, rows, partitions=3):
     """A corpus from tuples of id, text and perhaps source, with extra columns that must not get in the way."""
-    complete = [(doc_id, text, *(source or ["web"]), None if text is None else len(text)) for doc_id, text, *source in rows]
+    with_source = [(*row, "web")[:3] for row in rows]
+    complete = [(doc_id, text, source, None if text is None else len(text)) for doc_id, text, source in with_source]
     docs = frame(spark, "doc_id long, text string, source string, n_chars long", complete)
     return docs.withColumns({name: F.lit("extra") for name in CLASHING}).repartition(partitions)
 

@@ -62,7 +62,8 @@ def test_quotas_equal_those_of_handing_out_one_block_at_a_time(mix, taken):
     sources = sorted({(row.source, row.source_size, row.target) for row in taken}, key=lambda one: one[0] or "")
     blocks, won, quotas = round(sum(row.size for row in taken) / mix.block_size), Counter(), Counter()
     for seat in range(blocks):
-        bids = {name: target / (2 * won[name] + 1) for name, size, target in sources if won[name] * mix.block_size < 3 * size}
+        unspent = [(name, target) for name, size, target in sources if won[name] * mix.block_size < 3 * size]
+        bids = {name: target / (2 * won[name] + 1) for name, target in unspent}
         winner = max(bids, key=bids.get)
         won[winner] += 1
         quotas[seat * 7 // blocks, winner] += 1
@@ -72,7 +73,8 @@ def test_quotas_equal_those_of_handing_out_one_block_at_a_time(mix, taken):
 def test_the_shards_hold_what_is_taken_in_equal_blocks(mix, taken):
     spans = mix.spans().collect()
     assert totals(spans, "doc_id", lambda span: span.length) == totals(taken, "doc_id", lambda row: row.taken)
-    uncapped = totals([span for span in spans if span.source == "a"], "shard", lambda span: span.length / mix.block_size)
+    own = [span for span in spans if span.source == "a"]
+    uncapped = totals(own, "shard", lambda span: span.length / mix.block_size)
     assert dict(uncapped) == pytest.approx(dict(listed(mix.quotas().where("source = 'a'"), "shard", "blocks")))
 
 

@@ -81,7 +81,8 @@ def test_no_word_for_word_repeat_of_the_sample_corpus_is_missed(spark, small_dir
         for width, seen in earlier.items():
             runs = [hash(tuple(words[at : at + width])) for at in range(len(words) - width + 1)]
             starts = [at for at, run in enumerate(runs) if run in seen]
-            repeated[width].update((doc_id, at) for at in {at for start in starts for at in range(start, start + width)})
+            covered = {at for start in starts for at in range(start, start + width)}
+            repeated[width].update((doc_id, at) for at in covered)
             seen.update(runs)
     spans = listed(PassageSearch().find(docs).where("is_repeat"), "doc_id", "start", "end")
     found = [{(doc_id, at) for at in range(start, end)} for doc_id, start, end in spans]

@@ -29,7 +29,8 @@ def base_spans(text):
 def test_base_spans_equal_those_of_plain_regular_expressions(spark, tmp_path):
     parts = ["TOKEN", "api_key", "Secret", "ſecret", *"=: \"'\n😀é", "= '", "abcde", HEX, HEX[1:], "AKIA", "Z" * 15, "7"]
     rng = random.Random(0)
-    texts = ["secret: token: abcdefgh", f"😀 token={HEX}" * 3_000, *("".join(rng.choices(parts, k=40)) for _ in range(300))]
+    texts = ["secret: token: abcdefgh", f"😀 token={HEX}" * 3_000]
+    texts += ["".join(rng.choices(parts, k=40)) for _ in range(300)]
     rows = [*enumerate(texts), *odd_rows(), *[(None, f"passwd={HEX}", None)] * 2]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     found = listed(queries.secret_ownership(spark, str(tmp_path)))

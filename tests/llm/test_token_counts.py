@@ -9,7 +9,8 @@ END = 0x0107
 
 def by_hand(ids):
     ends = [at + 1 for at, token in enumerate(ids) if token == END or at == len(ids) - 1]
-    return [(number, start, end - start, ids[end - 1] == END) for number, (start, end) in enumerate(zip([0, *ends], ends))]
+    spans = enumerate(zip([0, *ends], ends))
+    return [(number, start, end - start, ids[end - 1] == END) for number, (start, end) in spans]
 
 
 @pytest.mark.parametrize(("id_type", "block_ids"), [("<u2", 3), ("<u4", 1_000)])

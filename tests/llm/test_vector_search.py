@@ -34,7 +34,8 @@ def test_search_over_many_blocks_equals_brute_force_despite_ties_and_copies(spar
     vectors = {vec_id: rng.integers(-40, 40, 6).tolist() if vec_id % 3 else [30] * 6 for vec_id in range(-50, 850)}
     vectors |= {850: [0] * 6, 860: [], 870: [2**30, -(2**30)], 880: [2**30 - 1, -(2**30), 1, 1, 1, 1, 1]}
     unusable = [(None, [99] * 6), (900, None), (910, [99, None]), (920, [2**62] * 6), (10, [99] * 6)]
-    rows = frame(spark, VECTORS, [*vectors.items(), *unusable, (20, vectors[20])]).selectExpr("*", "1 AS block", "2 AS score")
+    rows = frame(spark, VECTORS, [*vectors.items(), *unusable, (20, vectors[20])])
+    rows = rows.selectExpr("*", "1 AS block", "2 AS score")
     found = VectorIndex(rows, block_rows=200).search(rows.where("vec_id % 10 = 0"), 5, batch_rows=32, stripe_blocks=2)
     assert listed(found) == brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 10 == 0], 5)
 
