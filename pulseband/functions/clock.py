@@ -5,7 +5,9 @@ A *bucket* is a 15-minute interval named by its start. Its *step* is its number
 clock, and nothing here depends on the time zone of the session or the machine.
 """
 
-from datetime import UTC, datetime, timedelta
+from collections.abc import Collection
+from datetime import UTC, date, datetime, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +35,17 @@ def bucket_start(moment: datetime) -> datetime:
     return moment - (moment - datetime.min) % BUCKET
 
 
+def dates_between(start: datetime, end: datetime) -> list[str]:
+    """The dates that the times from `start` up to `end` lie on."""
+    first, last = on_utc_clock(start).date(), (on_utc_clock(end) - timedelta.resolution).date()
+    return [(first + days * DAY).isoformat() for days in range((last - first).days + 1)]
+
+
+def dates_of_steps(steps: Collection[int]) -> set[str]:
+    """The dates that these steps lie on."""
+    return {(date(1970, 1, 1) + day * DAY).isoformat() for day in {step // SLOTS_PER_DAY for step in steps}}
+
+
 def at(moment: datetime) -> Column:
     """`moment` as a literal. `F.lit` would read it in the machine's time zone."""
     return F.expr(f"TIMESTAMP_NTZ '{on_utc_clock(moment).isoformat(' ')}'")
@@ -44,6 +57,17 @@ def within(time: str, start: datetime | None = None, end: datetime | None = None
     return after_start & (F.col(time) < at(end)) if end else after_start
 
 
+def in_steps(steps: Collection[int]) -> Column:
+    """Whether `step` is one of these, as ranges that reach the Parquet scan."""
+
+    def any_of(tests: list[str]) -> str:
+        half = len(tests) // 2
+        return f"({any_of(tests[:half])} OR {any_of(tests[half:])})" if half else tests[0]
+
+    runs = [list(run) for _, run in groupby(enumerate(sorted(steps)), key=lambda pair: pair[1] - pair[0])]
+    return F.expr(any_of([f"step >= {run[0][1]} AND step <= {run[-1][1]}" for run in runs] or ["false"]))
+
+
 def arrived_within(delay: timedelta) -> Column:
     """Whether an action was received at most `delay` after its time; null if it has no time."""
     return F.col("received_at") <= F.col("time") + delay
@@ -74,6 +98,12 @@ def step_of(bucket: str) -> Column:
     return F.expr(f"CAST({bucket} - {_EPOCH} AS BIGINT) DIV {BUCKET.seconds}")
 
 
+def step_holding(time: str) -> Column:
+    """The step of the bucket that holds `time`; null if that is."""
+    slot = F.expr(f"(hour({time}) * 60 + minute({time})) DIV {BUCKET // MINUTE}")
+    return day_of(time).cast("bigint") * SLOTS_PER_DAY + slot
+
+
 def bucket_at(step: str) -> Column:
     """The bucket of a step."""
     return F.expr(f"{_EPOCH} + ({step}) * INTERVAL {BUCKET.seconds} SECONDS")

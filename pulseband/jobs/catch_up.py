@@ -1,13 +1,14 @@
-"""The seasonal check every 15 minutes, catching up on whatever was missed."""
+"""A detector's check every 15 minutes, catching up on whatever was missed."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseband.functions.clock import BUCKET, SLOTS_PER_DAY, at, on_utc_clock
-from pulseband.jobs.checks import SeriesSource, alert_table
-from pulseband.operators import seasonal
+from pulseband.functions.clock import BUCKET, SLOTS_PER_DAY, dates_between, within
+from pulseband.jobs.checks import CHECKS, SeriesSource, alert_table
+from pulseband.jobs.schedule import Lot, Schedule
+from pulseband.operators import rolling, seasonal
 from pulseband.operators.alerts import compose_alerts
 from pulseband.operators.revisions import seasonal_checks
 from pulseband.operators.timeline import newest
@@ -17,47 +18,56 @@ from pulseband.sources.tables import KeyedTable
 # A backlog is worked off this many checks at a time, each lot from a single read of the series.
 CHECKS_PER_LOT = 7 * SLOTS_PER_DAY
 
-_VERDICT_SCHEMA = (
-    "as_of timestamp_ntz, metric string, bucket timestamp_ntz, value double, lower_bound double, "
-    "upper_bound double, is_anomaly boolean, deviation_pct bigint"
-)
+_READING = "as_of timestamp_ntz, metric string, bucket timestamp_ntz, value double"
+_VERDICT = f"{_READING}, lower_bound double, upper_bound double, is_anomaly boolean, deviation_pct bigint"
+_CHART_ROW = f"{_READING}, value_yesterday double, lower_bound double, upper_bound double, is_forecast boolean"
+_CHECK = ["as_of", "metric"]
 
 
-class ScheduledChecks:
-    """Checks due every 15 minutes from `first_due` on, with their tables under `out_dir`.
+class ScheduledChecks(Schedule):
+    """The 'seasonal' or 'rolling' checks due from `first_due` on, with their tables under `out_dir`.
 
-    A check is recorded as finished only after its verdicts and alerts are stored, and both are upserts.
-    So a run that stops anywhere is simply done again by the next, and nothing is lost or stored twice.
+    The detectors share the alerts table. Each has its own verdicts, chart rows and record of finished checks.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str, first_due: datetime):
-        self.spark, self.first_due = spark, on_utc_clock(first_due)
-        self.verdicts = KeyedTable(spark, f"{out_dir}/verdicts", _VERDICT_SCHEMA, "as_of", ["as_of", "metric"])
-        self.finished = KeyedTable(spark, f"{out_dir}/finished_checks", "as_of timestamp_ntz", "as_of", ["as_of"])
+    def __init__(self, spark: SparkSession, out_dir: str, first_due: datetime, detector: str = "seasonal"):
+        self.detector, self._time_range = detector, CHECKS[detector].time_range
+        super().__init__(spark, out_dir, detector, first_due)
+        self.verdicts = KeyedTable(spark, f"{out_dir}/verdicts/{detector}", _VERDICT, "as_of", _CHECK)
+        self.charts = KeyedTable(spark, f"{out_dir}/alert_charts/{detector}", _CHART_ROW, "as_of", [*_CHECK, "bucket"])
         self.alerts = alert_table(spark, out_dir)
 
-    def pending(self, clock: datetime) -> range:
-        """The numbers, counted from `first_due`, of the checks due by `clock` that are not finished."""
-        (last,) = self.finished.read().selectExpr("max(as_of)").first()
-        done = 0 if last is None else max((last - self.first_due) // BUCKET + 1, 0)
-        return range(done, (on_utc_clock(clock) - self.first_due) // BUCKET + 1)
-
     def catch_up(self, source: SeriesSource, catalog: DataFrame, clock: datetime) -> int:
-        """Perform all pending checks, oldest first, and return their number."""
-        pending = self.pending(clock)
-        for start in range(0, len(pending), CHECKS_PER_LOT):
-            self._perform(pending[start : start + CHECKS_PER_LOT], source, catalog)
-        return len(pending)
-
-    def _perform(self, checks: range, source: SeriesSource, catalog: DataFrame) -> None:
-        start, _ = seasonal.time_range(self.first_due + checks[0] * BUCKET)
-        _, end = seasonal.time_range(self.first_due + checks[-1] * BUCKET)
-        due = at(self.first_due) + F.col("id") * F.lit(BUCKET)
-        moments = self.spark.range(checks.start, checks.stop).select(due.alias("as_of"))
-        # Checks that run late use the data as it is now, as if every value had been there at once.
-        revisions = source(start, end).withColumn("arrival", F.col("bucket"))
-        verdicts = materialize(seasonal_checks(revisions, moments, catalog))
-        anomalies = newest(verdicts.where("is_anomaly"), ["metric", "bucket"], by="as_of")
-        self.verdicts.upsert(verdicts)
-        self.alerts.upsert(compose_alerts(anomalies.withColumn("detector", F.lit("seasonal")), catalog))
-        self.finished.upsert(moments)
+        """Perform all pending checks, oldest first, on the data as it is now, and return their number."""
+        return self._work_off(clock, CHECKS_PER_LOT, lambda lot: self._perform(lot, source, catalog))
+
+    def reports(self) -> DataFrame:
+        """The chart rows of every check that alerted, each with that check's verdict."""
+        alerted = self.verdicts.read().where("is_anomaly")
+        alerted = alerted.selectExpr(*_CHECK, "bucket AS alert_bucket", "value AS alert_value", "deviation_pct")
+        return alerted.join(self.charts.read(), _CHECK).select(F.lit(self.detector).alias("detector"), "*")
+
+    def _perform(self, lot: Lot, source: SeriesSource, catalog: DataFrame) -> None:
+        (start, first_end), (_, end) = self._time_range(lot.first), self._time_range(lot.last)
+        series = materialize(source(start, end))
+
+        def as_seen_by(checks: DataFrame) -> DataFrame:
+            oldest, latest = (F.col("as_of") - (lot.first - edge) for edge in (start, first_end - BUCKET))
+            buckets = F.explode(F.sequence(oldest, latest, F.lit(BUCKET)))
+            return checks.withColumn("bucket", buckets).join(series, "bucket")
+
+        if self.detector == "seasonal":
+            verdicts = materialize(seasonal_checks(series.withColumn("arrival", F.col("bucket")), lot.moments, catalog))
+            charts = seasonal.charts(as_seen_by(verdicts.where("is_anomaly").select("as_of").distinct()), catalog)
+            charts = charts.withColumn("value_yesterday", F.lit(None).cast("double"))
+        else:
+            charts = materialize(rolling.charts(as_seen_by(lot.moments), catalog, ["as_of"]))
+            verdicts = materialize(rolling.judge_newest(charts, catalog, ["as_of"]))
+            charts = charts.withColumn("is_forecast", F.lit(False))
+
+        # Charts go first, so that no alert is delivered without one. An interrupted run may have left others.
+        anomalies = verdicts.where("is_anomaly").withColumn("detector", F.lit(self.detector))
+        for table, rows in ((self.charts, charts.join(anomalies, _CHECK, "left_semi")), (self.verdicts, verdicts)):
+            span = lot.first, lot.last + BUCKET
+            table.upsert(rows, retract=table.read(dates_between(*span)).where(within("as_of", *span)))
+        self.alerts.upsert(compose_alerts(newest(anomalies, ["metric", "bucket"], by="as_of"), catalog))

@@ -15,7 +15,10 @@ from pulseband.sources.tables import KeyedTable
 
 CHECKS = {"seasonal": seasonal, "rolling": rolling}
 
-# Gives the metric series from a start up to an end: `series_from(actions)` or `MetricStore.series`.
+# Gives the actions from a start up to an end, such as `partial(read_actions, spark, data_dir)`.
+ActionSource = Callable[[datetime, datetime], DataFrame]
+
+# Gives the metric series from a start up to an end: `series_from(actions)`, or the `series` of a store.
 SeriesSource = Callable[[datetime, datetime], DataFrame]
 
 ALERT_SCHEMA = (
@@ -24,14 +27,16 @@ ALERT_SCHEMA = (
 )
 
 
-def series_from(actions: DataFrame) -> SeriesSource:
+def series_from(actions: DataFrame | ActionSource) -> SeriesSource:
     """A series source that counts raw actions, scanning only the times asked for."""
-    return lambda start, end: metric_series(actions.where(within("time", start, end)))
+    if isinstance(actions, DataFrame):
+        return lambda start, end: metric_series(actions.where(within("time", start, end)))
+    return lambda start, end: metric_series(actions(start, end))
 
 
-def alert_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+def alert_table(spark: SparkSession, out_dir: str, name: str = "alerts") -> KeyedTable:
     """The table from which alerts are delivered: one message per detector, metric and bucket."""
-    return KeyedTable(spark, f"{out_dir}/alerts", ALERT_SCHEMA, "bucket", ["detector", "metric", "bucket"])
+    return KeyedTable(spark, f"{out_dir}/{name}", ALERT_SCHEMA, "bucket", ["detector", "metric", "bucket"])
 
 
 def save_chart(chart: DataFrame, out_dir: str, detector: str, as_of: datetime) -> DataFrame:

@@ -1,60 +1,73 @@
 """A stored metric series, kept current load by load so that checks need not rescan raw actions."""
 
+import json
+import uuid
 from collections.abc import Collection, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulseband.functions.clock import DAY, within
+from pulseband.functions.clock import DAY, SLOTS_PER_DAY, dates_between, dates_of_steps, within
 from pulseband.operators.revisions import series_revisions
 from pulseband.operators.series import label_unknown, user_tallies
-from pulseband.runtime import broadcast_if_small, union_all
+from pulseband.runtime import broadcast_if_small, materialize, union_all
+from pulseband.sources.folders import Folder
 from pulseband.sources.tables import DatedTable, KeyedTable, LoadTable
 
-_TALLY = "source string, bucket timestamp_ntz, user_id bigint, views bigint, likes bigint, messages bigint"
+_TALLY = "source string, bucket timestamp_ntz, user_id bigint, views bigint, likes bigint, messages bigint, number int"
 _VALUE = "metric string, bucket timestamp_ntz, value double, first_load int, changed_load int, rebuilt boolean"
 
 
-def _dates(first: date, last: date) -> list[str]:
-    return [(first + days * DAY).isoformat() for days in range((last - first).days + 1)]
+def read_range(table: DatedTable, start: datetime, end: datetime) -> DataFrame:
+    """A store's rows from `start` up to `end`, reading only those dates.
+
+    A store with none of them is refused: a check on a wrong or forgotten one would never alert.
+    """
+    dates = dates_between(start, end)
+    if not table.holds_any(dates):
+        raise ValueError(f"{table.path} holds no metrics from {start.date()} to {end.date()}.")
+    return table.read(dates).where(within("bucket", start, end))
 
 
 class MetricStore:
-    """The exact series of all actions loaded so far, per combination of the text columns in `keys`.
+    """The exact series of all loads in force, per combination of the text columns in `keys`.
 
     Distinct users cannot be added up across loads, so each load's tallies per bucket and user are kept
-    beside the series. The series is a function of those tallies alone, and a load that is applied again
-    overwrites its own, so neither a rerun nor a failure halfway can count anything twice.
+    beside the series, which is a function of them alone. Every attempt at a load is a *version* of it. It
+    first notes its buckets and voids the earlier versions, and then the buckets of all of them are counted
+    anew. So a rerun, a correction and the recovery from a failure halfway are the same thing.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
         self.spark, self.keys = spark, list(keys)
         cell = "".join(f"{key} string, " for key in keys)
-        self._loads = LoadTable(spark, f"{path}/loads", cell + _TALLY, "bucket")
-        self._backfills = DatedTable(spark, f"{path}/backfills", f"{cell}{_TALLY}, load int", "bucket", bulky=True)
+        self._ledger = Folder(spark, f"{path}/ledger")
+        self._loads = LoadTable(spark, f"{path}/tallies", f"{cell}{_TALLY}, version string", "bucket")
+        self._backfills = DatedTable(spark, f"{path}/backfills", cell + _TALLY, "bucket", bulky=True)
         self.table = KeyedTable(spark, f"{path}/series", cell + _VALUE, "bucket", [*keys, "metric", "bucket"])
 
     def series(self, start: datetime, end: datetime) -> DataFrame:
-        """The stored series from `start` up to `end`, reading only those dates.
-
-        A store with none of them is refused: a check on a wrong or forgotten one would never alert.
-        """
-        dates = _dates(start.date(), end.date())
-        if not self.table.holds_any(dates):
-            raise ValueError(f"{self.table.path} holds no metrics from {start.date()} to {end.date()}.")
-        rows = self.table.read(dates).where(within("bucket", start, end))
-        return rows.select(*self.keys, "metric", "bucket", "value")
+        """The stored series from `start` up to `end`."""
+        return read_range(self.table, start, end).select(*self.keys, "metric", "bucket", "value")
 
     def apply_load(self, load: int, actions: DataFrame) -> None:
-        """Merge in load number `load`, recomputing just the buckets it has rows for, however old."""
-        self._loads.put(load, self._tally(actions))
-        dates = self._loads.dates_of_load(load)
-        tallies = self._tallies(dates)
-        if self.table.holds_any(dates):
-            touched = self._loads.read(dates).where(f"load = '{load}'").select("source", *self.keys, "bucket")
-            tallies = tallies.join(broadcast_if_small(touched.distinct()), touched.columns, "left_semi")
-        self.table.upsert(self._values(tallies))
+        """Make `actions` the content of load number `load`, taking back whatever it held before.
+
+        Only the buckets that its old or new content has rows for are read and recounted, however old.
+        """
+        tallies, version = materialize(self._tally(actions)), uuid.uuid4().hex
+        steps, earlier_steps = self._loads.steps_of(tallies), self._void(load)
+        self._ledger.write("draft", json.dumps(sorted(steps)).encode())
+        self._ledger.rename("draft", f"versions/{load}/{version}")
+        self._loads.append(tallies.withColumns({"number": F.lit(load), "version": F.lit(version)}))
+        self._recount(steps.keys() | earlier_steps, earlier_steps)
+        self._loads.compact_closed(steps, keep=self._in_force())
+
+    def withdraw_load(self, load: int) -> None:
+        """Take back all that load number `load` contributed. Buckets that no other load has rows for disappear."""
+        steps = self._void(load)
+        self._recount(steps, steps)
 
     def backfill(self, actions: DataFrame, first_date: date, last_date: date) -> None:
         """Rebuild the dates from `first_date` to `last_date` from `actions`, and no others.
@@ -64,34 +77,52 @@ class MetricStore:
         """
         if last_date < first_date:
             raise ValueError(f"The range to backfill ends on {last_date}, before it starts on {first_date}.")
-        dates = _dates(first_date, last_date)
-        start = datetime.fromisoformat(dates[0])
-        tallies = self._tally(actions.where(within("time", start, start + len(dates) * DAY)))
-        (replaced,) = self._loads.read(dates).selectExpr("ifnull(max(int(load)), -1)").first()
+        start, end = (datetime.fromordinal(day.toordinal()) for day in (first_date, last_date + DAY))
+        dates = dates_between(start, end)
+        tallies = self._tally(actions.where(within("time", start, end)))
+        (replaced,) = self._loads.read(dates).selectExpr("ifnull(max(number), -1)").first()
         # A row without a source marks each date as rebuilt, even one that turns out to have no actions.
         marks = self.spark.range(1).select(F.explode(F.lit(dates).cast("array<timestamp_ntz>")).alias("bucket"))
-        self._backfills.replace(union_all([tallies, marks]).withColumn("load", F.lit(replaced)))
-        self.table.upsert(self._values(self._tallies(dates)), retract=self.table.read(dates))
+        self._backfills.replace(union_all([tallies, marks]).withColumn("number", F.lit(replaced)))
+        steps = range(*((moment - datetime(1970, 1, 1)).days * SLOTS_PER_DAY for moment in (start, end)))
+        self._recount(steps, steps)
 
     def _tally(self, actions: DataFrame) -> DataFrame:
         return user_tallies(label_unknown(actions, self.keys), self.keys)
 
-    def _tallies(self, dates: Collection[str]) -> DataFrame:
-        """The tallies that count on these dates: a date's backfill, if it has one, and the loads since."""
-        loaded = self._loads.read(dates).withColumns({"load": F.expr("int(load)"), "rebuilt": F.lit(False)})
+    def _void(self, load: int) -> set[int]:
+        """Put all versions of a load out of force, and return the steps of the buckets they have rows for."""
+        steps = set()
+        for version in self._ledger.names(f"versions/{load}/*"):
+            steps.update(json.loads(self._ledger.read(f"versions/{load}/{version}")))
+            self._ledger.touch(f"void/{version}")
+        return steps
+
+    def _in_force(self) -> Column:
+        return ~F.col("version").isin(self._ledger.names("void/*"))
+
+    def _recount(self, steps: Collection[int], may_be_empty: Collection[int]) -> None:
+        stale = self.table.read_buckets(may_be_empty) if may_be_empty else None
+        self.table.upsert(self._values(self._tallies(steps)), retract=stale)
+
+    def _tallies(self, steps: Collection[int]) -> DataFrame:
+        """The tallies that count in these buckets: a date's backfill, if it has one, and the loads since."""
+        loaded = self._loads.read_buckets(steps).where(self._in_force()).drop("load", "version")
+        loaded, dates = loaded.withColumn("rebuilt", F.lit(False)), dates_of_steps(steps)
         if not self._backfills.holds_any(dates):
             return loaded
-        backfilled = self._backfills.read(dates).withColumn("rebuilt", F.lit(True))
-        marks = backfilled.where("source IS NULL").selectExpr("date(bucket) AS rebuilt_date", "load AS replaced")
+        marks = self._backfills.read(dates).where("source IS NULL")
+        marks = broadcast_if_small(marks.selectExpr("date(bucket) AS rebuilt_date", "number AS replaced"))
         since = (
-            loaded.join(broadcast_if_small(marks), F.expr("date(bucket) = rebuilt_date"), "left")
-            .where("replaced IS NULL OR load > replaced")
+            loaded.join(marks, F.expr("date(bucket) = rebuilt_date"), "left")
+            .where("replaced IS NULL OR number > replaced")
             .withColumn("rebuilt", F.isnotnull("replaced"))
         )
-        return since.select(loaded.columns).unionByName(backfilled.where("source IS NOT NULL"))
+        backfilled = self._backfills.read_buckets(steps).where("source IS NOT NULL").withColumn("rebuilt", F.lit(True))
+        return since.select(loaded.columns).unionByName(backfilled)
 
     def _values(self, tallies: DataFrame) -> DataFrame:
-        revisions = series_revisions(tallies.withColumnRenamed("load", "arrival"), [*self.keys, "rebuilt"])
+        revisions = series_revisions(tallies.withColumnRenamed("number", "arrival"), [*self.keys, "rebuilt"])
         earlier = F.lag(F.struct("value")).over(Window.partitionBy("source", *self.table.keys).orderBy("arrival"))
         return (
             revisions.withColumn("changed", ~F.struct("value").eqNullSafe(earlier))

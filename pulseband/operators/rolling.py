@@ -112,15 +112,24 @@ def check(series: DataFrame, settings: DataFrame, as_of: datetime, keys: Sequenc
     return newest(verdicts, [*keys, "metric"])
 
 
+def charts(series: DataFrame, settings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The `chart` of many checks, told apart by `keys`. For each, `series` has the rows in its `time_range`."""
+    banded = with_quartile_band(_with_history(with_yesterday(series, keys), settings, keys, ending=0), "rolling_k")
+    return banded.select(*keys, "metric", "bucket", "value", "value_yesterday", "lower_bound", "upper_bound")
+
+
 def chart(series: DataFrame, settings: DataFrame, as_of: datetime) -> DataFrame:
     """Today's and yesterday's values with the moving band, which here includes the row it is drawn at."""
-    twinned = with_yesterday(series.where(within("bucket", *time_range(as_of))))
-    banded = with_quartile_band(_with_history(twinned, settings, ending=0), "rolling_k")
-    return banded.select("metric", "bucket", "value", "value_yesterday", "lower_bound", "upper_bound")
+    return charts(series.where(within("bucket", *time_range(as_of))), settings)
+
+
+def judge_newest(chart_rows: DataFrame, settings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The verdicts of the checks that these `charts` belong to."""
+    readings = chart_rows.select(*keys, "metric", "bucket", "value", step_of("bucket").alias("step"))
+    return newest(_judge(readings, settings, keys), [*keys, "metric"]).select(*keys, *VERDICT_COLUMNS)
 
 
 def check_with_chart(series: DataFrame, settings: DataFrame, as_of: datetime) -> tuple[DataFrame, DataFrame]:
     """`check` and `chart` from one computation of the series."""
     rows = materialize(chart(series, settings, as_of))
-    verdicts = _judge(rows.select("metric", "bucket", "value", step_of("bucket").alias("step")), settings)
-    return newest(verdicts, ["metric"]).select(*VERDICT_COLUMNS), rows
+    return judge_newest(rows, settings), rows

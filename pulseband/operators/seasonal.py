@@ -8,7 +8,7 @@ midnight. `settings` has the columns metric, seasonal_k, smooth_slots and uplift
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseband.functions.bands import VERDICT_COLUMNS, band_centre, deviation_pct, fences, is_outside, outer_quartiles
@@ -153,14 +153,21 @@ def missing_readings(
     return with_bounds(past).select(*keys, "metric", "bucket", "lower_bound", "upper_bound", "history_values")
 
 
-def _banded_day(series: DataFrame, settings: DataFrame, as_of: datetime) -> DataFrame:
-    """Per metric and slot with history: its band, and as `latest` its row of the last 24 hours."""
-    start, end = time_range(as_of)
-    is_history = F.col("bucket") < at(end - DAY)
+def _at_check(series: DataFrame, as_of: datetime) -> DataFrame:
+    return series.where(within("bucket", *time_range(as_of))).withColumn("as_of", at(as_of))
+
+
+def _is_older_than(age: timedelta, bucket: str) -> Column:
+    """Whether a bucket had ended by `age` before `as_of`."""
+    return F.col(bucket) + (age + BUCKET) <= F.col("as_of")
+
+
+def _banded_days(series: DataFrame, settings: DataFrame) -> DataFrame:
+    """Per check, metric and slot with history: its band, and as `latest` its row of the last 24 hours."""
+    is_history = _is_older_than(DAY, "bucket")
     earlier = F.when(is_history, to_hundredths("value"))
     slots = (
-        series.where(within("bucket", start, end))
-        .groupBy("metric", slot_of("bucket").alias("slot"))
+        series.groupBy("as_of", "metric", slot_of("bucket").alias("slot"))
         .agg(
             F.count(earlier).alias("readings"),
             F.percentile(earlier, [0.25, 0.5, 0.75]).alias("quartiles"),
@@ -169,24 +176,21 @@ def _banded_day(series: DataFrame, settings: DataFrame, as_of: datetime) -> Data
         .where("readings > 0")
         .selectExpr("*", "quartiles[0] AS q1", "quartiles[1] AS q2", "quartiles[2] AS q3")
     )
-    return with_bounds(with_smoothed_fences(slots.join(settings, "metric"), ["metric"]), "uplift")
+    return with_bounds(with_smoothed_fences(slots.join(settings, "metric"), ["as_of", "metric"]), "uplift")
 
 
 def baseline(series: DataFrame, settings: DataFrame, as_of: datetime) -> DataFrame:
     """The expected band, uplift included, and the quartiles behind it for each metric and slot."""
     quartiles = [f"{name} / 100 AS {name}" for name in ("q1", "q2", "q3")]
-    slots = _banded_day(series, settings, as_of)
+    slots = _banded_days(_at_check(series, as_of), settings)
     return slots.selectExpr("metric", "slot", "readings", *quartiles, "lower_bound", "upper_bound")
 
 
-def chart(series: DataFrame, settings: DataFrame, as_of: datetime) -> DataFrame:
-    """Half a day of readings with their band, and the band alone for the half day ahead.
-
-    The outlook is the older half of the last 24 hours, moved one day forward.
-    """
-    is_forecast = F.col("latest.bucket") < at(bucket_start(as_of) - HALF_DAY)
-    rows = _banded_day(series, settings, as_of).where("latest IS NOT NULL").withColumn("is_forecast", is_forecast)
-    return rows.selectExpr(
+def charts(series: DataFrame, settings: DataFrame) -> DataFrame:
+    """The `chart` of many checks. `series` has, for each `as_of`, the rows in that check's `time_range`."""
+    slots = _banded_days(series, settings).where("latest IS NOT NULL")
+    return slots.withColumn("is_forecast", _is_older_than(HALF_DAY, "latest.bucket")).selectExpr(
+        "as_of",
         "metric",
         "if(is_forecast, latest.bucket + INTERVAL 1 DAY, latest.bucket) AS bucket",
         "if(is_forecast, NULL, latest.value) AS value",
@@ -196,6 +200,14 @@ def chart(series: DataFrame, settings: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def chart(series: DataFrame, settings: DataFrame, as_of: datetime) -> DataFrame:
+    """Half a day of readings with their band, and the band alone for the half day ahead.
+
+    The outlook is the older half of the last 24 hours, moved one day forward.
+    """
+    return charts(_at_check(series, as_of), settings).drop("as_of")
+
+
 def _judge_newest(chart_rows: DataFrame) -> DataFrame:
     return with_verdict(newest(chart_rows.where("value IS NOT NULL"), ["metric"])).select(*VERDICT_COLUMNS)
 

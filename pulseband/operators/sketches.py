@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pulseband.functions.clock import day_of, seconds_between
 from pulseband.operators.series import in_buckets, label_unknown
+from pulseband.runtime import SKETCH_SETTINGS, configured, materialize
 
 # HyperLogLog with 2**14 registers: at most 16 KB per summary, with a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -26,6 +27,12 @@ def estimated_users() -> Column:
     return F.hll_sketch_estimate(user_sketch())
 
 
+def summarized(summaries: DataFrame) -> DataFrame:
+    """Compute an aggregation into sketches now, under settings that spare it a sort of its input in any session."""
+    with configured(summaries.sparkSession, SKETCH_SETTINGS):
+        return materialize(summaries)
+
+
 def _identified_by_date(actions: DataFrame) -> DataFrame:
     identified = actions.where("time IS NOT NULL AND user_id IS NOT NULL")
     return identified.withColumn("activity_date", F.col("time").cast("date"))
@@ -34,13 +41,13 @@ def _identified_by_date(actions: DataFrame) -> DataFrame:
 def bucket_users(actions: DataFrame) -> DataFrame:
     """Exact rows and estimated users per source and bucket."""
     per_bucket = in_buckets(actions).groupBy("source", "bucket")
-    return per_bucket.agg(F.expr("count(*) AS total_rows"), estimated_users().alias("users"))
+    return summarized(per_bucket.agg(F.expr("count(*) AS total_rows"), estimated_users().alias("users")))
 
 
 def bucket_sketches(actions: DataFrame) -> DataFrame:
     """One `sketch` of the users per source, country and bucket."""
     identified = in_buckets(label_unknown(actions.where("user_id IS NOT NULL"), ["country"]))
-    return identified.groupBy("source", "country", "bucket").agg(user_sketch().alias("sketch"))
+    return summarized(identified.groupBy("source", "country", "bucket").agg(user_sketch().alias("sketch")))
 
 
 def roll_up_sketches(sketches: DataFrame) -> DataFrame:
@@ -58,7 +65,7 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
 
 def trailing_week_users(actions: DataFrame) -> DataFrame:
     """Per place and date with rows: the estimated users of that date and the six before, in any source."""
-    daily = (
+    daily = summarized(
         _identified_by_date(label_unknown(actions, ["country", "city"]))
         .groupBy("country", "city", "activity_date")
         .agg(user_sketch().alias("sketch"))

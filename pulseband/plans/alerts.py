@@ -13,11 +13,14 @@ from pulseband.sources.readers import read_actions, read_catalog
 
 
 def alert_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a chat-ready message for every anomaly of the seasonal and the rolling detector."""
+    """Store a chat-ready message for every anomaly of the seasonal and the rolling detector.
+
+    They come from back-tests, without uplift, so they have a table of their own. A rerun replaces all of it.
+    """
     catalog = read_catalog(spark, data_dir)
     verdicts = run_detectors(metric_series(spark, data_dir), catalog, ["seasonal", "rolling"])
-    table = alert_table(spark, out_dir or scratch_folder(spark, "messages"))
-    table.upsert(alerts.compose_alerts(verdicts, catalog))
+    table = alert_table(spark, out_dir or scratch_folder(spark, "messages"), "backtest_alerts")
+    table.upsert(alerts.compose_alerts(verdicts, catalog), retract=table.read())
     return table.read().select(*table.keys, "bucket_text", "value_text", "deviation_text", "message")
 
 

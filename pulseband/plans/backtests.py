@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseband.functions.bands import VERDICT_COLUMNS
+from pulseband.functions.clock import bucket_start
 from pulseband.operators import adaptive, monitors, rolling, seasonal, segments, series
 from pulseband.plans.defaults import AS_OF
 from pulseband.plans.metrics import metric_series
@@ -56,7 +57,8 @@ def cusum_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_reading_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The buckets without any rows although the seasonal band expected some: total outages, as alerts."""
-    return seasonal.missing_readings(metric_series(spark, data_dir), read_catalog(spark, data_dir), as_of)
+    so_far = series.metric_series(read_actions(spark, data_dir, end=bucket_start(as_of)))
+    return seasonal.missing_readings(so_far, read_catalog(spark, data_dir), as_of)
 
 
 def city_seasonal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

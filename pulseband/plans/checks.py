@@ -1,35 +1,50 @@
 """Queries for the checks at one point in time, and the tables that they and their inputs are kept in."""
 
+import uuid
+from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pulseband.functions.clock import bucket_start, within
+from pulseband.functions.bands import VERDICT_COLUMNS
+from pulseband.functions.clock import DAY, at, bucket_start, within
+from pulseband.jobs.action_tables import ActionTables, check_tables
 from pulseband.jobs.alert_history import AlertHistory
 from pulseband.jobs.checks import CHECKS, run_check, save_chart, series_from
 from pulseband.jobs.ingest import LineTables
 from pulseband.jobs.metric_store import MetricStore
-from pulseband.operators import revisions, seasonal, segments
-from pulseband.operators.series import metric_series
-from pulseband.plans.defaults import AS_OF, FIRST_LOAD_AT
-from pulseband.runtime import scratch_folder
+from pulseband.jobs.outages import OutageWatch
+from pulseband.jobs.sketch_store import SketchStore
+from pulseband.operators import revisions, rolling, seasonal, segments
+from pulseband.operators.series import metric_series, source_of_metric
+from pulseband.plans.defaults import AS_OF, FIRST_LOAD_AT, LAST_LOAD_AT, LOAD_CUTOFFS
+from pulseband.runtime import materialize, scratch_folder, union_all
 from pulseband.sources.readers import read_actions, read_catalog, read_table
+from pulseband.sources.schemas import ACTION_TABLES
 from pulseband.sources.tables import save
 
 
 def _check(detector: str, spark: SparkSession, data_dir: str, as_of: datetime, out_dir: str | None) -> DataFrame:
-    source, catalog = series_from(read_actions(spark, data_dir)), read_catalog(spark, data_dir)
+    source, catalog = series_from(partial(read_actions, spark, data_dir)), read_catalog(spark, data_dir)
     return run_check(detector, source, catalog, as_of, out_dir or scratch_folder(spark, "check"))
 
 
 def _chart(detector: str, spark: SparkSession, data_dir: str, as_of: datetime, out_dir: str | None) -> DataFrame:
     method = CHECKS[detector]
-    series = series_from(read_actions(spark, data_dir))(*method.time_range(as_of))
+    series = metric_series(read_actions(spark, data_dir, *method.time_range(as_of)))
     chart = method.chart(series, read_catalog(spark, data_dir), as_of)
     return save_chart(chart, out_dir or scratch_folder(spark, "chart"), detector, as_of)
 
 
+def _loads(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime]) -> dict[int, DataFrame]:
+    """The actions as loads, numbered from 1, that end at each of the `cutoffs` of arrival, and one with the rest."""
+    actions, spans = read_actions(spark, data_dir), pairwise([None, *cutoffs, None])
+    return {number: actions.where(within("received_at", *span)) for number, span in enumerate(spans, start=1)}
+
+
 def seasonal_check(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
@@ -58,14 +73,16 @@ def seasonal_baseline(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
     """Store the expected band of every metric and slot, in place of the baseline stored before."""
-    series = series_from(read_actions(spark, data_dir))(*seasonal.time_range(as_of))
+    start, end = seasonal.time_range(as_of)
+    series = metric_series(read_actions(spark, data_dir, start, end - DAY))
     baseline = seasonal.baseline(series, read_catalog(spark, data_dir), as_of)
     return save(baseline, f"{out_dir or scratch_folder(spark, 'baseline')}/seasonal_baseline")
 
 
 def slice_rolling_check(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The rolling check for every pair of platform and country, with the age of the judged reading."""
-    return segments.slice_rolling_check(read_actions(spark, data_dir), read_catalog(spark, data_dir), as_of)
+    actions = read_actions(spark, data_dir, *rolling.time_range(as_of))
+    return segments.slice_rolling_check(actions, read_catalog(spark, data_dir), as_of)
 
 
 def scheduled_checks_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,19 +91,80 @@ def scheduled_checks_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.replay_checks(read_actions(spark, data_dir), runs, read_catalog(spark, data_dir))
 
 
-def metric_store_upsert(
+def approx_seasonal_check(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out_dir: str | None = None
+) -> DataFrame:
+    """Load a store of counts and user sketches, and run the seasonal check from it: its ten days and the verdicts."""
+    out_dir = out_dir or scratch_folder(spark, "check")
+    store = SketchStore(spark, out_dir)
+    for load, actions in _loads(spark, data_dir, LOAD_CUTOFFS).items():
+        store.apply_load(load, actions)
+    verdicts = run_check("seasonal", store.series, read_catalog(spark, data_dir), as_of, out_dir)
+    judged = verdicts.select(F.lit(True).alias("judged"), "*").drop("value")
+    return store.series(*seasonal.time_range(as_of)).join(judged, ["metric", "bucket"], "left").fillna(False, "judged")
+
+
+def named_table_checks(
     spark: SparkSession,
     data_dir: str,
-    cutoffs: tuple[datetime, ...] = (FIRST_LOAD_AT, AS_OF),
+    moments: Sequence[datetime] = (*LOAD_CUTOFFS, LAST_LOAD_AT),
     out_dir: str | None = None,
+) -> DataFrame:
+    """Fill two catalog tables load by load, the last load taking the rest, and run both checks after each."""
+    out_dir, catalog = out_dir or scratch_folder(spark, "tables"), read_catalog(spark, data_dir)
+    names = [f"{table}_{uuid.uuid5(uuid.NAMESPACE_URL, out_dir).hex}" for table in ACTION_TABLES]
+    tables, reports = ActionTables(spark, names, out_dir), []
+    for (load, actions), as_of in zip(_loads(spark, data_dir, moments[:-1]).items(), moments):
+        tables.apply_load(load, actions)
+        sizes = materialize(tables.sizes())
+        for detector in CHECKS:
+            labels = {"load_number": F.lit(load), "detector": F.lit(detector), "as_of": at(as_of)}
+            verdicts = check_tables(names, detector, catalog, as_of, out_dir).withColumns(labels)
+            reports.append(verdicts.withColumn("source", source_of_metric()).join(sizes, "source"))
+    metric, *verdict = VERDICT_COLUMNS
+    return union_all(reports).select("load_number", "detector", metric, "as_of", *verdict, *sizes.columns[1:])
+
+
+def scheduled_outage_notices(
+    spark: SparkSession,
+    data_dir: str,
+    first_due: datetime = datetime(2024, 1, 1, 0, 22),
+    clocks: Sequence[datetime] = (datetime(2024, 1, 28, 16, 37), *[datetime(2024, 1, 31, 6, 7)] * 2),
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The notices of total outages after the watch has been started at each of the `clocks`."""
+    watch = OutageWatch(spark, out_dir or scratch_folder(spark, "outages"), first_due)
+    for clock in clocks:
+        watch.catch_up(partial(read_actions, spark, data_dir), clock)
+    return watch.notices.read()
+
+
+def metric_store_upsert(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = LOAD_CUTOFFS, out_dir: str | None = None
 ) -> DataFrame:
     """Build a metric store from loads that end at each of the `cutoffs` of arrival, and one with the rest."""
-    store, actions = MetricStore(spark, out_dir or scratch_folder(spark, "store")), read_actions(spark, data_dir)
-    for load, (start, end) in enumerate(pairwise([None, *cutoffs, None]), start=1):
-        store.apply_load(load, actions.where(within("received_at", start, end)))
+    store = MetricStore(spark, out_dir or scratch_folder(spark, "store"))
+    for load, actions in _loads(spark, data_dir, cutoffs).items():
+        store.apply_load(load, actions)
     return store.table.read().drop("rebuilt")
 
 
+def metric_store_retraction(
+    spark: SparkSession, data_dir: str, cleaned: int = 2, withdrawn: int = 3, out_dir: str | None = None
+) -> DataFrame:
+    """What becomes of each stored value when one load is cleaned of copies and fast clocks and another withdrawn."""
+    out_dir = out_dir or scratch_folder(spark, "store")
+    filled = metric_store_upsert(spark, data_dir, out_dir=out_dir)
+    before = materialize(filled.selectExpr("metric", "bucket", "value AS old_value"))
+    store = MetricStore(spark, out_dir)
+    faulty = _loads(spark, data_dir, LOAD_CUTOFFS)[cleaned]
+    store.apply_load(cleaned, faulty.where("time <= received_at").drop("received_at").distinct())
+    store.withdraw_load(withdrawn)
+    outcome = "CASE WHEN first_load IS NULL THEN 'removed' WHEN value <=> old_value THEN 'kept' ELSE 'changed' END"
+    compared = before.join(store.table.read(), ["metric", "bucket"], "left")
+    return compared.selectExpr(*before.columns, "value", f"{outcome} AS outcome")
+
+
 def metric_store_backfill(
     spark: SparkSession,
     data_dir: str,

@@ -8,5 +8,12 @@ AS_OF = datetime(2024, 1, 29, 18, 7)
 # When stored tables are first built; rows received from then on arrive as later loads.
 FIRST_LOAD_AT = datetime(2024, 1, 22, 12, 7)
 
+# The arrivals are loaded up to each of these times, and the rest at the last load.
+LOAD_CUTOFFS = (FIRST_LOAD_AT, AS_OF)
+LAST_LOAD_AT = datetime(2024, 1, 31, 0, 7)
+
 # Models learn from what lies before this and are applied to the rest.
 TRAIN_UNTIL = datetime(2024, 1, 22)
+
+# Daily deliveries that land out of order, each with the date behind which it lands.
+HELD_UP_DELIVERIES = {"2024-01-10": "2024-01-11", "2024-01-22": "9999-12-31"}

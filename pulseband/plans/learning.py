@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseband.functions.bands import VERDICT_COLUMNS
-from pulseband.functions.clock import within
+from pulseband.functions.clock import bucket_start, within
 from pulseband.models import band_forecast, incidents, joint, nowcast, rhythms, smoothing, tuning
 from pulseband.operators import patterns, seasonal, series
 from pulseband.operators.evaluation import with_ticketed
@@ -59,14 +59,14 @@ def fit_growth_uplift(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
     """Fit and store the uplift that recent growth calls for, per country and metric."""
-    recent = read_actions(spark, data_dir).where(within("time", *seasonal.time_range(as_of)))
+    recent = read_actions(spark, data_dir, *seasonal.time_range(as_of))
     fitted = tuning.fit_growth_uplift(series.metric_series(recent, _BY_COUNTRY), as_of, _BY_COUNTRY)
     return _store(fitted, out_dir, "growth_uplifts")
 
 
 def seasonal_smoothing_forecast(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The next twelve hours of every country and metric, by exponential smoothing."""
-    by_country = series.metric_series(read_actions(spark, data_dir), _BY_COUNTRY)
+    by_country = series.metric_series(read_actions(spark, data_dir, end=bucket_start(as_of)), _BY_COUNTRY)
     return smoothing.smoothing_forecast(by_country, as_of, _BY_COUNTRY)
 
 

@@ -1,0 +1,13 @@
+WITH loaded AS (SELECT * EXCLUDE (received_at), time <= received_at AS plausible FROM (${loaded_actions})),
+counted AS (
+    SELECT 'old' AS slice, * FROM loaded
+    UNION ALL SELECT 'new', * FROM loaded WHERE load = 1
+    UNION ALL SELECT DISTINCT 'new', * FROM loaded WHERE load = 2 AND plausible
+),
+series AS (FROM (${series_of_counted}))
+SELECT metric, bucket, earlier.value AS old_value, later.value,
+       CASE WHEN later.slice IS NULL THEN 'removed'
+            WHEN later.value IS DISTINCT FROM earlier.value THEN 'changed'
+            ELSE 'kept' END AS outcome
+FROM (FROM series WHERE slice = 'old') AS earlier
+LEFT JOIN (FROM series WHERE slice = 'new') AS later USING (metric, bucket)

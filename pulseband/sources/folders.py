@@ -15,6 +15,11 @@ class Folder:
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
         self._fs.mkdirs(self._root)
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._fs.makeQualified(self._root).toString()
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
@@ -22,6 +27,10 @@ class Folder:
         """The subfolders that have a file or folder of this name inside."""
         return [found.getPath().getParent().getName() for found in self._fs.globStatus(self._child(f"*/{name}"))]
 
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of the files and folders inside whose paths match a glob pattern."""
+        return [found.getPath().getName() for found in self._fs.globStatus(self._child(pattern)) or []]
+
     def has(self, name: str) -> bool:
         """Whether there is a file or folder of this name inside."""
         return self._fs.exists(self._child(name))
@@ -35,6 +44,16 @@ class Folder:
         with closing(self._fs.create(self._child(name), True)) as stream:
             stream.write(content)
 
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._fs.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def set_time(self, name: str, milliseconds: int) -> None:
+        """Set the modification time of the files in a subfolder, by which a stream orders them."""
+        for found in self._fs.listStatus(self._child(name)):
+            self._fs.setTimes(found.getPath(), milliseconds, -1)
+
     def rename(self, name: str, new_name: str) -> None:
         """Move a file or folder within this folder, never over an existing one."""
         target = self._child(new_name)

@@ -1,54 +1,143 @@
-"""Batch readers. A data folder holds each table as `<name>.parquet`, a file or a folder of files."""
+"""Batch readers. A data folder holds each table as `<name>.parquet`, a file or a folder of files.
 
-from collections.abc import Sequence
+An action table may be laid out in folders `dt=<date of time>`. Reading a range of time then opens only its dates.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Collection, Sequence
+from datetime import datetime, timedelta
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
+
+from pulseband.functions.clock import dates_between, on_utc_clock, within
 from pulseband.runtime import union_all
+from pulseband.sources.folders import Folder
 from pulseband.sources.schemas import ACTION_TABLES, SCHEMAS, SOURCE_OF_TABLE
 
+# Per type, a value that no row holds and that lies outside the range of any real file's statistics.
+_ABSENT = {
+    "bigint": "-9223372036854775783L",
+    "int": "-2147483629",
+    "double": "-1.797e308D",
+    "string": "'\U0010ffff absent'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '0001-01-01 00:00:00.000037'",
+}
+
 
 class MissingColumnError(ValueError):
-    """An input table lacks a column of its declared schema."""
+    """A file of an input table lacks a column of the declared schema."""
+
 
+def _marker(field: StructField) -> str:
+    return _ABSENT[field.dataType.simpleString()]
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table with its declared schema.
 
-    Spark would fill an absent column with nulls, and every metric would quietly drop to zero, so the
-    stored schema is checked first.
+def marking_schema(table: str) -> StructType:
+    """The declared schema, with which a column that some file lacks reads as a marker there.
+
+    Spark would fill it with nulls, and a metric would quietly drop to zero.
     """
-    path, schema = f"{data_dir}/{table}.parquet", SCHEMAS[table]
-    stored = {name.lower() for name in spark.read.parquet(path).columns}
-    missing = [name for name in schema.names if name not in stored]
-    if missing:
-        raise MissingColumnError(f"Table {table} at {path} lacks the column(s): {', '.join(missing)}")
-    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+    fields = SCHEMAS[table]
+    return StructType([StructField(one.name, one.dataType, True, {"EXISTS_DEFAULT": _marker(one)}) for one in fields])
+
 
+def lacks_column(table: str, columns: Collection[str]) -> tuple[Column, Column]:
+    """For a row read with `marking_schema`: whether its file lacks one of `columns`, and a message naming both."""
+    tests = {name: f"{name} = {_marker(SCHEMAS[table][name])}" for name in columns}
+    names = F.concat_ws(", ", *[F.expr(f"if({test}, '{name}', NULL)") for name, test in tests.items()])
+    message = F.format_string(f"File %s of table {table} lacks the column(s): %s", "_metadata.file_path", names)
+    return F.expr(" OR ".join(tests.values())), message
 
-def as_actions(rows: DataFrame, table: str) -> DataFrame:
+
+def failing_without(table: str, columns: Collection[str]) -> Column:
+    """A `when` that stops the query at a row whose file lacks one of `columns`, and is null otherwise."""
+    is_lacking, message = lacks_column(table, columns)
+    return F.when(is_lacking, F.raise_error(message))
+
+
+def _checked(files: DataFrame, table: str) -> DataFrame:
+    """The declared columns of `files`, which were read with `marking_schema`, provided that each file has them.
+
+    The executors look for markers at once, and the statistics in a complete file's footer rule out all its rows.
+    Spark ignores the statistics of timestamps, so those columns are instead checked while a query reads them.
+    """
+    times = [field.name for field in SCHEMAS[table] if field.dataType == TimestampNTZType()]
+    is_lacking, message = lacks_column(table, [name for name in SCHEMAS[table].names if name not in times])
+    for (problem,) in files.where(is_lacking).select(message.alias("problem")).orderBy("problem").take(1):
+        raise MissingColumnError(problem)
+    if "time" in times:
+        # As a filter, this check leaves ranges of time free to reach the scan.
+        files = files.where(failing_without(table, ["time"]).isNull())
+    guarded = {name: failing_without(table, [name]).otherwise(F.col(name)) for name in times if name != "time"}
+    return files.withColumns(guarded).select(declared_columns(table))
+
+
+def declared_columns(table: str) -> list[Column]:
+    """The columns of a table, without the markers' metadata."""
+    return [F.col(name).alias(name, metadata={"table": table}) for name in SCHEMAS[table].names]
+
+
+def _on_dates(start: datetime | None, end: datetime | None) -> Column:
+    from_first = F.col("dt") >= on_utc_clock(start).date() if start else F.lit(True)
+    return from_first & (F.col("dt") <= (on_utc_clock(end) - timedelta.resolution).date()) if end else from_first
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, table: str, start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """A table, or its rows timed from `start` up to `end`. Every file to be read must have all declared columns."""
+    files = spark.read.schema(marking_schema(table)).parquet(f"{data_dir}/{table}.parquet")
+    if "dt" in files.columns:
+        files = files.where(_on_dates(start, end))
+    return _checked(files, table).where(within("time", start, end))
+
+
+def read_named_actions(spark: SparkSession, names: Sequence[str], start: datetime, end: datetime) -> DataFrame:
+    """The actions from `start` up to `end` in the catalog's Parquet tables of feed and messages, laid out by `dt`."""
+    parts = []
+    for table, name in zip(ACTION_TABLES, names, strict=True):
+        (description,) = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()
+        layout = json.loads(description)
+        if layout.get("partition_columns", [])[:1] != ["dt"]:
+            raise ValueError(f"Table {name} is not partitioned by dt first.")
+        folder = Folder(spark, layout["location"])
+        dates = [f"{folder.path}/dt={date}" for date in dates_between(start, end) if folder.has(f"dt={date}")]
+        files = spark.read.schema(marking_schema(table)).parquet(*dates, recursiveFileLookup=True)
+        parts.append(as_actions(_checked(files, table).where(within("time", start, end)), table))
+    return union_all(parts)
+
+
+def as_actions(rows: DataFrame, table: str, *also: str) -> DataFrame:
     """Rows of an action table in the shape all operators take: `source` and the feed's columns."""
     present = SCHEMAS[table].names
     columns = [
         field.name if field.name in present else f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}"
         for field in SCHEMAS["feed_actions"]
     ]
-    return rows.selectExpr(f"'{SOURCE_OF_TABLE[table]}' AS source", *columns)
+    return rows.selectExpr(f"'{SOURCE_OF_TABLE[table]}' AS source", *columns, *also)
 
 
-def read_actions(spark: SparkSession, data_dir: str, tables: Sequence[str] = ACTION_TABLES) -> DataFrame:
-    """The action tables as one DataFrame, told apart by `source`."""
-    return union_all(as_actions(read_table(spark, data_dir, table), table) for table in tables)
+def read_actions(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    tables: Sequence[str] = ACTION_TABLES,
+) -> DataFrame:
+    """The action tables, or their rows from `start` up to `end`, as one DataFrame, told apart by `source`."""
+    return union_all(as_actions(read_table(spark, data_dir, table, start, end), table) for table in tables)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's actions."""
-    return read_actions(spark, data_dir, ["feed_actions"])
+    return read_actions(spark, data_dir, tables=["feed_actions"])
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messenger's actions."""
-    return read_actions(spark, data_dir, ["message_actions"])
+    return read_actions(spark, data_dir, tables=["message_actions"])
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

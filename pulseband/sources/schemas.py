@@ -44,3 +44,7 @@ SCHEMAS = {
 # The value of the `source` column for the rows of each action table.
 SOURCE_OF_TABLE = {"feed_actions": "feed", "message_actions": "message"}
 ACTION_TABLES = tuple(SOURCE_OF_TABLE)
+
+# Both action tables in one: the shape that all operators take.
+_FEED_COLUMNS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in SCHEMAS["feed_actions"])
+ACTION_SCHEMA = f"source string, {_FEED_COLUMNS}"

@@ -5,15 +5,22 @@ around as ISO strings; there is one per calendar day, however large the table is
 """
 
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pulseband.functions.clock import SLOTS_PER_DAY, dates_of_steps, in_steps, step_holding
 from pulseband.runtime import spread
 from pulseband.sources.folders import Folder
 
+# A closed date is compacted once it consists of more loads than this.
+MAX_LOADS_PER_DATE = 32
+
+# A reader skips whole pages, so small ones let it stay close to the buckets it wants.
+_PAGES = {"parquet.page.row.count.limit": 2_000}
+
 
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Make `rows` the whole content of an unpartitioned table, and read it back."""
@@ -25,21 +32,30 @@ class DatedTable:
     """A table laid out as `dt=<date of the dated_by column>`.
 
     Set `bulky` if the rows of a date grow with traffic: large dates are then split over many tasks and
-    files. Otherwise each date is one file.
+    files. Those are in time order and have each row's `step`, because Spark skips by the statistics of an
+    integer but not by those of a TIMESTAMP_NTZ. Otherwise each date is one file.
     """
 
     _partitions = ("dt",)
 
     def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str, bulky: bool = False):
         self.spark, self.path, self.schema, self.bulky = spark, path, schema, bulky
-        self.columns = StructType.fromDDL(schema).names
+        self.columns, self.dated_by = StructType.fromDDL(schema).names, dated_by
         self._date = F.expr(f"CAST(CAST({dated_by} AS DATE) AS STRING)")
+        self._file_schema = f"step bigint, {schema}" if bulky else schema
         self._folder = Folder(spark, path)
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some dates, in which case no other folder is even listed."""
-        paths = [self.path] if dates is None else self._folders(dates)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths).drop("dt")
+        return self._scan(dates).drop("step")
+
+    def read_buckets(self, steps: Collection[int]) -> DataFrame:
+        """The rows in the buckets with these steps. A bulky table skips the files and pages outside them."""
+        return self._with_step(self._scan(dates_of_steps(steps))).where(in_steps(steps)).drop("step")
+
+    def steps_of(self, rows: DataFrame) -> dict[int, int]:
+        """The steps of the buckets in which `rows` lie, with the number of rows in each."""
+        return dict(self._with_step(rows).groupBy("step").count().dropna().collect())
 
     def dates_of(self, rows: DataFrame) -> set[str]:
         """The dates under which `rows` belong."""
@@ -49,14 +65,24 @@ class DatedTable:
         """Whether anything was ever written for one of these dates."""
         return bool(self._folders(dates))
 
+    def _scan(self, dates: Collection[str] | None) -> DataFrame:
+        paths = [self.path] if dates is None else self._folders(dates)
+        return self.spark.read.schema(self._file_schema).option("basePath", self.path).parquet(*paths).drop("dt")
+
+    def _with_step(self, rows: DataFrame) -> DataFrame:
+        return rows if "step" in rows.columns else rows.withColumn("step", step_holding(self.dated_by))
+
     def _folders(self, dates: Collection[str]) -> list[str]:
         return [f"{self.path}/dt={date}" for date in sorted(dates) if self._folder.has(f"dt={date}")]
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of every date that occurs in them."""
         rows = rows.selectExpr(*self.columns).withColumn("dt", self._date)
-        rows = rows.hint("rebalance", "dt") if self.bulky else spread(rows, "dt")
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        if self.bulky:
+            rows = self._with_step(rows).hint("rebalance", "dt").sortWithinPartitions(*self._partitions, "step")
+        else:
+            rows = spread(rows, "dt")
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **_PAGES)
         writer.partitionBy(*self._partitions).parquet(self.path)
 
     def blank(self, dates: Collection[str]) -> None:
@@ -77,8 +103,8 @@ class KeyedTable(DatedTable):
         self.keys = list(keys)
         self._journal = Folder(spark, f"{path}.journal")
 
-    def read(self, dates: Collection[str] | None = None) -> DataFrame:
-        rows = super().read(dates)
+    def _scan(self, dates: Collection[str] | None) -> DataFrame:
+        rows = super()._scan(dates)
         if not self._journal.has("swapping"):
             return rows
         merged = self._merged() if dates is None else self._merged().where(self._date.isin(set(dates)))
@@ -113,23 +139,79 @@ class KeyedTable(DatedTable):
 
 
 class LoadTable(DatedTable):
-    """A bulky dated table that grows load by load, laid out as `dt=<date>/load=<name>`."""
+    """A bulky dated table that grows load by load, laid out as `dt=<date>/load=<name>`.
+
+    A date can be compacted into one load. Like an upsert that goes through `<path>.journal`: if it is cut
+    short, `read` takes the date from there and the next write finishes it.
+    """
 
     _partitions = ("dt", "load")
 
     def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str):
         super().__init__(spark, path, f"{schema}, load string", dated_by, bulky=True)
+        self._journal = Folder(spark, f"{path}.journal")
+
+    def _scan(self, dates: Collection[str] | None) -> DataFrame:
+        rows, unsettled = super()._scan(dates), self._unsettled_date()
+        if unsettled is None or (dates is not None and unsettled not in dates):
+            return rows
+        return rows.where(self._date != unsettled).union(self._compacted())
 
     def put(self, load: int | str, rows: DataFrame) -> None:
-        """Store the rows of a load. Putting the same load again replaces it."""
+        """Store the rows of a load. Putting it again replaces it, on every date that is not compacted."""
+        self._settle()
+        if self._journal.has(f"loads/{load}"):
+            for date in self.dates_of_load(load):
+                self.read([]).drop("load").write.mode("overwrite").parquet(f"{self.path}/dt={date}/load={load}")
+        self._journal.touch(f"loads/{load}")
         self.replace(rows.withColumn("load", F.lit(str(load))))
 
+    def append(self, rows: DataFrame) -> None:
+        """Store `rows` as a new load."""
+        self._settle()
+        self.replace(rows.withColumn("load", F.lit(uuid.uuid4().hex)))
+
     def dates_of_load(self, load: int | str) -> set[str]:
-        """The dates for which a stored load has rows."""
+        """The dates for which a load was ever stored."""
         return {folder.removeprefix("dt=") for folder in self._folder.holders_of(f"load={load}")}
 
-    def add_missing(self, rows: DataFrame, key: str, dates: Collection[str]) -> None:
-        """Store, as a new load, those of `rows` (all from `dates`) whose key is not stored yet."""
-        if self.holds_any(dates):
-            rows = rows.join(self.read(dates), key, "left_anti")
-        self.put(uuid.uuid4().hex, rows)
+    def add_missing(self, rows: DataFrame, key: str, steps: Collection[int]) -> None:
+        """Append those of `rows` whose key is not stored yet. They and their copies lie in the buckets of `steps`."""
+        if self.holds_any(dates_of_steps(steps)):
+            rows = rows.join(self.read_buckets(steps), key, "left_anti")
+        self.append(rows)
+
+    def compact_closed(self, rows_by_step: Mapping[int, int], keep: Column | str = "true") -> None:
+        """After a load with these `steps_of`, compact the dates that are closed and consist of too many loads.
+
+        A date is closed once the busiest bucket of a load lies after it. Only the day before and the dates that
+        the load touched can have changed, so no other is looked at.
+        """
+        if rows_by_step:
+            day_before = max(rows_by_step, key=rows_by_step.get) - SLOTS_PER_DAY
+            (newest_closed,) = dates_of_steps([day_before])
+            for date in sorted(dates_of_steps([*rows_by_step, day_before])):
+                if date <= newest_closed and len(self._folder.names(f"dt={date}/load=*")) > MAX_LOADS_PER_DATE:
+                    self.compact(date, keep)
+
+    def compact(self, date: str, keep: Column | str = "true") -> None:
+        """Make the rows to `keep` of a date one load, in time order."""
+        self._settle()
+        rows = self._scan([date]).where(keep).withColumn("load", F.lit("compacted"))
+        rows.orderBy("step").write.mode("overwrite").parquet(f"{self._journal.path}/compacted")
+        self._journal.write("settled", date.encode())
+        self._journal.rename("settled", "swapping")
+        self._settle()
+
+    def _unsettled_date(self) -> str | None:
+        return self._journal.read("swapping").decode() if self._journal.has("swapping") else None
+
+    def _compacted(self) -> DataFrame:
+        return self.spark.read.schema(self._file_schema).parquet(f"{self._journal.path}/compacted")
+
+    def _settle(self) -> None:
+        if date := self._unsettled_date():
+            writer = self._compacted().sortWithinPartitions("load", "step").write.mode("overwrite")
+            writer = writer.options(partitionOverwriteMode="static", **_PAGES)
+            writer.partitionBy("load").parquet(f"{self.path}/dt={date}")
+            self._journal.rename("swapping", "settled")

@@ -3,11 +3,22 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
+from pulseband.functions.clock import within
 from pulseband.jobs import catch_up
 from pulseband.jobs.alert_history import AlertHistory
-from pulseband.jobs.checks import alert_table, run_check, series_from
+from pulseband.jobs.checks import CHECKS, alert_table, run_check, series_from
 from pulseband.jobs.metric_store import MetricStore
-from tests.rows import act, actions, catalog, listed, series, t
+from pulseband.jobs.outages import OutageWatch
+from pulseband.jobs.sketch_store import SketchStore
+from pulseband.operators import seasonal
+from pulseband.plans.alerts import alert_messages
+from pulseband.plans.checks import approx_seasonal_check, seasonal_check
+from pulseband.plans.defaults import AS_OF
+from pulseband.plans.metrics import metric_series
+from pulseband.sources import tables
+from pulseband.sources.readers import read_catalog
+from tests.metering import rows_scanned
+from tests.rows import act, actions, catalog, listed, series, setting, t, write_tables
 
 
 def views(last):
@@ -56,6 +67,54 @@ def test_catching_up_after_a_crash_equals_one_uninterrupted_run(spark, tmp_path)
     assert [table.read().where("value = 50").count() for table in (bumpy.verdicts, bumpy.alerts)] == [2, 1]
 
 
+@pytest.mark.parametrize("detector", ["seasonal", "rolling"])
+def test_every_scheduled_alert_has_the_chart_of_its_check_even_after_a_crash(spark, tmp_path, detector):
+    source, settings = series_from(actions(spark, views(50))), catalog(spark, uplift=1)
+    checks = catch_up.ScheduledChecks(spark, str(tmp_path), t(2, 0, 37), detector)
+    with patch.object(checks.charts, "replace", side_effect=KeyboardInterrupt), pytest.raises(KeyboardInterrupt):
+        checks.catch_up(source, settings, t(2, 1, 7))
+    assert checks.alerts.read().isEmpty()
+    assert checks.catch_up(source, settings, t(2, 1, 22)) == 4
+
+    expected, method = [], CHECKS[detector]
+    for as_of in (t(2, 0, minute) for minute in (37, 52, 67, 82)):
+        verdicts, chart = method.check_with_chart(source(*method.time_range(as_of)), settings, as_of)
+        for alert in listed(verdicts.where("is_anomaly"), "bucket", "value", "deviation_pct"):
+            expected += [(as_of, *alert, *row) for row in listed(chart)]
+    assert listed(checks.reports(), "as_of", "alert_bucket", "alert_value", "deviation_pct", *chart.columns) == expected
+    assert 2 <= len({row[0] for row in expected}) < 4
+    assert listed(checks.alerts.read(), "detector", "bucket") == sorted({(detector, row[1]) for row in expected})
+
+
+def test_a_total_outage_is_noticed_by_the_clock_and_resolved_in_the_same_alert(spark, tmp_path):
+    usual = [act(t(day, hour)) for day in range(5) for hour in (1, 2)]
+    feed = actions(spark, [*usual, act(t(5, 1), delay=22 * 60), act(t(5, 9))])
+    watch = OutageWatch(spark, str(tmp_path), t(5, 0, 7))
+
+    def catch_up_to(clock):
+        watch.catch_up(lambda start, end: feed.where(within("time", start, end)), clock)
+        ((message,),) = listed(watch.alerts.read().where("detector = 'outage'"), "message")
+        return listed(watch.notices.read()), message.splitlines()[-1]
+
+    assert catch_up_to(t(5, 1, 22)) == ([("feed", t(5, 1), t(5, 1, 22), None)], "Still silent")
+    with patch.object(watch.alerts, "upsert", side_effect=KeyboardInterrupt), pytest.raises(KeyboardInterrupt):
+        catch_up_to(t(5, 10))
+    resolved = [("feed", t(5, 1), t(5, 1, 22), t(5, 9, 22))], r"Resolved at *2024\-01\-06 09:22:00*"
+    assert catch_up_to(t(5, 12)) == resolved
+
+
+def test_messages_after_a_correction_equal_a_fresh_run_and_leave_the_checks_alerts_alone(spark, tmp_path):
+    def data(last):
+        return write_tables(tmp_path / f"data-{last}", feed_actions=views(last), metric_catalog=[setting()])
+
+    out_dir, faulty, corrected = str(tmp_path / "out"), data(50), data(5)
+    seasonal_check(spark, faulty, t(2, 1, 7), out_dir)
+    sent = listed(alert_table(spark, out_dir).read())
+    assert alert_messages(spark, faulty, out_dir).where("value_text = '50'").count() == 2
+    assert listed(alert_messages(spark, corrected, out_dir)) == listed(alert_messages(spark, corrected))
+    assert listed(alert_table(spark, out_dir).read()) == sent != []
+
+
 def stored(store, metric):
     return listed(store.table.read().where(f"metric = '{metric}'").drop("metric"))
 
@@ -83,6 +142,60 @@ def test_loads_count_a_user_once_and_can_be_repeated_or_resumed(spark, tmp_path)
     assert listed(store.series(t(0, 5), t(2)).where("metric = 'views'"), "bucket") == [(t(0, 5),), (t(1),)]
 
 
+def test_a_corrected_or_withdrawn_load_takes_back_what_only_it_supported(spark, tmp_path):
+    store = MetricStore(spark, str(tmp_path))
+    store.apply_load(1, actions(spark, [act(t(0)), act(t(0), user=2), act(t(0, 5)), act(t(1))]))
+    store.apply_load(2, actions(spark, [act(t(0)), act(t(2))]))
+    untouched = set((tmp_path / "series" / "dt=2024-01-03").iterdir())
+    corrected = actions(spark, [act(t(0), user=3)])
+    with patch.object(store.table, "upsert", side_effect=KeyboardInterrupt), pytest.raises(KeyboardInterrupt):
+        store.apply_load(1, corrected)
+    store.apply_load(1, corrected)
+    assert stored(store, "feed_users") == [(t(0), 2, 1, 2, False), (t(2), 1, 2, 2, False)]
+    for load in (1, 1, 9):
+        store.withdraw_load(load)
+    assert stored(store, "feed_users") == [(t(0), 1, 2, 2, False), (t(2), 1, 2, 2, False)]
+    assert set((tmp_path / "series" / "dt=2024-01-03").iterdir()) == untouched
+
+
+def test_a_load_reads_as_much_at_night_as_in_the_morning_and_closed_dates_are_compacted(spark, tmp_path, monkeypatch):
+    store, read = MetricStore(spark, str(tmp_path)), []
+    monkeypatch.setattr(tables, "MAX_LOADS_PER_DATE", 3)
+
+    def metered(tallies):
+        read.append(rows_scanned(tallies))
+        return MetricStore._values(store, tallies)
+
+    with patch.object(store, "_values", metered):
+        for load in range(7):
+            assert len(list(tmp_path.glob("tallies/dt=2024-01-01/load=*"))) == load
+            fresh = [act(t(hour=4 * load), user) for user in range(100)]
+            store.apply_load(load, actions(spark, [*fresh, act(t(hour=4 * load - 4), user=-1)]))
+    assert read == [101, 201] + [202] * 5
+    assert [folder.name for folder in tmp_path.glob("tallies/dt=2024-01-01/load=*")] == ["load=compacted"]
+    store.withdraw_load(2)
+    assert [row[1] for row in stored(store, "feed_users")] == [1, 101, 100, 1, 101, 101, 101, 100]
+
+
+def test_a_sketch_store_counts_a_user_and_a_load_once(spark, tmp_path):
+    store = SketchStore(spark, str(tmp_path))
+    loads = {1: [act(t()), act(t(), 2)], 2: [act(t(), 2), act(t(), 3), act(t(1), None)]}
+    for load in (1, 2, 1):
+        store.apply_load(load, actions(spark, loads[load]))
+    counted = store.series(t(), t(2)).where("metric IN ('feed_users', 'views')")
+    assert listed(counted) == [("feed_users", t(), 3), ("feed_users", t(1), 0), ("views", t(), 4), ("views", t(1), 1)]
+
+
+def test_the_check_on_sketches_is_within_five_percent_and_judges_its_own_values(spark, large_dir):
+    estimated = approx_seasonal_check(spark, large_dir)
+    exact = listed(metric_series(spark, large_dir).where(within("bucket", *seasonal.time_range(AS_OF))))
+    readings = estimated.select("metric", "bucket", "value")
+    near = [(*key, pytest.approx(value, rel=0.05) if "users" in key[0] else value) for *key, value in exact]
+    assert listed(readings) == near
+    verdicts = seasonal.check(readings, read_catalog(spark, large_dir), AS_OF)
+    assert listed(estimated.where("judged OR lower_bound IS NOT NULL"), *verdicts.columns) == listed(verdicts) != []
+
+
 def test_a_backfill_replaces_its_dates_and_later_loads_build_on_it(spark, tmp_path):
     store = MetricStore(spark, str(tmp_path))
     store.apply_load(1, actions(spark, [act(time) for time in (t(0), t(1), t(1, 5), t(2))] * 10))

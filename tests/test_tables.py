@@ -57,3 +57,25 @@ def test_putting_a_load_again_replaces_it(spark, tmp_path):
         table.put(load, frame(spark, SCHEMA, rows))
     assert listed(table.read()) == [(t(0), 1, "1"), (t(0), 2, "2"), (t(1), 1, "1")]
     assert [table.dates_of_load(load) for load in (2, 3)] == [{"2024-01-01"}, set()]
+
+
+def test_a_corrected_load_leaves_nothing_on_its_old_dates(spark, tmp_path):
+    table = LoadTable(spark, str(tmp_path / "table"), SCHEMA, "bucket")
+    table.put(1, frame(spark, SCHEMA, [(t(0), 1), (t(1), 1)]))
+    table.put(1, frame(spark, SCHEMA, [(t(1), 2)]))
+    assert listed(table.read()) == [(t(1), 2, "1")]
+
+
+def test_a_crash_in_the_middle_of_compacting_loses_nothing(spark, tmp_path):
+    table = LoadTable(spark, str(tmp_path / "table"), SCHEMA, "bucket")
+    rows = [(t(0), 1), (t(0), 2), (t(1), 3)]
+    for load, row in enumerate(rows):
+        table.put(load, frame(spark, SCHEMA, [row]))
+    failure = "string(raise_error('lost the machine')) AS load"
+    doomed = frame(spark, SCHEMA, rows).repartition(2).selectExpr("0L AS step", "*", failure)
+    with patch.object(table, "_compacted", return_value=doomed), pytest.raises(Exception, match="lost the machine"):
+        table.compact("2024-01-01")
+    assert listed(table.read().drop("load")) == rows
+    table.put(3, frame(spark, SCHEMA, [(t(0), 4)]))
+    expected = [(1, "compacted"), (2, "compacted"), (3, "2"), (4, "3")]
+    assert listed(spark.read.parquet(table.path), "value", "load") == expected
