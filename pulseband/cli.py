@@ -2,26 +2,38 @@
 
 import argparse
 import inspect
+import re
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
+from functools import partial
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseband.functions.clock import bucket_start, on_utc_clock, within
+from pulseband.jobs.action_tables import ActionTables
 from pulseband.jobs.alert_history import AlertHistory
 from pulseband.jobs.catch_up import ScheduledChecks
-from pulseband.jobs.checks import CHECKS, SeriesSource, alert_table, run_check, series_from
+from pulseband.jobs.checks import CHECKS, ActionSource, SeriesSource, alert_table, run_check, series_from
 from pulseband.jobs.metric_store import MetricStore
+from pulseband.jobs.outages import OutageWatch
+from pulseband.jobs.sketch_store import SketchStore
 from pulseband.operators import seasonal
 from pulseband.plans import alerts, backtests, checks, evaluation, learning, metrics, quality, streams
 from pulseband.runtime import build_session
 from pulseband.sources.catalog import starter_catalog
-from pulseband.sources.readers import read_actions, read_catalog
+from pulseband.sources.readers import read_actions, read_catalog, read_named_actions
 from pulseband.streaming.alerts import AlertTransitions, RollingAlerts, SeasonalAlerts
 from pulseband.streaming.health import DeduplicatedFeed, Silences, UnmatchedLikes
-from pulseband.streaming.inbox import Inbox
-from pulseband.streaming.metrics import ClosedBuckets, CountryMetrics, DailyUsers, LineMetrics, SlidingHour
+from pulseband.streaming.inbox import BATCH_BYTES, Inbox
+from pulseband.streaming.metrics import (
+    ClosedBuckets,
+    CountryMetrics,
+    DailyUsers,
+    DeliveryAudit,
+    LineMetrics,
+    SlidingHour,
+)
 
 QUERIES = {
     name: function
@@ -32,6 +44,7 @@ QUERIES = {
 
 STREAMS = {
     "closed-buckets": ClosedBuckets,
+    "delivery-audit": DeliveryAudit,
     "country-metrics": CountryMetrics,
     "line-metrics": LineMetrics,
     "sliding-hour": SlidingHour,
@@ -52,14 +65,23 @@ def _moment(text: str) -> datetime:
         raise argparse.ArgumentTypeError(f"'{text}' is neither 'now' nor a time like 2024-01-29T18:07") from None
 
 
+def _duration(text: str) -> timedelta:
+    if not (match := re.fullmatch(r"(\d+) ?(second|minute|hour|day)s?", text)):
+        raise argparse.ArgumentTypeError(f"'{text}' is no duration like '90 seconds' or '36 hours'")
+    return timedelta(**{f"{match[2]}s": int(match[1])})
+
+
 _OPTIONS = {
     "data": {"help": "folder with the input tables"},
     "out": {"help": "folder for the tables that are written"},
     "store": {"help": "folder of a metric store"},
+    "estimated": {"action": "store_true", "help": "the store keeps sketches of users instead of exact tallies"},
+    "tables": {"nargs": 2, "metavar": ("FEED", "MESSAGES"), "help": "the names of two catalog tables of actions"},
     "inbox": {"help": "folder in which new files land, one subfolder per table"},
     "chart-url": {"help": "the link to a metric's chart, with {metric} for its name"},
     "dashboard-url": {"help": "the link to the dashboard"},
     "as-of": {"type": _moment, "default": "now", "help": "the time of the run, in UTC (default: now)"},
+    "detector": {"choices": list(CHECKS), "default": "seasonal", "help": "default: seasonal"},
     "first-due": {"type": _moment, "help": "when the first check was due"},
     "since": {"type": _moment, "help": "the first bucket to judge again"},
     "number": {"type": int, "help": "the number of the load; later loads have higher ones"},
@@ -67,7 +89,9 @@ _OPTIONS = {
     "received-before": {"type": _moment, "help": "take only rows received before this time"},
     "first-date": {"type": date.fromisoformat},
     "last-date": {"type": date.fromisoformat},
-    "every": {"help": "keep running, with a batch this often ('1 minute'); otherwise stop when caught up"},
+    "every": {"type": _duration, "help": "keep running, with a batch this often ('1 minute'), instead of stopping"},
+    "disorder": {"type": _duration, "default": "0 seconds", "help": "how far files may land out of arrival order"},
+    "batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "the most of a table's backlog to take in one batch"},
     "at": {"type": _moment, "help": "the time of the query's check, or the end of its training data"},
     "save": {"help": "write the whole result as Parquet to this new folder"},
 }
@@ -77,8 +101,20 @@ def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=False)
 
 
+def _action_source(spark: SparkSession, args: argparse.Namespace) -> ActionSource:
+    return partial(read_named_actions, spark, args.tables) if args.tables else partial(read_actions, spark, args.data)
+
+
+def _store(spark: SparkSession, args: argparse.Namespace) -> MetricStore | SketchStore:
+    return (SketchStore if args.estimated else MetricStore)(spark, args.store)
+
+
 def _series_source(spark: SparkSession, args: argparse.Namespace) -> SeriesSource:
-    return MetricStore(spark, args.store).series if args.store else series_from(read_actions(spark, args.data))
+    return _store(spark, args).series if args.store else series_from(_action_source(spark, args))
+
+
+def _inbox(spark: SparkSession, args: argparse.Namespace) -> Inbox:
+    return Inbox(spark, args.inbox, args.disorder, args.batch_bytes)
 
 
 def _catalog(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -92,8 +128,9 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Perform every seasonal check that is due and not done yet."""
-    schedule = ScheduledChecks(spark, args.out, args.first_due)
+    """Perform every check that is due and not done yet, with its charts, and give notice of total outages."""
+    OutageWatch(spark, args.out, args.first_due).catch_up(_action_source(spark, args), args.as_of)
+    schedule = ScheduledChecks(spark, args.out, args.first_due, args.detector)
     performed = schedule.catch_up(_series_source(spark, args), read_catalog(spark, args.data), args.as_of)
     print(f"Performed {performed} check(s).")
 
@@ -115,10 +152,23 @@ def _rejudge(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(history.table.read().groupBy("status").count())
 
 
+def _arrivals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_actions(spark, args.data).where(within("received_at", args.received_from, args.received_before))
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge a span of arrivals into a metric store."""
-    actions = read_actions(spark, args.data).where(within("received_at", args.received_from, args.received_before))
-    MetricStore(spark, args.store).apply_load(args.number, actions)
+    """Merge a span of arrivals into a metric store. In an exact store this replaces any load of the same number."""
+    _store(spark, args).apply_load(args.number, _arrivals(spark, args))
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a load out of a metric store."""
+    MetricStore(spark, args.store).withdraw_load(args.number)
+
+
+def _load_tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a span of arrivals to two catalog tables that are laid out by date."""
+    ActionTables(spark, args.tables, args.out).apply_load(args.number, _arrivals(spark, args))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -134,7 +184,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Maintain a live table from an inbox."""
-    STREAMS[args.name](Inbox(spark, args.inbox), args.out).run(args.every)
+    STREAMS[args.name](_inbox(spark, args), args.out).run(args.every)
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,7 +192,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = [read_catalog(spark, args.data)]
     if args.name == "seasonal":
         inputs.append(spark.read.parquet(f"{args.out}/seasonal_baseline"))
-    WATCHES[args.name](Inbox(spark, args.inbox), args.out, *inputs).run(args.every)
+    WATCHES[args.name](_inbox(spark, args), args.out, *inputs).run(args.every)
 
 
 def _tick(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -179,15 +229,17 @@ def _parser() -> argparse.ArgumentParser:
             arguments.add_argument(f"--{option}", **_OPTIONS[option])
 
     command("catalog", _catalog, "data chart-url dashboard-url")
-    command("check", _check, "data out", "as-of store", names=list(CHECKS))
-    command("catch-up", _catch_up, "data out first-due", "as-of store")
+    command("check", _check, "data out", "as-of store estimated tables", names=list(CHECKS))
+    command("catch-up", _catch_up, "data out first-due", "detector as-of store estimated tables")
     command("baseline", _baseline, "data out", "as-of")
-    command("rejudge", _rejudge, "data out since", "as-of store")
-    command("load", _load, "data store number", "received-from received-before")
+    command("rejudge", _rejudge, "data out since", "as-of store estimated tables")
+    command("load", _load, "data store number", "received-from received-before estimated")
+    command("withdraw", _withdraw, "store number")
+    command("load-tables", _load_tables, "data out tables number", "received-from received-before")
     command("backfill", _backfill, "data store first-date last-date", "received-before")
     command("ingest", _ingest, "data out")
-    command("stream", _stream, "inbox out", "every", names=list(STREAMS))
-    command("watch", _watch, "inbox data out", "every", names=list(WATCHES))
+    command("stream", _stream, "inbox out", "every disorder batch-bytes", names=list(STREAMS))
+    command("watch", _watch, "inbox data out", "every disorder batch-bytes", names=list(WATCHES))
     command("tick", _tick, "inbox received-before")
     command("query", _query, "data", "at save", names=sorted(QUERIES))
     return parser
@@ -198,5 +250,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     try:
         args.run(build_session(), args)
-    except (ValueError, AnalysisException) as error:
+    except (ValueError, AnalysisException, SparkRuntimeException) as error:
         raise SystemExit(f"pulseband: {error}") from error

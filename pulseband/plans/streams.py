@@ -1,16 +1,25 @@
 """Queries that play the stored tables through a streaming job, with restarts, and return its table."""
 
-from datetime import datetime
+from collections.abc import Mapping
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulseband.plans.checks import seasonal_baseline
-from pulseband.plans.defaults import AS_OF
+from pulseband.plans.defaults import AS_OF, HELD_UP_DELIVERIES
 from pulseband.sources.readers import read_catalog
 from pulseband.streaming.alerts import AlertTransitions, RollingAlerts, SeasonalAlerts
 from pulseband.streaming.health import DeduplicatedFeed, Silences, UnmatchedLikes
-from pulseband.streaming.metrics import ClosedBuckets, CountryMetrics, DailyUsers, LineMetrics, SlidingHour
+from pulseband.streaming.metrics import (
+    ClosedBuckets,
+    CountryMetrics,
+    DailyUsers,
+    DeliveryAudit,
+    LineMetrics,
+    SlidingHour,
+)
 from pulseband.streaming.replay import replay
 
 
@@ -19,6 +28,18 @@ def stream_closed_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, ClosedBuckets)
 
 
+def stream_delivery_audit(
+    spark: SparkSession,
+    data_dir: str,
+    disorder: timedelta = timedelta(hours=36),
+    held_up: Mapping[str, str] = HELD_UP_DELIVERIES,
+) -> DataFrame:
+    """What an allowed `disorder` counts and sets aside if some daily deliveries are `held_up` behind later ones."""
+    order = partial(sorted, key=lambda date: (held_up.get(date, date), date in held_up))
+    daily = F.col("received_at").cast("date")
+    return replay(spark, data_dir, DeliveryAudit, delivery=daily, landing_order=order, disorder=disorder)
+
+
 def stream_slice_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series per country, corrected by every late action."""
     return replay(spark, data_dir, CountryMetrics)

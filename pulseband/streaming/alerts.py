@@ -16,8 +16,8 @@ from pulseband.operators.timeline import newest
 from pulseband.runtime import broadcast_if_small
 from pulseband.sources.tables import LoadTable
 from pulseband.streaming.inbox import Inbox
-from pulseband.streaming.job import CarryOver, StreamJob
-from pulseband.streaming.metrics import closed_buckets
+from pulseband.streaming.job import CarryOver
+from pulseband.streaming.metrics import BucketJob
 
 
 def _last(span: timedelta, series: DataFrame) -> DataFrame:
@@ -26,25 +26,29 @@ def _last(span: timedelta, series: DataFrame) -> DataFrame:
     return series.withColumn("latest", latest).where(F.col("bucket") >= F.col("latest") - span)
 
 
-class SeasonalAlerts(StreamJob):
+class SeasonalAlerts(BucketJob):
     """Judges each bucket, as it closes, against a stored baseline and appends to `seasonal_alerts`."""
 
+    side_table = "seasonal_alerts_set_aside"
+
     def __init__(self, inbox: Inbox, out_dir: str, catalog: DataFrame, baseline: DataFrame):
         super().__init__(inbox, out_dir)
         # A copy, so that the stored baseline can be refreshed for the next start while this one runs.
         self.catalog, self.baseline = catalog, broadcast_if_small(baseline)
 
     def define(self) -> dict[str, DataStreamWriter]:
-        verdicts = seasonal.score(closed_buckets(self.inbox), self.baseline).withColumn("detector", F.lit("seasonal"))
+        verdicts = seasonal.score(self.closed_buckets(), self.baseline).withColumn("detector", F.lit("seasonal"))
         return {"seasonal_alerts": self._append_to("seasonal_alerts", compose_alerts(verdicts, self.catalog))}
 
     def result(self) -> DataFrame:
         return self._appended("seasonal_alerts", ALERT_SCHEMA).select(*ALERT_COLUMNS)
 
 
-class RollingAlerts(StreamJob):
+class RollingAlerts(BucketJob):
     """Judges each bucket, as it closes, by the buckets just before it and appends to `rolling_alerts`."""
 
+    side_table = "rolling_alerts_set_aside"
+
     def __init__(self, inbox: Inbox, out_dir: str, catalog: DataFrame):
         super().__init__(inbox, out_dir)
         self.catalog = catalog
@@ -52,7 +56,7 @@ class RollingAlerts(StreamJob):
         self._readings = CarryOver(self.spark, f"{out_dir}/state/rolling_readings")
 
     def define(self) -> dict[str, DataStreamWriter]:
-        return {"rolling_alerts": closed_buckets(self.inbox).writeStream.foreachBatch(self._judge)}
+        return {"rolling_alerts": self.closed_buckets().writeStream.foreachBatch(self._judge)}
 
     def _judge(self, closed: DataFrame, batch_id: int) -> None:
         series = self._readings.extend(batch_id, closed, partial(_last, rolling.LOOKBACK + DAY))
@@ -64,9 +68,11 @@ class RollingAlerts(StreamJob):
         return self.alerts.read().select(*ALERT_COLUMNS)
 
 
-class AlertTransitions(StreamJob):
+class AlertTransitions(BucketJob):
     """Appends one 'firing' and one 'resolved' row per incident, by a seasonal band that renews itself daily."""
 
+    side_table = "transitions_set_aside"
+
     def __init__(self, inbox: Inbox, out_dir: str, catalog: DataFrame):
         super().__init__(inbox, out_dir)
         self.catalog = catalog
@@ -76,7 +82,7 @@ class AlertTransitions(StreamJob):
         self._verdicts = CarryOver(self.spark, f"{out_dir}/state/seasonal_verdicts")
 
     def define(self) -> dict[str, DataStreamWriter]:
-        return {"transitions": closed_buckets(self.inbox).writeStream.foreachBatch(self._follow)}
+        return {"transitions": self.closed_buckets().writeStream.foreachBatch(self._follow)}
 
     def _follow(self, closed: DataFrame, batch_id: int) -> None:
         series = self._readings.extend(batch_id, closed, partial(_last, (seasonal.HISTORY_DAYS + 1) * DAY))

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pulseband.functions.clock import HOUR, MINUTE, arrived_within
+from pulseband.functions.clock import BUCKET, HOUR, MINUTE, arrived_within
 from pulseband.operators.quality import ACTION_IDENTITY
 from pulseband.operators.series import in_buckets, label_unknown
 from pulseband.operators.timeline import newest
 from pulseband.sources.schemas import SCHEMAS
 from pulseband.sources.tables import KeyedTable, LoadTable
-from pulseband.streaming.inbox import Inbox, window_start
-from pulseband.streaming.job import CarryOver, StreamJob
+from pulseband.streaming.inbox import Inbox
+from pulseband.streaming.intake import Admission, window_start
+from pulseband.streaming.job import CarryOver, WatermarkedJob
 from pulseband.streaming.metrics import MAX_DELAY
 
 
-class Silences(StreamJob):
+class Silences(WatermarkedJob):
     """Records when a platform in a country sends nothing for half an hour, and later when it resumed.
 
     Only rows that arrive promptly are a sign of life. No silence fits inside a bucket, so the stream is
@@ -28,6 +29,8 @@ class Silences(StreamJob):
     MIN_SILENCE = timedelta(minutes=30)
     SERIES = ("source", "os", "country")
 
+    side_table = "silences_set_aside"
+
     def __init__(self, inbox: Inbox, out_dir: str):
         super().__init__(inbox, out_dir)
         schema = "source string, os string, country string, silent_from timestamp_ntz, resumed_at timestamp_ntz"
@@ -35,11 +38,12 @@ class Silences(StreamJob):
         self.silences = KeyedTable(self.spark, f"{out_dir}/silences", schema, "silent_from", key)
         self._last_heard = CarryOver(self.spark, f"{out_dir}/state/last_heard")
 
+    def admission(self) -> Admission:
+        return Admission(arrived_within(self.LIVE_DELAY), BUCKET, self.LIVE_DELAY)
+
     def define(self) -> dict[str, DataStreamWriter]:
-        actions = label_unknown(self.inbox.actions(self.tables), ["os", "country"])
-        live = actions.where(F.expr("received_at >= time") & arrived_within(self.LIVE_DELAY))
         activity = (
-            self.inbox.with_watermark(live, self.tables, self.LIVE_DELAY)
+            label_unknown(self.intake.admitted("received_at >= time"), ["os", "country"])
             .groupBy(*self.SERIES, F.window("event_time", "15 minutes"))
             .agg(F.expr("min(time) AS first_time"), F.expr("max(time) AS last_time"))
             .drop("window")
@@ -60,7 +64,7 @@ class Silences(StreamJob):
         return self.silences.read()
 
 
-class DeduplicatedFeed(StreamJob):
+class DeduplicatedFeed(WatermarkedJob):
     """Appends the first delivery of each feed action to `clean_feed`; rows too late to tell go to `set_aside`.
 
     `dropDuplicates` would keep any one of a batch's copies and shuffle them all. An aggregate keeps the
@@ -68,34 +72,32 @@ class DeduplicatedFeed(StreamJob):
     """
 
     tables = ("feed_actions",)
+    side_table = "set_aside"
     waits_for_watermark = False
 
     def __init__(self, inbox: Inbox, out_dir: str):
         super().__init__(inbox, out_dir)
         self.clean = LoadTable(self.spark, f"{out_dir}/clean_feed", SCHEMAS["feed_actions"].toDDL(), "time")
 
+    def admission(self) -> Admission:
+        return Admission(arrived_within(MAX_DELAY), BUCKET, MAX_DELAY)
+
     def define(self) -> dict[str, DataStreamWriter]:
-        actions = self.inbox.actions(self.tables)
-        usable = F.coalesce(arrived_within(MAX_DELAY), F.lit(False))
         first_copies = (
-            # The extra minute keeps a row that is exactly MAX_DELAY late ahead of the watermark.
-            self.inbox.with_watermark(actions.where(usable), self.tables, MAX_DELAY + MINUTE)
+            self.intake.admitted()
             .withColumn("batch_time", F.current_timestamp())
-            .groupBy("event_time", *ACTION_IDENTITY)
+            .groupBy(F.window("event_time", "15 minutes"), *ACTION_IDENTITY)
             .agg(F.expr("min(received_at) AS received_at"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
             .where("is_new")
         )
         writer = first_copies.writeStream.outputMode("update")
-        return {
-            "clean_feed": writer.foreachBatch(lambda rows, batch_id: self.clean.put(batch_id, rows)),
-            "set_aside": self._append_to("set_aside", actions.where(~usable)),
-        }
+        return {"clean_feed": writer.foreachBatch(lambda rows, batch_id: self.clean.put(batch_id, rows))}
 
     def result(self) -> DataFrame:
         return self.clean.read().drop("load")
 
 
-class UnmatchedLikes(StreamJob):
+class UnmatchedLikes(WatermarkedJob):
     """Counts per bucket the likes with no view by the same user of the same post in the 30 minutes before.
 
     Joining likes to views would pair them all up for a shared account on a popular post. Instead, views
@@ -106,6 +108,7 @@ class UnmatchedLikes(StreamJob):
     MATCH_WINDOW = timedelta(minutes=30)
 
     tables = ("feed_actions",)
+    side_table = "unmatched_likes_set_aside"
 
     def __init__(self, inbox: Inbox, out_dir: str):
         super().__init__(inbox, out_dir)
@@ -113,12 +116,13 @@ class UnmatchedLikes(StreamJob):
         self.counts = LoadTable(self.spark, f"{out_dir}/unmatched_likes", schema, "bucket")
         self._views = CarryOver(self.spark, f"{out_dir}/state/last_views")
 
+    def admission(self) -> Admission:
+        return Admission(arrived_within(HOUR), self.MATCH_WINDOW, HOUR)
+
     def define(self) -> dict[str, DataStreamWriter]:
-        complete = self.inbox.actions(self.tables).dropna(subset=["user_id", "post_id"])
-        usable = complete.where(F.expr("action IN ('view', 'like')") & arrived_within(HOUR))
         half_hour = F.window("event_time", f"{self.MATCH_WINDOW // MINUTE} minutes")
         closed = (
-            self.inbox.with_watermark(usable, self.tables, HOUR)
+            self.intake.admitted("action IN ('view', 'like') AND user_id IS NOT NULL AND post_id IS NOT NULL")
             .groupBy(half_hour, "user_id", "post_id", F.expr("if(action = 'like', time, NULL) AS liked_at"))
             .agg(F.expr("min(time) AS first_time"), F.expr("max(time) AS last_time"), F.expr("count(*) AS copies"))
             .withColumn("period", window_start())

@@ -3,76 +3,61 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pulseband.functions.clock import BUCKET, at, bucket_at, epoch_seconds
+from pulseband.functions.clock import on_utc_clock
 from pulseband.runtime import union_all
 from pulseband.sources.folders import Folder
-from pulseband.sources.readers import as_actions
-from pulseband.sources.schemas import SCHEMAS
+from pulseband.sources.readers import as_actions, declared_columns, failing_without, marking_schema
+
+BATCH_BYTES = 4 << 30
 
 # In seconds since 1970: later than any clock, however wrong.
 _END_OF_TIME = 10**12
 
 
-def window_start() -> Column:
-    """The start of a `window` over `event_time`, back on the zoneless clock of the tables."""
-    return bucket_at(f"unix_seconds(window.start) DIV {BUCKET.seconds}")
+def file_stream(spark: SparkSession, schema: StructType | str, path: str, batch_bytes: int) -> DataFrame:
+    """The files below a folder, oldest first, in batches of bounded size. None is skipped for its age."""
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return reader.parquet(Folder(spark, path).path, recursiveFileLookup=True)
 
 
 class Inbox:
-    """A folder with one subfolder per table, into which files are put in the order of `received_at`.
+    """A folder with one subfolder per table. Each file or folder put there is a *delivery*.
 
-    If files can be out of that order, set `disorder` to how far; results then come that much later.
+    Deliveries should land, by their modification times, in the order of `received_at`. If they can be out of that
+    order, set `disorder` to how far; results then come that much later. Rows that are further out are set aside.
+    A backlog is worked off `batch_bytes` of each table at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, disorder: timedelta = timedelta(0)):
-        self.spark, self.path, self.disorder = spark, path, disorder
-        self._streams: dict[str, DataFrame] = {}
+    def __init__(
+        self, spark: SparkSession, path: str, disorder: timedelta = timedelta(0), batch_bytes: int = BATCH_BYTES
+    ):
+        self.spark, self.path, self.disorder, self.batch_bytes = spark, path, disorder, batch_bytes
+        self._ticks = Folder(spark, f"{path}/ticks")
 
     def stream(self, table: str) -> DataFrame:
-        """The rows of a table as they land, with its declared schema.
-
-        It is the same source every time, so all branches of a query see the same files in a batch.
-        """
-        if table not in self._streams:
-            folder = Folder(self.spark, f"{self.path}/{table}")
-            reader = self.spark.readStream.schema(SCHEMAS[table])
-            self._streams[table] = reader.parquet(folder.path, recursiveFileLookup=True)
-        return self._streams[table]
+        """The rows of a table as they land, with their `delivery`. A file that lacks a column stops the stream."""
+        files = file_stream(self.spark, marking_schema(table), f"{self.path}/{table}", self.batch_bytes)
+        name = F.regexp_extract("_metadata.file_path", f".*/{table}/([^/]+)", 1).alias("name")
+        delivery = F.struct(F.unix_millis("_metadata.file_modification_time").alias("landed"), name).alias("delivery")
+        complete = files.where(failing_without(table, files.columns).isNull())
+        return complete.select(*declared_columns(table), delivery)
 
     def actions(self, tables: Sequence[str]) -> DataFrame:
         """Action tables as one stream, told apart by `source`."""
-        return union_all(as_actions(self.stream(table), table) for table in tables)
-
-    def with_watermark(self, actions: DataFrame, tables: Sequence[str], lateness: timedelta) -> DataFrame:
-        """Add `event_time` to actions from these tables, with a watermark `lateness` behind their *arrival*.
-
-        A watermark on the actions' own time would let one device with a fast clock make everybody else
-        late. So each table's `received_at` carries a watermark as well, and Spark goes by the lowest.
-        The rows that are only there to move a watermark are dropped again at the end.
-        """
-        delay = f"{(lateness + self.disorder) // timedelta(seconds=1)} seconds"
-        ticks = self.spark.readStream.schema("seconds bigint").parquet(Folder(self.spark, f"{self.path}/clock").path)
-        ticks = ticks.selectExpr("timestamp_seconds(seconds) AS event_time")
-
-        def watermarked(rows: DataFrame, time: str, *kept: str) -> DataFrame:
-            timed = rows.select(*kept, F.timestamp_seconds(epoch_seconds(time)).alias("event_time"))
-            return timed.unionByName(ticks, allowMissingColumns=True).withWatermark("event_time", delay)
-
-        arrivals = [watermarked(self.stream(table), "received_at") for table in tables]
-        everything = union_all([watermarked(actions, "time", *actions.columns), *arrivals])
-        # Naming event_time keeps the optimizer from moving this filter below the watermarks.
-        return everything.where("received_at IS NOT NULL OR event_time IS NULL")
+        return union_all(as_actions(self.stream(table), table, "delivery") for table in tables)
 
     def advance_clock(self, moment: datetime) -> None:
         """Declare that all rows received before `moment` have landed, so a silent table holds nothing up."""
-        self._tick(self.spark.range(1, numPartitions=1).select(at(moment).alias("t")).select(epoch_seconds("t")))
+        self._ticks.touch(str((on_utc_clock(moment) - datetime(1970, 1, 1)) // timedelta(seconds=1)))
 
     def close(self) -> None:
         """Declare the end of the input, which completes every bucket that is still open."""
-        self._tick(self.spark.range(_END_OF_TIME, _END_OF_TIME + 1, numPartitions=1))
+        self._ticks.touch(str(_END_OF_TIME))
 
-    def _tick(self, seconds: DataFrame) -> None:
-        seconds.toDF("seconds").write.mode("append").parquet(f"{self.path}/clock")
+    def declared_clock(self) -> int:
+        """The latest time declared so far, in seconds since 1970."""
+        return max(map(int, self._ticks.names("[0-9]*")), default=0)

@@ -2,15 +2,18 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import ExitStack
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pulseband.runtime import configured, is_local
+from pulseband.runtime import configured
 from pulseband.sources.folders import Folder
 from pulseband.sources.schemas import ACTION_TABLES
 from pulseband.streaming.inbox import Inbox
+from pulseband.streaming.intake import Admission, Intake
 
 # State grows with the number of active users, so it is kept on disk rather than on the heap.
 _STREAM_SETTINGS = {
@@ -46,31 +49,30 @@ class StreamJob(ABC):
     def _writers(self) -> dict[str, DataStreamWriter]:
         return self.define()
 
-    def run(self, every: str | None = None, more_follows: bool = False) -> None:
-        """Resume from the checkpoints and work off what has landed; with `every` ('1 minute'), keep going.
+    def run(self, every: timedelta | None = None, more_follows: bool = False) -> None:
+        """Resume from the checkpoints and work off what has landed; with `every`, keep doing so that often.
 
         `more_follows` spares the closing batch when another run comes right away and will do its work.
         """
         closing_batch = self.waits_for_watermark and not more_follows
         settings = {**_STREAM_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": str(closing_batch).lower()}
-        if is_local(self.spark):
-            # State partitions are never coalesced, and one machine gains nothing from more than its cores.
-            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-            # The local file system already keeps a checksum beside every file.
-            settings["spark.sql.streaming.checkpoint.fileChecksum.enabled"] = "false"
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        queries: list[StreamingQuery] = []
-        try:
+        pause = every.total_seconds() if every else 5
+        trigger = {"processingTime": f"{pause} seconds"} if every else {"availableNow": True}
+        self._admit()
+        with ExitStack() as stack:
             with configured(self.spark, settings):
-                for name, writer in self._writers.items():
-                    checkpoint = f"{self.out_dir}/checkpoints/{name}"
-                    queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(timeout=5)]
-        finally:
-            for query in queries:
-                query.stop()
+                running = [self._start(stack, name, one.trigger(**trigger)) for name, one in self._writers.items()]
+            while running := [query for query in running if not query.awaitTermination(timeout=pause)]:
+                if every:
+                    self._admit()
+
+    def _admit(self) -> None:
+        """Make what has landed available to the queries. Those that read the inbox itself need nothing."""
+
+    def _start(self, stack: ExitStack, name: str, writer: DataStreamWriter) -> StreamingQuery:
+        query = writer.start(checkpointLocation=f"{self.out_dir}/checkpoints/{name}")
+        stack.callback(query.stop)
+        return query
 
     def _append_to(self, table: str, rows: DataFrame) -> DataStreamWriter:
         """An exactly-once Parquet sink."""
@@ -80,6 +82,27 @@ class StreamJob(ABC):
         return self.spark.read.schema(schema).parquet(f"{self.out_dir}/{table}")
 
 
+class WatermarkedJob(StreamJob):
+    """A job that stops waiting for late actions. It reads through an `Intake`, which puts those in `side_table`."""
+
+    side_table: str
+
+    @abstractmethod
+    def admission(self) -> Admission:
+        """The rows that the job counts, and for how long it waits for them."""
+
+    @cached_property
+    def intake(self) -> Intake:
+        return Intake(self.inbox, self.tables, self.admission(), self.out_dir, self.side_table)
+
+    def _admit(self) -> None:
+        clock = self.inbox.declared_clock()
+        with ExitStack() as stack:
+            sorting = self._start(stack, f"intake/{self.side_table}", self.intake.writer.trigger(availableNow=True))
+            sorting.awaitTermination()
+        self.intake.declare(clock)
+
+
 class CarryOver:
     """Rows that each batch hands to the next, such as the recent readings that a detector looks back on.
 

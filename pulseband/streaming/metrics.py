@@ -2,21 +2,21 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from pulseband.functions.clock import BUCKET, CHECK_DELAY, arrived_within, epoch_seconds
+from pulseband.functions.clock import BUCKET, CHECK_DELAY, DAY, arrived_within, epoch_seconds
 from pulseband.functions.exact import percent
 from pulseband.jobs.ingest import LineTables
 from pulseband.jobs.metric_store import MetricStore
 from pulseband.operators.series import count_actions, in_buckets, label_unknown, metric_series, sum_counts, to_series
 from pulseband.operators.sketches import estimated_users
-from pulseband.runtime import broadcast_if_small
-from pulseband.sources.schemas import ACTION_TABLES
+from pulseband.runtime import union_all
 from pulseband.sources.tables import KeyedTable
-from pulseband.streaming.inbox import Inbox, window_start
-from pulseband.streaming.job import StreamJob
+from pulseband.streaming.inbox import Inbox
+from pulseband.streaming.intake import Admission, window_start
+from pulseband.streaming.job import StreamJob, WatermarkedJob
 
 SERIES_SCHEMA = "metric string, bucket timestamp_ntz, value double"
 
@@ -24,43 +24,72 @@ SERIES_SCHEMA = "metric string, bucket timestamp_ntz, value double"
 MAX_DELAY = timedelta(hours=24)
 
 
-def _is_on_time() -> Column:
-    """Whether an action arrived before its bucket closed; false if it has no time."""
-    seconds = epoch_seconds("time")
-    closes = seconds - F.pmod(seconds, F.lit(BUCKET.seconds)) + (BUCKET + CHECK_DELAY).seconds
-    return F.coalesce(epoch_seconds("received_at") < closes, F.lit(False))
+class BucketJob(WatermarkedJob):
+    """A job on the buckets as they close, seven minutes after their end, with the actions received before that."""
 
+    def admission(self) -> Admission:
+        seconds = epoch_seconds("time")
+        closes = seconds - F.pmod(seconds, F.lit(BUCKET.seconds)) + (BUCKET + CHECK_DELAY).seconds
+        return Admission(epoch_seconds("received_at") < closes, BUCKET, CHECK_DELAY)
 
-def closed_buckets(inbox: Inbox) -> DataFrame:
-    """The series of the on-time actions as a stream; a bucket comes once, seven minutes after its end.
+    def closed_totals(self) -> DataFrame:
+        """Rows, users and counts per source and bucket, each once.
 
-    A stream cannot count distinct values in one step, so users are tallied first and counted after.
-    """
-    on_time = inbox.with_watermark(inbox.actions(ACTION_TABLES).where(_is_on_time()), ACTION_TABLES, CHECK_DELAY)
-    tallies = on_time.groupBy("source", F.window("event_time", "15 minutes"), "user_id").agg(*count_actions())
-    totals = tallies.groupBy("source", "window").agg(F.expr("count(user_id) AS users"), *sum_counts())
-    return to_series(totals.withColumn("bucket", window_start()))
+        A stream cannot count distinct values in one step, so users are tallied first and counted after.
+        """
+        per_user = self.intake.admitted().groupBy("source", F.window("event_time", "15 minutes"), "user_id")
+        per_bucket = per_user.agg(F.expr("count(*) AS n"), *count_actions()).groupBy("source", "window")
+        totals = per_bucket.agg(F.expr("sum(n) AS counted_rows"), F.expr("count(user_id) AS users"), *sum_counts())
+        return totals.withColumn("bucket", window_start()).drop("window")
+
+    def closed_buckets(self) -> DataFrame:
+        """The `closed_totals` as a series."""
+        return to_series(self.closed_totals())
 
 
-class ClosedBuckets(StreamJob):
+class ClosedBuckets(BucketJob):
     """Appends each complete bucket to `series`, and the actions that missed theirs to `late_actions`."""
 
+    side_table = "late_actions"
+
     def define(self) -> dict[str, DataStreamWriter]:
-        late = self.inbox.actions(self.tables).where(~_is_on_time())
-        return {
-            "series": self._append_to("series", closed_buckets(self.inbox)),
-            "late_actions": self._append_to("late_actions", late),
-        }
+        return {"series": self._append_to("series", self.closed_buckets())}
 
     def result(self) -> DataFrame:
         return self._appended("series", SERIES_SCHEMA)
 
 
+class UnaccountedRowsError(RuntimeError):
+    """The rows that a stream has read are not those that it can show."""
+
+
+class DeliveryAudit(BucketJob):
+    """Appends each complete bucket's rows and users to `bucket_counts`, and all other rows to `uncounted_actions`."""
+
+    side_table = "uncounted_actions"
+
+    def define(self) -> dict[str, DataStreamWriter]:
+        return {"bucket_counts": self._append_to("bucket_counts", self.closed_totals())}
+
+    def result(self) -> DataFrame:
+        """What became of each bucket's rows. Fails unless every row read is counted, set aside or in an open bucket."""
+        schema = "source string, bucket timestamp_ntz, counted_rows bigint, users bigint"
+        counts = self._appended("bucket_counts", schema)
+        aside, read = self.intake.set_aside(), self.intake.rows_read()
+        (total,) = counts.selectExpr("ifnull(sum(counted_rows), 0)").first()
+        shown = {"counted": total, "set aside": aside.count(), "waiting": self.intake.waiting().count()}
+        if sum(shown.values()) != read:
+            raise UnaccountedRowsError(f"Of {read} rows read, these can be shown: {shown}")
+        reasons = [F.expr(f"count_if(reason = '{reason}') AS {reason}_rows") for reason in ("late", "overtaken")]
+        counted, users = (F.expr(f"ifnull(sum({name}), 0) AS {name}") for name in ("counted_rows", "users"))
+        return union_all([counts, in_buckets(aside)]).groupBy("source", "bucket").agg(counted, *reasons, users)
+
+
 class CountryMetrics(StreamJob):
     """Keeps the six metrics per country exact, however late an action comes.
 
     With no limit on lateness nothing could ever leave Spark's state store, so each batch is a load of a
-    `MetricStore`, which keeps that history in files and reads back only the dates a batch touches.
+    `MetricStore`, which keeps that history in files and reads back only the buckets a batch touches.
     """
 
     waits_for_watermark = False
@@ -94,23 +123,22 @@ class LineMetrics(StreamJob):
         return {"line_metrics": self.inbox.stream("action_lines").writeStream.foreachBatch(self._take_in)}
 
     def _take_in(self, lines: DataFrame, batch_id: int) -> None:
-        accepted = self.lines.ingest(lines).selectExpr("source", "action_time AS time")
-        touched = broadcast_if_small(in_buckets(accepted).select("source", "bucket").distinct())
-        actions = in_buckets(self.lines.actions(self.series.dates_of(touched)))
-        self.series.upsert(metric_series(actions.join(touched, touched.columns, "left_semi")))
+        steps = self.series.steps_of(self.lines.ingest(lines).selectExpr("action_time AS bucket"))
+        self.series.upsert(metric_series(self.lines.actions(steps)))
 
     def result(self) -> DataFrame:
         return self.series.read()
 
 
-class _LiveAggregate(StreamJob):
+class _LiveAggregate(WatermarkedJob):
     """An aggregate in update mode: after each batch, the rows that changed are upserted into `table`."""
 
     waits_for_watermark = False
     table: KeyedTable
+    window_step: timedelta
 
-    def _timely(self, actions: DataFrame) -> DataFrame:
-        return self.inbox.with_watermark(actions.where(arrived_within(MAX_DELAY)), self.tables, MAX_DELAY)
+    def admission(self) -> Admission:
+        return Admission(arrived_within(MAX_DELAY), self.window_step, MAX_DELAY)
 
     def _upserting(self, changes: DataFrame) -> DataStreamWriter:
         return changes.writeStream.outputMode("update").foreachBatch(lambda rows, _: self.table.upsert(rows))
@@ -123,6 +151,8 @@ class SlidingHour(_LiveAggregate):
     """Views, likes and click-through rate per platform over one hour, starting every 15 minutes."""
 
     tables = ("feed_actions",)
+    side_table = "sliding_hour_set_aside"
+    window_step = BUCKET
 
     def __init__(self, inbox: Inbox, out_dir: str):
         super().__init__(inbox, out_dir)
@@ -131,7 +161,7 @@ class SlidingHour(_LiveAggregate):
 
     def define(self) -> dict[str, DataStreamWriter]:
         windows = (
-            self._timely(label_unknown(self.inbox.actions(self.tables), ["os"]))
+            label_unknown(self.intake.admitted(), ["os"])
             .groupBy("os", F.window("event_time", "1 hour", "15 minutes"))
             .agg(*count_actions(["views", "likes"]))
             .withColumns({"window_start": window_start(), "ctr": percent("likes", "views")})
@@ -142,6 +172,9 @@ class SlidingHour(_LiveAggregate):
 class DailyUsers(_LiveAggregate):
     """Estimated users per source, country and date. The state is one bounded sketch for each."""
 
+    side_table = "daily_users_set_aside"
+    window_step = DAY
+
     def __init__(self, inbox: Inbox, out_dir: str):
         super().__init__(inbox, out_dir)
         schema = "source string, country string, activity_date date, users bigint"
@@ -149,9 +182,8 @@ class DailyUsers(_LiveAggregate):
         self.table = KeyedTable(self.spark, f"{out_dir}/daily_users", schema, "activity_date", key)
 
     def define(self) -> dict[str, DataStreamWriter]:
-        identified = self.inbox.actions(self.tables).where("user_id IS NOT NULL")
         days = (
-            self._timely(label_unknown(identified, ["country"]))
+            label_unknown(self.intake.admitted("user_id IS NOT NULL"), ["country"])
             .groupBy("source", "country", F.window("event_time", "1 day"))
             .agg(estimated_users().alias("users"))
             .withColumn("activity_date", window_start().cast("date"))

@@ -1,9 +1,10 @@
 """Play stored tables through a streaming job, to see what it would have produced."""
 
-import math
+import time
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseband.functions.clock import epoch_seconds
@@ -13,45 +14,53 @@ from pulseband.sources.readers import read_table
 from pulseband.streaming.inbox import Inbox
 from pulseband.streaming.job import StreamJob
 
-MIN_DELIVERIES = 3
-
-# A delivery is one batch, and all of it passes through the state store, so larger tables get more of them.
-ROWS_PER_CORE_AND_DELIVERY = 5_000_000
+# With several files open at once, tasks seldom need to sort their rows by delivery.
+_OPEN_FILES = 8
 
 # Small row groups let all cores share in reading a delivery of only a few files.
 _ROW_GROUP_BYTES = 4 * 2**20
 
 
-def _cut_into_deliveries(spark: SparkSession, data_dir: str, tables: Sequence[str], path: str) -> int:
-    """Copy the tables to `table=<name>/delivery=<n>`, by equal spans of arrival; return how many there are."""
-    rows = union_all(read_table(spark, data_dir, table).withColumn("table", F.lit(table)) for table in tables)
-    span = rows.selectExpr("min(received_at) AS earliest", "max(received_at) AS latest", "count(*) AS total")
-    earliest, latest, total = span.select(epoch_seconds("earliest"), epoch_seconds("latest"), "total").fillna(0).first()
-    rows_per_delivery = ROWS_PER_CORE_AND_DELIVERY * spark.sparkContext.defaultParallelism
-    deliveries = max(MIN_DELIVERIES, math.ceil(total / rows_per_delivery))
-    delivery = F.floor((epoch_seconds("received_at") - earliest) * deliveries / (latest - earliest + 1))
-    # With several files open at once, tasks need not sort their rows by delivery.
-    with configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(MIN_DELIVERIES + 1)}):
-        writer = rows.withColumn("delivery", delivery).write.option("parquet.block.size", _ROW_GROUP_BYTES)
-        writer.partitionBy("table", "delivery").parquet(path)
-    return deliveries
+def _equal_spans(rows: DataFrame, spans: int) -> Column:
+    """The number of the span of arrival that a row lies in, as a name that sorts in that order."""
+    ends = rows.selectExpr("min(received_at) AS earliest", "max(received_at) AS latest")
+    earliest, latest = ends.select(epoch_seconds("earliest"), epoch_seconds("latest")).fillna(0).first()
+    return F.format_string("%09d", F.floor((epoch_seconds("received_at") - earliest) * spans / (latest - earliest + 1)))
 
 
-def replay(spark: SparkSession, data_dir: str, make_job: Callable[[Inbox, str], StreamJob]) -> DataFrame:
-    """The result of a job over the whole of its tables, unchanged and in the order of arrival.
+def replay(
+    spark: SparkSession,
+    data_dir: str,
+    make_job: Callable[[Inbox, str], StreamJob],
+    starts: int = 3,
+    delivery: Column | None = None,
+    landing_order: Callable[[set[str]], Sequence[str]] = sorted,
+    disorder: timedelta = timedelta(0),
+) -> DataFrame:
+    """The result of a job over the whole of its tables, unchanged.
 
-    The rows land in several deliveries. The job stops after each and resumes from its checkpoint for
-    the next, as it would when started by a scheduler.
+    The job is started `starts` times, as it would be by a scheduler, and each time finds as many new deliveries.
+    By default that is one, an equal span of arrival. Otherwise `delivery` names the delivery of a row, and
+    `landing_order` arranges those names.
     """
     work = Folder(spark, scratch_folder(spark, "replay"))
-    inbox = Inbox(spark, f"{work.path}/inbox")
+    inbox = Inbox(spark, f"{work.path}/inbox", disorder)
     job = make_job(inbox, f"{work.path}/out")
-    deliveries = _cut_into_deliveries(spark, data_dir, job.tables, f"{work.path}/waiting")
-    for number in range(deliveries):
-        for table in job.tables:
-            if work.has(files := f"waiting/table={table}/delivery={number}"):
-                work.rename(files, f"inbox/{table}/{number}")
-        more_follows = number < deliveries - 1
+    rows = union_all(read_table(spark, data_dir, table).withColumn("table", F.lit(table)) for table in job.tables)
+    writer = rows.withColumn("delivery", _equal_spans(rows, starts) if delivery is None else delivery).write
+    with configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)}):
+        writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("table", "delivery").parquet(f"{work.path}/waiting")
+
+    names = landing_order({name.removeprefix("delivery=") for name in work.names("waiting/table=*/delivery=*")})
+    first_landing = time.time_ns() // 10**6 - 1_000 * len(names)
+    for start in range(starts):
+        for number in range(start * len(names) // starts, (start + 1) * len(names) // starts):
+            for table in job.tables:
+                if work.has(files := f"waiting/table={table}/delivery={names[number]}"):
+                    work.set_time(files, first_landing + 1_000 * number)
+                    work.rename(files, f"inbox/{table}/{number:09d}")
+        more_follows = start < starts - 1
         if not more_follows:
             inbox.close()
         job.run(more_follows=more_follows)

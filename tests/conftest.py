@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
+        # The local file system already keeps a checksum beside every file.
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         # No result may depend on the session's time zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

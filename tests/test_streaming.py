@@ -1,6 +1,7 @@
 """Streams are fed delivery by delivery, and each delivery is worked off by a newly started job."""
 
 import json
+import os
 import uuid
 from pathlib import Path
 from unittest.mock import patch
@@ -16,7 +17,15 @@ from pulseband.sources.tables import DatedTable
 from pulseband.streaming.alerts import RollingAlerts
 from pulseband.streaming.health import DeduplicatedFeed, Silences, UnmatchedLikes
 from pulseband.streaming.inbox import Inbox
-from pulseband.streaming.metrics import ClosedBuckets, CountryMetrics, LineMetrics
+from pulseband.streaming.metrics import (
+    ClosedBuckets,
+    CountryMetrics,
+    DailyUsers,
+    DeliveryAudit,
+    LineMetrics,
+    SlidingHour,
+    UnaccountedRowsError,
+)
 from tests.rows import act, actions, arrow_table, catalog, listed, t
 
 
@@ -76,6 +85,51 @@ def test_files_may_land_out_of_order_within_the_declared_disorder(inbox, deliver
     assert listed(series.where("metric = 'views'"), "bucket", "value") == [(t(), 2), (t(minute=75), 1)]
 
 
+def land_backlog(inbox, deliveries):
+    """Feed files that landed a month apart, one after the other."""
+    folder = Path(inbox.path, "feed_actions")
+    folder.mkdir(parents=True)
+    for number, rows in enumerate(deliveries, start=1):
+        pq.write_table(arrow_table("feed_actions", rows), file := folder / f"{uuid.uuid4()}.parquet")
+        os.utime(file, (0, number * 30 * 86_400))
+
+
+@pytest.mark.parametrize(("batch_bytes", "batches"), [(1, 3), (10**9, 1)])
+def test_every_row_of_an_out_of_order_file_is_counted_or_set_aside(inbox, tmp_path, batch_bytes, batches):
+    inbox.disorder, inbox.batch_bytes = HOUR, batch_bytes
+    held_up = [act(t()), act(t(minute=15), 2), act(t(minute=15), 3), act(t(minute=15), delay=22 * 60), act(None)]
+    land_backlog(inbox, [[act(t())], [act(t(minute=82), delay=0)], held_up])
+    audit = DeliveryAudit(inbox, str(tmp_path / "out"))
+    inbox.close()
+    audit.run()
+    expected = [(t(), 1, 0, 1, 1), (t(minute=15), 2, 1, 0, 2), (t(minute=75), 1, 0, 0, 1)]
+    assert listed(audit.result().drop("source")) == expected
+    assert listed(audit.intake.set_aside(), "reason") == [("late",), ("no_time",), ("overtaken",)]
+    assert len(list(tmp_path.glob("out/checkpoints/intake/*/commits/[0-9]"))) == batches
+    with patch.object(audit.intake, "rows_read", return_value=8), pytest.raises(UnaccountedRowsError, match="Of 8"):
+        audit.result()
+
+
+@pytest.mark.parametrize(
+    ("job_class", "total", "counted"),
+    [(SlidingHour, "sum(views)", 12), (DailyUsers, "sum(users)", 3), (DeduplicatedFeed, "count(*)", 3)],
+)
+def test_a_watermark_drops_no_row_that_was_admitted(inbox, tmp_path, job_class, total, counted):
+    inbox.batch_bytes = 1
+    land_backlog(inbox, [[act(t(3), 1, delay=0)], [act(t(3), 2, delay=0)], [act(t(2), 3), act(t(2, 0, -1), 4)]])
+    job = job_class(inbox, str(tmp_path / "out"))
+    job.run()
+    assert listed(job.result().selectExpr(total)) == [(counted,)]
+    assert listed(job.intake.set_aside(), "user_id", "reason") == [(4, "overtaken")]
+
+
+def test_a_file_that_lacks_a_column_stops_the_stream(inbox, deliver):
+    Path(inbox.path, "feed_actions").mkdir()
+    pq.write_table(arrow_table("feed_actions", [act(t())]).drop(["action"]), f"{inbox.path}/feed_actions/thin.parquet")
+    with pytest.raises(StreamingQueryException, match=r"thin\.parquet of table feed_actions lacks .*: action"):
+        deliver(ClosedBuckets)
+
+
 def test_a_batch_that_is_delivered_again_is_not_counted_twice(deliver):
     deliver(CountryMetrics, feed_actions=[act(t())])
     with crash_after_writing(), pytest.raises(StreamingQueryException, match="lost the machine"):
