@@ -1,149 +1,115 @@
 """Search all combinations of platform, country, city and post for the segments behind an anomaly.
 
-A segment's *excess* is its amount in the anomalous bucket less its mean over the alert's history, and
-its *share* is that over the excess of the whole product. The amount is the metric's own count, with a
-user counting once per platform and city. For the click-through rate it is the likes beyond what the
-segment's views would bring at the product's usual rate, so lost views and extra likes both show. Users
-and messages belong to no one post, so those metrics are not cut by post.
-"""
+A segment's *excess* is its amount in the anomalous bucket less its mean over the alert's history. The amount is
+the metric's own count. A user counts once per bucket, in equal parts for the places they were seen in, so segments
+add up to the metric. For the click-through rate the amount is the likes beyond what the segment's views would bring
+at the product's usual rate, so lost views and extra likes both show. Users and messages belong to no one post.
 
-import math
-from collections.abc import Sequence
+The actions are read twice, for counts and for users, and everything else works on those aggregates.
+"""
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseband.functions.clock import slot_of
 from pulseband.operators import seasonal
+from pulseband.operators.cause_cover import DIMENSIONS, Anomaly, Criteria
 from pulseband.operators.causes import with_compared_buckets
 from pulseband.operators.series import (
-    bucket_totals,
+    USER_METRICS,
     count_actions,
     in_buckets,
     label_unknown,
-    metric_series,
     metric_value,
-    metrics_of_source,
     per_source,
+    source_of_metric,
+    sum_counts,
+    to_series,
 )
-from pulseband.runtime import broadcast_if_small, materialize, spread, union_all
+from pulseband.runtime import materialize, spread, store, supply_package, union_all
+from pulseband.skew import lookup
 
 _ALERT = ["metric", "alert_bucket", "history_values"]
 _PLACE = ["os", "country", "city"]
-_DIMENSIONS = [*_PLACE, "post_id"]
+_FINDINGS = (
+    "metric string, bucket timestamp_ntz, position int, finding string, os string, country string, city string, "
+    "post_id string, excess double, usual_share double, whole_excess double"
+)
 
-# The ways to cut by platform and place. A city is known only together with its country.
-_CUTS = [[*platform, *place] for platform in ([], ["os"]) for place in ([], ["country"], ["country", "city"])]
 
-_EVERYWHERE = "os IS NULL AND country IS NULL"
-_EXCESS = "now - usual - rate * (views_now - views_usual)"
+def _cells(actions: DataFrame) -> DataFrame:
+    """Per source, bucket and place: the counts of each post, and in a row without post the users."""
+    rows = in_buckets(label_unknown(actions, _PLACE))
+    sightings = rows.where("user_id IS NOT NULL").select("source", "bucket", "user_id", *_PLACE).distinct()
+    part = 1 / F.count("*").over(Window.partitionBy("source", "bucket", "user_id"))
+    users = sightings.withColumn("part", part).groupBy("source", "bucket", *_PLACE).agg(F.sum("part").alias("users"))
+    cells = union_all([per_source(rows, ["bucket", *DIMENSIONS], count_actions()), users])
+    return store(cells.fillna(0, ["users", "views", "likes", "messages"]), "cells")
 
 
-def _amounts(totals: DataFrame) -> DataFrame:
+def _amounts(rows: DataFrame) -> DataFrame:
     amount = F.when(F.expr("metric = 'ctr'"), F.col("likes")).otherwise(metric_value())
-    by_metric = totals.withColumn("metric", metrics_of_source())
-    return by_metric.withColumns({"amount": amount, "views": F.expr("if(metric = 'ctr', views, 0)")})
+    return rows.withColumns({"amount": amount, "views": F.expr("if(metric = 'ctr', views, 0)")})
 
 
-def _post_amounts(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    counts = per_source(rows, ["bucket", "post_id", *keys], count_actions())
-    return _amounts(counts.withColumn("users", F.lit(0))).where("amount + views > 0")
-
-
-def _compare(amounts: DataFrame, cuts: Sequence[Sequence[str]]) -> DataFrame:
-    """Per alert and segment of every cut: the amounts now and as usual. The last cut is the finest."""
-    return amounts.groupingSets([[*_ALERT, *cut] for cut in cuts], *_ALERT, *cuts[-1]).agg(
-        F.expr("sum(if(back = 0, amount, 0)) AS now"),
+def _compare(amounts: DataFrame, by: list[str]) -> DataFrame:
+    """Per alert and group: its `excess`, the `variance` of that by counting noise, and its `usual` amount."""
+    return amounts.groupBy(*_ALERT, *by).agg(
+        F.expr("sum((amount - rate * views) * if(back = 0, 1, -1 / history_values)) AS excess"),
         F.expr("sum(if(back > 0, amount, 0)) / history_values AS usual"),
-        F.expr("sum(if(back = 0, views, 0)) AS views_now"),
-        F.expr("sum(if(back > 0, views, 0)) / history_values AS views_usual"),
+        F.expr("sum(if(back > 0, amount + rate * rate * views, 0)) / history_values AS variance"),
+        F.expr("sum(if(back = 0, amount + views, 0)) AS volume"),
+        F.expr("count_if(back > 0 AND amount + views > 0) AS days_seen"),
     )
 
 
-def _post_segments(actions: DataFrame, compared: DataFrame, whole: DataFrame, min_share: float) -> DataFrame:
-    """`_compare` for the cuts that include the post, leaving out posts that cannot have `min_share`.
+def _notable_posts(cells: DataFrame, compared: DataFrame, criteria: Criteria) -> DataFrame:
+    """Per alert, the posts whose change is more than the daily coming and going of posts.
 
-    Posts are too many to cross with all places. But no part of a post can gain more than the post has, or
-    lose more than it usually has, so most posts are ruled out by their totals.
+    Such a post has changed beyond noise, and was there on every day of the history or outgrew the usual top post.
     """
-    rows = in_buckets(actions.where("post_id IS NOT NULL"))
-    reach = "if(whole_excess > 0, now + rate * views_usual, usual + rate * views_now)"
-    suspects = (
-        _compare(_post_amounts(rows).join(compared, ["metric", "bucket"]), [["post_id"]])
-        .join(whole, _ALERT)
-        .where(f"try_divide({reach}, abs(whole_excess)) >= {min_share}")
-    )
-    wanted = with_compared_buckets(materialize(suspects.select(*_ALERT, "post_id")))
-    cells = wanted.select("bucket", "post_id").distinct()
-    amounts = _post_amounts(rows.join(broadcast_if_small(cells), cells.columns), _PLACE)
-    return _compare(amounts.join(wanted, ["metric", "bucket", "post_id"]), [[*cut, "post_id"] for cut in _CUTS])
-
-
-def _segments(actions: DataFrame, alerts: DataFrame, min_share: float) -> DataFrame:
-    """Every segment of every alert that can have `min_share`, with its excess, share and usual_share."""
-    compared = broadcast_if_small(with_compared_buckets(alerts))
-    # An alert and its history share their slot, so each task can finish its alerts before the next shuffle.
-    totals = spread(bucket_totals(actions, _PLACE), slot_of("bucket"))
-    places = materialize(_compare(_amounts(totals).join(compared, ["metric", "bucket"]), _CUTS))
-    whole = broadcast_if_small(
-        places.where(_EVERYWHERE)
-        .withColumn("rate", F.expr("ifnull(try_divide(usual, views_usual), 0)"))
-        .selectExpr(*_ALERT, "rate", f"{_EXCESS} AS whole_excess", "usual AS whole_usual")
-    )
-    return (
-        union_all([places, _post_segments(actions, compared, whole, min_share)])
-        .join(whole, _ALERT)
-        .withColumn("excess", F.expr(_EXCESS))
-        .withColumn("share", F.expr("try_divide(excess, whole_excess)"))
-        .withColumn("usual_share", F.expr("ifnull(try_divide(usual, whole_usual), 0)"))
-    )
-
-
-def _smallest_sets(candidates: DataFrame, explained: float, most: int) -> DataFrame:
-    """Per alert, the fewest candidates of one cut that reach `explained`, or else the whole product (cut 0)."""
-    cut = " + ".join(f"if({name} IS NULL, 0, {2**bit})" for bit, name in enumerate(_DIMENSIONS))
-    of_cut = Window.partitionBy(*_ALERT, "cut")
-    largest_first = of_cut.orderBy(F.desc("share"), *_DIMENSIONS)
-    of_set = {
-        "size": F.count("*").over(of_cut),
-        "reached": F.max("reached").over(of_cut),
-        "breadth": F.round(F.sum("usual_share").over(of_cut), 9),
-    }
-    sets = (
-        candidates.withColumn("cut", F.expr(cut))
-        .withColumn("position", F.row_number().over(largest_first))
-        .where(f"position <= {most}")
-        .withColumn("reached", F.round(F.sum("share").over(largest_first), 9))
-        .where(f"position = 1 OR round(reached - share, 8) < {explained}")
-        .withColumns(of_set)
-        .where(f"cut = 0 OR reached >= {explained}")
-    )
-    best_first = Window.partitionBy(*_ALERT).orderBy(F.expr("cut = 0"), "size", "breadth", "cut")
-    return sets.withColumn("choice", F.rank().over(best_first)).where("choice = 1")
-
-
-def search_causes(
-    actions: DataFrame,
-    settings: DataFrame,
-    explained: float = 0.75,
-    min_share: float = 0.1,
-    min_lift: float = 1.25,
-    min_sigmas: float = 2,
-) -> DataFrame:
-    """For each seasonal anomaly, the smallest set of segments of one cut with `explained` of its excess.
-
-    A segment can be a cause if it has `min_share` of the excess, `min_lift` times its usual share of the
-    metric, and an excess beyond `min_sigmas` of counting noise. Among sets of equal size the narrowest
-    wins. If there is none the change is general, and the one row returned is the whole product. A
-    dimension that plays no part is '*', or null for post_id.
+    posts = cells.where("post_id IS NOT NULL").groupBy("source", "bucket", "post_id", "users").agg(*sum_counts())
+    by_post = compared.where(f"metric NOT IN {USER_METRICS}")
+    amounts = _amounts(lookup(posts, by_post, ["source", "bucket"], ["post_id"]))
+    tops = amounts.where("back > 0").groupBy(*_ALERT, "back").agg(F.expr("max(amount + views) AS top"))
+    usual_tops = tops.groupBy(_ALERT).agg(F.expr("sum(top) / history_values AS usual_top"))
+    changed = _compare(amounts, ["post_id"]).where(f"abs(excess) > {criteria.min_sigmas} * sqrt(variance + 1)")
+    top = "ifnull(usual_top, 0)"
+    outgrew = f"volume > {criteria.min_lift} * {top} + {criteria.min_sigmas} * sqrt({top})"
+    notable = changed.join(usual_tops, _ALERT, "left").where(f"days_seen = history_values OR {outgrew}")
+    return notable.select(*_ALERT, "post_id", F.col("post_id").cast("string").alias("notable"))
+
+
+def search_causes(actions: DataFrame, settings: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
+    """For each seasonal anomaly, the few segments that account for it, numbered by `position`.
+
+    Segments of any cuts are added greedily, as many as it takes. Where they overlap, each row has only the `excess`
+    and `share` that the earlier ones left. A dimension that plays no part is '*', or null for post_id. If segments
+    do not suffice, a last row holds the rest. Its `finding` is not 'segment' but 'general' if the rest has clearly
+    and evenly changed, and 'unexplained' if it is uneven or within counting noise.
     """
-    actions = label_unknown(actions, _PLACE)
-    verdicts = seasonal.backtest(metric_series(actions), settings)
-    segments = _segments(actions, verdicts.where("is_anomaly").select("metric", "bucket", "history_values"), min_share)
-    stands_out = f"share >= greatest({min_share}, {min_lift} * usual_share)"
-    beyond_noise = f"abs(excess) > {min_sigmas} * sqrt(usual + 1)"
-    candidates = segments.where(f"({_EVERYWHERE} AND post_id IS NULL) OR ({stands_out} AND {beyond_noise})")
-    # As each has min_share, this many candidates always suffice, so no set is lost by looking no further.
-    chosen = _smallest_sets(candidates, explained, most=math.ceil(explained / min_share)).fillna("*", _PLACE)
-    figures = ["excess", "share", "usual_share"]
-    return chosen.selectExpr("metric", "alert_bucket AS bucket", "position", *_DIMENSIONS, *figures)
+    supply_package(actions.sparkSession)
+    cells = _cells(actions)
+    totals = materialize(cells.groupBy("source", "bucket").agg(F.expr("rint(sum(users)) AS users"), *sum_counts()))
+    verdicts = seasonal.backtest(to_series(totals), settings)
+    alerts = verdicts.where("is_anomaly").select("metric", "bucket", "history_values")
+    compared = with_compared_buckets(alerts).withColumn("source", source_of_metric()).join(totals, ["source", "bucket"])
+    of_alert = Window.partitionBy(_ALERT)
+    is_ctr_history = F.expr("metric = 'ctr' AND back > 0")
+    likes, views = (F.sum(F.when(is_ctr_history, F.col(name))).over(of_alert) for name in ("likes", "views"))
+    rate = F.zeroifnull(F.try_divide(likes, views)).alias("rate")
+    compared = materialize(compared.select("source", "bucket", *_ALERT, "back", rate))
+
+    amounts = _amounts(lookup(cells, compared, ["source", "bucket"], DIMENSIONS))
+    amounts = amounts.where("amount + views > 0 OR back = 0")
+    amounts = lookup(amounts, _notable_posts(cells, compared, criteria), [*_ALERT, "post_id"], _PLACE, "left")
+    changes = _compare(amounts.withColumn("post_id", F.col("notable")), DIMENSIONS)
+
+    def explain(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        anomaly = Anomaly(rows, criteria)
+        findings = enumerate(anomaly.explain(), start=1)
+        return pd.DataFrame((*key, position, *row, anomaly.whole_excess) for position, row in findings)
+
+    found = spread(changes, *_ALERT[:2]).groupBy(_ALERT[:2]).applyInPandas(explain, _FINDINGS).fillna("*", _PLACE)
+    figures = "excess", "try_divide(excess, whole_excess) AS share", "usual_share", "whole_excess"
+    return found.selectExpr("metric", "bucket", "position", "finding", *_PLACE, "bigint(post_id) AS post_id", *figures)

@@ -12,7 +12,7 @@ from tests.rows import act, actions, catalog, listed, t
 PLACES = [
     {"os": os, "country": country, "city": city} for os, country, city in product(["ios", "web"], "ABC", ["x", "y"])
 ]
-LOST_SLICE, VIRAL_POST, TWO_CITIES, GENERAL_SURGE, LOCAL_POST, CALM = range(6)
+LOST_SLICE, VIRAL_POST, TWO_CITIES, GENERAL_SURGE, LOCAL_POST, CALM, POST_AND_CITY = range(7)
 
 
 def traffic(day, hour):
@@ -28,6 +28,9 @@ def traffic(day, hour):
                 views = {post: 3 * count for post, count in views.items()}
             if hour == LOCAL_POST and (place["os"], place["country"]) == ("ios", "A"):
                 views[5] += 60
+            if hour == POST_AND_CITY:
+                surge = 6 if place["country"] + place["city"] == "Bx" else 1
+                views = {post: surge * count for post, count in views.items()} | {99: 20}
         for post, count in views.items():
             yield from [act(t(day, hour), user=100 * number + post, post=post, **place)] * count
         yield from (act(t(day, hour), user=None, action="like", post=post, **place) for post in range(12))
@@ -35,7 +38,7 @@ def traffic(day, hour):
 
 @pytest.fixture(scope="module")
 def inputs(spark):
-    feed = [row for day, hour in product(range(5), range(6)) for row in traffic(day, hour)]
+    feed = [row for day, hour in product(range(5), range(7)) for row in traffic(day, hour)]
     return actions(spark, feed), catalog(spark, "views", "ctr", "feed_users")
 
 
@@ -55,6 +58,7 @@ def found(inputs):
         ("views", TWO_CITIES, {("*", "A", "x", None), ("*", "C", "y", None)}),
         ("views", GENERAL_SURGE, {("*", "*", "*", None)}),
         ("views", LOCAL_POST, {("ios", "A", "*", 5)}),
+        ("views", POST_AND_CITY, {("*", "*", "*", 99), ("*", "B", "x", None)}),
     ],
 )
 def test_the_planted_cause_is_found(found, metric, hour, causes):
@@ -69,3 +73,31 @@ def test_every_anomaly_and_nothing_else_is_explained(inputs, found):
     anomalies = listed(seasonal.backtest(metric_series(rows), settings).where("is_anomaly"), "metric", "bucket")
     assert ("views", t(4, CALM)) not in anomalies
     assert sorted((row.metric, row.bucket) for row in found if row.position == 1) == anomalies
+
+
+def test_a_general_change_is_told_from_named_segments(found):
+    findings = {(row.bucket.hour, row.finding) for row in found if row.metric == "views" and row.bucket >= t(4)}
+    assert {hour for hour, finding in findings if finding != "segment"} == {GENERAL_SURGE}
+    assert (GENERAL_SURGE, "general") in findings
+    assert {row.finding for row in found if row.whole_excess == 0} == {"unexplained"}
+
+
+def test_twelve_of_48_cities_are_all_named_however_they_fall_into_countries(spark):
+    cities = list(product("ABCD", "abcdefghijkl"))
+    surging = {0: cities[::4], 1: cities[:6] + cities[12:16] + cities[24:26]}
+    feed = [
+        act(t(day, hour), country=country, city=city)
+        for day, hour, (country, city) in product(range(3), surging, cities)
+        for _ in range(30 if day == 2 and (country, city) in surging[hour] else 10)
+    ]
+    found = search_causes(actions(spark, feed), catalog(spark)).where("whole_excess != 0")
+    expected = [(t(2, hour), "*", *city, None, 20) for hour, own in surging.items() for city in own]
+    assert listed(found, "bucket", "os", "country", "city", "post_id", "excess") == expected
+
+
+def test_the_excess_of_users_is_that_of_the_metric_although_they_move_between_places(spark):
+    feed = [act(t(day), user, city=city) for day in range(3) for user in range(20) for city in "xy"[: 1 + day % 2]]
+    feed += [act(t(2), user, country="B", os=os) for user in range(100, 130) for os in ("ios", "web", None)]
+    found = search_causes(actions(spark, feed), catalog(spark, "feed_users")).where("whole_excess != 0")
+    expected = [(t(2), "*", "B", pytest.approx(30), 30)]
+    assert listed(found, "bucket", "os", "country", "excess", "whole_excess") == expected
