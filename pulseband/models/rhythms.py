@@ -5,7 +5,7 @@ farthest point and sums in fixed point, so the same cities always get the same,
 Each iteration is one Spark aggregation that returns a row per cluster.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pulseband.runtime import materialize
@@ -41,27 +41,39 @@ def _assign(profiles: DataFrame, centres: list[Profile]) -> DataFrame:
     )
 
 
-def _next_centres(assigned: DataFrame, clusters: int) -> list[Profile]:
-    """The mean of each cluster in use, and the city farthest from its centre while there are too few."""
+def _summarize(assigned: DataFrame) -> list[Row]:
+    """Per cluster in use: its mean, its farthest profile, and a hash of which cities are its members."""
     means = ", ".join(f"double(avg(CAST(profile[{hour}] AS DECIMAL(18, 16))))" for hour in _HOURS)
     summaries = assigned.groupBy("cluster").agg(
         F.expr(f"array({means}) AS mean"),
         F.expr("max(struct(distance, profile)) AS farthest"),
         F.expr("min(profile) != max(profile) AS mixed"),
+        F.expr("bit_xor(xxhash64(country, city)) AS members"),
     )
-    in_use = sorted(summaries.collect(), key=lambda summary: summary.cluster)
+    return sorted(summaries.collect(), key=lambda summary: summary.cluster)
+
+
+def _next_centres(in_use: list[Row], clusters: int) -> list[Profile]:
+    """The mean of each cluster in use, and the city farthest from its centre while there are too few."""
     centres = [summary.mean for summary in in_use]
     outliers = [summary.farthest for summary in in_use if summary.mixed]
     return [*centres, max(outliers).profile] if outliers and len(centres) < clusters else centres
 
 
 def cluster_cities(actions: DataFrame, clusters: int = 4, min_rows: int = 100) -> DataFrame:
-    """Cluster the cities with at least `min_rows` rows by their shares of rows per hour of the day."""
+    """Cluster the cities with at least `min_rows` rows by their shares of rows per hour of the day.
+
+    It stops when no city changes its cluster, and fails if rounding makes the assignments go round in a cycle.
+    """
     profiles = materialize(_profiles(actions, min_rows))
-    centres = [[1 / len(_HOURS) for _ in _HOURS]]
+    centres, seen = [[1 / len(_HOURS) for _ in _HOURS]], []
     while True:
         assigned = _assign(profiles, centres)
-        moved = _next_centres(assigned, clusters)
-        if moved in ([], centres):
+        in_use = _summarize(assigned)
+        assignment = [(summary.cluster, summary.members) for summary in in_use]
+        if not in_use or assignment in seen[-1:]:
             return assigned.drop("profile")
-        centres = moved
+        if assignment in seen:
+            period = len(seen) - seen.index(assignment)
+            raise RuntimeError(f"The clusters do not settle: they repeat every {period} passes.")
+        centres, seen = _next_centres(in_use, clusters), [*seen, assignment]

@@ -1,12 +1,11 @@
 """Detectors that carry something forward from reading to reading: growth, memory, sums or exclusions."""
 
 import math
-import statistics
-from collections import deque
 from collections.abc import Sequence
 from fractions import Fraction
 from itertools import groupby
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,30 +102,30 @@ def clean_history_backtest(series: DataFrame, settings: DataFrame, min_history:
     nine days at a time.
     """
 
-    def exact_fences(history, k):
-        q1, _, q3 = statistics.quantiles(history, method="inclusive") if len(history) > 1 else history * 3
-        reach = k * Fraction(q3 - q1)
-        return round(Fraction(q1) - reach), round(Fraction(q3) + reach)
+    def bands(history, sizes, k, smooth_slots):
+        """The smoothed fences of all slots that have history; the columns of `history` are sorted, NaN last."""
+        slots = np.arange(len(sizes))
+        q1, q3 = (sum(history[((sizes - 1) * number + at) // 4, slots] for at in range(4)) / 4 for number in (1, 3))
+        reach = (q3 - q1) * k.numerator / k.denominator
+        sums = np.cumsum(np.pad(np.rint([q1 - reach, q3 + reach]), ((0, 0), (1, 0))), axis=1)
+        widths = np.minimum(slots + 1, smooth_slots)
+        return np.rint((sums[:, 1:] - sums[:, slots + 1 - widths]) / widths) + 0.0
 
     def judge_days(readings):
         kept = {}
         for day, rows in groupby(readings, key=lambda row: row[0] // SLOTS_PER_DAY):
             steps, values, (k, *_), (smooth_slots, *_) = zip(*rows)
-            today = {step % SLOTS_PER_DAY: value for step, value in zip(steps, values)}
             kept = {earlier: slots for earlier, slots in kept.items() if day - earlier <= HISTORY_DAYS}
-            k, last_fences = Fraction(str(k)), deque(maxlen=smooth_slots)
-            for slot in range(SLOTS_PER_DAY):
-                history = [slots[slot] for slots in kept.values() if slot in slots]
-                if history:
-                    last_fences.append(exact_fences(history, k))
-                if history and slot in today:
-                    low, high = (round(sum(side) / len(side)) for side in zip(*last_fences))
-                    value = today[slot]
-                    excluded = len(history) >= min_history and not low < value < high
-                    yield day * SLOTS_PER_DAY + slot, value / 100, len(history), low / 100, high / 100, excluded
-                    if excluded:
-                        del today[slot]
-            kept[day] = today
+            history = np.sort(np.reshape([*kept.values()], (-1, SLOTS_PER_DAY)), axis=0)
+            kept[day] = today = np.full(SLOTS_PER_DAY, np.nan)
+            today[np.mod(steps, SLOTS_PER_DAY)] = values
+            slots = np.flatnonzero(sizes := np.isfinite(history).sum(axis=0))
+            value, sizes = today[slots], sizes[slots]
+            low, high = bands(history[:, slots], sizes, Fraction(str(k)), smooth_slots)
+            excluded = (sizes >= min_history) & ((value <= low) | (value >= high))
+            today[slots[excluded]] = np.nan
+            columns = day * SLOTS_PER_DAY + slots, value / 100, sizes, low / 100, high / 100, excluded
+            yield from zip(*(column[np.isfinite(value)].tolist() for column in columns))
 
     readings = (
         series.where("value IS NOT NULL")

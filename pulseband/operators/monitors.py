@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from pulseband.operators import seasonal
 from pulseband.operators.series import USER_METRICS, bucket_totals, source_of_metric, to_series
-from pulseband.runtime import broadcast_if_small, materialize
+from pulseband.runtime import materialize
+from pulseband.skew import lookup
 
 FILTERS = ("os", "country", "city")
 
@@ -35,12 +36,10 @@ def _watched_series(actions: DataFrame, watches: DataFrame) -> DataFrame:
         .join(watches.groupBy("source", "scope", "scope_id").agg(needs_users), ["source", "scope"])
         .select("origin", "scope_id", "needs_users")
     )
-    matching = (
-        actions.withColumn("origin", F.struct("source", *FILTERS))
-        .join(broadcast_if_small(scopes_of_origin), "origin")
-        # Where nobody watches users they need not be told apart, and the rows collapse before the shuffle.
-        .withColumn("user_id", F.expr("if(needs_users OR user_id IS NULL, user_id, 0)"))
-    )
+    with_origin = actions.withColumn("origin", F.struct("source", *FILTERS))
+    matching = lookup(with_origin, scopes_of_origin, ["origin"], spread_by=["time", "user_id"])
+    # Where nobody watches users they need not be told apart, and the rows collapse before the shuffle.
+    matching = matching.withColumn("user_id", F.expr("if(needs_users OR user_id IS NULL, user_id, 0)"))
     series = to_series(bucket_totals(matching, ["scope_id"]), ["scope_id"])
     return series.join(watches, ["scope_id", "metric"], "left_semi")
 

@@ -14,6 +14,7 @@ from pulseband.functions.clock import (
     arrived_within,
     bucket_at,
     bucket_of,
+    epoch_seconds,
     step_of,
 )
 from pulseband.operators.series import (
@@ -27,7 +28,8 @@ from pulseband.operators.series import (
     metrics_of_source,
     per_source,
 )
-from pulseband.runtime import broadcast_if_small
+from pulseband.runtime import materialize
+from pulseband.skew import lookup, prefix_scan
 
 # There is no event id: rows that agree in all of these are deliveries of one action.
 ACTION_IDENTITY = ("source", "time", "user_id", "post_id", "action", "os", "country", "city")
@@ -106,6 +108,7 @@ def bucket_completeness(actions: DataFrame, settled_percent: int = 99) -> DataFr
 
     `settled_at` is an exact order statistic, found without sorting any bucket's rows: a first pass
     counts arrivals per minute, and a second looks only into the minute in which the share is reached.
+    Each second of it, a million distinct times at most, is sorted on its own.
     """
     arrivals = in_buckets(actions).withColumn("minute", bucket_of("received_at", MINUTE))
     of_bucket = Window.partitionBy("source", "bucket")
@@ -122,12 +125,9 @@ def bucket_completeness(actions: DataFrame, settled_percent: int = 99) -> DataFr
         .where("lacking BETWEEN 1 AND count")
         .drop("count", "earlier")
     )
-    return (
-        arrivals.join(broadcast_if_small(settling_minutes), ["source", "bucket", "minute"])
-        .groupBy("source", "bucket", *totals, "lacking", "received_at")
-        .count()
-        .withColumn("reached", F.sum("count").over(of_bucket.orderBy("received_at")))
-        .where("reached >= lacking")
-        .groupBy("source", "bucket", *totals)
-        .agg(F.expr("min(received_at) AS settled_at"))
-    )
+    in_that_minute = lookup(arrivals, settling_minutes, ["source", "bucket", "minute"], ["received_at", "user_id"])
+    instants = materialize(in_that_minute.groupBy("source", "bucket", *totals, "lacking", "received_at").count())
+    second, earlier = epoch_seconds("received_at"), {"earlier": F.col("count")}
+    settled = prefix_scan(instants, ["source", "bucket"], second, ["received_at"], earlier)
+    settled = settled.where("lacking - earlier BETWEEN 1 AND count")
+    return settled.select("source", "bucket", *totals, F.col("received_at").alias("settled_at"))

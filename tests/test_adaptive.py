@@ -4,7 +4,7 @@ import pandas as pd
 import pytest
 
 from pulseband.functions.clock import BUCKET
-from pulseband.operators import adaptive
+from pulseband.operators import adaptive, seasonal
 from pulseband.runtime import configured
 from tests import by_hand
 from tests.rows import catalog, frame, listed, series, t
@@ -68,6 +68,14 @@ def test_clean_history_equals_exact_fractions(spark):
     assert listed(adaptive.clean_history_backtest(series(spark, values), settings)) == expected
 
 
+def test_clean_history_agrees_with_the_plain_backtest_up_to_its_first_exclusion(spark):
+    inputs = series(spark, by_hand.patchy_series(seed=3, days=12)), catalog(spark, seasonal_k=1.125, smooth_slots=7)
+    clean = adaptive.clean_history_backtest(*inputs)
+    until = f"date(bucket) <= '{listed(clean.where('excluded'), 'bucket')[0][0].date()}'"
+    columns = "bucket", "lower_bound", "upper_bound", "is_anomaly", "history_values"
+    assert listed(clean.where(until), *columns) == listed(seasonal.backtest(*inputs).where(until), *columns)
+
+
 def test_growth_scales_the_band_by_earlier_readings_only(spark):
     scaled = adaptive.scale_with_growth(banded(spark, [(0, -1, 1), (15, 5, 15), (1000, 0.01, 0.03)]))
     assert listed(scaled, "bucket", "factor", "lower_bound", "upper_bound") == [
