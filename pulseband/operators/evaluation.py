@@ -34,7 +34,7 @@ def run_detectors(series: DataFrame, settings: DataFrame, detectors: Iterable[st
     return _verdicts(materialize(series), settings, detectors)
 
 
-def _ticket_spans(tickets: DataFrame) -> DataFrame:
+def ticket_spans(tickets: DataFrame) -> DataFrame:
     """The tickets that end after they start, with the first and last bucket that they overlap."""
     return (
         tickets.where("ended_at > started_at")
@@ -46,7 +46,7 @@ def _ticket_spans(tickets: DataFrame) -> DataFrame:
 def with_ticketed(rows: DataFrame, tickets: DataFrame) -> DataFrame:
     """Add `ticketed`: whether a closed ticket for the row's metric overlaps its bucket."""
     reach = F.max("last_bucket").over(Window.partitionBy("metric").orderBy("first_bucket"))
-    coverage = _ticket_spans(tickets).select("metric", F.col("first_bucket").alias("bucket"), reach.alias("reach"))
+    coverage = ticket_spans(tickets).select("metric", F.col("first_bucket").alias("bucket"), reach.alias("reach"))
     covered = as_of_join(rows, coverage.distinct(), ["metric"], "bucket")
     return covered.selectExpr(*rows.columns, "ifnull(bucket <= reach, false) AS ticketed")
 
@@ -124,7 +124,7 @@ def detection_delays(
     anomalies = run_detectors(series, settings, detectors).where("is_anomaly").withColumn("number", number)
     firsts = anomalies.selectExpr(*keys, "bucket AS first_bucket", "number AS first_number", "bucket AS caught_in")
     lasts = anomalies.selectExpr(*keys, "bucket AS last_bucket", "number AS last_number")
-    spans = _ticket_spans(tickets).withColumn("detector", F.explode(F.lit(list(detectors))))
+    spans = ticket_spans(tickets).withColumn("detector", F.explode(F.lit(list(detectors))))
     spans = as_of_join(as_of_join(spans, firsts, keys, "first_bucket", forward=True), lasts, keys, "last_bucket")
     outcome = {
         "anomalies": F.expr("ifnull(last_number - first_number + 1, 0)"),

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseband.operators import evaluation
+from pulseband.operators import evaluation, impact
 from pulseband.plans.backtests import seasonal_backtest
 from pulseband.plans.metrics import metric_series
-from pulseband.sources.readers import read_catalog, read_table
+from pulseband.sources.readers import read_actions, read_catalog, read_table
 
 
 def _series_catalog_tickets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -46,3 +46,8 @@ def band_width_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def missed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seasonal anomalies that no run judged, because theirs was skipped or late."""
     return evaluation.unchecked_anomalies(seasonal_backtest(spark, data_dir), read_table(spark, data_dir, "check_runs"))
+
+
+def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The views, likes or messages that each country lost or gained in each logged incident."""
+    return impact.incident_impact(read_actions(spark, data_dir), read_table(spark, data_dir, "incident_tickets"))
