@@ -15,6 +15,9 @@ _CUTS = sorted((os + place + post for os in ((), (0,)) for place in ((), (1,), (
 # make up more than this much of where it is said to be.
 _QUIET = 0.25
 
+# The bar for a single question. That for picking among all segments is higher, since some stand out by chance.
+_PLAIN_SIGMAS = 1.5
+
 _ROUNDING = 1e-9
 
 
@@ -27,7 +30,7 @@ class Criteria:
 
     explained: float = 0.75
     min_lift: float = 1.25
-    min_sigmas: float = 2.0
+    min_sigmas: float = 3.0
 
 
 class Anomaly:
@@ -38,7 +41,11 @@ class Anomaly:
         self.whole_excess = round(cells["excess"].sum(), 9)
         self._excess = cells["excess"].to_numpy() * np.sign(self.whole_excess)
         self._usual_share = cells["usual"].to_numpy() / (cells["usual"].sum() or 1)
-        self._variance = cells["variance"].to_numpy()
+        # Noise grows with a general rise.
+        self._variance = cells["variance"].to_numpy() * (1 + max(self.whole_excess, 0) / (cells["usual"].sum() or 1))
+        # Actions come in bursts, so even a segment that is usually empty varies by about one burst.
+        ordinary = cells["post_id"].isna().to_numpy()
+        self._burst = max(cells["variance"].to_numpy() @ ordinary / (cells["usual"].to_numpy() @ ordinary or 1), 1)
         os, country, city, post = (pd.factorize(column, sort=True)[0] for column in self._names.T)
         self._parts = np.array([os, country, pd.factorize(country * len(cells) + city, sort=True)[0], post + 1])
 
@@ -63,24 +70,30 @@ class Anomaly:
             yield "segment", *names, *self._figures(cells)
             rest, covered, last = rest & ~cells, covered + excess, excess if covered < enough else last
         if covered < enough or not self.whole_excess:
-            is_general = self._excess[rest].sum() > self._noise(self._variance[rest].sum()) and self._is_even(rest, ())
-            yield "general" if is_general else "unexplained", *[None] * len(DIMENSIONS), *self._figures(rest)
+            yield self._finding(rest), *[None] * len(DIMENSIONS), *self._figures(rest)
+
+    def _finding(self, rest: np.ndarray) -> str:
+        if self._excess[rest].sum() <= _PLAIN_SIGMAS * self._noise(self._variance[rest].sum()):
+            return "noise"
+        return "general" if self._is_even(rest, ()) else "unexplained"
 
     def _figures(self, cells: np.ndarray) -> tuple[float, float]:
         return self._excess[cells].sum() * np.sign(self.whole_excess), self._usual_share[cells].sum()
 
     def _noise(self, variance: np.ndarray) -> np.ndarray:
-        return self._criteria.min_sigmas * np.sqrt(variance + 1)
+        return np.sqrt(variance + self._burst**2)
 
     def _sums(self, groups: np.ndarray, cells: np.ndarray) -> list[np.ndarray]:
         figures = self._excess, self._usual_share, self._variance
-        return [np.bincount(groups.ravel(), np.resize(figure * cells, groups.size)) for figure in figures]
+        repeats = groups.size // len(cells)
+        return [np.bincount(groups.ravel(), np.tile(figure * cells, repeats)) for figure in figures]
 
     def _next_segment(self, rest: np.ndarray) -> tuple[tuple, np.ndarray] | None:
         """Of the segments that stand out in the `rest` and have changed throughout, the one furthest beyond noise."""
         excess, usual_share, variance = self._sums(self._segments, rest)
         due = usual_share * abs(self.whole_excess)
-        stands_out = (excess >= self._criteria.min_lift * due) & (excess - due > self._noise(variance))
+        stands_out = excess - due > self._criteria.min_sigmas * self._noise(variance)
+        stands_out &= excess >= self._criteria.min_lift * due
         candidates = np.flatnonzero(stands_out[1:]) + 1
         surprise = np.round(excess[candidates] ** 2 / (2 * variance + excess)[candidates], 9)
         for segment in candidates[np.argsort(-surprise, kind="stable")]:
@@ -95,7 +108,7 @@ class Anomaly:
         for parts in np.delete(self._parts, list(cut), axis=0):
             excess, usual, variance = self._sums(parts, cells)
             due = excess.sum() * usual / (usual.sum() or 1)
-            is_quiet = (excess < _QUIET * due) & (due - excess > self._noise(variance))
+            is_quiet = (excess < _QUIET * due) & (due - excess > _PLAIN_SIGMAS * self._noise(variance))
             if usual[is_quiet].sum() > _QUIET * usual.sum():
                 return False
         return True

@@ -53,11 +53,20 @@ def _amounts(rows: DataFrame) -> DataFrame:
 
 
 def _compare(amounts: DataFrame, by: list[str]) -> DataFrame:
-    """Per alert and group: its `excess`, the `variance` of that by counting noise, and its `usual` amount."""
+    """Per alert and group, from one row for each day: its `excess`, its `usual` amount and its `variance`.
+
+    That is how much it varied from day to day, but at least what counting alone would cause.
+    """
+    net = "(amount - rate * views)"
+
+    def usual(figure: str) -> str:
+        return f"sum(if(back > 0, {figure}, 0)) / history_values"
+
+    day_to_day = f"{usual(f'{net} * {net}')} - pow({usual(net)}, 2)"
     return amounts.groupBy(*_ALERT, *by).agg(
-        F.expr("sum((amount - rate * views) * if(back = 0, 1, -1 / history_values)) AS excess"),
-        F.expr("sum(if(back > 0, amount, 0)) / history_values AS usual"),
-        F.expr("sum(if(back > 0, amount + rate * rate * views, 0)) / history_values AS variance"),
+        F.expr(f"sum(if(back = 0, {net}, 0)) - {usual(net)} AS excess"),
+        F.expr(f"{usual('amount')} AS usual"),
+        F.expr(f"greatest({usual('amount + rate * rate * views')}, {day_to_day}) AS variance"),
         F.expr("sum(if(back = 0, amount + views, 0)) AS volume"),
         F.expr("count_if(back > 0 AND amount + views > 0) AS days_seen"),
     )
@@ -85,8 +94,8 @@ def search_causes(actions: DataFrame, settings: DataFrame, criteria: Criteria =
 
     Segments of any cuts are added greedily, as many as it takes. Where they overlap, each row has only the `excess`
     and `share` that the earlier ones left. A dimension that plays no part is '*', or null for post_id. If segments
-    do not suffice, a last row holds the rest. Its `finding` is not 'segment' but 'general' if the rest has clearly
-    and evenly changed, and 'unexplained' if it is uneven or within counting noise.
+    do not suffice, a last row holds the rest. Its `finding` is not 'segment' but 'noise' if the rest varies that
+    much anyway, 'general' if it has changed evenly, and otherwise 'unexplained'.
     """
     supply_package(actions.sparkSession)
     cells = _cells(actions)
@@ -103,13 +112,15 @@ def search_causes(actions: DataFrame, settings: DataFrame, criteria: Criteria =
     amounts = _amounts(lookup(cells, compared, ["source", "bucket"], DIMENSIONS))
     amounts = amounts.where("amount + views > 0 OR back = 0")
     amounts = lookup(amounts, _notable_posts(cells, compared, criteria), [*_ALERT, "post_id"], _PLACE, "left")
-    changes = _compare(amounts.withColumn("post_id", F.col("notable")), DIMENSIONS)
+    daily = amounts.withColumn("post_id", F.col("notable")).groupBy(*_ALERT, "rate", "back", *DIMENSIONS)
+    daily = daily.agg(F.sum("amount").alias("amount"), F.sum("views").alias("views"))
+    changes = _compare(spread(daily, *_ALERT[:2]), DIMENSIONS)
 
     def explain(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         anomaly = Anomaly(rows, criteria)
         findings = enumerate(anomaly.explain(), start=1)
         return pd.DataFrame((*key, position, *row, anomaly.whole_excess) for position, row in findings)
 
-    found = spread(changes, *_ALERT[:2]).groupBy(_ALERT[:2]).applyInPandas(explain, _FINDINGS).fillna("*", _PLACE)
+    found = changes.groupBy(_ALERT[:2]).applyInPandas(explain, _FINDINGS).fillna("*", _PLACE)
     figures = "excess", "try_divide(excess, whole_excess) AS share", "usual_share", "whole_excess"
     return found.selectExpr("metric", "bucket", "position", "finding", *_PLACE, "bigint(post_id) AS post_id", *figures)

@@ -2,9 +2,11 @@
 
 from itertools import product
 
+import pandas as pd
 import pytest
 
 from pulseband.operators import seasonal
+from pulseband.operators.cause_cover import Anomaly, Criteria
 from pulseband.operators.cause_search import search_causes
 from pulseband.operators.series import metric_series
 from tests.rows import act, actions, catalog, listed, t
@@ -79,7 +81,13 @@ def test_a_general_change_is_told_from_named_segments(found):
     findings = {(row.bucket.hour, row.finding) for row in found if row.metric == "views" and row.bucket >= t(4)}
     assert {hour for hour, finding in findings if finding != "segment"} == {GENERAL_SURGE}
     assert (GENERAL_SURGE, "general") in findings
-    assert {row.finding for row in found if row.whole_excess == 0} == {"unexplained"}
+    assert {row.finding for row in found if row.whole_excess == 0} == {"noise"}
+
+
+def test_an_uneven_change_in_which_no_segment_stands_out_is_unexplained():
+    cities = {"city": list(map(str, range(40))), "excess": [40.0, -20.0] * 20, "usual": 100.0, "variance": 100.0}
+    cells = pd.DataFrame({"os": "ios", "country": "A", "post_id": None, **cities})
+    assert [row[0] for row in Anomaly(cells, Criteria()).explain()] == ["unexplained"]
 
 
 def test_twelve_of_48_cities_are_all_named_however_they_fall_into_countries(spark):
