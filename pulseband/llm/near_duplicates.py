@@ -8,11 +8,14 @@ linked if their weighted Jaccard similarity reaches the threshold, and a class i
    0.8 fail to meet once in 20,000 times.
 3. Each text is compared, exactly, with the most central text of each of its buckets. That settles nearly every
    bucket in as many comparisons as it has members.
-4. Where members are still apart, exact bounds tell which of them could yet be linked, and those are compared.
+4. Where members are still apart, exact bounds tell which of them could yet be linked. Those are compared, in
+   growing waves, until they are connected or no partner is left.
 
-No bucket is capped and no link within one is lost, yet its pairs are never listed.
+No bucket is capped and no link within one is lost, yet texts that are already connected are never compared.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +30,9 @@ from pulseband.llm.words import folded_words, scramble, shingles_by_row, tally
 from pulseband.runtime import broadcast_if_small, materialize, store, union_all
 from pulseband.skew import lookup, salted_join
 
+# Each wave of comparisons is this many times as large as the one before.
+WAVE_GROWTH = 64.0
+
 # Sizes and overlaps are whole numbers, so this keeps a pair exactly at the threshold from being rounded out.
 _ROUNDING = 1e-6
 
@@ -92,11 +98,13 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return materialize(lookup(members, centres, ["bucket"], ["node"]).where("node != centre").drop("popularity"))
 
 
-def _regroup(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Move each `node` into the `group` of a text it is linked to. A group's members are known to be connected."""
-    moves = links.groupBy(F.col("a").alias("node")).agg(F.min("group_b").alias("moved"))
-    moved = rows.join(broadcast_if_small(moves), "node", "left")
-    return moved.withColumn("group", F.coalesce("moved", "group")).drop("moved")
+def _merged(rows: DataFrame, links: DataFrame, *groups: str) -> DataFrame:
+    """Let the columns `groups` name, in place of each group, the leader of the groups that `links` connect it with."""
+    leaders = materialize(component_leaders(links))
+    for group in groups:
+        led = lookup(rows, leaders.toDF(group, "leader"), [group], ["node"], "left")
+        rows = led.withColumn(group, F.coalesce("leader", group)).drop("leader")
+    return materialize(rows)
 
 
 def _prefixes(unsettled: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
@@ -113,11 +121,37 @@ def _prefixes(unsettled: DataFrame, bags: DataFrame, threshold: float) -> DataFr
     rest = F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("holders"), "element"))
     prefixes = store(shared.withColumn("rest", rest).where(f"rest >= {threshold} * size - {_ROUNDING}"), "prefixes")
 
-    spare = (F.col("rest") - _needed(F.col("size"), threshold)).alias("spare")
-    extremes = F.max(F.struct(spare, "node", "group")).alias("anchor"), F.min("size").alias("least_size")
-    bounded = lookup(prefixes, prefixes.groupBy("element").agg(*extremes), ["element"], ["node"])
+    spare = F.col("rest") - _needed(F.col("size"), threshold)
+    lists = prefixes.groupBy("element").agg(
+        F.max(F.struct(spare.alias("spare"), "node", "group")).alias("anchor"),
+        F.min("size").alias("least_size"),
+        F.count("*").alias("listed"),
+    )
     gives_enough = F.col("rest") >= _needed(F.col("size") + F.col("least_size"), threshold)
-    return materialize(bounded.where(gives_enough & (F.col("anchor.spare") >= _needed(F.col("size"), threshold))))
+    gets_enough = F.col("anchor.spare") >= _needed(F.col("size"), threshold)
+    place = (F.xxhash64("node") / 2.0**64 + 0.5) * F.col("listed")
+    wave = F.when(F.expr("node = anchor.node"), 0).otherwise(F.greatest(F.ceil(F.log(WAVE_GROWTH, place)), F.lit(1)))
+    bounded = lookup(prefixes, lists, ["element"], ["node"]).where(gives_enough & gets_enough).withColumn("wave", wave)
+    main_group = F.col("anchor.group").alias("main_group")
+    return materialize(bounded.select("element", "node", "group", "size", "rest", "wave", main_group))
+
+
+def _further_links(prefixes: DataFrame, bags: DataFrame, threshold: float) -> Iterator[DataFrame]:
+    """Compare the texts outside an element's main group with its anchor, and then with ever larger waves of the rest.
+
+    A text that finds a link joins that group, and is spared the later waves of its members.
+    """
+    waves = sorted(wave for (wave,) in prefixes.select("wave").distinct().collect())
+    possible = F.least("rest", "other.rest") >= _needed(F.col("size") + F.col("other.size"), threshold)
+    for wave in waves:
+        outsiders = prefixes.where("group != main_group")
+        others = prefixes.where(F.col("wave") == wave).selectExpr("element", "struct(node, group, size, rest) AS other")
+        pairs = lookup(outsiders, others, ["element"], ["node"]).where(F.expr("group != other.group") & possible)
+        pairs = pairs.selectExpr("node AS a", "other.node AS b", "group", "other.group AS group_b")
+        links = _verify(pairs, bags, threshold)
+        yield links
+        if wave != waves[-1] and not links.isEmpty():
+            prefixes = _merged(prefixes, links.selectExpr("group AS a", "group_b AS b"), "group", "main_group")
 
 
 def _links(texts: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
@@ -125,21 +159,12 @@ def _links(texts: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     members = _bucket_members(nodes)
     involved = members.select(F.explode(F.array("node", "centre")).alias("node")).distinct()
     bags = _bags(texts, nodes.join(involved, "node"))
-    central = _verify(members.selectExpr("node AS a", "centre AS b", "centre AS group_b"), bags, threshold)
+    central = _verify(members.selectExpr("node AS a", "centre AS b"), bags, threshold)
 
-    grouped = _regroup(members.where("crowd > 2").withColumn("group", F.col("node")), central)
+    grouped = _merged(members.where("crowd > 2").selectExpr("bucket", "node", "node AS group"), central, "group")
     divided = grouped.groupBy("bucket").agg(F.expr("min(group) < max(group) AS divided")).where("divided")
     unsettled = lookup(grouped, divided, ["bucket"], ["node"]).select("node", "group").distinct()
-    prefixes, is_outsider = _prefixes(unsettled, bags, threshold), F.col("group") != F.col("anchor.group")
-    to_anchors = prefixes.where(is_outsider).selectExpr("node AS a", "anchor.node AS b", "anchor.group AS group_b")
-    anchored = _verify(to_anchors, bags, threshold)
-
-    prefixes = _regroup(prefixes, anchored)
-    outsiders = prefixes.where(is_outsider).select("element", F.struct("node", "group", "size", "rest").alias("other"))
-    possible = F.least("rest", "other.rest") >= _needed(F.col("size") + F.col("other.size"), threshold)
-    open_pairs = lookup(prefixes, outsiders, ["element"], ["node"]).where("group != other.group").where(possible)
-    once = open_pairs.where(~is_outsider | (F.col("node") < F.col("other.node")))
-    return union_all([central, anchored, _verify(once.selectExpr("node AS a", "other.node AS b"), bags, threshold)])
+    return union_all([central, *_further_links(_prefixes(unsettled, bags, threshold), bags, threshold)])
 
 
 def duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int = 25, band_rows: int = 5) -> DataFrame:
@@ -156,11 +181,10 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int = 25,
     )
     nodes = store(folded.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
 
-    leaders = component_leaders(_links(texts, nodes, threshold))
-    led = nodes.drop("buckets").join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
-    led = materialize(led)
-    classes = led.groupBy("leader").agg(_first("document").alias("keeper"), F.sum("copies").alias("class_size"))
-    copied = lookup(led, classes.where("class_size > 1"), ["leader"], ["node"])
+    alone = nodes.drop("buckets").withColumn("group", F.col("node"))
+    grouped = _merged(alone, _links(texts, nodes, threshold), "group")
+    classes = grouped.groupBy("group").agg(_first("document").alias("keeper"), F.sum("copies").alias("class_size"))
+    copied = lookup(grouped, classes.where("class_size > 1"), ["group"], ["node"])
     rows = lookup(signed, copied.select("fingerprint", "keeper", "class_size"), ["fingerprint"], ["document"], "left")
     return rows.selectExpr(
         "document",
