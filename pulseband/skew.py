@@ -22,12 +22,10 @@ def hot_keys(sample: DataFrame, keys: Sequence[str]) -> DataFrame:
     sample decides only where rows are processed, never what comes out.
     """
     parts = _PARTS_PER_TASK * shuffle_partitions(sample.sparkSession)
-    counts = sample.select(F.xxhash64(*keys).alias("_key_hash")).rollup("_key_hash").count()
-    total_and_top = counts.orderBy(F.desc("count"), "_key_hash").limit(parts + 1)
-    share = F.col("count") / F.max("count").over(Window.partitionBy())
-    split = total_and_top.withColumn("_parts", F.ceil(share * parts))
-    hot = split.where(f"_key_hash IS NOT NULL AND _parts > 1 AND count >= {_MIN_SIGHTINGS}")
-    return materialize(hot.select("_key_hash", "_parts"))
+    counts = sample.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    share = F.col("count") / counts.select(F.sum("count")).scalar()
+    hot = counts.withColumn("_parts", F.ceil(share * parts)).where(f"_parts > 1 AND count >= {_MIN_SIGHTINGS}")
+    return materialize(hot.drop("count"))
 
 
 def _with_parts(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
