@@ -60,3 +60,18 @@ class Folder:
         self._fs.mkdirs(target.getParent())
         if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
             raise OSError(f"Could not move {name} to {new_name} in {self.path}")
+
+
+class HighWaterMark:
+    """A durable number that only rises, from 0. It is the name of a marker file, and so changes atomically."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def value(self) -> int:
+        return max(map(int, self._folder.names("[0-9]*")), default=0)
+
+    def raise_to(self, number: int) -> None:
+        if number > (current := self.value()):
+            self._folder.touch(str(current))
+            self._folder.rename(str(current), str(number))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from pulseband.functions.clock import on_utc_clock
 from pulseband.runtime import union_all
-from pulseband.sources.folders import Folder
+from pulseband.sources.folders import Folder, HighWaterMark
 from pulseband.sources.readers import as_actions, declared_columns, failing_without, marking_schema
 
 BATCH_BYTES = 4 << 30
@@ -36,7 +36,7 @@ class Inbox:
         self, spark: SparkSession, path: str, disorder: timedelta = timedelta(0), batch_bytes: int = BATCH_BYTES
     ):
         self.spark, self.path, self.disorder, self.batch_bytes = spark, path, disorder, batch_bytes
-        self._ticks = Folder(spark, f"{path}/ticks")
+        self._clock = HighWaterMark(spark, f"{path}/clock")
 
     def stream(self, table: str) -> DataFrame:
         """The rows of a table as they land, with their `delivery`. A file that lacks a column stops the stream."""
@@ -52,12 +52,12 @@ class Inbox:
 
     def advance_clock(self, moment: datetime) -> None:
         """Declare that all rows received before `moment` have landed, so a silent table holds nothing up."""
-        self._ticks.touch(str((on_utc_clock(moment) - datetime(1970, 1, 1)) // timedelta(seconds=1)))
+        self._clock.raise_to((on_utc_clock(moment) - datetime(1970, 1, 1)) // timedelta(seconds=1))
 
     def close(self) -> None:
         """Declare the end of the input, which completes every bucket that is still open."""
-        self._ticks.touch(str(_END_OF_TIME))
+        self._clock.raise_to(_END_OF_TIME)
 
     def declared_clock(self) -> int:
         """The latest time declared so far, in seconds since 1970."""
-        return max(map(int, self._ticks.names("[0-9]*")), default=0)
+        return self._clock.value()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pulseband.functions.clock import BUCKET, bucket_at, epoch_seconds
-from pulseband.sources.folders import Folder
+from pulseband.sources.folders import Folder, HighWaterMark
 from pulseband.sources.schemas import ACTION_SCHEMA, SOURCE_OF_TABLE
 from pulseband.streaming.inbox import Inbox, file_stream
 
@@ -70,6 +70,8 @@ class Intake:
     def __init__(self, inbox: Inbox, tables: tuple[str, ...], admission: Admission, out_dir: str, side_table: str):
         self._inbox, self._tables, self._admission = inbox, tables, admission
         self._out, self._side_table, self._own = Folder(inbox.spark, out_dir), side_table, f"intake/{side_table}"
+        self._clock = HighWaterMark(inbox.spark, f"{out_dir}/{self._own}/clock")
+        self._declared = HighWaterMark(inbox.spark, f"{out_dir}/{self._own}/declared")
 
     @cached_property
     def writer(self) -> DataStreamWriter:
@@ -96,17 +98,16 @@ class Intake:
 
     def waiting(self) -> DataFrame:
         """The admitted actions whose window is still open."""
-        clock = max(self._numbered("admitted/clock"), default=0)
-        return self._read(f"{self._own}/admitted", ACTION_SCHEMA).where(self._closes_at() > clock)
+        return self._read(f"{self._own}/admitted", ACTION_SCHEMA).where(self._closes_at() > self._clock.value())
 
     def rows_read(self) -> int:
         """The number of rows taken from the inbox so far."""
-        last_batch = max(self._numbered("progress"), default=-1)
+        last_batch = max(map(int, self._out.names(f"{self._own}/progress/[0-9]*")), default=-1)
         return sum(progress.rows for progress in self._progress(last_batch).values())
 
     def declare(self, clock: int) -> None:
         """Move the clock of all tables, once everything that had landed when it was declared is sorted."""
-        self._out.touch(f"{self._own}/declared/{clock}")
+        self._declared.raise_to(clock)
         self._move_clock(clock)
 
     @property
@@ -121,9 +122,6 @@ class Intake:
         folder = Folder(self._inbox.spark, f"{self._out.path}/{name}")
         return self._inbox.spark.read.schema(schema).parquet(folder.path, recursiveFileLookup=True)
 
-    def _numbered(self, folder: str) -> list[int]:
-        return [int(name) for name in self._out.names(f"{self._own}/{folder}/[0-9]*")]
-
     def _progress(self, batch_id: int) -> dict[str, _Progress]:
         stored = json.loads(self._out.read(f"{self._own}/progress/{batch_id}")) if batch_id >= 0 else {}
         return {source: _Progress(**stored.get(source, {})) for source in map(SOURCE_OF_TABLE.get, self._tables)}
@@ -138,12 +136,13 @@ class Intake:
         self._publish("draft", f"{self._own}/{name}")
 
     def _move_clock(self, clock: int) -> None:
-        if clock > max(self._numbered("admitted/clock"), default=0):
+        if clock > self._clock.value():
             pq.write_table(pa.table({"clock": [clock]}), content := pa.BufferOutputStream())
             self._publish_file(f"admitted/clock/{clock}", content.getvalue().to_pybytes())
+            self._clock.raise_to(clock)
 
     def _sort(self, actions: DataFrame, batch_id: int) -> None:
-        progress, declared = self._progress(batch_id - 1), max(self._numbered("declared"), default=0)
+        progress, declared = self._progress(batch_id - 1), self._declared.value()
         figures = F.min("delivery.landed").alias("landed"), F.max(epoch_seconds("received_at")), F.count("*")
         # One row per delivery, so no more than the files that Spark has just listed for this batch.
         deliveries = actions.groupBy("source", "delivery.name").agg(*figures).collect()
