@@ -58,14 +58,17 @@ def within(time: str, start: datetime | None = None, end: datetime | None = None
 
 
 def in_steps(steps: Collection[int]) -> Column:
-    """Whether `step` is one of these, as ranges that reach the Parquet scan."""
+    """Whether `step` is one of these. It is said twice: Parquet skips files by the list, and pages by the ranges."""
 
     def any_of(tests: list[str]) -> str:
         half = len(tests) // 2
         return f"({any_of(tests[:half])} OR {any_of(tests[half:])})" if half else tests[0]
 
+    if not steps:
+        return F.lit(False)
     runs = [list(run) for _, run in groupby(enumerate(sorted(steps)), key=lambda pair: pair[1] - pair[0])]
-    return F.expr(any_of([f"step >= {run[0][1]} AND step <= {run[-1][1]}" for run in runs] or ["false"]))
+    ranges = any_of([f"step >= {run[0][1]} AND step <= {run[-1][1]}" for run in runs])
+    return F.expr(f"step IN ({', '.join(map(str, steps))}) AND {ranges}")
 
 
 def arrived_within(delay: timedelta) -> Column:
