@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -69,6 +69,21 @@ class MetricStore:
         steps = self._void(load)
         self._recount(steps, steps)
 
+    def correct(self, loads: Mapping[int, DataFrame | None]) -> DataFrame:
+        """Replace each of these loads, or withdraw it if given None, and report on every value stored before.
+
+        Its `outcome` is 'kept', 'changed' from `old_value` to `value`, or 'removed'.
+        """
+        before = materialize(self.table.read().selectExpr(*self.table.keys, "value AS old_value"))
+        for load, actions in loads.items():
+            if actions is None:
+                self.withdraw_load(load)
+            else:
+                self.apply_load(load, actions)
+        outcome = "CASE WHEN first_load IS NULL THEN 'removed' WHEN value <=> old_value THEN 'kept' ELSE 'changed' END"
+        compared = before.join(self.table.read(), self.table.keys, "left")
+        return compared.selectExpr(*before.columns, "value", f"{outcome} AS outcome")
+
     def backfill(self, actions: DataFrame, first_date: date, last_date: date) -> None:
         """Rebuild the dates from `first_date` to `last_date` from `actions`, and no others.
 

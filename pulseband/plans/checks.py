@@ -4,7 +4,6 @@ import uuid
 from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from pulseband.operators import revisions, rolling, seasonal, segments
 from pulseband.operators.series import metric_series, source_of_metric
 from pulseband.plans.defaults import AS_OF, FIRST_LOAD_AT, LAST_LOAD_AT, LOAD_CUTOFFS
 from pulseband.runtime import materialize, scratch_folder, union_all
-from pulseband.sources.readers import read_actions, read_catalog, read_table
+from pulseband.sources.readers import read_actions, read_catalog, read_loads, read_table
 from pulseband.sources.schemas import ACTION_TABLES
 from pulseband.sources.tables import save
 
@@ -39,12 +38,6 @@ def _chart(detector: str, spark: SparkSession, data_dir: str, as_of: datetime, o
     return save_chart(chart, out_dir or scratch_folder(spark, "chart"), detector, as_of)
 
 
-def _loads(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime]) -> dict[int, DataFrame]:
-    """The actions as loads, numbered from 1, that end at each of the `cutoffs` of arrival, and one with the rest."""
-    actions, spans = read_actions(spark, data_dir), pairwise([None, *cutoffs, None])
-    return {number: actions.where(within("received_at", *span)) for number, span in enumerate(spans, start=1)}
-
-
 def seasonal_check(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, out_dir: str | None = None
 ) -> DataFrame:
@@ -97,7 +90,7 @@ def approx_seasonal_check(
     """Load a store of counts and user sketches, and run the seasonal check from it: its ten days and the verdicts."""
     out_dir = out_dir or scratch_folder(spark, "check")
     store = SketchStore(spark, out_dir)
-    for load, actions in _loads(spark, data_dir, LOAD_CUTOFFS).items():
+    for load, actions in read_loads(spark, data_dir, LOAD_CUTOFFS).items():
         store.apply_load(load, actions)
     verdicts = run_check("seasonal", store.series, read_catalog(spark, data_dir), as_of, out_dir)
     judged = verdicts.select(F.lit(True).alias("judged"), "*").drop("value")
@@ -114,7 +107,7 @@ def named_table_checks(
     out_dir, catalog = out_dir or scratch_folder(spark, "tables"), read_catalog(spark, data_dir)
     names = [f"{table}_{uuid.uuid5(uuid.NAMESPACE_URL, out_dir).hex}" for table in ACTION_TABLES]
     tables, reports = ActionTables(spark, names, out_dir), []
-    for (load, actions), as_of in zip(_loads(spark, data_dir, moments[:-1]).items(), moments):
+    for (load, actions), as_of in zip(read_loads(spark, data_dir, moments[:-1]).items(), moments):
         tables.apply_load(load, actions)
         sizes = materialize(tables.sizes())
         for detector in CHECKS:
@@ -144,27 +137,11 @@ def metric_store_upsert(
 ) -> DataFrame:
     """Build a metric store from loads that end at each of the `cutoffs` of arrival, and one with the rest."""
     store = MetricStore(spark, out_dir or scratch_folder(spark, "store"))
-    for load, actions in _loads(spark, data_dir, cutoffs).items():
+    for load, actions in read_loads(spark, data_dir, cutoffs).items():
         store.apply_load(load, actions)
     return store.table.read().drop("rebuilt")
 
 
-def metric_store_retraction(
-    spark: SparkSession, data_dir: str, cleaned: int = 2, withdrawn: int = 3, out_dir: str | None = None
-) -> DataFrame:
-    """What becomes of each stored value when one load is cleaned of copies and fast clocks and another withdrawn."""
-    out_dir = out_dir or scratch_folder(spark, "store")
-    filled = metric_store_upsert(spark, data_dir, out_dir=out_dir)
-    before = materialize(filled.selectExpr("metric", "bucket", "value AS old_value"))
-    store = MetricStore(spark, out_dir)
-    faulty = _loads(spark, data_dir, LOAD_CUTOFFS)[cleaned]
-    store.apply_load(cleaned, faulty.where("time <= received_at").drop("received_at").distinct())
-    store.withdraw_load(withdrawn)
-    outcome = "CASE WHEN first_load IS NULL THEN 'removed' WHEN value <=> old_value THEN 'kept' ELSE 'changed' END"
-    compared = before.join(store.table.read(), ["metric", "bucket"], "left")
-    return compared.selectExpr(*before.columns, "value", f"{outcome} AS outcome")
-
-
 def metric_store_backfill(
     spark: SparkSession,
     data_dir: str,

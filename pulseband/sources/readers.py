@@ -6,6 +6,7 @@ An action table may be laid out in folders `dt=<date of time>`. Reading a range
 import json
 from collections.abc import Collection, Sequence
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,6 +131,12 @@ def read_actions(
     return union_all(as_actions(read_table(spark, data_dir, table, start, end), table) for table in tables)
 
 
+def read_loads(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime]) -> dict[int, DataFrame]:
+    """The actions as loads, numbered from 1, that end at each of the `cutoffs` of arrival, and one with the rest."""
+    actions, spans = read_actions(spark, data_dir), pairwise([None, *cutoffs, None])
+    return {number: actions.where(within("received_at", *span)) for number, span in enumerate(spans, start=1)}
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's actions."""
     return read_actions(spark, data_dir, tables=["feed_actions"])

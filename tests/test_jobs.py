@@ -152,8 +152,9 @@ def test_a_corrected_or_withdrawn_load_takes_back_what_only_it_supported(spark,
         store.apply_load(1, corrected)
     store.apply_load(1, corrected)
     assert stored(store, "feed_users") == [(t(0), 2, 1, 2, False), (t(2), 1, 2, 2, False)]
-    for load in (1, 1, 9):
-        store.withdraw_load(load)
+    report = store.correct({1: None, 9: None}).where("metric = 'views'")
+    assert listed(report) == [("views", t(0), 2, 1, "changed"), ("views", t(2), 1, 1, "kept")]
+    store.withdraw_load(1)
     assert stored(store, "feed_users") == [(t(0), 1, 2, 2, False), (t(2), 1, 2, 2, False)]
     assert set((tmp_path / "series" / "dt=2024-01-03").iterdir()) == untouched
 
