@@ -39,10 +39,18 @@ def with_salt(rows: DataFrame, hot: DataFrame, keys: Sequence[str], spread_by: S
 
 
 def salted_join(
-    rows: DataFrame, side: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    side: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join that splits each hot key of `rows` over many tasks and copies its `side` rows to them."""
-    hot = hot_keys(rows.sample(SAMPLED_SHARE, seed=0), keys)
+    """An inner or left join that splits each hot key of `rows` over many tasks and copies its `side` rows to them.
+
+    The hot keys are found in a sample of `rows`, or of `keys_from` if that has the same keys and is cheaper to read.
+    """
+    hot = hot_keys((rows if keys_from is None else keys_from).sample(SAMPLED_SHARE, seed=0), keys)
     salts = F.coalesce(F.sequence(F.lit(1), "_parts"), F.array(F.lit(0)))
     copies = _with_parts(side, hot, keys).withColumn("_salt", F.explode(salts)).drop("_parts")
     return with_salt(rows, hot, keys, spread_by).join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
