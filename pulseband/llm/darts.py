@@ -13,6 +13,9 @@ import numpy as np
 from pulseband.llm.batches import Ragged, expand
 from pulseband.llm.words import scramble
 
+_ELEMENTS_AT_ONCE = 1 << 17
+
+# The number of darts in an area is Poisson with mean 1, looked up by 16 bits of its hash.
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(darts) for darts in range(16)])
 _DARTS_IN_AREA = np.searchsorted(_POISSON_CDF, (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
 
@@ -41,11 +44,12 @@ def signatures(sets: Ragged, weights: np.ndarray, size: int) -> np.ndarray:
     best_rank, best_dart = np.full(len(totals) * size, np.inf), np.zeros(len(totals) * size, np.uint64)
     pending, expected_hits = np.arange(len(owners)), size * (math.log(size) + 2)
     while len(pending):
-        element, darts, ranks = _hits(sets.values[pending], weights[pending], expected_hits / totals[owners[pending]])
-        coordinates = owners[pending][element] * size + ((darts >> 32) * size >> 32).astype(np.int64)
-        np.minimum.at(best_rank, coordinates, ranks)
-        earliest = ranks == best_rank[coordinates]
-        best_dart[coordinates[earliest]] = darts[earliest]
+        for some in np.array_split(pending, 1 + len(pending) // _ELEMENTS_AT_ONCE):
+            element, darts, ranks = _hits(sets.values[some], weights[some], expected_hits / totals[owners[some]])
+            coordinates = owners[some][element] * size + ((darts >> 32) * size >> 32).astype(np.int64)
+            np.minimum.at(best_rank, coordinates, ranks)
+            earliest = ranks == best_rank[coordinates]
+            best_dart[coordinates[earliest]] = darts[earliest]
         unfinished = np.isinf(best_rank).reshape(-1, size).any(axis=1)
         pending, expected_hits = pending[unfinished[owners[pending]]], 2 * expected_hits
     return best_dart.reshape(-1, size)

@@ -78,11 +78,12 @@ def _needed(sizes: Column, threshold: float) -> Column:
 
 
 def _verify(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
-    """Those of the `pairs` of nodes `a` and `b` that are similar enough. Any number may have the same `b`."""
+    """Those of the `pairs` of nodes `a` and `b` that are similar enough. A node may be in any number of them."""
     pairs = materialize(pairs.distinct())
     if pairs.isEmpty():
         return pairs.limit(0)
-    both = salted_join(pairs, bags.toDF("b", "bag_b"), ["b"], ["a"]).join(bags.toDF("a", "bag_a"), "a")
+    both = salted_join(pairs, bags.toDF("b", "bag_b"), ["b"], ["a"])
+    both = salted_join(both, bags.toDF("a", "bag_a"), ["a"], ["b"], keys_from=pairs)
     overlap = F.size(F.array_intersect("bag_a", "bag_b"))
     similar = both.where(overlap >= _needed(F.size("bag_a") + F.size("bag_b"), threshold))
     return store(similar.select(pairs.columns), "links")
@@ -146,7 +147,9 @@ def _further_links(prefixes: DataFrame, bags: DataFrame, threshold: float) -> It
     for wave in waves:
         outsiders = prefixes.where("group != main_group")
         others = prefixes.where(F.col("wave") == wave).selectExpr("element", "struct(node, group, size, rest) AS other")
-        pairs = lookup(outsiders, others, ["element"], ["node"]).where(F.expr("group != other.group") & possible)
+        # At first an element can have countless outsiders and its waves are small. Later it is the other way round.
+        many, few, spread_by = (outsiders, others, "node") if wave <= 1 else (others, outsiders, "other")
+        pairs = lookup(many, few, ["element"], [spread_by]).where(F.expr("group != other.group") & possible)
         pairs = pairs.selectExpr("node AS a", "other.node AS b", "group", "other.group AS group_b")
         links = _verify(pairs, bags, threshold)
         yield links
