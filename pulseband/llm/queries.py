@@ -20,6 +20,23 @@ END_ID = 1
 SOURCE_WEIGHTS = (5, 2, 1)
 QUERY_ID_STEP = 50
 
+# What `top_inner_products` returns for embeddings of one length, in DuckDB SQL: a second opinion for the tests.
+TOP_INNER_PRODUCTS_SQL = f"""
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scores AS (
+    SELECT asked.vec_id AS query_id, other.vec_id, list_inner_product(asked.vector, other.vector)::BIGINT AS score
+    FROM vectors AS asked, vectors AS other
+    WHERE asked.vec_id % {QUERY_ID_STEP} = 0 AND other.vec_id != asked.vec_id
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores
+QUALIFY rank <= 5
+"""
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of a data folder."""

@@ -6,6 +6,7 @@ import pytest
 
 from pulseband.llm import queries
 from pulseband.llm.vector_search import VectorIndex, _approximate, _bounds, fixed_point
+from tests.duck import assert_equals_sql
 from tests.rows import frame, listed
 
 VECTORS = "vec_id long, vector array<long>"
@@ -51,8 +52,5 @@ def test_components_are_floored_and_those_that_are_not_finite_become_null(spark)
     assert listed(rows.select(fixed_point("embedding", 256))) == [(None,), ([128, -1, None, None, None, None],)]
 
 
-def test_the_named_query_equals_brute_force(spark, small_dir):
-    stored = listed(queries.read(spark, small_dir, "embeddings"), "vec_id", "embedding")
-    vectors = {vec_id: [math.floor(256 * x) for x in embedding] for vec_id, embedding in stored}
-    expected = brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 50 == 0], 5)
-    assert listed(queries.top_inner_products(spark, small_dir)) == expected
+def test_the_named_query_equals_its_statement(spark, large_dir):
+    assert_equals_sql(queries.top_inner_products(spark, large_dir).toArrow(), queries.TOP_INNER_PRODUCTS_SQL, large_dir)
