@@ -64,3 +64,11 @@ def test_a_saved_query_never_overwrites_a_folder(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").columns == ["bucket", "users", "messages"]
     with pytest.raises(SystemExit, match="already exists"):
         run("query message_buckets --data {data} --save {tmp}/result")
+
+
+def test_catching_up_with_the_rolling_detector_stores_alerts_charts_and_outages(spark, run, tmp_path, capsys):
+    run("catch-up --data {data} --out {tmp} --detector rolling --first-due 2024-01-24T23:07 --as-of 2024-01-25T01:07")
+    assert "Performed 9 check(s)." in capsys.readouterr().out
+    alerts, charts = (spark.read.parquet(f"{tmp_path}/{table}") for table in ("alerts", "alert_charts/rolling"))
+    assert listed(alerts.where("detector = 'outage'"), "metric") == [("feed",), ("message",)]
+    assert set(listed(alerts.where("detector = 'rolling'"), "metric")) == set(listed(charts, "metric")) != set()

@@ -1,6 +1,7 @@
 import math
 import random
-from itertools import product
+from itertools import cycle, product
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -180,3 +181,11 @@ def test_there_are_no_more_clusters_than_distinct_profiles(spark):
     result = clustered(spark, {"a": [1, 1, 2], "b": [1, 1, 2] * 3, "c": [5, 5]})
     assert result.cluster["a"] == result.cluster["b"] and set(result.cluster) == {0, 1}
     assert clustered(spark, {}).empty
+
+
+def test_clusters_that_go_round_in_a_cycle_fail_instead_of_running_forever(spark):
+    feed = actions(spark, [act(t(hour=hour), city=str(hour)) for hour in (0, 1)])
+    centres = np.eye(24)[:2].tolist()
+    swapping = patch.object(rhythms, "_next_centres", side_effect=cycle([centres, centres[::-1]]))
+    with swapping, pytest.raises(RuntimeError, match="every 2 passes"):
+        rhythms.cluster_cities(feed, min_rows=1)
