@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseband.llm.batches import Ragged, expand, map_slices
+from pulseband.llm.batches import Ragged, expand, map_slices, offsets_of
 from pulseband.llm.compact_windows import compact_windows, coverage, runs
 from pulseband.llm.documents import unused_name, with_text
 from pulseband.llm.words import (
@@ -41,7 +41,13 @@ from pulseband.skew import SAMPLED_SHARE, hot_keys, salted_join, with_salt
 # A page holds the excerpts that start at so many consecutive words.
 PAGE = 512
 
-_LINKS = "doc_id long, start long, end long, origin long, origin_start long, origin_end long, similarity double"
+# The excerpts that start from `first` to `last` have the min-hash `key`, that of the shingle at `position`.
+_WINDOW = "key long, doc_id long, position int, first int, last int"
+
+# Either a page of an origin to compare a page with, or a range of its excerpts whose min-hashes all collide.
+_LEAD = "doc_id long, page long, origin long, origin_page long, shift long, first long, last long"
+
+_LINK = "doc_id long, start long, end long, origin long, origin_start long, origin_end long, similarity double"
 
 
 def _with_origin(rows: DataFrame, sample: DataFrame) -> DataFrame:
@@ -68,6 +74,24 @@ def _by_page(rows: DataFrame, *fields: str) -> DataFrame:
     return rows.groupBy("doc_id", F.expr(f"first DIV {PAGE} AS page")).agg(F.collect_set(interval).alias("intervals"))
 
 
+def _origin_pages(pages: pa.Table, windows: pa.StructArray) -> pa.Table:
+    """For colliding `windows` and their `pages`: the pages of other documents that their excerpts align with."""
+    origin, shift = windows.field("origin"), windows.field("shift").to_numpy()
+    aligned = pages.append_column("origin", origin).append_column("shift", pa.array(shift))
+    reached = [pa.array((windows.field(edge).to_numpy() + shift) // PAGE) for edge in ("first", "last")]
+    leads = pa.concat_tables(aligned.append_column("origin_page", numbers) for numbers in reached)
+    elsewhere = leads.filter(pc.not_equal(leads["origin"], leads["doc_id"]))
+    return elsewhere.group_by(leads.column_names, use_threads=False).aggregate([])
+
+
+def _ranges(pages: pa.Table, flags: np.ndarray) -> pa.Table:
+    """The `first` and `last` start of each run of flagged excerpts within a page."""
+    kept_apart = np.pad(flags.reshape(-1, PAGE), ((0, 0), (0, 1)))
+    (rows, _), edges = np.divmod(runs(kept_apart.ravel()).T, PAGE + 1)
+    first, end = edges + pages["page"].to_numpy()[rows] * PAGE
+    return pages.take(rows).append_column("first", pa.array(first)).append_column("last", pa.array(end - 1))
+
+
 def _merge(links: DataFrame) -> DataFrame:
     """The passages that the links cover, at their own end and, unless that is itself a repeat, at their origin."""
     own = links.selectExpr("doc_id", "true AS is_repeat", "start", "end", "origin AS other_doc_id", "similarity")
@@ -88,8 +112,9 @@ class PassageSearch:
     """Finds excerpts of `min_words` words with a Jaccard similarity of at least `threshold`.
 
     An excerpt is compared if `votes` of its `hashes` min-hashes occur earlier. By default that holds for nine in
-    ten excerpts right at the threshold, and a passage is found if any of its excerpts is. Word-for-word repeats
-    are always found, but for the first period of a text that goes in circles within one excerpt.
+    ten excerpts right at the threshold. A near copy is found if, for any such excerpt, its original is the origin
+    of a min-hash. Word-for-word repeats are always found, but for the first period of a text that goes in circles
+    within one excerpt.
     """
 
     min_words: int = 50
@@ -107,30 +132,38 @@ class PassageSearch:
         the same `doc_id` are one document, and what repeats only within a document is left alone.
         """
         texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-        schema = "key long, doc_id long, position int, first int, last int"
-        windows, sample = (map_slices(rows, self._windows, schema) for rows in (texts, texts.sample(SAMPLED_SHARE, 0)))
-        schema = "doc_id long, page long, origin long, origin_page long, shift long, first long, last long"
-        joined = map_slices(_by_page(_with_origin(windows, sample), "key", "origin", "shift"), self._join, schema)
-        joined = store(joined, "candidates")
-        candidates = joined.where("origin IS NOT NULL").groupBy("doc_id", "page", "origin", "origin_page")
-        candidates = candidates.agg(F.sort_array(F.collect_set("shift")).alias("shifts"))
-
-        needed = joined.select("doc_id", "page").union(joined.select("origin", "origin_page")).dropna().distinct()
+        windows, sample = (map_slices(rows, self._windows, _WINDOW) for rows in (texts, texts.sample(SAMPLED_SHARE, 0)))
+        collisions = _by_page(_with_origin(windows, sample), "key", "origin", "shift")
+        leads = store(map_slices(collisions, self._join_intervals, _LEAD), "leads")
+        pages = self._pages_of(texts, leads)
+        links = self._compare(leads.where("origin IS NOT NULL"), pages)
+        return _merge(links.union(self._match_as_wholes(leads.where("origin IS NULL"), links, pages)))
+
+    def _pages_of(self, texts: DataFrame, leads: DataFrame) -> DataFrame:
+        """The text of the pages that the leads name. No other text is ever shuffled for a comparison."""
+        needed = leads.select("doc_id", "page").union(leads.select("origin", "origin_page")).dropna().distinct()
         needed = broadcast_if_small(needed)
         involved = texts.join(needed, "doc_id", "left_semi")
         pages = map_slices(involved, self._pages, "doc_id long, page long, text string")
-        pages = store(pages.join(needed, ["doc_id", "page"], "left_semi"), "pages")
+        return store(pages.join(needed, ["doc_id", "page"], "left_semi"), "pages")
+
+    def _compare(self, leads: DataFrame, pages: DataFrame) -> DataFrame:
+        """The links between each page and the pages of its origins."""
+        candidates = leads.groupBy("doc_id", "page", "origin", "origin_page")
+        candidates = candidates.agg(F.sort_array(F.collect_set("shift")).alias("shifts"))
         origins = pages.toDF("origin", "origin_page", "origin_text")
         pairs = salted_join(candidates, origins, ["origin", "origin_page"], ["doc_id"]).join(pages, ["doc_id", "page"])
-        links = store(map_slices(pairs, self._verify, _LINKS), "passage-links")
+        return store(map_slices(pairs, self._verify, _LINK), "passage-links")
 
-        familiar = joined.where("origin IS NULL").selectExpr("doc_id", "first", "last", "false AS found")
+    def _match_as_wholes(self, familiar: DataFrame, links: DataFrame, pages: DataFrame) -> DataFrame:
+        """The links among those `familiar` excerpts that no link so far covers word for word."""
+        familiar = familiar.selectExpr("doc_id", "first", "last", "false AS found")
         found = links.where("similarity = 1").selectExpr("doc_id", "start", f"end - {self.min_words}", "true")
         rest = _by_page(familiar.union(found), "found").join(pages, ["doc_id", "page"])
         excerpts = store(map_slices(rest, self._unexplained, "key long, doc_id long, position long"), "excerpts")
         matched = _with_origin(excerpts, excerpts.sample(SAMPLED_SHARE, 0)).where("origin != doc_id")
         own, original = ((start, f"{start} + {self.min_words}") for start in ("position", "position + shift"))
-        return _merge(links.union(matched.selectExpr("doc_id", *own, "origin", *original, "1D")))
+        return matched.selectExpr("doc_id", *own, "origin", *original, "1D")
 
     @property
     def _width(self) -> int:
@@ -163,26 +196,15 @@ class PassageSearch:
         key, rows, position, first, last = np.concatenate(found, axis=1)
         return {"key": key, "doc_id": batch["doc_id"].take(rows), "position": position, "first": first, "last": last}
 
-    def _join(self, batch: pa.RecordBatch) -> dict:
-        """The origins that a page is to be compared with, and without origin its excerpts whose hashes all collide."""
-        hits, rows, starts, ends = _intervals(batch)
-        votes = coverage(starts, ends, batch.num_rows * PAGE)
-        elected = np.append(0, np.cumsum(votes >= self.votes))
-        hits = pa.table({"doc_id": batch["doc_id"].take(rows), "page": batch["page"].take(rows), "hit": hits}).flatten()
-        hits = hits.filter(elected[ends] > elected[starts])
-        hits = hits.filter(pc.not_equal(hits["hit.origin"], hits["doc_id"]))
-        names = ["doc_id", "page", "origin", "shift", "origin_page"]
-        aligned = hits.select(["doc_id", "page", "hit.origin", "hit.shift"]).columns
-        reached = [pc.add(hits[f"hit.{edge}"], hits["hit.shift"]).to_numpy() // PAGE for edge in ("first", "last")]
-        candidates = pa.concat_tables(pa.table([*aligned, pages], names) for pages in reached)
-
-        unanimous = np.pad(votes.reshape(-1, PAGE) >= self.hashes, ((0, 0), (0, 1)))
-        (rows, _), edges = np.divmod(runs(unanimous.ravel()).T, PAGE + 1)
-        first, end = edges + batch["page"].to_numpy()[rows] * PAGE
-        familiar = pa.table({name: batch[name].take(rows) for name in names[:2]} | {"first": first, "last": end - 1})
-        parts = [candidates.group_by(names, use_threads=False).aggregate([]), familiar]
-        result = pa.concat_tables(parts, promote_options="default")
-        return {name: result[name].combine_chunks() for name in result.column_names}
+    def _join_intervals(self, batch: pa.RecordBatch) -> dict:
+        """The leads of a batch of pages, from the number of colliding windows that hold each excerpt."""
+        windows, rows, starts, ends = _intervals(batch)
+        votes, pages = coverage(starts, ends, batch.num_rows * PAGE), pa.table(batch.select(["doc_id", "page"]))
+        elected_before = offsets_of(votes >= self.votes)
+        holds_elected = elected_before[ends] > elected_before[starts]
+        origins = _origin_pages(pages.take(rows[holds_elected]), windows.filter(holds_elected))
+        leads = pa.concat_tables([origins, _ranges(pages, votes >= self.hashes)], promote_options="default")
+        return {name: leads[name].combine_chunks() for name in leads.column_names}
 
     def _similar_stretches(self, own: np.ndarray, other: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
         """Where two aligned runs of shingles are similar, and where equal: in each the span of the shared words."""
