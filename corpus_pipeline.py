@@ -8,9 +8,9 @@ operator it calls.
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseband.llm.near_duplicates import drop_near_duplicates
-from pulseband.llm.packing import pack
+from pulseband.llm.packing import pack, pieces_of
 from pulseband.llm.quality import drop_low_quality
-from pulseband.llm.queries import list_pieces, read, usual_mix, usual_vocabulary
+from pulseband.llm.queries import read, usual_mix, usual_vocabulary
 from pulseband.llm.secret_scan import SecretScan
 from pulseband.runtime import store
 
@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack every row; one row per piece of a sequence."""
-    return list_pieces(pack(docs, usual_vocabulary(spark)))
+    """Tokenize and pack every row; one row per piece of a sequence, with its place there and its token ids."""
+    return pieces_of(pack(docs, usual_vocabulary(spark)))
 
 
 STAGES = [

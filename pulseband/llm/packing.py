@@ -103,3 +103,15 @@ def pack(
     ids = F.aggregate("members.ids", F.lit(b""), lambda before, more: F.concat(before, more))
     padded = F.rpad(ids, window * ID_TYPE.itemsize, F.lit(pad_id.to_bytes(ID_TYPE.itemsize, "little")))
     return sequences.select("sequence_id", padded.alias("ids"), F.transform("members", described).alias("pieces"))
+
+
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed `sequences`, with the `ids` that stand at its place and their checksum."""
+
+    def with_ids(piece: Column) -> Column:
+        start, length = (piece[name] * ID_TYPE.itemsize for name in ("offset", "length"))
+        return piece.withField("ids", F.substring("ids", start + 1, length))
+
+    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from pulseband.llm.licenses import scan_licenses
 from pulseband.llm.mixing import Mix, cyclic_weights, measure
 from pulseband.llm.near_duplicates import duplicate_classes
-from pulseband.llm.packing import pack
+from pulseband.llm.packing import pack, pieces_of
 from pulseband.llm.passages import PassageSearch
 from pulseband.llm.quality import judge_quality
 from pulseband.llm.secret_scan import SecretScan
 from pulseband.llm.token_store import read_token_store, write_token_store
-from pulseband.llm.tokens import ID_TYPE, Vocabulary, vocabulary_path
+from pulseband.llm.tokens import Vocabulary, vocabulary_path
 from pulseband.llm.vector_search import VectorIndex, fixed_point
 from pulseband.runtime import scratch_folder
 
@@ -54,18 +54,6 @@ def usual_mix(docs: DataFrame) -> Mix:
     return Mix(sizes, cyclic_weights(sizes, SOURCE_WEIGHTS))
 
 
-def list_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed `sequences`, with a checksum of the ids that stand at its place."""
-    width = ID_TYPE.itemsize
-
-    def with_checksum(piece: Column) -> Column:
-        ids = F.substring("ids", piece["offset"] * width + 1, piece["length"] * width)
-        return piece.withField("ids_crc32", F.crc32(ids))
-
-    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_checksum)))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
-
-
 def range_coded_tokens(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the documents to a token store, and report from its files each one's place, length and checksum."""
     path = f"{out_dir or scratch_folder(spark, 'corpus')}/token_store"
@@ -126,4 +114,4 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies once all are packed into sequences of 2,048 ids."""
-    return list_pieces(pack(read(spark, data_dir, "documents"), usual_vocabulary(spark)))
+    return pieces_of(pack(read(spark, data_dir, "documents"), usual_vocabulary(spark))).drop("ids")

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from pulseband.llm import queries
-from pulseband.llm.packing import pack
+from pulseband.llm.packing import pack, pieces_of
 from pulseband.llm.packing_plan import full_recipes, non_negative_least_squares, plan_windows
 from tests.llm.corpus import crc32, documents, odd_rows, text_of
 from tests.rows import listed
@@ -52,7 +52,7 @@ def test_every_id_of_every_row_lies_in_one_piece_of_a_padded_sequence(spark, voc
     assert found == Counter(
         (doc_id, at, len(ids), crc32(ids[at : at + 128])) for doc_id, ids in encoded for at in range(0, len(ids), 128)
     )
-    assert found == Counter(listed(queries.list_pieces(packed), "doc_id", "start", "doc_tokens", "ids_crc32"))
+    assert found == Counter(listed(pieces_of(packed), "doc_id", "start", "doc_tokens", "ids_crc32"))
     assert sorted(sequence.sequence_id for sequence in sequences) == list(range(len(sequences)))
 
 
