@@ -7,7 +7,8 @@ clock, and nothing here depends on the time zone of the session or the machine.
 
 from collections.abc import Collection
 from datetime import UTC, date, datetime, timedelta
-from itertools import groupby
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ SLOTS_PER_DAY = DAY // BUCKET
 CHECK_DELAY = timedelta(minutes=7)
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_GAPS_NAMED = 16
 
 
 def on_utc_clock(moment: datetime) -> datetime:
@@ -58,17 +60,12 @@ def within(time: str, start: datetime | None = None, end: datetime | None = None
 
 
 def in_steps(steps: Collection[int]) -> Column:
-    """Whether `step` is one of these. It is said twice: Parquet skips files by the list, and pages by the ranges."""
-
-    def any_of(tests: list[str]) -> str:
-        half = len(tests) // 2
-        return f"({any_of(tests[:half])} OR {any_of(tests[half:])})" if half else tests[0]
-
+    """Whether `step` is one of these. Parquet skips files by the list, and pages by its widest gaps."""
     if not steps:
         return F.lit(False)
-    runs = [list(run) for _, run in groupby(enumerate(sorted(steps)), key=lambda pair: pair[1] - pair[0])]
-    ranges = any_of([f"step >= {run[0][1]} AND step <= {run[-1][1]}" for run in runs])
-    return F.expr(f"step IN ({', '.join(map(str, steps))}) AND {ranges}")
+    gaps = nlargest(_GAPS_NAMED, pairwise(sorted(steps)), key=lambda pair: pair[1] - pair[0])
+    outside = [f"(step <= {before} OR step >= {after})" for before, after in gaps if after - before > 1]
+    return F.expr(" AND ".join([f"step IN ({', '.join(map(str, steps))})", *outside]))
 
 
 def arrived_within(delay: timedelta) -> Column:
