@@ -99,6 +99,12 @@ def calibrate(scored: DataFrame, labels: DataFrame) -> float:
     return float(best[len(best) // 2] / SCORE_STEPS) if gain.max() > 0 else float("inf")
 
 
+def _draw(rows: DataFrame, most: int, seed: int) -> DataFrame:
+    """At most so many rows, evenly by a hash. They are thinned out first, as a limit alone takes as many per task."""
+    lot = F.xxhash64("document", F.lit(seed)) / 2.0**64 + 0.5
+    return rows.where(lot * rows.count() <= most).orderBy(lot).limit(most)
+
+
 def judge_quality(
     docs: DataFrame, labels: DataFrame, trees: int = 100, rows_per_tree: int = 256, seed: int = 0
 ) -> DataFrame:
@@ -114,7 +120,7 @@ def judge_quality(
     statistics = materialize(rule_statistics(docs))
     features = F.array(*[F.expr(f"if(base_failed, 0D, sqrt({formula}))") for formula in _FEATURES])
     good = statistics.where("NOT base_failed").join(labels.where("quality = 1"), "doc_id", "left_semi")
-    drawn = good.orderBy(F.xxhash64("document", F.lit(seed))).limit(trees * rows_per_tree)
+    drawn = _draw(good, trees * rows_per_tree, seed)
     sample = pc.list_flatten(drawn.select(features).toArrow().column(0)).to_numpy().reshape(-1, len(_FEATURES))
     forest = IsolationForest.grow(sample, trees, rows_per_tree, seed)
 
