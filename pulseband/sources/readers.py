@@ -4,13 +4,13 @@ An action table may be laid out in folders `dt=<date of time>`. Reading a range
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime, timedelta
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructField, StructType
 
 from pulseband.functions.clock import dates_between, on_utc_clock, within
 from pulseband.runtime import union_all
@@ -25,6 +25,7 @@ _ABSENT = {
     "string": "'\U0010ffff absent'",
     "timestamp_ntz": "TIMESTAMP_NTZ '0001-01-01 00:00:00.000037'",
 }
+_TIMES = ("time", "received_at")
 
 
 class MissingColumnError(ValueError):
@@ -44,60 +45,71 @@ def marking_schema(table: str) -> StructType:
     return StructType([StructField(one.name, one.dataType, True, {"EXISTS_DEFAULT": _marker(one)}) for one in fields])
 
 
-def lacks_column(table: str, columns: Collection[str]) -> tuple[Column, Column]:
-    """For a row read with `marking_schema`: whether its file lacks one of `columns`, and a message naming both."""
+def lacks_column(table: str, columns: Collection[str]) -> tuple[str, str]:
+    """SQL for a row read with `marking_schema`: whether its file lacks one of `columns`, and a message naming both."""
     tests = {name: f"{name} = {_marker(SCHEMAS[table][name])}" for name in columns}
-    names = F.concat_ws(", ", *[F.expr(f"if({test}, '{name}', NULL)") for name, test in tests.items()])
-    message = F.format_string(f"File %s of table {table} lacks the column(s): %s", "_metadata.file_path", names)
-    return F.expr(" OR ".join(tests.values())), message
+    names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in tests.items())
+    message = f"'File ' || _metadata.file_path || ' of table {table} lacks the column(s): ' || concat_ws(', ', {names})"
+    return " OR ".join(tests.values()), message
 
 
-def failing_without(table: str, columns: Collection[str]) -> Column:
-    """A `when` that stops the query at a row whose file lacks one of `columns`, and is null otherwise."""
+def _unless_lacking(table: str, columns: Collection[str], value: str) -> str:
+    """SQL for `value` that stops the query at a row whose file lacks one of `columns`."""
     is_lacking, message = lacks_column(table, columns)
-    return F.when(is_lacking, F.raise_error(message))
+    return f"if({is_lacking}, raise_error({message}), {value})"
 
 
-def _checked(files: DataFrame, table: str) -> DataFrame:
-    """The declared columns of `files`, which were read with `marking_schema`, provided that each file has them.
+def complete_rows(files: DataFrame, table: str) -> DataFrame:
+    """`files`, read with `marking_schema`, such that a query fails on a file that lacks any column."""
+    return files.where(_unless_lacking(table, SCHEMAS[table].names, "true"))
+
+
+def _complete_actions(files: Mapping[str, DataFrame]) -> DataFrame:
+    """Like `complete_rows` for action tables, of which a query should read only the columns it uses.
 
     The executors look for markers at once, and the statistics in a complete file's footer rule out all its rows.
-    Spark ignores the statistics of timestamps, so those columns are instead checked while a query reads them.
+    Spark ignores the statistics of timestamps, so those two columns are instead checked when a query reads them.
     """
-    times = [field.name for field in SCHEMAS[table] if field.dataType == TimestampNTZType()]
-    is_lacking, message = lacks_column(table, [name for name in SCHEMAS[table].names if name not in times])
-    for (problem,) in files.where(is_lacking).select(message.alias("problem")).orderBy("problem").take(1):
+    problems, parts = [], []
+    for table, rows in files.items():
+        is_lacking, message = lacks_column(table, [name for name in SCHEMAS[table].names if name not in _TIMES])
+        problems.append(rows.where(is_lacking).selectExpr(f"{message} AS problem"))
+        # As a filter, the check of `time` leaves ranges of time free to reach the scan.
+        timed = rows.where(_unless_lacking(table, ["time"], "true"))
+        arrival = F.expr(_unless_lacking(table, ["received_at"], "received_at"))
+        parts.append(as_actions(timed.withColumn("received_at", arrival), table))
+    for (problem,) in union_all(problems).orderBy("problem").take(1):
         raise MissingColumnError(problem)
-    if "time" in times:
-        # As a filter, this check leaves ranges of time free to reach the scan.
-        files = files.where(failing_without(table, ["time"]).isNull())
-    guarded = {name: failing_without(table, [name]).otherwise(F.col(name)) for name in times if name != "time"}
-    return files.withColumns(guarded).select(declared_columns(table))
+    return union_all(parts)
 
 
-def declared_columns(table: str) -> list[Column]:
-    """The columns of a table, without the markers' metadata."""
-    return [F.col(name).alias(name, metadata={"table": table}) for name in SCHEMAS[table].names]
+def _columns(table: str, shaped_like: str) -> list[str]:
+    """SQL for the columns of one table in the shape of another. The casts also rid them of their markers."""
+    present, fields = SCHEMAS[table].names, SCHEMAS[shaped_like]
+    values = [name if name in present else "NULL" for name in fields.names]
+    return [f"CAST({value} AS {field.dataType.simpleString()}) AS {field.name}" for value, field in zip(values, fields)]
 
 
-def _on_dates(start: datetime | None, end: datetime | None) -> Column:
-    from_first = F.col("dt") >= on_utc_clock(start).date() if start else F.lit(True)
-    return from_first & (F.col("dt") <= (on_utc_clock(end) - timedelta.resolution).date()) if end else from_first
+def _files(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spark.read.schema(marking_schema(table)).parquet(f"{data_dir}/{table}.parquet")
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, table: str, start: datetime | None = None, end: datetime | None = None
-) -> DataFrame:
-    """A table, or its rows timed from `start` up to `end`. Every file to be read must have all declared columns."""
-    files = spark.read.schema(marking_schema(table)).parquet(f"{data_dir}/{table}.parquet")
-    if "dt" in files.columns:
-        files = files.where(_on_dates(start, end))
-    return _checked(files, table).where(within("time", start, end))
+def _on_dates(files: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
+    if start and "dt" in files.columns:
+        files = files.where(F.col("dt") >= on_utc_clock(start).date())
+    if end and "dt" in files.columns:
+        files = files.where(F.col("dt") <= (on_utc_clock(end) - timedelta.resolution).date())
+    return files
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table with its declared schema. Every file must have all of its columns."""
+    return complete_rows(_files(spark, data_dir, table), table).selectExpr(*_columns(table, table))
 
 
 def read_named_actions(spark: SparkSession, names: Sequence[str], start: datetime, end: datetime) -> DataFrame:
     """The actions from `start` up to `end` in the catalog's Parquet tables of feed and messages, laid out by `dt`."""
-    parts = []
+    files = {}
     for table, name in zip(ACTION_TABLES, names, strict=True):
         (description,) = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()
         layout = json.loads(description)
@@ -105,19 +117,13 @@ def read_named_actions(spark: SparkSession, names: Sequence[str], start: datetim
             raise ValueError(f"Table {name} is not partitioned by dt first.")
         folder = Folder(spark, layout["location"])
         dates = [f"{folder.path}/dt={date}" for date in dates_between(start, end) if folder.has(f"dt={date}")]
-        files = spark.read.schema(marking_schema(table)).parquet(*dates, recursiveFileLookup=True)
-        parts.append(as_actions(_checked(files, table).where(within("time", start, end)), table))
-    return union_all(parts)
+        files[table] = spark.read.schema(marking_schema(table)).parquet(*dates, recursiveFileLookup=True)
+    return _complete_actions(files).where(within("time", start, end))
 
 
 def as_actions(rows: DataFrame, table: str, *also: str) -> DataFrame:
     """Rows of an action table in the shape all operators take: `source` and the feed's columns."""
-    present = SCHEMAS[table].names
-    columns = [
-        field.name if field.name in present else f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}"
-        for field in SCHEMAS["feed_actions"]
-    ]
-    return rows.selectExpr(f"'{SOURCE_OF_TABLE[table]}' AS source", *columns, *also)
+    return rows.selectExpr(f"'{SOURCE_OF_TABLE[table]}' AS source", *_columns(table, "feed_actions"), *also)
 
 
 def read_actions(
@@ -128,7 +134,8 @@ def read_actions(
     tables: Sequence[str] = ACTION_TABLES,
 ) -> DataFrame:
     """The action tables, or their rows from `start` up to `end`, as one DataFrame, told apart by `source`."""
-    return union_all(as_actions(read_table(spark, data_dir, table, start, end), table) for table in tables)
+    files = {table: _on_dates(_files(spark, data_dir, table), start, end) for table in tables}
+    return _complete_actions(files).where(within("time", start, end))
 
 
 def read_loads(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime]) -> dict[int, DataFrame]:

@@ -4,16 +4,18 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pulseband.functions.clock import on_utc_clock
 from pulseband.runtime import union_all
 from pulseband.sources.folders import Folder, HighWaterMark
-from pulseband.sources.readers import as_actions, declared_columns, failing_without, marking_schema
+from pulseband.sources.readers import as_actions, complete_rows, marking_schema
 
 BATCH_BYTES = 4 << 30
 
+# Row groups and splits of this size let all cores share in reading a batch of only a few files.
+SPLIT_BYTES = 1 << 20
+
 # In seconds since 1970: later than any clock, however wrong.
 _END_OF_TIME = 10**12
 
@@ -41,10 +43,9 @@ class Inbox:
     def stream(self, table: str) -> DataFrame:
         """The rows of a table as they land, with their `delivery`. A file that lacks a column stops the stream."""
         files = file_stream(self.spark, marking_schema(table), f"{self.path}/{table}", self.batch_bytes)
-        name = F.regexp_extract("_metadata.file_path", f".*/{table}/([^/]+)", 1).alias("name")
-        delivery = F.struct(F.unix_millis("_metadata.file_modification_time").alias("landed"), name).alias("delivery")
-        complete = files.where(failing_without(table, files.columns).isNull())
-        return complete.select(*declared_columns(table), delivery)
+        name = f"substring_index(substring_index(_metadata.file_path, '/{table}/', -1), '/', 1) AS name"
+        delivery = f"struct(unix_millis(_metadata.file_modification_time) AS landed, {name}) AS delivery"
+        return complete_rows(files, table).selectExpr(*files.columns, delivery)
 
     def actions(self, tables: Sequence[str]) -> DataFrame:
         """Action tables as one stream, told apart by `source`."""
