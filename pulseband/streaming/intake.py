@@ -21,13 +21,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pulseband.functions.clock import BUCKET, bucket_at, epoch_seconds
 from pulseband.sources.folders import Folder, HighWaterMark
 from pulseband.sources.schemas import ACTION_SCHEMA, SOURCE_OF_TABLE
-from pulseband.streaming.inbox import Inbox, file_stream
+from pulseband.streaming.inbox import SPLIT_BYTES, Inbox, file_stream
 
 _SECOND = timedelta(seconds=1)
 
-# Small row groups let all cores share in reading a batch of only a few files.
-_ROW_GROUP_BYTES = 4 << 20
-
 
 def window_start() -> Column:
     """The start of a `window` over `event_time`, back on the zoneless clock of the tables."""
@@ -159,7 +156,7 @@ class Intake:
             )
             judged = actions.select("*", "delivery.name").join(known, ["source", "name"]).withColumn("reason", reason)
             writer = judged.withColumn("admitted", F.isnull("reason")).drop("delivery", "name", "horizon").write
-            writer = writer.options(partitionOverwriteMode="static").option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer = writer.options(partitionOverwriteMode="static").option("parquet.block.size", SPLIT_BYTES)
             writer.parquet(f"{self._out.path}/{self._own}/sorted", mode="overwrite", partitionBy="admitted")
             self._publish("sorted/admitted=false", f"{self._side_table}/batch={batch_id}")
             self._publish("sorted/admitted=true", f"{self._own}/admitted/{batch_id}")

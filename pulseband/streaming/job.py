@@ -12,12 +12,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pulseband.runtime import configured
 from pulseband.sources.folders import Folder
 from pulseband.sources.schemas import ACTION_TABLES
-from pulseband.streaming.inbox import Inbox
+from pulseband.streaming.inbox import SPLIT_BYTES, Inbox
 from pulseband.streaming.intake import Admission, Intake
 
-# State grows with the number of active users, so it is kept on disk rather than on the heap.
 _STREAM_SETTINGS = {
+    "spark.sql.files.openCostInBytes": str(SPLIT_BYTES),
+    # With both of its files open at once, an intake task need not sort its rows into admitted ones and others.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
+    # State grows with the number of active users, so it is kept on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -97,7 +100,7 @@ class WatermarkedJob(StreamJob):
 
     def _admit(self) -> None:
         clock = self.inbox.declared_clock()
-        with ExitStack() as stack:
+        with configured(self.spark, _STREAM_SETTINGS), ExitStack() as stack:
             sorting = self._start(stack, f"intake/{self.side_table}", self.intake.writer.trigger(availableNow=True))
             sorting.awaitTermination()
         self.intake.declare(clock)

@@ -11,15 +11,12 @@ from pulseband.functions.clock import epoch_seconds
 from pulseband.runtime import configured, scratch_folder, union_all
 from pulseband.sources.folders import Folder
 from pulseband.sources.readers import read_table
-from pulseband.streaming.inbox import Inbox
+from pulseband.streaming.inbox import SPLIT_BYTES, Inbox
 from pulseband.streaming.job import StreamJob
 
 # With several files open at once, tasks seldom need to sort their rows by delivery.
 _OPEN_FILES = 8
 
-# Small row groups let all cores share in reading a delivery of only a few files.
-_ROW_GROUP_BYTES = 4 * 2**20
-
 
 def _equal_spans(rows: DataFrame, spans: int) -> Column:
     """The number of the span of arrival that a row lies in, as a name that sorts in that order."""
@@ -49,7 +46,7 @@ def replay(
     rows = union_all(read_table(spark, data_dir, table).withColumn("table", F.lit(table)) for table in job.tables)
     writer = rows.withColumn("delivery", _equal_spans(rows, starts) if delivery is None else delivery).write
     with configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)}):
-        writer = writer.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer = writer.option("parquet.block.size", SPLIT_BYTES)
         writer.partitionBy("table", "delivery").parquet(f"{work.path}/waiting")
 
     names = landing_order({name.removeprefix("delivery=") for name in work.names("waiting/table=*/delivery=*")})
