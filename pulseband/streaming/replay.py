@@ -33,12 +33,14 @@ def replay(
     delivery: Column | None = None,
     landing_order: Callable[[set[str]], Sequence[str]] = sorted,
     disorder: timedelta = timedelta(0),
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """The result of a job over the whole of its tables, unchanged.
 
     The job is started `starts` times, as it would be by a scheduler, and each time finds as many new deliveries.
     By default that is one, an equal span of arrival. Otherwise `delivery` names the delivery of a row, and
-    `landing_order` arranges those names.
+    `landing_order` arranges those names. Spark never coalesces the partitions of a stream's state, and a replay needs
+    no room to grow, so `state_partitions` defaults to one for each core of the cluster.
     """
     work = Folder(spark, scratch_folder(spark, "replay"))
     inbox = Inbox(spark, f"{work.path}/inbox", disorder)
@@ -51,6 +53,7 @@ def replay(
 
     names = landing_order({name.removeprefix("delivery=") for name in work.names("waiting/table=*/delivery=*")})
     first_landing = time.time_ns() // 10**6 - 1_000 * len(names)
+    sizing = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism)}
     for start in range(starts):
         for number in range(start * len(names) // starts, (start + 1) * len(names) // starts):
             for table in job.tables:
@@ -60,5 +63,6 @@ def replay(
         more_follows = start < starts - 1
         if not more_follows:
             inbox.close()
-        job.run(more_follows=more_follows)
+        with configured(spark, sizing):
+            job.run(more_follows=more_follows)
     return job.result()
