@@ -44,8 +44,9 @@ def dates_between(start: datetime, end: datetime) -> list[str]:
 
 
 def dates_of_steps(steps: Collection[int]) -> set[str]:
-    """The dates that these steps lie on."""
-    return {(date(1970, 1, 1) + day * DAY).isoformat() for day in {step // SLOTS_PER_DAY for step in steps}}
+    """The dates that these steps lie on; the first of the calendar for any before it."""
+    days = {date(1970, 1, 1).toordinal() + step // SLOTS_PER_DAY for step in steps}
+    return {date.fromordinal(max(day, 1)).isoformat() for day in days}
 
 
 def at(moment: datetime) -> Column:

@@ -1,3 +1,4 @@
+from datetime import datetime
 from unittest.mock import patch
 
 import pytest
@@ -79,3 +80,11 @@ def test_a_crash_in_the_middle_of_compacting_loses_nothing(spark, tmp_path):
     table.put(3, frame(spark, SCHEMA, [(t(0), 4)]))
     expected = [(1, "compacted"), (2, "compacted"), (3, "2"), (4, "3")]
     assert listed(spark.read.parquet(table.path), "value", "load") == expected
+
+
+@pytest.mark.parametrize("time", [datetime.min, datetime(1969, 12, 31, 23, 59, 59, 5), datetime.max])
+def test_a_load_at_the_edge_of_the_calendar_is_found_by_its_bucket(spark, tmp_path, time):
+    table, rows = LoadTable(spark, str(tmp_path / "table"), SCHEMA, "bucket"), frame(spark, SCHEMA, [(time, 1)])
+    table.append(rows)
+    table.compact_closed(steps := table.steps_of(rows))
+    assert listed(table.read_buckets(steps), "value") == [(1,)]
