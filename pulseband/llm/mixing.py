@@ -9,20 +9,29 @@ document is repeated before all are taken, and only one document per source is t
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulseband.llm.documents import document_key, unused_name, with_text, with_verdict, without_repeats
 from pulseband.llm.words import WORD, WORD_WITH_SPACE_BEFORE
-from pulseband.runtime import materialize, shuffle_partitions
+from pulseband.runtime import materialize, shuffle_partitions, spread
 from pulseband.skew import lookup, prefix_scan
 
+# A source's bids are written out in lots of this many, so that a large source is shared among tasks.
+BIDS_PER_LOT = 256
+
 
 def _source_key() -> Column:
     """Wrapped in a struct, a null source joins and groups like any other."""
     return F.struct("source").alias("source_key")
 
 
+def _running_sums(rows: DataFrame, order: Sequence[Column | str], sums: dict[str, Column]) -> DataFrame:
+    """Add the `sums` over all rows that come earlier in `order`. Each task sorts one range of that order."""
+    ranged = materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    return prefix_scan(ranged, [], F.col("range"), order, sums).drop("range")
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """Each distinct `document` of a `source`, with its `size` in words and the number of `rows` that repeat it."""
     sized = docs.select(document_key().alias("document"), "source", F.regexp_count("text", F.lit(WORD)).alias("size"))
@@ -32,8 +41,8 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def cyclic_weights(sizes: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """A `weight` for each `source`: `pattern`, repeated along the sources by code point, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return sizes.select("source").distinct().withColumn("weight", F.lit(list(pattern))[place % len(pattern)])
+    sources = _running_sums(sizes.select("source").distinct(), [F.asc_nulls_last("source")], {"place": F.lit(1)})
+    return sources.select("source", F.lit(list(pattern))[F.col("place") % len(pattern)].alias("weight"))
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
@@ -46,23 +55,30 @@ def source_targets(sizes: DataFrame, weights: DataFrame, share: float, max_epoch
     wishes = weights.groupBy(_source_key()).agg(F.max("weight").cast("double").alias("weight"))
     sources = sources.join(wishes, "source_key", "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
     room = F.when(F.col("weight") > 0, max_epochs * F.col("source_size")).otherwise(0)
-    everything, by_fullness = Window.partitionBy(), Window.orderBy(F.try_divide(room, "weight"), "source_key")
-    words_left = share * F.sum("source_size").over(everything) - (F.sum(room).over(by_fullness) - room)
-    weight_left = F.sum("weight").over(everything) - F.sum("weight").over(by_fullness) + F.col("weight")
-    levels = sources.withColumn("level", F.try_divide(words_left, weight_left))
-    targets = levels.withColumn("target", F.least(room, F.col("weight") * F.max("level").over(everything)))
-    return targets.select("source_key", "source_size", "target")
+    sources = materialize(sources.withColumn("room", room))
+    words, weight = sources.agg(F.sum("source_size"), F.sum("weight")).fillna(0).first()
+    of_full_ones = {"full_room": F.col("room"), "full_weight": F.col("weight")}
+    by_fullness = _running_sums(sources, [F.try_divide("room", "weight"), "source_key"], of_full_ones)
+    levels = F.try_divide(share * words - F.col("full_room"), weight - F.col("full_weight"))
+    level = by_fullness.agg(F.max(levels)).first()[0] or 0.0
+    return sources.select("source_key", "source_size", F.least("room", F.col("weight") * level).alias("target"))
 
 
 def apportion(targets: DataFrame, block_size: int, blocks: int, shards: int, max_epochs: int) -> DataFrame:
     """The `shard` of each `block` that a source gets, numbered from 0 within the source.
 
-    Block `j` bids `target / (2j + 1)` and the highest bids win, ties going to the source that sorts first.
+    Block `j` bids `target / (2j + 1)` and the highest bids win, ties going to the source that sorts first. A source
+    can exceed its target by at most half a block for each source there is, so it need not bid for more.
     """
     available = F.ceil(max_epochs * F.col("source_size") / block_size)
-    bids = targets.where("target > 0").withColumn("block", F.explode(F.sequence(F.lit(0), available - 1)))
+    winnable = F.ceil(F.col("target") / block_size + targets.count() / 2)
+    bidders = targets.where("target > 0").select("source_key", "target", F.least(available, winnable).alias("bids"))
+    lots = bidders.withColumn("lot", F.expr(f"explode(sequence(0, bids - 1, {BIDS_PER_LOT}))"))
+    block = f"explode(sequence(lot, least(lot + {BIDS_PER_LOT}, bids) - 1)) AS block"
+    bids = spread(lots, "source_key", "lot").selectExpr("source_key", "target", block)
     inverse_bid = (2 * F.col("block") + 1) / F.col("target")
-    stretch = F.floor(inverse_bid * block_size * shards)
+    # Winning bids lie evenly up to about 2 / block_size. The logarithm keeps the thin tail beyond in few stretches.
+    stretch = F.floor(F.log1p(inverse_bid * block_size) * 4 * shuffle_partitions(targets.sparkSession))
     seats = prefix_scan(bids, [], stretch, [inverse_bid, "source_key"], {"seat": F.lit(1)})
     won = seats.where(F.col("seat") < blocks)
     return won.selectExpr("source_key", "block", f"seat * {shards} DIV {blocks} AS shard")
@@ -71,8 +87,9 @@ def apportion(targets: DataFrame, block_size: int, blocks: int, shards: int, max
 class Mix:
     """The mix of a corpus, given as its `measure`, by `weights` (`source`, `weight`).
 
-    It holds `share` of the corpus's words in `shards` shards of at most `blocks_per_shard` equal blocks; only a
-    block that ends a source's last epoch can be shorter. A source misses its target by about one block at most.
+    It holds `share` of the corpus's words in shards of at most `blocks_per_shard` equal blocks; only a block that
+    ends a source's last epoch can be shorter. There are `shards` shards, and more once their blocks would exceed
+    `max_block_size` words. A source's target is thus rounded to blocks that stay small however large the corpus is.
 
     A null text has size 0, and nothing is taken of it. A null source is a source like any other, and one without
     a positive weight gives nothing. Repeated rows each count, and are read one after the other. The result depends
@@ -87,13 +104,15 @@ class Mix:
         max_epochs: int = 3,
         shards: int = 64,
         blocks_per_shard: int = 1024,
+        max_block_size: int = 256,
         seed: int = 0,
     ):
         targets = materialize(source_targets(sizes, weights, share, max_epochs))
         words = round(targets.agg(F.sum("target")).first()[0] or 0)
-        self.block_size = max(1, -(-words // (shards * blocks_per_shard)))
+        self.block_size = min(max(1, -(-words // (shards * blocks_per_shard))), max_block_size)
         blocks = round(words / self.block_size)
-        self._seats = materialize(apportion(targets, self.block_size, blocks, shards, max_epochs))
+        self.shards = max(shards, -(-blocks // blocks_per_shard))
+        self._seats = materialize(apportion(targets, self.block_size, blocks, self.shards, max_epochs))
 
         won = self._seats.groupBy("source_key").agg((F.count("*") * self.block_size).alias("won"))
         given = f"least(coalesce(won, 0), {max_epochs} * source_size) AS given"

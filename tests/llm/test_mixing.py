@@ -4,6 +4,7 @@ import pytest
 
 from pulseband.llm.mixing import Mix, cyclic_weights, measure, source_targets
 from pulseband.llm.queries import usual_mix
+from pulseband.runtime import configured
 from tests.llm.corpus import documents, odd_rows, text_of, words_of
 from tests.rows import frame, listed
 
@@ -93,6 +94,34 @@ def test_the_seed_decides_and_the_partitioning_does_not(spark, docs, taken):
     assert Counter(mix_of(docs, seed=1).by_document().collect()) != Counter(taken)
 
 
+def measured(spark, sizes):
+    """The `measure` of a corpus with one document for each source."""
+    rows = [(doc_id, *entry) for doc_id, entry in enumerate(sizes.items())]
+    document = "struct(doc_id, 0L AS text_hash) AS document"
+    return frame(spark, "doc_id long, source string, size long", rows).selectExpr(document, "source", "size", "1L rows")
+
+
+def test_a_large_corpus_gets_more_shards_so_that_its_small_sources_still_reach_their_targets(spark):
+    mix = Mix(
+        sizes := measured(spark, {"a": 3_000_000, "b": 1_000_000, "small": 900, None: 400}),
+        cyclic_weights(sizes, [5, 2, 1]),
+        shards=2,
+        blocks_per_shard=100,
+    )
+    assert (mix.block_size, mix.shards) == (256, 157)
+    assert all(abs(taken - target) <= 256 for taken, target in listed(mix.by_document(), "taken", "target"))
+    assert set(totals(mix.quotas().collect(), "shard", lambda row: row.blocks).values()) == {99, 100}
+
+
+def test_targets_are_right_when_the_sources_are_spread_over_many_tasks(spark):
+    sizes = {f"host{number:03}": 1 + number * 37 % 101 * (number % 7) ** 3 for number in range(500)} | {None: 400_000}
+    rows = measured(spark, sizes)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        targets = source_targets(rows, cyclic_weights(rows, [5, 2, 1]), share=1.0, max_epochs=3)
+    expected = reshared_by_hand(sizes, dict(zip(sizes, [5, 2, 1] * 167)))
+    assert dict(listed(targets, "source_key.source", "target")) == pytest.approx(expected)
+
+
 def test_a_source_without_weight_gives_nothing_even_if_the_others_run_out(spark):
     sizes = measure(documents(spark, [(1, "a b", "small"), (2, text_of(2, 50), "zero"), (3, text_of(3, 50), "absent")]))
     weights = frame(spark, "source string, weight double", [("small", 0.3), ("zero", 0), ("other", 1)])
