@@ -59,6 +59,10 @@ def _unless_lacking(table: str, columns: Collection[str], value: str) -> str:
     return f"if({is_lacking}, raise_error({message}), {value})"
 
 
+def _checked_arrival(table: str) -> str:
+    return _unless_lacking(table, ["received_at"], "received_at")
+
+
 def complete_rows(files: DataFrame, table: str) -> DataFrame:
     """`files`, read with `marking_schema`, such that a query fails on a file that lacks any column."""
     return files.where(_unless_lacking(table, SCHEMAS[table].names, "true"))
@@ -76,8 +80,7 @@ def _complete_actions(files: Mapping[str, DataFrame]) -> DataFrame:
         problems.append(rows.where(is_lacking).selectExpr(f"{message} AS problem"))
         # As a filter, the check of `time` leaves ranges of time free to reach the scan.
         timed = rows.where(_unless_lacking(table, ["time"], "true"))
-        arrival = F.expr(_unless_lacking(table, ["received_at"], "received_at"))
-        parts.append(as_actions(timed.withColumn("received_at", arrival), table))
+        parts.append(as_actions(timed.withColumn("received_at", F.expr(_checked_arrival(table))), table))
     for (problem,) in union_all(problems).orderBy("problem").take(1):
         raise MissingColumnError(problem)
     return union_all(parts)
@@ -107,6 +110,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return complete_rows(_files(spark, data_dir, table), table).selectExpr(*_columns(table, table))
 
 
+def read_arrivals(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The `received_at` of every row of a table. No other column is read, or checked."""
+    return _files(spark, data_dir, table).selectExpr(f"{_checked_arrival(table)} AS received_at")
+
+
 def read_named_actions(spark: SparkSession, names: Sequence[str], start: datetime, end: datetime) -> DataFrame:
     """The actions from `start` up to `end` in the catalog's Parquet tables of feed and messages, laid out by `dt`."""
     files = {}

@@ -155,7 +155,9 @@ class Intake:
                 .when(F.col("horizon") >= self._closes_at(), "overtaken")
             )
             judged = actions.select("*", "delivery.name").join(known, ["source", "name"]).withColumn("reason", reason)
-            writer = judged.withColumn("admitted", F.isnull("reason")).drop("delivery", "name", "horizon").write
+            # The search for clocks skips a file by the statistics of its empty column, but reads one that has none.
+            marked = judged.withColumns({"admitted": F.isnull("reason"), "clock": F.lit(None).cast("bigint")})
+            writer = marked.drop("delivery", "name", "horizon").write
             writer = writer.options(partitionOverwriteMode="static").option("parquet.block.size", SPLIT_BYTES)
             writer.parquet(f"{self._out.path}/{self._own}/sorted", mode="overwrite", partitionBy="admitted")
             self._publish("sorted/admitted=false", f"{self._side_table}/batch={batch_id}")

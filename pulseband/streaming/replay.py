@@ -10,19 +10,23 @@ from pyspark.sql import functions as F
 from pulseband.functions.clock import epoch_seconds
 from pulseband.runtime import configured, scratch_folder, union_all
 from pulseband.sources.folders import Folder
-from pulseband.sources.readers import read_table
+from pulseband.sources.readers import read_arrivals, read_table
 from pulseband.streaming.inbox import SPLIT_BYTES, Inbox
 from pulseband.streaming.job import StreamJob
 
-# With several files open at once, tasks seldom need to sort their rows by delivery.
-_OPEN_FILES = 8
+_COPY_SETTINGS = {
+    "spark.sql.files.openCostInBytes": str(SPLIT_BYTES),
+    # With several files open at once, tasks seldom need to sort their rows by delivery.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
 
 
-def _equal_spans(rows: DataFrame, spans: int) -> Column:
+def _equal_spans(arrivals: DataFrame, spans: int) -> Column:
     """The number of the span of arrival that a row lies in, as a name that sorts in that order."""
-    ends = rows.selectExpr("min(received_at) AS earliest", "max(received_at) AS latest")
+    ends = arrivals.selectExpr("min(received_at) AS earliest", "max(received_at) AS latest")
     earliest, latest = ends.select(epoch_seconds("earliest"), epoch_seconds("latest")).fillna(0).first()
-    return F.format_string("%09d", F.floor((epoch_seconds("received_at") - earliest) * spans / (latest - earliest + 1)))
+    span = F.floor((epoch_seconds("received_at") - earliest) * spans / (latest - earliest + 1))
+    return F.lpad(span.cast("string"), 9, "0")
 
 
 def replay(
@@ -46,9 +50,10 @@ def replay(
     inbox = Inbox(spark, f"{work.path}/inbox", disorder)
     job = make_job(inbox, f"{work.path}/out")
     rows = union_all(read_table(spark, data_dir, table).withColumn("table", F.lit(table)) for table in job.tables)
-    writer = rows.withColumn("delivery", _equal_spans(rows, starts) if delivery is None else delivery).write
-    with configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_FILES)}):
-        writer = writer.option("parquet.block.size", SPLIT_BYTES)
+    with configured(spark, _COPY_SETTINGS):
+        if delivery is None:
+            delivery = _equal_spans(union_all(read_arrivals(spark, data_dir, table) for table in job.tables), starts)
+        writer = rows.withColumn("delivery", delivery).write.option("parquet.block.size", SPLIT_BYTES)
         writer.partitionBy("table", "delivery").parquet(f"{work.path}/waiting")
 
     names = landing_order({name.removeprefix("delivery=") for name in work.names("waiting/table=*/delivery=*")})

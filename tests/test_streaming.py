@@ -8,7 +8,7 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from pulseband.functions.clock import HOUR
 from pulseband.operators import rolling
@@ -26,6 +26,8 @@ from pulseband.streaming.metrics import (
     SlidingHour,
     UnaccountedRowsError,
 )
+from pulseband.streaming.replay import replay
+from tests.metering import rows_scanned
 from tests.rows import act, actions, arrow_table, catalog, listed, t
 
 
@@ -110,6 +112,22 @@ def test_every_row_of_an_out_of_order_file_is_counted_or_set_aside(inbox, tmp_pa
         audit.result()
 
 
+def test_following_the_clock_decodes_no_admitted_action(spark, inbox, tmp_path):
+    land_backlog(inbox, [[act(t(), user) for user in range(50)]])
+    inbox.close()
+    ClosedBuckets(inbox, str(tmp_path / "out")).run()
+    reader = spark.read.schema("user_id bigint, clock bigint").option("recursiveFileLookup", True)
+    admitted = reader.parquet(str(tmp_path / "out/intake/late_actions/admitted"))
+    assert (rows_scanned(admitted), rows_scanned(admitted.where("clock > 0"))) == (51, 1)
+
+
+def test_a_replay_names_the_file_that_has_no_arrival_times(spark, tmp_path):
+    rows = arrow_table("feed_actions", [act(t())])
+    pq.write_table(rows.drop_columns("received_at"), tmp_path / "feed_actions.parquet")
+    with pytest.raises(PySparkException, match=r"feed_actions.parquet .* lacks the column\(s\): received_at"):
+        replay(spark, str(tmp_path), DeduplicatedFeed)
+
+
 @pytest.mark.parametrize(
     ("job_class", "total", "counted"),
     [(SlidingHour, "sum(views)", 12), (DailyUsers, "sum(users)", 3), (DeduplicatedFeed, "count(*)", 3)],
