@@ -6,10 +6,12 @@ the same five-word shingles, ignoring case. A passage is a stretch of text cover
 1. Under each of several hash functions, compact windows group a document's excerpts by their min-hash.
 2. Every window learns where its min-hash occurs first. It is paired with that origin only, so a passage in a
    million documents costs a million rows.
-3. An interval join finds the excerpts of which enough min-hashes have an origin.
+3. An interval join elects the excerpts of which enough min-hashes have an origin.
 4. Their shingles are compared with those at the origins.
 5. An origin may hold only part of a passage and so hide the document that has all of it. Excerpts whose
    min-hashes all have origins, but that were not found there word for word, are therefore matched as wholes.
+6. An origin can hide a near copy as well. Elected excerpts that are still in no passage are searched exactly,
+   among all other elected excerpts and those at the origins; see `near_excerpts`.
 
 Work is done in pages of a document, so no row grows with the length of a text.
 """
@@ -26,6 +28,8 @@ from pyspark.sql import functions as F
 from pulseband.llm.batches import Ragged, expand, map_slices, offsets_of
 from pulseband.llm.compact_windows import compact_windows, coverage, runs
 from pulseband.llm.documents import unused_name, with_text
+from pulseband.llm.near_excerpts import ExcerptSearch
+from pulseband.llm.origins import with_origin
 from pulseband.llm.words import (
     SHINGLE_WORDS,
     WORD_WITH_SPACE_BEFORE,
@@ -35,8 +39,8 @@ from pulseband.llm.words import (
     shingles_by_row,
     split_words,
 )
-from pulseband.runtime import broadcast_if_small, store, with_columns_once
-from pulseband.skew import SAMPLED_SHARE, hot_keys, salted_join, with_salt
+from pulseband.runtime import broadcast_if_small, store, union_all, with_columns_once
+from pulseband.skew import SAMPLED_SHARE, salted_join
 
 # A page holds the excerpts that start at so many consecutive words.
 PAGE = 512
@@ -47,19 +51,10 @@ _WINDOW = "key long, doc_id long, position int, first int, last int"
 # Either a page of an origin to compare a page with, or a range of its excerpts whose min-hashes all collide.
 _LEAD = "doc_id long, page long, origin long, origin_page long, shift long, first long, last long"
 
-_LINK = "doc_id long, start long, end long, origin long, origin_start long, origin_end long, similarity double"
-
+# Excerpts of one page that take part in the exact search: `open` ones to find a partner, the others to be one.
+_RANGE = "doc_id long, first long, last long, open boolean"
 
-def _with_origin(rows: DataFrame, sample: DataFrame) -> DataFrame:
-    """The rows whose `key` first occurs elsewhere: in document `origin`, `shift` words from their own `position`."""
-    place = F.struct("doc_id", "position")
-    salted = with_salt(rows, hot_keys(sample, ["key"]), ["key"], ["doc_id"])
-    salted = salted.withColumn("earliest", F.min(place).over(Window.partitionBy("key", "_salt")))
-    later = store(salted.where((F.col("earliest") != place) | (F.col("_salt") > 0)), "collisions")
-    of_hot_keys = later.where("_salt > 0").groupBy("key").agg(F.min("earliest").alias("overall"))
-    later = later.join(F.broadcast(of_hot_keys), "key", "left").withColumn("earliest", F.least("overall", "earliest"))
-    origin = "earliest.doc_id AS origin", "earliest.position - position AS shift"
-    return later.where(F.col("earliest") != place).selectExpr(*rows.columns, *origin)
+_LINK = "doc_id long, start long, end long, origin long, origin_start long, origin_end long, similarity double"
 
 
 def _intervals(batch: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray, np.ndarray, np.ndarray]:
@@ -112,9 +107,9 @@ class PassageSearch:
     """Finds excerpts of `min_words` words with a Jaccard similarity of at least `threshold`.
 
     An excerpt is compared if `votes` of its `hashes` min-hashes occur earlier. By default that holds for nine in
-    ten excerpts right at the threshold. A near copy is found if, for any such excerpt, its original is the origin
-    of a min-hash. Word-for-word repeats are always found, but for the first period of a text that goes in circles
-    within one excerpt.
+    ten excerpts right at the threshold. A near copy is found if it has that many min-hashes in common with its
+    original, wherever they occur first. Word-for-word repeats are always found, but for the first period of a text
+    that goes in circles within one excerpt.
     """
 
     min_words: int = 50
@@ -133,11 +128,13 @@ class PassageSearch:
         """
         texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
         windows, sample = (map_slices(rows, self._windows, _WINDOW) for rows in (texts, texts.sample(SAMPLED_SHARE, 0)))
-        collisions = _by_page(_with_origin(windows, sample), "key", "origin", "shift")
+        colliding = with_origin(windows, sample)
+        collisions = _by_page(colliding, "key", "origin", "shift")
         leads = store(map_slices(collisions, self._join_intervals, _LEAD), "leads")
         pages = self._pages_of(texts, leads)
         links = self._compare(leads.where("origin IS NOT NULL"), pages)
-        return _merge(links.union(self._match_as_wholes(leads.where("origin IS NULL"), links, pages)))
+        links = links.union(self._match_as_wholes(leads.where("origin IS NULL"), links, pages))
+        return _merge(links.union(self._match_the_rest(colliding, links, texts)))
 
     def _pages_of(self, texts: DataFrame, leads: DataFrame) -> DataFrame:
         """The text of the pages that the leads name. No other text is ever shuffled for a comparison."""
@@ -161,10 +158,33 @@ class PassageSearch:
         found = links.where("similarity = 1").selectExpr("doc_id", "start", f"end - {self.min_words}", "true")
         rest = _by_page(familiar.union(found), "found").join(pages, ["doc_id", "page"])
         excerpts = store(map_slices(rest, self._unexplained, "key long, doc_id long, position long"), "excerpts")
-        matched = _with_origin(excerpts, excerpts.sample(SAMPLED_SHARE, 0)).where("origin != doc_id")
+        matched = with_origin(excerpts, excerpts.sample(SAMPLED_SHARE, 0)).where("origin != doc_id")
         own, original = ((start, f"{start} + {self.min_words}") for start in ("position", "position + shift"))
         return matched.selectExpr("doc_id", *own, "origin", *original, "1D")
 
+    def _match_the_rest(self, colliding: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
+        """The links of the elected excerpts that lie in none of the `links`, each followed as far as it is similar."""
+        linked = links.selectExpr("doc_id", "int(start) first", f"int(end - {self.min_words}) last", "similarity")
+        marks = _by_page(union_all([colliding, linked]), "key", "position", "origin", "shift", "similarity")
+        ranges = store(_by_page(map_slices(marks, self._unsettled, _RANGE), "open"), "unsettled")
+        paged = map_slices(texts, self._pages, "doc_id long, page long, text string")
+        paged = paged.join(broadcast_if_small(ranges.select("doc_id", "page")), ["doc_id", "page"], "left_semi")
+        schema = "doc_id long, start long, text string, open array<boolean>"
+        stretches = map_slices(ranges.join(paged, ["doc_id", "page"]), self._stretches, schema)
+        found = ExcerptSearch(self._width, self._needed).links(stretches)
+
+        # The two ends of a link are shifted differently if words were added or left out between them.
+        shifts = "explode(array(origin_start - start, origin_end - end)) AS shift"
+        leads = found.selectExpr("doc_id", "start", "origin", shifts).where("start + shift >= 0")
+        numbers = f"start DIV {PAGE} AS page", f"(start + shift) DIV {PAGE} AS origin_page"
+        leads = leads.selectExpr("doc_id", "origin", "shift", *numbers)
+        return found.union(self._compare(leads, self._pages_of(texts, leads)))
+
+    @property
+    def _needed(self) -> int:
+        """The fewest shingles that similar excerpts have in common."""
+        return sum(overlap / (2 * self._width - overlap) < self.threshold for overlap in range(self._width + 1))
+
     @property
     def _width(self) -> int:
         """The shingles in an excerpt."""
@@ -250,6 +270,51 @@ class PassageSearch:
             "position": batch["page"].to_numpy()[rows] * PAGE + positions,
         }
 
+    def _unsettled(self, batch: pa.RecordBatch) -> dict:
+        """From colliding windows and links: the open excerpts, and all that could have min-hashes in common with them.
+
+        Those are elected themselves or lie at an origin. One that was found word for word is left to its original.
+        """
+        marks, _, starts, ends = _intervals(batch)
+        is_window = marks.field("key").is_valid().to_numpy(zero_copy_only=False)
+        kinds = is_window, ~is_window, marks.field("similarity").fill_null(0).to_numpy() == 1
+        votes, linked, copied = (coverage(starts[kind], ends[kind], batch.num_rows * PAGE) for kind in kinds)
+        is_open, is_partner = ((votes >= self.votes) & (found == 0) for found in (linked, copied))
+        pages, open_before = pa.table(batch.select(["doc_id", "page"])), offsets_of(is_open)
+
+        windows = marks.filter(is_window & (open_before[ends] > open_before[starts]))
+        last = pc.add(windows.field("position"), windows.field("shift")).to_numpy().astype(np.int64)
+        first = np.maximum(last - self._width + 1, 0)
+        owners, further = expand(last // PAGE - first // PAGE + 1)
+        page_start = (first[owners] // PAGE + further) * PAGE
+        first, last = np.maximum(first[owners], page_start), np.minimum(last[owners], page_start + PAGE - 1)
+        origins = pa.table({"doc_id": windows.field("origin").take(owners), "first": first, "last": last})
+
+        parts = [_ranges(pages, flags).drop_columns("page") for flags in (is_open, is_partner & ~is_open)]
+        ranges = pa.concat_tables([*parts, origins], promote_options="default")
+        columns = {name: ranges[name].combine_chunks() for name in ranges.column_names}
+        return columns | {"open": np.arange(len(ranges)) < len(parts[0])}
+
+    def _stretches(self, batch: pa.RecordBatch) -> dict:
+        """The text of each run of excerpts that the ranges of a page name."""
+        ranges, _, starts, ends = _intervals(batch)
+        words, offsets = split_words(batch["text"])
+        is_open, size = ranges.field("open").to_numpy(zero_copy_only=False), batch.num_rows * PAGE
+        exists = (np.arange(PAGE) + self.min_words <= np.diff(offsets)[:, None]).ravel()
+        pages = pa.table({"row": np.arange(batch.num_rows), "page": batch["page"]})
+        stretches = _ranges(pages, exists & (coverage(starts, ends, size) > 0))
+        rows, first, last = (stretches[name].to_numpy() for name in ("row", "first", "last"))
+        counts, sizes = last - first + 1, last - first + self.min_words
+        (owner, word), (holder, excerpt) = expand(sizes), expand(counts)
+        texts = Ragged.of_sizes(words.take((offsets[rows] + first % PAGE)[owner] + word), sizes)
+        flags = coverage(starts[is_open], ends[is_open], size)[(rows * PAGE + first % PAGE)[holder] + excerpt] > 0
+        return {
+            "doc_id": batch["doc_id"].take(rows),
+            "start": first,
+            "text": pc.binary_join(texts.to_arrow(), " "),
+            "open": Ragged.of_sizes(flags, counts).to_arrow(),
+        }
+
 
 def remove_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """All rows of `docs` without their repeated `passages`. Originals stay; a word goes with the space before it."""

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 
@@ -90,6 +92,33 @@ def test_no_word_for_word_repeat_of_the_sample_corpus_is_missed(spark, small_dir
     assert all(len(words) >= 50 and len(words & repeated[5]) > 0.9 * len(words) for words in found)
 
 
+def repeated_words(spark, corpus):
+    docs = documents(spark, [(doc_id, " ".join(words)) for doc_id, words in enumerate(corpus)])
+    spans = listed(PassageSearch().find(docs).where("is_repeat"), "doc_id", "start", "end")
+    return {(doc_id, at) for doc_id, start, end in spans for at in range(start, end)}
+
+
+def test_near_copies_within_a_family_of_filled_in_forms_match_a_comparison_of_all_pairs(spark):
+    rng, form = random.Random(0), prose("form", 60)
+    slots = (12, 24, 36, 47)
+    corpus = [[f"{word}{rng.randrange(10) * (at in slots)}" for at, word in enumerate(form)] for _ in range(300)]
+    earlier, certain, possible = [], set(), set()
+    for doc_id, words in enumerate(corpus):
+        shingles = [hash(tuple(words[at : at + 5])) for at in range(56)]
+        excerpts = [set(shingles[start : start + 46]) for start in range(11)]
+        for start, own in enumerate(excerpts):
+            similar = [other for other in earlier if len(own & other) >= 41]
+            covered = {(doc_id, at) for at in range(start, start + 50)}
+            if similar:
+                possible |= covered
+            if any({shingles[start], shingles[start + 45]} <= other for other in similar):
+                certain |= covered
+        earlier += excerpts
+    found = repeated_words(spark, corpus)
+    assert len({doc_id for doc_id, _ in found}) == len({doc_id for doc_id, _ in certain}) > 100
+    assert certain <= found <= possible
+
+
 def test_an_empty_table_has_no_passages(spark):
     docs = documents(spark, [])
     passages = PassageSearch().find(docs)
