@@ -7,7 +7,7 @@ the same five-word shingles, ignoring case. A passage is a stretch of text cover
 2. Every window learns where its min-hash occurs first. It is paired with that origin only, so a passage in a
    million documents costs a million rows.
 3. An interval join elects the excerpts of which enough min-hashes have an origin.
-4. Their shingles are compared with those at the origins.
+4. Where most of them have one, the shingles are compared with those at the origins, which settles most repeats.
 5. An origin may hold only part of a passage and so hide the document that has all of it. Excerpts whose
    min-hashes all have origins, but that were not found there word for word, are therefore matched as wholes.
 6. An origin can hide a near copy as well. Elected excerpts that are still in no passage are searched exactly,
@@ -106,16 +106,16 @@ def _merge(links: DataFrame) -> DataFrame:
 class PassageSearch:
     """Finds excerpts of `min_words` words with a Jaccard similarity of at least `threshold`.
 
-    An excerpt is compared if `votes` of its `hashes` min-hashes occur earlier. By default that holds for nine in
-    ten excerpts right at the threshold. A near copy is found if it has that many min-hashes in common with its
-    original, wherever they occur first. Word-for-word repeats are always found, but for the first period of a text
-    that goes in circles within one excerpt.
+    An excerpt is compared if `votes` of its `hashes` min-hashes occur earlier. A near copy is found if it has that
+    many in common with its original, wherever they occur first. By default, 15 in 10,000 excerpts right at the
+    threshold have fewer. Word-for-word repeats are always found, but for the first period of a text that goes in
+    circles within one excerpt.
     """
 
     min_words: int = 50
     threshold: float = 0.8
     hashes: int = 6
-    votes: int = 4
+    votes: int = 2
 
     def find(self, docs: DataFrame) -> DataFrame:
         """One row per passage: `doc_id`, and `start` and `end` in words, the end excluded.
@@ -220,7 +220,8 @@ class PassageSearch:
         """The leads of a batch of pages, from the number of colliding windows that hold each excerpt."""
         windows, rows, starts, ends = _intervals(batch)
         votes, pages = coverage(starts, ends, batch.num_rows * PAGE), pa.table(batch.select(["doc_id", "page"]))
-        elected_before = offsets_of(votes >= self.votes)
+        # A shared line is enough for a few votes. Such excerpts go to the exact search without a comparison of pages.
+        elected_before = offsets_of(votes >= max(self.votes, self.hashes // 2 + 1))
         holds_elected = elected_before[ends] > elected_before[starts]
         origins = _origin_pages(pages.take(rows[holds_elected]), windows.filter(holds_elected))
         leads = pa.concat_tables([origins, _ranges(pages, votes >= self.hashes)], promote_options="default")

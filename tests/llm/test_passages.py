@@ -119,6 +119,15 @@ def test_near_copies_within_a_family_of_filled_in_forms_match_a_comparison_of_al
     assert certain <= found <= possible
 
 
+def test_copies_right_at_the_threshold_are_hardly_ever_missed(spark):
+    originals = [prose(number, 50) for number in range(2_000)]
+    copies = [[*words[: 5 + at % 40], "changed", *words[6 + at % 40 :]] for at, words in enumerate(originals)]
+    found = repeated_words(spark, originals + copies)
+    expected = {(doc_id, at) for doc_id in range(2_000, 4_000) for at in range(50)}
+    assert found <= expected
+    assert len({doc_id for doc_id, _ in expected - found}) <= 10
+
+
 def test_an_empty_table_has_no_passages(spark):
     docs = documents(spark, [])
     passages = PassageSearch().find(docs)
