@@ -9,31 +9,77 @@ from pulseband.llm.documents import document_key
 from pulseband.llm.license_templates import common_templates
 from pulseband.runtime import materialize, with_columns_once
 
-# A licence can be a whole text, a paragraph, a line or a sentence. These are the borders of the last three.
-_BORDERS = [r"\n[^\p{L}\p{N}\n]*\n", "\n", r"[.!?]\s"]
+# A licence is a run of pieces, and a piece ends with its line or its sentence.
+_BORDER = r"\n|[.!?]\s"
 
 # Bounds are ratios of whole numbers, so this keeps a value exactly on one from being rounded out.
 _ROUNDING = 1e-9
 
 
-def _with_bigrams(rows: DataFrame) -> DataFrame:
-    """Replace `segment` by the hashes of its distinct `bigrams`, and their number as `size`.
+def _words(text: Column) -> Column:
+    """Case, punctuation, comment marks, line breaks and the two spellings of "licence" make no difference."""
+    normalised = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(normalised, F.lit(r"[\p{L}\p{N}]+"), 0)
 
-    Case, punctuation, comment marks, line breaks and the two spellings of "licence" make no difference.
-    """
-    normalised = F.replace(F.lower("segment"), F.lit("licenc"), F.lit("licens"))
-    rows = with_columns_once(rows, {"words": F.regexp_extract_all(normalised, F.lit(r"[\p{L}\p{N}]+"), 0)})
-    pairs = F.greatest(F.size("words") - 1, F.lit(0))
-    bigrams = F.zip_with(F.slice("words", 1, pairs), F.slice("words", 2, pairs), lambda a, b: F.xxhash64(a, b))
-    rows = with_columns_once(rows, {"bigrams": F.array_distinct(bigrams)})
-    return rows.drop("segment", "words").withColumn("size", F.size("bigrams"))
+
+def _bigrams(words: Column) -> Column:
+    pairs = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, 1, pairs), F.slice(words, 2, pairs), lambda a, b: F.xxhash64(a, b))
 
 
 def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     license_ids, texts = (F.lit(list(column)) for column in zip(*templates))
-    listed = spark.range(0, 1, 1, 1).select(F.inline(F.arrays_zip(license_ids, texts))).toDF("license", "segment")
-    prepared = _with_bigrams(listed).where("size > 0")
-    return materialize(prepared.selectExpr("license", "bigrams AS template_bigrams", "size AS template_size"))
+    listed = spark.range(0, 1, 1, 1).select(F.inline(F.arrays_zip(license_ids, texts))).toDF("license", "text")
+    prepared = listed.select("license", F.array_distinct(_bigrams(_words(F.col("text")))).alias("template_bigrams"))
+    return materialize(prepared.withColumn("template_size", F.size("template_bigrams")).where("template_size > 0"))
+
+
+def _with_wanted(texts: DataFrame, templates: DataFrame, ratio: float) -> DataFrame:
+    """The texts that hold at least `ratio` of some template's bigrams, with all such bigrams as `wanted`."""
+    vocabulary = [bigram for (bigram,) in templates.select(F.explode("template_bigrams")).distinct().collect()]
+    wordings = templates.select(F.collect_list("template_bigrams")).scalar()
+    rows = with_columns_once(texts, {"words": _words(F.col("text"))})
+    known = F.array_distinct(F.filter(_bigrams(F.col("words")), lambda bigram: bigram.isin(vocabulary)))
+    rows = with_columns_once(with_columns_once(rows, {"known": known}).where("size(known) > 0"), {"wordings": wordings})
+
+    def is_possible(wording: Column) -> Column:
+        needed = F.size(wording) * ratio
+        return (F.size("known") >= needed) & (F.size(F.array_intersect(wording, "known")) >= needed)
+
+    rows = with_columns_once(rows, {"wanted": F.array_intersect("known", F.flatten(F.filter("wordings", is_possible)))})
+    return rows.where("size(wanted) > 0").select("document", "text", "wanted")
+
+
+def _segments(texts: DataFrame, largest: float) -> DataFrame:
+    """The distinct `bigrams` of each run of pieces that has at most `largest` of them, and their number as `size`.
+
+    A run is left out if its first or last piece brings no `wanted` bigram, since it scores no less without that piece.
+    """
+
+    def piece(words: Column, number: Column) -> Column:
+        bridge = F.xxhash64(F.element_at(F.get("words", number - 1), -1), words[0])
+        return F.struct(_bigrams(words).alias("inner"), bridge.alias("bridge"))
+
+    def start(own: Column, number: Column) -> Column:
+        leads_on = F.array_contains("wanted", F.get("pieces", number + 1).bridge)
+        return F.when(F.arrays_overlap(own.inner, "wanted") | leads_on, number)
+
+    def extend(run: Column, following: Column) -> Column:
+        added = F.array_append(following.inner, following.bridge)
+        seen, gains = F.array_union(run.seen, added), F.arrays_overlap(F.array_except(added, run.seen), "wanted")
+        ends = F.when(gains, F.array_append(run.sizes, F.size(seen))).otherwise(run.sizes)
+        return F.when(F.size(run.seen) > largest, run).otherwise(F.struct(seen.alias("seen"), ends.alias("sizes")))
+
+    words = F.filter(F.transform(F.split("text", _BORDER), _words), lambda own: F.size(own) > 0)
+    rows = with_columns_once(with_columns_once(texts, {"words": words}), {"pieces": F.transform("words", piece)})
+    rows = rows.withColumn("start", F.explode(F.array_compact(F.transform("pieces", start))))
+    # Bigrams stay in the order of their first occurrence, so the shorter runs from a start are prefixes of the longest.
+    first = F.array_distinct(F.get("pieces", "start").inner)
+    alone = F.struct(first.alias("seen"), F.array(F.size(first)).alias("sizes"))
+    longest = F.aggregate(F.slice("pieces", F.col("start") + 2, F.size("pieces")), alone, extend)
+    rows = with_columns_once(rows, {"run": longest}).withColumn("size", F.explode("run.sizes"))
+    rows = rows.where(F.col("size").between(1, largest))
+    return rows.selectExpr("document", "struct(start, size) AS number", "slice(run.seen, 1, size) AS bigrams", "size")
 
 
 def _size_class(size: Column) -> Column:
@@ -65,10 +111,10 @@ def scan_licenses(
 ) -> DataFrame:
     """For every row its `doc_id`, all its `licenses` in alphabetical order, and the best `license` with its `dice`.
 
-    The whole text and each of its paragraphs, lines and sentences is compared with the `templates`, pairs of a
-    licence and a wording that default to `common_templates`. It gets the licence with the highest Dice coefficient,
-    the first by name in a tie, if that reaches `threshold`. Sets of sizes `a <= b` cannot score above `2a / (a + b)`,
-    so a segment meets only templates of about its size, and only if enough of its bigrams occur in any template.
+    Every run of consecutive lines or sentences, from a single one to the whole text, is compared with the `templates`,
+    pairs of a licence and a wording that default to `common_templates`. It gets the licence with the highest Dice
+    coefficient, the first by name in a tie, if that reaches `threshold`. Sets of sizes `a <= b` cannot score above
+    `2a / (a + b)`, so a run meets only templates of about its size, and only if its text holds enough of a template.
     The templates are broadcast and no text is shuffled.
 
     A text without a match, or null or empty, has no `licenses` and a null `license` and `dice`. Rows are judged by
@@ -78,16 +124,13 @@ def scan_licenses(
     ratio = threshold / (2 - threshold) - _ROUNDING
     smallest, largest = F.col("template_size") * ratio, F.col("template_size") / ratio
     by_size = templates.withColumn("size_class", F.explode(F.sequence(_size_class(smallest), _size_class(largest))))
-    vocabulary = [bigram for (bigram,) in templates.select(F.explode("template_bigrams")).distinct().collect()]
+    longest_template = templates.agg(F.max("template_size")).first()[0] or 0
 
     texts = with_columns_once(docs.select("doc_id", "text"), {"document": document_key()})
-    parts = F.array_distinct(F.concat(F.array("text"), *[F.split("text", border) for border in _BORDERS]))
-    segments = _with_bigrams(texts.select("document", F.posexplode(parts).alias("number", "segment")))
-    segments = with_columns_once(segments, {"known": F.filter("bigrams", lambda bigram: bigram.isin(vocabulary))})
-    hopeful = segments.where(F.size("known") > F.col("size") * ratio)
-    hopeful = hopeful.withColumn("size_class", _size_class(F.col("size")))
-    pairs = hopeful.join(F.broadcast(by_size), "size_class").where(F.col("size").between(smallest, largest))
-    pairs = pairs.withColumn("shared", F.array_intersect("known", "template_bigrams"))
+    segments = _segments(_with_wanted(texts, templates, ratio), longest_template / ratio)
+    segments = segments.withColumn("size_class", _size_class(F.col("size")))
+    pairs = segments.join(F.broadcast(by_size), "size_class").where(F.col("size").between(smallest, largest))
+    pairs = pairs.withColumn("shared", F.array_intersect("bigrams", "template_bigrams"))
     dice = 2 * F.size("shared") / (F.col("size") + F.col("template_size"))
     found = _licenses_of_documents(pairs.withColumn("dice", dice).where(F.col("dice") >= threshold))
     rows = texts.select("doc_id", "document").join(found, "document", "left")

@@ -45,6 +45,17 @@ def test_a_licence_is_found_as_a_text_a_paragraph_a_line_or_a_sentence(spark):
     assert not re.search("Python|InArrow|Cartesian|NestedLoop", found._jdf.queryExecution().executedPlan().toString())
 
 
+def test_every_template_is_found_inside_a_long_document(spark):
+    before, after = text_of("before", 400), text_of("after", 400)
+    rows, expected = [], []
+    for name, wording in common_templates():
+        commented = "".join(f" * {line}\n" for line in wording.splitlines() if line)
+        for stated in (f"\n\n{wording}\n\n", f"\n{commented}", f". {' '.join(wording.split())}. "):
+            expected.append((len(rows), [name], 1))
+            rows.append((len(rows), before + stated + after))
+    assert listed(scan_licenses(documents(spark, rows)), "doc_id", "licenses", "dice") == expected
+
+
 def test_odd_rows_ties_and_an_empty_table(spark):
     templates = [("B", "free for all uses"), ("A", "Free, for all uses!"), ("C", "")]
     rows = odd_rows() + [(None, "free for all uses", None)] * 2
