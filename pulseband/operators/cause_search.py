@@ -72,17 +72,30 @@ def _compare(amounts: DataFrame, by: list[str]) -> DataFrame:
     )
 
 
+def _changed_somewhere(cells: DataFrame, compared: DataFrame, beyond_noise: str) -> DataFrame:
+    """Per alert, the posts that changed `beyond_noise` in any cut of places, whose cells add up as in a segment."""
+    amounts = _amounts(lookup(cells.where("post_id IS NOT NULL"), compared, ["source", "bucket"], DIMENSIONS))
+    post = [*_ALERT, "post_id"]
+    cuts = [[*post, *os, *place] for os in ([], ["os"]) for place in ([], ["country"], ["country", "city"])]
+    sums = [F.sum(name).alias(name) for name in ("excess", "variance")]
+    return _compare(amounts, DIMENSIONS).groupingSets(cuts, *post, *_PLACE).agg(*sums).where(beyond_noise).select(post)
+
+
 def _notable_posts(cells: DataFrame, compared: DataFrame, criteria: Criteria) -> DataFrame:
     """Per alert, the posts whose change is more than the daily coming and going of posts.
 
-    Such a post has changed beyond noise, and was there on every day of the history or outgrew the usual top post.
+    Such a post has changed beyond noise, as a whole or in any cut of platform, country and city, and was there on
+    every day of the history or outgrew the usual top post.
     """
     posts = cells.where("post_id IS NOT NULL").groupBy("source", "bucket", "post_id", "users").agg(*sum_counts())
     by_post = compared.where(f"metric NOT IN {USER_METRICS}")
     amounts = _amounts(lookup(posts, by_post, ["source", "bucket"], ["post_id"]))
     tops = amounts.where("back > 0").groupBy(*_ALERT, "back").agg(F.expr("max(amount + views) AS top"))
     usual_tops = tops.groupBy(_ALERT).agg(F.expr("sum(top) / history_values AS usual_top"))
-    changed = _compare(amounts, ["post_id"]).where(f"abs(excess) > {criteria.min_sigmas} * sqrt(variance + 1)")
+    beyond_noise = f"abs(excess) > {criteria.min_sigmas} * sqrt(variance + 1)"
+    somewhere = _changed_somewhere(cells, by_post, beyond_noise).distinct().withColumn("somewhere", F.lit(True))
+    changed = _compare(amounts, ["post_id"]).join(somewhere, [*_ALERT, "post_id"], "left")
+    changed = changed.where(f"somewhere OR {beyond_noise}")
     top = "ifnull(usual_top, 0)"
     outgrew = f"volume > {criteria.min_lift} * {top} + {criteria.min_sigmas} * sqrt({top})"
     notable = changed.join(usual_tops, _ALERT, "left").where(f"days_seen = history_values OR {outgrew}")

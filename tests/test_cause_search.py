@@ -103,6 +103,21 @@ def test_twelve_of_48_cities_are_all_named_however_they_fall_into_countries(spar
     assert listed(found, "bucket", "os", "country", "city", "post_id", "excess") == expected
 
 
+def test_a_steady_post_that_surges_in_one_city_within_its_overall_noise_is_named(spark):
+    def views(day, city, post):
+        if post > 0:
+            return 40
+        return [40, 40, 40, 40, 640][day] if city == "x" else [100, 700, 100, 700, 400][day]
+
+    feed = [
+        act(t(day), post=post, country="A", city=city)
+        for day, city, post in product(range(5), "xy", range(4))
+        for _ in range(800 - views(day, city, 0) if (city, post) == ("y", 1) else views(day, city, post))
+    ]
+    found = listed(search_causes(actions(spark, feed), catalog(spark)), "bucket", "city", "post_id", "excess")
+    assert [row for row in found if row[0] == t(4)] == [(t(4), "x", 0, 600)]
+
+
 def test_the_excess_of_users_is_that_of_the_metric_although_they_move_between_places(spark):
     feed = [act(t(day), user, city=city) for day in range(3) for user in range(20) for city in "xy"[: 1 + day % 2]]
     feed += [act(t(2), user, country="B", os=os) for user in range(100, 130) for os in ("ios", "web", None)]
