@@ -1,8 +1,14 @@
 """The named corpus queries: each applies one operator, with its usual settings, to whole tables of a data folder."""
 
+from fractions import Fraction
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseband.llm.clustering import cluster_vectors
+from pulseband.llm.divergence import term_rates
+from pulseband.llm.jaccard_join import JaccardJoin
 from pulseband.llm.licenses import scan_licenses
 from pulseband.llm.mixing import Mix, cyclic_weights, measure
 from pulseband.llm.near_duplicates import duplicate_classes
@@ -13,6 +19,7 @@ from pulseband.llm.secret_scan import SecretScan
 from pulseband.llm.token_store import read_token_store, write_token_store
 from pulseband.llm.tokens import Vocabulary, vocabulary_path
 from pulseband.llm.vector_search import VectorIndex, fixed_point
+from pulseband.llm.whole_numbers import floored
 from pulseband.runtime import scratch_folder
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -37,6 +44,42 @@ FROM scores
 QUALIFY rank <= 5
 """
 
+# What `source_divergence` returns, with every rate of every group spelled out.
+SOURCE_DIVERGENCE_SQL = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS number, ifnull(lang, '') AS lang, ifnull(source, '') AS source,
+           translate(ifnull(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+uses AS (
+    SELECT number, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts
+),
+kept AS (SELECT lang, term, count(*) AS lang_count FROM uses GROUP BY ALL HAVING count(DISTINCT number) >= 10),
+counts AS (
+    SELECT lang, source, term, lang_count, ifnull(n, 0) AS n
+    FROM (SELECT DISTINCT lang, source FROM texts)
+    JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL) USING (lang, source, term)
+),
+rates AS (
+    SELECT *, 1 + 1000000000::HUGEINT * (n + 2) // sum(n + 2) OVER own AS p,
+           1 + 1000000000::HUGEINT * (lang_count + 2) // sum(lang_count + 2) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)
+    UNION ALL SELECT DISTINCT lang, source, '', 0, 0, 1, 1 FROM texts
+),
+parts AS (
+    SELECT lang, a.source, 'pair' AS part, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+    FROM rates AS a JOIN rates AS b USING (lang, term)
+    WHERE a.source != b.source
+    GROUP BY ALL
+    UNION ALL SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM rates WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM parts
+QUALIFY part = 'pair' OR rank <= 10
+"""
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of a data folder."""
@@ -115,3 +158,25 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies once all are packed into sequences of 2,048 ids."""
     return pieces_of(pack(read(spark, data_dir, "documents"), usual_vocabulary(spark))).drop("ids")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source of a language, its distance from every other ('pair') and its ten most typical terms ('term')."""
+    rates = term_rates(read(spark, data_dir, "documents"))
+    pairs = rates.source_distances().withColumn("part", F.lit("pair"))
+    terms = rates.typical_terms(10).withColumn("part", F.lit("term"))
+    return pairs.unionByName(terms).select("lang", "source", "part", "item", "value", "rank")
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the smallest id it reaches through texts that share nine tenths of their word trigrams."""
+    return JaccardJoin(width=3, threshold=Fraction(9, 10)).components(read(spark, data_dir, "documents"))
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's place in eight clusters after ten rounds, in steps of 1/1024, with a digest of its centroid."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", floored("embedding", 1024).alias("vector"))
+    clustering = cluster_vectors(vectors, k=8, rounds=10, seed=3)
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in clustering.centroids]
+    digest = F.get(F.lit(digests).cast("array<string>"), "cluster")
+    return clustering.assignments().withColumn("centroid_sha256", digest)

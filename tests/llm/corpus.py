@@ -27,6 +27,10 @@ def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def lower_ascii(text):
+    return text.encode().lower().decode()
+
+
 def documents(spark, rows, partitions=3):
     """A corpus from tuples of id, text and perhaps source, with extra columns that must not get in the way."""
     with_source = [(*row, "web")[:3] for row in rows]
