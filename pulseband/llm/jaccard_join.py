@@ -33,7 +33,7 @@ from pulseband.llm.count_tree import connect, reaches
 from pulseband.llm.documents import document_key
 from pulseband.llm.words import hash_strings, scramble, shingles_by_row, split_words, tally
 from pulseband.runtime import broadcast_if_small, materialize, spread, store
-from pulseband.skew import lookup
+from pulseband.skew import SAMPLED_SHARE, hot_keys, lookup, with_salt
 
 # A set signs one in so many of its groups more than it must, and may then ignore as many crowded signatures.
 _SPARE_SHARE = 8
@@ -69,6 +69,15 @@ def _signatures(sets: Ragged, groups: np.ndarray, wanted: np.ndarray) -> Ragged:
     return Ragged.of_sizes(hashes.view(np.int64), wanted)
 
 
+def _with_crowd(entries: DataFrame) -> DataFrame:
+    """The entries whose `signature` is held more than once, with its number of holders. They are shuffled only once."""
+    salted = with_salt(entries, hot_keys(entries.sample(SAMPLED_SHARE, 0), ["signature"]), ["signature"], ["node"])
+    counted = salted.withColumn("crowd", F.count("*").over(Window.partitionBy("signature", "_salt")))
+    counted = store(counted.where("crowd > 1 OR _salt > 0"), "signature-crowds")
+    of_hot_ones = F.broadcast(counted.where("_salt > 0").groupBy("signature").count())
+    return counted.join(of_hot_ones, "signature", "left").selectExpr(*entries.columns, "ifnull(count, crowd) AS crowd")
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links the documents whose sets of `width`-word shingles have a Jaccard similarity of at least `threshold`.
@@ -139,13 +148,12 @@ class JaccardJoin:
         keeps texts apart that have only boilerplate in common.
         """
         entries = nodes.select("node", "spare", F.explode("signatures").alias("signature"))
-        crowds = entries.groupBy("signature").agg(F.count("*").alias("crowd")).where("crowd > 1")
         own = Window.partitionBy("node")
         figures = {
             "place": F.row_number().over(own.orderBy(F.desc("crowd"), "signature")),
             "popularity": F.sum("crowd").over(own),
         }
-        shared = lookup(entries, crowds, ["signature"], ["node"]).withColumns(figures).where("place > spare")
+        shared = _with_crowd(entries).withColumns(figures).where("place > spare")
         shared = store(shared.select("signature", "node", "popularity"), "shared-signatures")
         anchor = F.max_by("node", F.struct("popularity", "node")).alias("cell")
         anchors = shared.groupBy("signature").agg(anchor, F.count("*").alias("holders")).where("holders > 1")
