@@ -37,6 +37,16 @@ def bucket_start(moment: datetime) -> datetime:
     return moment - (moment - datetime.min) % BUCKET
 
 
+def seconds_at(moment: datetime) -> int:
+    """Whole seconds from 1970-01-01 to `moment`."""
+    return (on_utc_clock(moment) - datetime(1970, 1, 1)) // timedelta(seconds=1)
+
+
+def step_at(moment: datetime) -> int:
+    """The step of the bucket that holds `moment`."""
+    return seconds_at(moment) // BUCKET.seconds
+
+
 def dates_between(start: datetime, end: datetime) -> list[str]:
     """The dates that the times from `start` up to `end` lie on."""
     first, last = on_utc_clock(start).date(), (on_utc_clock(end) - timedelta.resolution).date()
@@ -89,6 +99,11 @@ def epoch_seconds(time: str) -> Column:
     return F.expr(f"CAST({time} - {_EPOCH} AS BIGINT)")
 
 
+def from_epoch_seconds(seconds: Column) -> Column:
+    """The time so many seconds after 1970-01-01."""
+    return F.expr(_EPOCH) + seconds * F.expr("INTERVAL 1 SECOND")
+
+
 def seconds_between(start: str, end: str) -> Column:
     """Seconds from `start` to `end`, with sign and fraction."""
     return F.expr(f"CAST(CAST(({end}) - ({start}) AS DECIMAL(18, 6)) AS DOUBLE)")

@@ -83,6 +83,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A fresh folder in the shared one, which is removed again afterwards."""
+    shared, name = Folder(spark, shared_folder(spark)), f"{label}-{uuid.uuid4().hex}"
+    try:
+        yield Folder(spark, f"{shared.path}/{name}").path
+    finally:
+        shared.discard(name)
+
+
 def supply_package(spark: SparkSession) -> None:
     """Send this library's source to the executors, once, so that it need not be installed there."""
     context, package = spark.sparkContext, Path(__file__).resolve().parent

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach."""
 
+import json
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -10,7 +11,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
         self._fs.mkdirs(self._root)
@@ -31,6 +32,15 @@ class Folder:
         """The names of the files and folders inside whose paths match a glob pattern."""
         return [found.getPath().getName() for found in self._fs.globStatus(self._child(pattern)) or []]
 
+    def files(self, name: str) -> list[str]:
+        """The paths of the files that Spark would read at or below `name`, which leaves out hidden ones."""
+        if not self.has(name):
+            return []
+        if self._fs.getFileStatus(self._child(name)).isFile():
+            return [name]
+        inside = (found.getPath().getName() for found in self._fs.listStatus(self._child(name)))
+        return [file for child in inside if not child.startswith(("_", ".")) for file in self.files(f"{name}/{child}")]
+
     def has(self, name: str) -> bool:
         """Whether there is a file or folder of this name inside."""
         return self._fs.exists(self._child(name))
@@ -61,6 +71,33 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
             raise OSError(f"Could not move {name} to {new_name} in {self.path}")
 
+    def publish(self, name: str, new_name: str) -> None:
+        """`rename`, unless there is nothing to move or an earlier attempt has done so."""
+        if self.has(name) and not self.has(new_name):
+            self.rename(name, new_name)
+
+    def claim(self, name: str, new_name: str) -> bool:
+        """Move a uniquely named, non-empty subfolder to a name that other processes may want too.
+
+        Exactly one of them gets it. The others are told so and keep their folder.
+        """
+        if self.has(new_name):
+            return False
+        target, inside = self._child(new_name), f"{new_name}/{name.rpartition('/')[2]}"
+        self._fs.mkdirs(target.getParent())
+        moved = self._fs.rename(self._child(name), target)
+        # If another process came first, Hadoop puts this folder inside of theirs.
+        if self.has(inside):
+            self.rename(inside, name)
+            return False
+        if not self.has(new_name):
+            raise OSError(f"Could not move {name} to {new_name} in {self.path}")
+        return moved
+
+    def discard(self, own_name: str) -> None:
+        """Remove a subfolder that the caller has made in this same run, under a fresh name."""
+        self._fs.delete(self._child(own_name), True)
+
 
 class HighWaterMark:
     """A durable number that only rises, from 0. It is the name of a marker file, and so changes atomically."""
@@ -75,3 +112,20 @@ class HighWaterMark:
         if number > (current := self.value()):
             self._folder.touch(str(current))
             self._folder.rename(str(current), str(number))
+
+
+class Record:
+    """A small durable JSON object with one writer. It is replaced atomically, as two files take turns to hold it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder, self._version = Folder(spark, path), HighWaterMark(spark, path)
+
+    def read(self) -> dict:
+        """The last object written; an empty one at first."""
+        version = self._version.value()
+        return json.loads(self._folder.read(f"turn-{version % 2}.json")) if version else {}
+
+    def write(self, content: dict) -> None:
+        version = self._version.value() + 1
+        self._folder.write(f"turn-{version % 2}.json", json.dumps(content).encode())
+        self._version.raise_to(version)
