@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseband.functions.clock import DAY, SLOTS_PER_DAY, dates_between, dates_of_steps, within
-from pulseband.operators.revisions import series_revisions
-from pulseband.operators.series import label_unknown, user_tallies
+from pulseband.operators.series import label_unknown, sum_counts
+from pulseband.operators.user_sets import PACKED_USERS, pack, set_revisions, word_tallies
 from pulseband.runtime import broadcast_if_small, materialize, union_all
 from pulseband.sources.folders import Folder
 from pulseband.sources.tables import DatedTable, KeyedTable, LoadTable
 
-_TALLY = "source string, bucket timestamp_ntz, user_id bigint, views bigint, likes bigint, messages bigint, number int"
+_TALLY = f"source string, bucket timestamp_ntz, {PACKED_USERS}, views bigint, likes bigint, messages bigint, number int"
 _VALUE = "metric string, bucket timestamp_ntz, value double, first_load int, changed_load int, rebuilt boolean"
 
 
@@ -33,7 +33,7 @@ def read_range(table: DatedTable, start: datetime, end: datetime) -> DataFrame:
 class MetricStore:
     """The exact series of all loads in force, per combination of the text columns in `keys`.
 
-    Distinct users cannot be added up across loads, so each load's tallies per bucket and user are kept
+    Distinct users cannot be added up across loads, so each load's counts and set of users per bucket are kept
     beside the series, which is a function of them alone. Every attempt at a load is a *version* of it. It
     first notes its buckets and voids the earlier versions, and then the buckets of all of them are counted
     anew. So a rerun, a correction and the recovery from a failure halfway are the same thing.
@@ -64,6 +64,11 @@ class MetricStore:
         self._recount(steps.keys() | earlier_steps, earlier_steps)
         self._loads.compact_closed(steps, keep=self._in_force())
 
+    def changed_by(self, loads: Collection[int]) -> DataFrame:
+        """The stored rows that one of these loads was the last to create or to change. Only their dates are read."""
+        steps = {step for load in loads for step in self._steps(load)}
+        return self.table.read(dates_of_steps(steps)).where(F.col("changed_load").isin(list(loads)))
+
     def withdraw_load(self, load: int) -> None:
         """Take back all that load number `load` contributed. Buckets that no other load has rows for disappear."""
         steps = self._void(load)
@@ -103,15 +108,19 @@ class MetricStore:
         self._recount(steps, steps)
 
     def _tally(self, actions: DataFrame) -> DataFrame:
-        return user_tallies(label_unknown(actions, self.keys), self.keys)
+        words = word_tallies(label_unknown(actions, self.keys), self.keys)
+        return pack(words, ["source", *self.keys, "bucket"], sum_counts())
+
+    def _steps(self, load: int) -> set[int]:
+        """The steps of the buckets that any version of a load has rows for."""
+        versions = self._ledger.names(f"versions/{load}/*")
+        return {step for version in versions for step in json.loads(self._ledger.read(f"versions/{load}/{version}"))}
 
     def _void(self, load: int) -> set[int]:
-        """Put all versions of a load out of force, and return the steps of the buckets they have rows for."""
-        steps = set()
+        """Put all versions of a load out of force, and return their steps."""
         for version in self._ledger.names(f"versions/{load}/*"):
-            steps.update(json.loads(self._ledger.read(f"versions/{load}/{version}")))
             self._ledger.touch(f"void/{version}")
-        return steps
+        return self._steps(load)
 
     def _in_force(self) -> Column:
         return ~F.col("version").isin(self._ledger.names("void/*"))
@@ -137,7 +146,7 @@ class MetricStore:
         return since.select(loaded.columns).unionByName(backfilled)
 
     def _values(self, tallies: DataFrame) -> DataFrame:
-        revisions = series_revisions(tallies.withColumnRenamed("number", "arrival"), [*self.keys, "rebuilt"])
+        revisions = set_revisions(tallies.withColumnRenamed("number", "arrival"), [*self.keys, "rebuilt"])
         earlier = F.lag(F.struct("value")).over(Window.partitionBy("source", *self.table.keys).orderBy("arrival"))
         return (
             revisions.withColumn("changed", ~F.struct("value").eqNullSafe(earlier))

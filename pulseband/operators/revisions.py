@@ -31,7 +31,12 @@ def series_revisions(tallies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.expr("count(user_id) AS users"),
         *[F.expr(f"sum(if(part IS NULL, 0, {name})) AS {name}") for name in COUNTS],
     )
-    so_far = Window.partitionBy(*cell).orderBy("arrival")
+    return accumulate_gains(gains, keys)
+
+
+def accumulate_gains(gains: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The series after each `arrival`, from the users and counts that each one added to a bucket."""
+    so_far = Window.partitionBy("source", *keys, "bucket").orderBy("arrival")
     totals = gains.withColumns({name: F.sum(name).over(so_far) for name in ("users", *COUNTS)})
     return to_series(totals, ["source", *keys, "arrival"])
 
