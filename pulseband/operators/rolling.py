@@ -2,10 +2,11 @@
 
 All functions take a series and, in `keys`, the columns that tell series apart besides `metric`.
 `settings` has the columns metric, rolling_n and rolling_k; a metric with several rows there is judged
-once per row. Other columns of the series are passed through.
+once per row that is `in_force`, and `variants` names the columns that tell those apart. Other columns of the
+series are passed through.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -14,13 +15,16 @@ from pyspark.sql import functions as F
 from pulseband.functions.bands import VERDICT_COLUMNS, deviation_pct, fences, is_outside, outer_quartiles
 from pulseband.functions.clock import BUCKET, DAY, SLOTS_PER_DAY, bucket_start, step_of, within
 from pulseband.functions.exact import from_hundredths, to_hundredths
-from pulseband.operators.timeline import newest
+from pulseband.operators.timeline import in_force, in_stretches, newest
 from pulseband.runtime import materialize, with_columns_once
 
 # How far back a check looks: a little under a day, so that no time of day occurs twice.
 LOOKBACK = timedelta(seconds=85_000)
 HISTORY_STEPS = LOOKBACK // BUCKET - 1
 
+# A verdict depends on its history and on the twins of that, and so on no row more than this many steps earlier.
+REACH = HISTORY_STEPS + SLOTS_PER_DAY
+
 
 def time_range(as_of: datetime) -> tuple[datetime, datetime]:
     """The times a check needs: the whole buckets of its lookback, and the same a day earlier."""
@@ -45,7 +49,9 @@ def day_over_day(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return with_yesterday(series, keys).selectExpr(*keys, "metric", "bucket", "value", "value_yesterday", change)
 
 
-def _with_history(twinned: DataFrame, settings: DataFrame, keys: Sequence[str] = (), ending: int = -1) -> DataFrame:
+def _with_history(
+    twinned: DataFrame, settings: DataFrame, keys: Sequence[str] = (), variants: Sequence[str] = (), ending: int = -1
+) -> DataFrame:
     """Add `history`: the sorted hundredths of the last rolling_n rows, up to `ending` steps from this one.
 
     A null value takes a place among those rows, so it travels as NaN until they have been cut out.
@@ -53,11 +59,13 @@ def _with_history(twinned: DataFrame, settings: DataFrame, keys: Sequence[str] =
     frame = _timeline(keys).rangeBetween(-HISTORY_STEPS, ending)
     recent = F.collect_list(F.coalesce(to_hundredths("value"), F.lit(float("nan")))).over(frame)
     history = "sort_array(array_remove(slice(reverse(recent), 1, rolling_n), double('NaN')))"
+    period = [name for name in ("first_step", "last_step") if name in settings.columns]
     return (
         twinned.withColumn("recent", recent)
-        .join(settings.select("metric", "rolling_n", "rolling_k"), "metric")
+        .join(settings.select("metric", "rolling_n", "rolling_k", *variants, *period), "metric")
+        .where(in_force(settings))
         .withColumn("history", F.expr(history))
-        .drop("recent")
+        .drop("recent", *period)
     )
 
 
@@ -88,17 +96,19 @@ def _with_verdict(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"is_anomaly": is_outside(), "deviation_pct": deviation_pct(mean)}).drop("history", "step")
 
 
-def _judge(twinned: DataFrame, settings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    return _with_verdict(with_quartile_band(_with_history(twinned, settings, keys), "rolling_k"))
+def _judge(twinned: DataFrame, settings: DataFrame, keys: Sequence[str], variants: Sequence[str] = ()) -> DataFrame:
+    return _with_verdict(with_quartile_band(_with_history(twinned, settings, keys, variants), "rolling_k"))
 
 
-def backtest(series: DataFrame, settings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def backtest(
+    series: DataFrame, settings: DataFrame, keys: Sequence[str] = (), variants: Sequence[str] = ()
+) -> DataFrame:
     """Judge every row that has a twin yesterday as a check at the end of its bucket would have.
 
     The band reaches rolling_k interquartile ranges beyond the quartiles of the rolling_n rows before.
     Without a value or a history the verdict is null.
     """
-    return _judge(with_yesterday(series, keys), settings, keys)
+    return _judge(with_yesterday(series, keys), settings, keys, variants)
 
 
 def sigma_backtest(series: DataFrame, settings: DataFrame, keys: Sequence[str] = (), sigmas: int = 3) -> DataFrame:
@@ -106,6 +116,17 @@ def sigma_backtest(series: DataFrame, settings: DataFrame, keys: Sequence[str] =
     return _with_verdict(_with_sigma_band(_with_history(with_yesterday(series, keys), settings, keys), sigmas))
 
 
+def over_long_history(
+    detector: Callable[..., DataFrame],
+    series: DataFrame,
+    settings: DataFrame,
+    keys: Sequence[str] = (),
+    span: timedelta = 28 * DAY,
+) -> DataFrame:
+    """What `backtest` or `sigma_backtest` gives, with each `span` of a series free to run in a task of its own."""
+    return in_stretches(series, lambda rows: detector(rows, settings, [*keys, "stretch"]), REACH, span // BUCKET)
+
+
 def check(series: DataFrame, settings: DataFrame, as_of: datetime, keys: Sequence[str] = ()) -> DataFrame:
     """The verdict on the newest row of each series that is complete at `as_of`."""
     verdicts = backtest(series.where(within("bucket", *time_range(as_of))), settings, keys)

@@ -25,7 +25,7 @@ from pulseband.functions.clock import (
     within,
 )
 from pulseband.functions.exact import from_hundredths, to_hundredths
-from pulseband.operators.timeline import newest
+from pulseband.operators.timeline import in_force, newest
 from pulseband.runtime import materialize, spread
 
 HISTORY_DAYS = 9
@@ -112,7 +112,9 @@ def _all_bands(slots: DataFrame, settings: DataFrame, keys: Sequence[str], varia
     quartiles = slots.where("history_values > 0").withColumns({**outer_quartiles("history"), **calendar})
     if variants:
         quartiles = spread(quartiles, "day", *keys, "metric")
-    return with_smoothed_fences(quartiles.join(settings, applies_to), ["day", *variants, *keys, "metric"])
+    # Smoothing looks back to midnight, so settings meet all of a day up to the last step that they judge.
+    holds = in_force(settings, "step", f"step - slot + {SLOTS_PER_DAY - 1}")
+    return with_smoothed_fences(quartiles.join(settings, applies_to).where(holds), ["day", *variants, *keys, "metric"])
 
 
 def backtest(
@@ -130,10 +132,11 @@ def backtest(
     what `check` says. `history_values` counts the history of the reading's own slot.
 
     `keys` tell series apart besides `metric`; `settings` may depend on them and on `hour_of_day`. To try
-    several settings on one set of quartiles, name the columns that tell them apart in `variants`.
+    several settings on one set of quartiles, name the columns that tell them apart in `variants`. Each judges
+    the readings for which it is `in_force`.
     """
     slots = with_slot_history(series, keys, period_days, periods, fill_gaps=True)
-    banded = _all_bands(slots, settings, keys, variants).where("value IS NOT NULL")
+    banded = _all_bands(slots, settings, keys, variants).where(F.isnotnull("value") & in_force(settings))
     raised = with_bounds(banded, "uplift").withColumn("uplifted_anomaly", is_outside())
     results = ["lower_bound", "upper_bound", "is_anomaly", "uplifted_anomaly", "deviation_pct", "history_values"]
     return with_verdict(raised if uplifted else with_bounds(raised)).select(*series.columns, *variants, *results)
@@ -179,11 +182,16 @@ def _banded_days(series: DataFrame, settings: DataFrame) -> DataFrame:
     return with_bounds(with_smoothed_fences(slots.join(settings, "metric"), ["as_of", "metric"]), "uplift")
 
 
+def baselines(series: DataFrame, settings: DataFrame) -> DataFrame:
+    """The `baseline` of many checks. `series` has, for each `as_of`, the rows in that check's `time_range`."""
+    quartiles = [f"{name} / 100 AS {name}" for name in ("q1", "q2", "q3")]
+    slots = _banded_days(series, settings)
+    return slots.selectExpr("as_of", "metric", "slot", "readings", *quartiles, "lower_bound", "upper_bound")
+
+
 def baseline(series: DataFrame, settings: DataFrame, as_of: datetime) -> DataFrame:
     """The expected band, uplift included, and the quartiles behind it for each metric and slot."""
-    quartiles = [f"{name} / 100 AS {name}" for name in ("q1", "q2", "q3")]
-    slots = _banded_days(_at_check(series, as_of), settings)
-    return slots.selectExpr("metric", "slot", "readings", *quartiles, "lower_bound", "upper_bound")
+    return baselines(_at_check(series, as_of), settings).drop("as_of")
 
 
 def charts(series: DataFrame, settings: DataFrame) -> DataFrame:
@@ -223,7 +231,8 @@ def check_with_chart(series: DataFrame, settings: DataFrame, as_of: datetime) ->
     return _judge_newest(rows), rows
 
 
-def score(series: DataFrame, stored_baseline: DataFrame) -> DataFrame:
-    """Judge readings of any date, batch or streaming, against a `baseline`; those without a band are skipped."""
-    readings = series.where("value IS NOT NULL").withColumn("slot", slot_of("bucket"))
-    return with_verdict(readings.join(stored_baseline, ["metric", "slot"])).select(*VERDICT_COLUMNS)
+def score(series: DataFrame, bands: DataFrame, variants: Sequence[str] = ()) -> DataFrame:
+    """Judge readings of any date against the `bands` of a baseline; those without one `in_force` are skipped."""
+    readings = series.where("value IS NOT NULL").withColumns({"slot": slot_of("bucket"), "step": step_of("bucket")})
+    banded = readings.join(bands, ["metric", "slot"]).where(in_force(bands))
+    return with_verdict(banded).select(*VERDICT_COLUMNS, *variants)

@@ -1,13 +1,14 @@
-"""Building blocks for rows in time order: newest row, as-of join and sequential scan."""
+"""Building blocks for rows in time order: newest row, as-of join, overlapping stretches and sequential scan."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, islice
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pulseband.functions.clock import step_of
 from pulseband.runtime import spread
 
 Scan = Callable[[Iterator[tuple]], Iterable[tuple]]
@@ -36,6 +37,25 @@ def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], on: str,
     return matched.where("mark IS NULL").select(*left.columns, "found.*")
 
 
+def in_force(settings: DataFrame, first: str = "step", last: str = "step") -> Column:
+    """Whether a row of `settings` holds for any step from `first` to `last`.
+
+    It always does, unless the settings have the columns `first_step` and `last_step`.
+    """
+    return F.expr(f"first_step <= {last} AND last_step >= {first}" if "first_step" in settings.columns else "true")
+
+
+def in_stretches(series: DataFrame, look_back: Callable[[DataFrame], DataFrame], reach: int, span: int) -> DataFrame:
+    """`look_back(series)`, with every `span` steps of a series in a task of their own.
+
+    `look_back` must keep rows apart by the column `stretch`, and need no row more than `reach` steps before another.
+    Each stretch is given a copy of those rows before it, so the result is the same as in one piece.
+    """
+    own, last = (F.floor((step_of("bucket") + ahead) / span) for ahead in (0, reach))
+    judged = look_back(series.withColumn("stretch", F.explode(F.sequence(own, last))))
+    return judged.where(F.col("stretch") == own).drop("stretch")
+
+
 def scan_in_order(rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], scan: Scan, outputs: str) -> DataFrame:
     """Run a recurrence, which no window function can express, along every series.
 

@@ -1,5 +1,6 @@
 """Queries that run a detector over the whole history."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +13,19 @@ from pulseband.plans.metrics import metric_series
 from pulseband.sources.readers import read_actions, read_catalog, read_feed, read_messages, read_table
 
 
+def _over_all_history(detector: Callable[..., DataFrame], spark: SparkSession, data_dir: str) -> DataFrame:
+    verdicts = rolling.over_long_history(detector, metric_series(spark, data_dir), read_catalog(spark, data_dir))
+    return verdicts.select(*VERDICT_COLUMNS)
+
+
 def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bucket judged by the interquartile band of the readings just before it."""
-    return rolling.backtest(metric_series(spark, data_dir), read_catalog(spark, data_dir)).select(*VERDICT_COLUMNS)
+    return _over_all_history(rolling.backtest, spark, data_dir)
 
 
 def sigma_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bucket judged by three standard deviations of the readings just before it."""
-    verdicts = rolling.sigma_backtest(metric_series(spark, data_dir), read_catalog(spark, data_dir))
-    return verdicts.select(*VERDICT_COLUMNS)
+    return _over_all_history(rolling.sigma_backtest, spark, data_dir)
 
 
 def seasonal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

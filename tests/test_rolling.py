@@ -2,6 +2,7 @@ import pytest
 
 from pulseband.functions.clock import BUCKET, DAY
 from pulseband.operators import rolling
+from pulseband.runtime import configured
 from tests import by_hand
 from tests.rows import catalog, listed, series, t
 
@@ -85,3 +86,14 @@ def test_check_chart_and_backtest_agree_and_skip_the_unfinished_bucket(spark):
 @pytest.mark.parametrize(("second", "first"), [(400, t(0, 0, 30)), (401, t(0, 0, 45))])
 def test_only_whole_buckets_of_the_lookback_are_read(second, first):
     assert rolling.time_range(t(2, second=second)) == (first, t(2))
+
+
+@pytest.mark.parametrize("detector", [rolling.backtest, rolling.sigma_backtest])
+def test_one_series_can_be_judged_by_many_tasks_with_the_same_result(spark, detector):
+    values = {t(minute=15 * step): (step * step) % 23 or None for step in range(900) if step % 7}
+    rows, settings = series(spark, values), catalog(spark, rolling_n=200)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        split = rolling.over_long_history(detector, rows, settings, span=DAY).selectExpr("*", "spark_partition_id()")
+        judged = listed(split)
+    assert [row[:-1] for row in judged] == listed(detector(rows, settings))
+    assert len({row[-1] for row in judged}) > 2
