@@ -1,13 +1,14 @@
 """A detector's check every 15 minutes, catching up on whatever was missed."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseband.functions.clock import BUCKET, SLOTS_PER_DAY, dates_between, within
+from pulseband.functions.clock import BUCKET, SLOTS_PER_DAY, dates_between, on_utc_clock, seconds_at, within
 from pulseband.jobs.checks import CHECKS, SeriesSource, alert_table
 from pulseband.jobs.schedule import Lot, Schedule
+from pulseband.jobs.settings_history import SettingsHistory
 from pulseband.operators import rolling, seasonal
 from pulseband.operators.alerts import compose_alerts
 from pulseband.operators.revisions import seasonal_checks
@@ -41,6 +42,15 @@ class ScheduledChecks(Schedule):
         """Perform all pending checks, oldest first, on the data as it is now, and return their number."""
         return self._work_off(clock, CHECKS_PER_LOT, lambda lot: self._perform(lot, source, catalog))
 
+    def catch_up_by_history(self, source: SeriesSource, history: SettingsHistory, clock: datetime) -> int:
+        """`catch_up`, each check by the settings that were in force when it was due, however late it is performed."""
+        performed, clock = 0, on_utc_clock(clock)
+        while pending := self.pending(clock):
+            due = self.first_due + pending[0] * BUCKET
+            unchanged_until = (history.next_change(due) or datetime.max) - timedelta.resolution
+            performed += self.catch_up(source, materialize(history.catalog_at(due)), min(clock, unchanged_until))
+        return performed
+
     def reports(self) -> DataFrame:
         """The chart rows of every check that alerted, each with that check's verdict."""
         alerted = self.verdicts.read().where("is_anomaly")
@@ -70,4 +80,5 @@ class ScheduledChecks(Schedule):
         for table, rows in ((self.charts, charts.join(anomalies, _CHECK, "left_semi")), (self.verdicts, verdicts)):
             span = lot.first, lot.last + BUCKET
             table.upsert(rows, retract=table.read(dates_between(*span)).where(within("as_of", *span)))
-        self.alerts.upsert(compose_alerts(newest(anomalies, ["metric", "bucket"], by="as_of"), catalog))
+        alerts = compose_alerts(newest(anomalies, ["metric", "bucket"], by="as_of"), catalog)
+        self.alerts.upsert(alerts, seconds_at(lot.last))

@@ -6,12 +6,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseband.functions.clock import bucket_start, within
+from pulseband.functions.clock import bucket_start, seconds_at, within
 from pulseband.operators import rolling, seasonal
 from pulseband.operators.alerts import compose_alerts
 from pulseband.operators.series import metric_series
 from pulseband.runtime import materialize
-from pulseband.sources.tables import KeyedTable
+from pulseband.sources.commits import SharedTable
 
 CHECKS = {"seasonal": seasonal, "rolling": rolling}
 
@@ -34,9 +34,12 @@ def series_from(actions: DataFrame | ActionSource) -> SeriesSource:
     return lambda start, end: metric_series(actions(start, end))
 
 
-def alert_table(spark: SparkSession, out_dir: str, name: str = "alerts") -> KeyedTable:
-    """The table from which alerts are delivered: one message per detector, metric and bucket."""
-    return KeyedTable(spark, f"{out_dir}/{name}", ALERT_SCHEMA, "bucket", ["detector", "metric", "bucket"])
+def alert_table(spark: SparkSession, out_dir: str, name: str = "alerts") -> SharedTable:
+    """The table from which alerts are delivered: one message per detector, metric and bucket.
+
+    All detectors may write to it at once. The revision of a write is the time of its check, in seconds since 1970.
+    """
+    return SharedTable(spark, f"{out_dir}/{name}", ALERT_SCHEMA, ["detector", "metric", "bucket"])
 
 
 def save_chart(chart: DataFrame, out_dir: str, detector: str, as_of: datetime) -> DataFrame:
@@ -54,11 +57,12 @@ def run_check(detector: str, source: SeriesSource, catalog: DataFrame, as_of: da
     """Run the 'seasonal' or 'rolling' check at `as_of` and return a verdict per metric that has one.
 
     A rerun replaces the alerts for the buckets it judges, withdraws those that no longer hold, and
-    leaves all others alone.
+    leaves all others alone, as it does whatever a later check has decided.
     """
     method = CHECKS[detector]
     verdicts, chart = method.check_with_chart(source(*method.time_range(as_of)), catalog, as_of)
     judged = materialize(verdicts.withColumn("detector", F.lit(detector)))
     save_chart(chart.join(judged.where("is_anomaly"), "metric", "left_semi"), out_dir, detector, as_of)
-    alert_table(catalog.sparkSession, out_dir).upsert(compose_alerts(judged, catalog), retract=judged)
+    alerts = alert_table(catalog.sparkSession, out_dir)
+    alerts.upsert(compose_alerts(judged, catalog), seconds_at(as_of), retract=judged)
     return judged.drop("detector")

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulseband.functions.clock import BUCKET, DAY, SLOTS_PER_DAY, at, bucket_start, dates_between, within
+from pulseband.functions.clock import BUCKET, DAY, SLOTS_PER_DAY, at, bucket_start, dates_between, seconds_at, within
 from pulseband.functions.text import escape
 from pulseband.jobs.checks import ActionSource, alert_table
 from pulseband.jobs.schedule import Lot, Schedule
@@ -26,7 +26,8 @@ _LIVE = "source string, bucket timestamp_ntz"
 _NOTICE = "source string, first_bucket timestamp_ntz, raised_at timestamp_ntz, resolved_at timestamp_ntz"
 
 
-def _as_alerts(notices: DataFrame) -> DataFrame:
+def notices_as_alerts(notices: DataFrame) -> DataFrame:
+    """Rows for the alerts table, with the silent source in place of a metric."""
     since, until = (escape(F.col(name).cast("string")) for name in ("first_bucket", "resolved_at"))
     state = F.coalesce(F.concat(F.lit("Resolved at *"), until, F.lit("*")), F.lit("Still silent"))
     texts = {"bucket_text": since, "message": F.format_string(NOTICE_TEMPLATE, "source", since, state)}
@@ -79,4 +80,4 @@ class OutageWatch(Schedule):
         )
         notices = materialize(notices.where("first_bucket IS NOT NULL"))
         self.notices.upsert(notices)
-        self.alerts.upsert(_as_alerts(notices))
+        self.alerts.upsert(notices_as_alerts(notices), seconds_at(lot.last))

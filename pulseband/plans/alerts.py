@@ -20,7 +20,7 @@ def alert_messages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     catalog = read_catalog(spark, data_dir)
     verdicts = run_detectors(metric_series(spark, data_dir), catalog, ["seasonal", "rolling"])
     table = alert_table(spark, out_dir or scratch_folder(spark, "messages"), "backtest_alerts")
-    table.upsert(alerts.compose_alerts(verdicts, catalog), retract=table.read())
+    table.upsert(alerts.compose_alerts(verdicts, catalog), revision=0, retract=table.read())
     return table.read().select(*table.keys, "bucket_text", "value_text", "deviation_text", "message")
 
 
