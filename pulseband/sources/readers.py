@@ -115,18 +115,35 @@ def read_arrivals(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return _files(spark, data_dir, table).selectExpr(f"{_checked_arrival(table)} AS received_at")
 
 
-def read_named_actions(spark: SparkSession, names: Sequence[str], start: datetime, end: datetime) -> DataFrame:
-    """The actions from `start` up to `end` in the catalog's Parquet tables of feed and messages, laid out by `dt`."""
-    files = {}
+def describe_table(spark: SparkSession, name: str) -> dict:
+    """What the catalog knows of a named table, such as its `location`."""
+    (description,) = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()
+    return json.loads(description)
+
+
+def read_action_files(spark: SparkSession, paths: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The actions in these files or folders of each action table."""
+    readers = {table: spark.read.schema(marking_schema(table)).options(recursiveFileLookup=True) for table in paths}
+    return _complete_actions({table: reader.parquet(*paths[table]) for table, reader in readers.items()})
+
+
+def read_named_actions(
+    spark: SparkSession, names: Sequence[str], start: datetime | None = None, end: datetime | None = None
+) -> DataFrame:
+    """The actions in the catalog's Parquet tables of feed and messages.
+
+    For those from `start` up to `end` the tables must be laid out by `dt`, and only these dates are opened.
+    """
+    paths = {}
     for table, name in zip(ACTION_TABLES, names, strict=True):
-        (description,) = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()
-        layout = json.loads(description)
-        if layout.get("partition_columns", [])[:1] != ["dt"]:
-            raise ValueError(f"Table {name} is not partitioned by dt first.")
+        layout = describe_table(spark, name)
         folder = Folder(spark, layout["location"])
-        dates = [f"{folder.path}/dt={date}" for date in dates_between(start, end) if folder.has(f"dt={date}")]
-        files[table] = spark.read.schema(marking_schema(table)).parquet(*dates, recursiveFileLookup=True)
-    return _complete_actions(files).where(within("time", start, end))
+        paths[table] = [folder.path]
+        if start and end:
+            if layout.get("partition_columns", [])[:1] != ["dt"]:
+                raise ValueError(f"Table {name} is not partitioned by dt first.")
+            paths[table] = [f"{folder.path}/dt={day}" for day in dates_between(start, end) if folder.has(f"dt={day}")]
+    return read_action_files(spark, paths).where(within("time", start, end))
 
 
 def as_actions(rows: DataFrame, table: str, *also: str) -> DataFrame:

@@ -10,3 +10,8 @@ def rows_scanned(rows) -> int:
         rows.collect()
     scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
     return sum(scans.apply(number).metrics().apply("numOutputRows").value() for number in range(scans.size()))
+
+
+def bytes_read(spark) -> int:
+    """The bytes that a local session has read from files so far."""
+    return sum(figures.getBytesRead() for figures in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
