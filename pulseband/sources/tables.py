@@ -61,6 +61,10 @@ class DatedTable:
         """The dates under which `rows` belong."""
         return {date for (date,) in rows.select(self._date).dropna().distinct().collect()}
 
+    def dates(self) -> list[str]:
+        """The dates for which anything was ever written."""
+        return [name.removeprefix("dt=") for name in self._folder.names("dt=*")]
+
     def holds_any(self, dates: Collection[str]) -> bool:
         """Whether anything was ever written for one of these dates."""
         return bool(self._folders(dates))
@@ -149,7 +153,7 @@ class LoadTable(DatedTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str):
         super().__init__(spark, path, f"{schema}, load string", dated_by, bulky=True)
-        self._journal = Folder(spark, f"{path}.journal")
+        self._journal, self._own_loads = Folder(spark, f"{path}.journal"), set()
 
     def _scan(self, dates: Collection[str] | None) -> DataFrame:
         rows, unsettled = super()._scan(dates), self._unsettled_date()
@@ -171,6 +175,18 @@ class LoadTable(DatedTable):
         self._settle()
         self.replace(rows.withColumn("load", F.lit(uuid.uuid4().hex)))
 
+    def new_load(self) -> str:
+        """A name for a load that nothing has used before, whose files `release` may therefore remove."""
+        self._own_loads.add(load := uuid.uuid4().hex)
+        return load
+
+    def release(self, dates: Collection[str]) -> list[str]:
+        """Remove from these dates the loads that this object has named. Returns the folders that still hold others."""
+        for date in dates:
+            for load in self._own_loads:
+                self._folder.discard(f"dt={date}/load={load}")
+        return [f"{self.path}/dt={date}" for date in dates if self._folder.names(f"dt={date}/load=*")]
+
     def dates_of_load(self, load: int | str) -> set[str]:
         """The dates for which a load was ever stored."""
         return {folder.removeprefix("dt=") for folder in self._folder.holders_of(f"load={load}")}
