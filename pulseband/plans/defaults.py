@@ -1,6 +1,6 @@
 """The points in time that the named queries use unless they are given others."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 # When a single check runs.
 AS_OF = datetime(2024, 1, 29, 18, 7)
@@ -17,3 +17,32 @@ TRAIN_UNTIL = datetime(2024, 1, 22)
 
 # Daily deliveries that land out of order, each with the date behind which it lands.
 HELD_UP_DELIVERIES = {"2024-01-10": "2024-01-11", "2024-01-22": "9999-12-31"}
+
+# The runs of the job that takes newly landed files, and the daily deliveries that reach it late, each with that time.
+LANDING_RUNS = (
+    datetime(2024, 1, 28, 0, 7),
+    datetime(2024, 1, 29, 0, 7),
+    datetime(2024, 1, 29, 0, 22),
+    datetime(2024, 1, 29, 0, 37),
+    LAST_LOAD_AT,
+)
+LATE_LANDINGS = {"2024-01-22": datetime(2024, 1, 29, 0, 15)}
+
+# From when until when total outages are watched for.
+FIRST_OUTAGE_CHECK = datetime(2024, 1, 1, 0, 22)
+LAST_OUTAGE_CHECK = datetime(2024, 1, 31, 6, 7)
+
+# The dates on which the first and the last daily baseline are published.
+FIRST_BASELINE = date(2024, 1, 2)
+LAST_BASELINE = date(2024, 1, 30)
+
+# When history is judged for the feed of changes; last with all rows in.
+FEED_CUTOFFS = (FIRST_LOAD_AT, datetime(2024, 1, 22, 13, 22), AS_OF, None)
+
+# Edits of the detectors' settings in the order they are entered: metric, start and new values. The last is back-dated.
+SETTINGS_EDITS = (
+    ("views", datetime(2024, 1, 15), {"seasonal_k": 1.5, "uplift": 0}),
+    ("ctr", datetime(2024, 1, 20, 12, 7), {"smooth_slots": 3, "rolling_n": 8}),
+    ("views", datetime(2024, 1, 24, 9, 30), {"seasonal_k": 2}),
+    ("views", datetime(2024, 1, 18, 6), {"seasonal_k": 1, "rolling_k": 3}),
+)

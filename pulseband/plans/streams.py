@@ -1,16 +1,19 @@
 """Queries that play the stored tables through a streaming job, with restarts, and return its table."""
 
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from pulseband.jobs.baselines import BaselineVersions
+from pulseband.operators.versions import daily_baselines
 from pulseband.plans.checks import seasonal_baseline
-from pulseband.plans.defaults import AS_OF, HELD_UP_DELIVERIES
-from pulseband.sources.readers import read_catalog
-from pulseband.streaming.alerts import AlertTransitions, RollingAlerts, SeasonalAlerts
+from pulseband.plans.defaults import AS_OF, FIRST_BASELINE, HELD_UP_DELIVERIES, LAST_BASELINE
+from pulseband.runtime import scratch_folder
+from pulseband.sources.deliveries import arrival_date
+from pulseband.sources.readers import read_actions, read_catalog
+from pulseband.streaming.alerts import AlertTransitions, RenewingAlerts, RollingAlerts, SeasonalAlerts
 from pulseband.streaming.health import DeduplicatedFeed, Silences, UnmatchedLikes
 from pulseband.streaming.metrics import (
     ClosedBuckets,
@@ -36,8 +39,7 @@ def stream_delivery_audit(
 ) -> DataFrame:
     """What an allowed `disorder` counts and sets aside if some daily deliveries are `held_up` behind later ones."""
     order = partial(sorted, key=lambda date: (held_up.get(date, date), date in held_up))
-    daily = F.col("received_at").cast("date")
-    return replay(spark, data_dir, DeliveryAudit, delivery=daily, landing_order=order, disorder=disorder)
+    return replay(spark, data_dir, DeliveryAudit, delivery=arrival_date(), landing_order=order, disorder=disorder)
 
 
 def stream_slice_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +68,22 @@ def stream_seasonal_alerts(spark: SparkSession, data_dir: str, as_of: datetime =
     return replay(spark, data_dir, partial(SeasonalAlerts, catalog=catalog, baseline=baseline))
 
 
+def stream_baseline_renewal(
+    spark: SparkSession, data_dir: str, first: date = FIRST_BASELINE, last: date = LAST_BASELINE
+) -> DataFrame:
+    """The verdicts of a watch for which a new baseline is published on each date from `first` to `last`."""
+    catalog, baselines = read_catalog(spark, data_dir), BaselineVersions(spark, scratch_folder(spark, "baselines"))
+    draft = baselines.prepare(daily_baselines(read_actions(spark, data_dir), catalog, first, last))
+    unpublished = [datetime.fromordinal(day) for day in range(first.toordinal(), last.toordinal() + 1)]
+
+    def publish_those_due(outstanding_dates: set[str]) -> None:
+        while unpublished and all(unpublished[0].date().isoformat() < day for day in outstanding_dates):
+            baselines.publish(draft, unpublished.pop(0))
+
+    watch = partial(RenewingAlerts, catalog=catalog, baselines=baselines)
+    return replay(spark, data_dir, watch, delivery=arrival_date(), archive=True, meanwhile=publish_those_due)
+
+
 def stream_rolling_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed buckets that the rolling detector finds anomalous."""
     return replay(spark, data_dir, partial(RollingAlerts, catalog=read_catalog(spark, data_dir)))

@@ -5,10 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from pulseband.functions.bands import ALERT_COLUMNS
 from pulseband.functions.clock import DAY
+from pulseband.jobs.baselines import BaselineVersions
 from pulseband.jobs.checks import ALERT_SCHEMA
 from pulseband.operators import rolling, seasonal
 from pulseband.operators.alerts import compose_alerts, with_firing_state
@@ -16,8 +16,14 @@ from pulseband.operators.timeline import newest
 from pulseband.runtime import broadcast_if_small
 from pulseband.sources.tables import LoadTable
 from pulseband.streaming.inbox import Inbox
+from pulseband.streaming.intake import Closing
 from pulseband.streaming.job import CarryOver
-from pulseband.streaming.metrics import BucketJob
+from pulseband.streaming.metrics import BucketJob, closed_series
+
+_VERSIONED_VERDICT = (
+    "metric string, bucket timestamp_ntz, valid_from timestamp_ntz, value double, lower_bound double, "
+    "upper_bound double, is_anomaly boolean, deviation_pct bigint"
+)
 
 
 def _last(span: timedelta, series: DataFrame) -> DataFrame:
@@ -27,7 +33,7 @@ def _last(span: timedelta, series: DataFrame) -> DataFrame:
 
 
 class SeasonalAlerts(BucketJob):
-    """Judges each bucket, as it closes, against a stored baseline and appends to `seasonal_alerts`."""
+    """Judges each bucket, as it closes, against one fixed baseline and appends to `seasonal_alerts`."""
 
     side_table = "seasonal_alerts_set_aside"
 
@@ -36,14 +42,42 @@ class SeasonalAlerts(BucketJob):
         # A copy, so that the stored baseline can be refreshed for the next start while this one runs.
         self.catalog, self.baseline = catalog, broadcast_if_small(baseline)
 
-    def define(self) -> dict[str, DataStreamWriter]:
-        verdicts = seasonal.score(self.closed_buckets(), self.baseline).withColumn("detector", F.lit("seasonal"))
-        return {"seasonal_alerts": self._append_to("seasonal_alerts", compose_alerts(verdicts, self.catalog))}
+    def close(self, closing: Closing) -> None:
+        verdicts = seasonal.score(closed_series(closing), self.baseline).withColumn("detector", F.lit("seasonal"))
+        self._append("seasonal_alerts", closing, compose_alerts(verdicts, self.catalog))
 
     def result(self) -> DataFrame:
         return self._appended("seasonal_alerts", ALERT_SCHEMA).select(*ALERT_COLUMNS)
 
 
+class RenewingAlerts(BucketJob):
+    """Judges each bucket, as it closes, by the version of the baseline that it belongs to.
+
+    Versions are looked up at every closing, so one that is published while the job runs is taken up at once, and a
+    backlog is still judged by the versions of its own time. Every verdict is appended to `renewing_verdicts`, with
+    the `valid_from` of its version, and every anomaly to `renewing_alerts`.
+    """
+
+    side_table = "renewing_alerts_set_aside"
+
+    def __init__(self, inbox: Inbox, out_dir: str, catalog: DataFrame, baselines: BaselineVersions):
+        super().__init__(inbox, out_dir)
+        self.catalog, self.baselines = catalog, baselines
+
+    def close(self, closing: Closing) -> None:
+        bands = self.baselines.bands(closing.first, closing.last)
+        verdicts = seasonal.score(closed_series(closing), bands, ["valid_from"])
+        stored = self._append("renewing_verdicts", closing, verdicts).withColumn("detector", F.lit("seasonal"))
+        self._append("renewing_alerts", closing, compose_alerts(stored, self.catalog))
+
+    def alerts(self) -> DataFrame:
+        """The anomalies with their messages."""
+        return self._appended("renewing_alerts", ALERT_SCHEMA)
+
+    def result(self) -> DataFrame:
+        return self._appended("renewing_verdicts", _VERSIONED_VERDICT)
+
+
 class RollingAlerts(BucketJob):
     """Judges each bucket, as it closes, by the buckets just before it and appends to `rolling_alerts`."""
 
@@ -55,14 +89,11 @@ class RollingAlerts(BucketJob):
         self.alerts = LoadTable(self.spark, f"{out_dir}/rolling_alerts", ALERT_SCHEMA, "bucket")
         self._readings = CarryOver(self.spark, f"{out_dir}/state/rolling_readings")
 
-    def define(self) -> dict[str, DataStreamWriter]:
-        return {"rolling_alerts": self.closed_buckets().writeStream.foreachBatch(self._judge)}
-
-    def _judge(self, closed: DataFrame, batch_id: int) -> None:
-        series = self._readings.extend(batch_id, closed, partial(_last, rolling.LOOKBACK + DAY))
+    def close(self, closing: Closing) -> None:
+        series = self._readings.extend(closing.number, closed_series(closing), partial(_last, rolling.LOOKBACK + DAY))
         if not series.where("fresh").isEmpty():
             verdicts = rolling.backtest(series, self.catalog).where("fresh").withColumn("detector", F.lit("rolling"))
-            self.alerts.put(batch_id, compose_alerts(verdicts, self.catalog))
+            self.alerts.put(closing.number, compose_alerts(verdicts, self.catalog))
 
     def result(self) -> DataFrame:
         return self.alerts.read().select(*ALERT_COLUMNS)
@@ -81,21 +112,19 @@ class AlertTransitions(BucketJob):
         self._readings = CarryOver(self.spark, f"{out_dir}/state/seasonal_readings")
         self._verdicts = CarryOver(self.spark, f"{out_dir}/state/seasonal_verdicts")
 
-    def define(self) -> dict[str, DataStreamWriter]:
-        return {"transitions": self.closed_buckets().writeStream.foreachBatch(self._follow)}
-
-    def _follow(self, closed: DataFrame, batch_id: int) -> None:
-        series = self._readings.extend(batch_id, closed, partial(_last, (seasonal.HISTORY_DAYS + 1) * DAY))
+    def close(self, closing: Closing) -> None:
+        history = partial(_last, (seasonal.HISTORY_DAYS + 1) * DAY)
+        series = self._readings.extend(closing.number, closed_series(closing), history)
         if series.where("fresh").isEmpty():
             # Nothing to judge, but the verdicts must still be handed on.
             series = series.limit(0)
         fresh = seasonal.backtest(series, self.catalog).where("fresh")
         verdicts = self._verdicts.extend(
-            batch_id,
+            closing.number,
             fresh.selectExpr("metric", "bucket", "value", "is_anomaly", "CAST(NULL AS BOOLEAN) AS firing"),
             lambda earlier: newest(with_firing_state(earlier), ["metric"]),
         )
-        self.transitions.put(batch_id, with_firing_state(verdicts).where("transition IS NOT NULL"))
+        self.transitions.put(closing.number, with_firing_state(verdicts).where("transition IS NOT NULL"))
 
     def result(self) -> DataFrame:
         return self.transitions.read().drop("load")

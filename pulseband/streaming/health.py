@@ -39,13 +39,15 @@ class Silences(WatermarkedJob):
         self._last_heard = CarryOver(self.spark, f"{out_dir}/state/last_heard")
 
     def admission(self) -> Admission:
-        return Admission(arrived_within(self.LIVE_DELAY), BUCKET, self.LIVE_DELAY)
+        not_ahead = "if(received_at >= time, time, NULL)"
+        ends = [F.expr(f"min({not_ahead}) AS first_time"), F.expr(f"max({not_ahead}) AS last_time")]
+        return Admission(arrived_within(self.LIVE_DELAY), BUCKET, self.LIVE_DELAY, ["os", "country"], ends)
 
     def define(self) -> dict[str, DataStreamWriter]:
         activity = (
-            label_unknown(self.intake.admitted("received_at >= time"), ["os", "country"])
+            label_unknown(self.intake.admitted("first_time IS NOT NULL"), ["os", "country"])
             .groupBy(*self.SERIES, F.window("event_time", "15 minutes"))
-            .agg(F.expr("min(time) AS first_time"), F.expr("max(time) AS last_time"))
+            .agg(F.expr("min(first_time) AS first_time"), F.expr("max(last_time) AS last_time"))
             .drop("window")
         )
         return {"silences": activity.writeStream.foreachBatch(self._record)}
@@ -80,7 +82,7 @@ class DeduplicatedFeed(WatermarkedJob):
         self.clean = LoadTable(self.spark, f"{out_dir}/clean_feed", SCHEMAS["feed_actions"].toDDL(), "time")
 
     def admission(self) -> Admission:
-        return Admission(arrived_within(MAX_DELAY), BUCKET, MAX_DELAY)
+        return Admission(arrived_within(MAX_DELAY), BUCKET, MAX_DELAY, SCHEMAS["feed_actions"].names)
 
     def define(self) -> dict[str, DataStreamWriter]:
         first_copies = (
@@ -117,7 +119,7 @@ class UnmatchedLikes(WatermarkedJob):
         self._views = CarryOver(self.spark, f"{out_dir}/state/last_views")
 
     def admission(self) -> Admission:
-        return Admission(arrived_within(HOUR), self.MATCH_WINDOW, HOUR)
+        return Admission(arrived_within(HOUR), self.MATCH_WINDOW, HOUR, ["user_id", "post_id", "action"])
 
     def define(self) -> dict[str, DataStreamWriter]:
         half_hour = F.window("event_time", f"{self.MATCH_WINDOW // MINUTE} minutes")

@@ -2,19 +2,22 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from itertools import groupby
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pulseband.functions.clock import on_utc_clock
+from pulseband.functions.clock import seconds_at
 from pulseband.runtime import union_all
 from pulseband.sources.folders import Folder, HighWaterMark
 from pulseband.sources.readers import as_actions, complete_rows, marking_schema
 
 BATCH_BYTES = 4 << 30
 
-# Row groups and splits of this size let all cores share in reading a batch of only a few files.
-SPLIT_BYTES = 1 << 20
+# Where a row comes from: the path of its file below the table's folder, quoted as in a URL, and when that landed.
+ORIGIN_SCHEMA = "file string, landed bigint"
 
 # In seconds since 1970: later than any clock, however wrong.
 _END_OF_TIME = 10**12
@@ -26,34 +29,60 @@ def file_stream(spark: SparkSession, schema: StructType | str, path: str, batch_
     return reader.parquet(Folder(spark, path).path, recursiveFileLookup=True)
 
 
+def delivery_of(file: str) -> Column:
+    """The name of the delivery that a file is, or is part of."""
+    return F.substring_index(file, "/", 1)
+
+
 class Inbox:
     """A folder with one subfolder per table. Each file or folder put there is a *delivery*.
 
     Deliveries should land, by their modification times, in the order of `received_at`. If they can be out of that
     order, set `disorder` to how far; results then come that much later. Rows that are further out are set aside.
     A backlog is worked off `batch_bytes` of each table at a time.
+
+    Any number of jobs can share an inbox, but each then lists and remembers all of it. A job that has one to itself
+    can `archive` it instead: what it has consumed moves to `archive/<table>/<batch>`, where it is kept but never
+    listed again, so the job can run for ever. Deliveries must then land whole.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, disorder: timedelta = timedelta(0), batch_bytes: int = BATCH_BYTES
+        self,
+        spark: SparkSession,
+        path: str,
+        disorder: timedelta = timedelta(0),
+        batch_bytes: int = BATCH_BYTES,
+        archive: bool = False,
     ):
         self.spark, self.path, self.disorder, self.batch_bytes = spark, path, disorder, batch_bytes
-        self._clock = HighWaterMark(spark, f"{path}/clock")
+        self.archive, self._folder, self._clock = archive, Folder(spark, path), HighWaterMark(spark, f"{path}/clock")
 
     def stream(self, table: str) -> DataFrame:
-        """The rows of a table as they land, with their `delivery`. A file that lacks a column stops the stream."""
+        """The rows of a table as they land, with their origin. A file that lacks a column stops the stream."""
         files = file_stream(self.spark, marking_schema(table), f"{self.path}/{table}", self.batch_bytes)
-        name = f"substring_index(substring_index(_metadata.file_path, '/{table}/', -1), '/', 1) AS name"
-        delivery = f"struct(unix_millis(_metadata.file_modification_time) AS landed, {name}) AS delivery"
-        return complete_rows(files, table).selectExpr(*files.columns, delivery)
+        file = f"substring_index(_metadata.file_path, '/{table}/', -1) AS file"
+        landed = "unix_millis(_metadata.file_modification_time) AS landed"
+        return complete_rows(files, table).selectExpr(*files.columns, file, landed)
 
     def actions(self, tables: Sequence[str]) -> DataFrame:
         """Action tables as one stream, told apart by `source`."""
-        return union_all(as_actions(self.stream(table), table, "delivery") for table in tables)
+        return union_all(as_actions(self.stream(table), table, "file", "landed") for table in tables)
+
+    def files(self, table: str) -> set[str]:
+        """The files of a table that are in the inbox now, named as in a row's origin."""
+        return {quote(path.removeprefix(f"{table}/")) for path in self._folder.files(table)}
+
+    def retire(self, table: str, files: set[str], batch: str) -> None:
+        """Move consumed files to the archive, a folder at a time where nothing else is in it. This can be repeated."""
+        for delivery, parts in groupby(sorted(map(unquote, files)), key=lambda file: file.partition("/")[0]):
+            consumed = {f"{table}/{part}" for part in parts}
+            is_whole = consumed.issuperset(self._folder.files(f"{table}/{delivery}"))
+            for path in [f"{table}/{delivery}"] if is_whole else consumed:
+                self._folder.publish(path, f"archive/{table}/{batch}/{path.removeprefix(f'{table}/')}")
 
     def advance_clock(self, moment: datetime) -> None:
         """Declare that all rows received before `moment` have landed, so a silent table holds nothing up."""
-        self._clock.raise_to((on_utc_clock(moment) - datetime(1970, 1, 1)) // timedelta(seconds=1))
+        self._clock.raise_to(seconds_at(moment))
 
     def close(self) -> None:
         """Declare the end of the input, which completes every bucket that is still open."""

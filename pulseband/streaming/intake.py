@@ -1,13 +1,18 @@
-"""The gate in front of every stream that has a watermark.
+"""The gate in front of every stream that stops waiting for late rows.
 
-Spark drops a row that is behind the watermark and keeps no trace of it. So the intake decides first. It passes
-on the rows that can still be counted, writes every other row to a side table with the reason, and only then moves
-the clock that the watermark follows. That clock is the time of *arrival*: one on the actions' own time would let a
-device with a fast clock make everybody else late.
+Spark drops a row that is behind the watermark and keeps no trace of it. So the intake decides first. It writes each
+row that cannot be counted to a side table with the reason, passes on a digest of the others, and only then moves the
+clock by which windows close. That clock is the time of *arrival*: one on the actions' own time would let a device
+with a fast clock make everybody else late.
+
+A batch is read once and sorted into one of two folders that take turns. One small record then commits it, and all
+that follows from it can be done again after a failure. So nothing that an intake keeps for itself grows.
 """
 
-import json
-from dataclasses import asdict, dataclass
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
 from functools import cached_property
 from typing import NamedTuple
@@ -16,14 +21,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from pulseband.functions.clock import BUCKET, bucket_at, epoch_seconds
-from pulseband.sources.folders import Folder, HighWaterMark
-from pulseband.sources.schemas import ACTION_SCHEMA, SOURCE_OF_TABLE
-from pulseband.streaming.inbox import SPLIT_BYTES, Inbox, file_stream
+from pulseband.functions.clock import BUCKET, bucket_at, epoch_seconds, from_epoch_seconds
+from pulseband.runtime import temporary_folder
+from pulseband.sources.deliveries import SPLIT_BYTES
+from pulseband.sources.folders import Folder, Record
+from pulseband.sources.schemas import ACTION_SCHEMA, SCHEMAS, SOURCE_OF_TABLE
+from pulseband.streaming.inbox import ORIGIN_SCHEMA, Inbox, delivery_of, file_stream
 
 _SECOND = timedelta(seconds=1)
+_ACTION_COLUMNS = ["source", *SCHEMAS["feed_actions"].names]
 
 
 def window_start() -> Column:
@@ -32,11 +40,18 @@ def window_start() -> Column:
 
 
 class Admission(NamedTuple):
-    """What a job counts: rows that are `on_time`, in windows that end every `window` and are due `lateness` later."""
+    """What a job counts: rows that are `on_time`, in windows that end every `window` and are due `lateness` later.
+
+    Of those it gets `source`, `time`, the `columns` it names and those `derived` by SQL. If it states `totals`, even
+    none, `time` is the start of the window, and equal rows become one with these aggregates and their number of `rows`.
+    """
 
     on_time: Column
     window: timedelta
     lateness: timedelta
+    columns: Sequence[str] = ()
+    totals: Sequence[Column] | None = None
+    derived: Mapping[str, str] = {}
 
 
 @dataclass
@@ -56,7 +71,21 @@ class _Progress:
         return self.horizon_before_it
 
 
-class Intake:
+@dataclass
+class _State:
+    """All that an intake remembers. Windows are closed up to `closed_until` and are due up to `clock`."""
+
+    archives: bool
+    sources: dict[str, _Progress]
+    batches: int = 0
+    last_batch_id: int = -1
+    last_files: dict[str, list[str]] = field(default_factory=dict)
+    clock: int = 0
+    closed_until: int = 0
+    closings: int = 0
+
+
+class Intake(ABC):
     """Sorts the actions of an inbox into those admitted and those set aside, each row exactly once.
 
     The `reason` for setting one aside is 'no_time', 'late' if it is not on time, or 'overtaken' if an earlier
@@ -65,23 +94,177 @@ class Intake:
     """
 
     def __init__(self, inbox: Inbox, tables: tuple[str, ...], admission: Admission, out_dir: str, side_table: str):
-        self._inbox, self._tables, self._admission = inbox, tables, admission
+        self._spark, self._inbox, self._tables, self._admission = inbox.spark, inbox, tables, admission
         self._out, self._side_table, self._own = Folder(inbox.spark, out_dir), side_table, f"intake/{side_table}"
-        self._clock = HighWaterMark(inbox.spark, f"{out_dir}/{self._own}/clock")
-        self._declared = HighWaterMark(inbox.spark, f"{out_dir}/{self._own}/declared")
+        self._record = Record(inbox.spark, f"{out_dir}/{self._own}/state")
+
+    def drain(self) -> None:
+        """Sort all that has landed, and close the windows that are then due.
+
+        Spark's checkpoint lists every file ever read. Where those leave the inbox that list is of no use, so the
+        stream then gets a checkpoint that lasts no longer than this call.
+        """
+        inbox, declared = self._inbox, self._inbox.declared_clock()
+        self._settle(self._state())
+        landed = {table: inbox.files(table) for table in self._tables if inbox.archive}
+        with ExitStack() as stack:
+            checkpoint = f"{self._out.path}/checkpoints/{self._own}"
+            if inbox.archive:
+                checkpoint = stack.enter_context(temporary_folder(self._spark, "intake"))
+            writer = inbox.actions(self._tables).writeStream.foreachBatch(self._take).trigger(availableNow=True)
+            query = writer.start(checkpointLocation=checkpoint)
+            stack.callback(query.stop)
+            query.awaitTermination()
+        state = self._state()
+        for table, files in landed.items():
+            # What is still there has no rows, and so no batch has named it.
+            inbox.retire(table, files & inbox.files(table), f"{state.batches:09d}-empty")
+        self._advance(state, max(declared, min(progress.horizon for progress in state.sources.values())))
+
+    def set_aside(self) -> DataFrame:
+        """The side table: the actions that were not admitted, each with its `reason` and the `file` it came in."""
+        return self._read(self._side_table, f"{ACTION_SCHEMA}, reason string, file string")
+
+    def rows_read(self) -> int:
+        """The number of rows taken from the inbox so far."""
+        return sum(progress.rows for progress in self._state().sources.values())
+
+    @abstractmethod
+    def _close(self, state: _State) -> None:
+        """Close the windows that are due. After a failure this is called again with the same state."""
+
+    @abstractmethod
+    def _as_stored(self, rows: DataFrame, state: _State) -> DataFrame:
+        """The sorted rows of a batch, and whatever else has to be written with them."""
+
+    def _pass_on(self, state: _State) -> None:
+        """Move the digest of the last batch on, unless it is to stay. This may be called any number of times."""
+
+    @property
+    def _width(self) -> int:
+        return self._admission.window // _SECOND
+
+    @property
+    def _wait(self) -> int:
+        return (self._admission.lateness + self._inbox.disorder) // _SECOND
+
+    @property
+    def _opens_at(self) -> Column:
+        return epoch_seconds("time") - F.pmod(epoch_seconds("time"), F.lit(self._width))
+
+    @property
+    def _closes_at(self) -> Column:
+        return self._opens_at + (self._width + self._wait)
 
     @cached_property
-    def writer(self) -> DataStreamWriter:
-        """The query that does the sorting."""
-        return self._inbox.actions(self._tables).writeStream.foreachBatch(self._sort)
+    def _digest_schema(self) -> StructType:
+        nothing = self._spark.read.schema(f"{ACTION_SCHEMA}, {ORIGIN_SCHEMA}").parquet()
+        unneeded = set(_ACTION_COLUMNS) - {"source", "time", *self._admission.columns}
+        return self._sorted(nothing, F.lit(0)).drop(*unneeded, "reason", "file", "landed", "latest").schema
+
+    def _state(self) -> _State:
+        stored = {"archives": self._inbox.archive, "sources": {}} | self._record.read()
+        if stored["archives"] != self._inbox.archive:
+            raise ValueError(f"The job in {self._out.path} cannot start or stop archiving its inbox once it has run.")
+        names = map(SOURCE_OF_TABLE.get, self._tables)
+        return _State(**stored | {"sources": {name: _Progress(**stored["sources"].get(name, {})) for name in names}})
+
+    def _turn(self, batches: int) -> str:
+        return f"{self._own}/{'odd' if batches % 2 else 'even'}"
+
+    def _read(self, name: str, schema: StructType | str) -> DataFrame:
+        paths = [f"{self._out.path}/{name}"] if self._out.has(name) else []
+        return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _sorted(self, actions: DataFrame, horizon: Column) -> DataFrame:
+        """The rows with a `reason` in full and the digest of the others, each with its file's `latest` arrival."""
+        on_time, _, _, columns, totals, derived = self._admission
+        reason = (
+            F.when(F.isnull("time"), "no_time")
+            .when(~F.coalesce(on_time, F.lit(False)), "late")
+            .when(horizon >= self._closes_at, "overtaken")
+        )
+        judged = actions.withColumns({"reason": reason, "opens": from_epoch_seconds(self._opens_at)})
+        needed = {name: name for name in ("source", *columns)} | {"time": "time" if totals is None else "opens"}
+        kept = [f"if(reason IS NULL, {needed.get(name, 'NULL')}, {name}) AS {name}" for name in _ACTION_COLUMNS]
+        kept += [*(f"{formula} AS {name}" for name, formula in derived.items()), "reason", "file", "landed"]
+        arrival = epoch_seconds("received_at")
+        if totals is None:
+            return judged.select(*map(F.expr, kept), arrival.alias("latest"), F.expr("1L AS rows"))
+        return judged.groupBy(*map(F.expr, kept)).agg(F.max(arrival).alias("latest"), F.expr("count(*) rows"), *totals)
+
+    def _sort(self, actions: DataFrame, horizon: Column, state: _State) -> None:
+        rows = self._as_stored(self._sorted(actions, F.greatest(horizon, F.lit(state.clock))), state)
+        writer = rows.withColumn("admitted", F.isnull("reason")).write.option("parquet.block.size", SPLIT_BYTES)
+        writer = writer.options(partitionOverwriteMode="static").partitionBy("admitted")
+        writer.parquet(f"{self._out.path}/{self._turn(state.batches + 1)}", mode="overwrite")
+
+    def _take(self, actions: DataFrame, batch_id: int) -> None:
+        """Sort a batch by the horizons that earlier ones reached, and again if its deliveries overtake each other."""
+        state = self._state()
+        if batch_id <= state.last_batch_id and not state.archives:
+            return
+        # This batch may hold the rest of the last delivery, which that delivery's own horizon must not cut off.
+        state = self._advance(state, min(progress.horizon_before_it for progress in state.sources.values()))
+        named, horizon = actions.withColumn("name", delivery_of("file")), F.lit(0)
+        for source, progress in state.sources.items():
+            own = F.when(F.col("name") == progress.last_delivery, progress.horizon_before_it)
+            horizon = F.when(F.col("source") == source, own.otherwise(progress.horizon)).otherwise(horizon)
+        self._sort(named, horizon, state)
+
+        horizons, files, overtakes = [], {table: [] for table in self._tables}, False
+        tables = {source: table for table, source in SOURCE_OF_TABLE.items()}
+        for one in sorted(self._deliveries(state), key=lambda delivery: (delivery.landed, delivery.name)):
+            reached = state.sources[one.source].take(one.name, one.latest, one.rows)
+            horizons.append({"source": one.source, "name": one.name, "horizon": reached})
+            files[tables[one.source]] += one.files if state.archives else []
+            overtakes |= one.first_due is not None and one.first_due <= reached
+        if overtakes:
+            known = F.broadcast(actions.sparkSession.createDataFrame(pa.Table.from_pylist(horizons)))
+            self._sort(named.join(known, ["source", "name"]), F.col("horizon"), state)
+        self._commit(replace(state, batches=state.batches + 1, last_batch_id=batch_id, last_files=files))
+
+    def _deliveries(self, state: _State) -> list:
+        """A row for each delivery of the batch being sorted, so no more than the files that Spark has just listed."""
+        schema = f"source string, time timestamp_ntz, reason string, {ORIGIN_SCHEMA}, latest bigint, rows bigint"
+        rows = self._read(self._turn(state.batches + 1), schema).where("file IS NOT NULL")
+        figures = "min(landed) AS landed", "max(latest) AS latest", "sum(rows) AS rows", "collect_set(file) AS files"
+        first_due = F.min(F.when(F.isnull("reason"), self._closes_at)).alias("first_due")
+        return rows.groupBy("source", delivery_of("file").alias("name")).agg(*map(F.expr, figures), first_due).collect()
+
+    def _advance(self, state: _State, clock: int) -> _State:
+        last_due = clock - (clock - self._wait) % self._width
+        return self._commit(replace(state, clock=last_due)) if last_due > state.clock else state
+
+    def _commit(self, state: _State) -> _State:
+        self._record.write(asdict(state))
+        return self._settle(state)
+
+    def _settle(self, state: _State) -> _State:
+        """Do whatever follows from a committed state and is not done yet."""
+        self._out.publish(f"{self._turn(state.batches)}/admitted=false", f"{self._side_table}/batch={state.batches}")
+        self._pass_on(state)
+        for table, files in state.last_files.items():
+            self._inbox.retire(table, set(files), f"{state.batches:09d}")
+        if state.closed_until < state.clock:
+            self._close(state)
+            state = replace(state, closed_until=state.clock, closings=state.closings + 1)
+        elif not any(state.last_files.values()):
+            return state
+        self._record.write(asdict(state := replace(state, last_files={})))
+        return state
+
+
+class RelayIntake(Intake):
+    """Hands each digest to a second stream, whose windows Spark keeps and closes by a watermark."""
 
     def admitted(self, condition: str = "true") -> DataFrame:
-        """The admitted actions that meet `condition`, with an `event_time` whose watermark none of them is behind.
+        """The digests that meet `condition`, with an `event_time` whose watermark none of them is behind.
 
         A filter added afterwards would be moved below the watermarks and stop the clock.
         """
-        schema, path = f"{ACTION_SCHEMA}, clock bigint", f"{self._out.path}/{self._own}/admitted"
-        rows = file_stream(self._inbox.spark, schema, path, self._inbox.batch_bytes)
+        schema, path = f"{self._digest_schema.toDDL()}, clock bigint", f"{self._out.path}/{self._own}/admitted"
+        rows = file_stream(self._spark, schema, path, self._inbox.batch_bytes)
         rows = rows.withColumn("event_time", F.timestamp_seconds(F.coalesce("clock", epoch_seconds("time"))))
         delay = f"{self._wait} seconds"
         # Spark goes by the lower of the two watermarks, that of the clock alone.
@@ -89,78 +272,49 @@ class Intake:
         # Naming event_time keeps the optimizer from moving this filter below the watermarks.
         return both.where(f"clock IS NULL AND ({condition}) OR event_time IS NULL").drop("clock")
 
-    def set_aside(self) -> DataFrame:
-        """The side table: the actions that were not admitted, each with its `reason`."""
-        return self._read(self._side_table, f"{ACTION_SCHEMA}, reason string")
+    def _as_stored(self, rows: DataFrame, state: _State) -> DataFrame:
+        """The search for clocks skips a file by the statistics of its empty column, but reads one that has none."""
+        return rows.withColumn("clock", F.lit(None).cast("bigint"))
 
-    def waiting(self) -> DataFrame:
-        """The admitted actions whose window is still open."""
-        return self._read(f"{self._own}/admitted", ACTION_SCHEMA).where(self._closes_at() > self._clock.value())
+    def _pass_on(self, state: _State) -> None:
+        self._out.publish(f"{self._turn(state.batches)}/admitted=true", f"{self._own}/admitted/{state.batches}")
 
-    def rows_read(self) -> int:
-        """The number of rows taken from the inbox so far."""
-        last_batch = max(map(int, self._out.names(f"{self._own}/progress/[0-9]*")), default=-1)
-        return sum(progress.rows for progress in self._progress(last_batch).values())
+    def _close(self, state: _State) -> None:
+        pq.write_table(pa.table({"clock": [state.clock]}), content := pa.BufferOutputStream())
+        self._out.write(f"{self._own}/draft", content.getvalue().to_pybytes())
+        self._out.publish(f"{self._own}/draft", f"{self._own}/admitted/clock/{state.clock}")
 
-    def declare(self, clock: int) -> None:
-        """Move the clock of all tables, once everything that had landed when it was declared is sorted."""
-        self._declared.raise_to(clock)
-        self._move_clock(clock)
 
-    @property
-    def _wait(self) -> int:
-        return (self._admission.lateness + self._inbox.disorder) // _SECOND
+class Closing(NamedTuple):
+    """The windows that close together: the digests of those numbered from `first` to `last`, counted from 1970."""
 
-    def _closes_at(self) -> Column:
-        seconds, width = epoch_seconds("time"), self._admission.window // _SECOND
-        return seconds - F.pmod(seconds, F.lit(width)) + (width + self._wait)
-
-    def _read(self, name: str, schema: str) -> DataFrame:
-        folder = Folder(self._inbox.spark, f"{self._out.path}/{name}")
-        return self._inbox.spark.read.schema(schema).parquet(folder.path, recursiveFileLookup=True)
-
-    def _progress(self, batch_id: int) -> dict[str, _Progress]:
-        stored = json.loads(self._out.read(f"{self._own}/progress/{batch_id}")) if batch_id >= 0 else {}
-        return {source: _Progress(**stored.get(source, {})) for source in map(SOURCE_OF_TABLE.get, self._tables)}
-
-    def _publish(self, draft: str, name: str) -> None:
-        """Let a file or folder appear at once, unless an earlier attempt at the batch has done so."""
-        if self._out.has(f"{self._own}/{draft}") and not self._out.has(name):
-            self._out.rename(f"{self._own}/{draft}", name)
-
-    def _publish_file(self, name: str, content: bytes) -> None:
-        self._out.write(f"{self._own}/draft", content)
-        self._publish("draft", f"{self._own}/{name}")
-
-    def _move_clock(self, clock: int) -> None:
-        if clock > self._clock.value():
-            pq.write_table(pa.table({"clock": [clock]}), content := pa.BufferOutputStream())
-            self._publish_file(f"admitted/clock/{clock}", content.getvalue().to_pybytes())
-            self._clock.raise_to(clock)
-
-    def _sort(self, actions: DataFrame, batch_id: int) -> None:
-        progress, declared = self._progress(batch_id - 1), self._declared.value()
-        figures = F.min("delivery.landed").alias("landed"), F.max(epoch_seconds("received_at")), F.count("*")
-        # One row per delivery, so no more than the files that Spark has just listed for this batch.
-        deliveries = actions.groupBy("source", "delivery.name").agg(*figures).collect()
-        horizons = [
-            {"source": source, "name": name, "horizon": max(progress[source].take(name, latest, rows), declared)}
-            for source, name, _, latest, rows in sorted(deliveries, key=lambda one: (one.landed, one.name))
-        ]
-        if horizons:
-            known = F.broadcast(actions.sparkSession.createDataFrame(pa.Table.from_pylist(horizons)))
-            reason = (
-                F.when(F.isnull("time"), "no_time")
-                .when(~F.coalesce(self._admission.on_time, F.lit(False)), "late")
-                .when(F.col("horizon") >= self._closes_at(), "overtaken")
-            )
-            judged = actions.select("*", "delivery.name").join(known, ["source", "name"]).withColumn("reason", reason)
-            # The search for clocks skips a file by the statistics of its empty column, but reads one that has none.
-            marked = judged.withColumns({"admitted": F.isnull("reason"), "clock": F.lit(None).cast("bigint")})
-            writer = marked.drop("delivery", "name", "horizon").write
-            writer = writer.options(partitionOverwriteMode="static").option("parquet.block.size", SPLIT_BYTES)
-            writer.parquet(f"{self._out.path}/{self._own}/sorted", mode="overwrite", partitionBy="admitted")
-            self._publish("sorted/admitted=false", f"{self._side_table}/batch={batch_id}")
-            self._publish("sorted/admitted=true", f"{self._own}/admitted/{batch_id}")
-        self._publish_file(f"progress/{batch_id}", json.dumps(progress, default=asdict).encode())
-        self._move_clock(min(one.horizon for one in progress.values()))
+    number: int
+    digests: DataFrame
+    first: int
+    last: int
+
+
+class CarryingIntake(Intake):
+    """Carries the digests of open windows from batch to batch, through `merge`, and gives those due to `close`.
+
+    That suits digests that stay small, and spares the job a second stream with its own list of files.
+    """
+
+    def __init__(self, *arguments, merge: Callable[[DataFrame], DataFrame], close: Callable[[Closing], None]):
+        super().__init__(*arguments)
+        self._merge, self._on_close = merge, close
+
+    def waiting(self) -> DataFrame:
+        """The digests whose window is still open."""
+        return self._open(self._state())
+
+    def _open(self, state: _State) -> DataFrame:
+        digests = self._read(f"{self._turn(state.batches)}/admitted=true", self._digest_schema)
+        return digests.where(self._closes_at > state.closed_until)
+
+    def _as_stored(self, rows: DataFrame, state: _State) -> DataFrame:
+        return rows.unionByName(self._merge(self._open(state)), allowMissingColumns=True)
+
+    def _close(self, state: _State) -> None:
+        first, end = ((clock - self._wait) // self._width for clock in (state.closed_until, state.clock))
+        self._on_close(Closing(state.closings, self._open(state).where(self._closes_at <= state.clock), first, end - 1))

@@ -1,5 +1,6 @@
 """What all streaming jobs share: starting and stopping, and the rows they carry from batch to batch."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from contextlib import ExitStack
@@ -10,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pulseband.runtime import configured
+from pulseband.sources.deliveries import SPLIT_BYTES
 from pulseband.sources.folders import Folder
 from pulseband.sources.schemas import ACTION_TABLES
-from pulseband.streaming.inbox import SPLIT_BYTES, Inbox
-from pulseband.streaming.intake import Admission, Intake
+from pulseband.streaming.inbox import Inbox
+from pulseband.streaming.intake import Admission, Intake, RelayIntake
 
 _STREAM_SETTINGS = {
     "spark.sql.files.openCostInBytes": str(SPLIT_BYTES),
@@ -39,6 +41,7 @@ class StreamJob(ABC):
 
     def __init__(self, inbox: Inbox, out_dir: str):
         self.spark, self.inbox, self.out_dir = inbox.spark, inbox, out_dir
+        self._stopping = threading.Event()
 
     @abstractmethod
     def define(self) -> dict[str, DataStreamWriter]:
@@ -59,51 +62,59 @@ class StreamJob(ABC):
         """
         closing_batch = self.waits_for_watermark and not more_follows
         settings = {**_STREAM_SETTINGS, "spark.sql.streaming.noDataMicroBatches.enabled": str(closing_batch).lower()}
-        pause = every.total_seconds() if every else 5
-        trigger = {"processingTime": f"{pause} seconds"} if every else {"availableNow": True}
+        trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
         self._admit()
         with ExitStack() as stack:
             with configured(self.spark, settings):
                 running = [self._start(stack, name, one.trigger(**trigger)) for name, one in self._writers.items()]
-            while running := [query for query in running if not query.awaitTermination(timeout=pause)]:
-                if every:
-                    self._admit()
+            if every:
+                self._keep_admitting(running, every)
+            else:
+                for query in running:
+                    query.awaitTermination()
+
+    def stop(self) -> None:
+        """From another thread: let a job that keeps running end after its current turn."""
+        self._stopping.set()
+
+    def _keep_admitting(self, running: list[StreamingQuery], every: timedelta) -> None:
+        while not self._stopping.wait(every.total_seconds()):
+            if any(query.awaitTermination(timeout=0.01) for query in running):
+                return
+            self._admit()
 
     def _admit(self) -> None:
         """Make what has landed available to the queries. Those that read the inbox itself need nothing."""
+        if self.inbox.archive:
+            raise ValueError(f"{type(self).__name__} has no intake, and so cannot archive its inbox.")
 
     def _start(self, stack: ExitStack, name: str, writer: DataStreamWriter) -> StreamingQuery:
         query = writer.start(checkpointLocation=f"{self.out_dir}/checkpoints/{name}")
         stack.callback(query.stop)
         return query
 
-    def _append_to(self, table: str, rows: DataFrame) -> DataStreamWriter:
-        """An exactly-once Parquet sink."""
-        return rows.writeStream.format("parquet").option("path", f"{self.out_dir}/{table}")
 
-    def _appended(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.out_dir}/{table}")
-
-
-class WatermarkedJob(StreamJob):
-    """A job that stops waiting for late actions. It reads through an `Intake`, which puts those in `side_table`."""
+class GatedJob(StreamJob):
+    """A job that stops waiting for late actions. It reads through an `intake`, which puts those in `side_table`."""
 
+    intake: Intake
     side_table: str
 
     @abstractmethod
     def admission(self) -> Admission:
-        """The rows that the job counts, and for how long it waits for them."""
-
-    @cached_property
-    def intake(self) -> Intake:
-        return Intake(self.inbox, self.tables, self.admission(), self.out_dir, self.side_table)
+        """The rows that the job counts, for how long it waits for them, and what it needs of them."""
 
     def _admit(self) -> None:
-        clock = self.inbox.declared_clock()
-        with configured(self.spark, _STREAM_SETTINGS), ExitStack() as stack:
-            sorting = self._start(stack, f"intake/{self.side_table}", self.intake.writer.trigger(availableNow=True))
-            sorting.awaitTermination()
-        self.intake.declare(clock)
+        with configured(self.spark, _STREAM_SETTINGS):
+            self.intake.drain()
+
+
+class WatermarkedJob(GatedJob):
+    """A gated job whose queries aggregate the admitted rows in windows with a watermark."""
+
+    @cached_property
+    def intake(self) -> RelayIntake:
+        return RelayIntake(self.inbox, self.tables, self.admission(), self.out_dir, self.side_table)
 
 
 class CarryOver:

@@ -1,10 +1,13 @@
 """Live metrics: emitted once when final, or kept up to date as late actions come in."""
 
+from abc import abstractmethod
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from pulseband.functions.clock import BUCKET, CHECK_DELAY, DAY, arrived_within, epoch_seconds
 from pulseband.functions.exact import percent
@@ -12,11 +15,13 @@ from pulseband.jobs.ingest import LineTables
 from pulseband.jobs.metric_store import MetricStore
 from pulseband.operators.series import count_actions, in_buckets, label_unknown, metric_series, sum_counts, to_series
 from pulseband.operators.sketches import estimated_users
+from pulseband.operators.user_sets import WORD_OF_USER, size_of, united_bits, user_bits
 from pulseband.runtime import union_all
+from pulseband.sources.folders import Folder
 from pulseband.sources.tables import KeyedTable
 from pulseband.streaming.inbox import Inbox
-from pulseband.streaming.intake import Admission, window_start
-from pulseband.streaming.job import StreamJob, WatermarkedJob
+from pulseband.streaming.intake import Admission, CarryingIntake, Closing, window_start
+from pulseband.streaming.job import GatedJob, StreamJob, WatermarkedJob
 
 SERIES_SCHEMA = "metric string, bucket timestamp_ntz, value double"
 
@@ -24,27 +29,57 @@ SERIES_SCHEMA = "metric string, bucket timestamp_ntz, value double"
 MAX_DELAY = timedelta(hours=24)
 
 
-class BucketJob(WatermarkedJob):
-    """A job on the buckets as they close, seven minutes after their end, with the actions received before that."""
+def _united_words(digests: DataFrame) -> DataFrame:
+    return digests.groupBy("source", "time", "word").agg(united_bits(), F.expr("sum(rows) AS rows"), *sum_counts())
+
+
+def closed_totals(closing: Closing) -> DataFrame:
+    """Rows, users and counts per source and bucket."""
+    figures = F.expr("sum(rows) AS counted_rows"), size_of().alias("users"), *sum_counts()
+    return _united_words(closing.digests).groupBy("source", F.col("time").alias("bucket")).agg(*figures)
+
+
+def closed_series(closing: Closing) -> DataFrame:
+    """The `closed_totals` as a series."""
+    return to_series(closed_totals(closing))
+
+
+class BucketJob(GatedJob):
+    """A job on the buckets as they close, seven minutes after their end, with the actions received before that.
+
+    An open bucket is no more than its counts and a bitmap of its users, which the intake carries from batch to batch.
+    """
+
+    @abstractmethod
+    def close(self, closing: Closing) -> None:
+        """Deal with the buckets that have closed. After a failure the same closing comes again."""
 
     def admission(self) -> Admission:
         seconds = epoch_seconds("time")
         closes = seconds - F.pmod(seconds, F.lit(BUCKET.seconds)) + (BUCKET + CHECK_DELAY).seconds
-        return Admission(epoch_seconds("received_at") < closes, BUCKET, CHECK_DELAY)
+        on_time, totals = epoch_seconds("received_at") < closes, [user_bits(), *count_actions()]
+        return Admission(on_time, BUCKET, CHECK_DELAY, totals=totals, derived={"word": WORD_OF_USER})
 
-    def closed_totals(self) -> DataFrame:
-        """Rows, users and counts per source and bucket, each once.
+    @cached_property
+    def intake(self) -> CarryingIntake:
+        arguments = self.inbox, self.tables, self.admission(), self.out_dir, self.side_table
+        return CarryingIntake(*arguments, merge=_united_words, close=self.close)
 
-        A stream cannot count distinct values in one step, so users are tallied first and counted after.
-        """
-        per_user = self.intake.admitted().groupBy("source", F.window("event_time", "15 minutes"), "user_id")
-        per_bucket = per_user.agg(F.expr("count(*) AS n"), *count_actions()).groupBy("source", "window")
-        totals = per_bucket.agg(F.expr("sum(n) AS counted_rows"), F.expr("count(user_id) AS users"), *sum_counts())
-        return totals.withColumn("bucket", window_start()).drop("window")
+    def define(self) -> dict[str, DataStreamWriter]:
+        """The stream of the intake is the only one."""
+        return {}
 
-    def closed_buckets(self) -> DataFrame:
-        """The `closed_totals` as a series."""
-        return to_series(self.closed_totals())
+    def _append(self, table: str, closing: Closing, rows: DataFrame) -> DataFrame:
+        """Add the rows of a closing to a table, all at once and only once, and read them back."""
+        out, part = Folder(self.spark, self.out_dir), f"{table}/batch={closing.number}"
+        if not out.has(part):
+            rows.write.mode("overwrite").parquet(f"{self.out_dir}/drafts/{table}")
+            out.rename(f"drafts/{table}", part)
+        return self._appended(part, rows.schema)
+
+    def _appended(self, table: str, schema: StructType | str) -> DataFrame:
+        folder = Folder(self.spark, f"{self.out_dir}/{table}")
+        return self.spark.read.schema(schema).parquet(folder.path, recursiveFileLookup=True)
 
 
 class ClosedBuckets(BucketJob):
@@ -52,8 +87,8 @@ class ClosedBuckets(BucketJob):
 
     side_table = "late_actions"
 
-    def define(self) -> dict[str, DataStreamWriter]:
-        return {"series": self._append_to("series", self.closed_buckets())}
+    def close(self, closing: Closing) -> None:
+        self._append("series", closing, closed_series(closing))
 
     def result(self) -> DataFrame:
         return self._appended("series", SERIES_SCHEMA)
@@ -68,8 +103,8 @@ class DeliveryAudit(BucketJob):
 
     side_table = "uncounted_actions"
 
-    def define(self) -> dict[str, DataStreamWriter]:
-        return {"bucket_counts": self._append_to("bucket_counts", self.closed_totals())}
+    def close(self, closing: Closing) -> None:
+        self._append("bucket_counts", closing, closed_totals(closing))
 
     def result(self) -> DataFrame:
         """What became of each bucket's rows. Fails unless every row read is counted, set aside or in an open bucket."""
@@ -77,7 +112,8 @@ class DeliveryAudit(BucketJob):
         counts = self._appended("bucket_counts", schema)
         aside, read = self.intake.set_aside(), self.intake.rows_read()
         (total,) = counts.selectExpr("ifnull(sum(counted_rows), 0)").first()
-        shown = {"counted": total, "set aside": aside.count(), "waiting": self.intake.waiting().count()}
+        (waiting,) = self.intake.waiting().selectExpr("ifnull(sum(rows), 0)").first()
+        shown = {"counted": total, "set aside": aside.count(), "waiting": waiting}
         if sum(shown.values()) != read:
             raise UnaccountedRowsError(f"Of {read} rows read, these can be shown: {shown}")
         reasons = [F.expr(f"count_if(reason = '{reason}') AS {reason}_rows") for reason in ("late", "overtaken")]
@@ -135,10 +171,6 @@ class _LiveAggregate(WatermarkedJob):
 
     waits_for_watermark = False
     table: KeyedTable
-    window_step: timedelta
-
-    def admission(self) -> Admission:
-        return Admission(arrived_within(MAX_DELAY), self.window_step, MAX_DELAY)
 
     def _upserting(self, changes: DataFrame) -> DataStreamWriter:
         return changes.writeStream.outputMode("update").foreachBatch(lambda rows, _: self.table.upsert(rows))
@@ -152,18 +184,20 @@ class SlidingHour(_LiveAggregate):
 
     tables = ("feed_actions",)
     side_table = "sliding_hour_set_aside"
-    window_step = BUCKET
 
     def __init__(self, inbox: Inbox, out_dir: str):
         super().__init__(inbox, out_dir)
         schema = "os string, window_start timestamp_ntz, views bigint, likes bigint, ctr double"
         self.table = KeyedTable(self.spark, f"{out_dir}/sliding_hour", schema, "window_start", ["os", "window_start"])
 
+    def admission(self) -> Admission:
+        return Admission(arrived_within(MAX_DELAY), BUCKET, MAX_DELAY, ["os"], count_actions(["views", "likes"]))
+
     def define(self) -> dict[str, DataStreamWriter]:
         windows = (
             label_unknown(self.intake.admitted(), ["os"])
             .groupBy("os", F.window("event_time", "1 hour", "15 minutes"))
-            .agg(*count_actions(["views", "likes"]))
+            .agg(F.expr("sum(views) AS views"), F.expr("sum(likes) AS likes"))
             .withColumns({"window_start": window_start(), "ctr": percent("likes", "views")})
         )
         return {"sliding_hour": self._upserting(windows)}
@@ -173,7 +207,6 @@ class DailyUsers(_LiveAggregate):
     """Estimated users per source, country and date. The state is one bounded sketch for each."""
 
     side_table = "daily_users_set_aside"
-    window_step = DAY
 
     def __init__(self, inbox: Inbox, out_dir: str):
         super().__init__(inbox, out_dir)
@@ -181,6 +214,9 @@ class DailyUsers(_LiveAggregate):
         key = ["source", "country", "activity_date"]
         self.table = KeyedTable(self.spark, f"{out_dir}/daily_users", schema, "activity_date", key)
 
+    def admission(self) -> Admission:
+        return Admission(arrived_within(MAX_DELAY), DAY, MAX_DELAY, ["country", "user_id"], totals=())
+
     def define(self) -> dict[str, DataStreamWriter]:
         days = (
             label_unknown(self.intake.admitted("user_id IS NOT NULL"), ["country"])

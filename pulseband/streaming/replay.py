@@ -1,33 +1,15 @@
 """Play stored tables through a streaming job, to see what it would have produced."""
 
-import time
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pulseband.functions.clock import epoch_seconds
-from pulseband.runtime import configured, scratch_folder, union_all
-from pulseband.sources.folders import Folder
-from pulseband.sources.readers import read_arrivals, read_table
-from pulseband.streaming.inbox import SPLIT_BYTES, Inbox
+from pulseband.runtime import configured, scratch_folder
+from pulseband.sources.deliveries import Deliveries, equal_spans
+from pulseband.streaming.inbox import Inbox
 from pulseband.streaming.job import StreamJob
 
-_COPY_SETTINGS = {
-    "spark.sql.files.openCostInBytes": str(SPLIT_BYTES),
-    # With several files open at once, tasks seldom need to sort their rows by delivery.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
-}
-
-
-def _equal_spans(arrivals: DataFrame, spans: int) -> Column:
-    """The number of the span of arrival that a row lies in, as a name that sorts in that order."""
-    ends = arrivals.selectExpr("min(received_at) AS earliest", "max(received_at) AS latest")
-    earliest, latest = ends.select(epoch_seconds("earliest"), epoch_seconds("latest")).fillna(0).first()
-    span = F.floor((epoch_seconds("received_at") - earliest) * spans / (latest - earliest + 1))
-    return F.lpad(span.cast("string"), 9, "0")
-
 
 def replay(
     spark: SparkSession,
@@ -38,33 +20,29 @@ def replay(
     landing_order: Callable[[set[str]], Sequence[str]] = sorted,
     disorder: timedelta = timedelta(0),
     state_partitions: int | None = None,
+    archive: bool = False,
+    meanwhile: Callable[[set[str]], None] = lambda outstanding: None,
 ) -> DataFrame:
     """The result of a job over the whole of its tables, unchanged.
 
     The job is started `starts` times, as it would be by a scheduler, and each time finds as many new deliveries.
     By default that is one, an equal span of arrival. Otherwise `delivery` names the delivery of a row, and
-    `landing_order` arranges those names. Spark never coalesces the partitions of a stream's state, and a replay needs
-    no room to grow, so `state_partitions` defaults to one for each core of the cluster.
+    `landing_order` arranges those names. Before each start, `meanwhile` is told which have not landed yet. Spark never
+    coalesces the partitions of a stream's state, and a replay needs no room to grow, so `state_partitions` defaults to
+    one for each core of the cluster.
     """
-    work = Folder(spark, scratch_folder(spark, "replay"))
-    inbox = Inbox(spark, f"{work.path}/inbox", disorder)
-    job = make_job(inbox, f"{work.path}/out")
-    rows = union_all(read_table(spark, data_dir, table).withColumn("table", F.lit(table)) for table in job.tables)
-    with configured(spark, _COPY_SETTINGS):
-        if delivery is None:
-            delivery = _equal_spans(union_all(read_arrivals(spark, data_dir, table) for table in job.tables), starts)
-        writer = rows.withColumn("delivery", delivery).write.option("parquet.block.size", SPLIT_BYTES)
-        writer.partitionBy("table", "delivery").parquet(f"{work.path}/waiting")
-
-    names = landing_order({name.removeprefix("delivery=") for name in work.names("waiting/table=*/delivery=*")})
-    first_landing = time.time_ns() // 10**6 - 1_000 * len(names)
+    deliveries = Deliveries(spark)
+    inbox = Inbox(spark, deliveries.inbox, disorder, archive=archive)
+    job = make_job(inbox, scratch_folder(spark, "replay"))
+    if delivery is None:
+        delivery = equal_spans(spark, data_dir, job.tables, starts)
+    deliveries.cut(data_dir, job.tables, delivery)
+
+    names = landing_order(deliveries.waiting)
     sizing = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism)}
     for start in range(starts):
-        for number in range(start * len(names) // starts, (start + 1) * len(names) // starts):
-            for table in job.tables:
-                if work.has(files := f"waiting/table={table}/delivery={names[number]}"):
-                    work.set_time(files, first_landing + 1_000 * number)
-                    work.rename(files, f"inbox/{table}/{number:09d}")
+        deliveries.land(names[start * len(names) // starts : (start + 1) * len(names) // starts])
+        meanwhile(deliveries.waiting)
         more_follows = start < starts - 1
         if not more_follows:
             inbox.close()

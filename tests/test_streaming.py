@@ -2,7 +2,10 @@
 
 import json
 import os
+import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
 
@@ -10,11 +13,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
-from pulseband.functions.clock import HOUR
+from pulseband.functions.clock import HOUR, seconds_at
+from pulseband.jobs.baselines import BaselineVersions
 from pulseband.operators import rolling
 from pulseband.operators.series import metric_series
+from pulseband.sources.folders import Folder
 from pulseband.sources.tables import DatedTable
-from pulseband.streaming.alerts import RollingAlerts
+from pulseband.streaming.alerts import RenewingAlerts, RollingAlerts
 from pulseband.streaming.health import DeduplicatedFeed, Silences, UnmatchedLikes
 from pulseband.streaming.inbox import Inbox
 from pulseband.streaming.metrics import (
@@ -28,7 +33,7 @@ from pulseband.streaming.metrics import (
 )
 from pulseband.streaming.replay import replay
 from tests.metering import rows_scanned
-from tests.rows import act, actions, arrow_table, catalog, listed, t
+from tests.rows import act, actions, arrow_table, catalog, frame, listed, t
 
 
 @pytest.fixture
@@ -115,12 +120,111 @@ def test_every_row_of_an_out_of_order_file_is_counted_or_set_aside(inbox, tmp_pa
 def test_following_the_clock_decodes_no_admitted_action(spark, inbox, tmp_path):
     land_backlog(inbox, [[act(t(), user) for user in range(50)]])
     inbox.close()
-    ClosedBuckets(inbox, str(tmp_path / "out")).run()
+    DeduplicatedFeed(inbox, str(tmp_path / "out")).run()
     reader = spark.read.schema("user_id bigint, clock bigint").option("recursiveFileLookup", True)
-    admitted = reader.parquet(str(tmp_path / "out/intake/late_actions/admitted"))
+    admitted = reader.parquet(str(tmp_path / "out/intake/set_aside/admitted"))
     assert (rows_scanned(admitted), rows_scanned(admitted.where("clock > 0"))) == (51, 1)
 
 
+def land(inbox, name, rows, landed):
+    """A file of both action tables; `name` may put it into a folder."""
+    for table in ("feed_actions", "message_actions"):
+        (file := Path(inbox.path, table, name)).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(table, rows), file)
+        os.utime(file, (0, landed))
+
+
+def test_a_delivery_that_falls_into_two_batches_does_not_overtake_itself(inbox, tmp_path):
+    inbox.batch_bytes, inbox.archive = 1, True
+    land(inbox, "one day/evening.parquet", [act(t(hour=20))], landed=1)
+    land(inbox, "one day/morning.parquet", [act(t(hour=8))], landed=2)
+    audit = DeliveryAudit(inbox, str(tmp_path / "out"))
+    audit.run()
+    assert listed(audit.result().where("source = 'feed'")) == [("feed", t(hour=8), 1, 0, 0, 1)]
+    assert list(Path(inbox.path, "feed_actions").iterdir()) == []
+
+
+def test_what_a_job_lists_and_keeps_stays_flat_over_200_deliveries(spark, inbox, tmp_path):
+    inbox.archive, kept = True, []
+    audit, shared = DeliveryAudit(inbox, str(tmp_path / "out")), Path(spark.conf.get("spark.checkpoint.dir"))
+    for start in range(0, 200, 40):
+        for number in range(start, start + 40):
+            rows = [act(t(minute=15 * number), user) for user in range(300)] + [act(None)]
+            land(inbox, f"{number}/part.parquet", rows if number % 40 else [], landed=number)
+        audit.run()
+        assert [*Path(inbox.path).glob("*_actions/*"), *shared.glob("intake-*")] == []
+        own = [file for name in ("intake", "checkpoints", "drafts") for file in (tmp_path / "out" / name).rglob("*")]
+        kept.append((len(own), sum(file.stat().st_size for file in own if file.is_file())))
+    assert kept[2:] == [pytest.approx(kept[2], rel=0.02)] * 3
+    copied = sum(pq.read_metadata(file).num_rows for file in own if file.suffix == ".parquet")
+    assert copied < audit.intake.rows_read() / 100
+    inbox.close()
+    audit.run()
+    assert listed(audit.result().selectExpr("count(*)", "sum(counted_rows)", "min(users)")) == [(390, 117_000, 300)]
+    assert len(list(Path(inbox.path, "archive").rglob("*.parquet"))) == 400
+    inbox.archive = False
+    with pytest.raises(ValueError, match="cannot start or stop archiving"):
+        audit.run()
+
+
+@pytest.mark.parametrize("archive", [False, True])
+def test_a_crash_at_any_move_of_a_file_loses_and_repeats_no_row(inbox, tmp_path, archive):
+    inbox.archive, rename, failed = archive, Folder.rename, set()
+
+    def fails_the_first_time(folder, name, new_name):
+        if new_name not in failed:
+            failed.add(new_name)
+            raise OSError("lost the machine")
+        rename(folder, name, new_name)
+
+    land(inbox, "only.parquet", [act(t()), act(t(), 2), act(t(), delay=3_600)], landed=1)
+    while True:
+        audit, failures = DeliveryAudit(inbox, str(tmp_path / "out")), len(failed)
+        try:
+            with patch.object(Folder, "rename", fails_the_first_time):
+                audit.run()
+            break
+        except (OSError, StreamingQueryException):
+            assert len(failed) == failures + 1
+    assert len(failed) >= 5
+    assert listed(audit.result()) == [(source, t(), 2, 1, 0, 2) for source in ("feed", "message")]
+
+
+def test_a_running_watch_takes_up_new_baselines_and_a_restart_agrees(spark, inbox, tmp_path):
+    baselines, settings = BaselineVersions(spark, str(tmp_path / "baselines")), catalog(spark)
+    schema = "valid_from timestamp_ntz, metric string, slot int, lower_bound double, upper_bound double"
+    bands = [(t(1), "views", 0, 0, 5), (t(1), "views", 4, 0, 5), (t(2), "views", 0, 1, 9), (t(4), "views", 0, 7, 8)]
+    draft = baselines.prepare(frame(spark, schema, bands))
+    watch = RenewingAlerts(inbox, str(tmp_path / "out"), settings, baselines)
+
+    def deliver_and_wait(day):
+        staging = Inbox(spark, str(tmp_path / "staging"))
+        land(staging, f"{day}.parquet", [act(t(day)), act(t(day, 1)), act(t(day, 2))], landed=day)
+        for file in Path(staging.path).glob("*_actions/*"):
+            Path(inbox.path, file.parent.name).mkdir(exist_ok=True)
+            file.rename(Path(inbox.path, file.parent.name, file.name))
+        while watch.intake._state().closed_until < seconds_at(t(day, 1, 22)) and not running.done():
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(watch.run, timedelta(seconds=0.2))
+        try:
+            for day in (1, 2, 3):
+                assert baselines.publish(draft, t(day))
+                deliver_and_wait(day)
+        finally:
+            watch.stop()
+        running.result()
+    assert not baselines.publish(baselines.prepare(frame(spark, schema, [(t(1), "views", 0, 3, 4)])), t(1))
+    expected = [(t(1), t(1), 0, False), (t(1, 1), t(1), 0, False), (t(2), t(2), 1, True)]
+    assert listed(watch.result(), "bucket", "valid_from", "lower_bound", "is_anomaly") == expected
+    assert listed(watch.alerts().where("message IS NOT NULL"), "bucket") == [(t(2),)]
+
+    afterwards = RenewingAlerts(inbox, str(tmp_path / "afterwards"), settings, baselines)
+    afterwards.run()
+    assert listed(afterwards.result()) == listed(watch.result())
+
+
 def test_a_replay_names_the_file_that_has_no_arrival_times(spark, tmp_path):
     rows = arrow_table("feed_actions", [act(t())])
     pq.write_table(rows.drop_columns("received_at"), tmp_path / "feed_actions.parquet")
@@ -162,7 +266,7 @@ def test_rolling_alerts_survive_a_crash_between_output_and_commit(spark, inbox,
     inbox.advance_clock(t(2, 8))
     deliver(RollingAlerts, settings, feed_actions=[row for row in feed if row["time"] < t(2, 8)])
     inbox.close()
-    with crash_after_writing(), pytest.raises(StreamingQueryException, match="lost the machine"):
+    with crash_after_writing(), pytest.raises(OSError, match="lost the machine"):
         deliver(RollingAlerts, settings, feed_actions=[row for row in feed if row["time"] >= t(2, 8)])
     alerts = deliver(RollingAlerts, settings)
     expected = rolling.backtest(metric_series(actions(spark, feed)), settings).where("is_anomaly")
