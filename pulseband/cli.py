@@ -10,20 +10,28 @@ from functools import partial
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseband.functions.clock import bucket_start, on_utc_clock, within
+from pulseband.functions.clock import DAY, bucket_start, on_utc_clock, within
 from pulseband.jobs.action_tables import ActionTables
+from pulseband.jobs.alert_feed import AlertFeed, FeedReader
 from pulseband.jobs.alert_history import AlertHistory
+from pulseband.jobs.audience_store import AudienceStore
+from pulseband.jobs.baselines import BaselineVersions
 from pulseband.jobs.catch_up import ScheduledChecks
 from pulseband.jobs.checks import CHECKS, ActionSource, SeriesSource, alert_table, run_check, series_from
+from pulseband.jobs.landing_checks import LandingChecks
 from pulseband.jobs.metric_store import MetricStore
 from pulseband.jobs.outages import OutageWatch
+from pulseband.jobs.retention import DAYS_NEEDED, RetainedActions
+from pulseband.jobs.settings_history import SETTINGS, SettingsHistory
 from pulseband.jobs.sketch_store import SketchStore
 from pulseband.operators import seasonal
-from pulseband.plans import alerts, backtests, checks, evaluation, learning, metrics, quality, streams
+from pulseband.plans import alerts, backtests, checks, evaluation, learning, metrics, quality, streams, upkeep
 from pulseband.runtime import build_session
 from pulseband.sources.catalog import starter_catalog
+from pulseband.sources.commits import CommitConflictError
 from pulseband.sources.readers import read_actions, read_catalog, read_named_actions
-from pulseband.streaming.alerts import AlertTransitions, RollingAlerts, SeasonalAlerts
+from pulseband.sources.tables import save
+from pulseband.streaming.alerts import AlertTransitions, RenewingAlerts, RollingAlerts, SeasonalAlerts
 from pulseband.streaming.health import DeduplicatedFeed, Silences, UnmatchedLikes
 from pulseband.streaming.inbox import BATCH_BYTES, Inbox
 from pulseband.streaming.metrics import (
@@ -37,7 +45,7 @@ from pulseband.streaming.metrics import (
 
 QUERIES = {
     name: function
-    for module in (metrics, checks, backtests, alerts, evaluation, quality, learning, streams)
+    for module in (metrics, checks, backtests, alerts, evaluation, quality, learning, streams, upkeep)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -53,7 +61,12 @@ STREAMS = {
     "deduplicate-feed": DeduplicatedFeed,
     "unmatched-likes": UnmatchedLikes,
 }
-WATCHES = {"seasonal": SeasonalAlerts, "rolling": RollingAlerts, "transitions": AlertTransitions}
+WATCHES = {
+    "seasonal": SeasonalAlerts,
+    "renewing": RenewingAlerts,
+    "rolling": RollingAlerts,
+    "transitions": AlertTransitions,
+}
 
 _ROWS_SHOWN = 50
 
@@ -71,6 +84,12 @@ def _duration(text: str) -> timedelta:
     return timedelta(**{f"{match[2]}s": int(match[1])})
 
 
+def _assignment(text: str) -> tuple[str, float]:
+    if not (match := re.fullmatch(rf"({'|'.join(SETTINGS)})=(-?\d+\.?\d*)", text)):
+        raise argparse.ArgumentTypeError(f"'{text}' does not give a number to one of {', '.join(SETTINGS)}")
+    return match[1], float(match[2])
+
+
 _OPTIONS = {
     "data": {"help": "folder with the input tables"},
     "out": {"help": "folder for the tables that are written"},
@@ -78,6 +97,14 @@ _OPTIONS = {
     "estimated": {"action": "store_true", "help": "the store keeps sketches of users instead of exact tallies"},
     "tables": {"nargs": 2, "metavar": ("FEED", "MESSAGES"), "help": "the names of two catalog tables of actions"},
     "inbox": {"help": "folder in which new files land, one subfolder per table"},
+    "archive": {"action": "store_true", "help": "move consumed files out of an inbox that no other job reads"},
+    "sources": {"nargs": 2, "metavar": ("FEED", "MESSAGES"), "help": "two folders or tables in which files land"},
+    "settings": {"help": "folder of a history of settings, to use in place of the catalog"},
+    "metric": {"help": "the name of a metric"},
+    "start": {"type": _moment, "help": "the time from which the new settings hold; it may lie in the past"},
+    "set": {"type": _assignment, "nargs": "+", "metavar": "SETTING=VALUE"},
+    "reader": {"help": "the name under which the cursor is kept"},
+    "keep-days": {"type": int, "default": DAYS_NEEDED, "help": f"default and least: {DAYS_NEEDED}"},
     "chart-url": {"help": "the link to a metric's chart, with {metric} for its name"},
     "dashboard-url": {"help": "the link to the dashboard"},
     "as-of": {"type": _moment, "default": "now", "help": "the time of the run, in UTC (default: now)"},
@@ -101,6 +128,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=False)
 
 
+def _hand_over(rows: DataFrame, new_folder: str | None) -> None:
+    if new_folder:
+        rows.write.parquet(new_folder)
+    else:
+        _show(rows)
+
+
 def _action_source(spark: SparkSession, args: argparse.Namespace) -> ActionSource:
     return partial(read_named_actions, spark, args.tables) if args.tables else partial(read_actions, spark, args.data)
 
@@ -114,7 +148,17 @@ def _series_source(spark: SparkSession, args: argparse.Namespace) -> SeriesSourc
 
 
 def _inbox(spark: SparkSession, args: argparse.Namespace) -> Inbox:
-    return Inbox(spark, args.inbox, args.disorder, args.batch_bytes)
+    return Inbox(spark, args.inbox, args.disorder, args.batch_bytes, args.archive)
+
+
+def _settings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.settings:
+        return SettingsHistory(spark, args.settings).catalog_at(args.as_of)
+    return read_catalog(spark, args.data)
+
+
+def _baselines(spark: SparkSession, args: argparse.Namespace) -> BaselineVersions:
+    return BaselineVersions(spark, f"{args.out}/baselines")
 
 
 def _catalog(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,20 +168,57 @@ def _catalog(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> None:
     """Judge the newest readings, and store alerts and chart data."""
-    _show(run_check(args.name, _series_source(spark, args), read_catalog(spark, args.data), args.as_of, args.out))
+    _show(run_check(args.name, _series_source(spark, args), _settings(spark, args), args.as_of, args.out))
+
+
+def _check_landed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the files that have newly landed into a store under the output folder, and check from it."""
+    _show(LandingChecks(spark, args.sources, args.out).run(_settings(spark, args), args.as_of, args.detector))
 
 
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Perform every check that is due and not done yet, with its charts, and give notice of total outages."""
     OutageWatch(spark, args.out, args.first_due).catch_up(_action_source(spark, args), args.as_of)
-    schedule = ScheduledChecks(spark, args.out, args.first_due, args.detector)
-    performed = schedule.catch_up(_series_source(spark, args), read_catalog(spark, args.data), args.as_of)
+    schedule, source = ScheduledChecks(spark, args.out, args.first_due, args.detector), _series_source(spark, args)
+    if args.settings:
+        performed = schedule.catch_up_by_history(source, SettingsHistory(spark, args.settings), args.as_of)
+    else:
+        performed = schedule.catch_up(source, read_catalog(spark, args.data), args.as_of)
     print(f"Performed {performed} check(s).")
 
 
 def _baseline(spark: SparkSession, args: argparse.Namespace) -> None:
     """Refresh the stored seasonal baseline."""
-    checks.seasonal_baseline(spark, args.data, args.as_of, args.out)
+    start, end = seasonal.time_range(args.as_of)
+    bands = seasonal.baseline(_series_source(spark, args)(start, end - DAY), _settings(spark, args), args.as_of)
+    save(bands, f"{args.out}/seasonal_baseline")
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish a version of the baseline, valid from the current bucket on, which a renewing watch takes up."""
+    is_new = _baselines(spark, args).renew(_series_source(spark, args), _settings(spark, args), args.as_of)
+    print(f"{'Published' if is_new else 'Kept'} the baseline valid from {bucket_start(args.as_of)}.")
+
+
+def _retune(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Change some settings of a metric from a time on. The history begins with the catalog of the data folder."""
+    history = SettingsHistory(spark, args.settings)
+    history.begin(read_catalog(spark, args.data))
+    history.edit(args.metric, args.start, **dict(args.set))
+    periods = history.periods()
+    _show(periods.where(periods.metric == args.metric).orderBy("valid_from").select("valid_from", *SETTINGS))
+
+
+def _alerts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the alerts as they stand, newest first."""
+    _hand_over(alert_table(spark, args.out).read().orderBy("bucket", ascending=False), args.save)
+
+
+def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give a named reader the alerts that were raised, revised or withdrawn since it last asked."""
+    feed = AlertFeed(spark, f"{args.out}/alert_feed", ["detector", "metric"])
+    feed.follow(alert_table(spark, args.out))
+    _hand_over(FeedReader(feed, args.reader).poll().orderBy("change_number"), args.save)
 
 
 def _rejudge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -153,7 +234,8 @@ def _rejudge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _arrivals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_actions(spark, args.data).where(within("received_at", args.received_from, args.received_before))
+    actions = read_named_actions(spark, args.tables) if args.tables else read_actions(spark, args.data)
+    return actions.where(within("received_at", args.received_from, args.received_before))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -168,12 +250,29 @@ def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a span of arrivals to two catalog tables that are laid out by date."""
-    ActionTables(spark, args.tables, args.out).apply_load(args.number, _arrivals(spark, args))
+    arrivals = read_actions(spark, args.data).where(within("received_at", args.received_from, args.received_before))
+    ActionTables(spark, args.tables, args.out).apply_load(args.number, arrivals)
+
+
+def _retain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a span of arrivals to raw tables, then seal the dates that the checks no longer need."""
+    retained = RetainedActions(spark, f"{args.out}/retained")
+    retained.apply_load(args.number, _arrivals(spark, args))
+    for folder in retained.upkeep(args.as_of, args.keep_days):
+        print(f"Expired: {folder}")
+
+
+def _audience(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a span of arrivals into the stored sets of users, and report each day's turnover, newest first."""
+    store = AudienceStore(spark, f"{args.out}/audience")
+    store.apply_load(_arrivals(spark, args))
+    _hand_over(store.turnover().orderBy("day", "source", ascending=False), args.save)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild a range of dates in a metric store."""
-    actions = read_actions(spark, args.data).where(within("received_at", end=args.received_before))
+    start, end = (datetime.fromordinal(day.toordinal()) for day in (args.first_date, args.last_date + DAY))
+    actions = _action_source(spark, args)(start, end).where(within("received_at", end=args.received_before))
     MetricStore(spark, args.store).backfill(actions, args.first_date, args.last_date)
 
 
@@ -188,10 +287,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a detector on an inbox. The seasonal one needs the baseline command to have run first."""
+    """Run a detector on an inbox. The seasonal one needs the baseline command, the renewing one publish."""
     inputs = [read_catalog(spark, args.data)]
     if args.name == "seasonal":
         inputs.append(spark.read.parquet(f"{args.out}/seasonal_baseline"))
+    if args.name == "renewing":
+        inputs.append(_baselines(spark, args))
     WATCHES[args.name](_inbox(spark, args), args.out, *inputs).run(args.every)
 
 
@@ -207,11 +308,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         times = {name: args.at for name in ("as_of", "train_until") if name in inspect.signature(query).parameters}
         if not times:
             raise ValueError(f"{args.name} covers all of history and takes no --at.")
-    result = query(spark, args.data, **times)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        _show(result)
+    _hand_over(query(spark, args.data, **times), args.save)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -224,22 +321,31 @@ def _parser() -> argparse.ArgumentParser:
         if names:
             arguments.add_argument("name", choices=names, metavar="name", help=", ".join(names))
         for option in required.split():
-            arguments.add_argument(f"--{option}", required=True, **_OPTIONS[option])
+            one_of = arguments.add_mutually_exclusive_group(required=True)
+            for choice in option.split("|"):
+                one_of.add_argument(f"--{choice}", **_OPTIONS[choice])
         for option in optional.split():
             arguments.add_argument(f"--{option}", **_OPTIONS[option])
 
     command("catalog", _catalog, "data chart-url dashboard-url")
-    command("check", _check, "data out", "as-of store estimated tables", names=list(CHECKS))
-    command("catch-up", _catch_up, "data out first-due", "detector as-of store estimated tables")
-    command("baseline", _baseline, "data out", "as-of")
+    command("check", _check, "data out", "as-of store estimated tables settings", names=list(CHECKS))
+    command("check-landed", _check_landed, "data|settings sources out", "detector as-of")
+    command("catch-up", _catch_up, "data out first-due", "detector as-of store estimated tables settings")
+    command("alerts", _alerts, "out", "save")
+    command("changes", _changes, "out reader", "save")
+    command("baseline", _baseline, "data out", "as-of store estimated tables settings")
+    command("publish", _publish, "data out", "as-of store estimated tables settings")
+    command("retune", _retune, "data settings metric start set")
     command("rejudge", _rejudge, "data out since", "as-of store estimated tables")
-    command("load", _load, "data store number", "received-from received-before estimated")
+    command("load", _load, "data|tables store number", "received-from received-before estimated")
     command("withdraw", _withdraw, "store number")
     command("load-tables", _load_tables, "data out tables number", "received-from received-before")
-    command("backfill", _backfill, "data store first-date last-date", "received-before")
+    command("backfill", _backfill, "data|tables store first-date last-date", "received-before")
+    command("retain", _retain, "data|tables out number", "received-from received-before as-of keep-days")
+    command("audience", _audience, "data|tables out", "received-from received-before save")
     command("ingest", _ingest, "data out")
-    command("stream", _stream, "inbox out", "every disorder batch-bytes", names=list(STREAMS))
-    command("watch", _watch, "inbox data out", "every disorder batch-bytes", names=list(WATCHES))
+    command("stream", _stream, "inbox out", "every disorder batch-bytes archive", names=list(STREAMS))
+    command("watch", _watch, "inbox data out", "every disorder batch-bytes archive", names=list(WATCHES))
     command("tick", _tick, "inbox received-before")
     command("query", _query, "data", "at save", names=sorted(QUERIES))
     return parser
@@ -250,5 +356,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     try:
         args.run(build_session(), args)
-    except (ValueError, AnalysisException, SparkRuntimeException) as error:
+    except (ValueError, CommitConflictError, AnalysisException, SparkRuntimeException) as error:
         raise SystemExit(f"pulseband: {error}") from error

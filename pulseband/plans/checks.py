@@ -19,7 +19,14 @@ from pulseband.jobs.outages import OutageWatch
 from pulseband.jobs.sketch_store import SketchStore
 from pulseband.operators import revisions, rolling, seasonal, segments
 from pulseband.operators.series import metric_series, source_of_metric
-from pulseband.plans.defaults import AS_OF, FIRST_LOAD_AT, LAST_LOAD_AT, LOAD_CUTOFFS
+from pulseband.plans.defaults import (
+    AS_OF,
+    FIRST_LOAD_AT,
+    FIRST_OUTAGE_CHECK,
+    LAST_LOAD_AT,
+    LAST_OUTAGE_CHECK,
+    LOAD_CUTOFFS,
+)
 from pulseband.runtime import materialize, scratch_folder, union_all
 from pulseband.sources.readers import read_actions, read_catalog, read_loads, read_table
 from pulseband.sources.schemas import ACTION_TABLES
@@ -121,8 +128,8 @@ def named_table_checks(
 def scheduled_outage_notices(
     spark: SparkSession,
     data_dir: str,
-    first_due: datetime = datetime(2024, 1, 1, 0, 22),
-    clocks: Sequence[datetime] = (datetime(2024, 1, 28, 16, 37), *[datetime(2024, 1, 31, 6, 7)] * 2),
+    first_due: datetime = FIRST_OUTAGE_CHECK,
+    clocks: Sequence[datetime] = (datetime(2024, 1, 28, 16, 37), LAST_OUTAGE_CHECK, LAST_OUTAGE_CHECK),
     out_dir: str | None = None,
 ) -> DataFrame:
     """The notices of total outages after the watch has been started at each of the `clocks`."""

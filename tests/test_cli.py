@@ -3,6 +3,7 @@ import shutil
 import pytest
 
 from pulseband import cli
+from pulseband.jobs.checks import alert_table
 from pulseband.plans import sql
 from pulseband.sources.readers import read_catalog
 from tests.duck import assert_equals_sql
@@ -26,7 +27,8 @@ def test_the_starter_catalog_has_the_settings_in_use(spark, run, small_dir, tmp_
 def test_a_check_from_the_store_raises_alerts_that_are_confirmed_later(spark, run, messy_dir, tmp_path):
     run("load --data {data} --store {tmp}/store --number 1")
     run("check seasonal --data {data} --store {tmp}/store --out {tmp} --as-of 2024-01-29T21:07+03:00")
-    alerts = spark.read.parquet(f"{tmp_path}/alerts").select("metric", "bucket", "value", "lower_bound", "upper_bound")
+    run("alerts --out {tmp} --save {tmp}/listed")
+    alerts = spark.read.parquet(f"{tmp_path}/listed").select("metric", "bucket", "value", "lower_bound", "upper_bound")
     expected = sql.expand("SELECT * EXCLUDE (is_anomaly, deviation_pct) FROM (${seasonal_check}) WHERE is_anomaly")
     assert_equals_sql(alerts.toArrow(), expected, messy_dir)
 
@@ -34,6 +36,11 @@ def test_a_check_from_the_store_raises_alerts_that_are_confirmed_later(spark, ru
     confirmed = spark.read.parquet(f"{tmp_path}/alert_history").where("status = 'confirmed'")
     assert listed(confirmed, *alerts.columns) == listed(alerts) != []
 
+    for poll in ("first", "second"):
+        run(f"changes --out {{tmp}} --reader bot --save {{tmp}}/{poll}")
+    assert listed(spark.read.parquet(f"{tmp_path}/first"), *alerts.columns) == listed(alerts)
+    assert spark.read.parquet(f"{tmp_path}/second").isEmpty()
+
 
 def test_a_mistyped_store_fails_instead_of_finding_nothing_wrong(run):
     with pytest.raises(SystemExit, match="holds no metrics"):
@@ -69,6 +76,25 @@ def test_a_saved_query_never_overwrites_a_folder(spark, run, tmp_path):
 def test_catching_up_with_the_rolling_detector_stores_alerts_charts_and_outages(spark, run, tmp_path, capsys):
     run("catch-up --data {data} --out {tmp} --detector rolling --first-due 2024-01-24T23:07 --as-of 2024-01-25T01:07")
     assert "Performed 9 check(s)." in capsys.readouterr().out
-    alerts, charts = (spark.read.parquet(f"{tmp_path}/{table}") for table in ("alerts", "alert_charts/rolling"))
+    alerts, charts = alert_table(spark, str(tmp_path)).read(), spark.read.parquet(f"{tmp_path}/alert_charts/rolling")
     assert listed(alerts.where("detector = 'outage'"), "metric") == [("feed",), ("message",)]
     assert set(listed(alerts.where("detector = 'rolling'"), "metric")) == set(listed(charts, "metric")) != set()
+
+
+def test_landed_files_are_checked_by_retuned_settings(spark, run, tmp_path):
+    run("retune --data {data} --settings {tmp}/history --metric views --start 2024-01-29 --set uplift=5000")
+    sources = "{data}/feed_actions.parquet {data}/message_actions.parquet"
+    run(f"check-landed --sources {sources} --settings {{tmp}}/history --out {{tmp}} --as-of 2024-01-29T18:07")
+    assert listed(alert_table(spark, str(tmp_path)).read().where("lower_bound > 4000"), "metric") == [("views",)]
+
+
+def test_stores_and_baselines_can_be_built_from_named_tables(spark, run, messy_dir, tmp_path, capsys):
+    tables = "--tables cli_feed cli_messages"
+    run(f"load-tables --data {{data}} --out {{tmp}}/tables {tables} --number 1")
+    run(f"load {tables} --store {{tmp}}/store --number 1 --received-before 2024-01-25")
+    run(f"backfill {tables} --store {{tmp}}/store --first-date 2024-01-19 --last-date 2024-01-29")
+    run("baseline --data {data} --store {tmp}/store --out {tmp} --as-of 2024-01-29T18:07")
+    stored = spark.read.parquet(f"{tmp_path}/seasonal_baseline").toArrow()
+    assert_equals_sql(stored, sql.statement("seasonal_baseline"), messy_dir)
+    run(f"publish --data {{data}} {tables} --out {{tmp}} --as-of 2024-01-29T00:07")
+    assert "Published the baseline valid from 2024-01-29 00:00:00" in capsys.readouterr().out
