@@ -9,7 +9,7 @@ The actions are read twice, for counts and for users, and everything else works
 """
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseband.operators import seasonal
@@ -26,7 +26,7 @@ from pulseband.operators.series import (
     sum_counts,
     to_series,
 )
-from pulseband.runtime import materialize, spread, store, supply_package, union_all
+from pulseband.runtime import broadcast_if_small, materialize, spread, store, supply_package, union_all
 from pulseband.skew import lookup
 
 _ALERT = ["metric", "alert_bucket", "history_values"]
@@ -52,54 +52,76 @@ def _amounts(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"amount": amount, "views": F.expr("if(metric = 'ctr', views, 0)")})
 
 
-def _compare(amounts: DataFrame, by: list[str]) -> DataFrame:
+def _compare(amounts: DataFrame, by: list[str], days: str = "history_values") -> DataFrame:
     """Per alert and group, from one row for each day: its `excess`, its `usual` amount and its `variance`.
 
-    That is how much it varied from day to day, but at least what counting alone would cause.
+    That is how much it varied over the `days` on which it existed, but at least what counting alone would cause. Its
+    `level` is how large it is, or was, while it exists.
     """
     net = "(amount - rate * views)"
+    now, days_seen = f"sum(if(back = 0, {net}, 0))", "count_if(back > 0 AND amount + views > 0)"
 
-    def usual(figure: str) -> str:
-        return f"sum(if(back > 0, {figure}, 0)) / history_values"
+    def mean(figure: str, over: str = "history_values") -> str:
+        return f"sum(if(back > 0, {figure}, 0)) / greatest({over}, 1)"
 
-    day_to_day = f"{usual(f'{net} * {net}')} - pow({usual(net)}, 2)"
+    day_to_day = f"{mean(f'{net} * {net}', days)} - pow({mean(net, days)}, 2)"
     return amounts.groupBy(*_ALERT, *by).agg(
-        F.expr(f"sum(if(back = 0, {net}, 0)) - {usual(net)} AS excess"),
-        F.expr(f"{usual('amount')} AS usual"),
-        F.expr(f"greatest({usual('amount + rate * rate * views')}, {day_to_day}) AS variance"),
-        F.expr("sum(if(back = 0, amount + views, 0)) AS volume"),
-        F.expr("count_if(back > 0 AND amount + views > 0) AS days_seen"),
+        F.expr(f"{now} - {mean(net)} AS excess"),
+        F.expr(f"{mean('amount')} AS usual"),
+        F.expr(f"greatest({mean('amount + rate * rate * views')}, {day_to_day}) AS variance"),
+        F.expr(f"greatest(abs({now}), abs({mean(net, days_seen)})) AS level"),
+        F.expr(f"{days_seen} AS days_seen"),
     )
 
 
-def _changed_somewhere(cells: DataFrame, compared: DataFrame, beyond_noise: str) -> DataFrame:
-    """Per alert, the posts that changed `beyond_noise` in any cut of places, whose cells add up as in a segment."""
-    amounts = _amounts(lookup(cells.where("post_id IS NOT NULL"), compared, ["source", "bucket"], DIMENSIONS))
-    post = [*_ALERT, "post_id"]
-    cuts = [[*post, *os, *place] for os in ([], ["os"]) for place in ([], ["country"], ["country", "city"])]
-    sums = [F.sum(name).alias(name) for name in ("excess", "variance")]
-    return _compare(amounts, DIMENSIONS).groupingSets(cuts, *post, *_PLACE).agg(*sums).where(beyond_noise).select(post)
+def _wholes(totals: DataFrame) -> DataFrame:
+    """Per alert: the `direction` of its excess, that as a share of the usual (`change`), and as a `factor`."""
+    grown = "try_divide(usual + excess, usual)"
+    figures = f"ifnull(abs({grown} - 1), 0) AS change", f"greatest({grown}, try_divide(1, {grown}), 1) AS factor"
+    wholes = _compare(_amounts(totals), []).selectExpr(*_ALERT, "signum(excess) AS direction", *figures)
+    return broadcast_if_small(wholes)
 
 
-def _notable_posts(cells: DataFrame, compared: DataFrame, criteria: Criteria) -> DataFrame:
-    """Per alert, the posts whose change is more than the daily coming and going of posts.
+def _beyond_turnover(cells: DataFrame, compared: DataFrame, wholes: DataFrame, criteria: Criteria) -> DataFrame:
+    """Per alert, the posts whose change is not merely that of posts taking each other's place, and their `days`.
 
-    Such a post has changed beyond noise, as a whole or in any cut of platform, country and city, and was there on
-    every day of the history or outgrew the usual top post.
+    Posts that were not there all along and moved against the anomaly show how much turnover there is. That accounts
+    for such posts moving with it, smallest first, as long as they are no larger and add up to no more.
     """
     posts = cells.where("post_id IS NOT NULL").groupBy("source", "bucket", "post_id", "users").agg(*sum_counts())
     by_post = compared.where(f"metric NOT IN {USER_METRICS}")
     amounts = _amounts(lookup(posts, by_post, ["source", "bucket"], ["post_id"]))
-    tops = amounts.where("back > 0").groupBy(*_ALERT, "back").agg(F.expr("max(amount + views) AS top"))
-    usual_tops = tops.groupBy(_ALERT).agg(F.expr("sum(top) / history_values AS usual_top"))
-    beyond_noise = f"abs(excess) > {criteria.min_sigmas} * sqrt(variance + 1)"
-    somewhere = _changed_somewhere(cells, by_post, beyond_noise).distinct().withColumn("somewhere", F.lit(True))
-    changed = _compare(amounts, ["post_id"]).join(somewhere, [*_ALERT, "post_id"], "left")
-    changed = changed.where(f"somewhere OR {beyond_noise}")
-    top = "ifnull(usual_top, 0)"
-    outgrew = f"volume > {criteria.min_lift} * {top} + {criteria.min_sigmas} * sqrt({top})"
-    notable = changed.join(usual_tops, _ALERT, "left").where(f"days_seen = history_values OR {outgrew}")
-    return notable.select(*_ALERT, "post_id", F.col("post_id").cast("string").alias("notable"))
+    along = F.expr("if(days_seen < history_values, excess * direction, 0)")
+    changes, of_alert = _compare(amounts, ["post_id"]).join(wholes, _ALERT), Window.partitionBy(_ALERT)
+
+    def exceeds(own: Column, turnover: Column) -> Column:
+        expected = F.zeroifnull(turnover.over(of_alert)) * F.col("factor")
+        return own > criteria.min_lift * expected + criteria.min_sigmas * F.sqrt(expected)
+
+    so_far = F.sum(F.when(along > 0, along)).over(of_alert.orderBy(along, "post_id"))
+    is_larger = exceeds(F.col("level"), F.max(F.when(along < 0, F.col("level"))))
+    is_surplus = exceeds(so_far, F.sum(F.when(along < 0, -along)))
+    is_beyond = F.expr("days_seen = history_values") | (along > 0) & (is_larger | is_surplus)
+    return changes.withColumn("is_beyond", is_beyond).where("is_beyond").selectExpr(*_ALERT, "post_id", "days_seen AS days")
+
+
+def _standing_out(daily: DataFrame, wholes: DataFrame, criteria: Criteria) -> DataFrame:
+    """Per alert, the posts with more than their due of the excess, beyond noise, in any cut of places."""
+    post = [*_ALERT, "post_id", "days"]
+    cuts = [[*post, *os, *place] for os in ([], ["os"]) for place in ([], ["country"], ["country", "city"])]
+    sums = [F.sum(name).alias(name) for name in ("excess", "usual", "variance")]
+    changes = _compare(daily.where("post_id IS NOT NULL"), [*DIMENSIONS, "days"], "days")
+    segments = changes.groupingSets(cuts, *post, *_PLACE).agg(*sums).join(wholes, _ALERT)
+    stands_out = f"excess * direction - usual * change > {criteria.min_sigmas} * sqrt(variance + 1)"
+    return segments.where(stands_out).select(post).distinct()
+
+
+def _keeping_apart(amounts: DataFrame, posts: DataFrame) -> DataFrame:
+    """Each day's amounts per alert and place, for each of `posts` and, under a null post, for all others together."""
+    marked = lookup(amounts.drop("days"), posts, [*_ALERT, "post_id"], _PLACE, "left")
+    post, days = "if(days IS NULL, NULL, post_id) AS post_id", "ifnull(days, history_values) AS days"
+    daily = marked.groupBy(*_ALERT, "rate", "back", *_PLACE, F.expr(post), F.expr(days))
+    return daily.agg(F.sum("amount").alias("amount"), F.sum("views").alias("views"))
 
 
 def search_causes(actions: DataFrame, settings: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
@@ -120,14 +142,15 @@ def search_causes(actions: DataFrame, settings: DataFrame, criteria: Criteria =
     is_ctr_history = F.expr("metric = 'ctr' AND back > 0")
     likes, views = (F.sum(F.when(is_ctr_history, F.col(name))).over(of_alert) for name in ("likes", "views"))
     rate = F.zeroifnull(F.try_divide(likes, views)).alias("rate")
-    compared = materialize(compared.select("source", "bucket", *_ALERT, "back", rate))
+    compared = materialize(compared.select("*", rate))
+    wholes, compared = _wholes(compared), compared.select("source", "bucket", *_ALERT, "back", "rate")
 
     amounts = _amounts(lookup(cells, compared, ["source", "bucket"], DIMENSIONS))
     amounts = amounts.where("amount + views > 0 OR back = 0")
-    amounts = lookup(amounts, _notable_posts(cells, compared, criteria), [*_ALERT, "post_id"], _PLACE, "left")
-    daily = amounts.withColumn("post_id", F.col("notable")).groupBy(*_ALERT, "rate", "back", *DIMENSIONS)
-    daily = daily.agg(F.sum("amount").alias("amount"), F.sum("views").alias("views"))
-    changes = _compare(spread(daily, *_ALERT[:2]), DIMENSIONS)
+    daily = store(_keeping_apart(amounts, _beyond_turnover(cells, compared, wholes, criteria)), "alert-cells")
+    daily = _keeping_apart(daily, _standing_out(daily, wholes, criteria))
+    changes = _compare(spread(daily, *_ALERT[:2]), [*DIMENSIONS, "days"], "days")
+    changes = changes.selectExpr(*_ALERT[:2], *_PLACE, "string(post_id) AS post_id", "excess", "usual", "variance")
 
     def explain(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         anomaly = Anomaly(rows, criteria)

@@ -124,3 +124,28 @@ def test_the_excess_of_users_is_that_of_the_metric_although_they_move_between_pl
     found = search_causes(actions(spark, feed), catalog(spark, "feed_users")).where("whole_excess != 0")
     expected = [(t(2), "*", "B", pytest.approx(30), 30)]
     assert listed(found, "bucket", "os", "country", "excess", "whole_excess") == expected
+
+
+def test_any_post_can_be_named_but_ordinary_turnover_is_not(spark):
+    def views(day, hour):
+        steady, replaced_daily = {1: 480, 2: 240, 3: 120}, {100 * day + 10 + rank: 240 // rank for rank in (1, 2, 3, 4)}
+        return [
+            steady | {9: 480 * (day == 9)},
+            steady | {9: 480 * (day not in (4, 9))},
+            {post: count * (2 if day == 9 else 1) for post, count in (steady | replaced_daily).items()},
+            steady | replaced_daily | {9: 480 * (day == 9)},
+        ][hour]
+
+    feed = [
+        act(t(day, hour), post=post, city="xy"[view % 2])
+        for day, hour in product(range(10), range(4))
+        for post, count in views(day, hour).items()
+        for view in range(count)
+    ]
+    found = listed(search_causes(actions(spark, feed), catalog(spark)), "bucket", "finding", "city", "post_id")
+    assert [row[1:] for row in found if row[0] >= t(9)] == [
+        ("segment", "*", 9),
+        ("segment", "*", 9),
+        ("general", "*", None),
+        ("segment", "*", 9),
+    ]
