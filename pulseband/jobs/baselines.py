@@ -42,10 +42,10 @@ class BaselineVersions:
 
     def publish(self, draft: str, valid_from: datetime) -> bool:
         """Let one version of a draft take effect, unless it exists. It does so even if it has no band."""
-        version = f"first_step={step_at(valid_from)}"
+        version, alone = f"first_step={step_at(valid_from)}", f"{draft}-{step_at(valid_from)}"
         self._folder.touch(f"{draft}/{version}/_SUCCESS")
-        self._folder.rename(f"{draft}/{version}", own := f"drafts/{uuid.uuid4().hex}")
-        return self._folder.claim(own, f"versions/{version}")
+        self._folder.publish(f"{draft}/{version}", alone)
+        return self._folder.claim(alone, f"versions/{version}")
 
     def bands(self, first_step: int, last_step: int) -> DataFrame:
         """The versions that the buckets of these steps belong to, each with the `first_step` and `last_step` it judges.
