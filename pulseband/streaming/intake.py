@@ -191,7 +191,10 @@ class Intake(ABC):
         arrival = epoch_seconds("received_at")
         if totals is None:
             return judged.select(*map(F.expr, kept), arrival.alias("latest"), F.expr("1L AS rows"))
-        return judged.groupBy(*map(F.expr, kept)).agg(F.max(arrival).alias("latest"), F.expr("count(*) rows"), *totals)
+        # Rows that are set aside must stay apart, even where they are equal.
+        numbered = judged.withColumn("number", F.when(F.isnotnull("reason"), F.monotonically_increasing_id()))
+        groups = numbered.groupBy(*map(F.expr, kept), "number")
+        return groups.agg(F.max(arrival).alias("latest"), F.expr("count(*) AS rows"), *totals).drop("number")
 
     def _sort(self, actions: DataFrame, horizon: Column, state: _State) -> None:
         rows = self._as_stored(self._sorted(actions, F.greatest(horizon, F.lit(state.clock))), state)

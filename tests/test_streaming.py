@@ -177,7 +177,7 @@ def test_a_crash_at_any_move_of_a_file_loses_and_repeats_no_row(inbox, tmp_path,
             raise OSError("lost the machine")
         rename(folder, name, new_name)
 
-    land(inbox, "only.parquet", [act(t()), act(t(), 2), act(t(), delay=3_600)], landed=1)
+    land(inbox, "only.parquet", [act(t()), act(t(), 2), *[act(t(), delay=3_600)] * 3], landed=1)
     while True:
         audit, failures = DeliveryAudit(inbox, str(tmp_path / "out")), len(failed)
         try:
@@ -187,7 +187,7 @@ def test_a_crash_at_any_move_of_a_file_loses_and_repeats_no_row(inbox, tmp_path,
         except (OSError, StreamingQueryException):
             assert len(failed) == failures + 1
     assert len(failed) >= 5
-    assert listed(audit.result()) == [(source, t(), 2, 1, 0, 2) for source in ("feed", "message")]
+    assert listed(audit.result()) == [(source, t(), 2, 3, 0, 2) for source in ("feed", "message")]
 
 
 def test_a_running_watch_takes_up_new_baselines_and_a_restart_agrees(spark, inbox, tmp_path):
