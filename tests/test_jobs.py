@@ -172,7 +172,7 @@ def test_a_load_reads_as_much_at_night_as_in_the_morning_and_closed_dates_are_co
             assert len(list(tmp_path.glob("tallies/dt=2024-01-01/load=*"))) == load
             fresh = [act(t(hour=4 * load), user) for user in range(100)]
             store.apply_load(load, actions(spark, [*fresh, act(t(hour=4 * load - 4), user=-1)]))
-    assert read == [101, 201] + [202] * 5
+    assert read == [2, 3] + [4] * 5, "one set of users for each load that has rows in the two buckets"
     assert [folder.name for folder in tmp_path.glob("tallies/dt=2024-01-01/load=*")] == ["load=compacted"]
     store.withdraw_load(2)
     assert [row[1] for row in stored(store, "feed_users")] == [1, 101, 100, 1, 101, 101, 101, 100]
