@@ -1,4 +1,7 @@
-"""Wordings of common licences, by SPDX identifier: short full texts, standard file headers and one-line notices."""
+"""Wordings of common licences, by SPDX identifier: short full texts, standard file headers and one-line notices.
+
+A licence of many pages is known by its heading. What stands in [[double brackets]] must be there for a match.
+"""
 
 _MIT_GRANT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -58,7 +61,7 @@ USE OR PERFORMANCE OF THIS SOFTWARE.
 """
 
 _APACHE_HEADER = """
-Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+Licensed under the [[Apache License, Version 2.0]] (the "License"); you may not use this file except in compliance
 with the License. You may obtain a copy of the License at
 
 http://www.apache.org/licenses/LICENSE-2.0
@@ -69,21 +72,24 @@ the specific language governing permissions and limitations under the License.
 """
 
 _MOZILLA_HEADER = """
-This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+This Source Code Form is subject to the terms of the [[Mozilla Public License, v. 2.0]]. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
 _GNU_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published
-by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.
+This program is free software: you can redistribute it and/or modify it under the terms of the [[{name}]] as published
+by the Free Software Foundation, either [[version {version} of]] the License, or (at your option) any later version.
 """
 
+# The name of each GNU licence, and the date in its heading.
 _GNU_LICENSES = {
-    "GPL-2.0": "GNU General Public License",
-    "GPL-3.0": "GNU General Public License",
-    "LGPL-2.1": "GNU Lesser General Public License",
-    "LGPL-3.0": "GNU Lesser General Public License",
-    "AGPL-3.0": "GNU Affero General Public License",
+    "GPL-1.0": ("GNU General Public License", "February 1989"),
+    "GPL-2.0": ("GNU General Public License", "June 1991"),
+    "GPL-3.0": ("GNU General Public License", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "June 1991"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "February 1999"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "29 June 2007"),
+    "AGPL-3.0": ("GNU Affero General Public License", "19 November 2007"),
 }
 
 _CREATIVE_COMMONS_TERMS = {
@@ -100,28 +106,28 @@ _NOTICE_OPENINGS = ["Licensed under", "Released under", "Distributed under", "Th
 
 def _wordings(license_id: str, titles: list[str], *texts: str) -> list[tuple[str, str]]:
     notices = [f"{opening} {title}" for opening in _NOTICE_OPENINGS for title in titles]
-    return [(license_id, text) for text in (*texts, *notices, f"SPDX-License-Identifier: {license_id}")]
+    return [(license_id, text) for text in (*texts, *notices, f"SPDX-License-[[Identifier: {license_id}]]")]
 
 
 def common_templates() -> list[tuple[str, str]]:
     """Pairs of a licence and one of its wordings."""
+    three_clauses = _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER
+    apache, mozilla = "[[Apache License]], Version [[2.0]]", "[[Mozilla Public License]]"
     templates = [
-        *_wordings("MIT", ["the MIT License"], _MIT_GRANT, _MIT_GRANT + _MIT_CONDITIONS),
-        *_wordings("BSD-2-Clause", ["the BSD 2-Clause License"], _BSD_CONDITIONS + _BSD_DISCLAIMER),
-        *_wordings(
-            "BSD-3-Clause", ["the BSD 3-Clause License"], _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER
-        ),
-        *_wordings("ISC", ["the ISC License"], _ISC_GRANT, _ISC_GRANT + _ISC_DISCLAIMER),
-        *_wordings("Apache-2.0", ["the Apache License, Version 2.0"], _APACHE_HEADER),
-        *_wordings("MPL-2.0", ["the Mozilla Public License 2.0"], _MOZILLA_HEADER),
-        *_wordings("CC0-1.0", ["CC0 1.0"]),
+        *_wordings("MIT", ["the [[MIT License]]"], _MIT_GRANT, _MIT_GRANT + _MIT_CONDITIONS),
+        *_wordings("BSD-2-Clause", ["the [[BSD 2-Clause]] License"], _BSD_CONDITIONS + _BSD_DISCLAIMER),
+        *_wordings("BSD-3-Clause", ["the [[BSD 3-Clause]] License"], three_clauses),
+        *_wordings("ISC", ["the [[ISC License]]"], _ISC_GRANT, _ISC_GRANT + _ISC_DISCLAIMER),
+        *_wordings("Apache-2.0", [f"the {apache}"], _APACHE_HEADER, f"{apache}, January 2004"),
+        *_wordings("MPL-2.0", [f"the {mozilla} [[2.0]]"], _MOZILLA_HEADER, f"{mozilla} Version [[2.0]]"),
+        *_wordings("CC0-1.0", ["[[CC0 1.0]]"], "Creative Commons Legal Code\n[[CC0 1.0]] Universal"),
         ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ]
-    for license_id, name in _GNU_LICENSES.items():
+    for license_id, (name, published) in _GNU_LICENSES.items():
         version = license_id.partition("-")[2].removesuffix(".0")
-        header = _GNU_HEADER.format(name=name, version=version)
-        templates += _wordings(license_id, [f"the {name}, version {version}"], header)
+        title, header = f"[[{name}]], [[version {version}]]", _GNU_HEADER.format(name=name, version=version)
+        templates += _wordings(license_id, [f"the {title}"], header, f"{title}, [[{published}]]")
     for code, terms in _CREATIVE_COMMONS_TERMS.items():
-        titles = [f"CC {code} 4.0", f"a Creative Commons {terms} 4.0 International License"]
+        titles = [f"[[CC {code} 4.0]]", f"a [[Creative Commons {terms} 4.0]] International License"]
         templates += _wordings(f"CC-{code}-4.0", titles)
     return templates

@@ -1,20 +1,30 @@
-"""Recognising licences by the Dice coefficient over word bigrams. No Python on executors."""
+"""Recognising licences by the Dice coefficient over word bigrams. No Python on executors.
 
+A licence is a *run* of consecutive lines or sentences. Bigrams count as often as they occur, so the size of a run
+follows from its ends, and only its *hits*, the bigrams that a template has too, need to be looked at. Bags of sizes
+`a <= b` cannot score above `2a / (a + b)`. So a text meets only the templates of which it holds enough, and a run from
+some start ends before it is too large for the template. The work is thus linear in the length of a text.
+"""
+
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseband.llm.documents import document_key
 from pulseband.llm.license_templates import common_templates
-from pulseband.runtime import materialize, with_columns_once
+from pulseband.runtime import materialize, spread, with_columns_once
 
-# A licence is a run of pieces, and a piece ends with its line or its sentence.
+# A piece of a text ends with its line or its sentence.
 _BORDER = r"\n|[.!?]\s"
 
 # Bounds are ratios of whole numbers, so this keeps a value exactly on one from being rounded out.
 _ROUNDING = 1e-9
 
+# The runs of a long text are dealt to tasks in sections that are this many times as long as the largest run.
+_RUNS_PER_SECTION = 16
+
 
 def _words(text: Column) -> Column:
     """Case, punctuation, comment marks, line breaks and the two spellings of "licence" make no difference."""
@@ -27,112 +37,127 @@ def _bigrams(words: Column) -> Column:
     return F.zip_with(F.slice(words, 1, pairs), F.slice(words, 2, pairs), lambda a, b: F.xxhash64(a, b))
 
 
-def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    license_ids, texts = (F.lit(list(column)) for column in zip(*templates))
-    listed = spark.range(0, 1, 1, 1).select(F.inline(F.arrays_zip(license_ids, texts))).toDF("license", "text")
-    prepared = listed.select("license", F.array_distinct(_bigrams(_words(F.col("text")))).alias("template_bigrams"))
-    return materialize(prepared.withColumn("template_size", F.size("template_bigrams")).where("template_size > 0"))
-
-
-def _with_wanted(texts: DataFrame, templates: DataFrame, ratio: float) -> DataFrame:
-    """The texts that hold at least `ratio` of some template's bigrams, with all such bigrams as `wanted`."""
-    vocabulary = [bigram for (bigram,) in templates.select(F.explode("template_bigrams")).distinct().collect()]
-    wordings = templates.select(F.collect_list("template_bigrams")).scalar()
+def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]], ratio: float) -> DataFrame:
+    """Each numbered `template` with its `bigrams`, those of its `names`, its `largest` run and its `fewest` hits."""
+    license_ids, texts = (list(column) for column in zip(*templates))
+    names = ["\n".join(name.replace("\n", " ") for name in re.findall(r"\[\[(.*?)]]", text, re.S)) for text in texts]
+    rows = F.arrays_zip(*map(F.lit, (list(range(len(texts))), license_ids, texts, names)))
+    listed = spark.range(0, 1, 1, 1).select(F.inline(rows)).toDF("template", "license", "text", "names")
+    named = F.array_distinct(F.flatten(F.transform(F.split("names", "\n"), lambda name: _bigrams(_words(name)))))
+    prepared = listed.withColumns({"bigrams": _bigrams(_words(F.col("text"))), "names": named}).drop("text")
+    bounds = {"largest": F.size("bigrams") / ratio, "fewest": F.ceil(F.size("bigrams") * ratio).cast("int")}
+    return materialize(prepared.withColumns(bounds).where("largest > 0"))
+
+
+def _with_possible(texts: DataFrame, templates: DataFrame, ratio: float) -> DataFrame:
+    """The texts that could hold `ratio` of some template and all of its names, with those templates as `possible`."""
+    vocabulary = [bigram for (bigram,) in templates.select(F.explode("bigrams")).distinct().collect()]
+    distinct = F.array_distinct("bigrams")
+    needed = F.size(distinct) - F.size("bigrams") * (1 - ratio)
+    wording = F.struct("template", "names", distinct.alias("bigrams"), needed.alias("needed"))
+    wordings = templates.select(F.collect_list(wording)).scalar()
     rows = with_columns_once(texts, {"words": _words(F.col("text"))})
     known = F.array_distinct(F.filter(_bigrams(F.col("words")), lambda bigram: bigram.isin(vocabulary)))
     rows = with_columns_once(with_columns_once(rows, {"known": known}).where("size(known) > 0"), {"wordings": wordings})
 
-    def is_possible(wording: Column) -> Column:
-        needed = F.size(wording) * ratio
-        return (F.size("known") >= needed) & (F.size(F.array_intersect(wording, "known")) >= needed)
+    def is_possible(one: Column) -> Column:
+        has_enough = (F.size("known") >= one.needed) & (F.size(F.array_intersect(one.bigrams, "known")) >= one.needed)
+        return has_enough & (F.size(F.array_except(one.names, "known")) == 0)
 
-    rows = with_columns_once(rows, {"wanted": F.array_intersect("known", F.flatten(F.filter("wordings", is_possible)))})
-    return rows.where("size(wanted) > 0").select("document", "text", "wanted")
+    rows = with_columns_once(rows, {"possible": F.filter("wordings", is_possible)["template"]})
+    return rows.where("size(possible) > 0").select("document", "text", "possible")
 
 
-def _segments(texts: DataFrame, largest: float) -> DataFrame:
-    """The distinct `bigrams` of each run of pieces that has at most `largest` of them, and their number as `size`.
+def _hits(texts: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each `position` at which a text has a bigram of a possible template, with the ends of the pieces it lies in.
 
-    A run is left out if its first or last piece brings no `wanted` bigram, since it scores no less without that piece.
+    A hit adds to the overlap of a run that starts after `spent`, where the template's uses of that bigram would have
+    run out. It brings a part of a name to a run that starts after `named`.
     """
-
-    def piece(words: Column, number: Column) -> Column:
-        bridge = F.xxhash64(F.element_at(F.get("words", number - 1), -1), words[0])
-        return F.struct(_bigrams(words).alias("inner"), bridge.alias("bridge"))
-
-    def start(own: Column, number: Column) -> Column:
-        leads_on = F.array_contains("wanted", F.get("pieces", number + 1).bridge)
-        return F.when(F.arrays_overlap(own.inner, "wanted") | leads_on, number)
-
-    def extend(run: Column, following: Column) -> Column:
-        added = F.array_append(following.inner, following.bridge)
-        seen, gains = F.array_union(run.seen, added), F.arrays_overlap(F.array_except(added, run.seen), "wanted")
-        ends = F.when(gains, F.array_append(run.sizes, F.size(seen))).otherwise(run.sizes)
-        return F.when(F.size(run.seen) > largest, run).otherwise(F.struct(seen.alias("seen"), ends.alias("sizes")))
-
-    words = F.filter(F.transform(F.split("text", _BORDER), _words), lambda own: F.size(own) > 0)
-    rows = with_columns_once(with_columns_once(texts, {"words": words}), {"pieces": F.transform("words", piece)})
-    rows = rows.withColumn("start", F.explode(F.array_compact(F.transform("pieces", start))))
-    # Bigrams stay in the order of their first occurrence, so the shorter runs from a start are prefixes of the longest.
-    first = F.array_distinct(F.get("pieces", "start").inner)
-    alone = F.struct(first.alias("seen"), F.array(F.size(first)).alias("sizes"))
-    longest = F.aggregate(F.slice("pieces", F.col("start") + 2, F.size("pieces")), alone, extend)
-    rows = with_columns_once(rows, {"run": longest}).withColumn("size", F.explode("run.sizes"))
-    rows = rows.where(F.col("size").between(1, largest))
-    return rows.selectExpr("document", "struct(start, size) AS number", "slice(run.seen, 1, size) AS bigrams", "size")
-
-
-def _size_class(size: Column) -> Column:
-    return F.floor(4 * F.log2(size))
-
-
-def _licenses_of_documents(matches: DataFrame) -> DataFrame:
-    """Each segment's best licence, unless a better match in the document accounts for all its bigrams.
-
-    That happens where a paragraph of one licence makes up most of another.
+    pieces = texts.select("document", "possible", F.posexplode(F.split("text", _BORDER)).alias("number", "piece"))
+    pieces = with_columns_once(pieces, {"words": _words(F.col("piece"))}).where("size(words) > 0").drop("piece")
+    in_text = Window.partitionBy("document").orderBy("number")
+    layout = {"end": F.sum(F.size("words")).over(in_text), "following": F.lead("words").over(in_text)}
+    bridged = F.concat("words", F.slice(F.ifnull("following", F.array()), 1, 1))
+    bigrams = pieces.distinct().withColumns(layout).select(
+        "document",
+        "possible",
+        F.expr("end - size(words) AS start"),
+        "end",
+        F.size("following").alias("next_size"),
+        F.posexplode(_bigrams(bridged)).alias("place", "bigram"),
+    )
+    listed = templates.select("template", "names", "largest", F.explode("bigrams").alias("bigram"))
+    uses = listed.groupBy("template", "largest", "bigram", F.expr("array_contains(names, bigram) AS in_name")).count()
+    (most_uses,) = uses.agg(F.max("count")).fillna(1).first()
+    ends = {"position": F.expr("start + place"), "end": F.expr("if(start + place + 1 = end, end + next_size, end)")}
+    hits = bigrams.join(F.broadcast(uses), "bigram").withColumns(ends)
+    hits = hits.where("array_contains(possible, template) AND end - start - 1 <= largest")
+
+    same = Window.partitionBy("document", "template", "bigram").orderBy("position").rowsBetween(-most_uses, -1)
+    hits = spread(hits, "document", "template").withColumn("before", F.collect_list("position").over(same))
+    spent = "ifnull(try_element_at(before, -int(count)), -1) AS spent"
+    named = "if(in_name, ifnull(try_element_at(before, -1), -1), position) AS named"
+    return hits.selectExpr("document", "template", "largest", "start", "end", "position", spent, named)
+
+
+def _matches(hits: DataFrame, templates: DataFrame, threshold: float) -> DataFrame:
+    """For each template and each piece with a hit, the best run from there that has all names, if it is good enough.
+
+    A run scores no less without a first or last piece that brings no hit, so no other run can be the best anywhere.
     """
-    ranked = F.struct((-F.col("dice")).alias("minus_dice"), "license", "shared")
-    of_segments = matches.groupBy("document", "number").agg(F.min(ranked).alias("match"))
-    of_licenses = of_segments.groupBy("document", "match.license").agg(F.min("match").alias("match"))
-
-    def stands(match: Column) -> Column:
-        def explains(other: Column) -> Column:
-            return (other.minus_dice < match.minus_dice) & (F.size(F.array_except(match.shared, other.shared)) == 0)
-
-        return ~F.exists("matches", explains)
-
-    found = of_licenses.groupBy("document").agg(F.collect_list("match").alias("matches"))
-    licenses = F.sort_array(F.filter("matches", stands)["license"])
-    return found.select("document", licenses.alias("licenses"), F.array_min("matches").alias("best"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "end", "spent", "named")))
+    pieces = hits.groupBy("document", "template", "largest", "start").agg(in_order.alias("own"))
+    own_section, reached_from = (F.expr(f"floor((start / largest - {back}) / {_RUNS_PER_SECTION})") for back in (0, 1))
+    section = "document", "template", "section"
+    pieces = spread(pieces.withColumn("section", F.explode(F.sequence(reached_from, own_section))), *section)
+    ahead = Window.partitionBy(*section).orderBy(F.expr("start / largest")).rangeBetween(0, 1)
+    starts = pieces.where("section >= 0").withColumn("hits", F.flatten(F.collect_list("own").over(ahead)))
+    sizes = templates.selectExpr("template", "license", "size(bigrams) AS size", "size(names) AS n_names", "fewest")
+    starts = starts.join(F.broadcast(sizes), "template").where(F.col("section") == own_section)
+    named_by = "if(n_names = 0, 0, get(filter(hits, hit -> hit.named < start), n_names - 1).end)"
+    starts = with_columns_once(starts, {"named_by": F.expr(named_by)}).where("named_by IS NOT NULL")
+
+    def run_up_to(last: Column, earlier: Column) -> Column:
+        shared = F.col("fewest") + earlier
+        dice = 2 * shared / (last.end - F.col("start") - 1 + F.col("size"))
+        run = F.struct((-dice * shared).alias("minus_weight"), last.end.alias("end"), dice.alias("dice"))
+        return F.when((dice >= threshold) & (last.end >= F.col("named_by")), run)
+
+    counting = F.filter("hits", lambda one: one.spent < F.col("start"))
+    runs = F.when(F.size("hits") >= F.col("fewest"), F.transform(F.slice(counting, "fewest", "size"), run_up_to))
+    best = with_columns_once(starts, {"run": F.array_min(runs)}).where("run IS NOT NULL")
+    match = "struct(run.minus_weight, license, start, template, run.end, run.dice) AS match"
+    return best.selectExpr("document", "template", "start", match)
+
+
+def _unbeaten(matches: DataFrame, longest: int, *rivals: str) -> DataFrame:
+    """The matches that overlap no weightier one with the same values of `rivals`."""
+    nearby = F.collect_list("match").over(Window.partitionBy(*rivals).orderBy("start").rangeBetween(-longest, longest))
+    beaten = "exists(nearby, other -> other < match AND other.start < match.end AND match.start < other.end)"
+    return matches.withColumn("nearby", nearby).where(f"NOT {beaten}").drop("nearby")
 
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, threshold: float = 0.75
 ) -> DataFrame:
-    """For every row its `doc_id`, all its `licenses` in alphabetical order, and the best `license` with its `dice`.
+    """For every row its `doc_id`, all its `licenses` in alphabetical order, and the main `license` with its `dice`.
 
-    Every run of consecutive lines or sentences, from a single one to the whole text, is compared with the `templates`,
-    pairs of a licence and a wording that default to `common_templates`. It gets the licence with the highest Dice
-    coefficient, the first by name in a tie, if that reaches `threshold`. Sets of sizes `a <= b` cannot score above
-    `2a / (a + b)`, so a run meets only templates of about its size, and only if its text holds enough of a template.
-    The templates are broadcast and no text is shuffled.
+    `templates` are pairs of a licence and a wording, by default `common_templates`. A run matches one if their Dice
+    coefficient reaches `threshold` and it has each phrase that the wording puts in [[double brackets]], such as the
+    licence's name and version. A match weighs its shared bigrams times its Dice coefficient, so that a whole licence
+    outranks a notice of three words. Where matches overlap, the weightiest stands, and the first by name in a tie.
 
-    A text without a match, or null or empty, has no `licenses` and a null `license` and `dice`. Rows are judged by
-    their text alone; a repeated one is answered as often as it occurs, and an empty table gives no rows.
+    A text without a match, or null or empty, has no `licenses` and a null `license` and `dice`. A very long text is
+    scanned whole, however many licences it holds. Rows are judged by their text alone, whatever other columns there
+    are; a repeated one is answered as often as it occurs, and an empty table gives no rows.
     """
-    templates = _prepare(docs.sparkSession, templates or common_templates())
     ratio = threshold / (2 - threshold) - _ROUNDING
-    smallest, largest = F.col("template_size") * ratio, F.col("template_size") / ratio
-    by_size = templates.withColumn("size_class", F.explode(F.sequence(_size_class(smallest), _size_class(largest))))
-    longest_template = templates.agg(F.max("template_size")).first()[0] or 0
-
+    templates = _prepare(docs.sparkSession, templates or common_templates(), ratio)
+    longest = 2 + int(templates.agg(F.max("largest")).first()[0] or 0)
     texts = with_columns_once(docs.select("doc_id", "text"), {"document": document_key()})
-    segments = _segments(_with_wanted(texts, templates, ratio), longest_template / ratio)
-    segments = segments.withColumn("size_class", _size_class(F.col("size")))
-    pairs = segments.join(F.broadcast(by_size), "size_class").where(F.col("size").between(smallest, largest))
-    pairs = pairs.withColumn("shared", F.array_intersect("bigrams", "template_bigrams"))
-    dice = 2 * F.size("shared") / (F.col("size") + F.col("template_size"))
-    found = _licenses_of_documents(pairs.withColumn("dice", dice).where(F.col("dice") >= threshold))
+    matches = _matches(_hits(_with_possible(texts, templates, ratio), templates), templates, threshold)
+    standing = _unbeaten(_unbeaten(matches, longest, "document", "template"), longest, "document").groupBy("document")
+    found = standing.agg(F.sort_array(F.collect_set("match.license")).alias("licenses"), F.min("match").alias("best"))
     rows = texts.select("doc_id", "document").join(found, "document", "left")
-    best = "best.license", "-best.minus_dice AS dice"
-    return rows.selectExpr("doc_id", "coalesce(licenses, array()) AS licenses", *best)
+    return rows.selectExpr("doc_id", "coalesce(licenses, array()) AS licenses", "best.license", "best.dice")

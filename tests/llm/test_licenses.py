@@ -1,33 +1,76 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations, pairwise
 
 from pulseband.llm.license_templates import common_templates
 from pulseband.llm.licenses import scan_licenses
-from tests.llm.corpus import documents, odd_rows, text_of
+from tests.llm.corpus import documents, odd_rows, prose, text_of
 from tests.rows import listed
 
 
-def bigrams(text):
-    words = re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
-    return set(zip(words, words[1:]))
+def words_in(text):
+    return re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
 
 
-def test_pruning_loses_no_match_of_a_comparison_with_every_template(spark):
-    rng, templates = random.Random(0), [(name, bigrams(text)) for name, text in common_templates()]
-    rows, expected = [], []
+def bigrams(words):
+    return Counter(pairwise(words))
+
+
+def best_of_all_runs(text, templates):
+    """The weightiest match of any run of lines with any template, as its licence and its Dice coefficient."""
+    lines, matches = [words_in(line) for line in text.split("\n")], [(0, None, 0, None)]
+    for start, end in combinations(range(len(lines) + 1), 2):
+        own = bigrams(sum(lines[start:end], []))
+        for name, wording, phrases in templates:
+            shared = (own & wording).total()
+            dice = 2 * shared / (own.total() + wording.total())
+            if dice >= 0.75 and phrases <= own.keys():
+                matches.append((-dice * shared, name, start, dice))
+    return min(matches)[1::2]
+
+
+def test_pruning_loses_no_match_of_a_comparison_of_every_run_with_every_template(spark):
+    rng, rows, templates = random.Random(0), [], []
+    for name, text in common_templates():
+        phrases = (bigrams(words_in(phrase)) for phrase in re.findall(r"\[\[(.*?)]]", text))
+        templates.append((name, bigrams(words_in(text)), set().union(*phrases)))
     for doc_id, (_, wording) in enumerate(common_templates() * 3):
-        # Damaged on purpose: words are lost and others added.
+        # Damaged on purpose: words are lost, others are added, and the lines are broken anywhere.
         words = [word for word in re.findall(r"\w+", wording) if rng.random() > 0.07]
-        text = " ".join([*words, text_of(doc_id, rng.randrange(1 + len(words) // 2))])
-        own = bigrams(text)
-        dice, name = min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in templates)
-        rows.append((doc_id, text))
-        expected.append((doc_id, name, -dice) if -dice >= 0.75 else (doc_id, None, None))
+        words += prose(doc_id, rng.randrange(1 + len(words) // 2))
+        for _ in range(rng.randrange(4)):
+            words.insert(rng.randrange(len(words) + 1), "\n")
+        before, after = text_of(-doc_id - 0.5, 9), text_of(doc_id + 0.5, 9)
+        rows.append((doc_id, f"{before} of the\n{' '.join(words)}\nunder the {after}"))
+    expected = [(doc_id, *best_of_all_runs(text, templates)) for doc_id, text in rows]
     assert listed(scan_licenses(documents(spark, rows)), "doc_id", "license", "dice") == expected
     assert 0.2 < sum(name is None for _, name, _ in expected) / len(expected) < 0.8
 
 
+def test_a_whole_licence_outranks_a_short_notice_and_names_and_versions_must_agree(spark):
+    longest = dict(sorted(common_templates(), key=lambda pair: len(pair[1])))
+    header = longest["GPL-2.0"]
+    cases = [
+        ("All rights reserved.\n" + longest["BSD-3-Clause"].replace("COPYRIGHT HOLDERS", "REGENTS"), "BSD-3-Clause"),
+        ("Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n" + text_of(1, 900), "CC0-1.0"),
+        ("  GNU LESSER GENERAL PUBLIC LICENSE\n    Version 3, 29 June 2007\n\n" + text_of(2, 900), "LGPL-3.0"),
+        (header.replace("GNU General", "GNU Library General"), "LGPL-2.0"),
+        (header.replace("version 2", "version 1"), "GPL-1.0"),
+        (header.replace("version 2", "version 7"), None),
+    ]
+    found = scan_licenses(documents(spark, enumerate(text for text, _ in cases)))
+    assert listed(found, "doc_id", "license") == list(enumerate(name for _, name in cases))
+
+
+def test_every_licence_of_a_notices_file_of_a_megabyte_is_found(spark):
+    longest = dict(sorted(common_templates(), key=lambda pair: len(pair[1])))
+    stated = ["MIT"] * 500 + ["BSD-2-Clause", "BSD-3-Clause"] + ["MIT"] * 500 + ["ISC"]
+    notices = "".join(f"\nCopyright {text_of(number, 3)}\n{longest[name]}" for number, name in enumerate(stated))
+    assert len(notices) > 10**6
+    assert listed(scan_licenses(documents(spark, [(1, notices)])), "licenses") == [(sorted(set(stated)),)]
+
+
 def test_a_licence_is_found_as_a_text_a_paragraph_a_line_or_a_sentence(spark):
     longest, filler = dict(sorted(common_templates(), key=lambda pair: len(pair[1]))), text_of(0, 400)
     commented = "".join(f"# {line}\n" for line in longest["GPL-2.0"].splitlines())
