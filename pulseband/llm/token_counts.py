@@ -1,5 +1,7 @@
 """The lengths of the documents in flat token files, which hold nothing but ids and have no index."""
 
+from urllib.parse import urlsplit
+
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -14,6 +16,33 @@ BLOCK_IDS = 1 << 22
 
 _BLOCKS_PER_STRETCH = 256
 
+# The schemes of Hadoop's file systems that PyArrow can read too, each with its name there.
+_ARROW_SCHEMES = {
+    "": "",
+    "file": "file",
+    "hdfs": "hdfs",
+    "viewfs": "viewfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "s3n": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+    "wasb": "abfs",
+    "wasbs": "abfss",
+}
+
+
+def arrow_uri(uri: str) -> str:
+    """The URI by which PyArrow knows a file that Spark has listed. Spark itself cannot read only a part of one."""
+    parts = urlsplit(uri)
+    if parts.scheme not in _ARROW_SCHEMES:
+        raise ValueError(f"Token files cannot be read in blocks from '{parts.scheme}:' locations.")
+    if _ARROW_SCHEMES[parts.scheme] == parts.scheme:
+        return uri
+    host = parts.netloc.replace(".blob.", ".dfs.") if parts.scheme.startswith("wasb") else parts.netloc
+    return parts._replace(scheme=_ARROW_SCHEMES[parts.scheme], netloc=host).geturl()
+
 
 def list_token_files(spark: SparkSession, folder: str, pattern: str = "*.bin") -> DataFrame:
     """The `file` (a URI) and `n_bytes` of the matching files in and below `folder`. None of them is opened."""
@@ -26,7 +55,8 @@ def count_tokens(files: DataFrame, end_id: int, id_type: str = "<u2", block_ids:
 
     A document runs up to and including an `end_id`, so two of those in a row enclose a document of one token.
     Ids after a file's last `end_id` are a document that is not `terminated`; bytes too few for an id are ignored.
-    A file listed twice counts once. Empty files, rows with nulls and an empty list give no rows.
+    A file listed twice counts once. Empty files, rows with nulls and an empty list give no rows, and other columns
+    are ignored, whatever their names. A file system that `arrow_uri` does not know is refused before any is read.
 
     Files of any size are searched in independent blocks of `block_ids` ids of NumPy type `id_type`. A prefix scan
     then tells each block how many documents ended before it, and where, even if that was many blocks earlier.
@@ -36,13 +66,16 @@ def count_tokens(files: DataFrame, end_id: int, id_type: str = "<u2", block_ids:
     def search(batch: pa.RecordBatch) -> dict:
         ends = []
         for block in batch.to_pylist():
-            system, path = FileSystem.from_uri(block["file"])
+            system, path = FileSystem.from_uri(arrow_uri(block["file"]))
             with system.open_input_file(path) as stream:
                 ids = np.frombuffer(stream.read_at(block["size"] * width, block["offset"] * width), id_type)
             ends.append(block["offset"] + 1 + np.flatnonzero(ids == end_id))
         return {"file": batch["file"], "n_ids": batch["n_ids"], "offset": batch["offset"], "ends": ends}
 
     sizes = files.groupBy("file").agg(F.expr(f"max(n_bytes) DIV {width} AS n_ids")).dropna().where("n_ids > 0")
+    sizes = materialize(sizes)
+    for (scheme,) in sizes.select(F.regexp_extract("file", "^[^:/]*:", 0)).distinct().collect():
+        arrow_uri(scheme)
     blocks = sizes.selectExpr("*", f"explode(sequence(0, n_ids - 1, {block_ids})) AS offset")
     blocks = spread(blocks.selectExpr("*", f"least({block_ids}, n_ids - offset) AS size"), "file", "offset")
     schema = "file string, n_ids long, offset long, ends array<long>"
