@@ -16,14 +16,19 @@ from pulseband.llm.packing import pack, pieces_of
 from pulseband.llm.passages import PassageSearch
 from pulseband.llm.quality import judge_quality
 from pulseband.llm.secret_scan import SecretScan
+from pulseband.llm.token_counts import count_tokens, list_token_files
 from pulseband.llm.token_store import read_token_store, write_token_store
 from pulseband.llm.tokens import Vocabulary, vocabulary_path
-from pulseband.llm.vector_search import VectorIndex, fixed_point
+from pulseband.llm.vector_search import VectorIndex
 from pulseband.llm.whole_numbers import floored
 from pulseband.runtime import scratch_folder
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 1
+
+# The separator in flat token files. Unlike `END_ID` it occurs within no text.
+END_OF_TEXT_ID = 49407
+
 SOURCE_WEIGHTS = (5, 2, 1)
 QUERY_ID_STEP = 50
 
@@ -142,9 +147,14 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read(spark, data_dir, "documents"))
 
 
+def token_file_counts(spark: SparkSession, token_dir: str) -> DataFrame:
+    """The place and the length of each document in a folder of flat `.bin` files of 16-bit ids."""
+    return count_tokens(list_token_files(spark, token_dir), END_OF_TEXT_ID)
+
+
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 50th embedding the five others with the highest inner product, in steps of 1/256."""
-    vectors = read(spark, data_dir, "embeddings").select("vec_id", fixed_point("embedding", 256).alias("vector"))
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", floored("embedding", 256).alias("vector"))
     return VectorIndex(vectors).search(vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0), k=5)
 
 

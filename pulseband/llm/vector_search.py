@@ -3,52 +3,67 @@
 Vectors are stored in blocks. Beside the exact vectors a block has their approximations: for each component the
 number, in six bits, of the cell it falls in. The edges of the cells bound every score from both sides.
 
-The scan reads approximations alone. It yields, for each query, a score that k vectors are sure to reach, and the
-few blocks that could beat it. Only those blocks are visited. There the exact vectors are read best bound first,
-which for the distance `-score` is the order of lower bounds, until the k-th result beats the next bound.
+The index stays where it lies, and the queries pass over it in batches of bounded size. The scan reads approximations
+alone. It yields, for each query, a *floor* that k vectors are sure to reach, and the few vectors that could beat it.
+It goes in waves of ever more blocks, each starting from the floors of those before, so what it reports about a query
+grows only with the logarithm of the index. Then the surviving exact vectors are read, best bound first, which for the
+distance `-score` is the order of lower bounds, until the k-th result beats the next bound.
 """
 
-import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseband.llm.batches import arrow_schema, expand
-from pulseband.runtime import materialize, spread, store, supply_package
-from pulseband.skew import lookup
+from pulseband.llm.batches import arrow_schema, expand, map_slices
+from pulseband.llm.whole_numbers import as_longs, unbounded
+from pulseband.runtime import materialize, scratch_folder, spread, store, supply_package, union_all
 
 CELL_BITS = 6
 
-_INDEX = "block long, lows array<double>, highs array<double>, cells binary, vec_ids array<long>, vectors array<long>"
-_BOUNDS = "query_id long, block long, bound double"
-_SCORES = "query_id long, vec_id long, score long"
-_PLACE_VALUES = 1 << np.arange(CELL_BITS, dtype=np.uint8)
+# Each wave of the scan takes this many times as many blocks as have been scanned before.
+WAVE_GROWTH = 16
+
+_QUERIES_AT_ONCE = 256
+
+# The visits of a batch are broadcast if they consist of no more than this many 32-bit numbers.
+_BROADCAST_NUMBERS = 1 << 24
+
+_INDEX = (
+    "block long, lows array<double>, highs array<double>, cells binary, vec_ids array<long>, "
+    "vectors array<array<double>>"
+)
 
+# Without a block, a score that a query is sure of. With one, the best that it could get there. Without a query, the
+# `places` of the vectors in a block that some query could want.
+_FINDINGS = "query int, block long, bound double, places array<int>"
 
-def fixed_point(components: Column | str, scale: int) -> Column:
-    """`floor(scale * x)` of each component; null where that is no 64-bit integer."""
+# A score beyond 64 bits is null, and `overflow` is then its sign.
+_SCORES = "query_id long, vec_id long, score long, overflow int"
+_PLACE_VALUES = 1 << np.arange(CELL_BITS, dtype=np.uint8)
 
-    def rounded(component: Column) -> Column:
-        scaled = scale * component.cast("double")
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
 
-    return F.transform(components, rounded)
+class _Queries(NamedTuple):
+    ids: np.ndarray
+    vectors: np.ndarray
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    """One vector per id. None may be so long that a score could overflow; a null component makes the length null."""
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    rows = rows.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**62))
-    return materialize(rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("vector").alias("vector")))
+    """One vector per id, of those whose components are all there and finite."""
+    typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<double>"))
+    whole = typed.where(F.isnotnull("vec_id") & F.forall("vector", lambda component: F.abs(component) < float("inf")))
+    return materialize(whole.groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
 
 def _matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """The vectors as rows, cut or filled up with zeros to `dimensions`."""
     lists = vectors.combine_chunks()
     rows, columns = expand(lists.value_lengths().to_numpy())
-    matrix = np.zeros((len(lists), max(dimensions, columns.max(initial=0) + 1)), np.int64)
+    matrix = np.zeros((len(lists), max(dimensions, columns.max(initial=0) + 1)))
     matrix[rows, columns] = lists.flatten().to_numpy()
     return matrix[:, :dimensions]
 
@@ -65,25 +80,96 @@ def _approximate(vectors: np.ndarray) -> dict:
     return {"lows": lows.ravel(), "highs": highs.ravel(), "cells": packed}
 
 
-def _bounds(block: pa.StructScalar, query_ids: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lowest and the highest score that each query can have with each vector of a block; -inf with its own."""
-    vec_ids, dimensions = block["vec_ids"].values.to_numpy(), queries.shape[1]
-    bits = np.unpackbits(np.frombuffer(block["cells"].as_py(), np.uint8), count=len(vec_ids) * dimensions * CELL_BITS)
-    numbers = bits.reshape(-1, dimensions, CELL_BITS) @ _PLACE_VALUES
-    cells = numbers.astype(np.intp) * dimensions + np.arange(dimensions)
-    low, high = (block[edge].values.to_numpy()[cells] for edge in ("lows", "highs"))
-    rounding = 4 * dimensions * np.finfo(float).eps * np.maximum(np.abs(low), np.abs(high))
-    middle, slack = queries @ ((low + high) / 2).T, np.abs(queries) @ ((high - low) / 2 + rounding).T
-    middle[query_ids[:, None] == vec_ids] = -np.inf
-    return middle - slack, middle + slack
+class _Cells:
+    """The approximations of a block, unpacked."""
+
+    def __init__(self, block: pa.StructScalar, dimensions: int):
+        self.vec_ids = block["vec_ids"].values.to_numpy()
+        packed = np.frombuffer(block["cells"].as_py(), np.uint8)
+        bits = np.unpackbits(packed, count=len(self.vec_ids) * dimensions * CELL_BITS)
+        numbers = bits.reshape(-1, dimensions, CELL_BITS) @ _PLACE_VALUES
+        cells = numbers.astype(np.intp) * dimensions + np.arange(dimensions)
+        low, high = (block[edge].values.to_numpy()[cells] for edge in ("lows", "highs"))
+        rounding = 4 * dimensions * np.finfo(float).eps * np.maximum(np.abs(low), np.abs(high))
+        self._middles, self._radii = (low / 2 + high / 2).T, (high / 2 - low / 2 + rounding).T
+
+    def bounds(self, query_ids: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and the highest score that each query can have with each vector; -inf with its own."""
+        middle, slack = queries @ self._middles, np.abs(queries) @ self._radii
+        if not np.isfinite(middle.sum()):
+            middle, slack = np.zeros_like(middle), np.inf
+        lower, upper, is_own = middle - slack, middle + slack, query_ids[:, None] == self.vec_ids
+        lower[is_own] = upper[is_own] = -np.inf
+        return lower, upper
+
+
+def _in_parts(numbers: np.ndarray) -> list[np.ndarray]:
+    return [numbers[start : start + _QUERIES_AT_ONCE] for start in range(0, len(numbers), _QUERIES_AT_ONCE)]
+
+
+def _exact_scores(vectors: np.ndarray, query: np.ndarray) -> list[int]:
+    if max(np.abs(vectors).max(), 1) * max(np.abs(query).sum(), 1) < 2.0**62:
+        return (vectors.astype(np.int64) @ query.astype(np.int64)).tolist()
+    return (unbounded(vectors) @ unbounded(query)).tolist()
+
+
+def _scan(blocks: DataFrame, batch: Broadcast, floors: np.ndarray, k: int) -> DataFrame:
+    """The findings of some blocks that matter to a batch of queries which have reached these floors elsewhere."""
+    layout = arrow_schema(_FINDINGS)
+
+    def rows(**columns) -> pa.RecordBatch:
+        count = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_pydict({name: columns.get(name, pa.nulls(count)) for name in layout.names}, layout)
+
+    def scan(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries, sure = batch.value, np.repeat(floors[:, None], k, axis=1)
+        for block in (block for part in parts for block in part.to_struct_array()):
+            cells, number = _Cells(block, queries.vectors.shape[1]), block["block"].as_py()
+            is_wanted = np.zeros(len(cells.vec_ids), bool)
+            for asking in _in_parts(np.arange(len(floors))):
+                lower, upper = cells.bounds(queries.ids[asking], queries.vectors[asking])
+                hopeful = upper.max(axis=1) >= sure[asking].min(axis=1)
+                asking, lower, upper = asking[hopeful], lower[hopeful], upper[hopeful]
+                sure[asking] = np.partition(np.hstack([sure[asking], lower]), -k)[:, -k:]
+                is_wanted |= (upper >= sure[asking].min(axis=1, keepdims=True)).any(axis=0)
+                yield rows(query=asking, block=np.full(len(asking), number), bound=upper.max(axis=1))
+            yield rows(block=[number], places=[np.flatnonzero(is_wanted).tolist()])
+        raised = sure > floors[:, None]
+        yield rows(query=np.nonzero(raised)[0], bound=sure[raised])
+
+    return store(blocks.drop("vectors").mapInArrow(scan, _FINDINGS), "score-bounds")
+
+
+def _refine(visited: DataFrame, batch: Broadcast, floors: np.ndarray, k: int) -> DataFrame:
+    """For each visit of a query to a block its k best exact scores there, as far as they could reach its floor."""
+
+    def refine(one_block: pa.RecordBatch) -> dict:
+        (block,), queries, found = one_block.to_struct_array(), batch.value, []
+        cells, places = _Cells(block, queries.vectors.shape[1]), block["places"].values.to_numpy()
+        vec_ids, exact = cells.vec_ids[places], block["vectors"].values.flatten().to_numpy().reshape(len(places), -1)
+        for asking in _in_parts(block["visitors"].values.to_numpy()):
+            for query, upper in zip(asking, cells.bounds(queries.ids[asking], queries.vectors[asking])[1][:, places]):
+                waiting = np.flatnonzero((upper >= floors[query]) & (vec_ids != queries.ids[query]))
+                waiting, nearest, step = waiting[np.argsort(-upper[waiting])], [], k
+                while len(waiting) and (len(nearest) < k or -float(upper[waiting[0]]) <= nearest[-1][0]):
+                    read, waiting, step = waiting[:step], waiting[step:], 2 * step
+                    distances = _exact_scores(exact[read], -queries.vectors[query])
+                    nearest = sorted([*nearest, *zip(distances, vec_ids[read].tolist())])[:k]
+                found += [(queries.ids[query], vec_id, -distance) for distance, vec_id in nearest]
+        query_ids, found_ids, scores = np.array(found, object).reshape(-1, 3).T
+        fitting = as_longs(scores)
+        overflow = np.where(fitting.is_valid(), 0, np.sign(scores))
+        return {"query_id": query_ids, "vec_id": found_ids, "score": fitting, "overflow": overflow}
+
+    return map_slices(visited, refine, _SCORES, limit=1)
 
 
 class VectorIndex:
     """An index of every row of `vectors` (`vec_id`, and `vector` of whole numbers), kept in the shared folder.
 
-    Rows take no part, as vectors or as queries, if their id, their vector or a component is null, or if the
-    vector's length reaches 2**31. Missing trailing components are 0. Of rows with the same id, the one whose vector
-    sorts first counts.
+    Components are held as doubles and may be of any size. Rows take no part, as vectors or as queries, if their id or
+    their vector is null, or a component is null or not finite. Missing trailing components are 0. Of rows with the same
+    id, the one whose vector sorts first counts. Other columns are ignored, whatever their names.
     """
 
     def __init__(self, vectors: DataFrame, block_rows: int = 4096):
@@ -94,77 +180,52 @@ class VectorIndex:
 
         def build(members: pa.Table) -> pa.Table:
             exact = _matrix(members["vector"], dimensions)
-            block = {"block": members["block"][0], "vec_ids": members["vec_id"].to_numpy(), "vectors": exact.ravel()}
+            block = {"block": members["block"][0], "vec_ids": members["vec_id"].to_numpy(), "vectors": list(exact)}
             return pa.Table.from_pylist([block | _approximate(exact)], layout)
 
         blocks = spread(vectors.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(self._blocks))), "block")
         self._index = store(blocks.groupBy("block").applyInArrow(build, _INDEX), "vector-index")
 
-    def search(self, queries: DataFrame, k: int, batch_rows: int = 512, stripe_blocks: int = 8) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, batch_components: int = 1 << 21) -> DataFrame:
         """Each query's `k` highest scores, or all if there are fewer: `query_id`, `rank`, `vec_id` and `score`.
 
         `queries` has the columns of the indexed table. The vector with a query's own id is no candidate, and ties
-        go to the smaller `vec_id`. A task compares about `batch_rows` queries with `stripe_blocks` blocks at a time.
-        An empty index, like an empty table of queries, gives no rows.
+        go to the smaller `vec_id`. Scores are exact, and the search fails only if one that it returns does not fit 64
+        bits. An empty index, like an empty table of queries, gives no rows. A batch of queries has about
+        `batch_components` numbers, which is all that the driver holds and broadcasts at a time.
         """
-        queries = _usable(queries).toDF("query_id", "vector")
-        bounds = store(self._scan(queries, k, batch_rows, stripe_blocks), "score-bounds")
-        place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("bound")))
-        floors = bounds.where("block IS NULL").withColumn("place", place).where(f"place = {k}")
-        floors = floors.selectExpr("query_id", "bound AS floor")
-        queries = queries.join(floors, "query_id", "left").fillna(-math.inf, "floor")
-        visits = bounds.where("block IS NOT NULL").join(queries, "query_id").where("bound >= floor")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        best = self._refine(materialize(visits), k, batch_rows).withColumn("rank", rank).where(f"rank <= {k}")
-        return best.select("query_id", "rank", "vec_id", "score")
-
-    def _scan(self, queries: DataFrame, k: int, batch_rows: int, stripe_blocks: int) -> DataFrame:
-        """Per query and stripe: its k best sure scores, without block, and the best possible of promising blocks."""
-        batches, stripes = 1 + queries.count() // batch_rows, -(-self._blocks // stripe_blocks)
-        dimensions, layout = self._dimensions, arrow_schema(_BOUNDS)
-
-        def scan(asked: pa.Table, blocks: pa.Table) -> pa.Table:
-            query_ids, matrix = asked["query_id"].to_numpy(), _matrix(asked["vector"], dimensions)
-            sure, possible = np.full((len(asked), k), -np.inf), np.zeros((len(asked), len(blocks)))
-            for number, block in enumerate(blocks.to_struct_array() if len(blocks) else []):
-                lower, upper = _bounds(block, query_ids, matrix)
-                sure, possible[:, number] = np.partition(np.hstack([sure, lower]), -k)[:, -k:], upper.max(axis=1)
-            rows, promising = np.nonzero(possible >= sure.min(axis=1, keepdims=True))
-            floors = pa.table([query_ids.repeat(k), pa.nulls(sure.size), sure.ravel()], schema=layout)
-            hopes = [query_ids[rows], blocks["block"].take(promising), possible[rows, promising]]
-            return pa.concat_tables([floors, pa.table(hopes, schema=layout)])
-
-        asked = queries.selectExpr(
-            "*", f"pmod(xxhash64(query_id), {batches}) AS batch", f"explode(sequence(0L, {stripes - 1})) AS stripe"
-        )
-        approximations = self._index.drop("vectors").selectExpr(
-            "*", f"explode(sequence(0L, {batches - 1})) AS batch", f"block % {stripes} AS stripe"
-        )
-        left, right = (spread(side, "batch", "stripe").groupBy("batch", "stripe") for side in (asked, approximations))
-        return left.cogroup(right).applyInArrow(scan, _BOUNDS)
-
-    def _refine(self, visits: DataFrame, k: int, batch_rows: int) -> DataFrame:
-        """The k best exact scores of each visit. A block that many queries visit is copied to several tasks."""
-        dimensions, layout = self._dimensions, arrow_schema(_SCORES)
-
-        def refine(asked: pa.Table, blocks: pa.Table) -> pa.Table:
-            block, found = blocks.to_struct_array()[0], []
-            query_ids, matrix = asked["query_id"].to_numpy(), _matrix(asked["vector"], dimensions)
-            vec_ids, exact = block["vec_ids"].values.to_numpy(), block["vectors"].values.to_numpy()
-            _, uppers = _bounds(block, query_ids, matrix)
-            for query_id, query, upper, floor in zip(query_ids, matrix, uppers, asked["floor"].to_numpy()):
-                waiting = np.flatnonzero((upper >= floor) & (vec_ids != query_id))
-                waiting, best, step = waiting[np.argsort(-upper[waiting])], np.zeros((2, 0), np.int64), k
-                while len(waiting) and (best.shape[1] < k or upper[waiting[0]] >= best[1, -1]):
-                    read, waiting, step = waiting[:step], waiting[step:], 2 * step
-                    best = np.hstack([best, [vec_ids[read], exact.reshape(-1, dimensions)[read] @ query]])
-                    best = best[:, np.lexsort((best[0], -best[1]))[:k]]
-                found += [{"query_id": query_id, "vec_id": vec_id, "score": score} for vec_id, score in best.T]
-            return pa.Table.from_pylist(found, layout)
-
-        demand = materialize(visits.groupBy("block").agg(F.expr(f"1 + count(*) DIV {batch_rows} AS batches")))
-        asked = lookup(visits, demand, ["block"], ["query_id"])
-        asked = asked.withColumn("batch", F.expr("pmod(xxhash64(query_id), batches)"))
-        copies = self._index.join(demand, "block").selectExpr("*", "explode(sequence(0, batches - 1)) AS batch")
-        left, right = (spread(side, "block", "batch").groupBy("block", "batch") for side in (asked, copies))
-        return left.cogroup(right).applyInArrow(refine, _SCORES)
+        spark, queries = queries.sparkSession, _usable(queries)
+        batches, results = 1 + queries.count() * self._dimensions // batch_components, scratch_folder(spark, "scores")
+        for number in range(batches):
+            asked = queries.where(F.pmod(F.xxhash64("vec_id", F.lit(batches)), F.lit(batches)) == number).toArrow()
+            batch = _Queries(asked["vec_id"].to_numpy(), _matrix(asked["vector"], self._dimensions))
+            shared = spark.sparkContext.broadcast(batch)
+            self._search_batch(shared, len(asked), k).write.mode("append").parquet(results)
+            shared.unpersist()
+        return spark.read.parquet(results)
+
+    def _search_batch(self, batch: Broadcast, size: int, k: int) -> DataFrame:
+        spark, floors, waves, scanned = self._index.sparkSession, np.full(size, -np.inf), [], 0
+        by_bound = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("bound")))
+        while scanned < self._blocks:
+            until = max(scanned * WAVE_GROWTH, 1)
+            waves.append(_scan(self._index.where(f"block >= {scanned} AND block < {until}"), batch, floors, k))
+            sure = union_all(waves).where("block IS NULL").withColumn("place", by_bound).where(f"place = {k}")
+            reached, scanned = sure.select("query", "bound").toArrow(), until
+            floors = floors.copy()
+            floors[reached["query"].to_numpy()] = reached["bound"].to_numpy()
+
+        known = spark.createDataFrame(pa.table({"query": np.arange(size), "floor": floors}))
+        hopes = union_all(waves).where("block IS NOT NULL").join(F.broadcast(known), "query", "left")
+        visits = hopes.where("query IS NULL OR bound >= floor").groupBy("block")
+        visits = visits.agg(F.collect_list("query").alias("visitors"), F.any_value("places", True).alias("places"))
+        visits = materialize(visits.where("size(visitors) > 0"))
+        (numbers,) = visits.selectExpr("ifnull(sum(size(visitors) + size(places)), 0)").first()
+        visited = self._index.join(F.broadcast(visits) if numbers <= _BROADCAST_NUMBERS else visits, "block")
+        survivors = visited.withColumn("vectors", F.expr("transform(places, place -> vectors[place])"))
+
+        by_score = Window.partitionBy("query_id").orderBy(F.desc("overflow"), F.desc("score"), "vec_id")
+        ranked = _refine(survivors, batch, floors, k).withColumn("rank", F.row_number().over(by_score))
+        failure = F.format_string("The score of query %d with vector %d does not fit 64 bits.", "query_id", "vec_id")
+        score = F.coalesce("score", F.raise_error(failure)).alias("score")
+        return ranked.where(f"rank <= {k}").select("query_id", "rank", "vec_id", score)

@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from pulseband.llm.token_counts import count_tokens, list_token_files
+from pulseband.llm import queries
+from pulseband.llm.token_counts import arrow_uri, count_tokens, list_token_files
 from tests.rows import frame, listed
 
 END = 0x0107
@@ -35,3 +36,30 @@ def test_documents_are_stitched_across_blocks(spark, tmp_path, id_type, block_id
 
 def test_no_files_hold_no_documents(spark, tmp_path):
     assert count_tokens(list_token_files(spark, str(tmp_path)), END).isEmpty()
+
+
+def test_the_named_query_finds_every_document_of_a_tokenized_corpus(spark, small_dir, encode, tmp_path):
+    texts = listed(queries.read(spark, small_dir, "documents"), "text")
+    documents = [[*encode(text)[:-1], queries.END_OF_TEXT_ID] for (text,) in texts]
+    for part in range(3):
+        np.concatenate(documents[part::3]).astype("<u2").tofile(tmp_path / f"{part}.bin")
+    counted = listed(queries.token_file_counts(spark, str(tmp_path)), "file", "ordinal", "n_tokens")
+    assert [row[-1] for row in counted] == [len(ids) for part in range(3) for ids in documents[part::3]]
+
+
+@pytest.mark.parametrize(
+    ("listed_as", "opened_as"),
+    [
+        ("file:/a%20b/0.bin", "file:/a%20b/0.bin"),
+        ("hdfs://host:8020/0.bin", "hdfs://host:8020/0.bin"),
+        ("s3a://bucket/s3a/0.bin", "s3://bucket/s3a/0.bin"),
+        ("wasbs://box@name.blob.core.windows.net/0.bin", "abfss://box@name.dfs.core.windows.net/0.bin"),
+    ],
+)
+def test_the_schemes_of_hadoop_are_translated(listed_as, opened_as):
+    assert arrow_uri(listed_as) == opened_as
+
+
+def test_an_unknown_file_system_is_refused_before_any_task_opens_it(spark):
+    with pytest.raises(ValueError, match="from 'oss:' locations"):
+        count_tokens(frame(spark, "file string, n_bytes long", [("oss://bucket/0.bin", 8)]), END)

@@ -5,11 +5,11 @@ import pyarrow as pa
 import pytest
 
 from pulseband.llm import queries
-from pulseband.llm.vector_search import VectorIndex, _approximate, _bounds, fixed_point
+from pulseband.llm.vector_search import VectorIndex, _approximate, _Cells
 from tests.duck import assert_equals_sql
 from tests.rows import frame, listed
 
-VECTORS = "vec_id long, vector array<long>"
+VECTORS = "vec_id long, vector array<double>"
 
 
 def brute_force(vectors, query_ids, k):
@@ -25,7 +25,7 @@ def test_bounds_enclose_every_score_and_rule_out_most_vectors():
     vectors = np.random.default_rng(0).normal(0, 10**7, (2_020, 32)).astype(np.int64)
     asked, vectors = vectors[:20], vectors[20:]
     block = pa.scalar({"vec_ids": np.arange(2_000), **_approximate(vectors)})
-    (lower, upper), scores = _bounds(block, np.full(20, -1), asked), asked @ vectors.T
+    (lower, upper), scores = _Cells(block, 32).bounds(np.full(20, -1), asked), asked @ vectors.T
     assert (lower <= scores).all() and (scores <= upper).all()
     assert (upper >= np.sort(lower)[:, -5:-4]).mean() < 0.02
 
@@ -34,22 +34,27 @@ def test_search_over_many_blocks_equals_brute_force_despite_ties_and_copies(spar
     rng = np.random.default_rng(0)
     vectors = {vec_id: rng.integers(-40, 40, 6).tolist() if vec_id % 3 else [30] * 6 for vec_id in range(-50, 850)}
     vectors |= {850: [0] * 6, 860: [], 870: [2**30, -(2**30)], 880: [2**30 - 1, -(2**30), 1, 1, 1, 1, 1]}
-    unusable = [(None, [99] * 6), (900, None), (910, [99, None]), (920, [2**62] * 6), (10, [99] * 6)]
+    unusable = [(None, [99] * 6), (900, None), (910, [99, None]), (920, [math.nan]), (930, [math.inf]), (10, [99] * 6)]
     rows = frame(spark, VECTORS, [*vectors.items(), *unusable, (20, vectors[20])])
     rows = rows.selectExpr("*", "1 AS block", "2 AS score")
-    found = VectorIndex(rows, block_rows=200).search(rows.where("vec_id % 10 = 0"), 5, batch_rows=32, stripe_blocks=2)
+    found = VectorIndex(rows, block_rows=50).search(rows.where("vec_id % 10 = 0"), 5, batch_components=400)
     assert listed(found) == brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 10 == 0], 5)
 
 
 @pytest.mark.parametrize("vectors", [{}, {0: [1]}, {0: [1, 2], 1: [-3, 1], 2: [1, -1]}])
 def test_fewer_candidates_than_asked_for_are_all_returned(spark, vectors):
     rows = frame(spark, VECTORS, vectors.items())
-    assert listed(VectorIndex(rows, block_rows=1).search(rows, 5, stripe_blocks=1)) == brute_force(vectors, vectors, 5)
+    assert listed(VectorIndex(rows, block_rows=1).search(rows, 5)) == brute_force(vectors, vectors, 5)
 
 
-def test_components_are_floored_and_those_that_are_not_finite_become_null(spark):
-    rows = frame(spark, "embedding array<float>", [([0.5, -0.001, None, math.nan, -math.inf, 1e30],), (None,)])
-    assert listed(rows.select(fixed_point("embedding", 256))) == [(None,), ([128, -1, None, None, None, None],)]
+def test_vectors_of_any_length_take_part_unless_a_returned_score_overflows(spark):
+    vectors = {0: [256, 0], 1: [2_560_000_000, 0], 50: [0, 2_560_000_000], 2: [-(2**80), -(2**80)], 3: [1, 1]}
+    vectors |= {100: [0, 0, 2**70, 2**70, 1], 4: [0, 0, 2**70, -(2**70), 7]}
+    rows = frame(spark, VECTORS, [(vec_id, list(map(float, vector))) for vec_id, vector in vectors.items()])
+    index = VectorIndex(rows)
+    assert listed(index.search(rows.where("vec_id % 50 = 0"), 5)) == brute_force(vectors, [0, 50, 100], 5)
+    with pytest.raises(Exception, match="query 0 with vector 2 does not fit"):
+        index.search(rows.where("vec_id = 0"), 6)
 
 
 def test_the_named_query_equals_its_statement(spark, large_dir):
