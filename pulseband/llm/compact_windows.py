@@ -36,8 +36,3 @@ def compact_windows(
 def coverage(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """How many of the intervals, ends excluded, hold each of `size` positions."""
     return np.cumsum(np.bincount(starts, minlength=size)[:size] - np.bincount(ends, minlength=size)[:size])
-
-
-def runs(flags: np.ndarray) -> np.ndarray:
-    """The start and the end of each run of true flags, as rows."""
-    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)

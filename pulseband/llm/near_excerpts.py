@@ -1,192 +1,242 @@
-"""An exact search for earlier near copies among given excerpts, by prefix filtering.
+"""Where else the partner of an excerpt could be, if it is not at the origins of its min-hashes.
 
-1. An excerpt is *sought* if enough of its shingles, the first and the last among them, occur in earlier documents.
-   Only the shingles of sought excerpts matter from then on.
-2. Two excerpts that may differ in `n` shingles share one of their `n + 1` rarest, and meet under it.
-3. Under each such shingle, a sought excerpt tries the earliest holder and then ever larger waves of the others,
-   until it has a partner or none is left.
+1. A census tells for each shingle how often it is used, and by which document first.
+2. An open excerpt is *sought* if earlier documents have enough of its shingles. Most are not, as they share one line.
+3. If it can spare `n` of those, every partner has one of its `n + 1` rarest (prefix filtering). It *asks* for them.
+4. The holders of a shingle are dealt into waves of growing size, so a crowd need not be tried beyond the first fit.
+5. Text that goes in circles has no rare shingle to ask for. There, sketches of both sides rule out nearly all holders.
+
+The text comes in *bundles* of stretches, a few megabytes each. A bundle takes part in the census with each of its
+shingles once, so the most common shingle costs one entry per bundle, and entries are shuffled many to a row.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseband.llm.batches import Ragged, expand, map_slices, offsets_of
+from pulseband.llm.batches import Ragged, arrow_schema, as_binary, bytes_of, map_slices, offsets_of
 from pulseband.llm.compact_windows import coverage
-from pulseband.llm.near_duplicates import WAVE_GROWTH
-from pulseband.llm.origins import with_origin
-from pulseband.llm.words import SHINGLE_WORDS, folded_words, scramble, shingles_by_row
-from pulseband.runtime import store, union_all
-from pulseband.skew import SAMPLED_SHARE, lookup, salted_join
+from pulseband.llm.excerpts import Excerpts, consecutive, starts_within, words_in
+from pulseband.llm.words import SHINGLE_WORDS, scramble, shingle
+from pulseband.runtime import shuffle_partitions, spread, store
+
+# Each stretch has its `words` from position `start` on, and a byte for each that tells if the excerpt there is `open`.
+BUNDLE = "stretches array<struct<doc_id: long, start: long, words: binary, open: binary>>"
+
+# About so many holders of a shingle have been tried by the end of each wave. The last wave takes all the rest.
+WAVE_ENDS = (1 << 3, 1 << 6, 1 << 10, 1 << 15, 1 << 21, 1 << 28)
 
-# A sketch has so many 64-bit numbers, in which each element of an excerpt sets one bit.
+# A holder of `key`, which is tried in that `wave`; or, for the sought excerpts from `first` to `last` of some `run`, an
+# ask for `key`, whose holders end with that `wave`. Only text in which shingles recur has a `sketch`.
+_USE = "key long, doc_id long, position long, wave int, sketch array<long>, run long, first long, last long, spare int"
+
+# A sketch has so many 64-bit numbers for what comes before its shingle, and as many for the rest. In them, each of the
+# first few occurrences of a shingle sets one bit.
 _SKETCH_WORDS = 4
 
-# Spelling out every excerpt of a stretch takes many times the memory of the stretch.
-_SLICE_BYTES = 1 << 17
+# Census entries: a shingle, the stretches that use it, its first document, and the last with it in an open excerpt.
+_ENTRIES = "bundle long, lot long, entries binary"
+_FIGURES = np.add, np.minimum, np.maximum
+_ENTRY_SIZE = 1 + len(_FIGURES)
+_LEAST, _MOST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
-_EXCERPT = (
-    "doc_id long, position long, bag array<long>, sketch array<long>, spare long, prefix array<long>, "
-    "ends array<long>, sought boolean"
-)
+_PLACE_BITS = 26
+_EXCERPTS_AT_ONCE = 1 << 15
 
 
-def _as_lists(table: np.ndarray) -> pa.ListArray:
-    return Ragged.of_sizes(table.ravel().view(np.int64), np.full(len(table), table.shape[1])).to_arrow()
+def _entries_in(rows: pa.Array) -> np.ndarray:
+    return bytes_of(rows).values.view(np.int64).reshape(-1, _ENTRY_SIZE)
 
 
-def _occurrences(table: np.ndarray) -> np.ndarray:
-    """How often each value has occurred before in its row."""
-    order, columns = np.argsort(table, axis=1, kind="stable"), np.arange(table.shape[1])
-    ordered = np.take_along_axis(table, order, axis=1)
-    firsts = np.maximum.accumulate(columns * (ordered != np.roll(ordered, 1, axis=1)), axis=1)
-    counts = np.empty_like(order)
-    np.put_along_axis(counts, order, columns - firsts, axis=1)
-    return counts
+def _as_rows(entries: np.ndarray, counts: np.ndarray) -> pa.Array:
+    return as_binary(Ragged.of_sizes(entries.ravel(), counts * _ENTRY_SIZE))
 
 
-def _may_fit(one: str, other: str) -> Column:
-    """Each bit that only `one` sketch has stands for at least one element that the `other` excerpt lacks."""
-    lacking = " + ".join(f"bit_count({one}.sketch[{word}] & ~{other}.sketch[{word}])" for word in range(_SKETCH_WORDS))
-    return F.expr(f"{lacking} <= {one}.spare")
+def _combined(keys: np.ndarray, *figures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One entry for each key, in order, and for each of the given ones the number of its entry."""
+    order = np.argsort(keys)
+    is_first = np.diff(keys[order], prepend=~keys[order[:1]]) != 0
+    firsts, numbers = np.flatnonzero(is_first), np.empty(len(keys), np.int64)
+    numbers[order] = np.cumsum(is_first) - 1
+    totals = (combine.reduceat(figure[order], firsts) for combine, figure in zip(_FIGURES, figures))
+    return np.column_stack([keys[order[firsts]], *totals]), numbers
 
 
-def _holders(excerpts: DataFrame, elements: DataFrame) -> DataFrame:
-    """Under each of the `elements`, the excerpts with it in their prefix, by `wave`. Of equal bags, only the first."""
-    excerpt = F.struct("doc_id", "position", "bag", "sketch", "spare", "prefix")
-    distinct = excerpts.groupBy(F.xxhash64("bag")).agg(F.min(excerpt).alias("other"))
-    entries = distinct.select(F.explode("other.prefix").alias("element"), "other")
-    entries = store(lookup(entries, elements, ["element"], ["other"]), "excerpt-prefixes")
-    place = F.struct("other.doc_id", "other.position")
-    lists = entries.groupBy("element").agg(F.min(place).alias("earliest"), F.count("*").alias("listed"))
-    rank = (F.xxhash64(place) / 2.0**64 + 0.5) * F.col("listed")
-    wave = F.when(place == F.col("earliest"), 0).otherwise(F.greatest(F.ceil(F.log(WAVE_GROWTH, rank)), F.lit(1)))
-    return lookup(entries, lists, ["element"], ["other"]).select("element", "other", wave.alias("wave"))
+def _wave_of(turns: np.ndarray) -> np.ndarray:
+    return np.searchsorted(WAVE_ENDS, turns)
 
 
-@dataclass(frozen=True)
-class ExcerptSearch:
-    """Links excerpts of `width` shingles that have `needed` of them in common, each counting as often as it occurs."""
+def _bits(keys: np.ndarray, occurrences: np.ndarray, present: np.ndarray) -> np.ndarray:
+    """The sketch of each row of numbered occurrences of shingles, as far as they are `present`."""
+    hashes = scramble(keys.view(np.uint64), occurrences)
+    bits, words = present.astype(np.uint64) << (hashes & 63), (hashes >> 6) % _SKETCH_WORDS
+    return np.stack([np.bitwise_or.reduce(bits * (words == word), axis=1) for word in range(_SKETCH_WORDS)], axis=1)
 
-    width: int
-    needed: int
 
-    def links(self, stretches: DataFrame) -> DataFrame:
-        """A link for each open excerpt that an earlier document has nearly, including its first and last shingle.
+def _sketches(bits: np.ndarray, exists: np.ndarray) -> pa.Array:
+    """One of the rows of `bits` for each place where a sketch `exists`, and null elsewhere."""
+    offsets = pa.array(offsets_of(exists * bits.shape[1]), pa.int32())
+    return pa.ListArray.from_arrays(offsets, bits.ravel().view(np.int64), mask=pa.array(~exists))
 
-        `stretches` have a `doc_id`, their `text`, the word at which they `start`, and for each of their excerpts
-        whether it is `open`. The others serve only as partners.
-        """
-        stretches = stretches.withColumn("stretch", F.shiftrightunsigned(F.xxhash64("start", "text"), 34))
-        stretches = store(stretches, "stretches")
-        texts = stretches.select("doc_id", "stretch", "text")
-        parts, schema = (texts, texts.sample(SAMPLED_SHARE, 0)), "key long, doc_id long, position long"
-        later = with_origin(*(map_slices(rows, self._shingles, schema) for rows in parts))
-        repeats = later.selectExpr("key", "doc_id", "position", "origin != doc_id AS known")
-        wanted = map_slices(self._by_stretch(repeats.where("known"), stretches), self._wanted, "key long").distinct()
-
-        origin = F.first(F.expr("struct(origin AS doc_id, position + shift AS position)")).alias("origin")
-        usage = lookup(later, wanted, ["key"], ["doc_id"]).groupBy("key").agg(origin, F.count("*").alias("uses"))
-        usage = store(usage, "shingle-uses")
-        firsts = usage.selectExpr("key", "origin.*", "false AS known", "uses")
-        shingles = lookup(repeats, usage.select("key", "uses"), ["key"], ["doc_id"]).unionByName(firsts)
-        excerpts = map_slices(self._by_stretch(shingles, stretches), self._excerpts, _EXCERPT, _SLICE_BYTES)
-        return union_all(self._waves(store(excerpts, "shared-excerpts")))
-
-    def _by_stretch(self, shingles: DataFrame, stretches: DataFrame) -> DataFrame:
-        fields = F.struct(*shingles.drop("doc_id").columns)
-        grouped = shingles.groupBy("doc_id", F.shiftright("position", 32).alias("stretch"))
-        enough = grouped.agg(F.collect_list(fields).alias("shingles")).where(F.size("shingles") >= self.needed)
-        return enough.join(stretches.drop("text"), ["doc_id", "stretch"])
-
-    def _waves(self, excerpts: DataFrame) -> Iterator[DataFrame]:
-        own = F.struct("bag", "sketch", "spare", "ends").alias("own")
-        sought = excerpts.where("sought").select("doc_id", F.col("position").alias("start"), "prefix", own)
-        holders = _holders(excerpts, sought.select(F.explode("prefix").alias("element")).distinct())
-        for wave in range((holders.agg(F.max("wave")).first()[0] or 0) + 1):
-            asking = sought.withColumn("element", F.explode("prefix")).drop("prefix")
-            others = holders.where(F.col("wave") == wave)
-            # At first an element can have countless seekers and its waves are small. Later it is the other way round.
-            many, few, spread_by = (asking, others, "doc_id") if wave <= 1 else (others, asking, "other.doc_id")
-            links = store(self._verify(salted_join(many, few, ["element"], [spread_by])), "excerpt-links")
-            yield links
-            sought = sought.join(links, ["doc_id", "start"], "left_anti")
-
-    def _verify(self, pairs: DataFrame) -> DataFrame:
-        """For each excerpt the link to the earliest document that `pairs` offer and that is similar enough."""
-        shared = F.array_remove(F.array_intersect("other.bag", "own.bag"), 0)
-        possible = F.expr("other.doc_id < doc_id") & _may_fit("own", "other") & _may_fit("other", "own")
-        has_ends = F.expr("array_contains(other.bag, own.ends[0]) AND array_contains(other.bag, own.ends[1])")
-        similar = pairs.where(F.when(possible & has_ends, F.size(shared)) >= self.needed).withColumn("shared", shared)
-        first, last = (f"other.position + array_position(other.bag, element_at(shared, {at})) - 1" for at in (1, -1))
-        link = F.struct(
-            F.col("other.doc_id").alias("origin"),
-            (self.width - F.size("shared")).alias("missing"),
-            F.expr(f"{first} AS origin_start"),
-            F.expr(f"{last} + {SHINGLE_WORDS} AS origin_end"),
-        )
-        best = similar.groupBy("doc_id", "start").agg(F.min(link).alias("link"))
-        end = f"start + {self.width + SHINGLE_WORDS - 1} AS end"
-        similarity = f"({self.width} - link.missing) / ({self.width} + link.missing) AS similarity"
-        return best.selectExpr("doc_id", "start", end, "link.*", similarity).drop("missing")
-
-    def _shingles(self, batch: pa.RecordBatch) -> dict:
-        """The `position` of a shingle has its stretch in the high 32 bits and its place there in the low ones."""
-        shingles = shingles_by_row(folded_words(batch["text"]))
-        rows, places = expand(shingles.sizes)
-        position = batch["stretch"].to_numpy()[rows] << 32 | places
-        return {"key": shingles.values.view(np.int64), "doc_id": batch["doc_id"].take(rows), "position": position}
-
-    def _laid_out(self, batch: pa.RecordBatch, *fields: str) -> Iterator[np.ndarray]:
-        """With all stretches end to end: where excerpts start, and the `fields` of each shingle, 0 if not listed."""
-        counts = pc.list_value_length(batch["open"]).to_numpy()
-        offsets, (rows, numbers) = offsets_of(counts + self.width - 1), expand(counts)
-        yield offsets[rows] + numbers
-        shingles, owners = batch["shingles"].flatten(), pc.list_parent_indices(batch["shingles"]).to_numpy()
-        places = offsets[owners] + (shingles.field("position").to_numpy() & 0xFFFFFFFF)
-        for name in fields:
-            values = np.zeros(offsets[-1], np.int64)
-            values[places] = shingles.field(name).to_numpy(zero_copy_only=False)
-            yield values
-
-    def _count(self, flags: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        before = offsets_of(flags)
-        return before[starts + self.width] - before[starts]
-
-    def _sought(self, batch: pa.RecordBatch, starts: np.ndarray, known: np.ndarray) -> np.ndarray:
-        is_open = batch["open"].flatten().to_numpy(zero_copy_only=False)
-        has_ends = known[starts] + known[starts + self.width - 1] == 2
-        return is_open & has_ends & (self._count(known, starts) >= self.needed)
-
-    def _wanted(self, batch: pa.RecordBatch) -> dict:
-        starts, keys, known = self._laid_out(batch, "key", "known")
-        starts = starts[self._sought(batch, starts, known)]
-        return {"key": np.unique(keys[coverage(starts, starts + self.width, len(keys)) * known > 0])}
-
-    def _excerpts(self, batch: pa.RecordBatch) -> dict:
-        """The excerpts with enough wanted shingles. In a `bag` each occurrence of one is an element, the rest is 0."""
-        starts, keys, known, uses = self._laid_out(batch, "key", "known", "uses")
-        spare = self._count(uses > 0, starts) - self.needed
-        chosen = spare >= 0
-        rows, numbers = (part[chosen] for part in expand(pc.list_value_length(batch["open"]).to_numpy()))
-        places = starts[chosen, None] + np.arange(self.width)
-        keys, uses = keys.view(np.uint64)[places], uses[places]
-        bags = scramble(keys, _occurrences(keys)) * (uses > 0)
-        rarest = np.take_along_axis(bags, np.lexsort((bags, uses))[:, : self.width - self.needed + 1], axis=1)
-        bits, words = (uses > 0).astype(np.uint64) << (bags & 63), (bags >> 6) % _SKETCH_WORDS
-        sketch = [np.bitwise_or.reduce(bits * (words == word), axis=1) for word in range(_SKETCH_WORDS)]
+
+def may_answer(ask: str, holder: str) -> Column:
+    """Whether the sketches allow a match. Each bit that only the ask has stands for a shingle that is missing."""
+    missing = " + ".join(f"bit_count({ask}[{word}] & ~{holder}[{word}])" for word in range(2 * _SKETCH_WORDS))
+    return F.expr(f"{ask} IS NULL OR {missing} <= spare")
+
+
+class _Bundle(NamedTuple):
+    """The stretches of a bundle end to end. The first four arrays have an item for each word."""
+
+    stretches: np.ndarray
+    keys: np.ndarray
+    doc_ids: np.ndarray
+    positions: np.ndarray
+    shingles: np.ndarray
+    excerpts: np.ndarray
+    open_excerpts: np.ndarray
+
+
+@dataclass(frozen=True)
+class Census:
+    """Finds out which `excerpts` could still have a partner, and which could be one."""
+
+    excerpts: Excerpts
+
+    def asks_and_holders(self, bundles: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The asks of the sought excerpts in `bundles`, and the holders of all shingles that could be asked for."""
+        bundles = store(bundles.withColumn("bundle", F.monotonically_increasing_id()), "stretches")
+        lots, layout = max(bundles.count(), shuffle_partitions(bundles.sparkSession)), arrow_schema(_ENTRIES)
+
+        def enter(batch: pa.RecordBatch) -> dict:
+            entries = self._entries(self._unpacked(batch))
+            numbers, counts = np.unique(((entries[:, 0] >> 33) + (1 << 30)) * lots >> 31, return_counts=True)
+            bundle = pa.repeat(batch["bundle"][0], len(numbers))
+            return {"bundle": bundle, "lot": numbers, "entries": _as_rows(entries, counts)}
+
+        def answer(lot: pa.Table) -> pa.Table:
+            rows = lot["entries"].combine_chunks()
+            totals, numbers = _combined(*_entries_in(rows).T)
+            matters = Ragged((totals[:, 2] < totals[:, 3])[numbers], bytes_of(rows).offsets // (8 * _ENTRY_SIZE))
+            answers = _as_rows(totals[numbers[matters.values]], matters.sums())
+            return pa.table([lot["bundle"], lot["lot"], answers], schema=layout).filter(matters.sums() > 0)
+
+        entered = spread(map_slices(bundles, enter, _ENTRIES, limit=1), "lot")
+        answers = spread(entered.groupBy("lot").applyInArrow(answer, _ENTRIES), "bundle")
+        answers = answers.groupBy("bundle").agg(F.collect_list("entries").alias("answers"))
+        uses = store(map_slices(bundles.join(answers, "bundle"), self._uses, _USE, limit=1), "shingle-uses")
+        return uses.where("run IS NOT NULL"), uses.where("run IS NULL").drop("run", "first", "last", "spare")
+
+    def _unpacked(self, batch: pa.RecordBatch) -> _Bundle:
+        doc_ids, starts, content, flags = batch["stretches"].flatten().flatten()
+        words = words_in(content)
+        keys = np.append(shingle(words.values).view(np.int64), [0] * (SHINGLE_WORDS - 1))[: len(words.values)]
+        rows, is_open = words.row_numbers(), bytes_of(flags).values
+        positions = np.arange(len(keys)) + (starts.to_numpy() - words.offsets[:-1])[rows]
+        runs = (starts_within(words, length) for length in (SHINGLE_WORDS, self.excerpts.words))
+        return _Bundle(rows, keys, doc_ids.to_numpy()[rows], positions, *runs, np.flatnonzero(is_open))
+
+    def _within(self, starts: np.ndarray, size: int) -> np.ndarray:
+        return coverage(starts, starts + self.excerpts.width, size) > 0
+
+    def _entries(self, bundle: _Bundle) -> np.ndarray:
+        doc_ids, is_open = bundle.doc_ids[bundle.shingles], self._within(bundle.open_excerpts, len(bundle.keys))
+        figures = np.zeros(len(doc_ids), np.int64), doc_ids, np.where(is_open[bundle.shingles], doc_ids, _LEAST)
+        entries, numbers = _combined(bundle.keys[bundle.shingles], *figures)
+        uses = np.sort(numbers << _PLACE_BITS | bundle.stretches[bundle.shingles])
+        entries[:, 1] = np.bincount(uses[np.diff(uses, prepend=-1) != 0] >> _PLACE_BITS)
+        return entries
+
+    def _uses(self, batch: pa.RecordBatch) -> dict:
+        bundle, answers = self._unpacked(batch), _entries_in(batch["answers"].flatten())
+        numbers = pc.index_in(bundle.keys, pa.array(answers[:, 0])).fill_null(-1).to_numpy()
+        uses, first_doc, last_open_doc = np.vstack([answers[:, 1:], [0, _MOST, _LEAST]]).T[:, numbers]
+        is_wanted = last_open_doc > bundle.doc_ids
+        partners = bundle.excerpts[self.excerpts.count(is_wanted, bundle.excerpts) >= self.excerpts.needed]
+        held = np.flatnonzero(is_wanted & self._within(partners, len(is_wanted)))
+        holders = self._holders(bundle, held, uses[held], (bundle.doc_ids == first_doc)[held])
+        asks = self._asks(bundle, uses * (first_doc < bundle.doc_ids))
+        rows = pa.concat_tables([holders, *asks], promote_options="default")
+        places, nulls = rows["place"].to_numpy(), pa.nulls(len(rows))
         return {
-            "doc_id": batch["doc_id"].take(rows),
-            "position": batch["start"].to_numpy()[rows] + numbers,
-            "bag": _as_lists(bags),
-            "sketch": _as_lists(np.stack(sketch, axis=1)),
-            "spare": spare[chosen],
-            "prefix": Ragged.of_sizes(rarest[rarest > 0].view(np.int64), (rarest > 0).sum(axis=1)).to_arrow(),
-            "ends": _as_lists(scramble(keys[:, [0, -1]])),
-            "sought": self._sought(batch, starts, known)[chosen],
+            **dict.fromkeys(("run", "first", "last", "spare"), nulls),
+            **{name: rows[name].combine_chunks() for name in rows.column_names},
+            "key": bundle.keys[places],
+            "doc_id": bundle.doc_ids[places],
+            "position": bundle.positions[places],
         }
+
+    def _holders(self, bundle: _Bundle, held: np.ndarray, uses: np.ndarray, is_first_doc: np.ndarray) -> pa.Table:
+        """The `wave` of each of the `held` shingles, which have so many `uses`, and the sketch of all excerpts around it.
+
+        A document has the same luck with all its shingles, so that they lead to the same few comparisons. Where it
+        goes in circles, all but its first round wait until every other holder has been tried.
+        """
+        width, keys, luck = self.excerpts.width, bundle.keys[held], scramble(bundle.doc_ids[held].view(np.uint64))
+        entries, numbers = _combined(keys + bundle.stretches[held], held, held, held)
+        first, last = entries[numbers, 2], entries[numbers, 3]
+        waves = np.where(held == first, _wave_of(luck / 2.0**64 * uses * ~is_first_doc), _wave_of(uses) + 1)
+
+        recurring = held[first < last]
+        near, in_reach = (
+            coverage((recurring - reach).clip(0), recurring + reach + 1, len(bundle.keys))[held] > 0
+            for reach in (width - 1, 2 * width)
+        )
+        occurrences = np.arange(width - self.excerpts.needed + 1)
+        bits = _bits(keys[in_reach, None], occurrences, (occurrences == 0) | (first < last)[in_reach, None])
+        spaced = held + width * bundle.stretches[held]
+        around = np.searchsorted(spaced[in_reach], spaced[near, None] + [1 - width, 0, width]).ravel()
+        sides = np.bitwise_or.reduceat(np.pad(bits, ((0, 1), (0, 0))), around)
+        sketches = _sketches(np.hstack([sides[::3], sides[1::3]]), near)
+        return pa.table({"place": held, "wave": waves, "sketch": sketches})
+
+    def _asks(self, bundle: _Bundle, uses: np.ndarray) -> Iterator[pa.Table]:
+        """For each `run` of sought excerpts, each shingle that those from `first` to `last` ask for.
+
+        `uses` is 0 for a shingle that no earlier document has. Excerpts with equal shingles have the same partners, so
+        of those that overlap only the outer two need to ask, and none asks twice for the same shingle.
+        """
+        width, needed, mask = self.excerpts.width, self.excerpts.needed, (1 << _PLACE_BITS) - 1
+        known_before = offsets_of(uses > 0)
+        spares = known_before[width:] - known_before[:-width] - needed
+        sought = consecutive(bundle.open_excerpts[spares[bundle.open_excerpts] >= 0])
+        runs = np.repeat(sought.values[sought.offsets[:-1]], sought.sizes)
+        contents = self.excerpts.count(bundle.keys, sought.values) + sought.values - (sought.values - runs) % width
+        asking = np.unique(_combined(contents, *[np.arange(len(runs))] * 3)[0][:, 2:])
+
+        rarity = np.where(uses > 0, uses.clip(max=1 << 26) << 10 | bundle.keys & 1023, _MOST >> _PLACE_BITS)
+        ranked, columns = rarity << _PLACE_BITS | np.arange(len(uses)), np.arange(width)
+        for at in range(0, len(asking), _EXCERPTS_AT_ONCE):
+            part = asking[at : at + _EXCERPTS_AT_ONCE]
+            starts = sought.values[part]
+            rarest, spare = np.sort(sliding_window_view(ranked, width)[starts]) & mask, spares[starts]
+            keys, is_known = bundle.keys[rarest], columns < (needed + spare)[:, None]
+            is_first = np.diff(keys, prepend=~keys[:, :1]) != 0
+            circles = (is_known & ~is_first).sum(axis=1) > spare
+
+            # Excerpts ask together, as a range of their run, unless they have a sketch of their own.
+            rows, chosen = np.nonzero(is_first & (columns <= spare[:, None]))
+            asker = np.where(circles, ~starts, runs[part])[rows] << _PLACE_BITS | rarest[rows, chosen]
+            asked, _, first, last = _combined(asker, rows, rows, rows)[0].T
+            ends = {"run": runs[part][first], "first": starts[first], "last": starts[last]}
+            own = first[circles[first]]
+            is_before = rarest[own] < (asked & mask)[circles[first], None]
+            sides = [self._sketch_of(keys[own], is_known[own] & side) for side in (is_before, ~is_before)]
+            sketches = _sketches(np.hstack(sides), circles[first])
+            last_wave = _wave_of(uses[asked & mask]) + 1
+            figures = {"place": asked & mask, "wave": last_wave, "sketch": sketches, "spare": spare[first]}
+            yield pa.table(figures | {name: bundle.positions[places] for name, places in ends.items()})
+
+    def _sketch_of(self, keys: np.ndarray, present: np.ndarray) -> np.ndarray:
+        """The bits of the `present` shingles of each row, in which equal ones stand together."""
+        columns = np.arange(keys.shape[1])
+        is_first = (np.diff(keys, prepend=~keys[:, :1]) != 0) | np.diff(present, prepend=False)
+        occurrences = columns - np.maximum.accumulate(columns * is_first, axis=1)
+        return _bits(keys, occurrences, present & (occurrences <= self.excerpts.width - self.excerpts.needed))

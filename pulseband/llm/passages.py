@@ -6,18 +6,17 @@ the same five-word shingles, ignoring case. A passage is a stretch of text cover
 1. Under each of several hash functions, compact windows group a document's excerpts by their min-hash.
 2. Every window learns where its min-hash occurs first. It is paired with that origin only, so a passage in a
    million documents costs a million rows.
-3. An interval join elects the excerpts of which enough min-hashes have an origin.
-4. Where most of them have one, the shingles are compared with those at the origins, which settles most repeats.
-5. An origin may hold only part of a passage and so hide the document that has all of it. Excerpts whose
-   min-hashes all have origins, but that were not found there word for word, are therefore matched as wholes.
-6. An origin can hide a near copy as well. Elected excerpts that are still in no passage are searched exactly,
-   among all other elected excerpts and those at the origins; see `near_excerpts`.
+3. An interval join elects the excerpts of which enough min-hashes have an origin, and counts those votes for each
+   pair of documents. Pairs with enough of them are verified, which settles most repeats.
+4. An origin may hold only part of a passage, and so hide the document that has all of it. Elected excerpts that are
+   still open are therefore searched exactly, among all elected ones and those at the origins; see `near_excerpts`.
 
 Work is done in pages of a document, so no row grows with the length of a text.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,66 +24,80 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulseband.llm.batches import Ragged, expand, map_slices, offsets_of
-from pulseband.llm.compact_windows import compact_windows, coverage, runs
+from pulseband.llm.batches import Ragged, as_binary, expand, map_slices, offsets_of
+from pulseband.llm.compact_windows import compact_windows, coverage
 from pulseband.llm.documents import unused_name, with_text
-from pulseband.llm.near_excerpts import ExcerptSearch
+from pulseband.llm.excerpts import LINK, POSITION_BITS, WORD_TYPE, Excerpts, consecutive, starts_within, words_in
+from pulseband.llm.near_excerpts import BUNDLE, Census, may_answer
 from pulseband.llm.origins import with_origin
-from pulseband.llm.words import (
-    SHINGLE_WORDS,
-    WORD_WITH_SPACE_BEFORE,
-    folded_words,
-    scramble,
-    shingle,
-    shingles_by_row,
-    split_words,
-)
-from pulseband.runtime import broadcast_if_small, store, union_all, with_columns_once
-from pulseband.skew import SAMPLED_SHARE, salted_join
+from pulseband.llm.words import SHINGLE_WORDS, WORD_WITH_SPACE_BEFORE, folded_words, scramble, shingle
+from pulseband.runtime import broadcast_if_small, materialize, store, union_all, with_columns_once
+from pulseband.skew import SAMPLED_SHARE, lookup, salted_join
 
 # A page holds the excerpts that start at so many consecutive words.
 PAGE = 512
 
-# The excerpts that start from `first` to `last` have the min-hash `key`, that of the shingle at `position`.
-_WINDOW = "key long, doc_id long, position int, first int, last int"
+_PAGE_KEY = ["doc_id", "page"]
+_BUNDLE_BYTES = 4 << 20
 
-# Either a page of an origin to compare a page with, or a range of its excerpts whose min-hashes all collide.
-_LEAD = "doc_id long, page long, origin long, origin_page long, shift long, first long, last long"
+# The shingle at `position` is the min-hash `key` of so many `excerpts`, the first of which starts `back` words earlier.
+_WINDOW = "key long, doc_id long, position long, back short, excerpts short"
 
-# Excerpts of one page that take part in the exact search: `open` ones to find a partner, the others to be one.
-_RANGE = "doc_id long, first long, last long, open boolean"
+# The excerpts of a page from `first` to `last`. They are 'open' if they were elected by earlier documents, a 'partner'
+# if they could be that to an open one, or a 'lead' to compare with those of `origin` that lie `shift` words on.
+_RANGE = "kind string, doc_id long, first long, last long, origin long, shift long"
 
-_LINK = "doc_id long, start long, end long, origin long, origin_start long, origin_end long, similarity double"
 
+def text_id() -> Column:
+    """What tells the texts with one `doc_id` apart."""
+    return F.shiftrightunsigned(F.xxhash64("text"), POSITION_BITS + 2)
 
-def _intervals(batch: pa.RecordBatch) -> tuple[pa.StructArray, np.ndarray, np.ndarray, np.ndarray]:
-    """The `intervals` of a batch of pages, with their rows, and their starts and ends on the pages laid end to end."""
-    intervals, rows = batch["intervals"].flatten(), pc.list_parent_indices(batch["intervals"]).to_numpy()
-    first, last = (rows * PAGE + intervals.field(name).to_numpy() % PAGE for name in ("first", "last"))
-    return intervals, rows, first, last + 1
+
+def _page_of(position: str) -> Column:
+    return F.expr(f"{position} DIV {PAGE} AS page")
 
 
 def _by_page(rows: DataFrame, *fields: str) -> DataFrame:
-    interval = F.struct("first", "last", *fields)
-    return rows.groupBy("doc_id", F.expr(f"first DIV {PAGE} AS page")).agg(F.collect_set(interval).alias("intervals"))
+    intervals = F.collect_set(F.struct("first", "last", *fields)).alias("intervals")
+    return rows.groupBy("doc_id", _page_of("first")).agg(intervals)
 
 
-def _origin_pages(pages: pa.Table, windows: pa.StructArray) -> pa.Table:
-    """For colliding `windows` and their `pages`: the pages of other documents that their excerpts align with."""
-    origin, shift = windows.field("origin"), windows.field("shift").to_numpy()
-    aligned = pages.append_column("origin", origin).append_column("shift", pa.array(shift))
-    reached = [pa.array((windows.field(edge).to_numpy() + shift) // PAGE) for edge in ("first", "last")]
-    leads = pa.concat_tables(aligned.append_column("origin_page", numbers) for numbers in reached)
-    elsewhere = leads.filter(pc.not_equal(leads["origin"], leads["doc_id"]))
-    return elsewhere.group_by(leads.column_names, use_threads=False).aggregate([])
+def _across_pages(rows: DataFrame, first: str, last: str, page: str) -> DataFrame:
+    """Cut each range from `first` to `last` into its parts on each `page`."""
+    paged = rows.withColumn(page, F.expr(f"explode(sequence({first} DIV {PAGE}, {last} DIV {PAGE}))"))
+    ends = {first: F.greatest(first, F.col(page) * PAGE), last: F.least(last, F.col(page) * PAGE + PAGE - 1)}
+    return paged.withColumns(ends)
 
 
-def _ranges(pages: pa.Table, flags: np.ndarray) -> pa.Table:
-    """The `first` and `last` start of each run of flagged excerpts within a page."""
-    kept_apart = np.pad(flags.reshape(-1, PAGE), ((0, 0), (0, 1)))
-    (rows, _), edges = np.divmod(runs(kept_apart.ravel()).T, PAGE + 1)
-    first, end = edges + pages["page"].to_numpy()[rows] * PAGE
-    return pages.take(rows).append_column("first", pa.array(first)).append_column("last", pa.array(end - 1))
+def _intervals(batch: pa.RecordBatch, offsets: np.ndarray) -> tuple[pa.StructArray, np.ndarray, np.ndarray, np.ndarray]:
+    """The `intervals` of a batch of pages, with their rows, and their starts and ends if pages begin at `offsets`."""
+    intervals, rows = batch["intervals"].flatten(), pc.list_parent_indices(batch["intervals"]).to_numpy()
+    first, last = (offsets[rows] + intervals.field(name).to_numpy() % PAGE for name in ("first", "last"))
+    return intervals, rows, first.clip(max=offsets[rows + 1]), (last + 1).clip(max=offsets[rows + 1])
+
+
+def _most_overlapping(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each of the numbered groups of intervals within a page, the most that have a place in common."""
+    events = np.sort(np.concatenate([groups << 12 | starts << 1 | 1, groups << 12 | ends << 1]))
+    most = np.zeros(groups.max(initial=-1) + 1, np.int64)
+    np.maximum.at(most, events >> 12, np.cumsum(2 * (events & 1) - 1))
+    return most
+
+
+def _unanswered(asks: DataFrame, links: DataFrame) -> DataFrame:
+    """`asks` without the excerpts at either end of their range that have one of the `links`."""
+    in_order = Window.partitionBy(_PAGE_KEY).orderBy("first")
+    opens = F.col("first") > 1 + F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = links.select("doc_id", _page_of("first"), "first", "last").withColumn("opens", opens)
+    runs = runs.withColumn("run", F.count_if("opens").over(in_order)).groupBy(*_PAGE_KEY, "run")
+    runs = runs.agg(F.expr("array(min(first) - 1, max(last) + 1) AS around"))
+    linked = runs.groupBy(_PAGE_KEY).agg(F.collect_list("around").alias("linked"))
+    ends = {
+        edge: F.expr(f"ifnull(get(filter(linked, run -> run[0] < {edge} AND {edge} < run[1]), 0)[{side}], {edge})")
+        for edge, side in (("first", 1), ("last", 0))
+    }
+    narrowed = asks.select("*", _page_of("first")).join(linked, _PAGE_KEY, "left").withColumns(ends)
+    return narrowed.where("first <= last").select(asks.columns)
 
 
 def _merge(links: DataFrame) -> DataFrame:
@@ -99,17 +112,19 @@ def _merge(links: DataFrame) -> DataFrame:
     merged = passages.groupBy("doc_id", "is_repeat", "passage").agg(F.min("start").alias("start"), *summary)
     repeated_to = F.max(F.expr("if(is_repeat, end, 0)")).over(Window.partitionBy("doc_id").orderBy("start"))
     merged = merged.withColumn("repeated_to", repeated_to).where("is_repeat OR end > repeated_to")
-    return merged.select("doc_id", "start", "end", "is_repeat", "other_doc_id", "similarity")
+    words = (f"{name} % {1 << POSITION_BITS} AS {name}" for name in ("start", "end"))
+    text = f"shiftright(start, {POSITION_BITS}) AS text_id"
+    return merged.selectExpr("doc_id", *words, "is_repeat", "other_doc_id", "similarity", text)
 
 
 @dataclass(frozen=True)
 class PassageSearch:
     """Finds excerpts of `min_words` words with a Jaccard similarity of at least `threshold`.
 
-    An excerpt is compared if `votes` of its `hashes` min-hashes occur earlier. A near copy is found if it has that
-    many in common with its original, wherever they occur first. By default, 15 in 10,000 excerpts right at the
-    threshold have fewer. Word-for-word repeats are always found, but for the first period of a text that goes in
-    circles within one excerpt.
+    An excerpt is elected if `votes` of its `hashes` min-hashes occur earlier. A near copy is found if it has that
+    many in common with its original, wherever they occur first and wherever it was edited. By default, 15 in 10,000
+    excerpts right at the threshold have fewer. Word-for-word repeats are always found, but for the first period of a
+    text that goes in circles within one excerpt. The copies of a shingle that recurs there count only in their places.
     """
 
     min_words: int = 50
@@ -120,211 +135,181 @@ class PassageSearch:
     def find(self, docs: DataFrame) -> DataFrame:
         """One row per passage: `doc_id`, and `start` and `end` in words, the end excluded.
 
-        `is_repeat` tells a passage that an earlier document has from the original that a later one repeats.
-        `other_doc_id` is the smallest such document found, and `similarity` the lowest of the passage's excerpts.
+        A passage is trimmed to the words that are shared, so it can be a few short of an excerpt. `is_repeat` tells
+        one that an earlier document has from the original that a later one repeats. `other_doc_id` is the smallest
+        such document found, and `similarity` the lowest of the passage's excerpts.
 
-        Null, empty and short texts have no passages, nor have rows without `doc_id`, nor an empty table. Rows with
-        the same `doc_id` are one document, and what repeats only within a document is left alone.
+        Null, empty and short texts have no passages, nor have rows without `doc_id`, nor an empty table. Very long
+        texts are searched whole, and other columns are ignored whatever their names. Repeated rows count once.
+        Different texts with one `doc_id` have their own passages, told apart by `text_id`, and never repeat each other.
         """
-        texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
+        texts = docs.select(F.col("doc_id").cast("long"), "text").dropna().withColumn("text_id", text_id())
         windows, sample = (map_slices(rows, self._windows, _WINDOW) for rows in (texts, texts.sample(SAMPLED_SHARE, 0)))
-        colliding = with_origin(windows, sample)
-        collisions = _by_page(colliding, "key", "origin", "shift")
-        leads = store(map_slices(collisions, self._join_intervals, _LEAD), "leads")
-        pages = self._pages_of(texts, leads)
-        links = self._compare(leads.where("origin IS NOT NULL"), pages)
-        links = links.union(self._match_as_wholes(leads.where("origin IS NULL"), links, pages))
-        return _merge(links.union(self._match_the_rest(colliding, links, texts)))
-
-    def _pages_of(self, texts: DataFrame, leads: DataFrame) -> DataFrame:
-        """The text of the pages that the leads name. No other text is ever shuffled for a comparison."""
-        needed = leads.select("doc_id", "page").union(leads.select("origin", "origin_page")).dropna().distinct()
-        needed = broadcast_if_small(needed)
-        involved = texts.join(needed, "doc_id", "left_semi")
-        pages = map_slices(involved, self._pages, "doc_id long, page long, text string")
-        return store(pages.join(needed, ["doc_id", "page"], "left_semi"), "pages")
-
-    def _compare(self, leads: DataFrame, pages: DataFrame) -> DataFrame:
-        """The links between each page and the pages of its origins."""
-        candidates = leads.groupBy("doc_id", "page", "origin", "origin_page")
-        candidates = candidates.agg(F.sort_array(F.collect_set("shift")).alias("shifts"))
-        origins = pages.toDF("origin", "origin_page", "origin_text")
-        pairs = salted_join(candidates, origins, ["origin", "origin_page"], ["doc_id"]).join(pages, ["doc_id", "page"])
-        return store(map_slices(pairs, self._verify, _LINK), "passage-links")
-
-    def _match_as_wholes(self, familiar: DataFrame, links: DataFrame, pages: DataFrame) -> DataFrame:
-        """The links among those `familiar` excerpts that no link so far covers word for word."""
-        familiar = familiar.selectExpr("doc_id", "first", "last", "false AS found")
-        found = links.where("similarity = 1").selectExpr("doc_id", "start", f"end - {self.min_words}", "true")
-        rest = _by_page(familiar.union(found), "found").join(pages, ["doc_id", "page"])
-        excerpts = store(map_slices(rest, self._unexplained, "key long, doc_id long, position long"), "excerpts")
-        matched = with_origin(excerpts, excerpts.sample(SAMPLED_SHARE, 0)).where("origin != doc_id")
-        own, original = ((start, f"{start} + {self.min_words}") for start in ("position", "position + shift"))
-        return matched.selectExpr("doc_id", *own, "origin", *original, "1D")
-
-    def _match_the_rest(self, colliding: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
-        """The links of the elected excerpts that lie in none of the `links`, each followed as far as it is similar."""
-        linked = links.selectExpr("doc_id", "int(start) first", f"int(end - {self.min_words}) last", "similarity")
-        marks = _by_page(union_all([colliding, linked]), "key", "position", "origin", "shift", "similarity")
-        ranges = store(_by_page(map_slices(marks, self._unsettled, _RANGE), "open"), "unsettled")
-        paged = map_slices(texts, self._pages, "doc_id long, page long, text string")
-        paged = paged.join(broadcast_if_small(ranges.select("doc_id", "page")), ["doc_id", "page"], "left_semi")
-        schema = "doc_id long, start long, text string, open array<boolean>"
-        stretches = map_slices(ranges.join(paged, ["doc_id", "page"]), self._stretches, schema)
-        found = ExcerptSearch(self._width, self._needed).links(stretches)
-
-        # The two ends of a link are shifted differently if words were added or left out between them.
-        shifts = "explode(array(origin_start - start, origin_end - end)) AS shift"
-        leads = found.selectExpr("doc_id", "start", "origin", shifts).where("start + shift >= 0")
-        numbers = f"start DIV {PAGE} AS page", f"(start + shift) DIV {PAGE} AS origin_page"
-        leads = leads.selectExpr("doc_id", "origin", "shift", *numbers)
-        return found.union(self._compare(leads, self._pages_of(texts, leads)))
+        spans = {"first": F.expr("position - back"), "last": F.expr("position - back + excerpts - 1")}
+        collisions = _by_page(with_origin(windows, sample).withColumns(spans), "key", "back", "origin", "shift")
+        ranges = store(map_slices(collisions, self._join_intervals, _RANGE), "elected")
+        leads = ranges.where("kind = 'lead'")
+        ranges = _across_pages(ranges.where("kind != 'lead'"), "first", "last", "page")
+
+        pages = self._pages_of(texts, ranges)
+        links = self._compare(leads, pages)
+        linked = links.selectExpr("if(copied, 'copied', 'linked') AS kind", "doc_id", "first", "last")
+        marked = pages.join(_by_page(union_all([ranges, linked]), "kind"), _PAGE_KEY)
+        bundles = map_slices(marked, self._bundle, BUNDLE, _BUNDLE_BYTES).where("size(stretches) > 0")
+        further = self._waves(*Census(self._excerpts).asks_and_holders(bundles), pages)
+        return _merge(union_all([links, *further]).where("NOT copied"))
 
     @property
-    def _needed(self) -> int:
-        """The fewest shingles that similar excerpts have in common."""
-        return sum(overlap / (2 * self._width - overlap) < self.threshold for overlap in range(self._width + 1))
+    def _excerpts(self) -> Excerpts:
+        return Excerpts(self.min_words, self.threshold)
 
-    @property
-    def _width(self) -> int:
-        """The shingles in an excerpt."""
-        return self.min_words - SHINGLE_WORDS + 1
+    def _pages_of(self, texts: DataFrame, ranges: DataFrame) -> DataFrame:
+        """The words of the pages that the ranges name. No other document is split, and no other page is kept."""
+        needed = broadcast_if_small(ranges.select(_PAGE_KEY).distinct())
+        involved = texts.join(needed, "doc_id", "left_semi")
+        pages = map_slices(involved, self._pages, "doc_id long, page long, words binary")
+        return store(pages.join(needed, _PAGE_KEY, "left_semi").distinct(), "pages")
 
-    def _paginate(self, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The row, the number and the words of every page."""
-        rows, pages = expand(np.maximum((n_words - self.min_words) // PAGE + 1, 0))
-        return rows, pages, np.minimum(n_words[rows] - pages * PAGE, PAGE + self.min_words - 1)
+    def _compare(self, leads: DataFrame, pages: DataFrame) -> DataFrame:
+        """The links of the stored `leads`. Of an origin's page only the words that a lead could match are passed on."""
+        reach, size = self._excerpts.width - 1, WORD_TYPE.itemsize
+        ends = f"first + shift - {reach} AS origin_first", f"last + shift + {reach} AS origin_last"
+        leads = leads.selectExpr("doc_id", "first", "last", "origin", "shift", *ends).select("*", _page_of("first"))
+        leads = _across_pages(leads, "origin_first", "origin_last", "origin_page")
+        involved = leads.select(_PAGE_KEY).union(leads.select("origin", "origin_page")).distinct()
+        pages = pages.join(broadcast_if_small(involved), _PAGE_KEY, "left_semi")
+
+        def cut(side: str) -> dict[str, Column]:
+            length = f"({side}last - {side}first + {self.min_words}) * {size}"
+            return {f"{side}words": F.expr(f"substring({side}words, {side}first % {PAGE} * {size} + 1, {length})")}
+
+        origins = pages.toDF("origin", "origin_page", "origin_words")
+        pairs = salted_join(leads, origins, ["origin", "origin_page"], ["doc_id"]).withColumns(cut("origin_"))
+        pairs = pairs.join(pages, _PAGE_KEY).withColumns(cut(""))
+        return store(map_slices(pairs, self._excerpts.verify, LINK), "passage-links")
+
+    def _waves(self, asks: DataFrame, holders: DataFrame, pages: DataFrame) -> Iterator[DataFrame]:
+        """Compare the sought excerpts with wave after wave of holders, until each has a link or has tried them all."""
+        holders = holders.withColumnsRenamed({"doc_id": "origin", "position": "held_at", "sketch": "around"})
+        for wave in count():
+            # A shingle's askers may be countless, but then they are soon answered and its later waves meet few.
+            sides = asks.drop("wave"), holders.where(F.col("wave") == wave)
+            met = lookup(*sides, ["key"], ["doc_id"]) if wave < 2 else lookup(*sides[::-1], ["key"], ["origin"])
+            met = met.where(F.expr("origin < doc_id") & may_answer("sketch", "around"))
+            leads = met.groupBy("doc_id", "run", "origin", F.expr("held_at - position AS shift"))
+            leads = materialize(leads.agg(F.min("first").alias("first"), F.max("last").alias("last")))
+            asks = asks.where(F.col("wave") > wave)
+            if not leads.isEmpty():
+                yield (links := self._compare(leads, pages))
+                asks = materialize(_unanswered(asks, links.where("NOT copied")))
+            if asks.isEmpty():
+                return
+
+    def _paginate(self, batch: pa.RecordBatch) -> tuple[Ragged, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The words of the texts and their positions, and of every page its row, its first word and its size."""
+        words = folded_words(batch["text"])
+        bases = (batch["text_id"].to_numpy() << POSITION_BITS) - words.offsets[:-1]
+        positions = np.arange(len(words.values)) + np.repeat(bases, words.sizes)
+        rows, pages = expand(np.maximum((words.sizes - self.min_words) // PAGE + 1, 0))
+        sizes = np.minimum(words.sizes[rows] - pages * PAGE, PAGE + self.min_words - 1)
+        return words, positions, rows, words.offsets[rows] + pages * PAGE, sizes
 
     def _pages(self, batch: pa.RecordBatch) -> dict:
-        words, offsets = split_words(batch["text"])
-        rows, pages, sizes = self._paginate(np.diff(offsets))
-        owner, word = expand(sizes)
-        paged = Ragged.of_sizes(words.take((offsets[rows] + pages * PAGE)[owner] + word), sizes)
-        return {"doc_id": batch["doc_id"].take(rows), "page": pages, "text": pc.binary_join(paged.to_arrow(), " ")}
+        words, positions, rows, starts, sizes = self._paginate(batch)
+        page, word = expand(sizes)
+        paged = Ragged.of_sizes(words.values[starts[page] + word].astype(WORD_TYPE), sizes)
+        return {"doc_id": batch["doc_id"].take(rows), "page": positions[starts] // PAGE, "words": as_binary(paged)}
 
     def _windows(self, batch: pa.RecordBatch) -> dict:
-        words = folded_words(batch["text"])
-        shingles, (owners, positions) = shingle(words.values), expand(words.sizes)
-        rows, pages, sizes = self._paginate(words.sizes)
-        starts = words.offsets[rows] + pages * PAGE
-        spans, found = np.stack([starts, starts + sizes - SHINGLE_WORDS + 1], axis=1), []
+        words, positions, _, starts, sizes = self._paginate(batch)
+        shingles, spans, found = shingle(words.values), np.stack([starts, starts + sizes - SHINGLE_WORDS + 1], 1), []
         for function in range(self.hashes):
             hashes = scramble(shingles, function)
-            root, first, last = compact_windows(hashes, positions[: len(hashes)], spans, self._width)
-            keys = hashes[root].view(np.int64)
-            found.append([keys, owners[root], positions[root], positions[first], positions[last]])
-        key, rows, position, first, last = np.concatenate(found, axis=1)
-        return {"key": key, "doc_id": batch["doc_id"].take(rows), "position": position, "first": first, "last": last}
+            root, first, last = compact_windows(hashes, positions[: len(hashes)], spans, self._excerpts.width)
+            found.append([hashes[root].view(np.int64), root, root - first, last - first + 1])
+        key, root, back, excerpts = np.concatenate(found, axis=1)
+        doc_ids = batch["doc_id"].take(words.row_numbers()[root])
+        return {"key": key, "doc_id": doc_ids, "position": positions[root], "back": back, "excerpts": excerpts}
 
     def _join_intervals(self, batch: pa.RecordBatch) -> dict:
-        """The leads of a batch of pages, from the number of colliding windows that hold each excerpt."""
-        windows, rows, starts, ends = _intervals(batch)
-        votes, pages = coverage(starts, ends, batch.num_rows * PAGE), pa.table(batch.select(["doc_id", "page"]))
-        # A shared line is enough for a few votes. Such excerpts go to the exact search without a comparison of pages.
-        elected_before = offsets_of(votes >= max(self.votes, self.hashes // 2 + 1))
-        holds_elected = elected_before[ends] > elected_before[starts]
-        origins = _origin_pages(pages.take(rows[holds_elected]), windows.filter(holds_elected))
-        leads = pa.concat_tables([origins, _ranges(pages, votes >= self.hashes)], promote_options="default")
-        return {name: leads[name].combine_chunks() for name in leads.column_names}
-
-    def _similar_stretches(self, own: np.ndarray, other: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
-        """Where two aligned runs of shingles are similar, and where equal: in each the span of the shared words."""
-        same, differing = np.flatnonzero(own == other), np.flatnonzero(own != other)
-        _, *displaced = np.intersect1d(own[differing], other[differing], return_indices=True)
-        pairs = np.hstack([[same, same], differing[np.array(displaced)]])
-        pairs = pairs[:, np.abs(pairs[0] - pairs[1]) < self._width]
-        first, end = np.maximum(pairs.max(axis=0) - self._width + 1, 0), pairs.min(axis=0) + 1
-        overlap = coverage(first, end, len(own) - self._width + 1)
-        similarity = overlap / (2 * self._width - overlap)
-        for low, high in {(low, high) for bar in (self.threshold, 1) for low, high in runs(similarity >= bar)}:
-            shared = pairs[:, (first < high) & (end > low)]
-            spans = np.stack([shared.min(axis=1), shared.max(axis=1) + SHINGLE_WORDS], axis=1)
-            if len(inside := similarity[spans[0, 0] : max(spans[0, 1] - self.min_words + 1, 0)]):
-                yield spans, inside.min()
-
-    def _verify(self, batch: pa.RecordBatch) -> dict:
-        own_pages, other_pages = (shingles_by_row(folded_words(batch[name])) for name in ("text", "origin_text"))
-        links = []
-        for row, pair in enumerate(batch.drop_columns(["text", "origin_text"]).to_pylist()):
-            for shift in pair["shifts"]:
-                ahead = (pair["page"] - pair["origin_page"]) * PAGE + shift
-                own, other = own_pages.row(row)[max(-ahead, 0) :], other_pages.row(row)[max(ahead, 0) :]
-                size, base = min(len(own), len(other)), pair["page"] * PAGE + max(-ahead, 0)
-                if size < self._width:
-                    continue
-                for (here, there), similarity in self._similar_stretches(own[:size], other[:size]):
-                    links.append((pair["doc_id"], *(base + here), pair["origin"], *(base + shift + there), similarity))
-        names = "doc_id", "start", "end", "origin", "origin_start", "origin_end", "similarity"
-        return {name: [link[column] for link in links] for column, name in enumerate(names)}
-
-    def _unexplained(self, batch: pa.RecordBatch) -> dict:
-        """A hash of each excerpt whose min-hashes all collide, but which was not found word for word."""
-        intervals, _, starts, ends = _intervals(batch)
-        is_found = intervals.field("found").to_numpy(zero_copy_only=False)
-        familiar, found = (coverage(starts[kind], ends[kind], batch.num_rows * PAGE) for kind in (~is_found, is_found))
-        rows, positions = np.divmod(np.flatnonzero((familiar > 0) & (found == 0)), PAGE)
-        words = folded_words(batch["text"])
-        rows, positions = (part[positions + self.min_words <= words.sizes[rows]] for part in (rows, positions))
-        return {
-            "key": shingle(words.values, self.min_words)[words.offsets[rows] + positions].view(np.int64),
+        """The ranges of a batch of pages, from the number of colliding windows that hold each excerpt."""
+        offsets = np.arange(batch.num_rows + 1) * (PAGE + 1)
+        windows, rows, starts, ends = _intervals(batch, offsets)
+        first, last, _, back, origin, shift = (field.to_numpy() for field in windows.flatten())
+        doc_ids, bases = batch["doc_id"].to_numpy(), batch["page"].to_numpy() * PAGE - offsets[:-1]
+        is_foreign = origin != doc_ids[rows]
+        votes, foreign_votes = (coverage(starts[kind], ends[kind], offsets[-1]) for kind in (..., is_foreign))
+
+        def ranges(kind: str, flags: np.ndarray) -> pa.Table:
+            runs = consecutive(np.flatnonzero(flags))
+            low, high = runs.values[runs.offsets[:-1]], runs.values[runs.offsets[1:] - 1]
+            row = low // (PAGE + 1)
+            return table(kind, doc_ids[row], low + bases[row], high + bases[row])
+
+        def table(kind: str, *columns: np.ndarray) -> pa.Table:
+            names = "kind", "doc_id", "first", "last", "origin", "shift"
+            return pa.table(dict(zip(names, [pa.repeat(kind, len(columns[0])), *columns])))
+
+        def by_pair(least_votes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """The foreign windows of the excerpts with so many votes, in groups by page, origin and shift."""
+            elected_before = offsets_of(foreign_votes >= least_votes)
+            chosen = np.flatnonzero(is_foreign & (elected_before[ends] > elected_before[starts]))
+            chosen = chosen[np.lexsort((shift[chosen], origin[chosen], rows[chosen]))]
+            opens = np.diff(np.stack([rows, origin, shift])[:, chosen], prepend=-1).any(axis=0)
+            return chosen, np.flatnonzero(opens), np.cumsum(opens) - 1
+
+        chosen, heads, _ = by_pair(self.votes)
+        held = (first + back + shift)[chosen]
+        earliest, latest = np.minimum.reduceat(held, heads) - self._excerpts.width + 1, np.maximum.reduceat(held, heads)
+        origins = table("partner", origin[chosen[heads]], earliest.clip(0), latest)
+
+        # One shared line is enough for a few votes. Such excerpts go to the exact search, which rejects them cheaply.
+        chosen, heads, pairs = by_pair(max(self.votes, self.hashes // 2 + 1))
+        span = np.minimum.reduceat(first[chosen], heads), np.maximum.reduceat(last[chosen], heads)
+        leads = table("lead", doc_ids[rows[chosen[heads]]], *span, origin[chosen[heads]], shift[chosen[heads]])
+        leads = leads.filter(_most_overlapping(pairs, first[chosen] % PAGE, last[chosen] % PAGE + 1) >= self.votes)
+
+        is_open = foreign_votes >= self.votes
+        parts = [leads, origins, ranges("open", is_open), ranges("partner", (votes >= self.votes) & ~is_open)]
+        together = pa.concat_tables(parts, promote_options="default")
+        return {name: together[name].combine_chunks() for name in together.column_names}
+
+    def _bundle(self, batch: pa.RecordBatch) -> dict:
+        """The stretches of some pages that the exact search needs. A word-for-word copy is left to its original."""
+        words = words_in(batch["words"])
+        marks, _, starts, ends = _intervals(batch, words.offsets)
+
+        def marked(kind: str) -> np.ndarray:
+            chosen = pc.equal(marks.field("kind"), kind).to_numpy(zero_copy_only=False)
+            return coverage(starts[chosen], ends[chosen], len(words.values)) > 0
+
+        is_elected, excerpts = marked("open"), starts_within(words, self.min_words)
+        runs = consecutive(excerpts[((is_elected | marked("partner")) & ~marked("copied"))[excerpts]])
+        firsts, sizes = runs.values[runs.offsets[:-1]], runs.sizes + self.min_words - 1
+        (stretch, word), rows = expand(sizes), np.searchsorted(words.offsets, firsts, side="right") - 1
+        is_open = (is_elected & ~marked("linked"))[firsts[stretch] + word] & (word < runs.sizes[stretch])
+        fields = {
             "doc_id": batch["doc_id"].take(rows),
-            "position": batch["page"].to_numpy()[rows] * PAGE + positions,
-        }
-
-    def _unsettled(self, batch: pa.RecordBatch) -> dict:
-        """From colliding windows and links: the open excerpts, and all that could have min-hashes in common with them.
-
-        Those are elected themselves or lie at an origin. One that was found word for word is left to its original.
-        """
-        marks, _, starts, ends = _intervals(batch)
-        is_window = marks.field("key").is_valid().to_numpy(zero_copy_only=False)
-        kinds = is_window, ~is_window, marks.field("similarity").fill_null(0).to_numpy() == 1
-        votes, linked, copied = (coverage(starts[kind], ends[kind], batch.num_rows * PAGE) for kind in kinds)
-        is_open, is_partner = ((votes >= self.votes) & (found == 0) for found in (linked, copied))
-        pages, open_before = pa.table(batch.select(["doc_id", "page"])), offsets_of(is_open)
-
-        windows = marks.filter(is_window & (open_before[ends] > open_before[starts]))
-        last = pc.add(windows.field("position"), windows.field("shift")).to_numpy().astype(np.int64)
-        first = np.maximum(last - self._width + 1, 0)
-        owners, further = expand(last // PAGE - first // PAGE + 1)
-        page_start = (first[owners] // PAGE + further) * PAGE
-        first, last = np.maximum(first[owners], page_start), np.minimum(last[owners], page_start + PAGE - 1)
-        origins = pa.table({"doc_id": windows.field("origin").take(owners), "first": first, "last": last})
-
-        parts = [_ranges(pages, flags).drop_columns("page") for flags in (is_open, is_partner & ~is_open)]
-        ranges = pa.concat_tables([*parts, origins], promote_options="default")
-        columns = {name: ranges[name].combine_chunks() for name in ranges.column_names}
-        return columns | {"open": np.arange(len(ranges)) < len(parts[0])}
-
-    def _stretches(self, batch: pa.RecordBatch) -> dict:
-        """The text of each run of excerpts that the ranges of a page name."""
-        ranges, _, starts, ends = _intervals(batch)
-        words, offsets = split_words(batch["text"])
-        is_open, size = ranges.field("open").to_numpy(zero_copy_only=False), batch.num_rows * PAGE
-        exists = (np.arange(PAGE) + self.min_words <= np.diff(offsets)[:, None]).ravel()
-        pages = pa.table({"row": np.arange(batch.num_rows), "page": batch["page"]})
-        stretches = _ranges(pages, exists & (coverage(starts, ends, size) > 0))
-        rows, first, last = (stretches[name].to_numpy() for name in ("row", "first", "last"))
-        counts, sizes = last - first + 1, last - first + self.min_words
-        (owner, word), (holder, excerpt) = expand(sizes), expand(counts)
-        texts = Ragged.of_sizes(words.take((offsets[rows] + first % PAGE)[owner] + word), sizes)
-        flags = coverage(starts[is_open], ends[is_open], size)[(rows * PAGE + first % PAGE)[holder] + excerpt] > 0
-        return {
-            "doc_id": batch["doc_id"].take(rows),
-            "start": first,
-            "text": pc.binary_join(texts.to_arrow(), " "),
-            "open": Ragged.of_sizes(flags, counts).to_arrow(),
+            "start": batch["page"].to_numpy()[rows] * PAGE + firsts - words.offsets[rows],
+            "words": as_binary(Ragged.of_sizes(words.values[firsts[stretch] + word], sizes)),
+            "open": as_binary(Ragged.of_sizes(is_open, sizes)),
         }
+        stretches = pa.StructArray.from_arrays(fields.values(), list(fields))
+        return {"stretches": pa.ListArray.from_arrays([0, len(stretches)], stretches)}
 
 
 def remove_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    """All rows of `docs` without their repeated `passages`. Originals stay; a word goes with the space before it."""
-    doc_id, cuts, words = (unused_name(docs, name) for name in ("cut_doc_id", "cuts", "words"))
+    """All rows of `docs` without their repeated `passages`. Originals stay; a word goes with the space before it.
+
+    A row without passages, such as one with a null id or text, is unchanged, and so are all further columns. Repeated
+    rows are all cut alike, and an empty table stays empty.
+    """
+    key, cuts, words = (unused_name(docs, name) for name in ("cut_text", "cuts", "words"))
     spans = F.sort_array(F.collect_list(F.struct(F.col("start").cast("int"), F.col("end").cast("int")))).alias(cuts)
-    repeats = passages.where("is_repeat").groupBy(F.col("doc_id").alias(doc_id)).agg(spans)
+    repeats = passages.where("is_repeat").groupBy(F.array("doc_id", "text_id").alias(key)).agg(spans)
     changed = F.col(cuts).isNotNull()
     marked = with_columns_once(
-        docs.join(repeats, F.col("doc_id") == F.col(doc_id), "left"),
+        docs.join(repeats, F.array(F.col("doc_id").cast("long"), text_id()) == F.col(key), "left"),
         {words: F.when(changed, F.regexp_extract_all("text", F.lit(WORD_WITH_SPACE_BEFORE), 0))},
     )
 
@@ -333,4 +318,4 @@ def remove_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
         kept = F.zip_with(starts, ends, lambda start, end: F.slice(words, start + 1, F.greatest(end - start, F.lit(0))))
         return F.array_join(F.flatten(kept), "")
 
-    return with_text(marked, changed, remainder).drop(doc_id, cuts, words)
+    return with_text(marked, changed, remainder).drop(key, cuts, words)

@@ -1,4 +1,6 @@
 import random
+from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -26,10 +28,11 @@ def planted():
         2: prose(2, 500) + [word.upper() for word in passage],
         3: passage[:40] + ["changed"] + passage[41:] + prose(3, 9),
         4: prose(4, 7) + passage[:40] + ["added"] + passage[40:] + prose(-4.5, 9),
-        5: prose(5, 20) + passage[:49] + prose(-5.5, 20),
+        5: prose(5, 20) + passage[:44] + prose(-5.5, 20),
         6: prose(6, 100) + long,
         7: prose(7, 333) + long + prose(-7.5, 5),
         8: prose(8, 60) * 2,
+        9: prose(9, 20) + passage[:45] + prose(-9.5, 20),
         # Between them, these three hold every shingle of the passage before the two that share all of it.
         **{10 + part: hidden[15 * part : 15 * part + 20] + prose(10 + part, 30) for part in range(3)},
         **{20 + shingle: hidden[shingle : shingle + 5] * 10 for shingle in range(46)},
@@ -59,6 +62,7 @@ def test_exact_and_near_passages_are_found_to_the_word_and_nothing_else(passages
         (4, 7, 88, True, 1, 0.8),
         (6, 100, 1_500, False, 7, 1),
         (7, 333, 1_733, True, 6, 1),
+        (9, 20, 65, True, 1, 1),
         (70, 11, 61, False, 71, 1),
         (71, 0, 50, True, 70, 1),
         (1_000, 3, 63, False, 1_001, 1),
@@ -67,7 +71,7 @@ def test_exact_and_near_passages_are_found_to_the_word_and_nothing_else(passages
 
 
 def test_removing_repeats_keeps_originals_and_all_rows(docs, passages):
-    cleaned, changed = remove_repeats(docs, passages), "doc_id IN (2, 3, 4, 7, 71) OR doc_id BETWEEN 1001 AND 1699"
+    cleaned, changed = remove_repeats(docs, passages), "doc_id IN (2, 3, 4, 7, 9, 71) OR doc_id BETWEEN 1001 AND 1699"
     assert listed(cleaned.where(f"({changed}) IS NOT TRUE")) == listed(docs.where(f"({changed}) IS NOT TRUE"))
     rest = " ".join(prose(4, 7) + prose(-4.5, 9))
     assert listed(cleaned.where("doc_id = 4"), "text", "n_chars") == [(rest, len(rest))]
@@ -89,7 +93,7 @@ def test_no_word_for_word_repeat_of_the_sample_corpus_is_missed(spark, small_dir
     spans = listed(PassageSearch().find(docs).where("is_repeat"), "doc_id", "start", "end")
     found = [{(doc_id, at) for at in range(start, end)} for doc_id, start, end in spans]
     assert set() < repeated[50] <= set().union(*found)
-    assert all(len(words) >= 50 and len(words & repeated[5]) > 0.9 * len(words) for words in found)
+    assert all(len(words) >= 45 and len(words & repeated[5]) > 0.9 * len(words) for words in found)
 
 
 def repeated_words(spark, corpus):
@@ -98,34 +102,71 @@ def repeated_words(spark, corpus):
     return {(doc_id, at) for doc_id, start, end in spans for at in range(start, end)}
 
 
+def by_brute_force(corpus):
+    """For each excerpt with a similar one in an earlier document: its words, and those shared with all such."""
+    holders, repeats = defaultdict(set), []
+    for doc_id, words in enumerate(corpus):
+        shingles = [hash(tuple(words[at : at + 5])) for at in range(len(words) - 4)]
+        excerpts = [frozenset(shingles[start : start + 46]) for start in range(len(words) - 49)]
+        for start, own in enumerate(excerpts):
+            similar = [other for other in set().union(*(holders[one] for one in own)) if len(own & other) >= 41]
+            if places := [[at for at in range(start, start + 46) if shingles[at] in other] for other in similar]:
+                shared = range(max(ats[0] for ats in places), min(ats[-1] for ats in places) + 5)
+                repeats.append([{(doc_id, at) for at in span} for span in (range(start, start + 50), shared)])
+        for own in excerpts:
+            for one in own:
+                holders[one].add(own)
+    return (set().union(*spans) for spans in zip(*repeats))
+
+
+def documents_of(words):
+    return {doc_id for doc_id, _ in words}
+
+
 def test_near_copies_within_a_family_of_filled_in_forms_match_a_comparison_of_all_pairs(spark):
     rng, form = random.Random(0), prose("form", 60)
     slots = (12, 24, 36, 47)
     corpus = [[f"{word}{rng.randrange(10) * (at in slots)}" for at, word in enumerate(form)] for _ in range(300)]
-    earlier, certain, possible = [], set(), set()
-    for doc_id, words in enumerate(corpus):
-        shingles = [hash(tuple(words[at : at + 5])) for at in range(56)]
-        excerpts = [set(shingles[start : start + 46]) for start in range(11)]
-        for start, own in enumerate(excerpts):
-            similar = [other for other in earlier if len(own & other) >= 41]
-            covered = {(doc_id, at) for at in range(start, start + 50)}
-            if similar:
-                possible |= covered
-            if any({shingles[start], shingles[start + 45]} <= other for other in similar):
-                certain |= covered
-        earlier += excerpts
-    found = repeated_words(spark, corpus)
-    assert len({doc_id for doc_id, _ in found}) == len({doc_id for doc_id, _ in certain}) > 100
+    (possible, certain), found = by_brute_force(corpus), repeated_words(spark, corpus)
+    assert documents_of(found) == documents_of(certain) and len(documents_of(found)) > 100
     assert certain <= found <= possible
 
 
-def test_copies_right_at_the_threshold_are_hardly_ever_missed(spark):
+def test_copies_right_at_the_threshold_are_hardly_ever_missed_wherever_they_are_edited(spark):
+    def edited(words, number):
+        at, kind = number % 50, number // 50 % 4
+        changed, added = [*words[:at], "changed", *words[at + 1 :]], [*words[:at], "added", *words[at:]]
+        return [changed, added, words[:at] + words[at + 1 :] + ["more"], words[at:] + words[:at]][kind][:50]
+
     originals = [prose(number, 50) for number in range(2_000)]
-    copies = [[*words[: 5 + at % 40], "changed", *words[6 + at % 40 :]] for at, words in enumerate(originals)]
-    found = repeated_words(spark, originals + copies)
-    expected = {(doc_id, at) for doc_id in range(2_000, 4_000) for at in range(50)}
-    assert found <= expected
-    assert len({doc_id for doc_id, _ in expected - found}) <= 10
+    corpus = originals + [edited(words, number) for number, words in enumerate(originals)]
+    (possible, certain), found = by_brute_force(corpus), repeated_words(spark, corpus)
+    assert len(documents_of(certain)) == 2_000 and found <= possible
+    assert len(documents_of(certain - found)) <= 10
+
+
+def test_texts_that_go_in_circles_are_covered_to_their_ends(spark):
+    rounds = [["spam"], prose("short", 3), prose("long", 31)]
+    circles = [(words * 2_000)[:length] for length in (90, 1_700, 50, 700) for words in rounds]
+    corpus = [prose(number, 20) + words + prose(-number - 0.5, 20) for number, words in enumerate(circles)]
+    expected = {(doc_id, 20 + at) for doc_id, words in enumerate(circles) for at in range(len(words)) if doc_id > 2}
+    assert repeated_words(spark, corpus) == expected
+
+
+def test_a_change_from_one_circle_to_another_is_compared_only_with_its_like(spark, monkeypatch):
+    compare, leads = PassageSearch._compare, []
+    monkeypatch.setattr(PassageSearch, "_compare", lambda *given: leads.append(given[1].count()) or compare(*given))
+    corpus = [[one] * 25 + [other] * 25 for one, other in combinations("abcdefghijklmnop", 2)]
+    corpus.append(corpus[-2])
+    assert repeated_words(spark, corpus) == {(len(corpus) - 1, at) for at in range(50)}
+    assert sum(leads) < 3 * len(corpus)
+
+
+def test_texts_with_one_id_keep_their_own_passages(spark):
+    passage, own = prose("passage", 60), prose("own", 70)
+    docs = documents(spark, zip([1, 2, 2], map(" ".join, [passage, own, passage + own[:3]])))
+    cleaned = remove_repeats(docs, PassageSearch().find(docs))
+    assert [words_of(text) for (text,) in listed(cleaned.where("doc_id = 2"), "text")] == [own[:3], own]
 
 
 def test_an_empty_table_has_no_passages(spark):
