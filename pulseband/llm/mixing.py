@@ -93,7 +93,8 @@ class Mix:
 
     A null text has size 0, and nothing is taken of it. A null source is a source like any other, and one without
     a positive weight gives nothing. Repeated rows each count, and are read one after the other. The result depends
-    on the rows and the `seed` alone, and is empty for an empty table.
+    on the rows and the `seed` alone, and is empty for an empty table. A very long text is measured whole and may span
+    many blocks. Other columns play no part, whatever their names, and `apply` passes them on.
     """
 
     def __init__(

@@ -175,7 +175,8 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8, bands: int = 25,
 
     The document with the smallest id is the one `kept`. Texts of under five words are linked only if their words
     are equal, so null and empty texts form one class. Rows are compared by text alone, also where `doc_id` is null
-    or repeated. A repeated row is answered as often as it occurs, and an empty table gives no rows.
+    or repeated. A repeated row is answered as often as it occurs, and an empty table gives no rows. A very long text
+    is signed and compared whole, and other columns are ignored, whatever their names.
     """
     texts = docs.select(document_key().alias("document"), "text")
     signed = _sign(texts, bands, band_rows)

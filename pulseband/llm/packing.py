@@ -86,7 +86,8 @@ def pack(
     its `offset` in the sequence.
 
     Every row is packed, also a repeated one or one without `doc_id`. A null or empty text is just the end id,
-    and an empty table gives no sequence. Pieces of equal size are dealt out in the order of the input.
+    and an empty table gives no sequence. Pieces of equal size are dealt out in the order of the input. A very long
+    text fills as many sequences as it needs, and other columns are ignored, whatever their names.
     """
     if window % grain:
         raise ValueError("The window must be a multiple of the grain.")

@@ -114,7 +114,8 @@ def judge_quality(
     at most `trees * rows_per_tree` of those that `labels` (`doc_id`, `quality` 0 or 1) call good, and are kept
     below the threshold that `calibrate` finds. Null labels are ignored, and without labelled rows of both kinds
     the forest rejects nothing. Equal texts get equal verdicts, with or without a `doc_id`; a repeated row is
-    answered as often as it occurs, and an empty table gives no rows.
+    answered as often as it occurs, and an empty table gives no rows. A very long text is measured whole, and other
+    columns are ignored, whatever their names.
     """
     supply_package(docs.sparkSession)
     statistics = materialize(rule_statistics(docs))

@@ -108,7 +108,8 @@ class SecretScan:
     The base rules report all their matches. The looser ones report only `live` candidates.
 
     A null or empty text has no secrets. A null owner or repository is one more owner or repository. Repeating
-    a row changes no count, and an empty table gives empty results.
+    a row changes no count, and an empty table gives empty results. A very long text is scanned whole. Other columns
+    play no part, whatever their names, and `redacted` passes them on.
     """
 
     def __init__(

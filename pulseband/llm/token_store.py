@@ -46,7 +46,8 @@ def write_token_store(docs: DataFrame, path: str, vocabulary: Vocabulary, block_
 
     Every row is stored, so a repeated row as often as it occurs. Rows with the same `doc_id` are ordered by
     text, and those without one come first. A null or empty text is just the end id, a text longer than a
-    block makes its block longer, and an empty table gives an empty store.
+    block makes its block longer, and an empty table gives an empty store. Other columns are ignored, whatever their
+    names.
     """
     spark, layout = docs.sparkSession, arrow_schema(_BLOCKS)
     supply_package(spark)

@@ -39,6 +39,14 @@ def test_the_plan_finds_full_windows_that_longest_first_would_miss():
     assert plan_windows(np.bincount([4] * 100 + [3] * 200, minlength=11)) == {(4, 3, 3): 100}
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_plan_comes_within_a_percent_of_a_known_perfect_packing(seed):
+    recipes = list(full_recipes(40, 3))
+    perfect = [recipes[number] for number in np.random.default_rng(seed).integers(len(recipes), size=5_000)]
+    windows = plan_windows(np.bincount(np.concatenate(perfect), minlength=41))
+    assert len(perfect) <= sum(windows.values()) <= 1.01 * len(perfect)
+
+
 def test_every_id_of_every_row_lies_in_one_piece_of_a_padded_sequence(spark, vocabulary, encode):
     rows = odd_rows() + [(doc_id, text_of(doc_id, doc_id % 150) if doc_id % 3 else "tied") for doc_id in range(300)]
     packed = pack(documents(spark, rows), vocabulary, window=128, pad_id=9, grain=4)

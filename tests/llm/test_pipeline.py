@@ -31,5 +31,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, encode):
     assert tables[-1].selectExpr("sum(length)").first()[0] == sum(len(encode(text)) for _, text in mixed)
 
 
+def test_the_later_stages_take_null_and_empty_texts_too(spark, encode):
+    docs = documents(spark, [(1, None), (2, "", None), (None, text_of(3, 30))])
+    unique, masked, mixed, packed = (stage(spark, docs, "unused") for _, stage in corpus_pipeline.STAGES[1:])
+    assert listed(unique, "doc_id") == [(None,), (1,)]
+    assert listed(masked) == listed(docs)
+    assert listed(mixed, "doc_id", "text") == [(None, text_of(3, 30))]
+    assert listed(packed, "doc_id", "length") == [(None, len(encode(text_of(3, 30)))), (1, 1), (2, 1)]
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()

@@ -72,3 +72,22 @@ def test_junk_and_odd_rows_go_and_the_rest_stays_unchanged(spark):
 def test_without_labels_only_the_base_rules_reject(spark, rows):
     judged = judge_quality(documents(spark, rows), frame(spark, LABELS, [])).collect()
     assert len(judged) == len(rows) and all(row.kept != row.base_failed for row in judged)
+
+
+def test_path_lengths_equal_those_of_a_walk_down_each_tree():
+    rng = np.random.default_rng(0)
+    sample, rows = rng.random((16, 3)), rng.random((40, 3))
+    forest = IsolationForest.grow(sample, trees=5, rows_per_tree=16, seed=0)
+
+    def further(count):
+        return sum(2 / step for step in range(2, count + 1))
+
+    def path(tree, row, node=1, company=sample):
+        if node >= 16 or len(company) <= 1:
+            return further(len(company))
+        feature, cut = forest.feature[tree, node], forest.cut[tree, node]
+        goes_right = row[feature] > cut
+        return 1 + path(tree, row, 2 * node + goes_right, company[(company[:, feature] > cut) == goes_right])
+
+    expected = [2 ** -(np.mean([path(tree, row) for tree in range(5)]) / further(16)) for row in rows]
+    assert forest.score(rows) == pytest.approx(expected)

@@ -58,6 +58,16 @@ def test_ownership_tells_examples_from_live_secrets(spark):
     ]
 
 
+def test_ownership_counts_equal_those_of_plain_sets(spark):
+    rng = random.Random(1)
+    secrets = [f"{rng.getrandbits(96):024x}" for _ in range(12)]
+    held = [(rng.randrange(40), rng.choice(secrets), rng.choice([*"aaabc", None])) for _ in range(150)]
+    places = {secret: {(owner, doc_id) for doc_id, text, owner in held if text == secret} for secret in secrets}
+    expected = {(doc_id, len(places[text]), len(dict(places[text]))) for doc_id, text, _ in held}
+    findings = SecretScan(documents(spark, held)).findings()
+    assert set(listed(findings, "doc_id", "n_repositories", "n_owners")) == expected
+
+
 def test_redaction_masks_overlapping_secrets_once_and_spares_examples(spark):
     masked = {
         f'😀 token = "x{HEX[::-1]}-y" é {OPAQUE}': '😀 token = "[SECRET]" é [SECRET]',
