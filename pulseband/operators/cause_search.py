@@ -102,7 +102,8 @@ def _beyond_turnover(cells: DataFrame, compared: DataFrame, wholes: DataFrame, c
     is_larger = exceeds(F.col("level"), F.max(F.when(along < 0, F.col("level"))))
     is_surplus = exceeds(so_far, F.sum(F.when(along < 0, -along)))
     is_beyond = F.expr("days_seen = history_values") | (along > 0) & (is_larger | is_surplus)
-    return changes.withColumn("is_beyond", is_beyond).where("is_beyond").selectExpr(*_ALERT, "post_id", "days_seen AS days")
+    beyond = changes.withColumn("is_beyond", is_beyond).where("is_beyond")
+    return beyond.selectExpr(*_ALERT, "post_id", "days_seen AS days")
 
 
 def _standing_out(daily: DataFrame, wholes: DataFrame, criteria: Criteria) -> DataFrame:
