@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from pulseband.llm.batches import Ragged, bytes_of, expand, offsets_of
+from pulseband.llm.batches import Ragged, bytes_of, offsets_of
 from pulseband.llm.words import GOLDEN, SHINGLE_WORDS, shingle
 
 WORD_TYPE = np.dtype("<u4")

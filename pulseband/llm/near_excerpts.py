@@ -174,7 +174,7 @@ class Census:
         }
 
     def _holders(self, bundle: _Bundle, held: np.ndarray, uses: np.ndarray, is_first_doc: np.ndarray) -> pa.Table:
-        """The `wave` of each of the `held` shingles, which have so many `uses`, and the sketch of all excerpts around it.
+        """The `wave` of each `held` shingle, which has so many `uses`, and the sketch of all excerpts around it.
 
         A document has the same luck with all its shingles, so that they lead to the same few comparisons. Where it
         goes in circles, all but its first round wait until every other holder has been tried.
