@@ -114,16 +114,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    with configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Like `materialize` for bulky rows: a compressed Parquet table, of which readers load only their columns.
 
     The shuffle files that led to the table are released as soon as it is written.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    with configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        rows.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def stored_meanwhile(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `store`, but the table is removed when the block ends. What derives from it must be stored by then."""
+    with temporary_folder(rows.sparkSession, label) as path:
+        yield _written(rows, f"{path}/table")
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
