@@ -1,19 +1,111 @@
-"""Where in a corpus a key occurs first."""
+"""Where in a corpus the min-hash of each compact window occurs first.
 
-from pyspark.sql import DataFrame, Window
+Windows come in *bundles*, those of a few megabytes of text each. Only the earliest window of a key in its bundle, the
+*head*, meets those of other bundles; the *followers* wait for its answer. The most common key thus costs one entry per
+bundle and needs no salt. Windows travel as packed records, many to a row.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulseband.runtime import store
-from pulseband.skew import hot_keys, with_salt
+from pulseband.llm.batches import Ragged, arrow_schema, as_binary, bytes_of, map_slices
+from pulseband.runtime import shuffle_partitions, spread, stored_meanwhile
+
+# The shingle at `position` is the min-hash `key` of so many `excerpts`, the first of which starts `back` words earlier.
+WINDOW = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("position", "<i8"), ("back", "<i2"), ("excerpts", "<i2")])
+
+# A window whose key occurs first in document `origin`, `shift` words from its own position.
+COLLISION = np.dtype([*WINDOW.descr, ("origin", "<i8"), ("shift", "<i8")])
+
+WINDOW_BUNDLE = "heads binary, followers binary"
+_RECORDS = "bundle long, lot long, records binary"
+
+
+def _packed(records: np.ndarray, counts: np.ndarray | list[int]) -> pa.Array:
+    return as_binary(Ragged.of_sizes(records.view(np.uint8), np.multiply(counts, records.itemsize)))
+
+
+def _unpacked(rows: pa.Array, layout: np.dtype) -> np.ndarray:
+    return bytes_of(rows).values.view(layout) if len(rows) else np.zeros(0, layout)
+
+
+def _earliest(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each key's earliest window, by key; those of all other windows; and of the earliest for each."""
+    order = np.argsort(windows["key"])
+    keys = windows["key"][order]
+    is_first = np.diff(keys, prepend=~keys[:1]) != 0
+    shared = np.flatnonzero(~(is_first & np.roll(is_first, -1)))
+    rivals = order[shared]
+    order[shared] = rivals[np.lexsort((windows["position"][rivals], windows["doc_id"][rivals], keys[shared]))]
+    firsts = order[is_first]
+    return firsts, order[~is_first], firsts[np.cumsum(is_first)[~is_first] - 1]
+
+
+def _paired(windows: np.ndarray, later: np.ndarray, earliest: np.ndarray) -> np.ndarray:
+    collisions = np.empty(len(later), COLLISION)
+    collisions[list(WINDOW.names)] = windows.take(later)
+    collisions["origin"] = windows["doc_id"][earliest]
+    collisions["shift"] = windows["position"][earliest] - collisions["position"]
+    return collisions
+
+
+def bundle_of(windows: np.ndarray) -> dict:
+    """The one row, a `WINDOW_BUNDLE`, that holds these `WINDOW`s."""
+    heads, later, earliest = _earliest(windows)
+    followers = _paired(windows, later, earliest)
+    return {"heads": _packed(windows.take(heads), [len(heads)]), "followers": _packed(followers, [len(later)])}
+
+
+@contextmanager
+def answered(bundles: DataFrame) -> Iterator[DataFrame]:
+    """The `followers` of each bundle with the `answers` to its heads, for as long as the block lasts.
+
+    The keys are dealt into as many lots as there are bundles, so a lot is no larger than a bundle at any size.
+    """
+    layout = arrow_schema(_RECORDS)
+
+    def enter(batch: pa.RecordBatch) -> dict:
+        heads = _unpacked(batch["heads"], WINDOW)
+        # A min-hash is the least of many hashes, so only its middle bits are evenly spread.
+        numbers = (heads["key"] >> 8 & 0x7FFFFFFF) * lots >> 31
+        order = np.argsort(numbers.astype(np.min_scalar_type(lots)), kind="stable")
+        numbers, counts = np.unique(numbers[order], return_counts=True)
+        bundle = pa.repeat(batch["bundle"][0], len(numbers))
+        return {"bundle": bundle, "lot": numbers, "records": _packed(heads.take(order), counts)}
+
+    def answer(lot: pa.Table) -> pa.Table:
+        rows = lot["records"].combine_chunks()
+        heads, ends = _unpacked(rows, WINDOW), bytes_of(rows).offsets // WINDOW.itemsize
+        _, later, earliest = _earliest(heads)
+        by_row = np.argsort(later)
+        counts = np.diff(np.searchsorted(later[by_row], ends))
+        answers = _packed(_paired(heads, later[by_row], earliest[by_row]), counts)
+        return pa.table([lot["bundle"], lot["lot"], answers], schema=layout).filter(counts > 0)
+
+    with stored_meanwhile(bundles.withColumn("bundle", F.monotonically_increasing_id()), "windows") as numbered:
+        lots = max(numbered.count(), shuffle_partitions(bundles.sparkSession))
+        entered = spread(map_slices(numbered.drop("followers"), enter, _RECORDS, limit=1), "lot")
+        answers = spread(entered.groupBy("lot").applyInArrow(answer, _RECORDS), "bundle")
+        answers = answers.groupBy("bundle").agg(F.collect_list("records").alias("answers"))
+        yield spread(numbered.drop("heads"), "bundle").join(answers.hint("merge"), "bundle", "left")
 
 
-def with_origin(rows: DataFrame, sample: DataFrame) -> DataFrame:
-    """The rows whose `key` first occurs elsewhere: in document `origin`, `shift` words from their own `position`."""
-    place = F.struct("doc_id", "position")
-    salted = with_salt(rows, hot_keys(sample, ["key"]), ["key"], ["doc_id"])
-    salted = salted.withColumn("earliest", F.min(place).over(Window.partitionBy("key", "_salt")))
-    later = store(salted.where((F.col("earliest") != place) | (F.col("_salt") > 0)), "collisions")
-    of_hot_keys = later.where("_salt > 0").groupBy("key").agg(F.min("earliest").alias("overall"))
-    later = later.join(F.broadcast(of_hot_keys), "key", "left").withColumn("earliest", F.least("overall", "earliest"))
-    origin = "earliest.doc_id AS origin", "earliest.position - position AS shift"
-    return later.where(F.col("earliest") != place).selectExpr(*rows.columns, *origin)
+def collisions_in(bundle: pa.RecordBatch) -> np.ndarray:
+    """The distinct `COLLISION`s of one `answered` bundle, by document and first excerpt."""
+    followers = _unpacked(bundle["followers"], COLLISION).copy()
+    answers = _unpacked(bundle["answers"].flatten(), COLLISION)
+    found = pc.index_in(followers["key"], pa.array(answers["key"])).fill_null(-1).to_numpy()
+    heads = answers.take(found[found >= 0])
+    followers["origin"][found >= 0] = heads["origin"]
+    followers["shift"][found >= 0] += heads["shift"]
+    both = np.concatenate([followers, answers])
+    both = both.compress((both["origin"] != both["doc_id"]) | (both["shift"] != 0))
+    identity = np.stack([both["key"], both["position"] - both["back"], both["doc_id"]])
+    order = np.lexsort(identity)
+    return both.take(order[np.diff(identity[:, order], prepend=-1).any(axis=0)])

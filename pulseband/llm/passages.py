@@ -29,10 +29,10 @@ from pulseband.llm.compact_windows import compact_windows, coverage
 from pulseband.llm.documents import unused_name, with_text
 from pulseband.llm.excerpts import LINK, POSITION_BITS, WORD_TYPE, Excerpts, consecutive, starts_within, words_in
 from pulseband.llm.near_excerpts import BUNDLE, Census, may_answer
-from pulseband.llm.origins import with_origin
+from pulseband.llm.origins import WINDOW, WINDOW_BUNDLE, answered, bundle_of, collisions_in
 from pulseband.llm.words import SHINGLE_WORDS, WORD_WITH_SPACE_BEFORE, folded_words, scramble, shingle
 from pulseband.runtime import broadcast_if_small, materialize, store, union_all, with_columns_once
-from pulseband.skew import SAMPLED_SHARE, lookup, salted_join
+from pulseband.skew import lookup, salted_join
 
 # A page holds the excerpts that start at so many consecutive words.
 PAGE = 512
@@ -40,9 +40,6 @@ PAGE = 512
 _PAGE_KEY = ["doc_id", "page"]
 _BUNDLE_BYTES = 4 << 20
 
-# The shingle at `position` is the min-hash `key` of so many `excerpts`, the first of which starts `back` words earlier.
-_WINDOW = "key long, doc_id long, position long, back short, excerpts short"
-
 # The excerpts of a page from `first` to `last`. They are 'open' if they were elected by earlier documents, a 'partner'
 # if they could be that to an open one, or a 'lead' to compare with those of `origin` that lie `shift` words on.
 _RANGE = "kind string, doc_id long, first long, last long, origin long, shift long"
@@ -144,10 +141,8 @@ class PassageSearch:
         Different texts with one `doc_id` have their own passages, told apart by `text_id`, and never repeat each other.
         """
         texts = docs.select(F.col("doc_id").cast("long"), "text").dropna().withColumn("text_id", text_id())
-        windows, sample = (map_slices(rows, self._windows, _WINDOW) for rows in (texts, texts.sample(SAMPLED_SHARE, 0)))
-        spans = {"first": F.expr("position - back"), "last": F.expr("position - back + excerpts - 1")}
-        collisions = _by_page(with_origin(windows, sample).withColumns(spans), "key", "back", "origin", "shift")
-        ranges = store(map_slices(collisions, self._join_intervals, _RANGE), "elected")
+        with answered(map_slices(texts, self._windows, WINDOW_BUNDLE)) as windows:
+            ranges = store(map_slices(windows, self._join_intervals, _RANGE, limit=1), "elected")
         leads = ranges.where("kind = 'lead'")
         ranges = _across_pages(ranges.where("kind != 'lead'"), "first", "last", "page")
 
@@ -228,15 +223,20 @@ class PassageSearch:
             root, first, last = compact_windows(hashes, positions[: len(hashes)], spans, self._excerpts.width)
             found.append([hashes[root].view(np.int64), root, root - first, last - first + 1])
         key, root, back, excerpts = np.concatenate(found, axis=1)
-        doc_ids = batch["doc_id"].take(words.row_numbers()[root])
-        return {"key": key, "doc_id": doc_ids, "position": positions[root], "back": back, "excerpts": excerpts}
-
-    def _join_intervals(self, batch: pa.RecordBatch) -> dict:
-        """The ranges of a batch of pages, from the number of colliding windows that hold each excerpt."""
-        offsets = np.arange(batch.num_rows + 1) * (PAGE + 1)
-        windows, rows, starts, ends = _intervals(batch, offsets)
-        first, last, _, back, origin, shift = (field.to_numpy() for field in windows.flatten())
-        doc_ids, bases = batch["doc_id"].to_numpy(), batch["page"].to_numpy() * PAGE - offsets[:-1]
+        doc_ids = np.repeat(batch["doc_id"].to_numpy(), words.sizes)[root]
+        return bundle_of(np.asarray(np.rec.fromarrays([key, doc_ids, positions[root], back, excerpts], WINDOW)))
+
+    def _join_intervals(self, bundle: pa.RecordBatch) -> dict:
+        """The ranges of a bundle's pages, from the number of colliding windows that hold each excerpt."""
+        windows = collisions_in(bundle)
+        back, origin, shift = (windows[name].astype(np.int64) for name in ("back", "origin", "shift"))
+        first = windows["position"] - back
+        last = first + windows["excerpts"] - 1
+        opens_page = np.diff(np.stack([windows["doc_id"], first // PAGE]), prepend=-1).any(axis=0)
+        rows, doc_ids = np.cumsum(opens_page) - 1, windows["doc_id"][opens_page]
+        offsets = np.arange(len(doc_ids) + 1) * (PAGE + 1)
+        bases = first[opens_page] // PAGE * PAGE - offsets[:-1]
+        starts, ends = first - bases[rows], last - bases[rows] + 1
         is_foreign = origin != doc_ids[rows]
         votes, foreign_votes = (coverage(starts[kind], ends[kind], offsets[-1]) for kind in (..., is_foreign))
 
