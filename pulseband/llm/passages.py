@@ -81,6 +81,18 @@ def _most_overlapping(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray)
     return most
 
 
+def _meet(asks: DataFrame, holders: DataFrame, wave: int) -> DataFrame:
+    """Each of the `asks` with each of a wave's `holders` of its shingle.
+
+    At first a shingle has few holders and may have countless askers. Those are soon answered, and then it is the other
+    way round. Most shingles that could have been asked for never are, so their holders are left behind at once.
+    """
+    if wave >= 2:
+        return lookup(holders, asks, ["key"], ["origin"])
+    asked_for = lookup(holders, asks.select("key").distinct(), ["key"], ["origin"])
+    return lookup(asks, asked_for, ["key"], ["doc_id"])
+
+
 def _unanswered(asks: DataFrame, links: DataFrame) -> DataFrame:
     """`asks` without the excerpts at either end of their range that have one of the `links`."""
     in_order = Window.partitionBy(_PAGE_KEY).orderBy("first")
@@ -187,9 +199,7 @@ class PassageSearch:
         """Compare the sought excerpts with wave after wave of holders, until each has a link or has tried them all."""
         holders = holders.withColumnsRenamed({"doc_id": "origin", "position": "held_at", "sketch": "around"})
         for wave in count():
-            # A shingle's askers may be countless, but then they are soon answered and its later waves meet few.
-            sides = asks.drop("wave"), holders.where(F.col("wave") == wave)
-            met = lookup(*sides, ["key"], ["doc_id"]) if wave < 2 else lookup(*sides[::-1], ["key"], ["origin"])
+            met = _meet(asks.drop("wave"), holders.where(F.col("wave") == wave), wave)
             met = met.where(F.expr("origin < doc_id") & may_answer("sketch", "around"))
             leads = met.groupBy("doc_id", "run", "origin", F.expr("held_at - position AS shift"))
             leads = materialize(leads.agg(F.min("first").alias("first"), F.max("last").alias("last")))
