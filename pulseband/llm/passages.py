@@ -32,7 +32,7 @@ from pulseband.llm.near_excerpts import BUNDLE, Census, may_answer
 from pulseband.llm.origins import WINDOW, WINDOW_BUNDLE, answered, bundle_of, collisions_in
 from pulseband.llm.words import SHINGLE_WORDS, WORD_WITH_SPACE_BEFORE, folded_words, scramble, shingle
 from pulseband.runtime import broadcast_if_small, materialize, store, union_all, with_columns_once
-from pulseband.skew import lookup, salted_join
+from pulseband.skew import lookup
 
 # A page holds the excerpts that start at so many consecutive words.
 PAGE = 512
@@ -40,6 +40,9 @@ PAGE = 512
 _PAGE_KEY = ["doc_id", "page"]
 _BUNDLE_BYTES = 4 << 20
 
+# An origin's page is copied once for so many leads, so the most repeated passage is shared among any number of tasks.
+_LEADS_PER_COPY = 128
+
 # The excerpts of a page from `first` to `last`. They are 'open' if they were elected by earlier documents, a 'partner'
 # if they could be that to an open one, or a 'lead' to compare with those of `origin` that lie `shift` words on.
 _RANGE = "kind string, doc_id long, first long, last long, origin long, shift long"
@@ -182,17 +185,21 @@ class PassageSearch:
         reach, size = self._excerpts.width - 1, WORD_TYPE.itemsize
         ends = f"first + shift - {reach} AS origin_first", f"last + shift + {reach} AS origin_last"
         leads = leads.selectExpr("doc_id", "first", "last", "origin", "shift", *ends).select("*", _page_of("first"))
+        own_pages = pages.join(broadcast_if_small(leads.select(_PAGE_KEY).distinct()), _PAGE_KEY, "left_semi")
         leads = _across_pages(leads, "origin_first", "origin_last", "origin_page")
-        involved = leads.select(_PAGE_KEY).union(leads.select("origin", "origin_page")).distinct()
-        pages = pages.join(broadcast_if_small(involved), _PAGE_KEY, "left_semi")
+        at_origin = ["origin", "origin_page"]
+        demand = materialize(leads.groupBy(at_origin).agg(F.ceil(F.count("*") / _LEADS_PER_COPY).alias("copies")))
+        leads = lookup(leads, demand, at_origin, ["doc_id"])
+        leads = leads.selectExpr("* EXCEPT (copies)", "pmod(xxhash64(doc_id, page), copies) AS copy")
 
         def cut(side: str) -> dict[str, Column]:
             length = f"({side}last - {side}first + {self.min_words}) * {size}"
             return {f"{side}words": F.expr(f"substring({side}words, {side}first % {PAGE} * {size} + 1, {length})")}
 
-        origins = pages.toDF("origin", "origin_page", "origin_words")
-        pairs = salted_join(leads, origins, ["origin", "origin_page"], ["doc_id"]).withColumns(cut("origin_"))
-        pairs = pairs.join(pages, _PAGE_KEY).withColumns(cut(""))
+        origins = pages.toDF(*at_origin, "origin_words").join(broadcast_if_small(demand), at_origin)
+        origins = origins.selectExpr("* EXCEPT (copies)", "explode(sequence(0, copies - 1)) AS copy")
+        pairs = leads.join(origins.hint("merge"), [*at_origin, "copy"]).drop("copy").withColumns(cut("origin_"))
+        pairs = pairs.join(own_pages, _PAGE_KEY).withColumns(cut(""))
         return store(map_slices(pairs, self._excerpts.verify, LINK), "passage-links")
 
     def _waves(self, asks: DataFrame, holders: DataFrame, pages: DataFrame) -> Iterator[DataFrame]:
