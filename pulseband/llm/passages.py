@@ -202,6 +202,17 @@ class PassageSearch:
         pairs = pairs.join(own_pages, _PAGE_KEY).withColumns(cut(""))
         return store(map_slices(pairs, self._excerpts.verify, LINK), "passage-links")
 
+    def _compare_widest_first(self, leads: DataFrame, pages: DataFrame) -> DataFrame:
+        """Links for the same excerpts as `_compare` finds, where most `leads` are right and any one would do.
+
+        Each run follows its widest lead. The others are compared only as far as that has left them unanswered.
+        """
+        by_width = Window.partitionBy("doc_id", "run").orderBy(F.expr("first - last"), "origin", "shift")
+        leads = materialize(leads.withColumn("is_widest", F.row_number().over(by_width) == 1))
+        links = self._compare(leads.where("is_widest"), pages)
+        others = materialize(_unanswered(leads.where("NOT is_widest"), links.where("NOT copied")))
+        return links if others.isEmpty() else links.union(self._compare(others, pages))
+
     def _waves(self, asks: DataFrame, holders: DataFrame, pages: DataFrame) -> Iterator[DataFrame]:
         """Compare the sought excerpts with wave after wave of holders, until each has a link or has tried them all."""
         holders = holders.withColumnsRenamed({"doc_id": "origin", "position": "held_at", "sketch": "around"})
@@ -212,7 +223,7 @@ class PassageSearch:
             leads = materialize(leads.agg(F.min("first").alias("first"), F.max("last").alias("last")))
             asks = asks.where(F.col("wave") > wave)
             if not leads.isEmpty():
-                yield (links := self._compare(leads, pages))
+                yield (links := self._compare(leads, pages) if wave else self._compare_widest_first(leads, pages))
                 asks = materialize(_unanswered(asks, links.where("NOT copied")))
             if asks.isEmpty():
                 return
