@@ -10,7 +10,18 @@ from pulseband.skew import lookup
 
 
 @pytest.mark.parametrize(
-    "query", [queries.near_duplicate_classes, queries.secret_ownership, queries.source_mix, queries.top_inner_products]
+    "query",
+    [
+        queries.near_duplicate_classes,
+        queries.secret_ownership,
+        queries.source_mix,
+        queries.top_inner_products,
+        queries.range_coded_tokens,
+        queries.packed_pieces,
+        queries.repeated_passages,
+        queries.source_divergence,
+        queries.jaccard_components,
+    ],
 )
 def test_salted_joins_give_what_broadcasts_give(spark, small_dir, monkeypatch, query):
     with_broadcasts = Counter(query(spark, small_dir).collect())

@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -9,6 +9,7 @@ from pulseband.llm.batches import Ragged
 from pulseband.llm.components import component_leaders
 from pulseband.llm.darts import signatures
 from pulseband.llm.near_duplicates import drop_near_duplicates, duplicate_classes
+from pulseband.llm.queries import read
 from tests.llm.corpus import documents, odd_rows, prose, text_of, words_of
 from tests.rows import frame, listed
 
@@ -50,6 +51,30 @@ def test_components_are_found_when_the_links_do_not_fit_one_task(spark):
     assert len({leaders.get(node, node) for node in expected}) == 3
 
 
+def test_an_exact_search_for_every_twentieth_document_finds_no_partner_outside_its_class(spark, large_dir):
+    def bag_of(text):
+        words = words_of((text or "").lower())
+        return Counter(zip(*(words[at:] for at in range(5))))
+
+    docs = read(spark, large_dir, "documents")
+    texts, askers, sizes, similar = listed(docs, "doc_id", "text"), defaultdict(list), Counter(), []
+    for doc_id, text in (row for row in texts if row[0] % 20 == 0):
+        for shingle, weight in bag_of(text).items():
+            askers[shingle].append((doc_id, weight))
+            sizes[doc_id] += weight
+    for doc_id, text in texts:
+        bag, overlaps = bag_of(text), Counter()
+        for shingle, weight in bag.items():
+            for asker, asked_weight in askers.get(shingle, ()):
+                overlaps[asker] += min(weight, asked_weight)
+        del overlaps[doc_id]
+        size = bag.total()
+        similar += [(asker, doc_id) for asker, overlap in overlaps.items() if 9 * overlap >= 4 * (sizes[asker] + size)]
+    classes = dict(listed(duplicate_classes(docs), "doc_id", "class_id"))
+    assert len(similar) > 20
+    assert [(asker, partner) for asker, partner in similar if classes[asker] != classes[partner]] == []
+
+
 def test_classes_equal_those_of_comparing_all_pairs(spark):
     rng = random.Random(0)
 
