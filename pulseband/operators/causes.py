@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pulseband.operators import seasonal
 from pulseband.operators.series import count_series, counted_metric, in_buckets
-from pulseband.runtime import broadcast_if_small, materialize
+from pulseband.runtime import materialize
+from pulseband.skew import lookup
 
 
 def with_compared_buckets(alerts: DataFrame) -> DataFrame:
@@ -50,11 +51,11 @@ def slice_attribution(actions: DataFrame, settings: DataFrame, top: int = 3) ->
 def top_contributors(actions: DataFrame, settings: DataFrame, top: int = 5) -> DataFrame:
     """For each upward seasonal anomaly of a count: the posts, or for messages the senders, with most rows."""
     verdicts = seasonal.backtest(count_series(actions), settings)
-    surges = broadcast_if_small(verdicts.where("value >= upper_bound").select("metric", "bucket", "value"))
+    surges = verdicts.where("value >= upper_bound").select("metric", "bucket", "value")
+    counted = in_buckets(actions).withColumn("metric", counted_metric())
     contributors = (
-        in_buckets(actions)
-        .withColumns({"metric": counted_metric(), "user_id": F.expr("if(source = 'message', user_id, NULL)")})
-        .join(surges, ["metric", "bucket"])
+        lookup(counted, surges, ["metric", "bucket"], ["time", "user_id", "post_id"])
+        .withColumn("user_id", F.expr("if(source = 'message', user_id, NULL)"))
         .groupBy("metric", "bucket", "value", "post_id", "user_id")
         .agg(F.expr("count(*) AS actions"))
     )

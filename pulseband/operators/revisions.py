@@ -11,7 +11,8 @@ from pulseband.functions.exact import to_hundredths
 from pulseband.operators import seasonal
 from pulseband.operators.series import COUNTS, in_buckets, row_counts, sum_counts, to_series
 from pulseband.operators.timeline import as_of_join
-from pulseband.runtime import broadcast_if_small, materialize
+from pulseband.runtime import materialize
+from pulseband.skew import lookup
 
 
 def series_revisions(tallies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -47,13 +48,13 @@ def _with_arrival(actions: DataFrame, moments: DataFrame) -> DataFrame:
     That is the next moment, or the end of the 15 minutes if none is left in them. Arrivals between two
     moments then collapse into one revision before the shuffle.
     """
-    in_interval = Window.partitionBy("moment_interval").orderBy("as_of")
-    spans = moments.withColumn("moment_interval", bucket_of("as_of"))
-    spans = broadcast_if_small(spans.withColumn("previous", F.lag("as_of").over(in_interval)))
-    sees_it_first = "received_in = moment_interval AND received_at <= as_of AND ifnull(received_at > previous, true)"
+    intervals = moments.select("as_of", bucket_of("as_of").alias("received_in"))
+    ends = intervals.union(intervals.withColumn("as_of", F.col("received_in") + BUCKET)).distinct()
+    spans = ends.withColumn("previous", F.lag("as_of").over(Window.partitionBy("received_in").orderBy("as_of")))
+    received = actions.withColumn("received_in", bucket_of("received_at"))
     return (
-        actions.withColumn("received_in", bucket_of("received_at"))
-        .join(spans, F.expr(sees_it_first), "left")
+        lookup(received, spans, ["received_in"], ["time", "user_id"], "left")
+        .where("ifnull(received_at <= as_of, true) AND ifnull(received_at > previous, true)")
         .withColumn("arrival", F.coalesce("as_of", F.col("received_in") + BUCKET))
     )
 

@@ -11,7 +11,8 @@ from pulseband.functions.clock import BUCKET, HOUR, at, bucket_of, within
 from pulseband.functions.exact import times_decimal, to_hundredths
 from pulseband.operators import rolling, seasonal
 from pulseband.operators.series import COUNTED_ROWS, in_buckets, metric_series
-from pulseband.runtime import broadcast_if_small, materialize
+from pulseband.runtime import materialize
+from pulseband.skew import lookup
 
 
 def slice_rolling_check(
@@ -88,5 +89,5 @@ def sender_bursts(actions: DataFrame, k: float = 3.5) -> DataFrame:
         )
         .selectExpr("bucket", "quartiles[0] AS q1", "quartiles[1] AS q3", "all_messages")
     )
-    bursts = _above_upper_fence(per_sender.join(broadcast_if_small(usual), "bucket"), "messages", k)
+    bursts = _above_upper_fence(lookup(per_sender, usual, ["bucket"], ["user_id"]), "messages", k)
     return bursts.selectExpr("bucket", "user_id", "messages", "upper_bound", "messages / all_messages AS share")

@@ -5,8 +5,11 @@ from unittest.mock import Mock
 
 import pytest
 
+from pulseband import skew
 from pulseband.cli import QUERIES
+from pulseband.plans import sql
 from pulseband.runtime import broadcast_if_small, configured, materialize, shared_folder
+from tests.duck import assert_equals_sql
 
 
 def executed_plan(rows):
@@ -34,6 +37,14 @@ def test_senders_meet_their_fence_without_being_gathered_by_bucket(spark, messy_
     assert not re.search("FileScan|hashpartitioning|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", ["sender_bursts", "alert_top_contributors", "scheduled_checks_replay"])
+def test_a_side_too_large_to_broadcast_is_joined_with_salt_to_the_same_result(spark, messy_dir, monkeypatch, name):
+    monkeypatch.setattr(skew.lookup, "__defaults__", ("inner", -1))
+    monkeypatch.setattr(skew, "salted_join", salted := Mock(wraps=skew.salted_join))
+    assert_equals_sql(QUERIES[name](spark, messy_dir).toArrow(), sql.statement(name), messy_dir)
+    assert salted.called
+
+
 def test_a_check_reads_only_its_columns_and_times(spark, messy_dir):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(QUERIES["slice_rolling_check"](spark, messy_dir))
