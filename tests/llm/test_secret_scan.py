@@ -18,7 +18,7 @@ def base_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -43,6 +43,14 @@ def test_base_spans_equal_those_of_plain_regular_expressions(spark, tmp_path):
     assert all(digest(re.findall(r"(?:assign|access|hex):\d+:\d+", row[5])) == row[1:5] for row in found)
 
 
+def test_an_assignment_spans_its_whole_match_and_is_judged_by_the_length_of_its_value(spark, tmp_path):
+    rows = [(1, f"😀 Token = '{HEX}'"), (2, "password=short"), (3, f"{HEX}api_key:abcdef")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = {1: "assign:2:35,hex:11:35", 2: "", 3: "hex:0:25,assign:24:38"}
+    expected = [(doc_id, own, hashlib.sha256(own.encode()).hexdigest()) for doc_id, own in spans.items()]
+    assert listed(queries.secret_ownership(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == expected
+
+
 def test_ownership_tells_examples_from_live_secrets(spark):
     copied, owned = f"docs say {HEX} or {OPAQUE}", f"ours: {HEX[::-1]} and {OPAQUE[::-1]}"
     rows = [(doc_id, copied, [*"abcd", None][doc_id % 5]) for doc_id in range(10)]
