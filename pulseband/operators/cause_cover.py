@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,13 @@ DIMENSIONS = ["os", "country", "city", "post_id"]
 # Every way to cut, as positions in DIMENSIONS, coarsest first. A city is known only together with its country.
 _CUTS = sorted((os + place + post for os in ((), (0,)) for place in ((), (1,), (1, 2)) for post in ((), (3,))), key=len)
 
+# For each cut, the numbers of those that divide its segments along one more dimension.
+_FINER = {
+    cut: [_CUTS.index(tuple(sorted({*cut, *more}))) for more in ((0,), (1,), (1, 2), (3,)) if more[-1] not in cut]
+    for cut in _CUTS
+}
+_WHOLE = 0
+
 # A part is quiet if it has less than this much of its due of a change, and a change is uneven if quiet parts
 # make up more than this much of where it is said to be.
 _QUIET = 0.25
@@ -33,6 +41,62 @@ class Criteria:
     min_sigmas: float = 3.0
 
 
+def _summable(figures: np.ndarray) -> np.ndarray:
+    """Each row rounded just so far that its values add up and cancel without error, in any order."""
+    unit = np.spacing(2 * np.abs(figures).sum(axis=1, keepdims=True) + _ROUNDING**2)
+    return np.rint(figures / unit) * unit
+
+
+class _Segments:
+    """The segments of all cuts, numbered coarsest first, and the sums of the `figures` of their cells in the `rest`.
+
+    Taking cells out costs only as much as there are of those, and leaves the sums as if they had never been in.
+    """
+
+    def __init__(self, codes: np.ndarray, figures: np.ndarray):
+        self.rest, self._parts = np.ones(codes.shape[1], bool), {}
+        # Row `c` numbers the segment of cut `c` that each cell lies in.
+        self.of_cell = np.full((len(_CUTS), len(self.rest)), _WHOLE, np.intp)
+        members = [np.arange(len(self.rest))]
+        for number, cut in enumerate(_CUTS[1:], start=1):
+            keys = np.ravel_multi_index(codes[list(cut)], codes[list(cut)].max(axis=1) + 1)
+            members.append(order := np.argsort(keys))
+            is_first = np.diff(keys[order], prepend=-1) > 0
+            self.of_cell[number, order] = self.of_cell[number - 1].max() + np.cumsum(is_first)
+        sizes = np.bincount(self.of_cell.ravel())
+        self.count, self._members, self._starts = len(sizes), np.concatenate(members), np.r_[0, np.cumsum(sizes)]
+        coarse = _summable(figures)
+        self._figures = np.vstack([coarse, _summable(figures - coarse)])
+        self._sums = self._added_up(self.of_cell.ravel(), self._figures)
+
+    @staticmethod
+    def _added_up(groups: np.ndarray, figures: np.ndarray) -> np.ndarray:
+        return np.array([np.bincount(groups, np.tile(figure, len(_CUTS))) for figure in figures])
+
+    def sums(self, segments: np.ndarray) -> np.ndarray:
+        """One row per figure, one column per segment."""
+        return self._sums[:, segments].reshape(2, len(self._sums) // 2, len(segments)).sum(axis=0)
+
+    def locate(self, segment: int) -> tuple[tuple, np.ndarray]:
+        """A segment's cut, and the positions of its cells in the rest."""
+        cells = self._members[self._starts[segment] : self._starts[segment + 1]]
+        return _CUTS[self._starts[segment] // len(self.rest)], np.sort(cells[self.rest[cells]])
+
+    def parts(self, segment: int) -> list[np.ndarray]:
+        """For each dimension that a segment leaves open, the segments into which that divides it."""
+        if segment not in self._parts:
+            cut, cells = self.locate(segment)
+            self._parts[segment] = [np.unique(self.of_cell[finer, cells]) for finer in _FINER[cut]]
+        return self._parts[segment]
+
+    def take_out(self, cells: np.ndarray) -> np.ndarray:
+        """Remove cells from the rest, and return the segments that had any of them."""
+        touched, groups = np.unique(self.of_cell[:, cells].ravel(), return_inverse=True)
+        self._sums[:, touched] -= self._added_up(groups, self._figures[:, cells])
+        self.rest[cells] = False
+        return touched
+
+
 class Anomaly:
     """Cells with the DIMENSIONS, a null post standing for all ordinary ones, and `excess`, `usual` and `variance`."""
 
@@ -47,35 +111,28 @@ class Anomaly:
         ordinary = cells["post_id"].isna().to_numpy()
         self._burst = max(cells["variance"].to_numpy() @ ordinary / (cells["usual"].to_numpy() @ ordinary or 1), 1)
         os, country, city, post = (pd.factorize(column, sort=True)[0] for column in self._names.T)
-        self._parts = np.array([os, country, pd.factorize(country * len(cells) + city, sort=True)[0], post + 1])
-
-        # Row `c` numbers the segment of cut `c` that each cell lies in. Segment 0 collects what can never be named.
-        self._segments = np.zeros((len(_CUTS), len(cells)), np.intp)
-        for number, cut in enumerate(_CUTS[1:], start=1):
-            parts = self._parts[list(cut)]
-            found = np.unique(np.ravel_multi_index(parts, parts.max(axis=1) + 1), return_inverse=True)[1]
-            self._segments[number] = (found + self._segments.max() + 1) * ((post >= 0) | (3 not in cut))
+        self._codes = np.array([os, country, pd.factorize(country * len(cells) + city, sort=True)[0], post + 1])
 
     def explain(self) -> Iterator[tuple]:
         """Rows of finding, the DIMENSIONS, excess and usual share. A cell counts for the first segment that has it."""
-        rest, covered, last = np.ones(len(self._excess), bool), 0.0, np.inf
+        segments = _Segments(self._codes, np.array([self._excess, self._usual_share, self._variance]))
+        covered, last = 0.0, np.inf
         enough = self._criteria.explained * abs(self.whole_excess) - _ROUNDING
-        while self.whole_excess and (chosen := self._next_segment(rest)):
-            cut, cells = chosen
+        for cut, cells in self._choices(segments) if self.whole_excess else ():
             excess = self._excess[cells].sum()
             # Stopping among segments that weigh about the same would be an arbitrary choice.
             if covered >= enough and excess < self._criteria.explained * last:
                 break
-            names = [name if place in cut else None for place, name in enumerate(self._names[cells.argmax()])]
+            names = [name if place in cut else None for place, name in enumerate(self._names[cells[0]])]
             yield "segment", *names, *self._figures(cells)
-            rest, covered, last = rest & ~cells, covered + excess, excess if covered < enough else last
+            covered, last = covered + excess, excess if covered < enough else last
         if covered < enough or not self.whole_excess:
-            yield self._finding(rest), *[None] * len(DIMENSIONS), *self._figures(rest)
+            yield self._finding(segments), *[None] * len(DIMENSIONS), *self._figures(segments.rest)
 
-    def _finding(self, rest: np.ndarray) -> str:
-        if self._excess[rest].sum() <= _PLAIN_SIGMAS * self._noise(self._variance[rest].sum()):
+    def _finding(self, segments: _Segments) -> str:
+        if self._excess[segments.rest].sum() <= _PLAIN_SIGMAS * self._noise(self._variance[segments.rest].sum()):
             return "noise"
-        return "general" if self._is_even(rest, ()) else "unexplained"
+        return "general" if self._is_even(segments, _WHOLE) else "unexplained"
 
     def _figures(self, cells: np.ndarray) -> tuple[float, float]:
         return self._excess[cells].sum() * np.sign(self.whole_excess), self._usual_share[cells].sum()
@@ -83,30 +140,41 @@ class Anomaly:
     def _noise(self, variance: np.ndarray) -> np.ndarray:
         return np.sqrt(variance + self._burst**2)
 
-    def _sums(self, groups: np.ndarray, cells: np.ndarray) -> list[np.ndarray]:
-        figures = self._excess, self._usual_share, self._variance
-        repeats = groups.size // len(cells)
-        return [np.bincount(groups.ravel(), np.tile(figure * cells, repeats)) for figure in figures]
-
-    def _next_segment(self, rest: np.ndarray) -> tuple[tuple, np.ndarray] | None:
-        """Of the segments that stand out in the `rest` and have changed throughout, the one furthest beyond noise."""
-        excess, usual_share, variance = self._sums(self._segments, rest)
+    def _choices(self, segments: _Segments) -> Iterator[tuple[tuple, np.ndarray]]:
+        """Again and again, of the segments that stand out and have changed throughout, the one furthest beyond noise.
+
+        Its cells then leave the rest. Only segments that lose cells by that are judged anew.
+        """
+        has_name = np.arange(segments.count) != _WHOLE
+        has_name[segments.of_cell[[3 in cut for cut in _CUTS]][:, self._codes[3] == 0]] = False
+        queue, queued_at, changed = [], np.empty(segments.count), np.arange(segments.count)
+        while True:
+            candidates, surprise = self._standing_out(segments, changed[has_name[changed]])
+            queued_at[changed], queued_at[candidates] = np.nan, -surprise
+            for entry in zip((-surprise).tolist(), candidates.tolist()):
+                heappush(queue, entry)
+            while queue:
+                rank, segment = heappop(queue)
+                if rank == queued_at[segment] and self._is_even(segments, segment):
+                    break
+            else:
+                return
+            cut, cells = segments.locate(segment)
+            yield cut, cells
+            changed = segments.take_out(cells)
+
+    def _standing_out(self, segments: _Segments, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of these segments that stand out in the rest, and how far beyond noise each is."""
+        excess, usual_share, variance = segments.sums(among)
         due = usual_share * abs(self.whole_excess)
         stands_out = excess - due > self._criteria.min_sigmas * self._noise(variance)
         stands_out &= excess >= self._criteria.min_lift * due
-        candidates = np.flatnonzero(stands_out[1:]) + 1
-        surprise = np.round(excess[candidates] ** 2 / (2 * variance + excess)[candidates], 9)
-        for segment in candidates[np.argsort(-surprise, kind="stable")]:
-            members = self._segments == segment
-            cut, cells = _CUTS[members.any(axis=1).argmax()], members.any(axis=0) & rest
-            if self._is_even(cells, cut):
-                return cut, cells
-        return None
-
-    def _is_even(self, cells: np.ndarray, cut: tuple) -> bool:
-        """Whether the change of these cells shows in most of their parts, along each dimension `cut` leaves open."""
-        for parts in np.delete(self._parts, list(cut), axis=0):
-            excess, usual, variance = self._sums(parts, cells)
+        return among[stands_out], np.round(excess[stands_out] ** 2 / (2 * variance + excess)[stands_out], 9)
+
+    def _is_even(self, segments: _Segments, segment: int) -> bool:
+        """Whether the change of a segment shows in most of its parts, along each dimension that it leaves open."""
+        for parts in segments.parts(segment):
+            excess, usual, variance = segments.sums(parts)
             due = excess.sum() * usual / (usual.sum() or 1)
             is_quiet = (excess < _QUIET * due) & (due - excess > _PLAIN_SIGMAS * self._noise(variance))
             if usual[is_quiet].sum() > _QUIET * usual.sum():

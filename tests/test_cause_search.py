@@ -1,10 +1,13 @@
 """Incidents with known causes are planted in steady traffic, one per hour of the last day."""
 
 from itertools import product
+from unittest.mock import patch
 
+import numpy as np
 import pandas as pd
 import pytest
 
+from pulseband import skew
 from pulseband.operators import seasonal
 from pulseband.operators.cause_cover import Anomaly, Criteria
 from pulseband.operators.cause_search import search_causes
@@ -90,6 +93,27 @@ def test_an_uneven_change_in_which_no_segment_stands_out_is_unexplained():
     assert [row[0] for row in Anomaly(cells, Criteria()).explain()] == ["unexplained"]
 
 
+def test_naming_many_posts_takes_work_in_proportion_to_their_cells():
+    def values_added_up(posts):
+        rows = [("ios", "A", city, str(post), 50.0, 0.0, 0.0) for post in range(posts) for city in "xy"]
+        rows += [("ios", "A", city, None, 0.0, 1e6, 1e6) for city in "xy"]
+        cells = pd.DataFrame(rows, columns=["os", "country", "city", "post_id", "excess", "usual", "variance"])
+        with patch.object(np, "bincount", wraps=np.bincount) as sums:
+            named = [row[4] for row in Anomaly(cells, Criteria()).explain()]
+        assert named == sorted(map(str, range(posts)))
+        return sum(len(call.args[0]) for call in sums.call_args_list)
+
+    assert values_added_up(200) < 5 * values_added_up(50)
+
+
+def test_ordinary_posts_never_meet_the_alerts_place_by_place(inputs, found, monkeypatch):
+    monkeypatch.setattr(skew.lookup, "__defaults__", ("inner", -1))
+    with patch.object(skew, "salted_join", wraps=skew.salted_join) as joins:
+        without_broadcast = search_causes(*inputs).collect()
+    assert {row[:8] for row in without_broadcast} == {row[:8] for row in found}
+    assert joins.called and not any({"city", "post_id"} <= set(call.args[0].columns) for call in joins.call_args_list)
+
+
 def test_twelve_of_48_cities_are_all_named_however_they_fall_into_countries(spark):
     cities = list(product("ABCD", "abcdefghijkl"))
     surging = {0: cities[::4], 1: cities[:6] + cities[12:16] + cities[24:26]}
