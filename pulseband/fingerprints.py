@@ -1,9 +1,11 @@
 """Telling by 64-bit fingerprints which rows need not be shuffled. The others are still compared in full."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulseband.runtime import BROADCAST_ROW_LIMIT, materialize
+from pulseband.runtime import BROADCAST_ROW_LIMIT, configured, materialize, small_tasks
 
 # A Bloom filter as a table: the low 18 bits of a fingerprint choose three bits of the word that its others choose.
 _WORD = f"pmod(shiftright(_fingerprint, 18), {BROADCAST_ROW_LIMIT})"
@@ -19,3 +21,11 @@ def flag_maybe_among(rows: DataFrame, fingerprint: Column, wanted: DataFrame, fl
     placed = rows.withColumn("_fingerprint", fingerprint).withColumn("_word", F.expr(_WORD))
     looked_up = placed.join(F.broadcast(materialize(words)), "_word", "left")
     return looked_up.select(*rows.columns, F.expr(f"(({_BITS}) & ~ifnull(_bits, 0)) = 0").alias(flag))
+
+
+def flag_maybe_repeated(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add `maybe_repeated`. Where it is false, no other row has the same `columns`, with null equal to null."""
+    fingerprint, spark = F.xxhash64(*columns), rows.sparkSession
+    repeated = rows.groupBy(fingerprint).count().where("count > 1").drop("count")
+    with configured(spark, small_tasks(spark)):
+        return flag_maybe_among(rows, fingerprint, repeated, "maybe_repeated")

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pulseband.fingerprints import flag_maybe_repeated
 from pulseband.functions.clock import BUCKET, HOUR, MINUTE, arrived_within
 from pulseband.operators.quality import ACTION_IDENTITY
 from pulseband.operators.series import in_buckets, label_unknown
 from pulseband.operators.timeline import newest
+from pulseband.runtime import union_all
 from pulseband.sources.schemas import SCHEMAS
 from pulseband.sources.tables import KeyedTable, LoadTable
 from pulseband.streaming.inbox import Inbox
@@ -69,8 +71,8 @@ class Silences(WatermarkedJob):
 class DeduplicatedFeed(WatermarkedJob):
     """Appends the first delivery of each feed action to `clean_feed`; rows too late to tell go to `set_aside`.
 
-    `dropDuplicates` would keep any one of a batch's copies and shuffle them all. An aggregate keeps the
-    earliest and collapses copies beforehand; an action is new if only the current batch has seen it.
+    A state store would hold every action of a backlog in a fixed number of partitions. So the clean table itself
+    remembers what has been passed on: a batch is compared with what earlier ones stored in its buckets.
     """
 
     tables = ("feed_actions",)
@@ -79,21 +81,23 @@ class DeduplicatedFeed(WatermarkedJob):
 
     def __init__(self, inbox: Inbox, out_dir: str):
         super().__init__(inbox, out_dir)
-        self.clean = LoadTable(self.spark, f"{out_dir}/clean_feed", SCHEMAS["feed_actions"].toDDL(), "time")
+        schema = SCHEMAS["feed_actions"].toDDL()
+        self.clean = LoadTable(self.spark, f"{out_dir}/clean_feed", schema, "time", gathers_dates=False)
 
     def admission(self) -> Admission:
         return Admission(arrived_within(MAX_DELAY), BUCKET, MAX_DELAY, SCHEMAS["feed_actions"].names)
 
     def define(self) -> dict[str, DataStreamWriter]:
-        first_copies = (
-            self.intake.admitted()
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(F.window("event_time", "15 minutes"), *ACTION_IDENTITY)
-            .agg(F.expr("min(received_at) AS received_at"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
-            .where("is_new")
-        )
-        writer = first_copies.writeStream.outputMode("update")
-        return {"clean_feed": writer.foreachBatch(lambda rows, batch_id: self.clean.put(batch_id, rows))}
+        return {"clean_feed": self.intake.admitted().writeStream.foreachBatch(self._keep_first_copies)}
+
+    def _keep_first_copies(self, actions: DataFrame, batch_id: int) -> None:
+        identity = [name for name in ACTION_IDENTITY if name != "source"]
+        # A batch that comes again must not take its own earlier output for first copies.
+        earlier = self.clean.read_alongside(actions).where(F.col("load") != str(batch_id))
+        rows = flag_maybe_repeated(union_all([actions.select(*identity, "received_at"), earlier]), identity)
+        copies = rows.where("maybe_repeated").groupBy(identity)
+        firsts = copies.agg(F.expr("min(received_at) AS received_at"), F.expr("count(load) = 0 AS is_new"))
+        self.clean.put(batch_id, union_all([rows.where("NOT maybe_repeated AND load IS NULL"), firsts.where("is_new")]))
 
     def result(self) -> DataFrame:
         return self.clean.read().drop("load")

@@ -1,8 +1,20 @@
 """How much a query really reads."""
 
+from contextlib import contextmanager
+from unittest.mock import patch
+
+from pulseband import runtime
 from pulseband.runtime import configured
 
 
+@contextmanager
+def tiny_tasks(spark):
+    """Let a few KB fill a task, so that small tables are dealt out as large ones would be."""
+    no_minimum = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    with patch.object(runtime, "TASK_BYTES", 16 << 10), configured(spark, no_minimum):
+        yield
+
+
 def rows_scanned(rows) -> int:
     """Run a query and return the number of rows that its file scans decoded, before any filter."""
     with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):

@@ -32,7 +32,7 @@ from pulseband.streaming.metrics import (
     UnaccountedRowsError,
 )
 from pulseband.streaming.replay import replay
-from tests.metering import rows_scanned
+from tests.metering import rows_scanned, tiny_tasks
 from tests.rows import act, actions, arrow_table, catalog, frame, listed, t
 
 
@@ -292,6 +292,23 @@ def test_the_first_copy_is_passed_on_at_once_and_later_ones_never(deliver):
     assert listed(clean, "time", "user_id", "received_at") == [(t(), None, t(1)), *kept]
 
 
+def test_a_backlog_of_one_date_is_deduplicated_in_tasks_of_bounded_size(spark, inbox, deliver, tmp_path):
+    land_backlog(inbox, [[act(t(), 100 * file + user) for user in range(101)] for file in range(16)])
+    with tiny_tasks(spark):
+        assert listed(deliver(DeduplicatedFeed), "user_id") == [(user,) for user in range(1_601)]
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("out/clean_feed/*/*/*.parquet")) <= 101
+
+
+def test_a_repeated_batch_keeps_its_first_copies_even_where_fingerprints_are_equal(deliver):
+    # A hash skips nulls, so an action of user 5 on no post has the fingerprint of one of no user on post 5.
+    deliver(DeduplicatedFeed, feed_actions=[act(t(), 5, post=None)])
+    second = [act(t(), 5, post=None, delay=2), act(t(), None, post=5, delay=4), act(t(), None, post=5, delay=3)]
+    with crash_after_writing(), pytest.raises(StreamingQueryException, match="lost the machine"):
+        deliver(DeduplicatedFeed, feed_actions=[*second, act(t(), 6, delay=5)])
+    expected = [(None, 5, t(second=3)), (5, None, t(second=1)), (6, 7, t(second=5))]
+    assert listed(deliver(DeduplicatedFeed), "user_id", "post_id", "received_at") == expected
+
+
 def test_a_view_matches_likes_of_other_batches_for_thirty_minutes(inbox, deliver):
     first = [act(t(minute=29)), act(t(minute=40), user=2, action="like"), act(t(minute=91), user=9)]
     deliver(UnmatchedLikes, feed_actions=first)
