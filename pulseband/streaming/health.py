@@ -1,13 +1,14 @@
 """Streams that watch the logging itself: silent clients, repeated deliveries and lost views."""
 
 from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pulseband.fingerprints import flag_maybe_repeated
-from pulseband.functions.clock import BUCKET, HOUR, MINUTE, arrived_within
+from pulseband.functions.clock import BUCKET, HOUR, arrived_within, day_of, epoch_seconds
 from pulseband.operators.quality import ACTION_IDENTITY
 from pulseband.operators.series import in_buckets, label_unknown
 from pulseband.operators.timeline import newest
@@ -15,8 +16,8 @@ from pulseband.runtime import union_all
 from pulseband.sources.schemas import SCHEMAS
 from pulseband.sources.tables import KeyedTable, LoadTable
 from pulseband.streaming.inbox import Inbox
-from pulseband.streaming.intake import Admission, window_start
-from pulseband.streaming.job import CarryOver, WatermarkedJob
+from pulseband.streaming.intake import Admission, CarryingIntake, Closing
+from pulseband.streaming.job import CarryOver, GatedJob, WatermarkedJob
 from pulseband.streaming.metrics import MAX_DELAY
 
 
@@ -103,12 +104,15 @@ class DeduplicatedFeed(WatermarkedJob):
         return self.clean.read().drop("load")
 
 
-class UnmatchedLikes(WatermarkedJob):
+class UnmatchedLikes(GatedJob):
     """Counts per bucket the likes with no view by the same user of the same post in the 30 minutes before.
 
     Joining likes to views would pair them all up for a shared account on a popular post. Instead, views
     are reduced to the first and last per half hour of the clock. A like is matched if its own half hour
     has a view by then, or the last view of the half hour before is recent enough.
+
+    The intake carries the open half hours from batch to batch. Unlike a state store it has no fixed number of
+    partitions, so as many tasks share a closing as its size calls for.
     """
 
     MATCH_WINDOW = timedelta(minutes=30)
@@ -125,36 +129,36 @@ class UnmatchedLikes(WatermarkedJob):
     def admission(self) -> Admission:
         return Admission(arrived_within(HOUR), self.MATCH_WINDOW, HOUR, ["user_id", "post_id", "action"])
 
+    @cached_property
+    def intake(self) -> CarryingIntake:
+        arguments = self.inbox, self.tables, self.admission(), self.out_dir, self.side_table
+        return CarryingIntake(*arguments, merge=self._usable, close=self._count)
+
     def define(self) -> dict[str, DataStreamWriter]:
-        half_hour = F.window("event_time", f"{self.MATCH_WINDOW // MINUTE} minutes")
-        closed = (
-            self.intake.admitted("action IN ('view', 'like') AND user_id IS NOT NULL AND post_id IS NOT NULL")
-            .groupBy(half_hour, "user_id", "post_id", F.expr("if(action = 'like', time, NULL) AS liked_at"))
-            .agg(F.expr("min(time) AS first_time"), F.expr("max(time) AS last_time"), F.expr("count(*) AS copies"))
-            .withColumn("period", window_start())
-            .drop("window")
-        )
-        return {"unmatched_likes": closed.writeStream.foreachBatch(self._count)}
+        """The stream of the intake is the only one."""
+        return {}
 
     @staticmethod
-    def _last_views(rows: DataFrame) -> DataFrame:
-        return rows.where(F.isnull("liked_at") & (F.col("period") == rows.selectExpr("max(period)").scalar()))
-
-    def _count(self, closed: DataFrame, batch_id: int) -> None:
-        rows = self._views.extend(batch_id, closed, self._last_views)
-        key = ["user_id", "post_id", "period"]
-        views = rows.where("liked_at IS NULL")
-        likes = in_buckets(rows.selectExpr(*key, "liked_at AS time", "copies"))
-        matched = F.expr("first_time <= time") | (F.col("last_time") >= F.col("time") - self.MATCH_WINDOW)
-        counts = (
-            likes.join(views.select(*key, "first_time"), key, "left")
-            .withColumn("period", F.col("period") - self.MATCH_WINDOW)
-            .join(views.select(*key, "last_time"), key, "left")
-            .withColumn("matched", matched)
-            .groupBy("bucket")
-            .agg(F.expr("sum(copies) AS likes"), F.expr("sum(if(matched, 0, copies)) AS unmatched"))
+    def _usable(digests: DataFrame) -> DataFrame:
+        return digests.where("action IN ('view', 'like') AND user_id IS NOT NULL AND post_id IS NOT NULL")
+
+    def _count(self, closing: Closing) -> None:
+        closed, half_hour = self._usable(closing.digests), F.floor(epoch_seconds("time") / self.MATCH_WINDOW.seconds)
+        last_views = closed.where((F.col("action") == "view") & (half_hour == closing.last))
+        views = self._views.extend(closing.number, last_views, lambda rows: rows.where(half_hour == closing.first - 1))
+        reduced = (
+            union_all([closed, views.where("NOT fresh")])
+            .groupBy("user_id", "post_id", half_hour, F.expr("if(action = 'like', time, NULL) AS liked_at"))
+            .agg(F.expr("min(time) AS time"), F.expr("max(time) AS last_time"), F.expr("count(*) AS copies"))
+            .withColumn("matches_until", F.when(F.isnull("liked_at"), F.col("last_time") + self.MATCH_WINDOW))
         )
-        self.counts.put(batch_id, counts)
+        # Each date is sorted on its own, together with the views that reach into it from the evening before.
+        days = F.explode(F.sequence(day_of("time"), day_of("ifnull(matches_until, time)")))
+        so_far = Window.partitionBy("user_id", "post_id", "day").orderBy("time")
+        matched = F.max("matches_until").over(so_far) >= F.col("time")
+        likes = reduced.withColumn("day", days).withColumn("matched", matched).where("matches_until IS NULL")
+        counts = F.expr("sum(copies) AS likes"), F.expr("sum(if(matched, 0, copies)) AS unmatched")
+        self.counts.put(closing.number, in_buckets(likes).groupBy("bucket").agg(*counts))
 
     def result(self) -> DataFrame:
         return self.counts.read().drop("load")

@@ -1,5 +1,6 @@
 """How much a query really reads."""
 
+import uuid
 from contextlib import contextmanager
 from unittest.mock import patch
 
@@ -27,3 +28,17 @@ def rows_scanned(rows) -> int:
 def bytes_read(spark) -> int:
     """The bytes that a local session has read from files so far."""
     return sum(figures.getBytesRead() for figures in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
+def most_tasks(spark, work) -> int:
+    """Call `work` with `tiny_tasks`, and return the largest number of tasks in a stage that this thread started."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with tiny_tasks(spark):
+            work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    return max((info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info), default=0)

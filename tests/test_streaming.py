@@ -32,7 +32,7 @@ from pulseband.streaming.metrics import (
     UnaccountedRowsError,
 )
 from pulseband.streaming.replay import replay
-from tests.metering import rows_scanned, tiny_tasks
+from tests.metering import most_tasks, rows_scanned, tiny_tasks
 from tests.rows import act, actions, arrow_table, catalog, frame, listed, t
 
 
@@ -318,6 +318,16 @@ def test_a_view_matches_likes_of_other_batches_for_thirty_minutes(inbox, deliver
     assert listed(counts) == [(t(minute=30), 1, 0), (t(minute=45), 3, 1)]
 
 
+def test_a_backlog_of_likes_is_matched_across_midnight_by_as_many_tasks_as_it_needs(spark, inbox, tmp_path):
+    views = [act(t(1, minute=-10), user) for user in range(0, 6_000, 2)]
+    likes = [act(t(1, minute=20, second=late), user, "like") for user in range(6_000) for late in (0, 1)]
+    land_backlog(inbox, [views + likes])
+    inbox.close()
+    job = UnmatchedLikes(inbox, str(tmp_path / "out"))
+    assert most_tasks(spark, job.run) > 12
+    assert listed(job.result()) == [(t(1, minute=15), 12_000, 9_000)]
+
+
 def test_a_line_counts_once_whichever_batch_brings_it_again(deliver):
     # Made-up payloads, one of them cut off on purpose.
     payload = json.dumps({"source": "message", "time": "2024-01-01 00:00:00", "user_id": 1})
