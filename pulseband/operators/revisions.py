@@ -11,7 +11,7 @@ from pulseband.functions.exact import to_hundredths
 from pulseband.operators import seasonal
 from pulseband.operators.series import COUNTS, in_buckets, row_counts, sum_counts, to_series
 from pulseband.operators.timeline import as_of_join
-from pulseband.runtime import materialize
+from pulseband.runtime import configured, materialize, small_tasks
 from pulseband.skew import lookup
 
 
@@ -20,6 +20,7 @@ def series_revisions(tallies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
     `tallies` have source, keys, bucket, user_id, the three counts and `arrival`, of any ordered type.
     Counts add up over arrivals; a user counts from the first arrival that shows them in the bucket.
+    That takes a hash table of users, so it is computed at once, in tasks of bounded size.
     """
     cell = ["source", *keys, "bucket"]
     # One scan yields two kinds of rows: each user's first arrival, and (with `part` set) each arrival's counts.
@@ -32,7 +33,8 @@ def series_revisions(tallies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         F.expr("count(user_id) AS users"),
         *[F.expr(f"sum(if(part IS NULL, 0, {name})) AS {name}") for name in COUNTS],
     )
-    return accumulate_gains(gains, keys)
+    with configured(tallies.sparkSession, small_tasks(tallies.sparkSession)):
+        return accumulate_gains(materialize(gains), keys)
 
 
 def accumulate_gains(gains: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -1,15 +1,19 @@
 """What keeps the queries workable on large tables and on a cluster, read off their executed plans."""
 
 import re
+from datetime import date
 from unittest.mock import Mock
 
 import pytest
 
 from pulseband import skew
 from pulseband.cli import QUERIES
+from pulseband.operators.versions import daily_baselines
 from pulseband.plans import sql
 from pulseband.runtime import broadcast_if_small, configured, materialize, shared_folder
 from tests.duck import assert_equals_sql
+from tests.metering import most_tasks
+from tests.rows import act, actions, catalog, listed, t
 
 
 def executed_plan(rows):
@@ -45,6 +49,16 @@ def test_a_side_too_large_to_broadcast_is_joined_with_salt_to_the_same_result(sp
     assert salted.called
 
 
+def test_the_users_behind_a_baseline_are_dealt_over_as_many_tasks_as_they_need(spark):
+    rows, day, bands = actions(spark, [act(t(), user) for user in range(20_000)]), date(2024, 1, 2), []
+
+    def compute():
+        bands.extend(listed(daily_baselines(rows, catalog(spark, "feed_users"), day, day), "slot", "upper_bound"))
+
+    assert most_tasks(spark, compute) > 12
+    assert bands == [(0, 20_000)]
+
+
 def test_a_check_reads_only_its_columns_and_times(spark, messy_dir):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(QUERIES["slice_rolling_check"](spark, messy_dir))
