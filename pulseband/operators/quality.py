@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulseband.fingerprints import flag_maybe_repeated
 from pulseband.functions.clock import (
     BUCKET,
     CHECK_DELAY,
@@ -69,25 +70,28 @@ def outage_gaps(actions: DataFrame) -> DataFrame:
 
 
 def quality_report(actions: DataFrame) -> DataFrame:
-    """Counts of incomplete, mistimed, late and repeated rows per source and date of arrival."""
+    """Counts of incomplete, mistimed, late and repeated rows per source and date of arrival.
+
+    Only rows that may have a copy are told apart. All others of a date are counted together, before the shuffle.
+    """
     flaws = {
         "null_time": "time IS NULL",
         "null_user": "user_id IS NULL",
         "null_post": "source = 'feed' AND post_id IS NULL",
         "other_action": "source = 'feed' AND ifnull(action NOT IN ('view', 'like'), true)",
+        "timed_ahead": "time > received_at",
     }
-    per_action = actions.groupBy(F.expr("CAST(received_at AS DATE) AS received_date"), *ACTION_IDENTITY).agg(
-        F.expr("count(*) AS copies"),
-        F.expr("count_if(time > received_at) AS ahead"),
-        F.count_if(~arrived_within(BUCKET)).alias("late"),
-    )
-    return per_action.groupBy("source", "received_date").agg(
-        F.expr("sum(copies) AS total_rows"),
-        *[F.expr(f"sum(if({flaw}, copies, 0)) AS {name}") for name, flaw in flaws.items()],
-        F.expr("sum(ahead) AS timed_ahead"),
-        F.expr("sum(late) AS late_rows"),
-        F.expr("sum(copies - 1) AS repeated_rows"),
+    counted = {"total_rows": F.lit(True)} | {name: F.expr(flaw) for name, flaw in flaws.items()}
+    counted["late_rows"] = ~arrived_within(BUCKET)
+    dated = actions.withColumn("received_date", F.col("received_at").cast("date"))
+    identity = [F.expr(f"if(maybe_repeated, {name}, NULL)") for name in ACTION_IDENTITY if name != "source"]
+    per_action = (
+        flag_maybe_repeated(dated, ["received_date", *ACTION_IDENTITY])
+        .groupBy("source", "received_date", "maybe_repeated", *identity)
+        .agg(*[F.count_if(rows).alias(name) for name, rows in counted.items()])
     )
+    repeated = F.expr("sum(if(maybe_repeated, total_rows - 1, 0)) AS repeated_rows")
+    return per_action.groupBy("source", "received_date").agg(*[F.sum(name).alias(name) for name in counted], repeated)
 
 
 def deduplicated_series(actions: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from pulseband import skew
 from pulseband.cli import QUERIES
+from pulseband.operators.quality import quality_report
 from pulseband.operators.versions import daily_baselines
 from pulseband.plans import sql
 from pulseband.runtime import broadcast_if_small, configured, materialize, shared_folder
@@ -59,6 +60,22 @@ def test_the_users_behind_a_baseline_are_dealt_over_as_many_tasks_as_they_need(s
     assert bands == [(0, 20_000)]
 
 
+def rows_shuffled(plan):
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    own = written.get().value() if written.isDefined() else 0
+    return own + sum(rows_shuffled(children.apply(number)) for number in range(children.size()))
+
+
+def test_the_quality_report_shuffles_whole_rows_only_if_they_may_be_copies(spark):
+    # A hash skips nulls, so these two have one fingerprint without being copies.
+    lookalikes = [act(t(), 5, post=None), act(t(), None, post=5)]
+    feed = [act(t(), user) for user in [*range(2_000), 1, 1, None, None]] + lookalikes + [act(t(), received=t(1))]
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        report = quality_report(actions(spark, feed)).select("total_rows", "null_user", "late_rows", "repeated_rows")
+        assert listed(report) == [(1, 0, 1, 0), (2_006, 3, 0, 3)]
+    assert 0 < rows_shuffled(report._jdf.queryExecution().executedPlan()) < 50
+
+
 def test_a_check_reads_only_its_columns_and_times(spark, messy_dir):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(QUERIES["slice_rolling_check"](spark, messy_dir))
