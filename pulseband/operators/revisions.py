@@ -15,21 +15,26 @@ from pulseband.runtime import configured, materialize, small_tasks
 from pulseband.skew import lookup
 
 
-def series_revisions(tallies: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def series_revisions(tallies: DataFrame, keys: Sequence[str] = (), summed: bool = False) -> DataFrame:
     """The series as it stood after each `arrival` that brought rows for a bucket.
 
     `tallies` have source, keys, bucket, user_id, the three counts and `arrival`, of any ordered type.
     Counts add up over arrivals; a user counts from the first arrival that shows them in the bucket.
     That takes a hash table of users, so it is computed at once, in tasks of bounded size.
+
+    Say so if the tallies are already `summed` per user, bucket and arrival. A further hash table would hold them all
+    again and hardly shrink them, so each user's few arrivals are sorted instead. The result is the same.
     """
     cell = ["source", *keys, "bucket"]
-    # One scan yields two kinds of rows: each user's first arrival, and (with `part` set) each arrival's counts.
-    per_user_or_arrival = (
-        tallies.withColumn("part", F.col("arrival"))
-        .groupingSets([[*cell, "user_id"], [*cell, "part"]], *cell, "user_id", "part")
-        .agg(F.expr("min(arrival) AS arrival"), *sum_counts())
-    )
-    gains = per_user_or_arrival.groupBy(*cell, "arrival").agg(
+    # Below, `user_id` is left only at each user's first arrival, and `part` is set where the counts are an arrival's.
+    parts = tallies.withColumn("part", F.col("arrival"))
+    if summed:
+        arrivals = Window.partitionBy("user_id", *cell).orderBy(F.asc_nulls_last("arrival"))
+        parts = parts.withColumn("user_id", F.when(F.row_number().over(arrivals) == 1, F.col("user_id")))
+    else:
+        groups = parts.groupingSets([[*cell, "user_id"], [*cell, "part"]], *cell, "user_id", "part")
+        parts = groups.agg(F.expr("min(arrival) AS arrival"), *sum_counts())
+    gains = parts.groupBy(*cell, "arrival").agg(
         F.expr("count(user_id) AS users"),
         *[F.expr(f"sum(if(part IS NULL, 0, {name})) AS {name}") for name in COUNTS],
     )

@@ -55,7 +55,8 @@ def daily_baselines(
     def last_to_need(time: str) -> Column:
         return F.least(day_of(time) + seasonal.HISTORY_DAYS, F.lit(last_day))
 
-    revisions = series_revisions(user_tallies(arrivals.where(F.col("arrival") <= last_to_need("time")), ["arrival"]))
+    tallies = user_tallies(arrivals.where(F.col("arrival") <= last_to_need("time")), ["arrival"])
+    revisions = series_revisions(tallies, summed=True)
     replaced_on = F.lead("arrival").over(Window.partitionBy("source", "bucket", "metric").orderBy("arrival"))
     spans = revisions.withColumn("until", F.least(replaced_on - 1, last_to_need("bucket")))
     seen = spans.withColumn("version", F.explode(F.sequence("arrival", "until")))

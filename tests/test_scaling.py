@@ -8,13 +8,14 @@ import pytest
 
 from pulseband import skew
 from pulseband.cli import QUERIES
+from pulseband.operators import revisions
 from pulseband.operators.quality import quality_report
 from pulseband.operators.versions import daily_baselines
 from pulseband.plans import sql
 from pulseband.runtime import broadcast_if_small, configured, materialize, shared_folder
 from tests.duck import assert_equals_sql
 from tests.metering import most_tasks
-from tests.rows import act, actions, catalog, listed, t
+from tests.rows import act, actions, catalog, frame, listed, t
 
 
 def executed_plan(rows):
@@ -60,6 +61,24 @@ def test_the_users_behind_a_baseline_are_dealt_over_as_many_tasks_as_they_need(s
     assert bands == [(0, 20_000)]
 
 
+def test_no_task_behind_a_baseline_holds_two_hash_tables_of_users(spark, monkeypatch):
+    monkeypatch.setattr(revisions, "materialize", stored := Mock(wraps=materialize))
+    daily_baselines(actions(spark, [act(t())]), catalog(spark), date(2024, 1, 2), date(2024, 1, 3))
+    stages = executed_plan(*stored.call_args.args).split("Exchange")
+    assert max(len(re.findall(r"HashAggregate\(keys=\[[^]]*user_id", stage)) for stage in stages) == 1
+
+
+@pytest.mark.parametrize("summed", [False, True])
+def test_a_user_counts_from_the_first_arrival_whether_or_not_tallies_are_summed(spark, summed):
+    schema = "source string, bucket timestamp_ntz, user_id bigint, arrival int, views int, likes int, messages int"
+    seen = [(1, 2), (1, 1), (1, 1), (1, None), (None, 1), (None, 3), (2, 2), (3, None)]
+    tallies = frame(spark, schema, [("feed", t(), user, arrival, 1, 0, 0) for user, arrival in seen])
+    series = revisions.series_revisions(tallies, summed=summed)
+    assert listed(series.where("metric = 'feed_users'"), "arrival", "value") == [(None, 1), (1, 2), (2, 3), (3, 3)]
+    assert listed(series.where("metric = 'views'"), "arrival", "value") == [(None, 0), (1, 3), (2, 5), (3, 6)]
+    assert listed(revisions.series_revisions(tallies.limit(0), summed=summed)) == []
+
+
 def rows_shuffled(plan):
     written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
     own = written.get().value() if written.isDefined() else 0
