stream_unmatched_likes: read admitted actions back only once

Symptom: The query read 6.6 rows for each row of the feed.
Evidence: Besides matching likes, it scanned each admitted batch in full to list its deliveries, to find the views of the last half hour, and to carry over the open half hours. The last two filter on a zoneless time, by which Parquet skips nothing.
Fix: The intake notes these things while it writes a batch. It observes the deliveries, and stores each window's start as an integer by which pages are skipped. The rows are the same, and a job can resume from files without that column.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1627 -> 1573 s, shuffle 4.62 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 8.56 -> 5.56 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 8394 -> 7629 s, shuffle 28.86 -> 28.86 GB, spill 0.00 -> 0.00 GB, read 52.03 -> 33.95 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 1776 -> 1614 s, shuffle 4.16 -> 4.16 GB, spill 0.00 -> 0.00 GB, read 8.37 -> 5.49 GB, longest task 28 -> 31 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -144,7 +144,7 @@ class UnmatchedLikes(GatedJob):
 
     def _count(self, closing: Closing) -> None:
         closed, half_hour = self._usable(closing.digests), F.floor(epoch_seconds("time") / self.MATCH_WINDOW.seconds)
-        last_views = closed.where((F.col("action") == "view") & (half_hour == closing.last))
+        last_views = self._usable(closing.last_digests).where("action = 'view'")
         views = self._views.extend(closing.number, last_views, lambda rows: rows.where(half_hour == closing.first - 1))
         reduced = (
             union_all([closed, views.where("NOT fresh")])

@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -85,6 +85,30 @@ class _State:
     closings: int = 0
 
 
+class _Delivery(NamedTuple):
+    """What a batch holds of a delivery. None of its admitted rows is due before `first_due`."""
+
+    source: str
+    name: str
+    landed: int
+    latest: int
+    rows: int
+    files: list[str]
+    first_due: int | None
+
+
+def _observed_deliveries(seen: Observation) -> list[_Delivery]:
+    """The deliveries that `Intake._observed` saw. The rows of a source are all booked to its first one."""
+    figures, deliveries = dict(seen.get), {}
+    latest = {(source, name): moment for source, name, moment in sorted(figures["reached"])}
+    first_due = {(source, name): moment for source, name, moment in sorted(figures["due"], reverse=True)}
+    for source, name, landed, file in sorted(figures["landing"]):
+        if (key := (source, name)) not in deliveries:
+            deliveries[key] = _Delivery(*key, landed, latest[key], figures.pop(source, 0), [], first_due.get(key))
+        deliveries[key].files.append(file)
+    return list(deliveries.values())
+
+
 class Intake(ABC):
     """Sorts the actions of an inbox into those admitted and those set aside, each row exactly once.
 
@@ -196,8 +220,28 @@ class Intake(ABC):
         groups = numbered.groupBy(*map(F.expr, kept), "number")
         return groups.agg(F.max(arrival).alias("latest"), F.expr("count(*) AS rows"), *totals).drop("number")
 
-    def _sort(self, actions: DataFrame, horizon: Column, state: _State) -> None:
-        rows = self._as_stored(self._sorted(actions, F.greatest(horizon, F.lit(state.clock))), state)
+    def _observed(self, rows: DataFrame, seen: Observation) -> DataFrame:
+        """Let sorted rows tell `seen` of their deliveries while they are written, which spares reading them back.
+
+        An observation cannot group, so it gathers sets with an entry per file or window, whatever the traffic. For
+        that, arrivals are rounded down to the due time they have reached. Nothing else is ever compared with them.
+        """
+        delivery, sources = (F.col("source"), delivery_of("file")), map(SOURCE_OF_TABLE.get, self._tables)
+        reached = F.zeroifnull(F.col("latest") - F.pmod(F.col("latest") - self._wait, F.lit(self._width)))
+        # Clocks that are far ahead must not add entries. Too early a due time can only cause a needless second sort.
+        due = F.least(self._closes_at, reached + (self._width + self._wait))
+        marks = {
+            "landing": F.struct(*delivery, "landed", "file"),
+            "reached": F.struct(*delivery, reached),
+            "due": F.when(F.isnull("reason"), F.struct(*delivery, due)),
+        }
+        sets = [F.collect_set(name).alias(name) for name in marks]
+        counts = [F.count_if(F.col("source") == source).alias(source) for source in sources]
+        return rows.withColumns(marks).observe(seen, *sets, *counts).drop(*marks)
+
+    def _sort(self, actions: DataFrame, horizon: Column, state: _State, seen: Observation | None = None) -> None:
+        rows = self._sorted(actions, F.greatest(horizon, F.lit(state.clock)))
+        rows = self._as_stored(self._observed(rows, seen) if seen else rows, state)
         writer = rows.withColumn("admitted", F.isnull("reason")).write.option("parquet.block.size", SPLIT_BYTES)
         writer = writer.options(partitionOverwriteMode="static").partitionBy("admitted")
         writer.parquet(f"{self._out.path}/{self._turn(state.batches + 1)}", mode="overwrite")
@@ -213,11 +257,14 @@ class Intake(ABC):
         for source, progress in state.sources.items():
             own = F.when(F.col("name") == progress.last_delivery, progress.horizon_before_it)
             horizon = F.when(F.col("source") == source, own.otherwise(progress.horizon)).otherwise(horizon)
-        self._sort(named, horizon, state)
+        # Totals are cheap to read back, and so mixed by their shuffle that each task would report every window.
+        seen = Observation() if self._admission.totals is None else None
+        self._sort(named, horizon, state, seen)
+        deliveries = _observed_deliveries(seen) if seen else self._deliveries(state)
 
         horizons, files, overtakes = [], {table: [] for table in self._tables}, False
         tables = {source: table for table, source in SOURCE_OF_TABLE.items()}
-        for one in sorted(self._deliveries(state), key=lambda delivery: (delivery.landed, delivery.name)):
+        for one in sorted(deliveries, key=lambda delivery: (delivery.landed, delivery.name)):
             reached = state.sources[one.source].take(one.name, one.latest, one.rows)
             horizons.append({"source": one.source, "name": one.name, "horizon": reached})
             files[tables[one.source]] += one.files if state.archives else []
@@ -289,12 +336,16 @@ class RelayIntake(Intake):
 
 
 class Closing(NamedTuple):
-    """The windows that close together: the digests of those numbered from `first` to `last`, counted from 1970."""
+    """The windows that close together: the digests of those numbered from `first` to `last`, counted from 1970.
+
+    `last_digests` are those of the last window alone, which can be read without the others.
+    """
 
     number: int
     digests: DataFrame
     first: int
     last: int
+    last_digests: DataFrame
 
 
 class CarryingIntake(Intake):
@@ -312,12 +363,21 @@ class CarryingIntake(Intake):
         return self._open(self._state())
 
     def _open(self, state: _State) -> DataFrame:
-        digests = self._read(f"{self._turn(state.batches)}/admitted=true", self._digest_schema)
-        return digests.where(self._closes_at > state.closed_until)
+        return self._from_window(state, (state.closed_until - self._wait) // self._width)
+
+    def _from_window(self, state: _State, number: int) -> DataFrame:
+        """The digests of this window and later ones. Pages of earlier ones are skipped, if their file has `opens`."""
+        schema, start = f"{self._digest_schema.toDDL()}, opens bigint", number * self._width
+        digests = self._read(f"{self._turn(state.batches)}/admitted=true", schema)
+        return digests.where(f"opens >= {start} OR opens IS NULL").where(self._opens_at >= start).drop("opens")
 
     def _as_stored(self, rows: DataFrame, state: _State) -> DataFrame:
-        return rows.unionByName(self._merge(self._open(state)), allowMissingColumns=True)
+        """Spark skips by the statistics of an integer such as `opens`, but not by those of a TIMESTAMP_NTZ."""
+        carried = self._merge(self._open(state))
+        return rows.unionByName(carried, allowMissingColumns=True).withColumn("opens", self._opens_at)
 
     def _close(self, state: _State) -> None:
         first, end = ((clock - self._wait) // self._width for clock in (state.closed_until, state.clock))
-        self._on_close(Closing(state.closings, self._open(state).where(self._closes_at <= state.clock), first, end - 1))
+        is_due = self._closes_at <= state.clock
+        digests, last_digests = self._open(state).where(is_due), self._from_window(state, max(first, end - 1))
+        self._on_close(Closing(state.closings, digests, first, end - 1, last_digests.where(is_due)))

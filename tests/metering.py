@@ -30,6 +30,21 @@ def bytes_read(spark) -> int:
     return sum(figures.getBytesRead() for figures in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
 
 
+def rows_read(spark, work) -> int:
+    """Call `work`, and return the number of records that all its tasks took from files or caches, in streams too."""
+    context = spark.sparkContext._jsc.sc()
+
+    def newest_stage():
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head()
+
+    before = newest_stage()
+    work()
+    stages = range(before + 1, newest_stage())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def most_tasks(spark, work) -> int:
     """Call `work` with `tiny_tasks`, and return the largest number of tasks in a stage that this thread started."""
     context, group = spark.sparkContext, uuid.uuid4().hex

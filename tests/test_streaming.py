@@ -6,6 +6,7 @@ import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
@@ -32,7 +33,7 @@ from pulseband.streaming.metrics import (
     UnaccountedRowsError,
 )
 from pulseband.streaming.replay import replay
-from tests.metering import most_tasks, rows_scanned, tiny_tasks
+from tests.metering import most_tasks, rows_read, rows_scanned, tiny_tasks
 from tests.rows import act, actions, arrow_table, catalog, frame, listed, t
 
 
@@ -144,6 +145,29 @@ def test_a_delivery_that_falls_into_two_batches_does_not_overtake_itself(inbox,
     assert list(Path(inbox.path, "feed_actions").iterdir()) == []
 
 
+def test_an_intake_reads_a_batch_of_several_deliveries_once(spark, inbox, tmp_path):
+    land_backlog(inbox, [[act(t(day), user) for user in (1, 1, None)] + [act(None)] for day in range(3)])
+    intake = DeduplicatedFeed(inbox, str(tmp_path / "out")).intake
+    assert rows_read(spark, intake.drain) == intake.rows_read() == 12
+    assert intake.set_aside().select("file").dropna().distinct().count() == 3
+
+
+@pytest.mark.parametrize("job_class", [ClosedBuckets, UnmatchedLikes])
+def test_batches_without_rows_or_without_times_are_accounted_for(inbox, tmp_path, job_class):
+    inbox.batch_bytes = 1
+    land_backlog(inbox, [[], [act(None) | {"received_at": None}, act(t()) | {"received_at": None}]])
+    job = job_class(inbox, str(tmp_path / "out"))
+    job.run()
+    assert (job.intake.rows_read(), listed(job.intake.set_aside(), "reason")) == (2, [("late",), ("no_time",)])
+
+
+def test_a_row_timed_far_ahead_still_counts_when_its_delivery_is_overtaken(inbox, deliver):
+    held_up = [act(t(), action="like"), act(t(9), action="like", received=t())]
+    land_backlog(inbox, [[act(t(2), action="like")], held_up])
+    inbox.close()
+    assert listed(deliver(UnmatchedLikes)) == [(t(2), 1, 1), (t(9), 1, 1)]
+
+
 def test_what_a_job_lists_and_keeps_stays_flat_over_200_deliveries(spark, inbox, tmp_path):
     inbox.archive, kept = True, []
     audit, shared = DeliveryAudit(inbox, str(tmp_path / "out")), Path(spark.conf.get("spark.checkpoint.dir"))
@@ -328,6 +352,29 @@ def test_a_backlog_of_likes_is_matched_across_midnight_by_as_many_tasks_as_it_ne
     assert listed(job.result()) == [(t(1, minute=15), 12_000, 9_000)]
 
 
+def test_views_and_likes_are_read_once_to_be_admitted_and_once_to_be_matched(spark, inbox, deliver):
+    def day(number):
+        unusable = [act(t(number), None, "like"), act(t(number), 1, "like", post=None), act(t(number), 1, None)]
+        likes = [act(t(number, minute=1), user, "like") for user in (1, 1, -1)]
+        return [*(act(t(number), user) for user in range(94)), *likes, *unusable]
+
+    for number in range(2):
+        inbox.advance_clock(t(number, 12))
+        assert rows_read(spark, partial(deliver, UnmatchedLikes, feed_actions=day(number))) == 2 * 100
+    assert listed(deliver(UnmatchedLikes)) == [(t(0), 3, 1), (t(1), 3, 1)]
+
+
+def test_open_windows_are_resumed_from_files_that_do_not_say_when_they_open(inbox, deliver, tmp_path):
+    deliver(UnmatchedLikes, feed_actions=[act(t(minute=29)), act(t(minute=31), action="like")])
+    (file,) = tmp_path.glob("out/intake/*/odd/admitted=true/*.parquet")
+    pq.write_table(pq.ParquetFile(file).read().drop_columns("opens"), file)
+    file.with_name(f".{file.name}.crc").unlink()
+    inbox.advance_clock(t(minute=90))
+    assert listed(deliver(UnmatchedLikes)) == []
+    inbox.close()
+    assert listed(deliver(UnmatchedLikes)) == [(t(minute=30), 1, 0)]
+
+
 def test_a_line_counts_once_whichever_batch_brings_it_again(deliver):
     # Made-up payloads, one of them cut off on purpose.
     payload = json.dumps({"source": "message", "time": "2024-01-01 00:00:00", "user_id": 1})
