@@ -12,7 +12,7 @@ from pulseband.functions.clock import BUCKET, HOUR, arrived_within, day_of, epoc
 from pulseband.operators.quality import ACTION_IDENTITY
 from pulseband.operators.series import in_buckets, label_unknown
 from pulseband.operators.timeline import newest
-from pulseband.runtime import union_all
+from pulseband.runtime import cached_on_disk, union_all
 from pulseband.sources.schemas import SCHEMAS
 from pulseband.sources.tables import KeyedTable, LoadTable
 from pulseband.streaming.inbox import Inbox
@@ -89,7 +89,12 @@ class DeduplicatedFeed(WatermarkedJob):
         return Admission(arrived_within(MAX_DELAY), BUCKET, MAX_DELAY, SCHEMAS["feed_actions"].names)
 
     def define(self) -> dict[str, DataStreamWriter]:
-        return {"clean_feed": self.intake.admitted().writeStream.foreachBatch(self._keep_first_copies)}
+        return {"clean_feed": self.intake.admitted(watermarked=False).writeStream.foreachBatch(self._take)}
+
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        """Spark would fetch and decode all columns of a stream's batch again at each use."""
+        with cached_on_disk(batch.select(SCHEMAS["feed_actions"].names)) as actions:
+            self._keep_first_copies(actions, batch_id)
 
     def _keep_first_copies(self, actions: DataFrame, batch_id: int) -> None:
         identity = [name for name in ACTION_IDENTITY if name != "source"]

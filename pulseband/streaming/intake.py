@@ -308,13 +308,16 @@ class Intake(ABC):
 class RelayIntake(Intake):
     """Hands each digest to a second stream, whose windows Spark keeps and closes by a watermark."""
 
-    def admitted(self, condition: str = "true") -> DataFrame:
+    def admitted(self, condition: str = "true", watermarked: bool = True) -> DataFrame:
         """The digests that meet `condition`, with an `event_time` whose watermark none of them is behind.
 
-        A filter added afterwards would be moved below the watermarks and stop the clock.
+        A filter added afterwards would be moved below the watermarks and stop the clock. A query that keeps no windows
+        can unset `watermarked`, which spares it `event_time` and a second scan in search of the clock.
         """
         schema, path = f"{self._digest_schema.toDDL()}, clock bigint", f"{self._out.path}/{self._own}/admitted"
         rows = file_stream(self._spark, schema, path, self._inbox.batch_bytes)
+        if not watermarked:
+            return rows.where(f"clock IS NULL AND ({condition})").drop("clock")
         rows = rows.withColumn("event_time", F.timestamp_seconds(F.coalesce("clock", epoch_seconds("time"))))
         delay = f"{self._wait} seconds"
         # Spark goes by the lower of the two watermarks, that of the clock alone.

@@ -323,6 +323,20 @@ def test_a_backlog_of_one_date_is_deduplicated_in_tasks_of_bounded_size(spark, i
     assert max(pq.read_metadata(file).num_rows for file in tmp_path.glob("out/clean_feed/*/*/*.parquet")) <= 101
 
 
+def test_deduplication_scans_a_batch_once_and_keeps_no_cache_even_after_a_crash(spark, inbox, deliver):
+    caches, nulls = spark.sparkContext._jsc.getPersistentRDDs, act(t(), None, None, None, os=None, city=None)
+    cached_before = set(caches())
+    land_backlog(inbox, [[*(act(t(), user) for user in range(996)), act(t(), 0, delay=9), nulls, nulls, act(None)]])
+    # Once for the intake and once for the job. A cache counts each of its blocks of rows as one record.
+    assert 2 * 999 < rows_read(spark, partial(deliver, DeduplicatedFeed)) < 2 * 1_010
+    with crash_after_writing(), pytest.raises(StreamingQueryException, match="lost the machine"):
+        deliver(DeduplicatedFeed, feed_actions=[nulls])
+    assert set(caches()) <= cached_before
+    inbox.close()
+    expected = [(user, t(second=1)) for user in (None, *range(996))]
+    assert listed(deliver(DeduplicatedFeed), "user_id", "received_at") == expected
+
+
 def test_a_repeated_batch_keeps_its_first_copies_even_where_fingerprints_are_equal(deliver):
     # A hash skips nulls, so an action of user 5 on no post has the fingerprint of one of no user on post 5.
     deliver(DeduplicatedFeed, feed_actions=[act(t(), 5, post=None)])
